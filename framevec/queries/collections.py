@@ -1,0 +1,108 @@
+"""Read, reshape, audit and tidy the collections that an archive already has."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from framevec.features import PATCHES, POOLED, Feature
+from framevec.operators import audit, pooling
+from framevec.operators.clips import fetch_features
+from framevec.plans import maintenance
+from framevec.queries.archive import PHASES, Archive
+
+
+def preview_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten oldest rows of the patch collection and of the pooled collection."""
+    archive = Archive(spark, data_dir)
+    stored = {it.collection_name: archive.stored(it) for it in (PATCHES, POOLED)}
+    patches, pooled = (maintenance.preview(stored, it.name) for it in (PATCHES, POOLED))
+    return patches.unionByName(pooled, allowMissingColumns=True)
+
+
+def read_finished_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patch collection without unfinished videos and without rows that reruns replaced."""
+    archive = Archive(spark, data_dir)
+    events = archive.table("run_events")
+    return maintenance.finished_rows(archive.stored(PATCHES), PATCHES, events, PHASES[PATCHES])
+
+
+def mean_pool_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per frame: the mean of its current patches."""
+    archive = Archive(spark, data_dir)
+    return pooling.pool_patches(archive.current(PATCHES), archive.dim(PATCHES))
+
+
+def pool_video_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per video: the mean of its current frames."""
+    archive = Archive(spark, data_dir)
+    return pooling.pool_frames(archive.current(POOLED), archive.dim(POOLED))
+
+
+def assemble_patch_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One matrix of patch vectors per frame, the form that a downstream model takes."""
+    return pooling.assemble_grids(Archive(spark, data_dir).current(PATCHES))
+
+
+def merge_patch_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a collection about a quarter the size, with one mean per 2 by 2 block of patches."""
+    archive = Archive(spark, data_dir)
+    database = archive.new_database("blocks")
+    return maintenance.store_merged_blocks(database, archive.stored(PATCHES), archive.dim(PATCHES))
+
+
+def fetch_clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve each requested time window from the pooled collection, without decoding again."""
+    archive = Archive(spark, data_dir)
+    return fetch_features(archive.table("load_requests"), archive.current(POOLED))
+
+
+def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the patch collection without replaced rows; ``n_dropped`` counts them per place."""
+    database = Archive(spark, data_dir).writable_copy(PATCHES)
+    dropped = maintenance.compact(database, PATCHES)
+    return database.read(PATCHES.collection_name).join(dropped, "id", "left").fillna({"n_dropped": 0})
+
+
+def purge_removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the rows of videos that left the input folder; count each path's rows before and after."""
+    archive = Archive(spark, data_dir)
+    database = archive.writable_copy(PATCHES, POOLED)
+    names = [PATCHES.collection_name, POOLED.collection_name]
+    maintenance.purge_removed(database, names, archive.table("video_files"))
+
+    def before_and_after(feature: Feature) -> DataFrame:
+        name = F.lit(feature.collection_name).alias("collection")
+        before = archive.stored(feature).select(name, "video_path", F.lit(False).alias("is_after"))
+        return before.union(database.read(feature.collection_name).select(name, "video_path", F.lit(True)))
+
+    rows = before_and_after(PATCHES).union(before_and_after(POOLED))
+    return rows.groupBy("collection", "video_path").agg(
+        F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")
+    )
+
+
+def backfill_pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the frames that have only patches a pooled row too; return the pooled collection."""
+    archive = Archive(spark, data_dir)
+    database = archive.writable_copy(POOLED)
+    first_id = maintenance.backfill_pooled(database, archive.stored(PATCHES))
+    rows = pooling.current_rows(database.read(POOLED.collection_name), POOLED.place)
+    return rows.withColumn("is_new", F.col("id") >= first_id)
+
+
+def find_missing_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of frames in which failed inserts left holes in the patch collection."""
+    return audit.missing_patch_runs(Archive(spark, data_dir).stored(PATCHES))
+
+
+def reconcile_log_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expose silently lost writes, by comparing logged with stored frames per phase and video."""
+    archive = Archive(spark, data_dir)
+    stored = {phase: archive.stored(feature) for feature, phase in PHASES.items()}
+    return audit.reconcile(archive.table("run_events"), stored)
+
+
+def approx_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the videos and frames that the patch collection covers, per top folder and overall."""
+    return audit.coverage(Archive(spark, data_dir).stored(PATCHES))
