@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import TaskContext
@@ -14,6 +15,14 @@ from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, POOLER, TOKENS, feature_named
 
 
+class Encoded(NamedTuple):
+    """A stack's grid size, and one ``[n, vectors, dim]`` array per feature; none without cells."""
+
+    grid_rows: int
+    grid_cols: int
+    features: dict[str, np.ndarray]
+
+
 class Encoder(ABC):
     """Turns stacks of equally sized ``[n, height, width, 3]`` pictures into vectors.
 
@@ -33,8 +42,8 @@ class Encoder(ABC):
         return min(256, BATCH_BYTES // (height * width * 3))
 
     @abstractmethod
-    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> dict[str, np.ndarray]:
-        """One ``[n, rows, cols, dim]`` array per requested feature, from one forward pass."""
+    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
+        """The requested features, all from one forward pass."""
 
     def check_features(self, features: Sequence[str]) -> None:
         """Refuse a list of features that this encoder cannot serve."""
@@ -54,12 +63,14 @@ class GridEncoder(Encoder):
     def patches(self, pictures: np.ndarray) -> np.ndarray:
         """The ``[n, rows, cols, dim]`` vectors of the cells."""
 
-    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> dict[str, np.ndarray]:
+    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
         grid = self.patches(pictures)
-        encoded = dict.fromkeys(features, grid)
-        if POOLED.name in features and grid.size:
-            encoded[POOLED.name] = grid.mean(axis=(1, 2), dtype=np.float64, keepdims=True)
-        return encoded
+        count, rows, cols, dim = grid.shape
+        vectors = grid.reshape(count, rows * cols, dim)
+        encoded = dict.fromkeys(features if grid.size else (), vectors)
+        if POOLED.name in encoded:
+            encoded[POOLED.name] = vectors.mean(axis=1, dtype=np.float64, keepdims=True)
+        return Encoded(rows, cols, encoded)
 
 
 class TokenEncoder(Encoder):
@@ -71,10 +82,10 @@ class TokenEncoder(Encoder):
     def tokens(self, pictures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``[n, tokens, dim]`` hidden states and the ``[n, dim]`` pooler vectors."""
 
-    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> dict[str, np.ndarray]:
+    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
         hidden, pooler = self.tokens(pictures)
-        encoded = {TOKENS.name: hidden[:, None], POOLER.name: pooler[:, None, None]}
-        return {name: encoded[name] for name in features}
+        encoded = {TOKENS.name: hidden, POOLER.name: pooler[:, None]}
+        return Encoded(1, hidden.shape[1], {name: encoded[name] for name in features})
 
 
 def task_device(listed: Sequence[str] = ()) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from framevec.batches import BATCH_BYTES
-from framevec.encoders.base import GridEncoder, TokenEncoder
+from framevec.encoders.base import Encoded, GridEncoder, TokenEncoder
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED
 from framevec.functions.pictures import CELL_SIDE, centre_square, cut_cells, normalise
@@ -40,10 +40,11 @@ class LinearGridEncoder(_Projection, GridEncoder):
     def patches(self, pictures: np.ndarray) -> np.ndarray:
         return self.project(cut_cells(pictures))
 
-    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> dict[str, np.ndarray]:
-        if PATCHES.name in features or min(pictures.shape[1:3]) < CELL_SIDE:
+    def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
+        rows, cols = (side // CELL_SIDE for side in pictures.shape[1:3])
+        if PATCHES.name in features or not rows * cols:
             return super().encode(pictures, features)
-        return {POOLED.name: self._pooled(pictures)[:, None, None]}
+        return Encoded(rows, cols, {POOLED.name: self._pooled(pictures)[:, None]})
 
     def _pooled(self, pictures: np.ndarray) -> np.ndarray:
         """Sum a few cells at a time: all vectors of one full-size picture would take gigabytes."""

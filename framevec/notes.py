@@ -11,6 +11,7 @@ import time
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from framevec.batches import TIMESTAMP
 
@@ -23,6 +24,7 @@ NOTE = pa.struct(
         "logged_at": TIMESTAMP,
     }
 )
+NOTE_TYPE = from_arrow_type(NOTE).simpleString()
 
 
 def new_note(

@@ -152,8 +152,9 @@ def embed_clips(
     shared = frames.groupBy("video_path", "frame_no", "height", "width", sharers).agg(
         F.any_value("pixels").alias("pixels"), F.collect_list(use).alias("uses")
     )
+    vectors = pooled_vectors(shared, encoder, "vector", doubles=True)
     clips = mean_vectors(
-        pooled_vectors(shared, encoder, "vector").select("video_path", F.inline("uses"), "vector"),
+        vectors.select("video_path", F.inline("uses"), "vector"),
         ["request_id", "video_path", "n_frames"],
         "vector",
         dim,

@@ -21,7 +21,7 @@ from framevec.batches import (
     picture_stacks,
     to_lists,
 )
-from framevec.encoders import Encoder
+from framevec.encoders.base import Encoded, Encoder
 from framevec.errors import ConfigError
 from framevec.features import POOLED
 from framevec.functions.geometry import is_intact
@@ -43,21 +43,19 @@ _FEATURE_COLUMNS = {
 }
 
 
-def _feature_batches(
-    rows: pa.RecordBatch, encoded: Mapping[str, np.ndarray], schema: pa.Schema
-) -> Batches:
+def _feature_batches(rows: pa.RecordBatch, encoded: Encoded, schema: pa.Schema) -> Batches:
     """One row per frame and feature, or several if ``schema`` can say where each starts."""
-    for name, grid in encoded.items():
-        count, grid_rows, grid_cols, dim = grid.shape
-        vectors = grid.astype(np.float32, copy=False).reshape(count, -1, dim)
+    precision = schema.field("vectors").type.value_type.value_type.to_pandas_dtype()
+    for name, vectors in encoded.features.items():
+        vectors, dim = vectors.astype(precision, copy=False), vectors.shape[2]
         step = max(1, VALUES_PER_ROW // dim) if "first_cell" in schema.names else vectors.shape[1]
         for first in range(0, vectors.shape[1], step):
             yield extend_batch(
                 rows,
                 schema,
                 feature_name=name,
-                grid_rows=grid_rows,
-                grid_cols=grid_cols,
+                grid_rows=encoded.grid_rows,
+                grid_cols=encoded.grid_cols,
                 first_cell=first,
                 vectors=to_lists(vectors[:, first : first + step]),
             )
@@ -81,7 +79,7 @@ def _encode(
             else:
                 yield notes_on(rows, f"{type(error).__name__}: {error}")
             return
-        if all(grid.size for grid in encoded.values()):
+        if encoded.features:
             yield from _feature_batches(rows, encoded, schema)
         else:
             yield notes_on(rows, NO_CELLS)
@@ -100,7 +98,12 @@ def _encode(
 
 
 def encode_frames(
-    frames: DataFrame, encoder: Encoder, features: Sequence[str], *, timed: bool = False
+    frames: DataFrame,
+    encoder: Encoder,
+    features: Sequence[str],
+    *,
+    timed: bool = False,
+    doubles: bool = False,
 ) -> DataFrame:
     """Encode each frame once and return tagged rows for the requested features.
 
@@ -108,18 +111,22 @@ def encode_frames(
     along. The result adds ``feature_name``, ``grid_rows``, ``grid_cols``, and the ``vectors`` from
     cell ``first_cell`` on. A frame that cannot be encoded gives a failure ``note`` instead and stops
     nothing. With ``timed``, notes also tell when and on which device each video was encoded.
+    ``doubles`` keeps means in double precision, for averaging them further.
     """
     encoder.check_features(features)
     if "note" not in frames.columns:
         frames = frames.withColumn("note", F.when(~is_intact(), failure_note("decode", NOT_INTACT)))
     carried = frames.drop(*_PICTURE, "note")
-    schema = extend_schema(carried, **_FEATURE_COLUMNS, first_cell=pa.int32(), note=NOTE)
+    added = _FEATURE_COLUMNS | ({"vectors": pa.list_(pa.list_(pa.float64()))} if doubles else {})
+    schema = extend_schema(carried, **added, first_cell=pa.int32(), note=NOTE)
     return map_batches(frames, partial(_encode, encoder, list(features), schema, timed), schema)
 
 
-def pooled_vectors(frames: DataFrame, encoder: Encoder, column: str) -> DataFrame:
+def pooled_vectors(
+    frames: DataFrame, encoder: Encoder, column: str, doubles: bool = False
+) -> DataFrame:
     """Replace each picture by the mean of its cell vectors; frames that have none are left out."""
-    encoded = encode_frames(frames, encoder, [POOLED.name]).where("note IS NULL")
+    encoded = encode_frames(frames, encoder, [POOLED.name], doubles=doubles).where("note IS NULL")
     return encoded.select(*frames.drop(*_PICTURE, "note").columns, F.get("vectors", 0).alias(column))
 
 
@@ -152,9 +159,7 @@ def _extract_for_sql(
     frame_ids = frames["frame_id"].cast(pa.int32())
     frames = frames.drop_columns("frame_id").append_column("frame_id", frame_ids)
     for rows, pictures in picture_stacks(frames, encoder.stack_size):
-        encoded = encoder.encode(pictures, features)
-        if all(grid.size for grid in encoded.values()):
-            yield from _feature_batches(rows, encoded, _SQL_RESULT)
+        yield from _feature_batches(rows, encoder.encode(pictures, features), _SQL_RESULT)
 
 
 def register_sql_function(

@@ -90,6 +90,12 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(max(partitions, task_slots(spark)), *by)
 
 
+def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """Let all tasks share costly per-row work on a table whose own files might not occupy them."""
+    slots = task_slots(rows.sparkSession)
+    return rows.repartition(slots, key) if len(rows.inputFiles()) < slots else rows
+
+
 def expand_range(
     rows: DataFrame, name: str, start: Column, stop: Column, identity: Sequence[str]
 ) -> DataFrame:

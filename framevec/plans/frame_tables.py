@@ -13,9 +13,9 @@ from framevec.operators.pixels import FRAME_KEY, distinct_frames
 from framevec.operators.skew import spread
 from framevec.schema import Table
 from framevec.sinks.database import ROUTE, Database, Transaction
-from framevec.sources.decode import Sampling, decode_cuts, time_label, unroll
+from framevec.sources.decode import Sampling, decode_videos, time_label, unroll
 from framevec.sources.decoders import Decoder
-from framevec.sources.probe import holds_content, probe
+from framevec.sources.probe import holds_content
 
 _PICTURE = "ts DOUBLE, height INT, width INT, pixels BINARY"
 
@@ -57,9 +57,8 @@ def store_frames(
     decoder: Decoder | None = None,
 ) -> DataFrame:
     """Decode videos into a table of labelled frames with channels-first pixels, and return it."""
-    frames = decode_cuts(probe(videos, decoder), F.array(sampling.cut()), decoder, planar=True)
     rows = (
-        unroll(frames)
+        unroll(decode_videos(videos, decoder, sampling, planar=True))
         .where("note IS NULL OR note.reason IS NOT NULL")
         .select("*", time_label().alias("ts"), "note.stage", "note.reason")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.operators.records import OK, check_records
-from framevec.operators.skew import Lookup
+from framevec.operators.skew import Lookup, spread_if_few_files
 from framevec.schema import Collection, Table, quoted
 from framevec.session import cut_lineage, settings
 from framevec.sinks.database import ROUTE, Database, Snapshot
@@ -36,7 +36,7 @@ def _judge(
     ]
     # As in most JSON readers, a member that appears twice counts with its last value.
     with settings(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        checked = check_records(records, collections)
+        checked = check_records(spread_if_few_files(records, "record_id"), collections)
         key = F.when(F.col("status") == OK, F.coalesce(*keys, F.lit(None).cast("string")))
         checked = checked.withColumn("record_key", key)
         checked = cut_lineage(checked if keep_values else checked.drop("values"))

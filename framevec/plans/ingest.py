@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
@@ -15,7 +15,7 @@ from framevec.features import Feature, feature_named
 from framevec.operators.attempts import finished_videos, is_fresh
 from framevec.operators.encode import encode_frames, unnest_vectors
 from framevec.plans import ledger
-from framevec.plans.ledger import BOOKS, LEDGER, REJECTED_ROWS, RUN_EVENTS
+from framevec.plans.ledger import BOOKS, LEDGER, NOTES, REJECTED_ROWS, RUN_EVENTS
 from framevec.schema import DENSE_VECTORS, Collection
 from framevec.session import task_slots
 from framevec.sinks.database import ROUTE, Database, Transaction
@@ -66,6 +66,23 @@ def _check_target(feature: Feature, collection: Collection, encoder: Encoder) ->
         raise ConfigError(f"{collection.name!r} cannot hold the encoder's vectors in {vector}")
 
 
+def _waves(videos: DataFrame, n_bytes: float) -> list[DataFrame]:
+    """Split a large folder into parts that are committed one after the other.
+
+    A table stays whole, since each part would scan all its content. A stream takes it in steps.
+    """
+    n_waves = math.ceil(n_bytes / WAVE_BYTES)
+    if n_waves < 2 or holds_content(videos):
+        return [videos]
+    return [videos.where(f"pmod(xxhash64(video_path), {n_waves}) = {it}") for it in range(n_waves)]
+
+
+def _task_count(spark: SparkSession, n_bytes: float) -> int:
+    """Enough tasks to keep each one short, in a multiple of those that can run at once."""
+    slots = task_slots(spark)
+    return slots * max(1, round(min(n_bytes / INPUT_BYTES_PER_TASK, MAX_TASKS) / slots))
+
+
 class Ingestion:
     """One encoder and its features, applied to videos and stored in one database.
 
@@ -119,25 +136,16 @@ class Ingestion:
         self.create_tables()
         run_id = run_id or ledger.new_run_id(self.database.snapshot())
         videos = self._mark_pending(videos, mode)
-        n_found, n_bytes = videos.agg(
-            F.count("*"), F.sum(F.when(F.col("is_pending"), F.col("size_bytes").cast("double")))
-        ).first()
-        videos, n_bytes = videos.where("is_pending"), n_bytes or 0
-        # Waves of a table would each scan all its content; a stream is the way to take one in steps.
-        n_waves = 1 if holds_content(videos) else max(1, math.ceil(n_bytes / WAVE_BYTES))
-        tasks = min(math.ceil(n_bytes / n_waves / INPUT_BYTES_PER_TASK), MAX_TASKS)
+        sizes = videos.selectExpr("count(*)", "sum(double(size_bytes)) FILTER (WHERE is_pending)")
+        n_found, n_bytes = sizes.first()
+        waves = _waves(videos.where("is_pending"), n_bytes or 0)
+        tasks = _task_count(videos.sparkSession, (n_bytes or 0) / len(waves))
         first_keys = None
-        for wave in range(n_waves):
+        for wave in waves:
             with self.database.transaction() as transaction:
                 first_keys = first_keys or [transaction.next_key(it) for it in self.collections]
-                self.write(
-                    transaction,
-                    videos.where(F.pmod(F.xxhash64("video_path"), F.lit(n_waves)) == wave),
-                    run_id,
-                    replace=mode != "append",
-                    n_found=None if wave else n_found,
-                    tasks=max(tasks, task_slots(videos.sparkSession)),
-                )
+                self.write(transaction, wave, run_id, mode != "append", n_found, tasks)
+            n_found = None
         keys = {
             it.name: (it.auto_key, range(first, transaction.next_key(it)))
             for it, first in zip(self.collections, first_keys)
@@ -152,7 +160,6 @@ class Ingestion:
         transaction: Transaction,
         videos: DataFrame,
         run_id: str,
-        *,
         replace: bool = False,
         n_found: int | None = None,
         tasks: int | None = None,
@@ -166,13 +173,11 @@ class Ingestion:
             videos, self.decoder, self.sampling, frame_limit=self._frame_limit, tasks=tasks
         )
         encoded = encode_frames(frames, self.encoder, [it.name for it in self.targets], timed=True)
-        written = transaction.append_routed(
-            [*self.collections, REJECTED_ROWS], self._route(encoded).withColumns(attempt), ["note"]
-        )
+        rows = self._route(encoded).withColumns(attempt)
+        written = transaction.append_routed([*self.collections, REJECTED_ROWS], rows, [NOTES])
 
         leftovers = Observation()
-        outcomes = ledger.summarise(written, names)
-        entries = ledger.book_entries(outcomes, n_found).withColumns(attempt)
+        entries = ledger.book_entries(ledger.summarise(written), n_found).withColumns(attempt)
         entries = entries.observe(leftovers, F.expr("count_if(n_written > n_rows) AS count"))
         booked = transaction.append_routed(BOOKS, entries).where(F.col(ROUTE) == LEDGER.name)
 
@@ -180,10 +185,10 @@ class Ingestion:
             if leftovers.get["count"]:
                 # Videos that failed half way have written some rows, which must not be committed.
                 added = [path for path in transaction.paths(name) if path not in earlier[name]]
-                failed = booked.where(~ledger.is_settled()).select("video_path")
+                failed = booked.where(f"NOT {ledger.IS_SETTLED}").select("video_path")
                 transaction.delete(name, failed, among=added)
             if replace:
-                settled = booked.where(ledger.is_settled()).select("video_path")
+                settled = booked.where(ledger.IS_SETTLED).select("video_path")
                 transaction.delete(name, settled, among=earlier[name])
 
     def _mark_pending(self, videos: DataFrame, mode: str) -> DataFrame:
@@ -198,20 +203,19 @@ class Ingestion:
 
         The repeats of a frame are checked together and written out only if they pass.
         """
-        rows = unnest_vectors(encoded).withColumns(
-            {feature.vector_column: F.col("vector") for feature in self.targets}
-            | {"collection": F.concat("feature_name", F.lit("_collection"))}
+        vector_columns = sorted({feature.vector_column for feature in self.targets})
+        rows = unnest_vectors(encoded).selectExpr(
+            "*",
+            *(f"vector AS {name}" for name in vector_columns),
+            "feature_name || '_collection' AS collection",
+            "frame_id AS first_frame",
+            "n_repeats AS n_frames",
+            "patch_id AS cell",
         )
-        violations = (F.when(F.col("collection") == it.name, it.violation()) for it in self.collections)
-        is_rejected = F.col("reason").isNotNull()
-        route = F.coalesce(F.when(is_rejected, REJECTED_ROWS.name), "collection", F.lit("notes"))
+        collection = F.col("collection")
+        violations = (F.when(collection == it.name, it.violation()) for it in self.collections)
+        route = f"if(reason IS NULL, coalesce(collection, '{NOTES.name}'), '{REJECTED_ROWS.name}')"
         checked = rows.withColumn("reason", F.coalesce(*violations)).withColumns(
-            {
-                ROUTE: route,
-                "first_frame": F.col("frame_id"),
-                "n_frames": F.col("n_repeats"),
-                "cell": F.col("patch_id"),
-                "n_repeats": F.when(is_rejected, 1).otherwise(F.col("n_repeats")),
-            }
+            {ROUTE: F.expr(route), "n_repeats": F.expr("if(reason IS NULL, n_repeats, 1)")}
         )
         return unroll(checked)

@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framevec.notes import NOTE_TYPE
 from framevec.operators.attempts import attempts
 from framevec.operators.encode import NO_CELLS
 from framevec.schema import Table
@@ -32,11 +33,14 @@ ATTEMPT_LEDGER = Table(
     f"""{_ATTEMPT}, status STRING, began_at TIMESTAMP, ended_at TIMESTAMP, n_frames INT,
     error_detail STRING""",
 )
+NOTES = Table("notes", f"video_path STRING, note {NOTE_TYPE}")
 BOOKS = (LEDGER, QUARANTINED_VIDEOS, RUN_EVENTS)
 
-# The stages that a video passes through. Its outcome is the first at which something failed.
+# The stages that a video passes through. Its outcome is the first that failed, or else "done".
 STAGES = ("read", "probe", "decode", "encode", "write")
-DONE = "done"
+
+# Whether a ledger row's video was encoded to its end, so that its rows are all it will have.
+IS_SETTLED = f"(outcome IN ('done', 'write') OR reason = '{NO_CELLS}')"
 
 
 def new_run_id(snapshot: Snapshot) -> str:
@@ -49,36 +53,33 @@ def new_run_id(snapshot: Snapshot) -> str:
     return next(name for name in options if newest is None or name > newest)
 
 
-def is_settled() -> Column:
-    """Whether a ledger row's video was encoded to its end, so that its rows are all it will have."""
-    return F.col("outcome").isin(DONE, "write") | F.col("reason").eqNullSafe(NO_CELLS)
-
-
-def summarise(written: DataFrame, collections: Sequence[str]) -> DataFrame:
+def summarise(written: DataFrame) -> DataFrame:
     """Reduce the rows and notes that a pass wrote to one outcome per video. No vector is read."""
-    is_rejected = F.col(ROUTE) == REJECTED_ROWS.name
-    stage = F.when(is_rejected, "write").otherwise(F.col("note.stage"))
-    reason = F.coalesce("reason", "note.reason")
-    rank = F.array_position(F.lit(list(STAGES)), stage)
-    failure = F.struct(rank, reason == NO_CELLS, stage.alias("stage"), reason.alias("reason"))
     # Counting first keeps the many plain rows in a hash aggregate; only the few others are sorted.
-    tallies = written.groupBy("video_path", ROUTE, "reason", "note").count()
+    tallies = written.groupBy("video_path", "reason", "note").count()
+    tallies = tallies.selectExpr(
+        "video_path",
+        "note",
+        "coalesce(note.stage, 'write') AS stage",
+        "coalesce(note.reason, reason) AS failure",
+        "if(note IS NULL AND reason IS NULL, count, 0) AS n_written",
+    )
+    # Within a stage, an error counts before the mere lack of cells.
+    ranked = f"struct(array_position(array{STAGES}, stage), failure = '{NO_CELLS}', stage, failure)"
     videos = tallies.groupBy("video_path").agg(
-        F.min(F.when(reason.isNotNull(), failure)).alias("failure"),
-        F.max("note.n_frames").alias("n_frames"),
-        F.sum(F.when(F.col(ROUTE).isin(*collections), F.col("count")).otherwise(0)).alias("n_written"),
-        F.min("note.logged_at").alias("began_at"),
-        F.max("note.logged_at").alias("ended_at"),
-        F.min("note.device").alias("device"),
+        F.expr(f"min({ranked}) FILTER (WHERE failure IS NOT NULL) AS first"),
+        F.expr("max(note.n_frames) AS n_sampled"),
+        F.expr("sum(n_written) AS n_written"),
+        F.expr("min(note.logged_at) AS began_at"),
+        F.expr("max(note.logged_at) AS ended_at"),
+        F.expr("min(note.device) AS device"),
     )
-    was_decoded = ~F.col("outcome").isin(*STAGES[: STAGES.index("encode")])
-    return videos.withColumns(
-        {"outcome": F.coalesce("failure.stage", F.lit(DONE)), "reason": F.col("failure.reason")}
-    ).withColumns(
-        {
-            "n_frames": F.when(was_decoded, F.col("n_frames")),
-            "n_rows": F.when(is_settled(), F.col("n_written")).otherwise(0),
-        }
+    return videos.selectExpr(
+        "*", "coalesce(first.stage, 'done') AS outcome", "first.failure AS reason"
+    ).selectExpr(
+        "*",
+        "if(outcome IN ('read', 'probe', 'decode'), NULL, n_sampled) AS n_frames",
+        f"if({IS_SETTLED}, n_written, 0) AS n_rows",
     )
 
 
@@ -88,29 +89,24 @@ def book_entries(outcomes: DataFrame, n_found: int | None) -> DataFrame:
     Rejected rows are logged as an insert error, which leaves the attempt finished: encoding the
     video again would only have them rejected again.
     """
+    log = f"'{RUN_EVENTS.name}'"
     entries = f"""stack(7,
-        true,                  '{LEDGER.name}',     NULL,           NULL,     NULL,     NULL,
-        outcome <> '{DONE}',   '{QUARANTINED_VIDEOS.name}', NULL,   NULL,     NULL,     NULL,
-        true,                  '{RUN_EVENTS.name}', 'start',        began_at, NULL,     NULL,
-        n_frames IS NOT NULL,  '{RUN_EVENTS.name}', 'loaded',       began_at, n_frames, NULL,
-        outcome = 'write',     '{RUN_EVENTS.name}', 'insert_error', ended_at, NULL,     reason,
-        is_error,              '{RUN_EVENTS.name}', 'error',        ended_at, NULL,     reason,
-        true,                  '{RUN_EVENTS.name}', 'finish',       ended_at, NULL,     NULL
+        true, '{LEDGER.name}', NULL, NULL, NULL, NULL,
+        outcome <> 'done', '{QUARANTINED_VIDEOS.name}', NULL, NULL, NULL, NULL,
+        true, {log}, 'start', began_at, NULL, NULL,
+        n_frames IS NOT NULL, {log}, 'loaded', began_at, try_cast(n_frames AS INT), NULL,
+        outcome = 'write', {log}, 'insert_error', ended_at, NULL, reason,
+        outcome NOT IN ('done', 'write'), {log}, 'error', ended_at, NULL, reason,
+        true, {log}, 'finish', ended_at, NULL, NULL
     ) AS (applies, {ROUTE}, event_kind, logged_at, n_items, detail)"""
-    lines = (
-        outcomes.withColumn("is_error", ~F.col("outcome").isin(DONE, "write"))
-        .selectExpr("*", "outcome AS stage", entries)
-        .where("applies")
+    lines = outcomes.selectExpr("*", "outcome AS stage", entries).where("applies")
+    if n_found is None:
+        return lines
+    found = outcomes.sparkSession.sql(
+        f"""SELECT {log} AS {ROUTE}, 'found' AS event_kind, current_timestamp() AS logged_at,
+            try_cast({n_found:d} AS INT) AS n_items"""
     )
-    if n_found is not None:
-        found = outcomes.sparkSession.range(1, numPartitions=1).select(
-            F.lit(RUN_EVENTS.name).alias(ROUTE),
-            F.lit("found").alias("event_kind"),
-            F.current_timestamp().alias("logged_at"),
-            F.lit(n_found).alias("n_items"),
-        )
-        lines = lines.unionByName(found, allowMissingColumns=True)
-    return lines.withColumn("n_items", F.col("n_items").try_cast("int"))
+    return lines.unionByName(found, allowMissingColumns=True)
 
 
 def store_attempts(database: Database, events: DataFrame) -> DataFrame:

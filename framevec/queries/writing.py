@@ -73,7 +73,7 @@ def explode_token_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the well-formed token messages to one row per frame and token."""
     collection = queue_collection(TOKENS)
     rows = unnest_messages(check_messages(_token_messages(spark, data_dir), [collection]))
-    return rows.select([collection.stored_value(it.name).alias(it.name) for it in collection.supplied_fields])
+    return rows.select([F.col(it.name).cast(it.stored_type) for it in collection.supplied_fields])
 
 
 def cast_half_precision(spark: SparkSession, data_dir: str) -> DataFrame:

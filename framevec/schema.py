@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -114,6 +115,8 @@ class Table:
     """A named table with fixed columns. Its ``auto_key`` column is filled in on writing."""
 
     def __init__(self, name: str, columns: str, auto_key: str | None = None):
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ConfigError(f"{name!r} is not a table name")
         self.name = name
         self.columns = columns
         self.auto_key = auto_key
@@ -122,9 +125,9 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def stored_value(self, column: str) -> Column:
-        """The offered column of that name, converted to what the table stores."""
-        return F.col(quoted(column)).cast(self.schema[column].dataType)
+    def conversions(self) -> dict[str, Column]:
+        """The stored values of the columns for which a cast is not enough."""
+        return {}
 
 
 class Collection(Table):
@@ -163,10 +166,9 @@ class Collection(Table):
         """The fields that a writer has to supply, in declared order."""
         return [field for field in self.fields.values() if not field.auto_id]
 
-    def stored_value(self, column: str) -> Column:
-        value = super().stored_value(column)
-        narrow_format = NARROW_FORMATS.get(self.fields[column].dtype)
-        return narrow_vector(value, narrow_format) if narrow_format else value
+    def conversions(self) -> dict[str, Column]:
+        narrow = (field for field in self.fields.values() if field.dtype in NARROW_FORMATS)
+        return {it.name: narrow_vector(quoted(it.name), NARROW_FORMATS[it.dtype]) for it in narrow}
 
     def violation(self) -> Column:
         """Why a row cannot be stored, naming the first offending field; null if it can."""

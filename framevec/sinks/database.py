@@ -55,8 +55,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     for column in rows.schema:
         if isinstance(column.dataType, ArrayType):
-            # Vector elements rarely repeat, so building a dictionary for them is wasted work.
-            writer.option(f"parquet.enable.dictionary#{column.name}.list.element", "false")
+            # Vector elements rarely repeat and are never filtered on.
+            for wasted in ("enable.dictionary", "column.statistics.enabled"):
+                writer.option(f"parquet.{wasted}#{column.name}.list.element", "false")
     writer.parquet(path, partitionBy=partition_by)
 
 
@@ -169,12 +170,12 @@ class Transaction(Snapshot):
         return self.append_routed([table], rows.withColumn(ROUTE, F.lit(table.name)))
 
     def append_routed(
-        self, tables: Sequence[Table], rows: DataFrame, carry: Sequence[str] = ()
+        self, tables: Sequence[Table], rows: DataFrame, staging: Sequence[Table] = ()
     ) -> DataFrame:
         """Add each row to the table that its ``route`` column names, all in one pass.
 
-        Returns what was written, with ``route`` and the ``carry`` columns. That includes the rows
-        whose route is none of ``tables``; they belong to no table.
+        Returns all that was written, with its ``route``. Rows can also be routed to ``staging``
+        tables, which do not become part of the database and are only seen in this result.
 
         An automatic key is the table's next key plus a number made of the task and the position
         in it. Spark keeps one attempt per task, so keys are unique even if executors are lost.
@@ -183,8 +184,8 @@ class Transaction(Snapshot):
             self.create(table)
         numbering = Observation()
         numbered = rows.withColumn("_number", F.monotonically_increasing_id())
-        numbered = numbered.observe(numbering, F.max("_number").alias("highest"))
-        routed = numbered.select(ROUTE, *carry, *self._routed_columns(tables))
+        numbered = numbered.observe(numbering, F.expr("max(_number) AS highest"))
+        routed = self._as_stored(numbered, [*tables, *staging])
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         # With one open file per route, tasks stream their rows out instead of sorting them first.
@@ -200,21 +201,26 @@ class Transaction(Snapshot):
                         raise OverflowError(f"{table.name!r} has run out of 64-bit keys")
         return self.spark.read.schema(routed.schema).parquet(escape_glob(path))
 
-    def _routed_columns(self, tables: Sequence[Table]) -> list[Column]:
+    def _as_stored(self, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """The columns of all ``tables``; each is null on the rows of tables that lack it."""
-        branches: dict[str, list[Column]] = {}
+        branches: dict[str, str] = {}
         types: dict[str, str] = {}
         for table in tables:
-            is_route = F.col(ROUTE) == table.name
-            for name, stored_type in _column_types(self.schema(table.name)).items():
+            for name, stored_type in _column_types(table.schema).items():
                 if types.setdefault(name, stored_type) != stored_type:
                     raise ConfigError(f"tables written together must agree on the type of {name!r}")
+                value = quoted(name)
                 if name == table.auto_key:
-                    value = (F.col("_number") + self.next_key(table)).cast(stored_type)
-                else:
-                    value = table.stored_value(name)
-                branches.setdefault(name, []).append(F.when(is_route, value))
-        return [F.coalesce(*values).alias(name) for name, values in branches.items()]
+                    value = f"_number + {self.next_key(table)}"
+                branch = f"WHEN '{table.name}' THEN CAST({value} AS {stored_type})"
+                branches[name] = f"{branches.get(name, '')} {branch}"
+        columns = (f"CASE {ROUTE} {cases} END AS {quoted(name)}" for name, cases in branches.items())
+        rows = rows.selectExpr(ROUTE, *columns)
+        for table in tables:
+            for name, value in table.conversions().items():
+                converted = F.when(F.col(ROUTE) == table.name, value)
+                rows = rows.withColumn(name, F.coalesce(converted, quoted(name)))
+        return rows
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, with the keys they have, the whole content of a table."""

@@ -27,6 +27,7 @@ from framevec.functions.geometry import target_size
 from framevec.functions.pictures import channels_first
 from framevec.functions.timing import fixed_rate_label, spread_label
 from framevec.notes import NOTE, new_note
+from framevec.operators.skew import spread_if_few_files
 from framevec.session import task_slots
 from framevec.sources.decoders import AutoDecoder, Decoder, RawDecoder, Video
 from framevec.sources.probe import holds_content, probe
@@ -68,8 +69,8 @@ _FRAMES = pa.schema({**_SHARED, **_PICK, **_SIZE, "pixels": pa.binary()})
 
 def new_cut(**given: Column) -> Column:
     """A cut with the given fields; the others are null."""
-    fields = (given.get(field.name, F.lit(None)).alias(field.name) for field in CUT)
-    return F.struct(*fields).cast(from_arrow_type(CUT))
+    unset = F.lit(None)
+    return F.struct(*(given.get(field.name, unset) for field in CUT)).cast(from_arrow_type(CUT))
 
 
 def pick_frames(
@@ -258,6 +259,15 @@ class Sampling:
         )
 
 
+def decode_videos(
+    videos: DataFrame, decoder: Decoder | None = None, sampling: Sampling = Sampling(), **options
+) -> DataFrame:
+    """Probe and decode whole videos. ``options`` are those of :func:`decode_cuts`."""
+    if holds_content(videos):
+        videos = spread_if_few_files(videos, "video_path")
+    return decode_cuts(probe(videos, decoder), F.array(sampling.cut()), decoder, **options)
+
+
 def sample_videos(
     videos: DataFrame,
     decoder: Decoder | None = None,
@@ -268,9 +278,8 @@ def sample_videos(
 ) -> DataFrame:
     """Sample whole videos for an encoder, and balance the frames over ``tasks`` partitions."""
     tasks = tasks or task_slots(videos.sparkSession)
-    frames = decode_cuts(
-        probe(videos, decoder), F.array(sampling.cut()), decoder, frame_limit=frame_limit, tasks=tasks
-    ).select("video_path", "frame_id", "n_repeats", *_SIZE, "pixels", "note")
+    frames = decode_videos(videos, decoder, sampling, frame_limit=frame_limit, tasks=tasks)
+    frames = frames.select("video_path", "frame_id", "n_repeats", *_SIZE, "pixels", "note")
     if holds_content(videos):
         return frames.repartition(tasks, "video_path", F.expr(f"frame_id div {FRAMES_PER_PART}"))
     return frames

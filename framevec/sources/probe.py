@@ -17,6 +17,7 @@ from framevec.batches import Batches, extend_batch, extend_schema, map_batches
 from framevec.errors import BadVideoError
 from framevec.functions.json_values import as_integer, as_spelled_number, member, parse_document
 from framevec.operators.skew import spread
+from framevec.schema import quoted
 from framevec.sources.decoders import RAW_MARK, RAW_PREFIX_BYTES, AutoDecoder, Decoder
 
 PROBED_COLUMNS = ["duration", "n_streams", "stream_index", "width", "height", "start_time"]
@@ -27,17 +28,15 @@ def holds_content(videos: DataFrame) -> bool:
 
 
 def _cut_headers(videos: DataFrame) -> DataFrame:
-    content = F.col("file_bytes")
-    length_positions = range(RAW_PREFIX_BYTES, len(RAW_MARK), -1)
-    big_endian = F.concat(*(F.substring(content, position, 1) for position in length_positions))
-    length = F.conv(F.hex(big_endian), 16, 10).try_cast("int")
-    is_whole = F.startswith(content, F.lit(RAW_MARK)) & (F.length(content) - RAW_PREFIX_BYTES >= length)
-    return videos.withColumns(
-        {
-            "_header": F.when(is_whole, F.substring(content, RAW_PREFIX_BYTES + 1, length)),
-            "failed_stage": F.when(content.isNull(), "read"),
-            "failure": F.when(content.isNull(), "the file cannot be read"),
-        }
+    big_endian = (f"substr(file_bytes, {at}, 1)" for at in range(RAW_PREFIX_BYTES, len(RAW_MARK), -1))
+    length = f"try_cast(conv(hex({' || '.join(big_endian)}), 16, 10) AS INT)"
+    return videos.selectExpr(
+        "*",
+        f"""CASE WHEN startswith(file_bytes, X'{RAW_MARK.hex()}')
+                  AND length(file_bytes) - {RAW_PREFIX_BYTES} >= {length}
+                 THEN substr(file_bytes, {RAW_PREFIX_BYTES + 1}, {length}) END AS _header""",
+        "if(file_bytes IS NULL, 'read', NULL) AS failed_stage",
+        "if(file_bytes IS NULL, 'the file cannot be read', NULL) AS failure",
     )
 
 
@@ -72,34 +71,31 @@ def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
         fetch = partial(_fetch_headers, decoder or AutoDecoder(), schema)
         headers = map_batches(spread(videos, "video_path"), fetch, schema)
 
-    codec_types = F.transform("_streams", lambda it: F.try_variant_get(it, "$.codec_type", "string"))
-    stream = F.get("_streams", "stream_index")
-    fault = (
-        F.when(F.col("_header").isNull(), "no container mark or no whole, readable header")
-        .when(F.col("duration").isNull(), "the header has no duration")
-        .when(stream.isNull(), "the file has no video stream")
-        .when(F.col("start_time").isNull(), "the video stream has no start time")
-        .when(F.expr("(width > 0 AND height > 0) IS NOT TRUE"), "the video stream has no size")
-    )
+    streams = "try_variant_get(_header, '$.streams', 'array<variant>')"
+    codec_types = f"transform({streams}, it -> try_variant_get(it, '$.codec_type', 'string'))"
+    fault = """CASE
+        WHEN _header IS NULL THEN 'no container mark or no whole, readable header'
+        WHEN duration IS NULL THEN 'the header has no duration'
+        WHEN _stream IS NULL THEN 'the file has no video stream'
+        WHEN start_time IS NULL THEN 'the video stream has no start time'
+        WHEN (width > 0 AND height > 0) IS NOT TRUE THEN 'the video stream has no size' END"""
     judged = (
         headers.withColumn("_header", parse_document(F.try_validate_utf8("_header")))
-        .withColumn("_streams", F.try_variant_get("_header", "$.streams", "array<variant>"))
-        .withColumn("stream_index", (F.array_position(codec_types, "video") - 1).cast("int"))
+        .withColumn("stream_index", F.expr(f"int(array_position({codec_types}, 'video') - 1)"))
+        .selectExpr("*", f"get({streams}, stream_index) AS _stream", f"size({streams}) AS n_streams")
         .withColumns(
             {
                 "duration": as_spelled_number(member("_header", "$.format.duration")),
-                "n_streams": F.array_size("_streams"),
-                "width": as_integer(member(stream, "$.width"), "int"),
-                "height": as_integer(member(stream, "$.height"), "int"),
-                "start_time": as_spelled_number(member(stream, "$.start_time")),
+                "width": as_integer(member("_stream", "$.width"), "int"),
+                "height": as_integer(member("_stream", "$.height"), "int"),
+                "start_time": as_spelled_number(member("_stream", "$.start_time")),
             }
         )
-        .withColumn("failure", F.coalesce("failure", fault))
+        .withColumn("failure", F.expr(f"coalesce(failure, {fault})"))
     )
-    is_sound = F.col("failure").isNull()
-    return judged.select(
-        *videos.columns,
-        *(F.when(is_sound, F.col(name)).alias(name) for name in PROBED_COLUMNS),
-        F.when(~is_sound, F.coalesce("failed_stage", F.lit("probe"))).alias("failed_stage"),
+    return judged.selectExpr(
+        *map(quoted, videos.columns),
+        *(f"if(failure IS NULL, {name}, NULL) AS {name}" for name in PROBED_COLUMNS),
+        "if(failure IS NULL, NULL, coalesce(failed_stage, 'probe')) AS failed_stage",
         "failure",
     )

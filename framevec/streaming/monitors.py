@@ -20,6 +20,7 @@ STALLED_ATTEMPTS = Table(
     "stalled_attempts",
     "run_id STRING, phase INT, video_path STRING, began_at TIMESTAMP, ended_at TIMESTAMP",
 )
+_CLEARED = Table("cleared_attempts", "run_id STRING, phase INT, video_path STRING")
 
 
 def follow_progress(
@@ -63,12 +64,13 @@ def flag_stalled(
         )
     )
     is_late = F.col("ended_at").isNull() | (elapsed_micros() > limit_seconds * 1_000_000)
-    route = F.when(F.col("began_at").isNotNull() & is_late, STALLED_ATTEMPTS.name).otherwise("clear")
+    is_stalled = F.col("began_at").isNotNull() & is_late
+    route = F.when(is_stalled, STALLED_ATTEMPTS.name).otherwise(_CLEARED.name)
 
     def apply_batch(transaction: Transaction, changed: DataFrame) -> None:
         earlier = transaction.paths(STALLED_ATTEMPTS.name)
-        routed = changed.withColumns({ROUTE: route, "attempt": F.struct(*ATTEMPT_KEY)})
-        written = transaction.append_routed([STALLED_ATTEMPTS], routed, carry=["attempt"])
-        transaction.delete(STALLED_ATTEMPTS.name, written.select("attempt.*"), among=earlier)
+        routed = changed.withColumn(ROUTE, route)
+        written = transaction.append_routed([STALLED_ATTEMPTS], routed, staging=[_CLEARED])
+        transaction.delete(STALLED_ATTEMPTS.name, written.select(ATTEMPT_KEY), among=earlier)
 
     return run_stream(times, database, "stalled", apply_batch, output_mode="update", every=every)
