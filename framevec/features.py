@@ -29,7 +29,7 @@ class Feature:
         """The columns that say what a row describes. Reruns can leave several rows per place."""
         return ["video_path", "frame_id", *(field.name for field in self.cell_fields)]
 
-    def collection(self, dim: int, *extra_fields: Field) -> Collection:
+    def collection(self, dim: int, *extra_fields: Field, dtype: str = "FLOAT_VECTOR") -> Collection:
         """The standard declaration of this feature's collection, for vectors ``dim`` wide."""
         return Collection(
             self.collection_name,
@@ -39,7 +39,7 @@ class Feature:
                 Field("video_path", "VARCHAR", max_length=MAX_PATH_BYTES),
                 Field("frame_id", "INT16"),
                 *self.cell_fields,
-                Field(self.vector_column, "FLOAT_VECTOR", dim=dim),
+                Field(self.vector_column, dtype, dim=dim),
             ],
         )
 

@@ -30,9 +30,9 @@ def latest_per_key(
     return reduced.select(*columns, *aggregates)
 
 
-def current_rows(rows: DataFrame, place: Sequence[str]) -> DataFrame:
-    """Hide what reruns replaced: keep the row with the highest ``id`` at each place."""
-    return latest_per_key(rows, place, ["id"])
+def current_rows(rows: DataFrame, place: Sequence[str], key: str = "id") -> DataFrame:
+    """Hide what reruns replaced: keep the row with the highest automatic ``key`` at each place."""
+    return latest_per_key(rows, place, [key])
 
 
 def number_copies(rows: DataFrame, place: Sequence[str]) -> DataFrame:

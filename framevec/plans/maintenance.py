@@ -26,41 +26,34 @@ def preview(
     feature = feature_named(feature_name)
     if feature.collection_name not in collections:
         raise ConfigError(f"{feature.collection_name!r} is not declared")
-    return (
-        collections[feature.collection_name]
-        .orderBy("id")
-        .limit(limit)
-        .select(
-            F.lit(feature.name).alias("feature_name"),
-            "id",
-            *feature.place,
-            F.col(feature.vector_column).alias("vector"),
-        )
-    )
+    rows = collections[feature.collection_name]
+    key = next((column.name for column in rows.schema if column.metadata.get("is_primary")), "id")
+    name, vector = F.lit(feature.name).alias("feature_name"), rows[feature.vector_column]
+    return rows.orderBy(key).limit(limit).select(name, key, *feature.place, vector.alias("vector"))
 
 
 def finished_rows(rows: DataFrame, feature: Feature, events: DataFrame, phase: int) -> DataFrame:
     """A collection as consumers should see it: the current rows of videos that were finished."""
-    return current_rows(finished_videos(events, phase).join(rows, "left_semi"), feature.place).select(
-        rows.columns
-    )
+    finished = finished_videos(events, phase).join(rows, "left_semi")
+    return current_rows(finished.select(rows.columns), feature.place)
 
 
 def compact(database: Database, feature: Feature) -> DataFrame:
     """Rewrite a collection with only its current rows, which keep their ids.
 
     Neighbouring frames of a video end up in the same file, which is what keeps later replacements
-    of that video cheap. Returns the ``id`` and ``n_dropped`` of the rows that had older ones.
+    of that video cheap. Returns the key and ``n_dropped`` of the rows that had older ones.
     """
     with database.transaction() as transaction:
         before = transaction.read(feature.collection_name)
-        current = current_rows(before, feature.place)
+        key = transaction.collection(feature.collection_name).auto_key
+        current = current_rows(before, feature.place, key)
         clustered = current.withColumn("_cluster", F.expr(f"frame_id div {FRAMES_PER_CLUSTER}"))
         clustered = clustered.hint("rebalance", "video_path", "_cluster")
         transaction.overwrite(feature.collection_name, clustered.sortWithinPartitions(feature.place))
     places = before.groupBy(feature.place)
-    dropped = places.agg(F.max("id").alias("id"), (F.count("*") - 1).alias("n_dropped"))
-    return dropped.where("n_dropped > 0").select("id", "n_dropped")
+    dropped = places.agg(F.max(key).alias(key), (F.count("*") - 1).alias("n_dropped"))
+    return dropped.where("n_dropped > 0").select(key, "n_dropped")
 
 
 def purge_removed(database: Database, collections: Sequence[str], files: DataFrame) -> None:

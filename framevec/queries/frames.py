@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framevec.features import PATCHES, POOLER, TOKENS, Feature
 from framevec.operators import pixels, timeline
 from framevec.operators.pixels import FRAME_KEY
 from framevec.plans.frame_tables import store_frame_features
-from framevec.queries.archive import Archive
+from framevec.queries.archive import GRID_MODEL, TOKEN_MODEL, Archive
 from framevec.sources.tables import read_table
 
 
@@ -23,6 +24,12 @@ def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.distinct_frames(_frames(spark, data_dir).drop("ts", "shown_for"))
 
 
+def _embed(spark: SparkSession, data_dir: str, model: str, feature: Feature) -> DataFrame:
+    archive = Archive(spark, data_dir)
+    database = archive.new_database("frame-features")
+    return store_frame_features(database, _frames(spark, data_dir), archive.encoder(model), feature)
+
+
 def trim_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each requested time window out of its recording."""
     return timeline.trim(_frames(spark, data_dir), _requests(spark, data_dir))
@@ -63,8 +70,21 @@ def preprocess_square_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.square_inputs(_pictures(spark, data_dir)).select(*FRAME_KEY, "pixel_values")
 
 
+def frames_to_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every picture in the layout that models take: all red, then all green, then all blue."""
+    return pixels.to_channels_first(_pictures(spark, data_dir))
+
+
 def embed_frame_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per grid cell of every picture, each encoded at its own size."""
-    archive = Archive(spark, data_dir)
-    database = archive.new_database("frame-features")
-    return store_frame_features(database, _frames(spark, data_dir), archive.encoder())
+    return _embed(spark, data_dir, GRID_MODEL, PATCHES)
+
+
+def embed_frame_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token encoder's hidden state for every token of every picture."""
+    return _embed(spark, data_dir, TOKEN_MODEL, TOKENS)
+
+
+def embed_frame_pooler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token encoder's own summary vector for every picture."""
+    return _embed(spark, data_dir, TOKEN_MODEL, POOLER)

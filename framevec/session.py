@@ -73,8 +73,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused folder on shared storage."""
-    return f"{scratch_root(spark)}/framevec/{purpose}-{uuid.uuid4().hex}"
+    """Name a new, unused folder on shared storage, in full with its file system."""
+    return SharedFolder(spark, f"{scratch_root(spark)}/framevec/{purpose}-{uuid.uuid4().hex}").path
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import functools
 import os
 from pathlib import Path
 
@@ -37,6 +38,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def run_job(spark):
+    """Runs a ready-made job on a folder once, however many tests look at its result."""
+    return functools.cache(lambda job, folder: job(spark, folder))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"

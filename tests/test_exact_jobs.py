@@ -82,8 +82,8 @@ WITH_NEW_IDS = [
 
 
 @pytest.mark.parametrize("job", WITHOUT_OPEN_COLUMNS)
-def test_job_returns_the_expected_rows(spark, archive, job):
-    assert_rows(job(spark, archive.folder), getattr(archive, job.__name__)())
+def test_job_returns_the_expected_rows(run_job, archive, job):
+    assert_rows(run_job(job, archive.folder), getattr(archive, job.__name__)())
 
 
 @pytest.mark.parametrize("job", WITH_NEW_IDS)
