@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from framevec.errors import ConfigError
 # The model names that job files can use without registering anything.
 PRETRAINED_MODELS = {"CLIP": ClipEncoder, "VL3-SigLIP-NaViT": NavitEncoder, "onnx": OnnxGridEncoder}
 
+# Job files give these for every model; a factory gets them only if it names them.
+_OFFERED_TO_ALL = {"path", "devices"}
+
 
 class EncoderCatalog:
     """The pretrained models, the user's own encoders, and a table of linear checkpoints."""
@@ -24,7 +28,7 @@ class EncoderCatalog:
         self._entries: dict[str, Encoder | Callable[..., Encoder]] = dict(PRETRAINED_MODELS)
 
     def register(self, name: str, entry: Encoder | Callable[..., Encoder]) -> None:
-        """Add a ready encoder, or a factory that takes ``path``, ``devices`` and model options."""
+        """Add a ready encoder, or a factory that takes a job file's options for the model."""
         self._entries[name] = entry
 
     def get(self, name: str, **options) -> Encoder:
@@ -34,8 +38,9 @@ class EncoderCatalog:
         entry = self._entries[name]
         if isinstance(entry, Encoder):
             return entry
+        unwanted = _OFFERED_TO_ALL - inspect.signature(entry).parameters.keys()
         try:
-            return entry(**options)
+            return entry(**{key: it for key, it in options.items() if key not in unwanted})
         except TypeError as error:
             raise ConfigError(f"wrong options for model {name!r}: {error}") from error
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType, TimestampType
 
+from framevec.schema import quoted
 from framevec.session import cut_and_measure, task_slots
 
 BROADCAST_BYTES = 64 << 20
@@ -19,8 +20,15 @@ RANGE_PIECE = 4096
 _FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
 
 
-def _columns_of(rows: DataFrame, kinds: tuple[type, ...]) -> list[str]:
-    return [column.name for column in rows.schema if isinstance(column.dataType, kinds)]
+def _size_terms(columns: StructType, prefix: str = "") -> Iterator[str]:
+    """SQL terms that add up to the bytes that a row of scalars and structs takes in memory."""
+    for column in columns:
+        name = prefix + quoted(column.name)
+        yield "16"
+        if isinstance(column.dataType, StructType):
+            yield from _size_terms(column.dataType, f"{name}.")
+        elif not isinstance(column.dataType, _FIXED_WIDTH):
+            yield f"zeroifnull(octet_length({name}))"
 
 
 def salted_join(
@@ -51,8 +59,8 @@ def salted_join(
         joined = side.join(salts, same_key, "left")
         return joined.select(side["*"], F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
-    row_hash = F.xxhash64(*_columns_of(rows, (*_FIXED_WIDTH, StringType)))
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(row_hash, "_salts"))
+    scalars = (it.name for it in rows.schema if isinstance(it.dataType, (*_FIXED_WIDTH, StringType)))
+    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
     copied = with_salts(facts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
@@ -66,10 +74,8 @@ class Lookup:
 
     def __init__(self, facts: DataFrame, on: Sequence[str] | None = None):
         self.on = list(on or facts.columns)
-        fixed = _columns_of(facts, _FIXED_WIDTH)
-        lengths = [F.zeroifnull(F.octet_length(name)) for name in facts.columns if name not in fixed]
-        row_bytes = sum(lengths, F.lit(32 + 16 * len(facts.columns)))
-        self.facts, measured = cut_and_measure(facts, n_bytes=F.sum(row_bytes))
+        n_bytes = F.expr(f"sum(32 + {' + '.join(_size_terms(facts.schema))})")
+        self.facts, measured = cut_and_measure(facts, n_bytes=n_bytes)
         self.is_empty = not measured["n_bytes"]
         self.is_small = self.is_empty or measured["n_bytes"] <= BROADCAST_BYTES
 

@@ -48,7 +48,7 @@ class Decoder(Protocol):
     def pictures(
         self, video: Video, frame_nos: np.ndarray, height: int, width: int, seek: float | None
     ) -> np.ndarray:
-        """The given frames, in rising order, as ``[n, height, width, 3]`` bytes.
+        """The given frames, whose numbers never fall, as ``[n, height, width, 3]`` bytes.
 
         ``seek`` is a time between the first of them and the frame before it. If it is ``None``,
         a decoder that cannot address frames by number has to count from the start of the file.
@@ -148,6 +148,7 @@ class FfmpegDecoder:
     def pictures(
         self, video: Video, frame_nos: np.ndarray, height: int, width: int, seek: float | None
     ) -> np.ndarray:
+        frame_nos, repeats = np.unique(frame_nos, return_inverse=True)
         jump = "" if seek is None else f"-seek_timestamp 1 -ss {seek:.6f}"
         counted = frame_nos if seek is None else frame_nos - frame_nos[0]
         wanted = "+".join(f"eq(n,{number})" for number in counted)
@@ -161,7 +162,7 @@ class FfmpegDecoder:
         )
         if len(data) != len(frame_nos) * height * width * 3:
             raise BadVideoError("decode", f"frames from number {frame_nos[0]} on cannot be decoded")
-        return np.frombuffer(data, np.uint8).reshape(-1, height, width, 3)
+        return np.frombuffer(data, np.uint8).reshape(-1, height, width, 3)[repeats]
 
     def _run(
         self, stage: str, program: Sequence[str], before: str, location: str, after: str = ""

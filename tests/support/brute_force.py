@@ -62,6 +62,7 @@ def fits(path: str | None, frame_id: int = 0) -> bool:
     return path is not None and len(path.encode()) <= 512 and frame_id <= 32767
 
 
+@cache
 def narrow(value: float | None, precision: int, min_exponent: int, max_exponent: int):
     if value is None or value == 0 or not math.isfinite(value):
         return value
@@ -276,6 +277,16 @@ class BruteForce:
     def stream_ingest_videos(self):
         return self.ingested("video_embedding_pooling")
 
+    ingest_into_vector_store = stream_ingest_videos
+
+    def ingest_scaled_half_precision(self):
+        for path, it in self.playable().items():
+            samples = at_rate(it.frames, it.start + it.duration, 2) if fits(path) else []
+            for frame_id, (_, picture) in enumerate(samples[:32768]):
+                scaled = resized(picture, *new_size(it.height, it.width, 4, 2))
+                for at, vector in self.encode(scaled, "video_embedding").items():
+                    yield path, frame_id, *at, as_bfloat16(vector)
+
     def ingest_both_features(self):
         yield from ((PATCH_COLLECTION, *row) for row in self.ingest_patch_features())
         for path, frame_id, vector in self.stream_ingest_videos():
@@ -477,6 +488,15 @@ class BruteForce:
         for key, picture in self.pictures():
             yield from ((*key, *at, it) for at, it in self.encode(picture, feature, model).items())
 
+    def embed_frame_tokens(self):
+        return self.embed_frame_table("token_embedding", "token16")
+
+    def embed_frame_pooler(self):
+        return self.embed_frame_table("pooler_output", "token16")
+
+    def frames_to_channels_first(self):
+        return ((*key, *picture.shape[:2], planar(picture)) for key, picture in self.pictures())
+
     def stream_embed_live_frames(self):
         usable = {key: picture for key, picture in self.pictures() if min(picture.shape[:2]) > 1}
         for path, frames in self.recordings().items():

@@ -43,7 +43,10 @@ WITHOUT_OPEN_COLUMNS = [
     frames.resize_frames,
     frames.patchify_frames,
     frames.preprocess_square_frames,
+    frames.frames_to_channels_first,
     frames.embed_frame_table,
+    frames.embed_frame_tokens,
+    frames.embed_frame_pooler,
     collections.preview_collections,
     collections.read_finished_features,
     collections.mean_pool_patches,
@@ -74,6 +77,8 @@ WITH_NEW_IDS = [
     ingestion.ingest_pooled_features,
     ingestion.ingest_token_features,
     ingestion.ingest_pooler_features,
+    ingestion.ingest_scaled_half_precision,
+    ingestion.ingest_into_vector_store,
     writing.write_patch_messages,
     writing.write_pooled_messages,
     streams.stream_ingest_videos,
