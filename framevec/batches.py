@@ -85,6 +85,13 @@ def to_binary(data: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
+def to_bytes(values: pa.Array) -> np.ndarray:
+    """View a column of equally long binary values as a ``[rows, length]`` array."""
+    _, offsets, data = values.cast(pa.binary()).buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data, np.uint8)[start:end].reshape(len(values), -1)
+
+
 def equal_runs(labels: np.ndarray) -> list[np.ndarray]:
     """Group the positions of ``labels`` by value, keeping their order within each group."""
     order = np.argsort(labels, kind="stable")
@@ -104,6 +111,4 @@ def picture_stacks(
         step = max(1, stack_size(height, width))
         for start in range(0, len(same_size), step):
             rows = frames.take(same_size[start : start + step])
-            n_bytes = rows.num_rows * height * width * 3
-            pixels = np.frombuffer(rows["pixels"].buffers()[2], np.uint8, n_bytes)
-            yield rows, pixels.reshape(-1, height, width, 3)
+            yield rows, to_bytes(rows["pixels"]).reshape(-1, height, width, 3)

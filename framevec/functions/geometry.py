@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_PICTURE_BYTES = 1 << 30
+
 
 def scale_side(side: Column, shorter_side: Column, wanted: Column) -> Column:
     """Scale ``side`` by the factor that makes ``shorter_side`` as long as ``wanted`` (null: keep).
@@ -33,6 +35,13 @@ def target_size(
     return new_height, new_width
 
 
+def size_fault(height: Column, width: Column) -> Column:
+    """Why no picture of a :func:`target_size` can be made; null if one can."""
+    n_bytes = height.cast("double") * width * 3
+    is_too_large = n_bytes.isNull() | (n_bytes > MAX_PICTURE_BYTES)
+    return F.when(n_bytes == 0, "a side scales to 0").when(is_too_large, "the picture is too large")
+
+
 def is_intact() -> Column:
     """Whether ``pixels`` holds exactly one RGB picture of ``height`` by ``width``."""
     return F.expr(

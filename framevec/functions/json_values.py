@@ -20,14 +20,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def parse_document(text: Column) -> Column:
     """Parse text that is exactly one JSON value; null otherwise.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is wrapped in an
-    object whose last key, which the text cannot guess, is only reached if nothing trails.
+    Spark's parser stops after the first value and ignores the rest. So the text is put in a list,
+    ahead of a seal that it cannot guess. The seal comes second only if nothing trails the value.
     """
-    seal = F.concat(F.lit("end"), F.hex(F.xxhash64(text)))
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    seal = F.hex(F.xxhash64(text))
     return let(
-        F.try_parse_json(wrapped).cast("map<string,variant>"),
-        lambda pairs: F.when((F.size(pairs) == 2) & pairs[seal].isNotNull(), pairs["value"]),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))),
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]")),
     )
 
 

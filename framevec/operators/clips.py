@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
-from framevec.functions.geometry import target_size
+from framevec.functions.geometry import size_fault, target_size
 from framevec.functions.timing import trim_window
 from framevec.operators.encode import pooled_vectors
 from framevec.operators.pooling import mean_vectors
 from framevec.operators.skew import Lookup, salted_join, spread
+from framevec.session import shuffle_width
 from framevec.sources.decode import decode_cuts, new_cut, time_label, unroll
 from framevec.sources.decoders import Decoder
 from framevec.sources.probe import probe
 
-REQUESTS_PER_BUNDLE = 1024
+REQUESTS_PER_BUNDLE = 65_536
+REQUESTS_PER_EXCERPT = 256
 FRAMES_PER_BLOCK = 64
 MAX_CLIP_FRAMES = 2**31 - 1
 
@@ -74,9 +76,9 @@ def _cut_for(request: Column) -> Column:
     span = window.stop - window.start
     refusal = (
         F.when(F.least(fps, short_side, multiple) <= 0, "a setting is not positive")
-        .when(~((height > 0) & (width > 0)).eqNullSafe(True), "a side scales to 0")
         .when(span <= 0, "the window is empty")
         .when(span * fps > MAX_CLIP_FRAMES, "the clip has too many frames to number")
+        .otherwise(size_fault(height, width))
     )
     return new_cut(
         request_id=request["request_id"],
@@ -97,25 +99,39 @@ def _decode_requests(
 ) -> DataFrame:
     """Decode requests in bundles, so that a file is opened once per bundle and not per request.
 
-    A file gets as many bundles as it needs to keep them small, and they go to different tasks.
+    A file gets as many bundles as it needs to keep them bounded. A bundle's task only sorts out
+    which frames are needed; the decoding of a file that is in demand is shared among many tasks.
     """
     requests = requests.fillna({"video_path": ""})
-    n_bundles = F.ceil(F.count("*") / REQUESTS_PER_BUNDLE).alias("n_bundles")
-    demand = Lookup(requests.groupBy("video_path").agg(n_bundles), ["video_path"])
-    key = ["video_path", "bundle"]
-    numbered = demand.join(requests).withColumn("bundle", F.pmod(F.xxhash64("request_id"), "n_bundles"))
-    bundles = spread(numbered, *key).groupBy(key)
-    bundles = bundles.agg(F.collect_list(F.struct("request_id", *_SETTINGS)).alias("requests"))
-    copies = demand.join(files).withColumn("bundle", F.expr("explode(sequence(0, n_bundles - 1))"))
-    opened = bundles.join(probe(copies, decoder).hint("merge"), key, "left")
-    is_absent = F.col("n_bundles").isNull()
+    demand = Lookup(requests.groupBy("video_path").count(), ["video_path"], highest=F.max("count"))
+    key, n_bundles = ["video_path", "bundle"], f"ceil(count / {REQUESTS_PER_BUNDLE})"
+    bundles = (
+        demand.join(requests)
+        .withColumn("bundle", F.expr(f"pmod(xxhash64(request_id), {n_bundles})"))
+        .transform(spread, *key)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("request_id", *_SETTINGS)).alias("requests"))
+    )
+    copies = probe(demand.join(files), decoder).withColumn(
+        "bundle", F.expr(f"explode(sequence(0, {n_bundles} - 1))")
+    )
+    opened = bundles.join(copies.hint("merge"), key, "left")
+    is_absent = F.col("count").isNull()
     opened = opened.withColumns(
         {
             "failed_stage": F.when(is_absent, "read").otherwise(F.col("failed_stage")),
             "failure": F.when(is_absent, "there is no such file").otherwise(F.col("failure")),
         }
     )
-    frames = decode_cuts(opened, F.transform("requests", _cut_for), decoder, planar=planar)
+    has_crowds = (demand.measured["highest"] or 0) > REQUESTS_PER_EXCERPT
+    frames = decode_cuts(
+        opened,
+        F.transform("requests", _cut_for),
+        decoder,
+        planar=planar,
+        tasks=shuffle_width(requests.sparkSession),
+        most_cuts=REQUESTS_PER_EXCERPT if has_crowds else None,
+    )
     return frames.withColumn("request_id", F.col("cut.request_id"))
 
 
@@ -148,8 +164,7 @@ def embed_clips(
     plain = requests.withColumns({"fps": F.lit(1.0), "short_side": unset, "size_divisible": unset})
     frames = _decode_requests(plain, files, decoder, planar=False).where("note IS NULL")
     use = F.struct("request_id", "n_repeats", "n_frames")
-    sharers = F.expr(f"request_id div {REQUESTS_PER_BUNDLE * 16}").alias("sharers")
-    shared = frames.groupBy("video_path", "frame_no", "height", "width", sharers).agg(
+    shared = frames.groupBy("group_id", "source_ts", "video_path", "height", "width").agg(
         F.any_value("pixels").alias("pixels"), F.collect_list(use).alias("uses")
     )
     vectors = pooled_vectors(shared, encoder, "vector", doubles=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType, TimestampType
 
 from framevec.schema import quoted
-from framevec.session import cut_and_measure, task_slots
+from framevec.session import cut_and_measure, shuffle_width, task_slots
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 100_000
@@ -17,6 +17,8 @@ MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
 RANGE_PIECE = 4096
 
+# A key that would fill one task is seen about this often by the estimate.
+_WITNESSES = 1000
 _FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
 
 
@@ -36,14 +38,18 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with ``facts``, which has few rows per key.
 
-    A counting pass finds the heaviest keys. Their rows are dealt out over several tasks, each of
-    which gets its own copy of the key's facts; all other keys join as usual. ``fan_out`` says how
-    many rows' worth of output one row can produce. ``how`` is an inner or a left join of any kind.
+    A first pass estimates which keys are heavy. Their rows are dealt out over several tasks, each
+    of which gets its own copy of the key's facts, and all other keys join as usual. The estimate
+    only steers rows to tasks; the result is always that of a plain join. ``fan_out`` says how many
+    rows' worth of output one row can produce. ``how`` is an inner or a left join of any kind.
     """
     on = list(on)
-    share = F.ceil(F.count("*") * fan_out / ROWS_PER_TASK)
+    fraction = min(1.0, _WITNESSES * fan_out / ROWS_PER_TASK)
+    share = F.ceil(F.count("*") * (fan_out / fraction / ROWS_PER_TASK))
     heavy = (
-        rows.groupBy(on)
+        rows.select(on)
+        .sample(fraction, seed=0)
+        .groupBy(on)
         .agg(F.least(share, F.lit(MAX_SALTS)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
@@ -69,15 +75,15 @@ class Lookup:
     """Scalar facts with one row per key, computed once and measured, for joining onto big tables.
 
     Small facts are broadcast, so the big table is not shuffled at all. Otherwise the join is
-    salted. ``on`` defaults to all columns.
+    salted. ``on`` defaults to all columns. Further ``measures`` of the facts end up in ``measured``.
     """
 
-    def __init__(self, facts: DataFrame, on: Sequence[str] | None = None):
+    def __init__(self, facts: DataFrame, on: Sequence[str] | None = None, **measures: Column):
         self.on = list(on or facts.columns)
-        n_bytes = F.expr(f"sum(32 + {' + '.join(_size_terms(facts.schema))})")
-        self.facts, measured = cut_and_measure(facts, n_bytes=n_bytes)
-        self.is_empty = not measured["n_bytes"]
-        self.is_small = self.is_empty or measured["n_bytes"] <= BROADCAST_BYTES
+        n_bytes = F.expr(f"zeroifnull(sum(32 + {' + '.join(_size_terms(facts.schema))}))")
+        self.facts, self.measured = cut_and_measure(facts, n_bytes=n_bytes, **measures)
+        self.is_empty = self.measured["n_bytes"] == 0
+        self.is_small = self.measured["n_bytes"] <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
@@ -91,9 +97,7 @@ class Lookup:
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows out over all tasks ahead of work that is much larger than the rows themselves."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, task_slots(spark)), *by)
+    return rows.repartition(shuffle_width(rows.sparkSession), *by)
 
 
 def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:

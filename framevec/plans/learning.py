@@ -81,30 +81,11 @@ def cluster(database: Database, rows: DataFrame, column: str, n_cells: int) -> D
     """
     vectors = VectorSet(rows, column)
     model = Codebooks.train(vectors, n_cells)
-    assigned = model.encode(vectors.rows, column, keep_vector=True).selectExpr(
-        *rows.columns, "codes[0] AS cell_no", "sq_error AS sq_distance"
-    )
+    assigned = model.assign(vectors.rows, column)
     with database.transaction() as transaction:
         transaction.put(CELL_CENTRES, model.to_table())
         stored = _store(transaction, "rows_by_cell", _grouped_by(assigned, "cell_no"))
-    return stored.withColumn("centre", model.decode(F.array("cell_no")).cast("array<double>"))
-
-
-def _hex_digits(n_codewords: int) -> int:
-    return len(f"{n_codewords - 1:x}")
-
-
-def pack_codes(codes: str, n_blocks: int, n_codewords: int) -> Column:
-    """Codes as bytes, in as few half-bytes each as the size of the codebooks allows."""
-    digits = (f"lpad(hex({codes}[{at}]), {_hex_digits(n_codewords)}, '0')" for at in range(n_blocks))
-    return F.expr(f"unhex(concat({', '.join(digits)}))")
-
-
-def unpack_codes(packed: str, n_blocks: int, n_codewords: int) -> Column:
-    width = _hex_digits(n_codewords)
-    starts = range(-n_blocks * width, 0, width)
-    codes = (f"int(conv(substr(hex({packed}), {start}, {width}), 16, 10))" for start in starts)
-    return F.expr(f"array({', '.join(codes)})")
+    return stored.withColumn("centre", model.centre("cell_no"))
 
 
 def quantize(
@@ -116,13 +97,10 @@ def quantize(
     """
     vectors = VectorSet(rows, column)
     model = Codebooks.train(vectors, n_codewords, n_blocks, tolerance=0.008)
-    encoded = model.encode(vectors.rows, column)
     with database.transaction() as transaction:
         transaction.put(PRODUCT_CODEBOOKS, model.to_table())
-        packed = encoded.withColumn("codes", pack_codes("codes", n_blocks, n_codewords))
-        stored = _store(transaction, "quantized_rows", packed)
-    unpacked = stored.withColumn("codes", unpack_codes("codes", n_blocks, n_codewords))
-    return unpacked.withColumn("rebuilt", model.decode(F.col("codes")))
+        stored = _store(transaction, "quantized_rows", model.encode(vectors.rows, column))
+    return model.decode(stored)
 
 
 def reduce_width(database: Database, rows: DataFrame, column: str, share: float) -> DataFrame:

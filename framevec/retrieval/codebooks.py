@@ -8,6 +8,7 @@ Product quantization is that of Jegou, Douze and Schmid (2011).
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framevec.batches import VECTOR, Batches, map_batches, to_lists, to_matrix
+from framevec.batches import (
+    VECTOR,
+    Batches,
+    extend_batch,
+    extend_schema,
+    map_batches,
+    to_binary,
+    to_bytes,
+    to_lists,
+    to_matrix,
+)
 from framevec.errors import ConfigError
 from framevec.retrieval.search import top_ranked
 from framevec.retrieval.vector_set import VectorSet, map_vectors
@@ -85,21 +96,51 @@ class Codebooks:
             for part in (*sums_by_label(points, codes, len(words)), distances.sum())
         ]
 
-    def _encode(self, vectors: np.ndarray) -> dict:
-        _, _, codes, distances = zip(*self._blocks(vectors))
-        return {"codes": to_lists(np.stack(codes, 1).astype(np.int32)), "sq_error": sum(distances)}
-
-    def encode(self, rows: DataFrame, column: str, keep_vector: bool = False) -> DataFrame:
-        """Add the ``codes`` of each block's nearest codeword, and the ``sq_error`` of using them."""
-        added = {"codes": pa.list_(pa.int32()), "sq_error": pa.float64()}
-        return map_vectors(rows, column, self._encode, keep_vector=keep_vector, **added)
-
-    def decode(self, codes: Column) -> Column:
-        """The codewords that ``codes`` name, end to end."""
-        # As JSON text, the codebooks reach Spark in one call instead of one call per number.
-        text = json.dumps([words.tolist() for words in self.books])
-        books = F.from_json(F.lit(text), "array<array<array<float>>>")
-        return F.flatten(F.zip_with(books, codes, F.get))
+    @property
+    def _shifts(self) -> np.ndarray:
+        """The bit positions of one code, from the highest to the lowest."""
+        largest = max(map(len, self.books), default=1)
+        return np.arange(max(largest - 1, 1).bit_length())[::-1]
+
+    def assign(self, rows: DataFrame, column: str) -> DataFrame:
+        """For a single codebook: add the nearest centre's ``cell_no`` and its ``sq_distance``."""
+
+        def nearest(vectors: np.ndarray) -> dict:
+            return dict(zip(("cell_no", "sq_distance"), _assign(vectors, self.books[0])))
+
+        added = {"cell_no": pa.int32(), "sq_distance": pa.float64()}
+        return map_vectors(rows, column, nearest, keep_vector=True, **added)
+
+    def centre(self, cell_no: str) -> Column:
+        """For a single codebook: the centre that a column names."""
+        # As JSON text, the centres reach Spark in one call instead of one call per number.
+        text = json.dumps([word.tolist() for words in self.books for word in words])
+        return F.get(F.from_json(F.lit(text), "array<array<double>>"), cell_no)
+
+    def encode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the vectors by their ``packed`` codes and the ``sq_error`` of doing so."""
+
+        def pack(vectors: np.ndarray) -> dict:
+            _, _, codes, distances = zip(*self._blocks(vectors))
+            bits = (np.stack(codes, axis=1)[..., None] >> self._shifts & 1).astype(bool)
+            packed = np.packbits(bits.reshape(len(vectors), -1), axis=1)
+            return {"packed": to_binary(packed), "sq_error": sum(distances)}
+
+        return map_vectors(rows, column, pack, packed=pa.binary(), sq_error=pa.float64())
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Replace ``packed`` by the ``codes`` in it and the vector ``rebuilt`` from them."""
+        schema = extend_schema(encoded.drop("packed"), codes=pa.list_(pa.int32()), rebuilt=VECTOR)
+
+        def unpack(batches: Batches) -> Batches:
+            shape = len(self.books), len(self._shifts)
+            for batch in batches:
+                bits = np.unpackbits(to_bytes(batch["packed"]), axis=1, count=math.prod(shape))
+                codes = (bits.reshape(-1, *shape) @ (1 << self._shifts)).astype(np.int32)
+                rebuilt = np.hstack([it[chosen] for it, chosen in zip(self.books, codes.T)], dtype="f4")
+                yield extend_batch(batch, schema, codes=to_lists(codes), rebuilt=to_lists(rebuilt))
+
+        return map_batches(encoded, unpack, schema)
 
     def _outliers(self, column: str, size: int, batches: Batches) -> Batches:
         for batch in batches:

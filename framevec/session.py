@@ -56,6 +56,10 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -64,7 +68,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="framevec-")
     if not context.getCheckpointDir():
@@ -95,6 +99,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle that Spark will not merge: as configured, and one per slot at least."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if configured is None and not _is_local(spark):
+        configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured or 0), task_slots(spark))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors where it is not installed."""
     context = spark.sparkContext

@@ -31,9 +31,14 @@ from framevec.session import settings
 
 # In a routed write, the column that names each row's table.
 ROUTE = "route"
-ROWS_PER_FILE = 250_000
 MAX_KEY = 2**63 - 1
 
+_PARQUET_OPTIONS = {
+    "maxRecordsPerFile": "250000",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 
 class StreamBatch(NamedTuple):
     """Names one micro-batch of one stream, so that a replay can be recognised."""
@@ -46,16 +51,25 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+def _with_paths(tables: dict[str, dict], old: str, new: str) -> dict[str, dict]:
+    """Swap the start of all paths. Commits hold them relative, so that a database can be moved."""
+
+    def swap(path: str) -> str:
+        return new + path.removeprefix(old) if path.startswith(old) else path
+
+    return {name: it | {"paths": list(map(swap, it["paths"]))} for name, it in tables.items()}
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write rows to a new folder, with settings that suit tables of vectors."""
-    writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer = rows.write.options(**_PARQUET_OPTIONS)
     for column in rows.schema:
         if isinstance(column.dataType, ArrayType):
-            # Vector elements rarely repeat and are never filtered on.
+            # Vector elements compress faster without a dictionary, and are never filtered on.
             for wasted in ("enable.dictionary", "column.statistics.enabled"):
                 writer.option(f"parquet.{wasted}#{column.name}.list.element", "false")
     writer.parquet(path, partitionBy=partition_by)
@@ -72,7 +86,8 @@ class Snapshot:
         self._batches: dict[str, int] = {}
         if self.version:
             commit = json.loads(folder.read(_commit_name(self.version)))
-            self._tables, self._batches = commit["tables"], commit["batches"]
+            self._tables = _with_paths(commit["tables"], "./", f"{folder.path}/")
+            self._batches = commit["batches"]
 
     def _newest_version(self) -> int:
         """Versions count up from 1 without gaps, so the newest is found without a listing."""
@@ -276,7 +291,8 @@ class Transaction(Snapshot):
     def commit(self, batch: StreamBatch | None = None) -> None:
         if batch:
             self._batches[batch.stream_id] = batch.number
-        content = json.dumps({"tables": self._tables, "batches": self._batches})
+        tables = _with_paths(self._tables, f"{self._folder.path}/", "./")
+        content = json.dumps({"tables": tables, "batches": self._batches})
         try:
             self._folder.publish(_commit_name(self.version + 1), content.encode())
         except FileExistsError as error:

@@ -21,13 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from framevec.batches import BATCH_BYTES, Batches, extend_batch, map_batches, to_binary
+from framevec.batches import (
+    BATCH_BYTES,
+    Batches,
+    extend_batch,
+    extend_schema,
+    map_batches,
+    to_binary,
+)
 from framevec.errors import BadVideoError, ConfigError
-from framevec.functions.geometry import target_size
+from framevec.functions.geometry import size_fault, target_size
 from framevec.functions.pictures import channels_first
 from framevec.functions.timing import fixed_rate_label, spread_label
 from framevec.notes import NOTE, new_note
-from framevec.operators.skew import spread_if_few_files
+from framevec.operators.skew import spread, spread_if_few_files
 from framevec.session import task_slots
 from framevec.sources.decoders import AutoDecoder, Decoder, RawDecoder, Video
 from framevec.sources.probe import holds_content, probe
@@ -35,6 +42,7 @@ from framevec.sources.probe import holds_content, probe
 FRAMES_PER_PART = 64
 MAX_REPEATS = 1024
 MAX_OUTPUTS = 2**53
+_PARTS_PER_BATCH = 2048
 
 # ``start`` and ``stop`` bound the frame times, and may be null. ``origin`` and ``span`` place the
 # time labels. A null ``fps`` keeps every frame. A cut with a ``refusal`` is reported, not decoded.
@@ -54,7 +62,14 @@ _PICK = {
     "frame_id": pa.int64(),
     "n_repeats": pa.int64(),
 }
-_SHARED = {"video_path": pa.string(), "cut": CUT, "n_frames": pa.int64(), "note": NOTE}
+# ``group_id`` names the cuts that were picked together, and ``n_frames`` counts a cut's outputs.
+_SHARED = {
+    "video_path": pa.string(),
+    "group_id": pa.int64(),
+    "cut": CUT,
+    "n_frames": pa.int64(),
+    "note": NOTE,
+}
 _SIZE = {"height": pa.int32(), "width": pa.int32()}
 _PARTS = pa.schema(
     {
@@ -82,6 +97,8 @@ def pick_frames(
     before it. Long gaps are split into runs of bounded length. From ``frame_limit`` on, outputs
     are only counted: they form one last run.
     """
+    if cut.get("refusal"):
+        raise BadVideoError("decode", cut["refusal"])
     low = 0 if cut["start"] is None else times.searchsorted(cut["start"])
     high = len(times) if cut["stop"] is None else times.searchsorted(cut["stop"])
     if cut["fps"] is None or high <= low:
@@ -108,8 +125,16 @@ def pick_frames(
     return picks, total
 
 
+def _failure(error: BadVideoError) -> dict:
+    return {"note": new_note(error.stage, error.reason)}
+
+
 def _parts_of_cut(video: Video, times: np.ndarray, cut: dict, limit: int | None) -> Iterator[dict]:
-    picks, total = pick_frames(times, cut, limit)
+    try:
+        picks, total = pick_frames(times, cut, limit)
+    except BadVideoError as error:
+        yield _failure(error)
+        return
     yield {"note": new_note("decode", n_frames=total)}
     size = min(FRAMES_PER_PART, math.ceil(8 * BATCH_BYTES / (cut["height"] * cut["width"] * 3)))
     for start in range(0, len(picks["frame_no"]), size):
@@ -119,29 +144,54 @@ def _parts_of_cut(video: Video, times: np.ndarray, cut: dict, limit: int | None)
         yield {**part, "video": video._asdict(), "seek": seek, "n_frames": total}
 
 
-def _parts(decoder: Decoder, frame_limit: int | None, videos: Batches) -> Iterator[dict]:
-    """Per cut, one note and then its parts. Frame times are read once for all cuts of a video."""
+def _open(
+    decoder: Decoder, row: dict, source: pa.Scalar
+) -> tuple[Video, np.ndarray, BadVideoError | None]:
+    """A row's video with its frame times, or with the error that makes it unusable."""
+    is_content = source.is_valid and source.type in (pa.binary(), pa.large_binary())
+    video = Video(source.as_buffer() if is_content else source.as_py(), row["height"], row["width"])
+    if row["failure"]:
+        return video, np.empty(0), BadVideoError(row["failed_stage"], row["failure"])
+    try:
+        return video, decoder.frame_times(video), None
+    except BadVideoError as error:
+        return video, np.empty(0), error
+
+
+def _parts(decoder: Decoder, frame_limit: int | None, videos: pa.RecordBatch) -> Iterator[dict]:
+    """Per cut, one note and then its parts. Frame times are read once for all cuts of a row."""
+    for row, source in zip(videos.drop_columns("source").to_pylist(), videos["source"]):
+        video, times, error = _open(decoder, row, source)
+        shared = {"video_path": row["video_path"], "group_id": row["cuts"][0]["request_id"]}
+        for cut in row["cuts"]:
+            parts = [_failure(error)] if error else _parts_of_cut(video, times, cut, frame_limit)
+            yield from ({**shared, "cut": cut, **part} for part in parts)
+
+
+def _excerpts(most_cuts: int, videos: Batches) -> Batches:
+    """Replace content that has many cuts by excerpts, each with the frames of a few neighbours."""
+    decoder = RawDecoder()
     for batch in videos:
-        is_content = batch["source"].type in (pa.binary(), pa.large_binary())
-        for row, source in zip(batch.drop_columns("source").to_pylist(), batch["source"]):
-            source = source.as_buffer() if is_content and source.is_valid else source.as_py()
-            video, times, error = Video(source, row["height"], row["width"]), None, None
-            if row["failure"]:
-                error = BadVideoError(row["failed_stage"], row["failure"])
-            else:
-                try:
-                    times = decoder.frame_times(video)
-                except BadVideoError as raised:
-                    error = raised
-            for cut in row["cuts"]:
-                shared = {"video_path": row["video_path"], "cut": cut}
-                try:
-                    if error or cut["refusal"]:
-                        raise error or BadVideoError("decode", cut["refusal"])
-                    for part in _parts_of_cut(video, times, cut, frame_limit):
-                        yield shared | part
-                except BadVideoError as raised:
-                    yield shared | {"note": new_note(raised.stage, raised.reason)}
+        is_crowded = batch["cuts"].value_lengths().to_numpy() > most_cuts
+        yield batch.filter(~is_crowded)
+        for row in (batch.slice(at, 1) for at in np.flatnonzero(is_crowded)):
+            (header,) = row.drop_columns(["source", "cuts"]).to_pylist()
+            video, times, error = _open(decoder, header, row["source"][0])
+            cuts = row["cuts"].flatten().sort(by="start")
+            for some in (cuts.slice(at, most_cuts) for at in range(0, len(cuts), most_cuts)):
+                if error:
+                    changes = {"source": None, "failed_stage": error.stage, "failure": error.reason}
+                else:
+                    changes = {"source": decoder.excerpt(video, _covered_spans(times, some))}
+                listed = pa.ListArray.from_arrays([0, len(some)], some, row["cuts"].type)
+                yield extend_batch(row, row.schema, cuts=listed, **changes)
+
+
+def _covered_spans(times: np.ndarray, cuts: pa.StructArray) -> list[list[int]]:
+    """The frames that lie in any of the cuts, which are sorted by start, as disjoint spans."""
+    low, high = (times.searchsorted(cuts.field(bound).to_numpy()) for bound in ("start", "stop"))
+    low[1:] = np.maximum(low[1:], np.maximum.accumulate(high)[:-1])
+    return np.stack([low, high], axis=1)[low < high].tolist()
 
 
 def _frame_batch(parts: list[dict], stacks: list[np.ndarray]) -> pa.RecordBatch:
@@ -160,7 +210,7 @@ def _frame_batch(parts: list[dict], stacks: list[np.ndarray]) -> pa.RecordBatch:
 
 def _frames(decoder: Decoder, planar: bool, parts: Iterator[dict]) -> Batches:
     """Fetch the pictures of parts, and gather small parts into batches of bounded size."""
-    for group in batched(parts, 2048):
+    for group in batched(parts, _PARTS_PER_BATCH):
         notes = [part for part in group if part.get("note")]
         fetched, stacks, n_bytes = [], [], 0
         for part in (part for part in group if not part.get("note")):
@@ -168,7 +218,7 @@ def _frames(decoder: Decoder, planar: bool, parts: Iterator[dict]) -> Batches:
             try:
                 stack = decoder.pictures(video, frame_nos, cut["height"], cut["width"], part["seek"])
             except BadVideoError as error:
-                notes.append(part | {"note": new_note(error.stage, error.reason)})
+                notes.append(part | _failure(error))
                 continue
             fetched.append(part)
             stacks.append(channels_first(stack) if planar else stack)
@@ -185,12 +235,13 @@ def _frames(decoder: Decoder, planar: bool, parts: Iterator[dict]) -> Batches:
 def _decode_content(frame_limit: int | None, planar: bool, videos: Batches) -> Batches:
     decoder = RawDecoder()
     for batch in videos:
-        yield from _frames(decoder, planar, _parts(decoder, frame_limit, iter([batch])))
+        yield from _frames(decoder, planar, _parts(decoder, frame_limit, batch))
 
 
 def _pick_parts(decoder: Decoder, frame_limit: int | None, videos: Batches) -> Batches:
-    for parts in batched(_parts(decoder, frame_limit, videos), 2048):
-        yield pa.RecordBatch.from_pylist(parts, _PARTS)
+    for batch in videos:
+        for parts in batched(_parts(decoder, frame_limit, batch), _PARTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(parts, _PARTS)
 
 
 def _decode_parts(decoder: Decoder, planar: bool, parts: Batches) -> Batches:
@@ -205,12 +256,14 @@ def decode_cuts(
     planar: bool = False,
     frame_limit: int | None = None,
     tasks: int | None = None,
+    most_cuts: int | None = None,
 ) -> DataFrame:
     """Decode an array of ``cuts`` of each probed video.
 
     Returns one row per picked frame, plus one note per cut with its number of outputs or the
     reason it failed. Pixels are interleaved, or channels first if ``planar``. ``decoder`` and
-    ``tasks`` apply to files in a folder.
+    ``tasks`` apply to files in a folder. Content with more than ``most_cuts`` cuts, which must have
+    both bounds, is first split into excerpts that go to different tasks.
     """
     videos = probed.select(
         "video_path",
@@ -221,6 +274,9 @@ def decode_cuts(
         cuts.alias("cuts"),
     )
     if holds_content(probed):
+        if most_cuts:
+            excerpts = map_batches(videos, partial(_excerpts, most_cuts), extend_schema(videos))
+            videos = spread(excerpts, F.expr("cuts[0].request_id"))
         return map_batches(videos, partial(_decode_content, frame_limit, planar), _FRAMES)
     decoder = decoder or AutoDecoder()
     parts = map_batches(videos, partial(_pick_parts, decoder, frame_limit), _PARTS)
@@ -247,7 +303,7 @@ class Sampling:
         if self.short_side or self.size_divisible != 1:
             wanted, multiple = F.lit(self.short_side).cast("int"), F.lit(self.size_divisible)
             height, width = target_size(height, width, wanted, multiple)
-            refusal = F.when(~((height > 0) & (width > 0)).eqNullSafe(True), "a side scales to 0")
+            refusal = size_fault(height, width)
         return new_cut(
             stop=F.col("start_time") + F.col("duration") if self.fps else F.lit(None),
             origin=F.col("start_time"),

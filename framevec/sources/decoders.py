@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import shutil
 import subprocess
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
@@ -68,6 +68,10 @@ def _opened(source: str | pa.Buffer) -> Iterator[pa.NativeFile]:
         raise BadVideoError("read", str(error)) from error
 
 
+def _frame_bytes(video: Video) -> int:
+    return _TIME_BYTES + video.height * video.width * 3
+
+
 class RawDecoder:
     """Reads the uncompressed container, a bounded block at a time. Scales by nearest neighbour."""
 
@@ -76,7 +80,7 @@ class RawDecoder:
             return file.read(self._body_start(file) - RAW_PREFIX_BYTES)
 
     def frame_times(self, video: Video) -> np.ndarray:
-        stride = _TIME_BYTES + video.height * video.width * 3
+        stride = _frame_bytes(video)
         with _opened(video.source) as file:
             body = self._body_start(file)
             n_frames, leftover = divmod(file.size() - body, stride)
@@ -96,7 +100,7 @@ class RawDecoder:
     def pictures(
         self, video: Video, frame_nos: np.ndarray, height: int, width: int, seek: float | None
     ) -> np.ndarray:
-        stride = _TIME_BYTES + video.height * video.width * 3
+        stride = _frame_bytes(video)
         is_compact = (frame_nos[-1] - frame_nos[0]) * stride <= BATCH_BYTES
         stacks = []
         with _opened(video.source) as file:
@@ -111,6 +115,13 @@ class RawDecoder:
                 stacks.append(resize(pixels.reshape(-1, video.height, video.width, 3), height, width))
         return np.concatenate(stacks)
 
+    def excerpt(self, video: Video, spans: Iterable[tuple[int, int]]) -> bytes:
+        """A file with the same header and only the frames in the given rising ``[low, high)`` spans."""
+        with _opened(video.source) as file:
+            body, stride = self._body_start(file), _frame_bytes(video)
+            frames = (file.read_at((high - low) * stride, body + low * stride) for low, high in spans)
+            return b"".join([file.read_at(body, 0), *frames])
+
     @staticmethod
     def _body_start(file: pa.NativeFile) -> int:
         prefix = file.read(RAW_PREFIX_BYTES)

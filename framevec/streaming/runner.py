@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from framevec.session import settings, ship_package
+from framevec.session import settings, ship_package, shuffle_width
 from framevec.sinks.database import Database, StreamBatch, Transaction
 
 # Without a watermark, state grows with the keys seen, so it is kept on disk and not on the heap.
@@ -53,7 +53,8 @@ def run_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit)
     )
-    unset = {key: it for key, it in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    unset = {key: it for key, it in defaults.items() if spark.conf.get(key, None) is None}
     with settings(spark, unset):
         query = writer.start()
     if not every:

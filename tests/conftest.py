@@ -32,7 +32,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", overrides)
+    # Two attempts per task, so that tests can lose one as a cluster would.
+    session = build_session("local[*,2]", overrides)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

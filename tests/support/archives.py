@@ -94,7 +94,8 @@ def load_requests() -> list[dict]:
     choose = random.Random(7).choice
     playable = list(video_files())[:16]
     recordings = sorted({row["video_path"] for row in source_frames()} - {"cam/far apart"})
-    paths = [*playable * 6, *recordings * 40, None, "unknown.mp4", "bad/cut frame.mp4", "bad/empty.mp4"]
+    paths = [*playable * 6, *recordings * 40]
+    paths += [None, "unknown.mp4", "bad/cut frame.mp4", "bad/empty.mp4"] * 4
     rows = [
         dict(
             video_path=path,

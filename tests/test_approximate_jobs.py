@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from framevec.queries import collections, monitoring, retrieval
+from framevec.queries import monitoring, retrieval, stored
 from tests.support.brute_force import group, top_folder
 from tests.support.compare import rows_of
 from tests.support.quality import assert_trained_codebooks, share_of_true_neighbours
@@ -34,7 +34,7 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, archive):
 def test_distinct_counts_are_within_five_percent(spark, archive):
     patches = archive.table("stored_patches")
     folders = {"/": patches, **group(patches, lambda row: top_folder(row.video_path))}
-    rows = rows_of(collections.approx_collection_counts(spark, archive.folder))
+    rows = rows_of(stored.approx_collection_counts(spark, archive.folder))
     assert sorted(row[0] for row in rows) == sorted(folders)
     for folder, n_rows, n_videos, n_frames in rows:
         frames = {(row.video_path, row.frame_id) for row in folders[folder]}

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import shutil
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +136,13 @@ def test_data_with_other_columns_is_not_attached(database, sample_dir):
         transaction.attach(PATCHES.collection(32), str(sample_dir / "stored_frames.parquet"))
 
 
+def test_a_copied_database_reads_its_own_files(spark, database, tmp_path):
+    append(database, "a")
+    shutil.copytree(database.path.removeprefix("file:"), tmp_path / "elsewhere")
+    rows = Database(spark, str(tmp_path / "elsewhere")).read("items")
+    assert names(rows) == ["a"] and all("/elsewhere/" in file for file in rows.inputFiles())
+
+
 def test_local_rows_become_a_table(database):
     for remark in ("first", "second"):
         with database.transaction() as transaction:

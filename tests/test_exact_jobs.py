@@ -8,11 +8,11 @@ from collections import Counter
 import pytest
 
 from framevec.queries import (
-    collections,
     frames,
     ingestion,
     monitoring,
     retrieval,
+    stored,
     streams,
     videos,
     writing,
@@ -47,17 +47,17 @@ WITHOUT_OPEN_COLUMNS = [
     frames.embed_frame_table,
     frames.embed_frame_tokens,
     frames.embed_frame_pooler,
-    collections.preview_collections,
-    collections.read_finished_features,
-    collections.mean_pool_patches,
-    collections.pool_video_vectors,
-    collections.assemble_patch_grids,
-    collections.merge_patch_blocks,
-    collections.fetch_clip_features,
-    collections.compact_collection,
-    collections.purge_removed_videos,
-    collections.find_missing_patches,
-    collections.reconcile_log_with_store,
+    stored.preview_collections,
+    stored.read_finished_features,
+    stored.mean_pool_patches,
+    stored.pool_video_vectors,
+    stored.assemble_patch_grids,
+    stored.merge_patch_blocks,
+    stored.fetch_clip_features,
+    stored.compact_collection,
+    stored.purge_removed_videos,
+    stored.find_missing_patches,
+    stored.reconcile_log_with_store,
     monitoring.build_attempt_ledger,
     monitoring.list_pending_videos,
     monitoring.ingest_report,
@@ -119,7 +119,7 @@ def test_a_rerun_appends_above_the_old_ids(spark, archive):
     ("job", "table", "is_old"),
     [
         (writing.upsert_patch_messages, "stored_patches", "action = 'kept'"),
-        (collections.backfill_pooled_features, "stored_frames", "NOT is_new"),
+        (stored.backfill_pooled_features, "stored_frames", "NOT is_new"),
     ],
 )
 def test_rows_that_a_merge_keeps_keep_their_ids(spark, archive, job, table, is_old):

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from framevec.encoders.colour import MeanColourEncoder
@@ -22,7 +25,7 @@ from tests.support.builders import (
     video,
     write_files,
 )
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, rows_of, without_ids
 
 # The broken file is made up for the tests.
 FILES = {"a.mp4": video([0, 1, 2], 3, seed=1), "b.mp4": video([0, 1], 2, seed=2), "c.mp4": b"junk"}
@@ -105,6 +108,20 @@ def test_an_encoder_that_cannot_load_fails_the_job_and_commits_nothing(spark, da
     assert database.read(RUN_EVENTS.name).isEmpty()
 
 
+def test_tasks_that_die_half_way_are_redone_without_doubling_rows(spark, database):
+    class Dying(MeanColourEncoder):
+        def patches(self, pictures):
+            if pictures.shape[1] == 6 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().patches(pictures)
+
+    files = {f"{number}.mp4": video([0, 1], 2, height=4 + number % 3) for number in range(30)}
+    run = Ingestion(database, Dying(), [POOLED.name]).run(videos(spark, files))
+    assert set(outcomes(run).values()) == {("done", 2, 2)}
+    stored = without_ids(database.read(POOLED.collection_name)).select(POOLED.place)
+    assert_rows(stored, [(path, frame_id) for path in files for frame_id in (0, 1)])
+
+
 def test_frames_beyond_the_declared_range_are_rejected_without_being_produced(spark, database):
     endless = {"endless.mp4": video([0, 32767, 32768, 40000], 1e12, height=2, width=2)}
     ingestion = Ingestion(database, MeanColourEncoder(), [POOLED.name])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from framevec.operators import clips, pooling, skew, timeline
-from framevec.queries import collections, frames, ingestion, monitoring, retrieval, videos, writing
+from framevec.queries import frames, ingestion, monitoring, retrieval, stored, videos, writing
 from framevec.retrieval import neighbours, search, vector_set
 from framevec.session import settings
 from tests import test_approximate_jobs as approximate
@@ -22,7 +22,8 @@ def small_limits(spark, monkeypatch):
         (skew, "RANGE_PIECE", 7),
         (timeline, "POSITIONS_PER_BLOCK", 3),
         (timeline, "SLOTS_PER_BLOCK", 2),
-        (clips, "REQUESTS_PER_BUNDLE", 2),
+        (clips, "REQUESTS_PER_BUNDLE", 5),
+        (clips, "REQUESTS_PER_EXCERPT", 2),
         (clips, "FRAMES_PER_BLOCK", 50),
         (pooling, "SLICE_WIDTH", 12),
         (search, "SEARCHES_PER_PAGE", 12),
@@ -46,10 +47,10 @@ def small_limits(spark, monkeypatch):
         videos.resolve_trim_windows,
         videos.load_requested_clips,
         videos.embed_requested_clips,
-        collections.read_finished_features,
-        collections.mean_pool_patches,
-        collections.fetch_clip_features,
-        collections.purge_removed_videos,
+        stored.read_finished_features,
+        stored.mean_pool_patches,
+        stored.fetch_clip_features,
+        stored.purge_removed_videos,
         ingestion.resume_stopped_ingest,
         writing.conform_records,
         monitoring.repeated_failures,

@@ -8,11 +8,11 @@ import duckdb
 import pytest
 
 from framevec.queries import (
-    collections,
     expected_sql,
     frames,
     monitoring,
     retrieval,
+    stored,
     streams,
     writing,
 )
@@ -24,7 +24,7 @@ STATED = sorted(
     for file in resources.files("framevec.queries").iterdir()
     if file.name.endswith(".sql")
 )
-MODULES = (collections, frames, monitoring, retrieval, streams, writing)
+MODULES = (frames, monitoring, retrieval, stored, streams, writing)
 
 
 @pytest.mark.parametrize("name", STATED)
