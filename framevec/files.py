@@ -34,6 +34,11 @@ class SharedFolder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._file(name))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of the files that match a pattern within the folder."""
+        found = self._system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
     def read(self, name: str) -> bytes:
         stream = self._system.open(self._file(name))
         try:

@@ -86,7 +86,7 @@ def _row_length(feature: Feature) -> Column:
 
 
 def check_messages(messages: DataFrame, collections: Sequence[Collection]) -> DataFrame:
-    """Judge messages by the declared ``collections`` and unpack those that fit.
+    """Check messages against the declared ``collections`` and unpack those that fit.
 
     ``status`` is ``written`` or the first fault: undeclared, bad_path, no_value, bad_frame, bad_grid
     or bad_vector. A refused message keeps its ``feature_value``. The others trade it for a flat

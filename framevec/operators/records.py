@@ -63,7 +63,7 @@ def read_value(field: Field, value: Column) -> Column:
 
 
 def check_records(records: DataFrame, collections: Sequence[Collection]) -> DataFrame:
-    """Parse each record once and judge it by its collection's declaration.
+    """Parse each record once and check it against its collection's declaration.
 
     Adds ``status`` (ok, unknown_collection, bad_json or bad_field), the first ``field_name`` that
     does not fit, and a struct ``values`` with the typed fields under the collection's name.

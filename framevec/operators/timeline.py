@@ -51,8 +51,8 @@ def _merge(index: DataFrame, moments: DataFrame | None = None, **maxima: Column)
 
 
 def number_frames(frames: DataFrame) -> DataFrame:
-    """Each timed frame's ``frame_no``, ``ts`` and ``position`` in frame order, from 0."""
-    return _merge(_timed(frames, "ts"))
+    """The timed frames without their pictures, each with its ``position`` in frame order."""
+    return _merge(_timed(frames, "ts", "shown_for"))
 
 
 def _locate_windows(
@@ -173,7 +173,7 @@ def pad(frames: DataFrame, factor: int) -> DataFrame:
 
     The repeats have ``is_padding``, and follow each other by the last frame's ``shown_for``.
     """
-    numbered = _merge(_timed(frames, "ts", "shown_for"))
+    numbered = number_frames(frames)
     n_added = padding_needed(F.col("position") + 1, F.lit(factor))
     padding = (
         latest_per_key(numbered, ["video_path"], ["position"])

@@ -26,7 +26,7 @@ def _has_own_key(collection: Collection) -> bool:
     return collection.primary_key not in (None, collection.auto_key)
 
 
-def _judge(
+def _with_verdicts(
     snapshot: Snapshot, records: DataFrame, collections: Sequence[Collection], keep_values: bool
 ) -> DataFrame:
     """Check records, and mark those that lose their key to a newer one, here or already loaded."""
@@ -56,11 +56,11 @@ def screen_records(
     with database.transaction() as transaction:
         transaction.create(RECORD_RECEIPTS)
         transaction.create(QUARANTINED_RECORDS)
-        judged = _judge(transaction, records, collections, keep_values=False)
+        checked = _with_verdicts(transaction, records, collections, keep_values=False)
         known = transaction.read(QUARANTINED_RECORDS.name)
-        refused = judged.where(F.col("status") != OK).join(known, "record_id", "left_anti")
+        refused = checked.where(F.col("status") != OK).join(known, "record_id", "left_anti")
         transaction.append(QUARANTINED_RECORDS, refused)
-    return judged.select("record_id", "status", "field_name")
+    return checked.select("record_id", "status", "field_name")
 
 
 def import_records(database: Database, records: DataFrame, collections: Sequence[Collection]) -> None:
@@ -72,10 +72,10 @@ def import_records(database: Database, records: DataFrame, collections: Sequence
     database.create(*collections, RECORD_RECEIPTS, QUARANTINED_RECORDS)
     with database.transaction() as transaction:
         unseen = records.join(transaction.read(RECORD_RECEIPTS.name), "record_id", "left_anti")
-        judged = _judge(transaction, unseen, collections, keep_values=True)
+        checked = _with_verdicts(transaction, unseen, collections, keep_values=True)
         for collection in collections:
             is_loaded = (F.col("status") == OK) & (F.col("collection_name") == collection.name)
-            rows = judged.where(is_loaded).select(f"values.{quoted(collection.name)}.*")
+            rows = checked.where(is_loaded).select(f"values.{quoted(collection.name)}.*")
             if _has_own_key(collection):
                 transaction.upsert(collection, rows, [collection.primary_key])
             else:
@@ -85,5 +85,5 @@ def import_records(database: Database, records: DataFrame, collections: Sequence
         routes = F.array(F.lit(RECORD_RECEIPTS.name), F.when(is_new_refusal, QUARANTINED_RECORDS.name))
         transaction.append_routed(
             [RECORD_RECEIPTS, QUARANTINED_RECORDS],
-            judged.join(known, "record_id", "left").withColumn(ROUTE, F.explode(F.array_compact(routes))),
+            checked.join(known, "record_id", "left").withColumn(ROUTE, F.explode(F.array_compact(routes))),
         )

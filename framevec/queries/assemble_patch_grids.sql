@@ -3,7 +3,8 @@ WITH patches AS (
     QUALIFY id = max(id) OVER (PARTITION BY video_path, frame_id, row_idx, col_idx)
 ),
 grids AS (
-    SELECT video_path, frame_id, max(row_idx)::INT + 1 AS grid_rows, max(col_idx)::INT + 1 AS grid_cols
+    SELECT video_path, frame_id,
+        max(row_idx)::INT + 1 AS grid_rows, max(col_idx)::INT + 1 AS grid_cols
     FROM patches GROUP BY ALL
 ),
 cells AS (

@@ -4,7 +4,8 @@ numbered AS (
     FROM timed
 ),
 outputs AS (
-    SELECT request_id, video_path, n, coalesce(max_frames, 768) AS m, unnest(range(least(n, m))) AS i
+    SELECT request_id, video_path, n, coalesce(max_frames, 768) AS m,
+        unnest(range(least(n, m))) AS i
     FROM load_requests
     JOIN (SELECT video_path, count(*) AS n FROM timed GROUP BY video_path) USING (video_path)
 ),

@@ -4,7 +4,7 @@ WITH messages AS (
         if(is_patch, feature_value.embeddings, feature_value.frame_embeddings) AS own
     FROM feature_messages
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN feature_name NOT IN ('video_embedding', 'video_embedding_pooling') THEN 'undeclared'
         WHEN video_path IS NULL OR strlen(video_path) > 512 THEN 'bad_path'
@@ -20,4 +20,4 @@ judged AS (
 )
 SELECT message_id, video_path, feature_name || '_collection' AS collection, status,
     if(status = 'written', len(own), 0) AS n_rows
-FROM judged
+FROM checked

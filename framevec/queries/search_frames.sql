@@ -16,6 +16,8 @@ scored AS (
     WHERE len([x FOR x IN frame_embeddings IF x <> 0]) > 0
 )
 SELECT search_id,
-    row_number() OVER (PARTITION BY search_id ORDER BY score DESC, video_path, frame_id)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY search_id ORDER BY score DESC, video_path, frame_id
+    )::INT AS rank,
     video_path, frame_id, score
 FROM scored QUALIFY rank <= 10

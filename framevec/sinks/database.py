@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -315,6 +315,13 @@ class Database:
         """A table as it is now; later commits do not change the returned DataFrame."""
         return self.snapshot().read(name)
 
+    def unused_files(self) -> list[str]:
+        """The data files that no table holds any more. They can go once no job is running."""
+        snapshot = self.snapshot()
+        used = {path for name in snapshot.table_names for path in snapshot.paths(name)}
+        files = self._folder.glob("data/*/*/*.parquet")
+        return [file for file in files if used.isdisjoint((file, file.rpartition("/")[0]))]
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. An existing one is left alone, but must match."""
         transaction = Transaction(self.spark, self._folder)

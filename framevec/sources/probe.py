@@ -2,7 +2,7 @@
 
 Videos come in two forms. A table holds each file's content in ``file_bytes``, in the uncompressed
 container, and Spark cuts the header out itself. A folder manifest has a ``location`` instead, and
-a decoder fetches the header. Both are then judged by the same expressions.
+a decoder fetches the header. Both are then read by the same expressions.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
         WHEN _stream IS NULL THEN 'the file has no video stream'
         WHEN start_time IS NULL THEN 'the video stream has no start time'
         WHEN (width > 0 AND height > 0) IS NOT TRUE THEN 'the video stream has no size' END"""
-    judged = (
+    parsed = (
         headers.withColumn("_header", parse_document(F.try_validate_utf8("_header")))
         .withColumn("stream_index", F.expr(f"int(array_position({codec_types}, 'video') - 1)"))
         .selectExpr("*", f"get({streams}, stream_index) AS _stream", f"size({streams}) AS n_streams")
@@ -93,7 +93,7 @@ def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
         )
         .withColumn("failure", F.expr(f"coalesce(failure, {fault})"))
     )
-    return judged.selectExpr(
+    return parsed.selectExpr(
         *map(quoted, videos.columns),
         *(f"if(failure IS NULL, {name}, NULL) AS {name}" for name in PROBED_COLUMNS),
         "if(failure IS NULL, NULL, coalesce(failed_stage, 'probe')) AS failed_stage",

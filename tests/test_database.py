@@ -3,6 +3,7 @@ from __future__ import annotations
 import shutil
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,15 @@ def test_a_delete_rewrites_only_the_files_that_it_touches(spark, database):
     assert before.count() == 17
 
 
+def test_unused_files_are_those_that_no_table_holds(spark, database):
+    append(database, "a", "b")
+    assert not database.unused_files()
+    with database.transaction() as transaction:
+        transaction.delete("items", items(spark, "a").select("name"))
+    (unused,) = database.unused_files()
+    assert pq.ParquetFile(unused.removeprefix("file:")).read()["name"].to_pylist() == ["a"]
+
+
 def test_an_upsert_replaces_rows_by_key(spark, database):
     append(database, "a", "a", "b")
     with database.transaction() as transaction:

@@ -105,6 +105,14 @@ def test_the_example_job_file_is_sound():
     assert phases[0].export is None and (phases[1].export.writers, phases[1].export.batch_size) == (4, 500)
 
 
+def test_the_example_in_the_readme_works(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    folder = write_files(tmp_path / "videos", {"a.mp4": video([0, 1], 2), "empty.mp4": b""})
+    names = {"spark": spark, "warehouse": str(tmp_path), "folder": folder}
+    exec(readme.split("```python")[1].split("```")[0], names)
+    assert (names["vectors"].count(), names["failures"].count()) == (2, 1)
+
+
 def test_exactly_the_sound_collections_are_created(spark, sample_dir, tmp_path):
     configs = Archive(spark, str(sample_dir)).table("job_configs")
     for _ in range(2):
