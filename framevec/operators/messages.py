@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from framevec.features import PATCHES, POOLED, TOKENS, Feature
 from framevec.functions.vectors import are_vectors
+from framevec.operators.versions import drop_copies
 from framevec.schema import Collection
 
 WRITTEN = "written"
@@ -23,7 +24,7 @@ _LISTS = {PATCHES: "embeddings", POOLED: "frame_embeddings", TOKENS: "hidden_sta
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Count a message that was delivered twice once."""
-    return messages.dropDuplicates(["message_id"])
+    return drop_copies(messages, ["message_id"])
 
 
 def of_feature(messages: DataFrame, feature: Feature) -> DataFrame:
@@ -118,10 +119,11 @@ def unnest_messages(checked: DataFrame) -> DataFrame:
 
 
 def token_vectors(messages: DataFrame) -> DataFrame:
-    """Every ``vector`` that token messages hold, well-formed or not, by frame and token."""
-    frames = F.posexplode(_own_list(TOKENS)).alias("frame_id", "tokens")
+    """Every ``vector`` that token messages hold, well-formed or not; copies count once."""
+    states = of_feature(messages, TOKENS).select("message_id", _own_list(TOKENS).alias("frames"))
     return (
-        messages.select("message_id", frames)
+        distinct_messages(states)
+        .select("message_id", F.posexplode("frames").alias("frame_id", "tokens"))
         .select("message_id", "frame_id", F.posexplode("tokens").alias("patch_id", "vector"))
         .where("vector IS NOT NULL")
     )

@@ -29,13 +29,14 @@ from framevec.batches import (
 from framevec.errors import ConfigError
 from framevec.functions import pictures as P
 from framevec.functions.geometry import is_intact, target_size
+from framevec.operators.versions import drop_copies
 
 FRAME_KEY = ["video_path", "frame_no"]
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """Count a frame that was delivered twice once. Copies are merged before they are shuffled."""
-    return frames.dropDuplicates(FRAME_KEY)
+    """Count a frame that was delivered twice once."""
+    return drop_copies(frames, FRAME_KEY)
 
 
 def _stack_size(height: int, width: int) -> int:

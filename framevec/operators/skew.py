@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from framevec.schema import quoted
 from framevec.session import cut_and_measure, shuffle_width, task_slots
@@ -20,6 +29,7 @@ RANGE_PIECE = 4096
 # A key that would fill one task is seen about this often by the estimate.
 _WITNESSES = 1000
 _FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
+_ORDERED = (IntegralType, StringType)
 
 
 def _size_terms(columns: StructType, prefix: str = "") -> Iterator[str]:
@@ -90,6 +100,14 @@ class Lookup:
             return rows.join(F.broadcast(self.facts), self.on, how)
         return salted_join(rows, self.facts, self.on, how)
 
+    def key_range(self) -> Column:
+        """A condition that all matching rows meet, and that lets a scan skip whole row groups."""
+        ordered = [it for it in self.on if isinstance(self.facts.schema[it].dataType, _ORDERED)]
+        if not ordered:
+            return F.lit(True)
+        bounds = self.facts.agg(*(F.array(F.min(name), F.max(name)) for name in ordered)).first()
+        return reduce(and_, (F.col(name).between(*pair) for name, pair in zip(ordered, bounds)))
+
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop the rows without a match if that takes no shuffle; otherwise leave them all."""
         return self.join(rows, "left_semi") if self.is_small else rows
@@ -100,10 +118,14 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *by)
 
 
-def spread_if_few_files(rows: DataFrame, key: str) -> DataFrame:
-    """Let all tasks share costly per-row work on a table whose own files might not occupy them."""
-    slots = task_slots(rows.sparkSession)
-    return rows.repartition(slots, key) if len(rows.inputFiles()) < slots else rows
+def has_few_files(rows: DataFrame) -> bool:
+    """Whether a table's own files might be too few to occupy the cluster."""
+    return len(rows.inputFiles()) < task_slots(rows.sparkSession)
+
+
+def spread_if_few_files(rows: DataFrame, *by: str) -> DataFrame:
+    """Let all tasks share costly per-row work on a small table. A large one is not shuffled."""
+    return rows.repartition(task_slots(rows.sparkSession), *by) if has_few_files(rows) else rows
 
 
 def expand_range(

@@ -18,16 +18,16 @@ from framevec.functions.timing import (
     padding_needed,
     slot_end,
 )
-from framevec.operators.pixels import FRAME_KEY, distinct_frames
-from framevec.operators.pooling import latest_per_key
+from framevec.operators.pixels import FRAME_KEY
 from framevec.operators.skew import Lookup, expand_range, running, salted_join
+from framevec.operators.versions import latest_per_key
 
 POSITIONS_PER_BLOCK = 64
 SLOTS_PER_BLOCK = 4096
 
 
 def _timed(frames: DataFrame, *columns: str) -> DataFrame:
-    return distinct_frames(frames.where("ts IS NOT NULL").select(*FRAME_KEY, *columns))
+    return frames.where("ts IS NOT NULL").select(*FRAME_KEY, *columns).dropDuplicates(FRAME_KEY)
 
 
 def _shown_until() -> Column:

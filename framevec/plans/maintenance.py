@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, Feature, feature_named
 from framevec.operators.attempts import finished_videos
-from framevec.operators.pooling import current_rows, merge_blocks, pool_patches
+from framevec.operators.pooling import merge_blocks, pool_patches
 from framevec.operators.skew import Lookup
+from framevec.operators.versions import current_rows
 from framevec.schema import Collection, Field
 from framevec.sinks.database import Database
 

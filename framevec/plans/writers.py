@@ -15,8 +15,8 @@ from framevec.operators.messages import (
     of_feature,
     unnest_messages,
 )
-from framevec.operators.pooling import latest_per_key
 from framevec.operators.skew import Lookup
+from framevec.operators.versions import latest_per_key
 from framevec.schema import Collection, Field, Table
 from framevec.session import cut_lineage
 from framevec.sinks.database import ROUTE, Database, Snapshot, Transaction

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from framevec.encoders import Encoder, EncoderCatalog
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, TOKENS, Feature
-from framevec.operators.pooling import current_rows, vector_width
+from framevec.operators.pooling import vector_width
+from framevec.operators.versions import current_rows
 from framevec.plans.config import JobConfig
 from framevec.plans.ledger import RUN_EVENTS
 from framevec.schema import Collection

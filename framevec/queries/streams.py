@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framevec.features import PATCHES, POOLED
 from framevec.operators.messages import WRITTEN, of_feature
-from framevec.operators.pooling import current_rows
+from framevec.operators.versions import current_rows
 from framevec.plans.ingest import Ingestion
 from framevec.plans.writers import standing_receipts
 from framevec.queries.archive import Archive, declared

@@ -14,7 +14,7 @@ from framevec.operators.messages import (
     token_vectors,
     unnest_messages,
 )
-from framevec.operators.pooling import current_rows
+from framevec.operators.versions import current_rows
 from framevec.plans.declarations import create_declared
 from framevec.plans.imports import import_records, screen_records
 from framevec.plans.writers import MESSAGE_ID, merge_messages, write_messages
@@ -48,10 +48,6 @@ def _write_feature(spark: SparkSession, data_dir: str, feature: Feature) -> Data
     return database.read(feature.collection_name)
 
 
-def _token_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_messages(of_feature(Archive(spark, data_dir).table("feature_messages"), TOKENS))
-
-
 def create_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every sound collection that a job file declares, and report on every field."""
     configs = Archive(spark, data_dir).table("job_configs")
@@ -80,13 +76,14 @@ def write_pooled_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_token_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the well-formed token messages to one row per frame and token."""
     collection = queue_collection(TOKENS)
-    rows = unnest_messages(check_messages(_token_messages(spark, data_dir), [collection]))
+    messages = of_feature(Archive(spark, data_dir).table("feature_messages"), TOKENS)
+    rows = unnest_messages(check_messages(distinct_messages(messages), [collection]))
     return rows.select([F.col(it.name).cast(it.stored_type) for it in collection.supplied_fields])
 
 
 def cast_half_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token vector as bfloat16 and as float16 would hold it."""
-    return token_vectors(_token_messages(spark, data_dir)).select(
+    return token_vectors(Archive(spark, data_dir).table("feature_messages")).select(
         *("message_id", "frame_id", "patch_id"),
         narrow_vector("vector", BFLOAT16).alias("as_bfloat16"),
         narrow_vector("vector", FLOAT16).alias("as_float16"),

@@ -22,7 +22,7 @@ from framevec.retrieval.codebooks import sums_by_label
 from framevec.retrieval.vector_set import VectorSet, map_vectors
 
 N_FOLDS = 5
-MAX_CATEGORIES = 1000
+MAX_CATEGORIES = 10_000
 
 # How far the covariance is drawn towards a sphere. All the way gives the nearest-mean classifier.
 SHRINKAGES = (1.0, 0.3, 0.05, 0.005)

@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framevec.batches import Batches, equal_runs, extend_batch, extend_schema, map_batches, to_matrix
+from framevec.batches import (
+    Batches,
+    equal_runs,
+    extend_batch,
+    extend_schema,
+    map_batches,
+    to_matrix,
+)
 from framevec.functions.vectors import has_direction, is_vector
 from framevec.session import cut_and_measure, cut_lineage
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.files import escape_glob
-from framevec.operators.pooling import latest_per_key
+from framevec.operators.versions import latest_per_key
 from framevec.schema import Collection, Field, quoted
 from framevec.sources.folder import open_file_system
 

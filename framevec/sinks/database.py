@@ -21,7 +21,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from framevec.errors import ConcurrentWriteError, ConfigError, SchemaMismatchError
 from framevec.files import SharedFolder, escape_glob, path_of_uri
@@ -32,6 +32,8 @@ from framevec.session import settings
 # In a routed write, the column that names each row's table.
 ROUTE = "route"
 MAX_KEY = 2**63 - 1
+PATHS_WORTH_PRUNING = 4
+SMALL_FILE_BYTES = 16 << 20
 
 _PARQUET_OPTIONS = {
     "maxRecordsPerFile": "250000",
@@ -60,6 +62,11 @@ def _with_paths(tables: dict[str, dict], old: str, new: str) -> dict[str, dict]:
     return {name: it | {"paths": list(map(swap, it["paths"]))} for name, it in tables.items()}
 
 
+def _collect_files(rows: DataFrame) -> list[str]:
+    """The distinct ``file_path`` values: never more than the listing that Spark itself holds."""
+    return sorted(path_of_uri(uri) for (uri,) in rows.select("file_path").distinct().collect())
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -72,6 +79,10 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
             # Vector elements compress faster without a dictionary, and are never filtered on.
             for wasted in ("enable.dictionary", "column.statistics.enabled"):
                 writer.option(f"parquet.{wasted}#{column.name}.list.element", "false")
+        if isinstance(column.dataType, (BinaryType, StructType)):
+            # By default a page takes a hundred rows before it is measured: too many if they are pictures.
+            writer.option("parquet.page.size.row.check.min", 1)
+            writer.option("parquet.page.size.row.check.max", 16)
     writer.parquet(path, partitionBy=partition_by)
 
 
@@ -139,9 +150,10 @@ class Snapshot:
         if keys.is_empty or not among:
             return []
         located = self.read(name, among).select(*keys.on, "_metadata.file_path")
+        if len(among) > PATHS_WORTH_PRUNING:
+            located = located.where(keys.key_range())
         matches = keys.join(located if keys.is_small else located.distinct(), "left_semi")
-        files = matches.select("file_path").distinct().collect()
-        return sorted(path_of_uri(file.file_path) for file in files)
+        return _collect_files(matches)
 
 
 class Transaction(Snapshot):
@@ -267,26 +279,34 @@ class Transaction(Snapshot):
         if not doomed.is_small:
             # The join shuffled the rows. Putting neighbours back together keeps later deletes local.
             survivors = survivors.hint("rebalance", "_file").sortWithinPartitions(doomed.on)
-        rewritten = self._write_unchanged(name, survivors)
-        self._entry(name)["paths"] = [*self._paths_without(name, set(touched)), rewritten]
+        self._swap_files(name, touched, survivors)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows`` and drop the earlier rows that have the same ``key``."""
         earlier = self.paths(table.name)
         self.delete(table.name, self.append(table, rows).select(*key), among=earlier)
 
+    def merge_small_files(self, name: str) -> None:
+        """Gather the small files that many commits leave into fewer ones. No row changes."""
+        if len(self.paths(name)) < 2:
+            return
+        files = self.read(name).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+        small = _collect_files(files.select("_metadata.file_path"))
+        if len(small) > 1:
+            self._swap_files(name, small, self.read(name, small))
+
     def _write_unchanged(self, name: str, rows: DataFrame) -> str:
         path = f"{self._folder.path}/data/{uuid.uuid4().hex}/{ROUTE}={name}"
         write_parquet(rows.select(*map(quoted, self.schema(name).names)), path)
         return path
 
-    def _paths_without(self, name: str, files: set[str]) -> list[str]:
-        """A table's paths less some files; folders that lose one are listed file by file."""
-        parents = {file.rpartition("/")[0] for file in files}
-        paths = [path for path in self.paths(name) if path not in files]
-        opened = [path for path in paths if path in parents]
-        siblings = map(path_of_uri, self.read(name, opened).inputFiles()) if opened else ()
-        return [path for path in paths if path not in parents] + sorted(set(siblings) - files)
+    def _swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some files. A folder that loses one is listed by file."""
+        gone, parents = set(files), {file.rpartition("/")[0] for file in files}
+        whole = [path for path in self.paths(name) if path not in gone and path not in parents]
+        opened = self.read(name, [path for path in self.paths(name) if path in parents])
+        siblings = sorted(set(map(path_of_uri, opened.inputFiles())) - gone)
+        self._entry(name)["paths"] = [*whole, *siblings, self._write_unchanged(name, rows)]
 
     def commit(self, batch: StreamBatch | None = None) -> None:
         if batch:

@@ -15,8 +15,9 @@ from framevec.features import PATCHES, POOLED
 from framevec.functions.geometry import is_intact
 from framevec.functions.pictures import CELL_SIDE
 from framevec.operators.encode import encode_frames
-from framevec.operators.pooling import current_rows, latest_per_key, pool_patches
+from framevec.operators.pooling import pool_patches
 from framevec.operators.skew import Lookup
+from framevec.operators.versions import current_rows, latest_per_key
 from framevec.plans.frame_tables import UNENCODABLE_FRAMES, append_with_failures
 from framevec.schema import Table
 from framevec.sinks.database import ROUTE, Database, Transaction

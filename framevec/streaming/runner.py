@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from framevec.session import settings, ship_package, shuffle_width
 from framevec.sinks.database import Database, StreamBatch, Transaction
 
+BATCHES_PER_MERGE = 100
+
 # Without a watermark, state grows with the keys seen, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,6 +46,9 @@ def run_stream(
             return
         with database.transaction(marker) as transaction:
             apply_batch(transaction, batch)
+            if (number + 1) % BATCHES_PER_MERGE == 0:
+                for table in transaction.table_names:
+                    transaction.merge_small_files(table)
 
     spark = stream.sparkSession
     ship_package(spark)

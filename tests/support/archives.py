@@ -14,7 +14,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from framevec.sources.tables import TABLE_COLUMNS
-from tests.support.builders import container, file_rows, moment, picture, vector, video, video_stream
+from tests.support.builders import (
+    container,
+    file_rows,
+    moment,
+    picture,
+    vector,
+    video,
+    video_stream,
+)
 
 LONGEST_PATH = "é" * 100 + "/" + "x" * 200 + "/" + "y" * 106 + ".mp4"
 TOO_LONG_PATH = "z" + LONGEST_PATH

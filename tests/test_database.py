@@ -11,6 +11,7 @@ from framevec.errors import ConcurrentWriteError, ConfigError, SchemaMismatchErr
 from framevec.features import PATCHES, POOLED
 from framevec.operators.skew import Lookup
 from framevec.schema import Table
+from framevec.session import settings
 from framevec.sinks.database import ROUTE, Database, StreamBatch
 from tests.support.compare import assert_rows, rows_of
 
@@ -104,6 +105,16 @@ def test_unused_files_are_those_that_no_table_holds(spark, database):
     assert pq.ParquetFile(unused.removeprefix("file:")).read()["name"].to_pylist() == ["a"]
 
 
+def test_small_files_are_merged(spark, database):
+    for letter in "abc":
+        append(database, *(letter * count for count in range(1, 9)))
+    before = database.read("items")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}), database.transaction() as it:
+        it.merge_small_files("items")
+    assert_rows(database.read("items"), rows_of(before))
+    assert len(database.read("items").inputFiles()) == 1
+
+
 def test_an_upsert_replaces_rows_by_key(spark, database):
     append(database, "a", "a", "b")
     with database.transaction() as transaction:

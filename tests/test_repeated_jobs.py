@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, TOKENS
-from framevec.operators.pooling import current_rows
+from framevec.operators.versions import current_rows
 from framevec.plans import maintenance
 from framevec.plans.imports import QUARANTINED_RECORDS, import_records, screen_records
 from framevec.plans.writers import QUARANTINED_MESSAGES, merge_messages, write_messages

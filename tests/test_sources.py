@@ -18,7 +18,8 @@ from framevec.plans.frame_tables import (
     store_frames,
 )
 from framevec.sources import decoders, folder
-from framevec.sources.decode import pick_frames, sample_videos
+from framevec.sources.cuts import pick_frames
+from framevec.sources.decode import sample_videos
 from framevec.sources.decoders import AutoDecoder, FfmpegDecoder, RawDecoder, Video
 from framevec.sources.folder import list_files, scan_videos
 from framevec.sources.probe import probe

@@ -7,15 +7,7 @@ from importlib import resources
 import duckdb
 import pytest
 
-from framevec.queries import (
-    expected_sql,
-    frames,
-    monitoring,
-    retrieval,
-    stored,
-    streams,
-    writing,
-)
+from framevec.queries import expected_sql, frames, monitoring, retrieval, stored, streams, writing
 from framevec.sources.tables import TABLE_COLUMNS, table_path
 from tests.support.compare import assert_rows
 
