@@ -51,7 +51,9 @@ def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = run_report(Database(spark, arguments.database).read(RUN_EVENTS.name))
-    report.orderBy(["run_id", "phase"], ascending=[False, True]).show(arguments.last, truncate=False)
+    report.orderBy(["run_id", "phase"], ascending=[False, True]).show(
+        arguments.last, truncate=False
+    )
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -76,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
         default="resume",
         help="encode all videos, the unfinished ones (the default), or also the modified ones",
     )
-    run.add_argument("--videos", metavar="PARQUET", help="table of files to take instead of the folder")
+    run.add_argument(
+        "--videos", metavar="PARQUET", help="table of files to take instead of the folder"
+    )
     run.add_argument("--checkpoints", metavar="PARQUET", help="table of linear encoders")
     run.add_argument(
         "--encoder",

@@ -63,7 +63,9 @@ class OnnxGridEncoder(GridEncoder):
         return self._session.run(None, {declared.name: values})[0].transpose(0, 2, 3, 1)
 
 
-def _load_transformer(model_class: str, path: str, device: str, trusted: bool, attention: str | None):
+def _load_transformer(
+    model_class: str, path: str, device: str, trusted: bool, attention: str | None
+):
     import torch
     import transformers
 

@@ -26,7 +26,9 @@ def parse_document(text: Column) -> Column:
     seal = F.hex(F.xxhash64(text))
     return let(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]")),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]")
+        ),
     )
 
 

@@ -112,7 +112,7 @@ def pending_videos(videos: DataFrame, events: DataFrame, phases: Sequence[int])
 def run_report(events: DataFrame) -> DataFrame:
     """Per run and phase: videos found, attempts by outcome, frames loaded and other errors."""
     is_counted = F.col("event_kind").isin("found", "insert_error", "model_error")
-    # Lines that are not counted shrink to one per run and phase, which keeps that pair in the report.
+    # Lines that are not counted shrink to one per run and phase, to keep that pair in the report.
     lines = events.select(
         *_RUN_KEY,
         F.when(is_counted, F.col("event_id")).alias("event_id"),

@@ -153,7 +153,11 @@ def load_clips(requests: DataFrame, files: DataFrame, decoder: Decoder | None =
 
 
 def embed_clips(
-    requests: DataFrame, files: DataFrame, encoder: Encoder, dim: int, decoder: Decoder | None = None
+    requests: DataFrame,
+    files: DataFrame,
+    encoder: Encoder,
+    dim: int,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """One vector per request: the mean of its window, sampled once per second at source size.
 
@@ -195,7 +199,9 @@ def fetch_features(requests: DataFrame, frames: DataFrame) -> DataFrame:
         "least(ceil(end_time), coalesce(last + 1, 0)) AS high",
     )
     overlapped = f"sequence(low div {FRAMES_PER_BLOCK}, (high - 1) div {FRAMES_PER_BLOCK})"
-    wanted = windows.withColumn("block", F.explode_outer(F.expr(f"if(low < high, {overlapped}, NULL)")))
+    wanted = windows.withColumn(
+        "block", F.explode_outer(F.expr(f"if(low < high, {overlapped}, NULL)"))
+    )
     blocks = frames.groupBy("video_path", F.expr(f"frame_id div {FRAMES_PER_BLOCK} AS block")).agg(
         F.collect_list(F.struct("frame_id", "frame_embeddings")).alias("entries")
     )

@@ -109,8 +109,8 @@ def encode_frames(
 
     ``frames`` has ``height``, ``width`` and interleaved ``pixels``; its other columns are carried
     along. The result adds ``feature_name``, ``grid_rows``, ``grid_cols``, and the ``vectors`` from
-    cell ``first_cell`` on. A frame that cannot be encoded gives a failure ``note`` instead and stops
-    nothing. With ``timed``, notes also tell when and on which device each video was encoded.
+    cell ``first_cell`` on. A frame that cannot be encoded gives a failure ``note`` instead and
+    stops nothing. With ``timed``, notes also tell when and on which device each video was encoded.
     ``doubles`` keeps means in double precision, for averaging them further.
     """
     encoder.check_features(features)
@@ -127,7 +127,9 @@ def pooled_vectors(
 ) -> DataFrame:
     """Replace each picture by the mean of its cell vectors; frames that have none are left out."""
     encoded = encode_frames(frames, encoder, [POOLED.name], doubles=doubles).where("note IS NULL")
-    return encoded.select(*frames.drop(*_PICTURE, "note").columns, F.get("vectors", 0).alias(column))
+    return encoded.select(
+        *frames.drop(*_PICTURE, "note").columns, F.get("vectors", 0).alias(column)
+    )
 
 
 def unnest_vectors(encoded: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Check and unnest the messages that encoders leave for the writers.
 
 A message has ``message_id``, ``queued_at``, ``video_path``, ``feature_name`` and ``feature_value``.
-A patch message holds one frame's grid, a pooled message one vector per frame of a video, and a token
-message all tokens of all frames. A message is stored whole or not at all.
+A patch message holds one frame's grid, a pooled message one vector per frame of a video, and a
+token message all tokens of all frames. A message is stored whole or not at all.
 """
 
 from __future__ import annotations
@@ -74,7 +74,9 @@ def _writable(collections: Sequence[Collection]) -> dict[Feature, Collection]:
 def _by_feature(values: dict[Feature, Column]) -> Column:
     """The value that goes with each message's feature; null for other features."""
     name = F.col("feature_name")
-    return F.coalesce(*(F.when(name == it.name, value) for it, value in values.items()), F.lit(None))
+    return F.coalesce(
+        *(F.when(name == it.name, value) for it, value in values.items()), F.lit(None)
+    )
 
 
 def _row_length(feature: Feature) -> Column:
@@ -89,9 +91,9 @@ def _row_length(feature: Feature) -> Column:
 def check_messages(messages: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """Check messages against the declared ``collections`` and unpack those that fit.
 
-    ``status`` is ``written`` or the first fault: undeclared, bad_path, no_value, bad_frame, bad_grid
-    or bad_vector. A refused message keeps its ``feature_value``. The others trade it for a flat
-    list of ``vectors``, its ``row_length`` and, for a patch message, the ``message_frame``.
+    ``status`` is ``written`` or the first fault: undeclared, bad_path, no_value, bad_frame,
+    bad_grid or bad_vector. A refused message keeps its ``feature_value``. The others trade it for a
+    flat list of ``vectors``, its ``row_length`` and, for a patch message, the ``message_frame``.
     """
     known = _writable(collections)
     status = _by_feature({it: _status(it, collection) for it, collection in known.items()})

@@ -38,7 +38,9 @@ def mean_vectors(
 
     def slice_mean(vector: str) -> Column:
         scale, total = (f"double({weight}) * ", f"sum({weight})") if weight else ("", "count(*)")
-        means = (f"sum({scale}get({vector}, {at})) / {total}" for at in range(min(dim, SLICE_WIDTH)))
+        means = (
+            f"sum({scale}get({vector}, {at})) / {total}" for at in range(min(dim, SLICE_WIDTH))
+        )
         return F.expr(f"CAST(array({', '.join(means)}) AS ARRAY<{element_type}>)").alias("mean")
 
     if dim <= SLICE_WIDTH:

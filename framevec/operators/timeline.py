@@ -60,7 +60,8 @@ def _locate_windows(
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered frames, and each non-empty request window as positions ``[low, high)``.
 
-    Windows keep the request's other columns, and get the ``maxima`` over all frames before ``high``.
+    Windows keep the request's other columns, and get the ``maxima`` over all frames before
+    ``high``.
     """
     kept = [name for name in requests.columns if name != "start_time"]
     bounds = "coalesce(start_time, double('-inf')), coalesce(end_time, double('inf'))"

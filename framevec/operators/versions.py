@@ -22,7 +22,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     others = ", ".join(quoted(name) for name in rows.columns if name not in key)
     rank = ", ".join(map(quoted, order))
     reduced = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), ({rank})) AS _latest"))
-    return reduced.selectExpr([("" if it in key else "_latest.") + quoted(it) for it in rows.columns])
+    return reduced.selectExpr(
+        [("" if it in key else "_latest.") + quoted(it) for it in rows.columns]
+    )
 
 
 def _is_heavy(rows: DataFrame) -> bool:
@@ -34,7 +36,10 @@ def _is_heavy(rows: DataFrame) -> bool:
 
 
 def _resolve_repeats(
-    rows: DataFrame, key: Sequence[str], scope: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: Sequence[str],
+    scope: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Leave one row per ``key`` by ``resolve``, which shuffles all that it is given.
 
@@ -59,7 +64,9 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def current_rows(rows: DataFrame, place: Sequence[str], key: str = "id") -> DataFrame:
     """Hide what reruns replaced: keep the row with the highest automatic ``key`` at each place."""
-    return _resolve_repeats(rows, place, ["video_path"], lambda some: latest_per_key(some, place, [key]))
+    return _resolve_repeats(
+        rows, place, ["video_path"], lambda some: latest_per_key(some, place, [key])
+    )
 
 
 def number_copies(rows: DataFrame, place: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ _DB_KEYS = {"type", "name", "batch_size", "collections"}
 
 @dataclass(frozen=True)
 class Phase:
-    """One model applied to all videos. With an ``export``, its collections also go to that store."""
+    """One model applied to all videos. Its collections also go to ``export``, if that is set."""
 
     model_name: str
     model_options: Mapping[str, Any]
@@ -60,7 +60,7 @@ class Phase:
 
 @dataclass(frozen=True)
 class JobConfig:
-    """A job file. Unknown features, sink types and dtypes, and undeclared collections are refused."""
+    """A job file. Unknown features, sink types or dtypes and undeclared collections are refused."""
 
     input_path: str
     decoder: Decoder

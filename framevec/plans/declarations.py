@@ -32,8 +32,10 @@ def _add_stored_types(schema: pa.Schema, collections: Batches) -> Batches:
 
 
 def declared_collections(configs: DataFrame) -> DataFrame:
-    """One row per job file, phase and collection, with its ``fields`` and their ``stored_types``."""
-    phases = F.posexplode(F.from_json("config_text", _JOB_FILE)["phases"]["db"]).alias("phase", "db")
+    """One row per job file, phase and collection, with its ``fields`` and ``stored_types``."""
+    phases = F.posexplode(
+        F.from_json("config_text", _JOB_FILE)["phases"]["db"]
+    ).alias("phase", "db")
     declared = (
         configs.select("config_name", phases)
         .select(
@@ -56,7 +58,9 @@ def create_declared(configs: DataFrame, warehouse: str) -> DataFrame:
     """
     declared = cut_lineage(declared_collections(configs))
     declaration = F.to_json(F.struct("name", "fields"))
-    for db_name, text in declared.where("is_sound").select("db_name", declaration).toLocalIterator():
+    for db_name, text in declared.where("is_sound").select(
+        "db_name", declaration
+    ).toLocalIterator():
         database = Database(configs.sparkSession, database_path(warehouse, db_name))
         database.create(Collection.from_mapping(json.loads(text)))
     return declared.select("*", F.posexplode("fields").alias("position", "field")).selectExpr(

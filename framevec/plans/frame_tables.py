@@ -25,7 +25,9 @@ DECODED_FRAMES = Table(
 CLIP_FRAMES = Table("clip_frames", f"request_id BIGINT, frame_id INT, {_PICTURE}")
 UNDECODABLE_VIDEOS = Table("undecodable_videos", "video_path STRING, stage STRING, reason STRING")
 REFUSED_REQUESTS = Table("refused_requests", "request_id BIGINT, reason STRING")
-UNENCODABLE_FRAMES = Table("unencodable_frames", "video_path STRING, frame_no BIGINT, reason STRING")
+UNENCODABLE_FRAMES = Table(
+    "unencodable_frames", "video_path STRING, frame_no BIGINT, reason STRING"
+)
 
 
 def append_with_failures(

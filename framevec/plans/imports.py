@@ -63,7 +63,9 @@ def screen_records(
     return checked.select("record_id", "status", "field_name")
 
 
-def import_records(database: Database, records: DataFrame, collections: Sequence[Collection]) -> None:
+def import_records(
+    database: Database, records: DataFrame, collections: Sequence[Collection]
+) -> None:
     """Load the good records with their declared types, and quarantine the others.
 
     Where records bring their own primary key, the one with the highest ``record_id`` wins, also
@@ -82,8 +84,12 @@ def import_records(database: Database, records: DataFrame, collections: Sequence
                 transaction.append(collection, rows)
         known = transaction.read(QUARANTINED_RECORDS.name).selectExpr("record_id", "1 AS is_known")
         is_new_refusal = (F.col("status") != OK) & F.col("is_known").isNull()
-        routes = F.array(F.lit(RECORD_RECEIPTS.name), F.when(is_new_refusal, QUARANTINED_RECORDS.name))
+        routes = F.array(
+            F.lit(RECORD_RECEIPTS.name), F.when(is_new_refusal, QUARANTINED_RECORDS.name)
+        )
         transaction.append_routed(
             [RECORD_RECEIPTS, QUARANTINED_RECORDS],
-            checked.join(known, "record_id", "left").withColumn(ROUTE, F.explode(F.array_compact(routes))),
+            checked.join(known, "record_id", "left").withColumn(
+                ROUTE, F.explode(F.array_compact(routes))
+            ),
         )

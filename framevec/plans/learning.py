@@ -61,7 +61,9 @@ def build_index(
     cells, sample = Cells.fit(vectors)
     blends = sum(np.roll(sample, shift * len(sample) // 3, axis=0)[:N_TRIALS] for shift in range(3))
     with database.transaction() as transaction:
-        filed = _store(transaction, INDEX_ROWS, _grouped_by(cells.assign(vectors.rows, column), "cell"))
+        filed = _store(
+            transaction, INDEX_ROWS, _grouped_by(cells.assign(vectors.rows, column), "cell")
+        )
         cells = cells.calibrated(filed, column, blends[blends.any(axis=1)], k, recall)
         transaction.put(INDEX_CELLS, cells.to_table())
 
@@ -117,9 +119,13 @@ def classify(database: Database, videos: DataFrame, labels: DataFrame, column: s
 
     Saves the model, the predictions, and the accuracy on the training and the test videos.
     """
-    used_for = F.expr("CASE WHEN category IS NULL THEN 'none' WHEN held_out THEN 'test' ELSE 'train' END")
+    used_for = F.expr(
+        "CASE WHEN category IS NULL THEN 'none' WHEN held_out THEN 'test' ELSE 'train' END"
+    )
     labelled = videos.join(labels, "video_path", "left")
-    labelled = cut_lineage(labelled.select("video_path", used_for.alias("used_for"), "category", column))
+    labelled = cut_lineage(
+        labelled.select("video_path", used_for.alias("used_for"), "category", column)
+    )
     model = train_classifier(labelled.where("used_for = 'train'"), "video_path", column)
     accuracy = Observation()
     predictions = model.predict(labelled, column).observe(accuracy, _accuracy(["train", "test"]))

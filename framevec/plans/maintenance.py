@@ -51,7 +51,9 @@ def compact(database: Database, feature: Feature) -> DataFrame:
         current = current_rows(before, feature.place, key)
         clustered = current.withColumn("_cluster", F.expr(f"frame_id div {FRAMES_PER_CLUSTER}"))
         clustered = clustered.hint("rebalance", "video_path", "_cluster")
-        transaction.overwrite(feature.collection_name, clustered.sortWithinPartitions(feature.place))
+        transaction.overwrite(
+            feature.collection_name, clustered.sortWithinPartitions(feature.place)
+        )
     places = before.groupBy(feature.place)
     dropped = places.agg(F.max(key).alias(key), (F.count("*") - 1).alias("n_dropped"))
     return dropped.where("n_dropped > 0").select(key, "n_dropped")
@@ -84,7 +86,9 @@ def backfill_pooled(database: Database, patches: DataFrame) -> int:
     return first_id
 
 
-def store_merged_blocks(database: Database, patches: DataFrame, dim: int, size: int = 2) -> DataFrame:
+def store_merged_blocks(
+    database: Database, patches: DataFrame, dim: int, size: int = 2
+) -> DataFrame:
     """Write a new, smaller collection with the mean of each block of patches, and return it."""
     standard = PATCHES.collection(dim).fields
     counts = [Field(name, "INT32") for name in ("block_row", "block_col", "n_patches")]

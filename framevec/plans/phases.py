@@ -33,7 +33,8 @@ def run_job(
 
     Every phase is checked before the first one starts, and a phase is committed before the next
     begins. The input folder is listed once, unless ``videos`` stands in for it. Features always go
-    to the phase's database under ``warehouse``, and from there to an external store if one is named.
+    to the phase's database under ``warehouse``, and from there to an external store if one is
+    named.
     """
     encoders = encoders or EncoderCatalog()
     ingestions = [
@@ -64,7 +65,7 @@ def run_job(
 
 
 def stored_per_video(runs: list[IngestRun]) -> DataFrame:
-    """What each phase stored, per collection and video: frames, rows and a checksum of the values."""
+    """What each phase stored, per collection and video: frames, rows and a checksum."""
     vector_columns = {it.collection_name: it.vector_column for it in FEATURES.values()}
     parts = [
         run.rows(name).select(

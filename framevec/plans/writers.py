@@ -62,7 +62,9 @@ def append_checked(
         [*collections, MESSAGE_RECEIPTS, QUARANTINED_MESSAGES],
         unnest_messages(extended).withColumn(ROUTE, route),
     )
-    return written.where(F.col(ROUTE) == MESSAGE_RECEIPTS.name).select(MESSAGE_RECEIPTS.schema.names)
+    return written.where(F.col(ROUTE) == MESSAGE_RECEIPTS.name).select(
+        MESSAGE_RECEIPTS.schema.names
+    )
 
 
 def write_messages(
@@ -80,13 +82,15 @@ def write_messages(
 
 
 def _subject() -> Column:
-    """What a checked message or its receipt is about. A refused one competes only with its copies."""
+    """What a checked message or its receipt is about. A refused one only matches its copies."""
     return F.expr(
         f"struct(video_path, message_frame, if(status = '{WRITTEN}', NULL, message_id) AS refused)"
     )
 
 
-def standing_receipts(snapshot: Snapshot, collection: str, subjects: Lookup | None = None) -> DataFrame:
+def standing_receipts(
+    snapshot: Snapshot, collection: str, subjects: Lookup | None = None
+) -> DataFrame:
     """The receipt of the latest message about each frame or video of a collection."""
     receipts = snapshot.read(MESSAGE_RECEIPTS.name).where(F.col("collection") == collection)
     receipts = receipts.withColumn("subject", _subject())

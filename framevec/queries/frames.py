@@ -61,7 +61,7 @@ def resize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patchify_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid encoder's input for every picture: normalised values per cell, and the grid's size."""
+    """The grid encoder's input for every picture: its grid size and normalised values per cell."""
     return pixels.patchify(_pictures(spark, data_dir)).drop("height", "width")
 
 

@@ -61,11 +61,12 @@ def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the patch collection without replaced rows; ``n_dropped`` counts them per place."""
     database = Archive(spark, data_dir).writable_copy(PATCHES)
     dropped = maintenance.compact(database, PATCHES)
-    return database.read(PATCHES.collection_name).join(dropped, "id", "left").fillna({"n_dropped": 0})
+    rows = database.read(PATCHES.collection_name)
+    return rows.join(dropped, "id", "left").fillna({"n_dropped": 0})
 
 
 def purge_removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the rows of videos that left the input folder; count each path's rows before and after."""
+    """Delete the rows of videos that left the input folder, and count rows before and after."""
     archive = Archive(spark, data_dir)
     database = archive.writable_copy(PATCHES, POOLED)
     names = [PATCHES.collection_name, POOLED.collection_name]
@@ -74,11 +75,14 @@ def purge_removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     def before_and_after(feature: Feature) -> DataFrame:
         name = F.lit(feature.collection_name).alias("collection")
         before = archive.stored(feature).select(name, "video_path", F.lit(False).alias("is_after"))
-        return before.union(database.read(feature.collection_name).select(name, "video_path", F.lit(True)))
+        return before.union(
+            database.read(feature.collection_name).select(name, "video_path", F.lit(True))
+        )
 
     rows = before_and_after(PATCHES).union(before_and_after(POOLED))
     return rows.groupBy("collection", "video_path").agg(
-        F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")
+        F.count_if(~F.col("is_after")).alias("rows_before"),
+        F.count_if("is_after").alias("rows_after"),
     )
 
 
@@ -104,5 +108,5 @@ def reconcile_log_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the videos and frames that the patch collection covers, per top folder and overall."""
+    """Estimate the videos and frames in the patch collection, per top folder and overall."""
     return audit.coverage(Archive(spark, data_dir).stored(PATCHES))

@@ -37,7 +37,9 @@ def decode_all_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_trim_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each request's start and end to its video."""
     archive = Archive(spark, data_dir)
-    return clips.resolve_windows(archive.table("load_requests"), probe(archive.table("video_files")))
+    return clips.resolve_windows(
+        archive.table("load_requests"), probe(archive.table("video_files"))
+    )
 
 
 def resolve_target_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ NOTE_COLLECTION = "frame_note_collection"
 
 
 def queue_collection(feature: Feature) -> Collection:
-    """The collection that takes a feature's messages, and records which message each row is from."""
+    """The collection that takes a feature's messages, and records each row's message."""
     return feature.collection(QUEUE_DIMS[feature], MESSAGE_ID)
 
 
@@ -101,9 +101,13 @@ def upsert_patch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     with database.transaction() as transaction:
         first_id = transaction.next_key(collection)
         merge_messages(transaction, archive.table("feature_messages"), PATCHES, collection)
-    before = archive.stored(PATCHES).select(*PATCHES.place, F.lit("updated").alias("change")).distinct()
+    before = archive.stored(PATCHES).select(
+        *PATCHES.place, F.lit("updated").alias("change")
+    ).distinct()
     after = current_rows(database.read(collection.name), PATCHES.place)
-    action = F.when(F.col("id") < first_id, "kept").otherwise(F.coalesce("change", F.lit("inserted")))
+    action = F.when(F.col("id") < first_id, "kept").otherwise(
+        F.coalesce("change", F.lit("inserted"))
+    )
     return after.join(before, PATCHES.place, "left").select(*after.columns, action.alias("action"))
 
 
@@ -111,7 +115,9 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every offered record against the collections of the job file ``imports``."""
     archive = Archive(spark, data_dir)
     collections = archive.config("imports").collections
-    return screen_records(archive.new_database("imports"), archive.table("insert_records"), collections)
+    return screen_records(
+        archive.new_database("imports"), archive.table("insert_records"), collections
+    )
 
 
 def import_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An inverted-file index: vectors are filed under their nearest centre, and a search opens few cells.
+"""An inverted-file index: vectors lie in the cell of their nearest centre, and a search opens few.
 
 How many cells to open is not guessed. It is measured on the data, by searching a few hundred trial
 vectors exactly and seeing how far down the list of cells their true neighbours lie.
@@ -90,8 +90,10 @@ class Cells:
         is_opened = (np.arange(most) < self.n_probes) | (rows_before < 2 * k)
         return np.nonzero(is_opened)[0], ranked[is_opened]
 
-    def calibrated(self, filed: DataFrame, column: str, trials: np.ndarray, k: int, recall: float) -> Cells:
-        """Open enough cells to find the share ``recall`` of the ``k`` true neighbours of ``trials``."""
+    def calibrated(
+        self, filed: DataFrame, column: str, trials: np.ndarray, k: int, recall: float
+    ) -> Cells:
+        """Open enough cells to find the share ``recall`` of the trials' ``k`` true neighbours."""
         if not len(trials):
             return replace(self, n_probes=len(self.centres))
         everything = np.arange(len(trials))

@@ -56,7 +56,9 @@ class LinearClassifier:
     @classmethod
     def from_rows(cls, saved: DataFrame) -> LinearClassifier:
         table = saved.toArrow().sort_by("category")
-        return cls(table["category"].to_pylist(), to_matrix(table["weights"]), table["bias"].to_numpy())
+        return cls(
+            table["category"].to_pylist(), to_matrix(table["weights"]), table["bias"].to_numpy()
+        )
 
 
 def _discriminants(
@@ -81,7 +83,8 @@ def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassi
     """Learn to predict ``category`` from a vector ``column``. ``key`` decides an example's fold.
 
     The nearest-mean classifier is kept unless a discriminant beats it by two standard errors. If
-    no model fits the examples as well as always naming the commonest category, that is what is done.
+    no model fits the examples as well as always naming the commonest category, that is what is
+    done.
     """
     fold = F.pmod(F.xxhash64(key), F.lit(N_FOLDS)).alias("fold")
     training = VectorSet(examples.select(fold, "category", column), column)
@@ -124,7 +127,10 @@ def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassi
 
     fitted, wins, losses = training.total(trial)
     sizes = totals[0].sum(axis=0)
-    gains = [won - lost if won - lost > 2 * math.sqrt(won + lost) else 0 for won, lost in zip(wins, losses)]
+    gains = [
+        won - lost if won - lost > 2 * math.sqrt(won + lost) else 0
+        for won, lost in zip(wins, losses)
+    ]
     eligible = [index for index in range(len(final)) if fitted[index] >= sizes.max()]
     if not eligible:
         return LinearClassifier(categories, np.zeros_like(final[0].weights), sizes)

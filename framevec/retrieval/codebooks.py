@@ -137,22 +137,30 @@ class Codebooks:
             for batch in batches:
                 bits = np.unpackbits(to_bytes(batch["packed"]), axis=1, count=math.prod(shape))
                 codes = (bits.reshape(-1, *shape) @ (1 << self._shifts)).astype(np.int32)
-                rebuilt = np.hstack([it[chosen] for it, chosen in zip(self.books, codes.T)], dtype="f4")
+                rebuilt = np.hstack(
+                    [it[chosen] for it, chosen in zip(self.books, codes.T)], dtype="f4"
+                )
                 yield extend_batch(batch, schema, codes=to_lists(codes), rebuilt=to_lists(rebuilt))
 
         return map_batches(encoded, unpack, schema)
 
     def _outliers(self, column: str, size: int, batches: Batches) -> Batches:
         for batch in batches:
-            for block, (points, _, _, distances) in enumerate(self._blocks(to_matrix(batch[column]))):
+            for block, (points, _, _, distances) in enumerate(
+                self._blocks(to_matrix(batch[column]))
+            ):
                 _, distinct = np.unique(points, axis=0, return_index=True)
                 far = distinct[np.argsort(-distances[distinct])[:size]]
                 points = to_lists(points[far].astype(np.float32))
-                yield pa.record_batch([[block] * len(far), distances[far], points], schema=_OUTLIERS)
+                yield pa.record_batch(
+                    [[block] * len(far), distances[far], points], schema=_OUTLIERS
+                )
 
     def _topped_up(self, vectors: VectorSet, size: int) -> Codebooks:
         """Fill short codebooks with the blocks that they now represent worst."""
-        outliers = map_batches(vectors.rows, partial(self._outliers, vectors.column, size), _OUTLIERS)
+        outliers = map_batches(
+            vectors.rows, partial(self._outliers, vectors.column, size), _OUTLIERS
+        )
         worst = top_ranked(outliers.where("score > 0").distinct(), ["block"], ["point"], size)
         books = [list(words) for words in self.books]
         for outlier in sorted(worst.collect(), key=lambda row: row.rank):
@@ -171,11 +179,17 @@ class Codebooks:
 
     @classmethod
     def from_rows(cls, saved: DataFrame) -> Codebooks:
-        books = saved.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("code", "codeword"))))
-        return cls([np.array([it.codeword for it in words]) for _, words in sorted(books.collect())])
+        books = saved.groupBy("block").agg(
+            F.sort_array(F.collect_list(F.struct("code", "codeword")))
+        )
+        return cls(
+            [np.array([it.codeword for it in words]) for _, words in sorted(books.collect())]
+        )
 
     @classmethod
-    def train(cls, vectors: VectorSet, size: int, n_blocks: int = 1, tolerance: float = 0.004) -> Codebooks:
+    def train(
+        cls, vectors: VectorSet, size: int, n_blocks: int = 1, tolerance: float = 0.004
+    ) -> Codebooks:
         """Learn ``size`` codewords per block, or one per distinct block if there are fewer.
 
         Every codeword is in use, and one more of Lloyd's iterations has been measured to lower the
@@ -186,7 +200,9 @@ class Codebooks:
         if not vectors.count:
             return cls([])
         sample = vectors.sample(SAMPLE_PER_CODEWORD * size)
-        current = cls([_fit_sample(points, size, tolerance) for points in np.hsplit(sample, n_blocks)])
+        current = cls(
+            [_fit_sample(points, size, tolerance) for points in np.hsplit(sample, n_blocks)]
+        )
         candidate, candidate_error = None, np.inf
         for _ in range(MAX_PASSES):
             totals = vectors.total(current._statistics)
@@ -194,10 +210,13 @@ class Codebooks:
             if candidate and candidate_error - errors.sum() <= tolerance * candidate_error:
                 return candidate
             is_complete = all(
-                used.all() and (len(used) == size or not error) for used, error in zip(counts, errors)
+                used.all() and (len(used) == size or not error)
+                for used, error in zip(counts, errors)
             )
             candidate, candidate_error = current if is_complete else None, errors.sum()
-            current = cls([_means(used, it.reshape(len(used), -1)) for used, it in zip(counts, sums)])
+            current = cls(
+                [_means(used, it.reshape(len(used), -1)) for used, it in zip(counts, sums)]
+            )
             if not is_complete:
                 current = current._topped_up(vectors, size)
         raise RuntimeError(f"k-means did not settle within {MAX_PASSES} passes")

@@ -53,16 +53,20 @@ def _blocks(members: DataFrame, askers: DataFrame, key: str) -> DataFrame:
     rows = Lookup(counts.where("n_member > 0 AND n_asker > 0"), ["cell"]).join(rows)
     for side, on_side in sides.items():
         own, every = F.pmod(F.xxhash64(key), f"n_{side}"), F.expr(f"sequence(0, n_{side} - 1)")
-        rows = rows.withColumn(f"{side}_shard", F.explode(F.when(on_side, F.array(own)).otherwise(every)))
+        rows = rows.withColumn(
+            f"{side}_shard", F.explode(F.when(on_side, F.array(own)).otherwise(every))
+        )
     return rows.drop("n_member", "n_asker")
 
 
-def nearest_others(rows: DataFrame, key: str, column: str, k: int, recall: float = 0.97) -> DataFrame:
+def nearest_others(
+    rows: DataFrame, key: str, column: str, k: int, recall: float = 0.97
+) -> DataFrame:
     """For each row, ``k`` others with high cosine: its ``neighbour``, ``rank`` and exact ``score``.
 
     Rows are filed in cells, and each asks only the few cells nearest to it: as many as it takes to
-    find the share ``recall`` of the true neighbours. Of identical vectors only ``k + 1`` can ever be
-    returned, so only those are filed. Rows whose vector is all zero are left out.
+    find the share ``recall`` of the true neighbours. Of identical vectors only ``k + 1`` can ever
+    be returned, so only those are filed. Rows whose vector is all zero are left out.
     """
     vectors = VectorSet(rows.select(key, column).where(has_direction(column)), column)
     cells, sample = Cells.fit(vectors)
@@ -72,10 +76,14 @@ def nearest_others(rows: DataFrame, key: str, column: str, k: int, recall: float
     def cells_to_ask(queries: np.ndarray) -> dict:
         askers, opened = cells.probes(queries, k + 1)
         offsets = np.searchsorted(askers, np.arange(len(queries) + 1))
-        return {"cells": pa.ListArray.from_arrays(offsets.astype(np.int32), opened.astype(np.int32))}
+        return {
+            "cells": pa.ListArray.from_arrays(offsets.astype(np.int32), opened.astype(np.int32))
+        }
 
     asking = cut_lineage(
-        map_vectors(vectors.rows, column, cells_to_ask, keep_vector=True, cells=pa.list_(pa.int32()))
+        map_vectors(
+            vectors.rows, column, cells_to_ask, keep_vector=True, cells=pa.list_(pa.int32())
+        )
     )
     copy_number = F.row_number().over(Window.partitionBy(F.xxhash64(column)).orderBy(key))
     members = asking.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
@@ -85,7 +93,9 @@ def nearest_others(rows: DataFrame, key: str, column: str, k: int, recall: float
         asking.select(key, column, F.explode("cells").alias("cell")),
         key,
     )
-    result = rows.select(key, F.col(key).alias("neighbour"), F.lit(None).cast("double").alias("score"))
+    result = rows.select(
+        key, F.col(key).alias("neighbour"), F.lit(None).cast("double").alias("score")
+    )
     matches = spread(blocks, *block).groupBy(block)
     matches = matches.applyInArrow(lambda it: _match_block(it, key, column, k + 1), result.schema)
     others = matches.where(F.col(key) != F.col("neighbour"))

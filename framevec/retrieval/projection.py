@@ -23,7 +23,7 @@ class Projection:
 
     @classmethod
     def fit(cls, vectors: VectorSet, width: int) -> Projection:
-        """Tasks add up their rows' outer products; only that ``dim`` by ``dim`` sum is decomposed."""
+        """Tasks add up their rows' outer products, and only that small square is decomposed."""
         if not vectors.count:
             return cls(np.zeros(1), np.empty((0, 1)), np.empty(0))
         if not 0 < width <= vectors.dim:
@@ -38,7 +38,9 @@ class Projection:
         first, second = (total / vectors.count for total in vectors.total(moments))
         covariance = second.reshape(vectors.dim, -1) - np.outer(first, first)
         variances, directions = np.linalg.eigh(covariance)
-        return cls(origin + first, directions.T[::-1][:width].copy(), variances[::-1][:width].copy())
+        return cls(
+            origin + first, directions.T[::-1][:width].copy(), variances[::-1][:width].copy()
+        )
 
     def _project(self, points: np.ndarray) -> dict:
         centred = points - self.mean

@@ -44,7 +44,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Cosines along the last axis. Unlike a matrix product, this gives equal vectors equal scores."""
+    """Cosines along the last axis. Unlike in a matrix product, equal vectors get equal scores."""
     lengths = np.sqrt((left * left).sum(axis=-1)) * np.sqrt((right * right).sum(axis=-1))
     return (left * right).sum(axis=-1) / lengths
 
@@ -63,7 +63,7 @@ def top_ranked(rows: DataFrame, by: Sequence[str], ties: Sequence[str], k: int)
 
 @dataclass(frozen=True)
 class TopK:
-    """What to find: the ``k`` best rows by their vector ``column``, ties going to the lowest ``place``.
+    """What to find: the ``k`` best rows by their vector ``column``. The lower ``place`` wins a tie.
 
     With ``one_per_video``, each video is represented by its best row.
     """
@@ -99,7 +99,9 @@ class TopK:
             hits = []
             for searches, rows in scope(batch):
                 starts = np.flatnonzero(np.diff(owners[rows], prepend=-1))
-                for some in np.array_split(searches, math.ceil(len(searches) / _SEARCHES_PER_PRODUCT)):
+                for some in np.array_split(
+                    searches, math.ceil(len(searches) / _SEARCHES_PER_PRODUCT)
+                ):
                     for search, rough in zip(some, directions[some] @ units[rows].T):
                         best = np.maximum.reduceat(rough, starts) if self.one_per_video else rough
                         best = best[best >= floors[search]]
@@ -112,7 +114,9 @@ class TopK:
                             hits.append((close[top], scores[top], np.full(len(top), search)))
             if hits:
                 rows, scores, searches = map(np.concatenate, zip(*hits))
-                yield extend_batch(batch.take(rows), schema, search_id=search_ids[searches], score=scores)
+                yield extend_batch(
+                    batch.take(rows), schema, search_id=search_ids[searches], score=scores
+                )
 
     def _best_per_owner(self, scores: np.ndarray, owners: np.ndarray) -> np.ndarray:
         order = np.argsort(-scores, kind="stable")

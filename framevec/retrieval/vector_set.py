@@ -99,5 +99,7 @@ class VectorSet:
         n_partials = self.rows.rdd.getNumPartitions()
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
-            partials = map_batches(partials.repartition(n_partials, "task"), _merge_partials, _PARTIAL)
+            partials = map_batches(
+                partials.repartition(n_partials, "task"), _merge_partials, _PARTIAL
+            )
         return _read_partials(partials.toArrow().to_batches())

@@ -100,7 +100,7 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The partitions of a shuffle that Spark will not merge: as configured, and one per slot at least."""
+    """How wide to make a shuffle that Spark will not merge: as configured, or one per slot."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     if configured is None and not _is_local(spark):
         configured = spark.conf.get("spark.sql.shuffle.partitions")

@@ -34,7 +34,7 @@ class VectorClient(Protocol):
 
 
 class FolderClient:
-    """A store that is just a shared folder. Each delivery is a file; the newest row per key counts."""
+    """A store that is a shared folder. Each delivery is a file; the newest row per key counts."""
 
     def __init__(self, options: Mapping[str, Any]):
         if "path" not in options:
@@ -64,7 +64,7 @@ class FolderClient:
 
 
 def read_folder_store(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
-    """What a :class:`FolderClient` store holds: one row per key, with its batch and that one's size."""
+    """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``."""
     columns = [
         f"{quoted(name)} {'string' if field.dtype == 'JSON' else field.stored_type}"
         for name, field in collection.fields.items()

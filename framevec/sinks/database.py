@@ -80,7 +80,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
             for wasted in ("enable.dictionary", "column.statistics.enabled"):
                 writer.option(f"parquet.{wasted}#{column.name}.list.element", "false")
         if isinstance(column.dataType, (BinaryType, StructType)):
-            # By default a page takes a hundred rows before it is measured: too many if they are pictures.
+            # By default a page is first measured after a hundred rows: too late for pictures.
             writer.option("parquet.page.size.row.check.min", 1)
             writer.option("parquet.page.size.row.check.max", 16)
     writer.parquet(path, partitionBy=partition_by)
@@ -125,7 +125,9 @@ class Snapshot:
 
     def collection(self, name: str) -> Collection:
         """The declaration that a collection was created with."""
-        return Collection(name, [Field(column.name, **column.metadata) for column in self.schema(name)])
+        return Collection(
+            name, [Field(column.name, **column.metadata) for column in self.schema(name)]
+        )
 
     def paths(self, name: str) -> list[str]:
         """The Parquet files and folders that hold a table, for readers that do not use Spark."""
@@ -241,7 +243,9 @@ class Transaction(Snapshot):
                     value = f"_number + {self.next_key(table)}"
                 branch = f"WHEN '{table.name}' THEN CAST({value} AS {stored_type})"
                 branches[name] = f"{branches.get(name, '')} {branch}"
-        columns = (f"CASE {ROUTE} {cases} END AS {quoted(name)}" for name, cases in branches.items())
+        columns = (
+            f"CASE {ROUTE} {cases} END AS {quoted(name)}" for name, cases in branches.items()
+        )
         rows = rows.selectExpr(ROUTE, *columns)
         for table in tables:
             for name, value in table.conversions().items():
@@ -277,7 +281,7 @@ class Transaction(Snapshot):
         rows = self.read(name, touched).withColumn("_file", F.col("_metadata.file_path"))
         survivors = doomed.join(rows, "left_anti")
         if not doomed.is_small:
-            # The join shuffled the rows. Putting neighbours back together keeps later deletes local.
+            # The join shuffled the rows. Rejoining neighbours keeps later deletes local.
             survivors = survivors.hint("rebalance", "_file").sortWithinPartitions(doomed.on)
         self._swap_files(name, touched, survivors)
 

@@ -163,9 +163,12 @@ def _frames(decoder: Decoder, planar: bool, parts: Iterator[dict]) -> Batches:
         notes = [part for part in group if part.get("note")]
         fetched, stacks, n_bytes = [], [], 0
         for part in (part for part in group if not part.get("note")):
-            video, frame_nos, cut = Video(**part["video"]), np.asarray(part["frame_no"]), part["cut"]
+            video, cut = Video(**part["video"]), part["cut"]
+            frame_nos = np.asarray(part["frame_no"])
             try:
-                stack = decoder.pictures(video, frame_nos, cut["height"], cut["width"], part["seek"])
+                stack = decoder.pictures(
+                    video, frame_nos, cut["height"], cut["width"], part["seek"]
+                )
             except BadVideoError as error:
                 notes.append(part | _failure(error))
                 continue

@@ -69,7 +69,9 @@ def decode_cuts(
     )
     if holds_content(probed):
         if most_cuts:
-            excerpts = map_batches(videos, partial(split_into_excerpts, most_cuts), extend_schema(videos))
+            excerpts = map_batches(
+                videos, partial(split_into_excerpts, most_cuts), extend_schema(videos)
+            )
             videos = spread(excerpts, F.expr("cuts[0].request_id"))
         return map_batches(videos, partial(decode_content, frame_limit, planar), FRAMES)
     decoder = decoder or AutoDecoder()
@@ -129,7 +131,9 @@ def sample_videos(
     """Sample whole videos for an encoder, and balance the frames over ``tasks`` partitions."""
     tasks = tasks or task_slots(videos.sparkSession)
     frames = decode_videos(videos, decoder, sampling, frame_limit=frame_limit, tasks=tasks)
-    frames = frames.select("video_path", "frame_id", "n_repeats", "height", "width", "pixels", "note")
+    frames = frames.select(
+        "video_path", "frame_id", "n_repeats", "height", "width", "pixels", "note"
+    )
     if holds_content(videos):
         return frames.repartition(tasks, "video_path", F.expr(f"frame_id div {FRAMES_PER_PART}"))
     return frames

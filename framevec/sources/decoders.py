@@ -112,14 +112,18 @@ class RawDecoder:
                 if len(block) != (last - first + 1) * stride:
                     raise BadVideoError("decode", "the file shrank while it was being read")
                 pixels = block.reshape(-1, stride)[group - first, _TIME_BYTES:]
-                stacks.append(resize(pixels.reshape(-1, video.height, video.width, 3), height, width))
+                stacks.append(
+                    resize(pixels.reshape(-1, video.height, video.width, 3), height, width)
+                )
         return np.concatenate(stacks)
 
     def excerpt(self, video: Video, spans: Iterable[tuple[int, int]]) -> bytes:
-        """A file with the same header and only the frames in the given rising ``[low, high)`` spans."""
+        """A file with the same header and only the frames in the rising ``[low, high)`` spans."""
         with _opened(video.source) as file:
             body, stride = self._body_start(file), _frame_bytes(video)
-            frames = (file.read_at((high - low) * stride, body + low * stride) for low, high in spans)
+            frames = (
+                file.read_at((high - low) * stride, body + low * stride) for low, high in spans
+            )
             return b"".join([file.read_at(body, 0), *frames])
 
     @staticmethod
@@ -151,7 +155,9 @@ class FfmpegDecoder:
         options = "-select_streams v:0 -show_entries packet=pts_time,dts_time,flags -of csv=p=0 -i"
         lines = self._run("decode", self.ffprobe, options, video.source).decode().split()
         packets = (line.split(",") for line in lines if line.count(",") >= 2)
-        shown = [dts if pts == "N/A" else pts for pts, dts, flags, *_ in packets if "D" not in flags]
+        shown = [
+            dts if pts == "N/A" else pts for pts, dts, flags, *_ in packets if "D" not in flags
+        ]
         if "N/A" in shown:
             raise BadVideoError("decode", "some frames have no time")
         return np.sort(np.array(shown, dtype=np.float64))

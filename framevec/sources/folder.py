@@ -26,7 +26,12 @@ from framevec.session import cut_and_measure, task_slots
 FOLDERS_PER_TASK = 20_000
 
 _ENTRIES = pa.schema(
-    {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": TIMESTAMP}
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": TIMESTAMP,
+    }
 )
 
 

@@ -28,7 +28,9 @@ def holds_content(videos: DataFrame) -> bool:
 
 
 def _cut_headers(videos: DataFrame) -> DataFrame:
-    big_endian = (f"substr(file_bytes, {at}, 1)" for at in range(RAW_PREFIX_BYTES, len(RAW_MARK), -1))
+    big_endian = (
+        f"substr(file_bytes, {at}, 1)" for at in range(RAW_PREFIX_BYTES, len(RAW_MARK), -1)
+    )
     length = f"try_cast(conv(hex({' || '.join(big_endian)}), 16, 10) AS INT)"
     return videos.selectExpr(
         "*",
@@ -82,7 +84,9 @@ def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     parsed = (
         headers.withColumn("_header", parse_document(F.try_validate_utf8("_header")))
         .withColumn("stream_index", F.expr(f"int(array_position({codec_types}, 'video') - 1)"))
-        .selectExpr("*", f"get({streams}, stream_index) AS _stream", f"size({streams}) AS n_streams")
+        .selectExpr(
+            "*", f"get({streams}, stream_index) AS _stream", f"size({streams}) AS n_streams"
+        )
         .withColumns(
             {
                 "duration": as_spelled_number(member("_header", "$.format.duration")),

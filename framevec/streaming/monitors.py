@@ -44,7 +44,9 @@ def follow_progress(
     def apply_batch(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(INGEST_PROGRESS, changed, ["interval_start", "phase"])
 
-    return run_stream(progress, database, "progress", apply_batch, output_mode="update", every=every)
+    return run_stream(
+        progress, database, "progress", apply_batch, output_mode="update", every=every
+    )
 
 
 def flag_stalled(

@@ -74,7 +74,9 @@ def embed_live_frames(
     """
     encoder.check_features([POOLED.name])
     database.create(LIVE_VECTORS, UNENCODABLE_FRAMES)
-    usable = frames.where(F.col("ts").isNotNull() & is_intact() & (F.least("height", "width") >= min_side))
+    usable = frames.where(
+        F.col("ts").isNotNull() & is_intact() & (F.least("height", "width") >= min_side)
+    )
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         earlier = transaction.paths(LIVE_VECTORS.name)
@@ -82,7 +84,9 @@ def embed_live_frames(
         if earlier:
             touched = Lookup(batch.select(_SLOT_KEY).distinct())
             stored = transaction.read(LIVE_VECTORS.name)
-            stored = touched.prefilter(stored.select(*_SLOT_KEY, F.struct(*_FRAME_ORDER).alias("stored")))
+            stored = touched.prefilter(
+                stored.select(*_SLOT_KEY, F.struct(*_FRAME_ORDER).alias("stored"))
+            )
             is_later = F.col("stored").isNull() | (F.struct(*_FRAME_ORDER) > F.col("stored"))
             winners = winners.join(stored, _SLOT_KEY, "left").where(is_later).drop("stored")
         rows = encode_frames(winners, encoder, [POOLED.name]).select(

@@ -23,7 +23,9 @@ from framevec.sinks.database import Database, Transaction
 from framevec.streaming.runner import run_stream
 
 
-def ingest_videos(files: DataFrame, ingestion: Ingestion, every: str | None = None) -> StreamingQuery:
+def ingest_videos(
+    files: DataFrame, ingestion: Ingestion, every: str | None = None
+) -> StreamingQuery:
     """Ingest videos as they land. Features and the records of failed videos commit per batch."""
     ingestion.create_tables()
     run_id = new_run_id(ingestion.database.snapshot())

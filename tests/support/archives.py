@@ -91,7 +91,9 @@ def source_frames() -> list[dict]:
         for frame_no, (time, shown_for) in enumerate(frames):
             height, width = [(4, 6), (3, 3), (1, 5), (10, 45), (4, 4), (6, 8)][len(rows) % 6]
             row = dict(video_path=path, frame_no=frame_no, ts=time, shown_for=shown_for)
-            rows.append(row | dict(height=height, width=width, pixels=picture(len(rows), height, width)))
+            rows.append(
+                row | dict(height=height, width=width, pixels=picture(len(rows), height, width))
+            )
     damage = [{"pixels": None}, {"pixels": b"ab"}, {"height": None}, {"height": 0, "pixels": b""}]
     for row, change in zip(rows[3::7], [*damage, {"height": -1, "width": -1, "pixels": b"abc"}]):
         row.update(change)
@@ -109,7 +111,9 @@ def load_requests() -> list[dict]:
             video_path=path,
             start_time=choose([None, None, -2, 0, 0.3, 1, 1, 2.5, 63.5]),
             end_time=choose([None, None, -1, 1, 2.9, 4, 130, 1e300]),
-            fps=choose([None, None, 0.3, 1, 1, 2.5, 3, 10, 29.97, 0, -1] if path != "a/gap.mp4" else [1]),
+            fps=choose(
+                [None, None, 0.3, 1, 1, 2.5, 3, 10, 29.97, 0, -1] if path != "a/gap.mp4" else [1]
+            ),
             max_frames=choose([None, None, None, 1, 2, 4, 23, 0]),
             short_side=choose([None, None, None, 1, 3, 7, 7, 0]),
             size_divisible=choose([None, None, None, 1, 2, 2, 14, -1]),
@@ -130,7 +134,9 @@ def feature_messages() -> list[dict]:
     def frames(*seeds: int) -> dict:
         return {"frame_embeddings": [vector(seed) for seed in seeds]}
 
-    spoilt = [None, vector(1, 31), *([value, *vector(1, 31)] for value in (None, math.nan, -math.inf))]
+    spoilt = [
+        None, vector(1, 31), *([value, *vector(1, 31)] for value in (None, math.nan, -math.inf))
+    ]
     extremes = [1.00390625, 1.01171875, 65519.0, 65520.0, 2.0**-25, 3 * 2.0**-25, 1e-40, 3.4e38]
     extremes += [-0.0, 2.0**-134, math.nan, math.inf, None, -65520.0, 2049.0, 2051.0]
     patches = [
@@ -152,7 +158,14 @@ def feature_messages() -> list[dict]:
         ("root.mkv", grid(1)),
     ]
     token = vector(1, 16)
-    states = [[[token] * 3] * 2, [], [[], []], [[token], None], [[token], []], [None, [None, extremes, []]]]
+    states = [
+        [[token] * 3] * 2,
+        [],
+        [[], []],
+        [[token], None],
+        [[token], []],
+        [None, [None, extremes, []]],
+    ]
     messages = [
         *(("video_embedding", *it) for it in patches),
         *(("video_embedding_pooling", *it) for it in pooled),
@@ -169,11 +182,15 @@ def feature_messages() -> list[dict]:
 
 def note(**changes) -> dict:
     """A record that fits the collection of frame notes."""
-    numbers = dict(note_id=1, frame_id=3, rating=-128, plays=2**31 - 1, brightness=0.1, offset_seconds=4)
+    numbers = dict(
+        note_id=1, frame_id=3, rating=-128, plays=2**31 - 1, brightness=0.1, offset_seconds=4
+    )
     texts = dict(video_path="a.mp4", remark='"é"\n', spot="01Ab", sign_bits="00ff10A0")
     lists = dict(marks=[], embeddings=[1, 1e-3, *vector(1, 30)], brain_vector=[1.01171875] * 8)
     objects = dict(extra={"a": [None, 2.5]}, sparse_vector={"10": 1, "9": -0.5})
-    return numbers | texts | lists | objects | dict(reviewed=False, half_vector=[0.1, 7e4] * 4) | changes
+    return numbers | texts | lists | objects | dict(
+        reviewed=False, half_vector=[0.1, 7e4] * 4
+    ) | changes
 
 
 def insert_records() -> list[dict]:
@@ -188,18 +205,28 @@ def insert_records() -> list[dict]:
         "extra": [None, False, "null", [], 0],
         "spot": ["", "abc", "0g", "ab\n", 12],
         "sign_bits": ["00ff10", "00ff10a0ff"],
-        "embeddings": [[1] * 32, [1] * 31, [None] * 32, *([it] + [1.5] * 31 for it in (None, "1", True))],
-        "sparse_vector": [{}, {"-1": 1}, {"1": "1"}, {"1": None}, {"": 1}, {"1\n": 1}, {"007": 2}, []],
+        "embeddings": [
+            [1] * 32, [1] * 31, [None] * 32, *([it] + [1.5] * 31 for it in (None, "1", True))
+        ],
+        "sparse_vector": [
+            {}, {"-1": 1}, {"1": "1"}, {"1": None}, {"": 1}, {"1\n": 1}, {"007": 2}, []
+        ],
     }
     changes = [{name: value} for name, values in variations.items() for value in values]
     texts = [json.dumps(note(note_id=100 + number) | it) for number, it in enumerate(changes)]
     good = json.dumps(note())
-    texts += [None, "", "null", "7", f"[{good}]", good[:-1], good + " x", good + good, good + ', "a": 1']
+    texts += [
+        None, "", "null", "7", f"[{good}]", good[:-1], good + " x", good + good, good + ', "a": 1'
+    ]
     texts += [f" {good}\n", good.replace("plays", "Plays"), good.replace("0.1", "NaN", 1)]
     texts += ['{"note_id": "first of two", ' + json.dumps(note(note_id=2))[1:]]
-    patch = dict(id="ignored", video_path="a.mp4", frame_id=0, row_idx=0, col_idx=0, embeddings=vector(1))
+    patch = dict(
+        id="ignored", video_path="a.mp4", frame_id=0, row_idx=0, col_idx=0, embeddings=vector(1)
+    )
     names = ["video_embedding_collection"] * 2 + ["Video_Embedding_Collection", None]
-    records = [("frame_note_collection", it) for it in texts] + [(it, json.dumps(patch)) for it in names]
+    records = [("frame_note_collection", it) for it in texts] + [
+        (it, json.dumps(patch)) for it in names
+    ]
     return [
         dict(record_id=number, collection_name=name, record_json=text)
         for number, (name, text) in enumerate(records)
@@ -210,25 +237,30 @@ def _stored(places: list[tuple], columns: tuple[str, ...]) -> list[dict]:
     """Rows for the places in order, among them equal vectors, multiples and zeros."""
     special = {0: vector(0), 1: [2 * value for value in vector(0)], 2: [0.0] * 32}
     return [
-        dict(zip(columns, (*place, special.get(number % 11, vector(number))))) | {"id": number * 3 - 20}
+        dict(zip(columns, (*place, special.get(number % 11, vector(number)))), id=number * 3 - 20)
         for number, place in enumerate(places)
     ]
 
 
 _STORED_PATHS = ["a/plain.mp4", "a/PLAIN.MP4", "root.mkv", "a/thin.mp4", "a/no frames.mp4"]
-_STORED_PATHS += ["bad/cut frame.mp4", "removed.mp4", *(f"more/{letter}.mp4" for letter in "abcdé🎥～")]
+_STORED_PATHS += [
+    "bad/cut frame.mp4", "removed.mp4", *(f"more/{letter}.mp4" for letter in "abcdé🎥～")
+]
 
 
 def stored_patches() -> list[dict]:
     places = list(product(_STORED_PATHS, range(3), range(3), range(3)))
-    places = [it for number, it in enumerate(places) if number % 31 != 4] + places[:40] + places[:1] * 30
+    reruns = places[:40] + places[:1] * 30
+    places = [it for number, it in enumerate(places) if number % 31 != 4] + reruns
     places += [("holes.mp4", frame_id, 0, 0) for frame_id in (2, 3, 7, 32767)]
     return _stored(places, ("video_path", "frame_id", "row_idx", "col_idx", "embeddings"))
 
 
 def stored_frames() -> list[dict]:
     places = [*product(_STORED_PATHS, (0, 1, 3, 9)), *product(["a/long.avi"], [*range(140), 32767])]
-    return _stored(places + places[:6] + places[:1] * 20, ("video_path", "frame_id", "frame_embeddings"))
+    return _stored(
+        places + places[:6] + places[:1] * 20, ("video_path", "frame_id", "frame_embeddings")
+    )
 
 
 def run_events() -> list[dict]:
@@ -244,12 +276,19 @@ def run_events() -> list[dict]:
         [("error", 1300), ("start", 1290)],
     ]
     choose, rows = random.Random(3).choice, []
-    for run_id, phase, path in product(["run-1", "run-10", "run-9", "zz"], range(3), [*_STORED_PATHS, None]):
-        story = choose([*stories, [], [], []]) if path else [("found", 0), ("found", 1), ("model_error", 2)]
+    for run_id, phase, path in product(
+        ["run-1", "run-10", "run-9", "zz"], range(3), [*_STORED_PATHS, None]
+    ):
+        about_the_run = [("found", 0), ("found", 1), ("model_error", 2)]
+        story = choose([*stories, [], [], []]) if path else about_the_run
         for kind, seconds in story:
-            line = dict(event_id=len(rows), run_id=run_id, phase=phase, video_path=path, event_kind=kind)
+            line = dict(
+                event_id=len(rows), run_id=run_id, phase=phase, video_path=path, event_kind=kind
+            )
             values = dict(n_items=choose([None, 0, 3, 4]), detail=choose([None, "first", "second"]))
-            rows.append(line | values | dict(logged_at=moment(seconds), device=choose([None, "g0", "g1"])))
+            rows.append(
+                line | values | dict(logged_at=moment(seconds), device=choose([None, "g0", "g1"]))
+            )
     rows.append(dict(event_id=-1, run_id="idle", phase=0, event_kind="start", logged_at=moment(0)))
     return rows + rows[::4]
 
@@ -257,7 +296,9 @@ def run_events() -> list[dict]:
 def search_requests() -> list[dict]:
     vectors = [vector(0), vector(0), vector(500), vector(5), None, vector(1, 31), [0.0] * 32]
     vectors += [[value, *vector(1, 31)] for value in (None, math.nan, 3e38)]
-    pictures = [(4, 6, picture(1001)), (1, 9, picture(1, 1, 9)), (4, 6, b"short"), (2, 2, picture(3, 2, 2))]
+    pictures = [
+        (4, 6, picture(1001)), (1, 9, picture(1, 1, 9)), (4, 6, b"short"), (2, 2, picture(3, 2, 2))
+    ]
     searches = product(vectors, [None, "", "a/", "a/P", "_", "nowhere"])
     return [
         dict(search_id=number, query_vector=query, path_prefix=prefix)
@@ -268,7 +309,11 @@ def search_requests() -> list[dict]:
 
 def video_labels() -> list[dict]:
     return [
-        dict(video_path=path, category=["day", "night", "day", None][number % 4], held_out=number % 5 == 0)
+        dict(
+            video_path=path,
+            category=["day", "night", "day", None][number % 4],
+            held_out=number % 5 == 0,
+        )
         for number, path in enumerate([*_STORED_PATHS[:-1], "not stored.mp4"])
     ]
 

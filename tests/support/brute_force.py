@@ -1,4 +1,4 @@
-"""What the ready-made jobs must return, computed with plain loops and none of the library's code."""
+"""What the ready-made jobs must return, computed with plain loops and no library code."""
 
 from __future__ import annotations
 
@@ -107,7 +107,7 @@ def read_video(data: bytes | None) -> Record | None:
 
 
 def as_picture(pixels: bytes | None, height: int | None, width: int | None) -> np.ndarray | None:
-    if None in (pixels, height, width) or min(height, width) < 1 or len(pixels) != height * width * 3:
+    if None in (pixels, height, width) or height < 1 or not 0 < len(pixels) == height * width * 3:
         return None
     return np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
 
@@ -140,7 +140,9 @@ def resized(picture: np.ndarray, height: int, width: int) -> np.ndarray:
 
 def square(picture: np.ndarray) -> np.ndarray:
     side = min(picture.shape[:2])
-    picks = [[(length - side) // 2 + at * side // 4 for at in range(4)] for length in picture.shape[:2]]
+    picks = [
+        [(length - side) // 2 + at * side // 4 for at in range(4)] for length in picture.shape[:2]
+    ]
     return picture[np.ix_(*picks)]
 
 
@@ -176,7 +178,8 @@ def value_fits(value, field: dict) -> bool:
         case "FLOAT" | "DOUBLE":
             return is_number(value)
         case "STRING" | "VARCHAR":
-            return isinstance(value, str) and len(value.encode()) <= field.get("max_length", math.inf)
+            limit = field.get("max_length", math.inf)
+            return isinstance(value, str) and len(value.encode()) <= limit
         case "ARRAY":
             element = {"dtype": field["element_type"]}
             return isinstance(value, list) and all(value_fits(it, element) for it in value)
@@ -204,10 +207,14 @@ class BruteForce:
         return [Record(**row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
     def distinct(self, name: str, *key: str) -> list[Record]:
-        return list({tuple(getattr(it, part) for part in key): it for it in self.table(name)}.values())
+        return list(
+            {tuple(getattr(it, part) for part in key): it for it in self.table(name)}.values()
+        )
 
     def config(self, name: str) -> dict:
-        return next(json.loads(it.config_text) for it in self.table("job_configs") if it.config_name == name)
+        return next(
+            json.loads(it.config_text) for it in self.table("job_configs") if it.config_name == name
+        )
 
     # Video files
 
@@ -307,16 +314,21 @@ class BruteForce:
         for row in self.video_rows():
             path, video = row.video_path, self.files()[row.video_path]
             if path not in self.playable():
-                yield path, "decode" if video else "read" if row.file_bytes is None else "probe", None, 0
+                stage = "decode" if video else "read" if row.file_bytes is None else "probe"
+                yield path, stage, None, 0
                 continue
             offered = n_samples[path] * (video.height // 2) * (video.width // 2)
             outcome = "write" if n_rows[path] < offered else "done"
-            yield path, "encode" if n_samples[path] and not offered else outcome, n_samples[path], n_rows[path]
+            if n_samples[path] and not offered:
+                outcome = "encode"
+            yield path, outcome, n_samples[path], n_rows[path]
 
     def _after_redoing(self, name: str, feature: str, skipped: set[str]):
         redone = self.playable().keys() - skipped
         yield from ((*row, True) for row in self.ingested(feature) if row[0] in redone)
-        yield from ((*at, it.vector, False) for at, it in self.current(name).items() if at[0] not in redone)
+        yield from (
+            (*at, it.vector, False) for at, it in self.current(name).items() if at[0] not in redone
+        )
 
     def resume_stopped_ingest(self):
         finished = {it.video_path for it in self.ok_attempts(1)}
@@ -324,7 +336,9 @@ class BruteForce:
 
     def refresh_changed_videos(self):
         stale = {path for phase, path, *_ in self.list_pending_videos() if phase == 0}
-        return self._after_redoing("stored_frames", "video_embedding_pooling", self.videos().keys() - stale)
+        return self._after_redoing(
+            "stored_frames", "video_embedding_pooling", self.videos().keys() - stale
+        )
 
     def append_rerun(self):
         places = self.places("stored_frames")
@@ -344,8 +358,12 @@ class BruteForce:
     def estimate_ingest_volume(self):
         for folder, paths in group(self.videos(), top_folder).items():
             known = present(*(self.files()[path] for path in paths))
-            frames = [max(math.floor(it.start + it.duration) - math.floor(it.start), 0) for it in known]
-            rows = sum(count * (it.height // 2) * (it.width // 2) for count, it in zip(frames, known))
+            frames = [
+                max(math.floor(it.start + it.duration) - math.floor(it.start), 0) for it in known
+            ]
+            rows = sum(
+                count * (it.height // 2) * (it.width // 2) for count, it in zip(frames, known)
+            )
             seconds = math.fsum(it.duration for it in known)
             yield folder, len(paths), len(known), seconds, sum(frames), rows, rows * 4608
 
@@ -357,7 +375,9 @@ class BruteForce:
 
     def extract_with_user_encoder(self):
         for path, frame_id, picture in self.samples():
-            colours = [[sum(it[at : at + 4]) / 4 for at in (0, 4, 8)] for it in cells(picture).values()]
+            colours = [
+                [sum(it[at : at + 4]) / 4 for at in (0, 4, 8)] for it in cells(picture).values()
+            ]
             grid = picture.shape[0] // 2, picture.shape[1] // 2
             if colours:
                 yield path, frame_id, "video_embedding", *grid, colours
@@ -386,7 +406,8 @@ class BruteForce:
                 continue
             height, width = new_size(video.height, video.width, *settings)
             changed = (height, width) != (video.height, video.width)
-            yield request.request_id, "ok" if height and width else "zero_size", width, height, changed
+            status = "ok" if height and width else "zero_size"
+            yield request.request_id, status, width, height, changed
 
     def _file_windows(self):
         for request in self.table("load_requests"):
@@ -395,7 +416,9 @@ class BruteForce:
                 start = max(present(video.start, request.start_time))
                 stops = [time + video.duration for time in present(video.start, request.start_time)]
                 stop = min(present(*stops, request.end_time))
-                yield request, video, start, stop, [it for it in video.frames if start <= it[0] < stop]
+                yield request, video, start, stop, [
+                    it for it in video.frames if start <= it[0] < stop
+                ]
 
     def load_requested_clips(self):
         for request, video, start, stop, kept in self._file_windows():
@@ -405,12 +428,18 @@ class BruteForce:
             outputs = at_rate(kept, stop, request.fps) if request.fps else kept
             step = 1 / request.fps if request.fps else (stop - start) / max(len(kept) - 1, 1)
             for number, (_, picture) in enumerate(outputs if all(size) else ()):
-                yield request.request_id, number, start + number * step, *size, planar(resized(picture, *size))
+                yield request.request_id, number, start + number * step, *size, planar(
+                    resized(picture, *size)
+                )
 
     def embed_requested_clips(self):
         for request, _, _, stop, kept in self._file_windows():
             samples = at_rate(kept, stop, 1)
-            vectors = [it for _, picture in samples for it in self.encode(picture, "video_embedding").values()]
+            vectors = [
+                it
+                for _, picture in samples
+                for it in self.encode(picture, "video_embedding").values()
+            ]
             if vectors:
                 yield request.request_id, request.video_path, len(samples), mean(vectors)
 
@@ -418,8 +447,14 @@ class BruteForce:
 
     @cache
     def recordings(self) -> dict[str, list[Record]]:
-        timed = (it for it in self.distinct("source_frames", "video_path", "frame_no") if it.ts is not None)
-        return dict(group(sorted(timed, key=lambda it: (it.ts, it.frame_no)), lambda it: it.video_path))
+        timed = (
+            it
+            for it in self.distinct("source_frames", "video_path", "frame_no")
+            if it.ts is not None
+        )
+        return dict(
+            group(sorted(timed, key=lambda it: (it.ts, it.frame_no)), lambda it: it.video_path)
+        )
 
     def pictures(self):
         for frame in self.distinct("source_frames", "video_path", "frame_no"):
@@ -430,7 +465,8 @@ class BruteForce:
     def _window(self, request: Record) -> list[Record]:
         frames = self.recordings().get(request.video_path, [])
         bounds = default(request.start_time, -math.inf), default(request.end_time, math.inf)
-        return frames[slice(*(bisect_left(frames, bound, key=lambda it: it.ts) for bound in bounds))]
+        low, high = (bisect_left(frames, bound, key=lambda it: it.ts) for bound in bounds)
+        return frames[low:high]
 
     def trim_frames(self):
         for request in self.table("load_requests"):
@@ -445,7 +481,9 @@ class BruteForce:
 
     def cap_frames(self):
         for request in self.table("load_requests"):
-            most, frames = default(request.max_frames, 768), self.recordings().get(request.video_path, [])
+            most, frames = default(request.max_frames, 768), self.recordings().get(
+                request.video_path, []
+            )
             for number, it in enumerate(thinned(frames, most) if most > 0 else ()):
                 yield request.request_id, number, it.video_path, it.frame_no, it.ts
 
@@ -454,7 +492,8 @@ class BruteForce:
             for number, it in enumerate(frames):
                 yield path, number, it.frame_no, it.ts, False, it.pixels
             for step in range(1, -len(frames) % 4 + 1):
-                yield path, number + step, it.frame_no, it.ts + step * default(it.shown_for, 1), True, it.pixels
+                time = it.ts + step * default(it.shown_for, 1)
+                yield path, number + step, it.frame_no, time, True, it.pixels
 
     def select_clip_frames(self):
         for request in self.table("load_requests"):
@@ -465,7 +504,9 @@ class BruteForce:
             if request.fps:
                 shown_until = max(it.ts + default(it.shown_for, 0) for it in entries)
                 stop = min(present(shown_until, request.end_time))
-                entries = [it for _, it in at_rate([(it.ts, it) for it in entries], stop, request.fps)]
+                entries = [
+                    it for _, it in at_rate([(it.ts, it) for it in entries], stop, request.fps)
+                ]
             outputs = [(it.frame_no, False) for it in thinned(entries, most)]
             while len(outputs) % factor:
                 outputs.append((outputs[-1][0], True))
@@ -500,9 +541,13 @@ class BruteForce:
     def stream_embed_live_frames(self):
         usable = {key: picture for key, picture in self.pictures() if min(picture.shape[:2]) > 1}
         for path, frames in self.recordings().items():
-            last = {math.floor(it.ts): it.frame_no for it in frames if (path, it.frame_no) in usable}
+            last = {
+                math.floor(it.ts): it.frame_no for it in frames if (path, it.frame_no) in usable
+            }
             for slot, frame_no in last.items():
-                yield path, slot, frame_no, self.encode(usable[path, frame_no], "video_embedding_pooling")[()]
+                yield path, slot, frame_no, self.encode(
+                    usable[path, frame_no], "video_embedding_pooling"
+                )[()]
 
     # Messages and records
 
@@ -525,7 +570,8 @@ class BruteForce:
             sides = value["grid_rows"], value["grid_cols"]
             if not 0 <= default(value["frame_id"], -1) <= 32767:
                 return "bad_frame", []
-            if not all(1 <= (side or 0) <= 32767 for side in sides) or len(listed) != math.prod(sides):
+            sides_fit = all(1 <= (side or 0) <= 32767 for side in sides)
+            if not sides_fit or len(listed) != math.prod(sides):
                 return "bad_grid", []
             rows = [(value["frame_id"], *divmod(at, sides[1]), it) for at, it in enumerate(listed)]
         elif len(listed) > 32768:
@@ -537,11 +583,14 @@ class BruteForce:
         else:
             rows = list(enumerate(listed))
         dim = 16 if message.feature_name == "token_embedding" else 32
-        return ("written", rows) if all(is_vector(row[-1], dim) for row in rows) else ("bad_vector", [])
+        is_sound = all(is_vector(row[-1], dim) for row in rows)
+        return ("written", rows) if is_sound else ("bad_vector", [])
 
     def _message_rows(self, feature: str):
         for message in self.messages(feature):
-            yield from ((message.message_id, message.video_path, *row) for row in self.unpack(message)[1])
+            yield from (
+                (message.message_id, message.video_path, *row) for row in self.unpack(message)[1]
+            )
 
     def write_patch_messages(self):
         return self._message_rows("video_embedding")
@@ -563,10 +612,13 @@ class BruteForce:
 
     def cast_half_precision(self):
         for message in self.messages("token_embedding"):
-            for frame_id, frame in enumerate((message.feature_value or {}).get("hidden_states") or ()):
+            for frame_id, frame in enumerate(
+                (message.feature_value or {}).get("hidden_states") or ()
+            ):
                 for patch_id, it in enumerate(frame or ()):
                     if it is not None:
-                        yield message.message_id, frame_id, patch_id, as_bfloat16(it), as_float16(it)
+                        narrowed = as_bfloat16(it), as_float16(it)
+                        yield message.message_id, frame_id, patch_id, *narrowed
 
     def upsert_patch_messages(self):
         stored, latest = self.current("stored_patches"), {}
@@ -589,7 +641,9 @@ class BruteForce:
     def create_collections(self):
         plain = {"BOOL": "boolean", "INT8": "tinyint", "INT16": "smallint", "INT32": "int"}
         plain |= {"INT64": "bigint", "FLOAT": "float", "DOUBLE": "double", "STRING": "string"}
-        plain |= {"JSON": "variant", "GEOMETRY": "binary", "SPARSE_FLOAT_VECTOR": "map<bigint,float>"}
+        plain |= {
+            "JSON": "variant", "GEOMETRY": "binary", "SPARSE_FLOAT_VECTOR": "map<bigint,float>"
+        }
 
         def stored_type(field: dict) -> str | None:
             match field:
@@ -610,7 +664,8 @@ class BruteForce:
                     for at, it in enumerate(collection["fields"]):
                         where = row.config_name, number, collection["name"], at
                         flags = it.get("is_primary", False), it.get("auto_id", False), all(types)
-                        yield *where, it["name"], it["dtype"], types[at], it.get("dim"), it.get("max_length"), *flags
+                        sizes = it.get("dim"), it.get("max_length")
+                        yield *where, it["name"], it["dtype"], types[at], *sizes, *flags
 
     def conform_records(self):
         declared = self.config("imports")["phases"][0]["db"]["collections"]
@@ -627,7 +682,9 @@ class BruteForce:
             elif misfits := [it["name"] for it in own if not value_fits(row.get(it["name"]), it)]:
                 yield record.record_id, "bad_field", misfits[0]
             else:
-                keys = {(record.collection_name, row[it["name"]]) for it in own if it.get("is_primary")}
+                keys = {
+                    (record.collection_name, row[it["name"]]) for it in own if it.get("is_primary")
+                }
                 yield record.record_id, "superseded" if keys & taken else "ok", None
                 taken |= keys
 
@@ -671,14 +728,19 @@ class BruteForce:
         for row in sorted(self.table("stored_patches"), key=lambda it: it.id)[:10]:
             yield "video_embedding", *vars(row).values()
         for it in sorted(self.table("stored_frames"), key=lambda it: it.id)[:10]:
-            yield "video_embedding_pooling", it.id, it.video_path, it.frame_id, None, None, it.frame_embeddings
+            place = it.video_path, it.frame_id, None, None
+            yield "video_embedding_pooling", it.id, *place, it.frame_embeddings
 
     def export_vector_batches(self):
         return (vars(row).values() for row in self.table("stored_patches"))
 
     def read_finished_features(self):
         finished = {it.video_path for it in self.ok_attempts(1)}
-        return ((it.id, *at, it.vector) for at, it in self.current("stored_patches").items() if at[0] in finished)
+        return (
+            (it.id, *at, it.vector)
+            for at, it in self.current("stored_patches").items()
+            if at[0] in finished
+        )
 
     def stream_pool_patches(self):
         for frame, rows in self._by_prefix("stored_patches", 2).items():
@@ -701,7 +763,9 @@ class BruteForce:
     def merge_patch_blocks(self):
         patches = self.current("stored_patches").values()
         blocks = group(patches, lambda it: (*it.place[:2], it.place[2] // 2, it.place[3] // 2))
-        return ((*block, len(rows), mean([it.vector for it in rows])) for block, rows in blocks.items())
+        return (
+            (*block, len(rows), mean([it.vector for it in rows])) for block, rows in blocks.items()
+        )
 
     def fetch_clip_features(self):
         videos = self._by_prefix("stored_frames", 1)
@@ -716,14 +780,18 @@ class BruteForce:
             yield rows[-1].id, *place, rows[-1].vector, len(rows) - 1
 
     def purge_removed_videos(self):
-        for collection, name in ((PATCH_COLLECTION, "stored_patches"), (POOLED_COLLECTION, "stored_frames")):
+        for collection, name in (
+            (PATCH_COLLECTION, "stored_patches"), (POOLED_COLLECTION, "stored_frames")
+        ):
             for path, count in Counter(it.video_path for it in self.table(name)).items():
                 yield collection, path, count, count if path in self.files() else 0
 
     def backfill_pooled_features(self):
         stored = self.current("stored_frames")
         yield from ((*at, it.vector, False) for at, it in stored.items())
-        yield from ((*row[:2], row[3], True) for row in self.mean_pool_patches() if row[:2] not in stored)
+        yield from (
+            (*row[:2], row[3], True) for row in self.mean_pool_patches() if row[:2] not in stored
+        )
 
     def find_missing_patches(self):
         for (path,), rows in self._by_prefix("stored_patches", 1).items():
@@ -748,14 +816,18 @@ class BruteForce:
     # The run log
 
     def events(self) -> list[Record]:
-        return sorted(self.distinct("run_events", "event_id"), key=lambda it: (it.logged_at, it.event_id))
+        return sorted(
+            self.distinct("run_events", "event_id"), key=lambda it: (it.logged_at, it.event_id)
+        )
 
     @cache
     def attempts(self) -> list[Record]:
         """All attempts, in the order of their runs."""
         about_videos = (it for it in self.events() if it.video_path is not None)
         found = []
-        for key, lines in sorted(group(about_videos, lambda it: (it.run_id, it.phase, it.video_path)).items()):
+        for key, lines in sorted(
+            group(about_videos, lambda it: (it.run_id, it.phase, it.video_path)).items()
+        ):
             kinds = group(lines, lambda it: it.event_kind)
             attempt = Record(
                 **dict(zip(("run_id", "phase", "video_path"), key)),
@@ -791,7 +863,9 @@ class BruteForce:
     def ingest_report(self):
         attempts = group(self.attempts(), lambda it: (it.run_id, it.phase))
         for key, lines in group(self.events(), lambda it: (it.run_id, it.phase)).items():
-            kinds, outcomes = group(lines, lambda it: it.event_kind), group(attempts[key], lambda it: it.status)
+            kinds, outcomes = group(lines, lambda it: it.event_kind), group(
+                attempts[key], lambda it: it.status
+            )
             yield (
                 *key,
                 sum(it.n_items or 0 for it in kinds["found"]),
@@ -801,9 +875,15 @@ class BruteForce:
             )
 
     def device_throughput(self):
-        timed = (it for it in self.ok_attempts() if (it.seconds or 0) > 0 and None not in (it.n_frames, it.device))
+        timed = (
+            it
+            for it in self.ok_attempts()
+            if (it.seconds or 0) > 0 and None not in (it.n_frames, it.device)
+        )
         for key, attempts in group(timed, lambda it: (it.phase, it.device)).items():
-            frames, seconds = sum(it.n_frames for it in attempts), sum(it.seconds for it in attempts)
+            frames, seconds = sum(it.n_frames for it in attempts), sum(
+                it.seconds for it in attempts
+            )
             yield *key, len(attempts), frames, seconds, frames / seconds
 
     def repeated_failures(self):
@@ -842,7 +922,9 @@ class BruteForce:
     @staticmethod
     def _top_ten(searches, candidates: dict[tuple, list], one_per_video: bool):
         for search_id, query, prefix in searches:
-            allowed = (it for it in candidates.items() if any(it[1]) and it[0][0].startswith(prefix or ""))
+            allowed = (
+                it for it in candidates.items() if any(it[1]) and it[0][0].startswith(prefix or "")
+            )
             best = {}
             for loss, place in sorted((-cosine(query, vector), place) for place, vector in allowed):
                 best.setdefault(place[0] if one_per_video else place, (*place, -loss))
@@ -859,11 +941,14 @@ class BruteForce:
 
     def search_by_image(self):
         def pooled(picture: np.ndarray | None) -> list[float]:
-            return [] if picture is None else self.encode(picture, "video_embedding_pooling").get((), [])
+            encoded = {} if picture is None else self.encode(picture, "video_embedding_pooling")
+            return encoded.get((), [])
 
         searches = [
             (it.search_id, vector, it.path_prefix)
             for it in self.table("search_requests")
             if any(vector := pooled(as_picture(it.pixels, it.height, it.width)))
         ]
-        return self._top_ten(searches, {(path, at): pooled(it) for path, at, it in self.samples()}, True)
+        return self._top_ten(
+            searches, {(path, at): pooled(it) for path, at, it in self.samples()}, True
+        )

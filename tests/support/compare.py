@@ -30,7 +30,9 @@ def _is_close(left, right, tolerance: float) -> bool:
     return False
 
 
-def assert_rows(actual: DataFrame | list, expected: Iterable[Sequence], tolerance: float = 2e-7) -> None:
+def assert_rows(
+    actual: DataFrame | list, expected: Iterable[Sequence], tolerance: float = 2e-7
+) -> None:
     """Rows are paired up by their columns that are neither floats nor lists."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)

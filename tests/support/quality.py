@@ -9,7 +9,7 @@ from tests.support.brute_force import group
 
 
 def share_of_true_neighbours(hits: list[tuple], queries: dict, candidates: dict, k: int) -> float:
-    """Check (query, rank, candidate, score) rows, and tell how many belong in the true top ``k``."""
+    """Check (query, rank, candidate, score) rows; tell what share belongs in the true top ``k``."""
     keys = [key for key, vector in candidates.items() if np.any(vector)]
     if not keys:
         assert not hits
@@ -26,7 +26,9 @@ def share_of_true_neighbours(hits: list[tuple], queries: dict, candidates: dict,
         assert [hit[1] for hit in found] == list(range(1, len(best) + 1))
         assert len({hit[2] for hit in found} - {name}) == len(best)
         assert found == sorted(found, key=lambda hit: (-hit[3], hit[2]))
-        assert [hit[3] for hit in found] == pytest.approx([scores[positions[hit[2]]] for hit in found])
+        assert [hit[3] for hit in found] == pytest.approx(
+            [scores[positions[hit[2]]] for hit in found]
+        )
         n_good += sum(hit[3] >= best[-1] - 1e-6 for hit in found)
     return n_good / len(hits) if hits else 1.0
 
@@ -39,7 +41,9 @@ def assert_trained_codebooks(encoded: list[tuple], size: int, most_gain: float)
     assert errors == pytest.approx(((vectors - rebuilt) ** 2).sum(axis=1))
     assert 0 <= codes.min() and codes.max() < size
     n_blocks, next_error = codes.shape[1], 0.0
-    for points, words, chosen in zip(np.hsplit(vectors, n_blocks), np.hsplit(rebuilt, n_blocks), codes.T):
+    for points, words, chosen in zip(
+        np.hsplit(vectors, n_blocks), np.hsplit(rebuilt, n_blocks), codes.T
+    ):
 
         def least_distances(centres: list[np.ndarray]) -> np.ndarray:
             return np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)

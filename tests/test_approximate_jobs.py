@@ -1,4 +1,4 @@
-"""The ready-made jobs whose results are estimated or learnt, against the bounds that they promise."""
+"""The ready-made jobs whose results are estimated or learnt, against the bounds they promise."""
 
 from __future__ import annotations
 
@@ -23,7 +23,9 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, archive):
     timed = [it for it in archive.ok_attempts() if it.seconds is not None and it.seconds >= 0]
     phases = group(timed, lambda it: it.phase)
     rows = sorted(rows_of(monitoring.approx_attempt_quantiles(spark, archive.folder)))
-    assert [row[:2] for row in rows] == [(it, percent) for it in sorted(phases) for percent in (50, 90, 99)]
+    assert [row[:2] for row in rows] == [
+        (it, percent) for it in sorted(phases) for percent in (50, 90, 99)
+    ]
     for phase, percent, count, seconds in rows:
         times = sorted(it.seconds for it in phases[phase])
         ranks = range(bisect_left(times, seconds) + 1, bisect_right(times, seconds) + 1)
@@ -46,8 +48,13 @@ def test_distinct_counts_are_within_five_percent(spark, archive):
 def test_the_index_finds_nine_in_ten_true_neighbours(spark, archive):
     rows = rows_of(retrieval.search_frames_indexed(spark, archive.folder))
     queries = {search_id: vector for search_id, vector, _ in archive.vector_searches()}
-    hits = [(search_id, rank, (path, frame_id), score) for search_id, rank, path, frame_id, score in rows]
-    assert share_of_true_neighbours(hits, queries, archive.stored_vectors("stored_frames"), 10) >= 0.9
+    hits = [
+        (search_id, rank, (path, frame_id), score)
+        for search_id, rank, path, frame_id, score in rows
+    ]
+    assert share_of_true_neighbours(
+        hits, queries, archive.stored_vectors("stored_frames"), 10
+    ) >= 0.9
 
 
 def test_related_videos_are_mostly_the_true_ones(spark, archive):
@@ -69,7 +76,9 @@ def test_product_codes_have_converged(spark, archive):
     rows = rows_of(retrieval.train_product_codes(spark, archive.folder))
     assert sorted(row[:4] for row in rows) == sorted(vectors)
     assert all(len(row[4]) == 8 for row in rows)
-    assert_trained_codebooks([(vectors[row[:4]], *row[4:]) for row in rows], size=16, most_gain=0.01)
+    assert_trained_codebooks(
+        [(vectors[row[:4]], *row[4:]) for row in rows], size=16, most_gain=0.01
+    )
 
 
 def test_the_projection_keeps_what_the_principal_components_keep(spark, archive):
@@ -91,18 +100,27 @@ def test_the_classifier_is_no_worse_than_the_simple_rules(spark, archive):
     vectors = video_vectors(archive)
     labels = {it.video_path: it for it in archive.table("video_labels") if it.category is not None}
     rows = rows_of(retrieval.classify_videos(spark, archive.folder))
-    uses = {path: ("test" if labels[path].held_out else "train") if path in labels else "none" for path in vectors}
+    uses = {
+        path: ("test" if labels[path].held_out else "train") if path in labels else "none"
+        for path in vectors
+    }
     assert sorted(row[:2] for row in rows) == sorted(uses.items())
 
     by_use = group(rows, lambda row: row[1])
-    hits = {use: sum(it == labels[path].category for path, _, it in by_use[use]) for use in ("train", "test")}
+    hits = {
+        use: sum(it == labels[path].category for path, _, it in by_use[use])
+        for use in ("train", "test")
+    }
     members = group((row[0] for row in by_use["train"]), lambda path: labels[path].category)
     assert {row[2] for row in rows} <= (set(members) or {None})
     assert hits["train"] >= max(map(len, members.values()), default=0)
     if len(by_use["test"]) >= 200:
-        means = {name: np.mean([vectors[it] for it in paths], axis=0) for name, paths in members.items()}
+        means = {
+            name: np.mean([vectors[it] for it in paths], axis=0) for name, paths in members.items()
+        }
         nearest = Counter(
-            min(means, key=lambda name: np.linalg.norm(means[name] - vectors[path])) == labels[path].category
+            min(means, key=lambda name: np.linalg.norm(means[name] - vectors[path]))
+            == labels[path].category
             for path, _, _ in by_use["test"]
         )
         assert hits["test"] >= nearest[True]

@@ -93,7 +93,9 @@ def test_job_returns_the_expected_rows(run_job, archive, job):
 
 @pytest.mark.parametrize("job", WITH_NEW_IDS)
 def test_job_stores_the_expected_rows_under_unique_ids(spark, archive, job):
-    assert_rows(without_ids(job(spark, archive.folder)), getattr(archive, job.__name__)(), tolerance=0)
+    assert_rows(
+        without_ids(job(spark, archive.folder)), getattr(archive, job.__name__)(), tolerance=0
+    )
 
 
 def test_both_features_go_to_their_own_collections(spark, archive):

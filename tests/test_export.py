@@ -60,7 +60,9 @@ def count_files(folder: Path, pattern: str) -> int:
 
 def test_retried_batches_leave_each_row_once_and_one_receipt_each(database, tmp_path):
     add_rows(database, 100, files=4)
-    export_collection(database, COLLECTION, unreliable_target(tmp_path, 2, batch_size=30, writers=2))
+    export_collection(
+        database, COLLECTION, unreliable_target(tmp_path, 2, batch_size=30, writers=2)
+    )
     assert_delivered(database, tmp_path)
     assert_rows(database.read(EXPORT_RECEIPTS.name).select("n_rows"), zip([30, 30, 20, 20]))
     assert count_files(tmp_path, "opened-*") == count_files(tmp_path, "closed-*") == 1 + 2

@@ -32,7 +32,9 @@ def test_trim_windows(spark):
     }
     window = trim_window(F.col("start"), F.lit(10.0), F.col("low"), F.col("high"))
     found = frame(spark, cases, "start", "low", "high")
-    assert rows_of(found.select(window.start, window.duration, window.playable)) == [*cases.values()]
+    assert rows_of(
+        found.select(window.start, window.duration, window.playable)
+    ) == [*cases.values()]
 
 
 def test_target_sizes_equal_python_s_arithmetic(spark):
@@ -64,7 +66,9 @@ def test_a_slot_ends_at_exactly_the_first_time_of_the_next(spark):
 def test_half_precision_is_right_around_every_tie(spark):
     upper_bits = np.arange(0, 1 << 32, 1 << 12, dtype=np.int64)[::37]
     values = (upper_bits[:, None] + [-1, 0, 1]).astype(np.uint32).view(np.float32)
-    vectors = spark.createDataFrame(pa.table({"it": pa.array(list(values), pa.list_(pa.float32()))}))
+    vectors = spark.createDataFrame(
+        pa.table({"it": pa.array(list(values), pa.list_(pa.float32()))})
+    )
     found = vectors.select(narrow_vector("it", FLOAT16), narrow_vector("it", BFLOAT16))
     half, brain = np.array(rows_of(found)).transpose(1, 0, 2)
     with np.errstate(over="ignore", invalid="ignore"):
@@ -73,7 +77,9 @@ def test_half_precision_is_right_around_every_tie(spark):
 
 
 # The broken documents are made up for the test.
-@pytest.mark.parametrize("text", ["1 2", '{"a":1}}', '1,"value":2', '1,"b":2}', "", "{'a':1}", None])
+@pytest.mark.parametrize(
+    "text", ["1 2", '{"a":1}}', '1,"value":2', '1,"b":2}', "", "{'a':1}", None]
+)
 def test_text_that_is_not_exactly_one_json_value_is_not_parsed(spark, text):
     parsed = J.parse_document(F.lit(text).cast("string"))
     assert spark.range(1).select(parsed.isNull()).first()[0]

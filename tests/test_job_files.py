@@ -28,7 +28,9 @@ def job_file(folder: Path, **db) -> list[str]:
     files = {"_new/a.MP4": video([0, 1], 2), "b.mkv": b"junk", "notes.txt": b""}
     fields = [{"name": name, **field.attributes} for name, field in COLOURS.fields.items()]
     phase = {
-        "model": {"name": "colour", "path": "unused", "source": "folder", "features": [POOLED.name]},
+        "model": {
+            "name": "colour", "path": "unused", "source": "folder", "features": [POOLED.name]
+        },
         "db": {"name": "main", "collections": [{"name": COLOURS.name, "fields": fields}], **db},
     }
     job = {"video_input": {"path": write_files(folder / "videos", files)}, "phases": [phase]}
@@ -102,7 +104,8 @@ def test_the_example_job_file_is_sound():
     encoders = [EncoderCatalog().get(it.model_name, **it.model_options) for it in phases]
     assert list(map(type, encoders)) == [NavitEncoder, ClipEncoder]
     assert [it.trust_remote_code for it in encoders] == [True, False]
-    assert phases[0].export is None and (phases[1].export.writers, phases[1].export.batch_size) == (4, 500)
+    assert phases[0].export is None
+    assert (phases[1].export.writers, phases[1].export.batch_size) == (4, 500)
 
 
 def test_the_example_in_the_readme_works(spark, tmp_path):
@@ -118,7 +121,7 @@ def test_exactly_the_sound_collections_are_created(spark, sample_dir, tmp_path):
     for _ in range(2):
         create_declared(configs, str(tmp_path))
     partly_faulty = Database(spark, str(tmp_path / "trial_e")).snapshot()
-    assert partly_faulty.table_names == ["video_embedding_collection"] and partly_faulty.version == 1
+    assert (partly_faulty.table_names, partly_faulty.version) == (["video_embedding_collection"], 1)
     notes = Database(spark, str(tmp_path / "imports")).read("frame_note_collection")
     assert notes.isEmpty() and len({column.metadata["dtype"] for column in notes.schema}) == 17
 

@@ -28,7 +28,9 @@ from tests.support.plans import plan_of
         (writing.cast_half_precision, "frame_embeddings", 1),
     ],
 )
-def test_jobs_read_only_their_columns_and_shuffle_little(spark, sample_dir, job, unread, n_shuffles):
+def test_jobs_read_only_their_columns_and_shuffle_little(
+    spark, sample_dir, job, unread, n_shuffles
+):
     plan = plan_of(job(spark, str(sample_dir)))
     assert not any(unread in schema for schema in re.findall("ReadSchema: (.*)", plan))
     assert plan.count(") Exchange") <= n_shuffles and "Python" not in plan and "Arrow" not in plan

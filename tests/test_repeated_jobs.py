@@ -31,7 +31,11 @@ def test_writing_a_queue_again_adds_only_its_new_messages(tables, awkward, datab
     write_messages(database, messages.where("message_id % 2 = 0"), collections)
     write_messages(database, messages, collections)
     assert write_messages(database, messages, collections).isEmpty()
-    jobs = awkward.write_patch_messages, awkward.write_pooled_messages, awkward.explode_token_messages
+    jobs = [
+        awkward.write_patch_messages,
+        awkward.write_pooled_messages,
+        awkward.explode_token_messages,
+    ]
     for collection, expected in zip(collections, jobs):
         assert_rows(without_ids(database.read(collection.name)), expected())
     quarantined = database.read(QUARANTINED_MESSAGES.name).drop("status")

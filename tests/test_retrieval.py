@@ -52,7 +52,9 @@ def test_most_true_neighbours_are_found_whatever_the_shape(spark, shape):
 
 @pytest.mark.parametrize("count", [1, 2, 6])
 def test_with_few_rows_all_others_are_neighbours(spark, count):
-    rows, vectors = as_rows(spark, np.array([[1, 0], [-1, 0], [0, 1], [0, -1], [2, 0], [1, 1]])[:count])
+    rows, vectors = as_rows(
+        spark, np.array([[1, 0], [-1, 0], [0, 1], [0, -1], [2, 0], [1, 1]])[:count]
+    )
     hits = rows_of(nearest_others(rows, "video_path", "vector", k=5))
     assert share_of_true_neighbours(hits, vectors, vectors, 5) == 1
 
@@ -72,7 +74,9 @@ def test_a_saved_index_serves_searches_unlike_any_stored_vector(spark, database,
 
 
 @pytest.mark.parametrize("n_distinct", [1, 5, 16, 40])
-def test_rare_vectors_that_the_sample_misses_still_get_centres(spark, database, monkeypatch, n_distinct):
+def test_rare_vectors_that_the_sample_misses_still_get_centres(
+    spark, database, monkeypatch, n_distinct
+):
     monkeypatch.setattr(codebooks, "SAMPLE_PER_CODEWORD", 4)
     points = np.zeros((2000, 4))
     points[1:n_distinct] = draw("shapeless", n_distinct - 1, 4)
@@ -108,8 +112,12 @@ class TestClassifier:
         categories, held_out = np.arange(1200) % 3, np.arange(1200) >= 900
         points = draw("shapeless", 1200, 3) * [0.3, 0.3, 8] + np.eye(3)[categories]
         rows, _ = as_rows(spark, points)
-        predicted = rows_of(learning.classify(database, rows, self.labels(spark, categories, held_out), "vector"))
-        hits = [int(it) == categories[int(path[:5])] for path, use, it in predicted if use == "test"]
+        predicted = rows_of(
+            learning.classify(database, rows, self.labels(spark, categories, held_out), "vector")
+        )
+        hits = [
+            int(it) == categories[int(path[:5])] for path, use, it in predicted if use == "test"
+        ]
         means = np.array([points[:900][categories[:900] == it].mean(axis=0) for it in range(3)])
         nearest = np.linalg.norm(points[900:, None] - means, axis=2).argmin(axis=1)
         assert np.mean(hits) > max(0.85, np.mean(nearest == categories[900:]))
@@ -124,7 +132,9 @@ class TestClassifier:
     def test_without_any_signal_it_names_the_commonest_category(self, spark, database):
         rows, _ = as_rows(spark, np.ones((9, 3)))
         labels = self.labels(spark, ["a", "b", "b"] * 3, [False] * 9)
-        assert {row[2] for row in rows_of(learning.classify(database, rows, labels, "vector"))} == {"b"}
+        assert {
+            row[2] for row in rows_of(learning.classify(database, rows, labels, "vector"))
+        } == {"b"}
 
     def test_without_training_videos_it_names_none(self, spark, database):
         rows, _ = as_rows(spark, np.ones((2, 3)))

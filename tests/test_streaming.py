@@ -39,7 +39,9 @@ class Feed:
 def run_roughly(spark, awkward, database, tmp_path, monkeypatch):
     def run(job, table: str):
         feed, commit = Feed(awkward, tmp_path / "feed", table), Transaction.commit
-        monkeypatch.setattr(Archive, "stream", lambda _, it: stream_table(spark, feed.folder, it, 1))
+        monkeypatch.setattr(
+            Archive, "stream", lambda _, it: stream_table(spark, feed.folder, it, 1)
+        )
         monkeypatch.setattr(Archive, "new_database", lambda *_: database)
         monkeypatch.setattr("framevec.streaming.runner.BATCHES_PER_MERGE", 2)
         monkeypatch.setattr("framevec.sinks.database.PATHS_WORTH_PRUNING", 0)
