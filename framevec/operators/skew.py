@@ -75,9 +75,7 @@ def salted_join(
         joined = side.join(salts, same_key, "left")
         return joined.select(side["*"], F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
-    scalars = (
-        it.name for it in rows.schema if isinstance(it.dataType, (*_FIXED_WIDTH, StringType))
-    )
+    scalars = [it.name for it in rows.schema if isinstance(it.dataType, _FIXED_WIDTH + _ORDERED)]
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
     copied = with_salts(facts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
@@ -87,8 +85,7 @@ class Lookup:
     """Scalar facts with one row per key, computed once and measured, for joining onto big tables.
 
     Small facts are broadcast, so the big table is not shuffled at all. Otherwise the join is
-    salted. ``on`` defaults to all columns. Further ``measures`` of the facts end up in
-    ``measured``.
+    salted. ``on`` defaults to all columns. Any ``measures`` end up in ``measured``.
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str] | None = None, **measures: Column):

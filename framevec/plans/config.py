@@ -63,6 +63,7 @@ class JobConfig:
     """A job file. Unknown features, sink types or dtypes and undeclared collections are refused."""
 
     input_path: str
+    skip_unreadable: bool
     decoder: Decoder
     sampling: Sampling
     phases: tuple[Phase, ...]
@@ -73,6 +74,7 @@ class JobConfig:
             source = job["video_input"]
             return cls(
                 input_path=source["path"],
+                skip_unreadable=source.get("skip_unreadable", False),
                 decoder=decoder_named(source.get("decoder", "auto")),
                 sampling=Sampling(**source.get("sampling", {})),
                 phases=tuple(Phase.from_mapping(phase, job) for phase in job["phases"]),

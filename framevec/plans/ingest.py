@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ WAVE_BYTES = 1 << 40
 MODES = ("append", "resume", "refresh")
 
 
+class KeyRange(NamedTuple):
+    column: str
+    first: int
+    stop: int
+
+
 @dataclass(frozen=True)
 class IngestRun:
     """A finished run: its name, and the range of keys that it used in each collection."""
@@ -37,12 +44,12 @@ class IngestRun:
     database: Database
     run_id: str
     phase: int
-    keys: dict[str, tuple[str, range]]
+    keys: dict[str, KeyRange]
 
     def wrote(self, collection: str) -> Column:
         """Whether this run wrote a row of ``collection``."""
-        key, used = self.keys[collection]
-        return F.col(key).between(used.start, used.stop - 1)
+        column, first, stop = self.keys[collection]
+        return F.col(column).between(first, stop - 1)
 
     def rows(self, collection: str) -> DataFrame:
         return self.database.read(collection).where(self.wrote(collection))
@@ -136,18 +143,24 @@ class Ingestion:
         self.create_tables()
         run_id = run_id or ledger.new_run_id(self.database.snapshot())
         videos = self._mark_pending(videos, mode)
-        sizes = videos.selectExpr("count(*)", "sum(double(size_bytes)) FILTER (WHERE is_pending)")
-        n_found, n_bytes = sizes.first()
-        waves = _waves(videos.where("is_pending"), n_bytes or 0)
-        tasks = _task_count(videos.sparkSession, (n_bytes or 0) / len(waves))
-        first_keys = None
-        for wave in waves:
+        pending_bytes = "zeroifnull(sum(double(size_bytes)) FILTER (WHERE is_pending))"
+        n_found, n_bytes = videos.selectExpr("count(*)", pending_bytes).first()
+        waves = _waves(videos.where("is_pending"), n_bytes)
+        tasks = _task_count(videos.sparkSession, n_bytes / len(waves))
+        for number, wave in enumerate(waves):
             with self.database.transaction() as transaction:
-                first_keys = first_keys or [transaction.next_key(it) for it in self.collections]
-                self.write(transaction, wave, run_id, mode != "append", n_found, tasks)
-            n_found = None
+                if number == 0:
+                    first_keys = [transaction.next_key(it) for it in self.collections]
+                self.write(
+                    transaction,
+                    wave,
+                    run_id,
+                    replace=mode != "append",
+                    n_found=n_found if number == 0 else None,
+                    tasks=tasks,
+                )
         keys = {
-            it.name: (it.auto_key, range(first, transaction.next_key(it)))
+            it.name: KeyRange(it.auto_key, first, transaction.next_key(it))
             for it, first in zip(self.collections, first_keys)
         }
         return IngestRun(self.database, run_id, self.phase, keys)
@@ -160,11 +173,15 @@ class Ingestion:
         transaction: Transaction,
         videos: DataFrame,
         run_id: str,
+        *,
         replace: bool = False,
         n_found: int | None = None,
         tasks: int | None = None,
     ) -> None:
-        """Add the features and records of ``videos`` to an open transaction."""
+        """Add the features and records of ``videos`` to an open transaction.
+
+        With ``replace``, encoded videos lose their earlier rows. ``n_found`` goes to the run log.
+        """
         names = [collection.name for collection in self.collections]
         earlier = {name: transaction.paths(name) for name in names}
         attempt = {"run_id": F.lit(run_id), "phase": F.lit(self.phase)}

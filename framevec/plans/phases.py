@@ -50,17 +50,20 @@ def run_job(
         for number, phase in enumerate(config.phases)
     ]
     if videos is None:
-        videos = scan_videos(spark, config.input_path)
+        videos = scan_videos(spark, config.input_path, skip_unreadable=config.skip_unreadable)
     for phase, ingestion in zip(config.phases, ingestions):
         ingestion.database.create(*phase.collections)
         ingestion.create_tables()
+        if phase.export:
+            phase.export.ensure(*phase.collections)
     run_id = max((new_run_id(it.database.snapshot()) for it in ingestions), default=None)
     runs = []
     for phase, ingestion in zip(config.phases, ingestions):
         log.info("phase %d: %s into %s", ingestion.phase, phase.model_name, ingestion.database.path)
         runs.append(ingestion.run(videos, mode, run_id))
-        for collection in ingestion.collections if phase.export else ():
-            export_collection(ingestion.database, collection, phase.export)
+        if phase.export:
+            for collection in ingestion.collections:
+                export_collection(ingestion.database, collection, phase.export)
     return runs
 
 

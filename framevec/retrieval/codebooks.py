@@ -38,11 +38,14 @@ MAX_PASSES = 200
 _OUTLIERS = pa.schema({"block": pa.int32(), "score": pa.float64(), "point": VECTOR})
 
 
-def sums_by_label(points: np.ndarray, labels: np.ndarray, n_labels: int):
+def sums_by_label(
+    points: np.ndarray, labels: np.ndarray, n_labels: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The number and the sum of the points with each label."""
-    counts = np.bincount(labels, minlength=n_labels)
-    sums = np.stack([np.bincount(labels, values, n_labels) for values in points.T], axis=1)
-    return counts, sums
+    width = points.shape[1]
+    slots = labels[:, None] * width + np.arange(width)
+    sums = np.bincount(slots.ravel(), points.ravel(), n_labels * width)
+    return np.bincount(labels, minlength=n_labels), sums.reshape(n_labels, width)
 
 
 def _assign(points: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -78,50 +79,64 @@ class TopK:
         found = candidates.select(*self.place)
         schema = extend_schema(found, search_id=pa.int64(), score=pa.float64())
         scanned = candidates if len(page) else candidates.limit(0)
-        hits = map_batches(scanned, partial(self._scan, page, scope, schema), schema)
+        hits = map_batches(scanned, partial(_scan, self, page, scope, schema), schema)
         if self.one_per_video:
             hits = top_ranked(hits, ["search_id", "video_path"], self.place, 1)
         ranked = top_ranked(hits, ["search_id"], self.place, self.k)
         return ranked.select("search_id", "rank", *self.place, "score")
 
-    def _scan(self, page: pa.Table, scope: Scope, schema: pa.Schema, batches: Batches) -> Batches:
-        queries, search_ids = to_matrix(page["query_vector"]), page["search_id"].to_numpy()
-        directions = unit_rows(queries)
-        # Per search, a score that this task has already reached k times.
-        floors = np.full(len(page), -np.inf)
-        for batch in batches:
-            batch = batch.sort_by([(name, "ascending") for name in self.place])
-            vectors = to_matrix(batch[self.column])
-            units = unit_rows(vectors)
-            owners = np.arange(batch.num_rows)
-            if self.one_per_video:
-                owners = batch["video_path"].dictionary_encode().indices.to_numpy()
-            hits = []
-            for searches, rows in scope(batch):
-                starts = np.flatnonzero(np.diff(owners[rows], prepend=-1))
-                for some in np.array_split(
-                    searches, math.ceil(len(searches) / _SEARCHES_PER_PRODUCT)
-                ):
-                    for search, rough in zip(some, directions[some] @ units[rows].T):
-                        best = np.maximum.reduceat(rough, starts) if self.one_per_video else rough
-                        best = best[best >= floors[search]]
-                        if len(best) >= self.k:
-                            floors[search] = np.partition(best, -self.k)[-self.k]
-                        close = rows[rough >= floors[search] - _PRODUCT_ERROR]
-                        if len(close):
-                            scores = cosines(vectors[close], queries[search])
-                            top = self._best_per_owner(scores, owners[close])
-                            hits.append((close[top], scores[top], np.full(len(top), search)))
-            if hits:
-                rows, scores, searches = map(np.concatenate, zip(*hits))
-                yield extend_batch(
-                    batch.take(rows), schema, search_id=search_ids[searches], score=scores
-                )
-
-    def _best_per_owner(self, scores: np.ndarray, owners: np.ndarray) -> np.ndarray:
+
+class _Shortlist:
+    """One search within one task. It remembers a score that ``k`` rows have already reached."""
+
+    def __init__(self, query: np.ndarray, k: int):
+        self.query = query
+        self.k = k
+        self.floor = -np.inf
+
+    def offer(
+        self, rough: np.ndarray, vectors: np.ndarray, owners: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and exact scores of the best rows, at most one per owner.
+
+        The ``rough`` scores of a matrix product can differ in the last bit between equal vectors.
+        They only decide which rows are close enough to the top to be scored exactly.
+        """
+        close = np.flatnonzero(rough >= self.floor - _PRODUCT_ERROR)
+        starts = np.flatnonzero(np.diff(owners[close], prepend=-1))
+        if len(starts) >= self.k:
+            best_per_owner = np.maximum.reduceat(rough[close], starts)
+            self.floor = max(self.floor, np.partition(best_per_owner, -self.k)[-self.k])
+            close = close[rough[close] >= self.floor - _PRODUCT_ERROR]
+        scores = cosines(vectors[close], self.query)
         order = np.argsort(-scores, kind="stable")
-        _, firsts = np.unique(owners[order], return_index=True)
-        return order[np.sort(firsts)[: self.k]]
+        _, firsts = np.unique(owners[close[order]], return_index=True)
+        best = order[np.sort(firsts)[: self.k]]
+        return close[best], scores[best]
+
+
+def _scan(top: TopK, page: pa.Table, scope: Scope, schema: pa.Schema, batches: Batches) -> Batches:
+    queries, search_ids = to_matrix(page["query_vector"]), page["search_id"].to_numpy()
+    directions, shortlists = unit_rows(queries), [_Shortlist(query, top.k) for query in queries]
+
+    def hits_in(batch: pa.RecordBatch):
+        all_vectors, all_owners = to_matrix(batch[top.column]), np.arange(batch.num_rows)
+        if top.one_per_video:
+            all_owners = batch["video_path"].dictionary_encode().indices.to_numpy()
+        for searches, rows in scope(batch):
+            vectors, owners = all_vectors[rows], all_owners[rows]
+            units = unit_rows(vectors)
+            for some in map(list, batched(searches, _SEARCHES_PER_PRODUCT)):
+                for search, rough in zip(some, directions[some] @ units.T):
+                    best, scores = shortlists[search].offer(rough, vectors, owners)
+                    yield rows[best], scores, np.full(len(best), search_ids[search])
+
+    for batch in batches:
+        # In this order, ties go to the earlier row, and the rows of one video lie together.
+        batch = batch.sort_by([(name, "ascending") for name in top.place])
+        if hits := list(hits_in(batch)):
+            rows, scores, ids = map(np.concatenate, zip(*hits))
+            yield extend_batch(batch.take(rows), schema, search_id=ids, score=scores)
 
 
 def by_pages(searches: DataFrame, answer: Callable[[pa.Table], DataFrame]) -> DataFrame:

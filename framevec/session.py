@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
 import weakref
@@ -12,6 +11,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from framevec.errors import ConfigError
@@ -113,12 +113,10 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     if context in _contexts_with_package or not package.is_dir():
         return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
+    # Spark serves the files in this folder to every executor, and removes them when it stops.
+    archive = Path(SparkFiles.getRootDirectory(), f"framevec-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(archive, "x") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = SharedFolder(spark, scratch_folder(spark, "package"))
-    name = f"framevec-{uuid.uuid4().hex}.zip"
-    folder.publish(name, archive.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
+    context.addPyFile(str(archive))
     _contexts_with_package.add(context)

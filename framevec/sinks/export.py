@@ -27,7 +27,14 @@ EXPORT_RECEIPTS = Table(
 )
 FILES_PER_WRITER = 16
 
-_RECEIPT = pa.schema({"batch_id": pa.string(), "n_rows": pa.int32(), "delivered_at": TIMESTAMP})
+_RECEIPT = pa.schema(
+    {
+        "collection": pa.string(),
+        "batch_id": pa.string(),
+        "n_rows": pa.int32(),
+        "delivered_at": TIMESTAMP,
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -46,6 +53,19 @@ class ExportTarget:
         if min(self.batch_size, self.writers, self.attempts) < 1:
             raise ConfigError("batch_size, writers and attempts must be positive")
 
+    @property
+    def connect(self) -> Callable[[], VectorClient]:
+        """A function that opens a client, and that can be sent to the executors."""
+        return partial(client_factory(self.sink_type), dict(self.options))
+
+    def ensure(self, *collections: Collection) -> None:
+        """Create the collections that the store lacks, which also proves that it can be reached."""
+        with closing(self.connect()) as client:
+            for collection in collections:
+                if not collection.primary_key:
+                    raise ConfigError(f"{collection.name!r} needs a primary key to be exported")
+                client.ensure_collection(collection)
+
 
 def _fingerprint(value: Any) -> str:
     return hashlib.blake2b(repr(value).encode(), digest_size=16).hexdigest()
@@ -76,7 +96,7 @@ def _deliver(
                     if attempt == target.attempts:
                         raise
                     time.sleep(target.backoff_seconds * 2 ** (attempt - 1))
-            receipt = [[batch_id], [len(batch)], [time.time_ns() // 1000]]
+            receipt = [[collection.name], [batch_id], [len(batch)], [time.time_ns() // 1000]]
             yield pa.record_batch(receipt, schema=_RECEIPT)
 
 
@@ -96,11 +116,8 @@ def export_collection(database: Database, collection: Collection, target: Export
     therefore costs part of one wave, a stopped export resumes, and a later one sends only new
     files. Deletions are not passed on. A batch that cannot be delivered fails the job.
     """
-    if not collection.primary_key:
-        raise ConfigError(f"{collection.name!r} needs a primary key to be exported")
-    connect = partial(client_factory(target.sink_type), dict(target.options))
-    with closing(connect()) as client:
-        client.ensure_collection(collection)
+    target.ensure(collection)
+    deliver = partial(_deliver, target.connect, target, collection)
     snapshot = database.snapshot()
     destination = (target.sink_type, sorted(target.options.items()), collection.name)
     for path in snapshot.paths(collection.name):
@@ -110,7 +127,6 @@ def export_collection(database: Database, collection: Collection, target: Export
             if snapshot.has_batch(marker):
                 continue
             rows = _for_writers(snapshot.read(collection.name, wave), collection, target.writers)
-            receipts = map_batches(rows, partial(_deliver, connect, target, collection), _RECEIPT)
+            receipts = map_batches(rows, deliver, _RECEIPT)
             with database.transaction(marker) as transaction:
-                named = receipts.withColumn("collection", F.lit(collection.name))
-                transaction.append(EXPORT_RECEIPTS, named)
+                transaction.append(EXPORT_RECEIPTS, receipts)

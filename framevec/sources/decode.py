@@ -34,6 +34,8 @@ from framevec.sources.cuts import (
 from framevec.sources.decoders import AutoDecoder, Decoder
 from framevec.sources.probe import holds_content, probe
 
+_BYTES_KEPT_TOGETHER = 1 << 20
+
 
 def new_cut(**given: Column) -> Column:
     """A cut with the given fields; the others are null."""
@@ -134,9 +136,11 @@ def sample_videos(
     frames = frames.select(
         "video_path", "frame_id", "n_repeats", "height", "width", "pixels", "note"
     )
-    if holds_content(videos):
-        return frames.repartition(tasks, "video_path", F.expr(f"frame_id div {FRAMES_PER_PART}"))
-    return frames
+    if not holds_content(videos):
+        return frames
+    # Small frames travel with their neighbours, while full-size ones are work enough on their own.
+    together = f"least({FRAMES_PER_PART}, 1 + {_BYTES_KEPT_TOGETHER} div length(pixels))"
+    return frames.repartition(tasks, "video_path", F.expr(f"frame_id div {together}"))
 
 
 def unroll(frames: DataFrame) -> DataFrame:

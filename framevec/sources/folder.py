@@ -45,7 +45,7 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return system, f"{base.rstrip('/')}/{path}"
 
 
-def _walk(root: str, starts: list[str], budget: int) -> Iterator[dict]:
+def _walk(root: str, starts: list[str], budget: int, skip_unreadable: bool) -> Iterator[dict]:
     """Yield the files under ``starts``, then the folders still unopened after ``budget`` more."""
     system, base = open_file_system(root)
     base = base.rstrip("/")
@@ -55,7 +55,13 @@ def _walk(root: str, starts: list[str], budget: int) -> Iterator[dict]:
         if not waiting:
             break
         selector = fs.FileSelector(f"{base}/{waiting.popleft()}", allow_not_found=True)
-        for entry in system.get_file_info(selector):
+        try:
+            entries = system.get_file_info(selector)
+        except PermissionError:
+            if skip_unreadable:
+                continue
+            raise
+        for entry in entries:
             path = entry.path[len(base) + 1 :]
             if entry.is_file:
                 yield {"path": path, "size_bytes": entry.size, "modified_at": entry.mtime}
@@ -66,18 +72,19 @@ def _walk(root: str, starts: list[str], budget: int) -> Iterator[dict]:
         yield {"path": path, "is_folder": True}
 
 
-def _list_folders(root: str, budget: int, folders: Batches) -> Batches:
+def _list_folders(root: str, budget: int, skip_unreadable: bool, folders: Batches) -> Batches:
     for batch in folders:
-        for entries in batched(_walk(root, batch["path"].to_pylist(), budget), 10_000):
-            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+        entries = _walk(root, batch["path"].to_pylist(), budget, skip_unreadable)
+        yield from (pa.RecordBatch.from_pylist(some, _ENTRIES) for some in batched(entries, 10_000))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, skip_unreadable: bool = False) -> DataFrame:
     """Every file below ``root``, without reading any. Links to folders are not followed.
 
     Returns ``video_path`` (relative to the root), ``location`` (where to open it), ``size_bytes``
     and ``modified_at``. Each task opens a bounded number of folders and hands back the rest, which
     are dealt out again, so a subtree that holds most files is still listed by many tasks.
+    A folder that may not be opened fails the listing, unless ``skip_unreadable`` is set.
     """
     system, base = open_file_system(root)
     if system.get_file_info(base).type != fs.FileType.Directory:
@@ -88,7 +95,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     budget, listed = min(4 * slots, FOLDERS_PER_TASK), []
     while True:
         entries, found = cut_and_measure(
-            map_batches(folders, partial(_list_folders, root, budget), _ENTRIES),
+            map_batches(folders, partial(_list_folders, root, budget, skip_unreadable), _ENTRIES),
             n_folders=F.count("is_folder"),
         )
         listed.append(entries.where("is_folder IS NULL"))
@@ -106,8 +113,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_videos(
-    spark: SparkSession, root: str, suffixes: Sequence[str] = VIDEO_SUFFIXES
+    spark: SparkSession,
+    root: str,
+    suffixes: Sequence[str] = VIDEO_SUFFIXES,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """The manifest of a folder: :func:`list_files`, kept to names that end in a ``suffix``."""
-    files = list_files(spark, root).withColumn("suffix", matching_suffix("video_path", suffixes))
-    return files.where("suffix IS NOT NULL")
+    suffix = matching_suffix("video_path", suffixes)
+    files = list_files(spark, root, skip_unreadable)
+    return files.withColumn("suffix", suffix).where("suffix IS NOT NULL")

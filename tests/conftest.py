@@ -22,7 +22,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "archive" in metafunc.fixturenames:
-        names = metafunc.config.getoption("archive") or ["sf0.001", "awkward"]
+        usual = getattr(metafunc.module, "ARCHIVES", ["awkward"])
+        names = metafunc.config.getoption("archive") or usual
         metafunc.parametrize("archive", names, indirect=True, scope="session")
 
 

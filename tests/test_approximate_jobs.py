@@ -13,6 +13,8 @@ from tests.support.brute_force import group, top_folder
 from tests.support.compare import rows_of
 from tests.support.quality import assert_trained_codebooks, share_of_true_neighbours
 
+ARCHIVES = ["sf0.01", "awkward"]
+
 
 def video_vectors(archive) -> dict[str, np.ndarray]:
     frames = group(archive.current("stored_frames").values(), lambda row: row.place[0])

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import shutil
 import subprocess
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,14 @@ def test_a_deep_and_lopsided_tree_is_listed_in_several_passes(spark, tmp_path, m
     assert_rows(listed.select("video_path"), zip(paths))
 
 
+def test_a_folder_that_may_not_be_opened_is_skipped_only_on_request(monkeypatch):
+    system = MagicMock(**{"get_file_info.side_effect": PermissionError})
+    monkeypatch.setattr(folder, "open_file_system", lambda root: (system, root))
+    assert not list(folder._walk("/videos", ["locked"], 0, skip_unreadable=True))
+    with pytest.raises(PermissionError):
+        list(folder._walk("/videos", ["locked"], 0, skip_unreadable=False))
+
+
 def test_a_missing_folder_is_refused_and_an_empty_one_is_not(spark, tmp_path):
     assert scan_videos(spark, str(tmp_path)).isEmpty()
     with pytest.raises(ConfigError):

@@ -11,6 +11,7 @@ from framevec.queries import expected_sql, frames, monitoring, retrieval, stored
 from framevec.sources.tables import TABLE_COLUMNS, table_path
 from tests.support.compare import assert_rows
 
+ARCHIVES = ["sf0.001", "awkward"]
 STATED = sorted(
     file.name.removesuffix(".sql")
     for file in resources.files("framevec.queries").iterdir()
