@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from framevec.features import PATCHES, POOLED, Feature
 from framevec.operators import audit, pooling
 from framevec.operators.clips import fetch_features
+from framevec.operators.versions import current_rows
 from framevec.plans import maintenance
 from framevec.queries.archive import PHASES, Archive
 
@@ -91,7 +92,7 @@ def backfill_pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     database = archive.writable_copy(POOLED)
     first_id = maintenance.backfill_pooled(database, archive.stored(PATCHES))
-    rows = pooling.current_rows(database.read(POOLED.collection_name), POOLED.place)
+    rows = current_rows(database.read(POOLED.collection_name), POOLED.place)
     return rows.withColumn("is_new", F.col("id") >= first_id)
 
 
