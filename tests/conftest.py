@@ -32,6 +32,9 @@ def spark():
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        # The tests are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     # Two attempts per task, so that tests can lose one as a cluster would.
     session = build_session("local[*,2]", overrides)
