@@ -8,6 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# With this setting, as in most JSON readers, a member that appears twice has its last value.
+LAST_MEMBER_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _NUMBER_TYPE = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 _DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 

@@ -65,10 +65,11 @@ def salted_join(
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
-    heavy_keys = heavy.collect()
-    if not heavy_keys:
-        return rows.join(facts, on, how)
-    salts = F.broadcast(rows.sparkSession.createDataFrame(heavy_keys, heavy.schema))
+    heavy_keys = heavy.toArrow()
+    if not heavy_keys.num_rows:
+        # Without a hint, Spark may broadcast exploded rows, which it takes to be few.
+        return rows.join(facts.hint("merge"), on, how)
+    salts = F.broadcast(rows.sparkSession.createDataFrame(heavy_keys))
 
     def with_salts(side: DataFrame) -> DataFrame:
         same_key = [side[key].eqNullSafe(salts[key]) for key in on]
@@ -78,7 +79,8 @@ def salted_join(
     scalars = [it.name for it in rows.schema if isinstance(it.dataType, _FIXED_WIDTH + _ORDERED)]
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
     copied = with_salts(facts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    joined = dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 class Lookup:

@@ -22,7 +22,7 @@ from framevec.operators.pixels import FRAME_KEY
 from framevec.operators.skew import Lookup, expand_range, running, salted_join
 from framevec.operators.versions import latest_per_key
 
-POSITIONS_PER_BLOCK = 64
+POSITIONS_PER_BLOCK = 16
 SLOTS_PER_BLOCK = 4096
 
 
@@ -30,6 +30,11 @@ def _timed(frames: DataFrame, *columns: str) -> DataFrame:
     return frames.where("ts IS NOT NULL").select(*FRAME_KEY, *columns).dropDuplicates(FRAME_KEY)
 
 
+def _with_pixels(rows: DataFrame, frames: DataFrame) -> DataFrame:
+    """Fetch each row's picture. The join reuses the shuffle that removes copies of frames."""
+    return rows.join(_timed(frames, "pixels").hint("merge"), FRAME_KEY)
+
+
 def _shown_until() -> Column:
     return F.expr("ts + coalesce(shown_for, 0)")
 
@@ -60,8 +65,7 @@ def _locate_windows(
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered frames, and each non-empty request window as positions ``[low, high)``.
 
-    Windows keep the request's other columns, and get the ``maxima`` over all frames before
-    ``high``.
+    Windows keep the request's other columns, and get the ``maxima`` of the frames before ``high``.
     """
     kept = [name for name in requests.columns if name != "start_time"]
     bounds = "coalesce(start_time, double('-inf')), coalesce(end_time, double('inf'))"
@@ -92,7 +96,7 @@ def trim(frames: DataFrame, requests: DataFrame) -> DataFrame:
         _timed(frames, "ts"), requests.select("request_id", "video_path", "start_time", "end_time")
     )
     blocks = f"sequence(low div {POSITIONS_PER_BLOCK}, (high - 1) div {POSITIONS_PER_BLOCK})"
-    pictures = numbered.join(_timed(frames, "pixels"), FRAME_KEY)
+    pictures = _with_pixels(numbered, frames)
     met = salted_join(
         windows.withColumn("block", F.explode(F.expr(blocks))),
         pictures.withColumn("block", F.expr(f"position div {POSITIONS_PER_BLOCK}")),
@@ -131,7 +135,7 @@ def resample(frames: DataFrame, fps: float = 1.0) -> DataFrame:
         slotted.select("video_path", "slot", "frame_no", "ts", "pixels"),
         key=["video_path", "slot"],
         order=["ts", "frame_no"],
-    ).join(runs, ["video_path", "slot"])
+    ).join(runs.hint("merge"), ["video_path", "slot"])
     outputs = expand_range(shown, "output", F.col("slot"), F.col("until"), ["video_path"])
     frame_id = F.col("output") - F.floor(F.col("origin") * fps)
     return outputs.select(
@@ -153,12 +157,11 @@ def cap(frames: DataFrame, requests: DataFrame) -> DataFrame:
 
     The wanted positions follow from the recording's length, so only they are joined.
     """
-    whole = requests.select("request_id", "video_path", _max_frames()).withColumns(
-        dict.fromkeys(("start_time", "end_time"), F.lit(None).cast("double"))
-    )
-    numbered, windows = _locate_windows(_timed(frames, "ts"), whole)
-    length, wanted = F.col("high"), F.col("max_frames")
-    picks = expand_range(windows, "frame_id", F.lit(0), F.least(length, wanted), ["request_id"])
+    numbered = number_frames(frames)
+    known = Lookup(numbered.groupBy("video_path").count(), ["video_path"]).join(requests)
+    known = known.select("request_id", "video_path", "count", _max_frames())
+    length, wanted = F.col("count"), F.col("max_frames")
+    picks = expand_range(known, "frame_id", F.lit(0), F.least(length, wanted), ["request_id"])
     picks = picks.select(
         "request_id",
         F.col("frame_id").cast("int"),
@@ -182,7 +185,7 @@ def pad(frames: DataFrame, factor: int) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(1), n_added)))
     )
     outputs = numbered.withColumn("step", F.lit(0)).unionByName(padding)
-    return outputs.join(_timed(frames, "pixels"), FRAME_KEY).selectExpr(
+    return _with_pixels(outputs, frames).selectExpr(
         "video_path",
         "position + step AS frame_id",
         "frame_no",
@@ -214,6 +217,33 @@ def _measure_windows(numbered: DataFrame, windows: DataFrame) -> DataFrame:
     return measured.withColumn("n_entries", F.expr("coalesce(end_slot - first_slot, high - low)"))
 
 
+def _look_up_entries(numbered: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Find the frame that each output's ``entry`` stands for.
+
+    It is the last frame before some point: on the time axis if the request has a rate, and on the
+    axis of positions if it has none. Both axes are searched in one sort.
+    """
+    at_rate = slot_end(F.expr("first_slot + entry"), F.col("fps"))
+    points = outputs.select(
+        F.struct("video_path", F.expr("int(fps IS NULL) AS by_position")).alias("axis"),
+        F.coalesce(at_rate, F.expr("low + entry + 1")).alias("point"),
+        *("request_id", "frame_id", "is_padding"),
+    )
+    marks = numbered.select(
+        *FRAME_KEY, F.posexplode(F.array("ts", "position")).alias("by_position", "point")
+    ).select(F.struct("video_path", "by_position").alias("axis"), "point", "frame_no")
+    found = running(
+        marks.unionByName(points, allowMissingColumns=True),
+        "axis",
+        ["point", "frame_no", "request_id"],
+        sums={},
+        maxima={"last": F.when(F.col("frame_no").isNotNull(), F.struct("point", "frame_no"))},
+    )
+    return found.where("request_id IS NOT NULL").select(
+        "request_id", F.col("frame_id").cast("int"), "last.frame_no", "is_padding"
+    )
+
+
 def select_clips(frames: DataFrame, requests: DataFrame) -> DataFrame:
     """Choose the frames that a model gets for each request: trim, resample, cap, then pad.
 
@@ -237,24 +267,4 @@ def select_clips(frames: DataFrame, requests: DataFrame) -> DataFrame:
     outputs = expand_range(measured, "frame_id", F.lit(0), n_outputs, ["request_id"]).withColumns(
         {"is_padding": frame_id >= n_kept, "entry": entry}
     )
-    # An output is the last frame before some point: on the time axis if the request has a rate,
-    # and on the axis of positions if it has none. Both axes are searched in one sort.
-    at_rate = slot_end(F.expr("first_slot + entry"), F.col("fps"))
-    points = outputs.select(
-        F.struct("video_path", F.expr("int(fps IS NULL) AS by_position")).alias("axis"),
-        F.coalesce(at_rate, F.expr("low + entry + 1")).alias("point"),
-        *("request_id", "frame_id", "is_padding"),
-    )
-    marks = numbered.select(
-        *FRAME_KEY, F.posexplode(F.array("ts", "position")).alias("by_position", "point")
-    ).select(F.struct("video_path", "by_position").alias("axis"), "point", "frame_no")
-    found = running(
-        marks.unionByName(points, allowMissingColumns=True),
-        "axis",
-        ["point", "frame_no", "request_id"],
-        sums={},
-        maxima={"last": F.when(F.col("frame_no").isNotNull(), F.struct("point", "frame_no"))},
-    )
-    return found.where("request_id IS NOT NULL").select(
-        "request_id", frame_id.cast("int"), "last.frame_no", "is_padding"
-    )
+    return _look_up_entries(numbered, outputs)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framevec.functions.json_values import LAST_MEMBER_WINS
 from framevec.operators.records import OK, check_records
 from framevec.operators.skew import Lookup, spread_if_few_files
 from framevec.schema import Collection, Table, quoted
 from framevec.session import cut_lineage, settings
-from framevec.sinks.database import ROUTE, Database, Snapshot
+from framevec.sinks.database import ROUTE, Database, Snapshot, Transaction
 
 SUPERSEDED = "superseded"
 
@@ -34,8 +35,7 @@ def _with_verdicts(
         F.col("values")[collection.name][collection.primary_key].cast("string")
         for collection in filter(_has_own_key, collections)
     ]
-    # As in most JSON readers, a member that appears twice counts with its last value.
-    with settings(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with settings(records.sparkSession, LAST_MEMBER_WINS):
         checked = check_records(spread_if_few_files(records, "record_id"), collections)
         key = F.when(F.col("status") == OK, F.coalesce(*keys, F.lit(None).cast("string")))
         checked = checked.withColumn("record_key", key)
@@ -49,6 +49,16 @@ def _with_verdicts(
     return losers.join(checked, "left").withColumn("status", F.coalesce("loss", "status"))
 
 
+def _write_receipts(transaction: Transaction, checked: DataFrame) -> None:
+    """Give every record a receipt, and quarantine the refused ones unless a screening has."""
+    known = transaction.read(QUARANTINED_RECORDS.name).selectExpr("record_id", "1 AS is_known")
+    is_new_refusal = (F.col("status") != OK) & F.col("is_known").isNull()
+    routes = F.array(F.lit(RECORD_RECEIPTS.name), F.when(is_new_refusal, QUARANTINED_RECORDS.name))
+    rows = checked.join(known, "record_id", "left")
+    routed = rows.withColumn(ROUTE, F.explode(F.array_compact(routes)))
+    transaction.append_routed([RECORD_RECEIPTS, QUARANTINED_RECORDS], routed)
+
+
 def screen_records(
     database: Database, records: DataFrame, collections: Sequence[Collection]
 ) -> DataFrame:
@@ -82,14 +92,4 @@ def import_records(
                 transaction.upsert(collection, rows, [collection.primary_key])
             else:
                 transaction.append(collection, rows)
-        known = transaction.read(QUARANTINED_RECORDS.name).selectExpr("record_id", "1 AS is_known")
-        is_new_refusal = (F.col("status") != OK) & F.col("is_known").isNull()
-        routes = F.array(
-            F.lit(RECORD_RECEIPTS.name), F.when(is_new_refusal, QUARANTINED_RECORDS.name)
-        )
-        transaction.append_routed(
-            [RECORD_RECEIPTS, QUARANTINED_RECORDS],
-            checked.join(known, "record_id", "left").withColumn(
-                ROUTE, F.explode(F.array_compact(routes))
-            ),
-        )
+        _write_receipts(transaction, checked)

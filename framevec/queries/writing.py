@@ -101,14 +101,11 @@ def upsert_patch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     with database.transaction() as transaction:
         first_id = transaction.next_key(collection)
         merge_messages(transaction, archive.table("feature_messages"), PATCHES, collection)
-    before = archive.stored(PATCHES).select(
-        *PATCHES.place, F.lit("updated").alias("change")
-    ).distinct()
+    before = archive.stored(PATCHES).groupBy(PATCHES.place).count()
     after = current_rows(database.read(collection.name), PATCHES.place)
-    action = F.when(F.col("id") < first_id, "kept").otherwise(
-        F.coalesce("change", F.lit("inserted"))
-    )
-    return after.join(before, PATCHES.place, "left").select(*after.columns, action.alias("action"))
+    change = F.when(F.col("count").isNull(), "inserted").otherwise("updated")
+    action = F.when(F.col("id") < first_id, "kept").otherwise(change).alias("action")
+    return after.join(before.hint("merge"), PATCHES.place, "left").select(*after.columns, action)
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 
 from framevec.batches import Batches, extend_batch, extend_schema, map_batches
 from framevec.errors import BadVideoError
-from framevec.functions.json_values import as_integer, as_spelled_number, member, parse_document
+from framevec.functions.json_values import (
+    LAST_MEMBER_WINS,
+    as_integer,
+    as_spelled_number,
+    member,
+    parse_document,
+)
 from framevec.operators.skew import spread
 from framevec.schema import quoted
+from framevec.session import settings
 from framevec.sources.decoders import RAW_MARK, RAW_PREFIX_BYTES, AutoDecoder, Decoder
 
 PROBED_COLUMNS = ["duration", "n_streams", "stream_index", "width", "height", "start_time"]
@@ -81,9 +88,11 @@ def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
         WHEN _stream IS NULL THEN 'the file has no video stream'
         WHEN start_time IS NULL THEN 'the video stream has no start time'
         WHEN (width > 0 AND height > 0) IS NOT TRUE THEN 'the video stream has no size' END"""
+    with settings(videos.sparkSession, LAST_MEMBER_WINS):
+        headers = headers.withColumn("_header", parse_document(F.try_validate_utf8("_header")))
+    first_video = F.expr(f"int(array_position({codec_types}, 'video') - 1)")
     parsed = (
-        headers.withColumn("_header", parse_document(F.try_validate_utf8("_header")))
-        .withColumn("stream_index", F.expr(f"int(array_position({codec_types}, 'video') - 1)"))
+        headers.withColumn("stream_index", first_video)
         .selectExpr(
             "*", f"get({streams}, stream_index) AS _stream", f"size({streams}) AS n_streams"
         )

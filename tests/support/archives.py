@@ -52,6 +52,7 @@ def video_files() -> dict[str, bytes | None]:
         TOO_LONG_PATH: video([0], 2, seed=13),
         "b/not a video.webm": video([0, 1, 2], 3, seed=14),
         "b/blank after.mp4 ": plain,
+        "b/key twice.mp4": container(b'{"format": 1, ' + with_header()[9:]),
         "b.mp4/notes.txt": b"text",
         "bad/unreadable.mp4": None,
         "bad/empty.mp4": b"",
