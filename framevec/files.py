@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -34,10 +35,10 @@ class SharedFolder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._file(name))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths of the files that match a pattern within the folder."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The full paths of the files that match a pattern, from the last name to the first."""
         found = self._system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        return (status.getPath().toString() for status in reversed(found or ()))
 
     def read(self, name: str) -> bytes:
         stream = self._system.open(self._file(name))

@@ -69,20 +69,18 @@ def _encode(
 
     def encode_stack(rows: pa.RecordBatch, pictures: np.ndarray) -> Batches:
         try:
-            encoded = encoder.encode(pictures, features)
+            encoded, failure = encoder.encode(pictures, features), None
         except Exception as error:
+            encoded, failure = None, f"{type(error).__name__}: {error}"
+        half = len(pictures) // 2
+        if failure and half:
             # A stack mixes videos. Halving it finds the frames at fault and spares the others.
-            half = len(pictures) // 2
-            if half:
-                yield from encode_stack(rows[:half], pictures[:half])
-                yield from encode_stack(rows[half:], pictures[half:])
-            else:
-                yield notes_on(rows, f"{type(error).__name__}: {error}")
-            return
-        if encoded.features:
-            yield from _feature_batches(rows, encoded, schema)
+            yield from encode_stack(rows[:half], pictures[:half])
+            yield from encode_stack(rows[half:], pictures[half:])
+        elif failure or not encoded.features:
+            yield notes_on(rows, failure or NO_CELLS)
         else:
-            yield notes_on(rows, NO_CELLS)
+            yield from _feature_batches(rows, encoded, schema)
 
     device = encoder.load()
     for batch in frames:

@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+STREAM_BYTES_PER_TASK = 64 << 20
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -99,6 +100,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def stream_batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch takes by default, which bounds a stream's work in flight."""
+    return STREAM_BYTES_PER_TASK * task_slots(spark)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How wide to make a shuffle that Spark will not merge: as configured, or one per slot."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -3,17 +3,18 @@
 Spark writes every change to a new folder under ``data/``. A small numbered file under ``commits/``
 then lists the Parquet paths that make up each table, and readers follow the newest such list. So a
 job that stops half way leaves nothing visible, and features are committed in one step with the
-ledger that calls them finished. No file is ever changed or deleted. A database takes one writing
-job at a time.
+ledger that calls them finished. No file is ever changed or deleted, and only the newest commit is
+needed. A database takes one writing job at a time.
 """
 
 from __future__ import annotations
 
-import bisect
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from framevec.errors import ConcurrentWriteError, ConfigError, SchemaMismatchError
 from framevec.files import SharedFolder, escape_glob, path_of_uri
@@ -79,8 +80,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
             # Vector elements compress faster without a dictionary, and are never filtered on.
             for wasted in ("enable.dictionary", "column.statistics.enabled"):
                 writer.option(f"parquet.{wasted}#{column.name}.list.element", "false")
-        if isinstance(column.dataType, (BinaryType, StructType)):
-            # By default a page is first measured after a hundred rows: too late for pictures.
+        if re.search("binary|array<array", column.dataType.simpleString()):
+            # By default a page is first measured after a hundred rows: too late for large ones.
             writer.option("parquet.page.size.row.check.min", 1)
             writer.option("parquet.page.size.row.check.max", 16)
     writer.parquet(path, partitionBy=partition_by)
@@ -92,7 +93,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: SharedFolder):
         self.spark = spark
         self._folder = folder
-        self.version = self._newest_version()
+        self.version = int(PurePosixPath(next(folder.glob("commits/*.json"), "0")).stem)
         self._tables: dict[str, dict] = {}
         self._batches: dict[str, int] = {}
         if self.version:
@@ -100,17 +101,6 @@ class Snapshot:
             self._tables = _with_paths(commit["tables"], "./", f"{folder.path}/")
             self._batches = commit["batches"]
 
-    def _newest_version(self) -> int:
-        """Versions count up from 1 without gaps, so the newest is found without a listing."""
-
-        def is_free(version: int) -> bool:
-            return not self._folder.exists(_commit_name(version))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
             raise ConfigError(f"there is no table {name!r} in {self._folder.path}")

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from framevec.batches import TIMESTAMP, Batches, map_batches
 from framevec.errors import ConfigError
+from framevec.files import SharedFolder, escape_glob
 from framevec.functions.paths import VIDEO_SUFFIXES, matching_suffix
-from framevec.session import cut_and_measure, task_slots
+from framevec.session import cut_and_measure, stream_batch_bytes, task_slots
 
 FOLDERS_PER_TASK = 20_000
 
@@ -122,3 +123,25 @@ def scan_videos(
     suffix = matching_suffix("video_path", suffixes)
     files = list_files(spark, root, skip_unreadable)
     return files.withColumn("suffix", suffix).where("suffix IS NOT NULL")
+
+
+def stream_folder(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
+    """Follow a folder as files land in it, with the columns of :func:`list_files`.
+
+    This is Spark's own file source, so a file that is being written can be hidden by a name that
+    starts with a dot or an underscore, and renamed when it is whole. No content is read.
+    """
+    root = SharedFolder(spark, root).path
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("recursiveFileLookup", "true")
+        .option("maxBytesPerTrigger", batch_bytes or stream_batch_bytes(spark))
+        .load(escape_glob(root))
+    )
+    return files.selectExpr(
+        f"substr(path, {len(root) + 2}) AS video_path",
+        "regexp_replace(path, '^file:', '') AS location",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
+    )

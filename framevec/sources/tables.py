@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from framevec.errors import ConfigError
 from framevec.files import escape_glob
 from framevec.functions.paths import is_video
-from framevec.session import task_slots
-
-STREAM_BYTES_PER_TASK = 64 << 20
+from framevec.session import stream_batch_bytes
 
 TABLE_COLUMNS = {
     # The input folder packed into a table, one row per file.
@@ -82,6 +80,6 @@ def stream_table(
     """Follow a table as files land in it, taking about ``batch_bytes`` of them per batch."""
     # A stream's path has to be a folder unless it is a pattern; this one matches only the table.
     path = escape_glob(table_path(data_dir, name)).removesuffix("parquet") + "{parquet}"
-    limit = batch_bytes or STREAM_BYTES_PER_TASK * task_slots(spark)
+    limit = batch_bytes or stream_batch_bytes(spark)
     reader = spark.readStream.schema(TABLE_COLUMNS[name]).option("maxBytesPerTrigger", limit)
     return reader.parquet(path)

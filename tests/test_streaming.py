@@ -10,13 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from framevec.features import POOLED
+from framevec.plans.ingest import Ingestion
 from framevec.plans.ledger import QUARANTINED_VIDEOS
 from framevec.plans.writers import QUARANTINED_MESSAGES
 from framevec.queries import streams
 from framevec.queries.archive import Archive
 from framevec.sinks.database import Transaction
+from framevec.sources.folder import stream_folder
 from framevec.sources.tables import stream_table
-from framevec.streaming import monitors
+from framevec.streaming import monitors, writers
+from tests.support.builders import grid_encoder, video, write_files
 from tests.support.compare import assert_rows, without_ids
 
 
@@ -88,6 +91,16 @@ def test_each_landing_video_is_ingested_or_quarantined_once(run_roughly, awkward
     assert unplayable.count() == len(awkward.videos()) - len(awkward.playable())
 
 
+def test_files_that_land_in_a_real_folder_are_ingested_once(spark, database, tmp_path, capsys):
+    ingestion = Ingestion(database, grid_encoder(), [POOLED.name])
+    paths = ["day=1/a b%20[1].mp4", "b.MKV"]
+    for path in paths:
+        root = write_files(tmp_path / "in put", {path: video([0], 1), "notes.txt": b"text"})
+        writers.ingest_videos(stream_folder(spark, root), ingestion).explain()
+        assert "content" not in capsys.readouterr().out.partition("FileScan binaryFile")[2]
+    assert_rows(database.read(POOLED.collection_name).select("video_path"), zip(paths))
+
+
 def test_each_patch_message_is_written_or_quarantined_once(run_roughly, awkward, database):
     stored = run_roughly(streams.stream_write_patch_messages, "feature_messages")
     assert_rows(without_ids(stored), awkward.stream_write_patch_messages())
