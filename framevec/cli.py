@@ -51,9 +51,8 @@ def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = run_report(Database(spark, arguments.database).read(RUN_EVENTS.name))
-    report.orderBy(["run_id", "phase"], ascending=[False, True]).show(
-        arguments.last, truncate=False
-    )
+    newest_first = report.orderBy(["run_id", "phase"], ascending=[False, True])
+    newest_first.show(arguments.last, truncate=False)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -66,9 +66,8 @@ class LinearTokenEncoder(_Projection, TokenEncoder):
         return min(4096, BATCH_BYTES // (height * width * 3))
 
     def tokens(self, pictures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = self.project(cut_cells(centre_square(pictures))).reshape(
-            len(pictures), -1, self.dim
-        )
+        grid = self.project(cut_cells(centre_square(pictures)))
+        cells = grid.reshape(len(pictures), -1, self.dim)
         class_token = cells.max(axis=1)
         return np.concatenate([class_token[:, None], cells], axis=1), class_token / 2
 

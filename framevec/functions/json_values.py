@@ -27,12 +27,12 @@ def parse_document(text: Column) -> Column:
     ahead of a seal that it cannot guess. The seal comes second only if nothing trails the value.
     """
     seal = F.hex(F.xxhash64(text))
-    return let(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]")
-        ),
-    )
+
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]"))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return let(F.try_parse_json(wrapped), first_if_sealed)
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -125,9 +125,8 @@ def pooled_vectors(
 ) -> DataFrame:
     """Replace each picture by the mean of its cell vectors; frames that have none are left out."""
     encoded = encode_frames(frames, encoder, [POOLED.name], doubles=doubles).where("note IS NULL")
-    return encoded.select(
-        *frames.drop(*_PICTURE, "note").columns, F.get("vectors", 0).alias(column)
-    )
+    carried = frames.drop(*_PICTURE, "note").columns
+    return encoded.select(*carried, F.get("vectors", 0).alias(column))
 
 
 def unnest_vectors(encoded: DataFrame) -> DataFrame:

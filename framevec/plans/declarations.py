@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,11 +34,9 @@ def _add_stored_types(schema: pa.Schema, collections: Batches) -> Batches:
 
 def declared_collections(configs: DataFrame) -> DataFrame:
     """One row per job file, phase and collection, with its ``fields`` and ``stored_types``."""
-    phases = F.posexplode(
-        F.from_json("config_text", _JOB_FILE)["phases"]["db"]
-    ).alias("phase", "db")
+    databases = F.from_json("config_text", _JOB_FILE)["phases"]["db"]
     declared = (
-        configs.select("config_name", phases)
+        configs.select("config_name", F.posexplode(databases).alias("phase", "db"))
         .select(
             "config_name",
             "phase",
@@ -47,7 +46,7 @@ def declared_collections(configs: DataFrame) -> DataFrame:
         .where("size(fields) > 0")
     )
     schema = extend_schema(declared, stored_types=pa.list_(pa.string()))
-    typed = map_batches(declared, lambda batches: _add_stored_types(schema, batches), schema)
+    typed = map_batches(declared, partial(_add_stored_types, schema), schema)
     return typed.withColumn("is_sound", F.forall("stored_types", F.isnotnull))
 
 
@@ -57,10 +56,8 @@ def create_declared(configs: DataFrame, warehouse: str) -> DataFrame:
     An existing collection is left alone, and refused if it differs from its declaration.
     """
     declared = cut_lineage(declared_collections(configs))
-    declaration = F.to_json(F.struct("name", "fields"))
-    for db_name, text in declared.where("is_sound").select(
-        "db_name", declaration
-    ).toLocalIterator():
+    sound = declared.where("is_sound").select("db_name", F.to_json(F.struct("name", "fields")))
+    for db_name, text in sound.toLocalIterator():
         database = Database(configs.sparkSession, database_path(warehouse, db_name))
         database.create(Collection.from_mapping(json.loads(text)))
     return declared.select("*", F.posexplode("fields").alias("position", "field")).selectExpr(

@@ -34,7 +34,13 @@ PROJECTION = Table(
 )
 CLASSIFIER = Table("classifier", "category STRING, weights ARRAY<DOUBLE>, bias DOUBLE")
 CLASSIFIER_REPORT = Table("classifier_report", "used_for STRING, n_videos BIGINT, accuracy DOUBLE")
+
+# The tables of results, whose other columns are those of the rows that a job is given.
 INDEX_ROWS = "index_rows"
+ROWS_BY_CELL = "rows_by_cell"
+QUANTIZED_ROWS = "quantized_rows"
+REDUCED_ROWS = "reduced_rows"
+VIDEO_CATEGORIES = "video_categories"
 
 
 def _store(transaction: Transaction, name: str, rows: DataFrame) -> DataFrame:
@@ -61,9 +67,8 @@ def build_index(
     cells, sample = Cells.fit(vectors)
     blends = sum(np.roll(sample, shift * len(sample) // 3, axis=0)[:N_TRIALS] for shift in range(3))
     with database.transaction() as transaction:
-        filed = _store(
-            transaction, INDEX_ROWS, _grouped_by(cells.assign(vectors.rows, column), "cell")
-        )
+        by_cell = _grouped_by(cells.assign(vectors.rows, column), "cell")
+        filed = _store(transaction, INDEX_ROWS, by_cell)
         cells = cells.calibrated(filed, column, blends[blends.any(axis=1)], k, recall)
         transaction.put(INDEX_CELLS, cells.to_table())
 
@@ -86,7 +91,7 @@ def cluster(database: Database, rows: DataFrame, column: str, n_cells: int) -> D
     assigned = model.assign(vectors.rows, column)
     with database.transaction() as transaction:
         transaction.put(CELL_CENTRES, model.to_table())
-        stored = _store(transaction, "rows_by_cell", _grouped_by(assigned, "cell_no"))
+        stored = _store(transaction, ROWS_BY_CELL, _grouped_by(assigned, "cell_no"))
     return stored.withColumn("centre", model.centre("cell_no"))
 
 
@@ -101,7 +106,7 @@ def quantize(
     model = Codebooks.train(vectors, n_codewords, n_blocks, tolerance=0.008)
     with database.transaction() as transaction:
         transaction.put(PRODUCT_CODEBOOKS, model.to_table())
-        stored = _store(transaction, "quantized_rows", model.encode(vectors.rows, column))
+        stored = _store(transaction, QUANTIZED_ROWS, model.encode(vectors.rows, column))
     return model.decode(stored)
 
 
@@ -111,7 +116,20 @@ def reduce_width(database: Database, rows: DataFrame, column: str, share: float)
     projection = Projection.fit(vectors, max(1, int(vectors.dim * share)))
     with database.transaction() as transaction:
         transaction.put(PROJECTION, projection.to_table())
-        return _store(transaction, "reduced_rows", projection.apply(vectors.rows, column))
+        return _store(transaction, REDUCED_ROWS, projection.apply(vectors.rows, column))
+
+
+def _accuracy(uses: Sequence[str]) -> Column:
+    def row(use: str) -> Column:
+        is_used = F.col("used_for") == use
+        is_right = F.when(is_used, F.col("predicted").eqNullSafe(F.col("category")).cast("int"))
+        return F.struct(
+            F.lit(use).alias("used_for"),
+            F.count(is_right).alias("n_videos"),
+            F.avg(is_right).alias("accuracy"),
+        )
+
+    return F.to_json(F.array(*map(row, uses)), {"ignoreNullFields": "false"}).alias("report")
 
 
 def classify(database: Database, videos: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -131,21 +149,8 @@ def classify(database: Database, videos: DataFrame, labels: DataFrame, column: s
     predictions = model.predict(labelled, column).observe(accuracy, _accuracy(["train", "test"]))
     with database.transaction() as transaction:
         transaction.put(CLASSIFIER, model.to_table())
-        stored = _store(transaction, "video_categories", predictions.drop("category"))
+        stored = _store(transaction, VIDEO_CATEGORIES, predictions.drop("category"))
         report = json.loads(accuracy.get["report"])
         transaction.put(CLASSIFIER_REPORT, pa.Table.from_pylist(report))
     log.info("accuracy of the classifier: %s", report)
     return stored
-
-
-def _accuracy(uses: Sequence[str]) -> Column:
-    def row(use: str) -> Column:
-        is_used = F.col("used_for") == use
-        is_right = F.when(is_used, F.col("predicted").eqNullSafe(F.col("category")).cast("int"))
-        return F.struct(
-            F.lit(use).alias("used_for"),
-            F.count(is_right).alias("n_videos"),
-            F.avg(is_right).alias("accuracy"),
-        )
-
-    return F.to_json(F.array(*map(row, uses)), {"ignoreNullFields": "false"}).alias("report")

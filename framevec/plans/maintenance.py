@@ -45,15 +45,16 @@ def compact(database: Database, feature: Feature) -> DataFrame:
     Neighbouring frames of a video end up in the same file, which is what keeps later replacements
     of that video cheap. Returns the key and ``n_dropped`` of the rows that had older ones.
     """
+    name = feature.collection_name
     with database.transaction() as transaction:
-        before = transaction.read(feature.collection_name)
-        key = transaction.collection(feature.collection_name).auto_key
-        current = current_rows(before, feature.place, key)
-        clustered = current.withColumn("_cluster", F.expr(f"frame_id div {FRAMES_PER_CLUSTER}"))
-        clustered = clustered.hint("rebalance", "video_path", "_cluster")
-        transaction.overwrite(
-            feature.collection_name, clustered.sortWithinPartitions(feature.place)
+        before, key = transaction.read(name), transaction.collection(name).auto_key
+        clustered = (
+            current_rows(before, feature.place, key)
+            .withColumn("_cluster", F.expr(f"frame_id div {FRAMES_PER_CLUSTER}"))
+            .hint("rebalance", "video_path", "_cluster")
+            .sortWithinPartitions(feature.place)
         )
+        transaction.overwrite(name, clustered)
     places = before.groupBy(feature.place)
     dropped = places.agg(F.max(key).alias(key), (F.count("*") - 1).alias("n_dropped"))
     return dropped.where("n_dropped > 0").select(key, "n_dropped")

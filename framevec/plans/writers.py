@@ -62,9 +62,8 @@ def append_checked(
         [*collections, MESSAGE_RECEIPTS, QUARANTINED_MESSAGES],
         unnest_messages(extended).withColumn(ROUTE, route),
     )
-    return written.where(F.col(ROUTE) == MESSAGE_RECEIPTS.name).select(
-        MESSAGE_RECEIPTS.schema.names
-    )
+    receipts = written.where(F.col(ROUTE) == MESSAGE_RECEIPTS.name)
+    return receipts.select(MESSAGE_RECEIPTS.schema.names)
 
 
 def write_messages(

@@ -76,9 +76,8 @@ def purge_removed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     def before_and_after(feature: Feature) -> DataFrame:
         name = F.lit(feature.collection_name).alias("collection")
         before = archive.stored(feature).select(name, "video_path", F.lit(False).alias("is_after"))
-        return before.union(
-            database.read(feature.collection_name).select(name, "video_path", F.lit(True))
-        )
+        after = database.read(feature.collection_name).select(name, "video_path", F.lit(True))
+        return before.union(after)
 
     rows = before_and_after(PATCHES).union(before_and_after(POOLED))
     return rows.groupBy("collection", "video_path").agg(

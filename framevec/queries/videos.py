@@ -37,15 +37,15 @@ def decode_all_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_trim_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each request's start and end to its video."""
     archive = Archive(spark, data_dir)
-    return clips.resolve_windows(
-        archive.table("load_requests"), probe(archive.table("video_files"))
-    )
+    probed = probe(archive.table("video_files"))
+    return clips.resolve_windows(archive.table("load_requests"), probed)
 
 
 def resolve_target_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the picture size that each request will get."""
     archive = Archive(spark, data_dir)
-    return clips.resolve_sizes(archive.table("load_requests"), probe(archive.table("video_files")))
+    probed = probe(archive.table("video_files"))
+    return clips.resolve_sizes(archive.table("load_requests"), probed)
 
 
 def load_requested_clips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,10 +111,8 @@ def upsert_patch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every offered record against the collections of the job file ``imports``."""
     archive = Archive(spark, data_dir)
-    collections = archive.config("imports").collections
-    return screen_records(
-        archive.new_database("imports"), archive.table("insert_records"), collections
-    )
+    database, collections = archive.new_database("imports"), archive.config("imports").collections
+    return screen_records(database, archive.table("insert_records"), collections)
 
 
 def import_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,16 @@ class Cells:
         is_opened = (np.arange(most) < self.n_probes) | (rows_before < 2 * k)
         return np.nonzero(is_opened)[0], ranked[is_opened]
 
+    def with_probes(self, rows: DataFrame, column: str, k: int) -> DataFrame:
+        """Add the list of ``cells`` that each row's own vector opens. It lies in the first."""
+
+        def opened(queries: np.ndarray) -> dict:
+            askers, cells = self.probes(queries, k)
+            offsets = np.searchsorted(askers, np.arange(len(queries) + 1)).astype(np.int32)
+            return {"cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32))}
+
+        return map_vectors(rows, column, opened, keep_vector=True, cells=pa.list_(pa.int32()))
+
     def calibrated(
         self, filed: DataFrame, column: str, trials: np.ndarray, k: int, recall: float
     ) -> Cells:

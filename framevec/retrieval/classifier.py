@@ -7,8 +7,8 @@ fold, the nearest-mean classifier and linear discriminants with several degrees
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,8 @@ class LinearClassifier:
     weights: np.ndarray
     bias: np.ndarray
 
-    def _choose(self, points: np.ndarray) -> np.ndarray:
+    def choose(self, points: np.ndarray) -> np.ndarray:
+        """The number of each point's category."""
         # One product per row, so that a row's result does not depend on its place in the batch.
         return ((points[:, None] @ self.weights.T)[:, 0] + self.bias).argmax(axis=1)
 
@@ -45,7 +46,7 @@ class LinearClassifier:
 
         def predicted(points: np.ndarray) -> dict:
             names = pa.array(self.categories, pa.string())
-            return {"predicted": names.take(self._choose(points)) if self.categories else None}
+            return {"predicted": names.take(self.choose(points)) if self.categories else None}
 
         return map_vectors(rows, column, predicted, predicted=pa.string())
 
@@ -79,12 +80,45 @@ def _discriminants(
     return models
 
 
+def _folds(categories: list[str], batch: pa.RecordBatch, points: np.ndarray):
+    """The points of each fold, with the numbers of their categories."""
+    labels = pc.index_in(batch["category"], pa.array(categories)).to_numpy()
+    folds = batch["fold"].to_numpy()
+    return [(points[folds == number], labels[folds == number]) for number in range(N_FOLDS)]
+
+
+def _moments(categories: list[str], batch: pa.RecordBatch, points: np.ndarray) -> list[np.ndarray]:
+    """Per fold: the count and the sum of each category, and the sum of all outer products."""
+    per_fold = [
+        (*sums_by_label(some, labels, len(categories)), some.T @ some)
+        for some, labels in _folds(categories, batch, points)
+    ]
+    return [np.stack(parts) for parts in zip(*per_fold)]
+
+
+def _trial(
+    final: list[LinearClassifier],
+    blind: list[list[LinearClassifier]],
+    batch: pa.RecordBatch,
+    points: np.ndarray,
+) -> np.ndarray:
+    """Per shrinkage: hits on the training set, and wins and losses to the nearest mean.
+
+    The latter are counted with the models that were ``blind`` to an example's fold.
+    """
+    tallies = np.zeros((3, len(SHRINKAGES)))
+    for (some, labels), models in zip(_folds(final[0].categories, batch, points), blind):
+        fitted = np.stack([model.choose(some) == labels for model in final])
+        hits = np.stack([model.choose(some) == labels for model in models])
+        tallies += np.stack([fitted, hits & ~hits[0], ~hits & hits[0]]).sum(axis=2)
+    return tallies
+
+
 def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassifier:
     """Learn to predict ``category`` from a vector ``column``. ``key`` decides an example's fold.
 
     The nearest-mean classifier is kept unless a discriminant beats it by two standard errors. If
-    no model fits the examples as well as always naming the commonest category, that is what is
-    done.
+    none fits the examples as well as the commonest category does, that one is always predicted.
     """
     fold = F.pmod(F.xxhash64(key), F.lit(N_FOLDS)).alias("fold")
     training = VectorSet(examples.select(fold, "category", column), column)
@@ -95,43 +129,19 @@ def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassi
     if not categories:
         return LinearClassifier([], np.empty((0, 1)), np.empty(0))
 
-    def folds(batch: pa.RecordBatch, points: np.ndarray):
-        labels = pc.index_in(batch["category"], pa.array(categories)).to_numpy()
-        for number in range(N_FOLDS):
-            in_fold = batch["fold"].to_numpy() == number
-            yield points[in_fold], labels[in_fold]
-
-    def moments(batch: pa.RecordBatch, points: np.ndarray) -> list[np.ndarray]:
-        per_fold = [
-            (*sums_by_label(some, labels, len(categories)), some.T @ some)
-            for some, labels in folds(batch, points)
-        ]
-        return [np.stack(parts) for parts in zip(*per_fold)]
-
-    shapes = [(len(categories),), (len(categories), training.dim), (training.dim, training.dim)]
-    totals = [it.reshape(N_FOLDS, *shape) for it, shape in zip(training.total(moments), shapes)]
-    final = _discriminants(categories, *(it.sum(axis=0) for it in totals))
+    counts, sums, products = training.total(partial(_moments, categories))
+    matrices = (it.reshape(N_FOLDS, -1, training.dim) for it in (sums, products))
+    moments = [counts.reshape(N_FOLDS, -1), *matrices]
+    final = _discriminants(categories, *(it.sum(axis=0) for it in moments))
     blind = [
-        _discriminants(categories, *(it.sum(axis=0) - it[number] for it in totals))
+        _discriminants(categories, *(it.sum(axis=0) - it[number] for it in moments))
         for number in range(N_FOLDS)
     ]
 
-    def trial(batch: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
-        """Per shrinkage: hits on the training set, and held-out wins and losses to nearest-mean."""
-        tallies = np.zeros((3, len(SHRINKAGES)))
-        for (some, labels), models in zip(folds(batch, points), blind):
-            fitted = np.stack([model._choose(some) == labels for model in final])
-            hits = np.stack([model._choose(some) == labels for model in models])
-            tallies += np.stack([fitted, hits & ~hits[0], ~hits & hits[0]]).sum(axis=2)
-        return tallies
-
-    fitted, wins, losses = training.total(trial)
-    sizes = totals[0].sum(axis=0)
-    gains = [
-        won - lost if won - lost > 2 * math.sqrt(won + lost) else 0
-        for won, lost in zip(wins, losses)
-    ]
-    eligible = [index for index in range(len(final)) if fitted[index] >= sizes.max()]
-    if not eligible:
+    fitted, wins, losses = training.total(partial(_trial, final, blind))
+    sizes = moments[0].sum(axis=0)
+    eligible = np.flatnonzero(fitted >= sizes.max())
+    if not len(eligible):
         return LinearClassifier(categories, np.zeros_like(final[0].weights), sizes)
-    return final[max(eligible, key=gains.__getitem__)]
+    gains = np.where(wins - losses > 2 * np.sqrt(wins + losses), wins - losses, 0)
+    return final[eligible[gains[eligible].argmax()]]

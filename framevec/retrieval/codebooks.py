@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from framevec.batches import (
     VECTOR,
     Batches,
+    equal_runs,
     extend_batch,
     extend_schema,
     map_batches,
@@ -149,27 +150,34 @@ class Codebooks:
 
     def _outliers(self, column: str, size: int, batches: Batches) -> Batches:
         for batch in batches:
-            for block, (points, _, _, distances) in enumerate(
-                self._blocks(to_matrix(batch[column]))
-            ):
+            blocks = self._blocks(to_matrix(batch[column]))
+            for number, (points, _, _, distances) in enumerate(blocks):
                 _, distinct = np.unique(points, axis=0, return_index=True)
                 far = distinct[np.argsort(-distances[distinct])[:size]]
-                points = to_lists(points[far].astype(np.float32))
-                yield pa.record_batch(
-                    [[block] * len(far), distances[far], points], schema=_OUTLIERS
-                )
+                columns = [[number] * len(far), distances[far], points[far].tolist()]
+                yield pa.record_batch(columns, schema=_OUTLIERS)
 
     def _topped_up(self, vectors: VectorSet, size: int) -> Codebooks:
         """Fill short codebooks with the blocks that they now represent worst."""
-        outliers = map_batches(
-            vectors.rows, partial(self._outliers, vectors.column, size), _OUTLIERS
-        )
-        worst = top_ranked(outliers.where("score > 0").distinct(), ["block"], ["point"], size)
+        find = partial(self._outliers, vectors.column, size)
+        outliers = map_batches(vectors.rows, find, _OUTLIERS).where("score > 0").distinct()
+        worst = top_ranked(outliers, ["block"], ["point"], size)
         books = [list(words) for words in self.books]
         for outlier in sorted(worst.collect(), key=lambda row: row.rank):
             books[outlier.block].append(outlier.point)
         return Codebooks([np.array(words[:size]) for words in books])
 
+    def _iterate(self, vectors: VectorSet, size: int) -> tuple[float, bool, Codebooks]:
+        """One pass: the error, whether no codeword is idle or lacking, and the next codebooks."""
+        totals = vectors.total(self._statistics)
+        counts, sums, errors = totals[0::3], totals[1::3], np.concatenate(totals[2::3])
+        is_complete, moved = True, []
+        for used, total, error in zip(counts, sums, errors):
+            is_complete &= used.all() and (len(used) == size or error == 0)
+            moved.append(_means(used, total.reshape(len(used), -1)))
+        following = Codebooks(moved) if is_complete else Codebooks(moved)._topped_up(vectors, size)
+        return errors.sum(), is_complete, following
+
     def to_table(self) -> pa.Table:
         """One row per ``block`` and ``code``, with its ``codeword``."""
         rows = [
@@ -182,12 +190,9 @@ class Codebooks:
 
     @classmethod
     def from_rows(cls, saved: DataFrame) -> Codebooks:
-        books = saved.groupBy("block").agg(
-            F.sort_array(F.collect_list(F.struct("code", "codeword")))
-        )
-        return cls(
-            [np.array([it.codeword for it in words]) for _, words in sorted(books.collect())]
-        )
+        table = saved.toArrow().sort_by("code")
+        words = to_matrix(table["codeword"])
+        return cls([words[rows] for rows in equal_runs(table["block"].to_numpy())])
 
     @classmethod
     def train(
@@ -202,24 +207,13 @@ class Codebooks:
             raise ConfigError(f"{vectors.dim} values cannot be split into {n_blocks} equal blocks")
         if not vectors.count:
             return cls([])
-        sample = vectors.sample(SAMPLE_PER_CODEWORD * size)
-        current = cls(
-            [_fit_sample(points, size, tolerance) for points in np.hsplit(sample, n_blocks)]
-        )
-        candidate, candidate_error = None, np.inf
+        sample = np.hsplit(vectors.sample(SAMPLE_PER_CODEWORD * size), n_blocks)
+        current = cls([_fit_sample(points, size, tolerance) for points in sample])
+        previous, previous_error = None, np.inf
         for _ in range(MAX_PASSES):
-            totals = vectors.total(current._statistics)
-            counts, sums, errors = totals[0::3], totals[1::3], np.concatenate(totals[2::3])
-            if candidate and candidate_error - errors.sum() <= tolerance * candidate_error:
-                return candidate
-            is_complete = all(
-                used.all() and (len(used) == size or not error)
-                for used, error in zip(counts, errors)
-            )
-            candidate, candidate_error = current if is_complete else None, errors.sum()
-            current = cls(
-                [_means(used, it.reshape(len(used), -1)) for used, it in zip(counts, sums)]
-            )
-            if not is_complete:
-                current = current._topped_up(vectors, size)
+            error, is_complete, following = current._iterate(vectors, size)
+            if previous and previous_error - error <= tolerance * previous_error:
+                return previous
+            previous, previous_error = current if is_complete else None, error
+            current = following
         raise RuntimeError(f"k-means did not settle within {MAX_PASSES} passes")

@@ -13,12 +13,13 @@ from framevec.functions.vectors import has_direction
 from framevec.operators.skew import Lookup, spread
 from framevec.retrieval.cells import N_TRIALS, Cells
 from framevec.retrieval.search import cosines, top_ranked, unit_rows
-from framevec.retrieval.vector_set import VectorSet, map_vectors
+from framevec.retrieval.vector_set import VectorSet
 from framevec.session import cut_lineage
 
 ROWS_PER_SHARD = 8192
 
 _ASKERS_PER_PRODUCT = 256
+_BLOCK = ["cell", "member_shard", "asker_shard"]
 
 
 def _match_block(block: pa.Table, key: str, column: str, k: int) -> pa.Table:
@@ -53,9 +54,8 @@ def _blocks(members: DataFrame, askers: DataFrame, key: str) -> DataFrame:
     rows = Lookup(counts.where("n_member > 0 AND n_asker > 0"), ["cell"]).join(rows)
     for side, on_side in sides.items():
         own, every = F.pmod(F.xxhash64(key), f"n_{side}"), F.expr(f"sequence(0, n_{side} - 1)")
-        rows = rows.withColumn(
-            f"{side}_shard", F.explode(F.when(on_side, F.array(own)).otherwise(every))
-        )
+        shards = F.when(on_side, F.array(own)).otherwise(every)
+        rows = rows.withColumn(f"{side}_shard", F.explode(shards))
     return rows.drop("n_member", "n_asker")
 
 
@@ -72,31 +72,21 @@ def nearest_others(
     cells, sample = Cells.fit(vectors)
     filed = cells.assign(vectors.rows, column)
     cells = cells.calibrated(filed, column, sample[:N_TRIALS], k + 1, recall)
+    asking = cut_lineage(cells.with_probes(vectors.rows, column, k + 1))
 
-    def cells_to_ask(queries: np.ndarray) -> dict:
-        askers, opened = cells.probes(queries, k + 1)
-        offsets = np.searchsorted(askers, np.arange(len(queries) + 1))
-        return {
-            "cells": pa.ListArray.from_arrays(offsets.astype(np.int32), opened.astype(np.int32))
-        }
-
-    asking = cut_lineage(
-        map_vectors(
-            vectors.rows, column, cells_to_ask, keep_vector=True, cells=pa.list_(pa.int32())
-        )
-    )
     copy_number = F.row_number().over(Window.partitionBy(F.xxhash64(column)).orderBy(key))
     members = asking.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
-    block = ["cell", "member_shard", "asker_shard"]
     blocks = _blocks(
         members.select(key, column, F.get("cells", 0).alias("cell")),
         asking.select(key, column, F.explode("cells").alias("cell")),
         key,
     )
-    result = rows.select(
-        key, F.col(key).alias("neighbour"), F.lit(None).cast("double").alias("score")
-    )
-    matches = spread(blocks, *block).groupBy(block)
-    matches = matches.applyInArrow(lambda it: _match_block(it, key, column, k + 1), result.schema)
+
+    def match(block: pa.Table) -> pa.Table:
+        return _match_block(block, key, column, k + 1)
+
+    key_type = dict(rows.dtypes)[key]
+    schema = f"{key} {key_type}, neighbour {key_type}, score DOUBLE"
+    matches = spread(blocks, *_BLOCK).groupBy(_BLOCK).applyInArrow(match, schema)
     others = matches.where(F.col(key) != F.col("neighbour"))
     return top_ranked(others, [key], ["neighbour"], k).select(key, "rank", "neighbour", "score")

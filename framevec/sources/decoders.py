@@ -112,9 +112,8 @@ class RawDecoder:
                 if len(block) != (last - first + 1) * stride:
                     raise BadVideoError("decode", "the file shrank while it was being read")
                 pixels = block.reshape(-1, stride)[group - first, _TIME_BYTES:]
-                stacks.append(
-                    resize(pixels.reshape(-1, video.height, video.width, 3), height, width)
-                )
+                stack = pixels.reshape(-1, video.height, video.width, 3)
+                stacks.append(resize(stack, height, width))
         return np.concatenate(stacks)
 
     def excerpt(self, video: Video, spans: Iterable[tuple[int, int]]) -> bytes:

@@ -60,6 +60,15 @@ def pool_arriving_patches(
     return run_stream(patches, database, "pool-patches", apply_batch, every=every)
 
 
+def _later_than_stored(transaction: Transaction, frames: DataFrame) -> DataFrame:
+    """Of frames with distinct slots, those whose slot is empty or holds an earlier frame."""
+    order = F.struct(*_FRAME_ORDER)
+    stored = transaction.read(LIVE_VECTORS.name).select(*_SLOT_KEY, order.alias("stored"))
+    rivals = Lookup(frames.select(_SLOT_KEY)).prefilter(stored)
+    is_later = F.col("stored").isNull() | (order > F.col("stored"))
+    return frames.join(rivals, _SLOT_KEY, "left").where(is_later).drop("stored")
+
+
 def embed_live_frames(
     frames: DataFrame,
     database: Database,
@@ -74,21 +83,13 @@ def embed_live_frames(
     """
     encoder.check_features([POOLED.name])
     database.create(LIVE_VECTORS, UNENCODABLE_FRAMES)
-    usable = frames.where(
-        F.col("ts").isNotNull() & is_intact() & (F.least("height", "width") >= min_side)
-    )
+    usable = frames.where(is_intact()).where(F.least("height", "width") >= min_side)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         earlier = transaction.paths(LIVE_VECTORS.name)
         winners = latest_per_key(batch, _SLOT_KEY, _FRAME_ORDER)
         if earlier:
-            touched = Lookup(batch.select(_SLOT_KEY).distinct())
-            stored = transaction.read(LIVE_VECTORS.name)
-            stored = touched.prefilter(
-                stored.select(*_SLOT_KEY, F.struct(*_FRAME_ORDER).alias("stored"))
-            )
-            is_later = F.col("stored").isNull() | (F.struct(*_FRAME_ORDER) > F.col("stored"))
-            winners = winners.join(stored, _SLOT_KEY, "left").where(is_later).drop("stored")
+            winners = _later_than_stored(transaction, winners)
         rows = encode_frames(winners, encoder, [POOLED.name]).select(
             "*", F.get("vectors", 0).alias("frame_embeddings"), "note.reason"
         )
@@ -96,5 +97,5 @@ def embed_live_frames(
         renewed = written.where(F.col(ROUTE) == LIVE_VECTORS.name).select(_SLOT_KEY)
         transaction.delete(LIVE_VECTORS.name, renewed, among=earlier)
 
-    slotted = usable.withColumn("slot", F.floor("ts")).drop("shown_for")
+    slotted = usable.where("ts IS NOT NULL").withColumn("slot", F.floor("ts")).drop("shown_for")
     return run_stream(slotted, database, "embed-live-frames", apply_batch, every=every)

@@ -3,200 +3,21 @@
 from __future__ import annotations
 
 import json
-import math
-import re
-import struct
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from datetime import timedelta
-from fractions import Fraction
 from functools import cache
-from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace as Record
 
-import numpy as np
 import pyarrow.parquet as pq
 
-PATCH_COLLECTION = "video_embedding_collection"
-POOLED_COLLECTION = "video_embedding_pooling_collection"
+from tests.support.expected.frames import FrameJobs
+from tests.support.expected.monitoring import LogJobs
+from tests.support.expected.searches import SearchJobs
+from tests.support.expected.stored import StoredJobs
+from tests.support.expected.videos import VideoJobs
+from tests.support.expected.writing import WritingJobs
 
 
-def group(items, key) -> dict:
-    groups = defaultdict(list)
-    for item in items:
-        groups[key(item)].append(item)
-    return groups
-
-
-def present(*values) -> list:
-    return [value for value in values if value is not None]
-
-
-def default(value, fallback):
-    return fallback if value is None else value
-
-
-def mean(vectors) -> list[float]:
-    return np.mean(np.array(vectors, np.float64), axis=0).astype(np.float32).tolist()
-
-
-def cosine(left, right) -> float:
-    def dot(a, b):
-        return math.fsum(x * y for x, y in zip(a, b))
-
-    return dot(left, right) / (math.sqrt(dot(left, left)) * math.sqrt(dot(right, right)))
-
-
-def is_vector(values, dim: int) -> bool:
-    return values is not None and len(values) == dim and all(
-        value is not None and math.isfinite(value) for value in values
-    )
-
-
-def top_folder(path: str) -> str:
-    return path.split("/")[0] if "/" in path else ""
-
-
-def fits(path: str | None, frame_id: int = 0) -> bool:
-    return path is not None and len(path.encode()) <= 512 and frame_id <= 32767
-
-
-@cache
-def narrow(value: float | None, precision: int, min_exponent: int, max_exponent: int):
-    if value is None or value == 0 or not math.isfinite(value):
-        return value
-    step = Fraction(2) ** (max(math.frexp(value)[1] - 1, min_exponent) - precision + 1)
-    result = float(round(Fraction(value) / step) * step)
-    return math.copysign(math.inf, value) if abs(result) >= 2.0 ** (max_exponent + 1) else result
-
-
-def as_float16(values) -> list:
-    return [narrow(value, 11, -14, 15) for value in values]
-
-
-def as_bfloat16(values) -> list:
-    return [narrow(value, 8, -126, 127) for value in values]
-
-
-def read_video(data: bytes | None) -> Record | None:
-    """The header of a probeable file, with ``frames`` as (time, picture) if it is also playable."""
-    try:
-        (length,) = struct.unpack("<I", data[4:8])
-        header = json.loads(data[8 : 8 + length].decode())
-        kinds = [isinstance(it, dict) and it.get("codec_type") for it in header["streams"]]
-        stream = header["streams"][kinds.index("video")]
-        duration, start = float(header["format"]["duration"]), float(stream["start_time"])
-        height, width = stream["height"], stream["width"]
-    except (TypeError, ValueError, KeyError, struct.error):
-        return None
-    sound_sides = all(type(side) is int and side > 0 for side in (height, width))
-    if data[:4] != b"RVID" or len(data) < 8 + length or not sound_sides:
-        return None
-    if not math.isfinite(duration + start):
-        return None
-    body, size, frames = data[8 + length :], 8 + height * width * 3, None
-    if len(body) % size == 0:
-        chunks = [body[at : at + size] for at in range(0, len(body), size)]
-        times = [struct.unpack("<d", chunk[:8])[0] for chunk in chunks]
-        if all(map(math.isfinite, times)) and times == sorted(set(times)):
-            frames = [(time, as_picture(it[8:], height, width)) for time, it in zip(times, chunks)]
-    return Record(
-        duration=duration, start=start, height=height, width=width, kinds=kinds, frames=frames
-    )
-
-
-def as_picture(pixels: bytes | None, height: int | None, width: int | None) -> np.ndarray | None:
-    if None in (pixels, height, width) or height < 1 or not 0 < len(pixels) == height * width * 3:
-        return None
-    return np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
-
-
-def at_rate(timed: list[tuple], stop: float, fps: float) -> list[tuple]:
-    """For each slot up to ``stop``, the last of the (time, ...) entries at or before it."""
-    slots = [math.floor(entry[0] * fps) for entry in timed]
-    wanted = range(slots[0], math.floor(stop * fps)) if timed else ()
-    return [timed[bisect_right(slots, slot) - 1] for slot in wanted]
-
-
-def thinned(entries: list, most: int) -> list:
-    if len(entries) <= most or most == 1:
-        return entries[:most]
-    step = (len(entries) - 1) / (most - 1)
-    return [entries[math.floor(index * step)] for index in range(most - 1)] + entries[-1:]
-
-
-def new_size(height: int, width: int, short_side: int | None, multiple: int | None) -> list[int]:
-    sides = [height, width]
-    if short_side is not None:
-        sides = [round(side * (short_side / min(height, width))) for side in sides]
-    return [side // (multiple or 1) * (multiple or 1) for side in sides]
-
-
-def resized(picture: np.ndarray, height: int, width: int) -> np.ndarray:
-    rows = [y * picture.shape[0] // height for y in range(height)]
-    return picture[np.ix_(rows, [x * picture.shape[1] // width for x in range(width)])]
-
-
-def square(picture: np.ndarray) -> np.ndarray:
-    side = min(picture.shape[:2])
-    picks = [
-        [(length - side) // 2 + at * side // 4 for at in range(4)] for length in picture.shape[:2]
-    ]
-    return picture[np.ix_(*picks)]
-
-
-def planar(picture: np.ndarray) -> bytes:
-    return b"".join(picture[:, :, channel].tobytes() for channel in range(3))
-
-
-def cells(picture: np.ndarray) -> dict[tuple[int, int], bytes]:
-    return {
-        (row, col): planar(picture[2 * row : 2 * row + 2, 2 * col : 2 * col + 2])
-        for row in range(picture.shape[0] // 2)
-        for col in range(picture.shape[1] // 2)
-    }
-
-
-def inputs(pixels: bytes) -> list[float]:
-    return [(byte - 128) / 128 for byte in pixels]
-
-
-def value_fits(value, field: dict) -> bool:
-    def is_number(it) -> bool:
-        return type(it) in (int, float)
-
-    def is_hex(it) -> bool:
-        return isinstance(it, str) and bool(re.fullmatch("([0-9a-fA-F]{2})*", it))
-
-    match field["dtype"]:
-        case "BOOL":
-            return isinstance(value, bool)
-        case "INT8" | "INT16" | "INT32" | "INT64" as dtype:
-            limit = 2 ** (int(dtype[3:]) - 1)
-            return type(value) is int and -limit <= value < limit
-        case "FLOAT" | "DOUBLE":
-            return is_number(value)
-        case "STRING" | "VARCHAR":
-            limit = field.get("max_length", math.inf)
-            return isinstance(value, str) and len(value.encode()) <= limit
-        case "ARRAY":
-            element = {"dtype": field["element_type"]}
-            return isinstance(value, list) and all(value_fits(it, element) for it in value)
-        case "JSON":
-            return value is not None
-        case "GEOMETRY":
-            return is_hex(value)
-        case "BINARY_VECTOR":
-            return is_hex(value) and len(value) * 4 == field["dim"]
-        case "SPARSE_FLOAT_VECTOR":
-            return isinstance(value, dict) and all(
-                re.fullmatch("[0-9]+", key) and is_number(it) for key, it in value.items()
-            )
-    return isinstance(value, list) and len(value) == field["dim"] and all(map(is_number, value))
-
-
-class BruteForce:
+class BruteForce(VideoJobs, FrameJobs, WritingJobs, StoredJobs, LogJobs, SearchJobs):
     """One archive. A method that has a job's name gives its rows, less any ids that are open."""
 
     def __init__(self, folder: Path):
@@ -215,740 +36,3 @@ class BruteForce:
         return next(
             json.loads(it.config_text) for it in self.table("job_configs") if it.config_name == name
         )
-
-    # Video files
-
-    @cache
-    def files(self) -> dict[str, Record | None]:
-        return {row.video_path: read_video(row.file_bytes) for row in self.table("video_files")}
-
-    def video_rows(self) -> list[Record]:
-        suffixes = (".mp4", ".avi", ".mov", ".mkv")
-        return [it for it in self.table("video_files") if it.video_path.lower().endswith(suffixes)]
-
-    def videos(self) -> dict[str, Record | None]:
-        return {row.video_path: self.files()[row.video_path] for row in self.video_rows()}
-
-    @cache
-    def playable(self) -> dict[str, Record]:
-        return {path: it for path, it in self.videos().items() if it and it.frames is not None}
-
-    @cache
-    def samples(self) -> list[tuple[str, int, np.ndarray]]:
-        return [
-            (path, frame_id, picture)
-            for path, it in self.playable().items()
-            for frame_id, (_, picture) in enumerate(at_rate(it.frames, it.start + it.duration, 1))
-        ]
-
-    @cache
-    def _checkpoint(self, model: str) -> tuple[np.ndarray, np.ndarray]:
-        found = next(it for it in self.table("encoders") if it.model_name == model)
-        return np.array(found.weights), np.array(found.bias)
-
-    def encode(self, picture: np.ndarray, feature: str, model: str = "grid32") -> dict[tuple, list]:
-        """The picture's vectors for one feature, by their position within the frame."""
-        weights, bias = self._checkpoint(model)
-        source = picture if feature.startswith("video") else square(picture)
-        grid = {at: (inputs(it) @ weights + bias).clip(-1, 1) for at, it in cells(source).items()}
-        if feature == "video_embedding":
-            return {at: it.tolist() for at, it in grid.items()}
-        if feature == "video_embedding_pooling":
-            return {(): mean(list(grid.values()))} if grid else {}
-        tokens = [np.max(list(grid.values()), axis=0), *grid.values()]
-        if feature == "token_embedding":
-            return {(number,): token.tolist() for number, token in enumerate(tokens)}
-        return {(): (tokens[0] / 2).tolist()}
-
-    @cache
-    def ingested(self, feature: str, model: str = "grid32") -> list[tuple]:
-        return [
-            (path, frame_id, *at, vector)
-            for path, frame_id, picture in self.samples()
-            if fits(path, frame_id)
-            for at, vector in self.encode(picture, feature, model).items()
-        ]
-
-    def ingest_patch_features(self):
-        return self.ingested("video_embedding")
-
-    def ingest_pooled_features(self):
-        return self.ingested("video_embedding_pooling", "grid1152")
-
-    def ingest_token_features(self):
-        return self.ingested("token_embedding", "token16")
-
-    def ingest_pooler_features(self):
-        return self.ingested("pooler_output", "token16")
-
-    def stream_ingest_videos(self):
-        return self.ingested("video_embedding_pooling")
-
-    ingest_into_vector_store = stream_ingest_videos
-
-    def ingest_scaled_half_precision(self):
-        for path, it in self.playable().items():
-            samples = at_rate(it.frames, it.start + it.duration, 2) if fits(path) else []
-            for frame_id, (_, picture) in enumerate(samples[:32768]):
-                scaled = resized(picture, *new_size(it.height, it.width, 4, 2))
-                for at, vector in self.encode(scaled, "video_embedding").items():
-                    yield path, frame_id, *at, as_bfloat16(vector)
-
-    def ingest_both_features(self):
-        yield from ((PATCH_COLLECTION, *row) for row in self.ingest_patch_features())
-        for path, frame_id, vector in self.stream_ingest_videos():
-            yield POOLED_COLLECTION, path, frame_id, -1, -1, vector
-
-    def run_configured_phases(self):
-        for number, phase in enumerate(self.config("weekly")["phases"]):
-            for feature in phase["model"]["features"]:
-                stored = self.ingested(feature, phase["model"]["name"])
-                for path, rows in group(stored, lambda row: row[0]).items():
-                    total = sum(abs(value) for row in rows for value in row[-1])
-                    counts = len({row[1] for row in rows}), len(rows)
-                    yield number, phase["db"]["name"], f"{feature}_collection", path, *counts, total
-
-    def quarantine_bad_videos(self):
-        n_samples = Counter(path for path, *_ in self.samples())
-        n_rows = Counter(path for path, *_ in self.ingest_patch_features())
-        for row in self.video_rows():
-            path, video = row.video_path, self.files()[row.video_path]
-            if path not in self.playable():
-                stage = "decode" if video else "read" if row.file_bytes is None else "probe"
-                yield path, stage, None, 0
-                continue
-            offered = n_samples[path] * (video.height // 2) * (video.width // 2)
-            outcome = "write" if n_rows[path] < offered else "done"
-            if n_samples[path] and not offered:
-                outcome = "encode"
-            yield path, outcome, n_samples[path], n_rows[path]
-
-    def _after_redoing(self, name: str, feature: str, skipped: set[str]):
-        redone = self.playable().keys() - skipped
-        yield from ((*row, True) for row in self.ingested(feature) if row[0] in redone)
-        yield from (
-            (*at, it.vector, False) for at, it in self.current(name).items() if at[0] not in redone
-        )
-
-    def resume_stopped_ingest(self):
-        finished = {it.video_path for it in self.ok_attempts(1)}
-        return self._after_redoing("stored_patches", "video_embedding", finished)
-
-    def refresh_changed_videos(self):
-        stale = {path for phase, path, *_ in self.list_pending_videos() if phase == 0}
-        return self._after_redoing(
-            "stored_frames", "video_embedding_pooling", self.videos().keys() - stale
-        )
-
-    def append_rerun(self):
-        places = self.places("stored_frames")
-        for place, rows in places.items():
-            yield from ((*place, number, row.vector, False) for number, row in enumerate(rows, 1))
-        for *place, vector in self.stream_ingest_videos():
-            yield *place, len(places.get(tuple(place), ())) + 1, vector, True
-
-    def probe_videos(self):
-        for path, it in self.videos().items():
-            if it:
-                streams = len(it.kinds), it.kinds.index("video")
-                yield path, True, it.duration, *streams, it.width, it.height, it.start
-            else:
-                yield path, False, *[None] * 6
-
-    def estimate_ingest_volume(self):
-        for folder, paths in group(self.videos(), top_folder).items():
-            known = present(*(self.files()[path] for path in paths))
-            frames = [
-                max(math.floor(it.start + it.duration) - math.floor(it.start), 0) for it in known
-            ]
-            rows = sum(
-                count * (it.height // 2) * (it.width // 2) for count, it in zip(frames, known)
-            )
-            seconds = math.fsum(it.duration for it in known)
-            yield folder, len(paths), len(known), seconds, sum(frames), rows, rows * 4608
-
-    def decode_all_frames(self):
-        for path, it in self.playable().items():
-            for number, (time, picture) in enumerate(it.frames):
-                label = it.start + number * (it.duration / max(len(it.frames) - 1, 1))
-                yield path, number, time, label, it.height, it.width, planar(picture)
-
-    def extract_with_user_encoder(self):
-        for path, frame_id, picture in self.samples():
-            colours = [
-                [sum(it[at : at + 4]) / 4 for at in (0, 4, 8)] for it in cells(picture).values()
-            ]
-            grid = picture.shape[0] // 2, picture.shape[1] // 2
-            if colours:
-                yield path, frame_id, "video_embedding", *grid, colours
-                yield path, frame_id, "video_embedding_pooling", *grid, [mean(colours)]
-
-    # Requests for files
-
-    def resolve_trim_windows(self):
-        for request in self.table("load_requests"):
-            video = self.files().get(request.video_path)
-            if not video:
-                yield request.request_id, "no_source", None, None, None
-                continue
-            start = max(present(video.start, request.start_time))
-            duration = video.duration - (start - default(request.start_time, start))
-            duration = min(duration, default(request.end_time, math.inf) - start)
-            playable = min(duration, video.start + video.duration - start)
-            yield request.request_id, "ok" if playable > 0 else "empty", start, duration, playable
-
-    def resolve_target_sizes(self):
-        for request in self.table("load_requests"):
-            video = self.files().get(request.video_path)
-            settings = request.short_side, request.size_divisible
-            if not video or min(present(1, *settings)) < 1:
-                yield request.request_id, "bad_request" if video else "no_source", None, None, None
-                continue
-            height, width = new_size(video.height, video.width, *settings)
-            changed = (height, width) != (video.height, video.width)
-            status = "ok" if height and width else "zero_size"
-            yield request.request_id, status, width, height, changed
-
-    def _file_windows(self):
-        for request in self.table("load_requests"):
-            video = self.files().get(request.video_path)
-            if video and video.frames:
-                start = max(present(video.start, request.start_time))
-                stops = [time + video.duration for time in present(video.start, request.start_time)]
-                stop = min(present(*stops, request.end_time))
-                yield request, video, start, stop, [
-                    it for it in video.frames if start <= it[0] < stop
-                ]
-
-    def load_requested_clips(self):
-        for request, video, start, stop, kept in self._file_windows():
-            if min(present(1, request.fps, request.short_side, request.size_divisible)) <= 0:
-                continue
-            size = new_size(video.height, video.width, request.short_side, request.size_divisible)
-            outputs = at_rate(kept, stop, request.fps) if request.fps else kept
-            step = 1 / request.fps if request.fps else (stop - start) / max(len(kept) - 1, 1)
-            for number, (_, picture) in enumerate(outputs if all(size) else ()):
-                yield request.request_id, number, start + number * step, *size, planar(
-                    resized(picture, *size)
-                )
-
-    def embed_requested_clips(self):
-        for request, _, _, stop, kept in self._file_windows():
-            samples = at_rate(kept, stop, 1)
-            vectors = [
-                it
-                for _, picture in samples
-                for it in self.encode(picture, "video_embedding").values()
-            ]
-            if vectors:
-                yield request.request_id, request.video_path, len(samples), mean(vectors)
-
-    # Decoded frames
-
-    @cache
-    def recordings(self) -> dict[str, list[Record]]:
-        timed = (
-            it
-            for it in self.distinct("source_frames", "video_path", "frame_no")
-            if it.ts is not None
-        )
-        return dict(
-            group(sorted(timed, key=lambda it: (it.ts, it.frame_no)), lambda it: it.video_path)
-        )
-
-    def pictures(self):
-        for frame in self.distinct("source_frames", "video_path", "frame_no"):
-            picture = as_picture(frame.pixels, frame.height, frame.width)
-            if picture is not None:
-                yield (frame.video_path, frame.frame_no), picture
-
-    def _window(self, request: Record) -> list[Record]:
-        frames = self.recordings().get(request.video_path, [])
-        bounds = default(request.start_time, -math.inf), default(request.end_time, math.inf)
-        low, high = (bisect_left(frames, bound, key=lambda it: it.ts) for bound in bounds)
-        return frames[low:high]
-
-    def trim_frames(self):
-        for request in self.table("load_requests"):
-            for number, it in enumerate(self._window(request)):
-                yield request.request_id, number, it.video_path, it.frame_no, it.ts, it.pixels
-
-    def resample_frames(self, fps: float = 1):
-        for path, frames in self.recordings().items():
-            end = max(it.ts + default(it.shown_for, 0) for it in frames)
-            for number, (_, it) in enumerate(at_rate([(it.ts, it) for it in frames], end, fps)):
-                yield path, number, frames[0].ts + number / fps, it.frame_no, it.ts, it.pixels
-
-    def cap_frames(self):
-        for request in self.table("load_requests"):
-            most, frames = default(request.max_frames, 768), self.recordings().get(
-                request.video_path, []
-            )
-            for number, it in enumerate(thinned(frames, most) if most > 0 else ()):
-                yield request.request_id, number, it.video_path, it.frame_no, it.ts
-
-    def pad_frames(self):
-        for path, frames in self.recordings().items():
-            for number, it in enumerate(frames):
-                yield path, number, it.frame_no, it.ts, False, it.pixels
-            for step in range(1, -len(frames) % 4 + 1):
-                time = it.ts + step * default(it.shown_for, 1)
-                yield path, number + step, it.frame_no, time, True, it.pixels
-
-    def select_clip_frames(self):
-        for request in self.table("load_requests"):
-            most, factor = default(request.max_frames, 768), default(request.temporal_factor, 1)
-            entries = self._window(request)
-            if not entries or min(most, factor, default(request.fps, 1)) <= 0:
-                continue
-            if request.fps:
-                shown_until = max(it.ts + default(it.shown_for, 0) for it in entries)
-                stop = min(present(shown_until, request.end_time))
-                entries = [
-                    it for _, it in at_rate([(it.ts, it) for it in entries], stop, request.fps)
-                ]
-            outputs = [(it.frame_no, False) for it in thinned(entries, most)]
-            while len(outputs) % factor:
-                outputs.append((outputs[-1][0], True))
-            yield from ((request.request_id, number, *it) for number, it in enumerate(outputs))
-
-    def resize_frames(self):
-        for key, picture in self.pictures():
-            size = new_size(*picture.shape[:2], 6, 2)
-            yield *key, *size, tuple(size) != picture.shape[:2], resized(picture, *size).tobytes()
-
-    def patchify_frames(self):
-        for key, picture in self.pictures():
-            if values := [inputs(cell) for cell in cells(picture).values()]:
-                yield *key, picture.shape[0] // 2, picture.shape[1] // 2, values
-
-    def preprocess_square_frames(self):
-        return ((*key, inputs(planar(square(picture)))) for key, picture in self.pictures())
-
-    def embed_frame_table(self, feature: str = "video_embedding", model: str = "grid32"):
-        for key, picture in self.pictures():
-            yield from ((*key, *at, it) for at, it in self.encode(picture, feature, model).items())
-
-    def embed_frame_tokens(self):
-        return self.embed_frame_table("token_embedding", "token16")
-
-    def embed_frame_pooler(self):
-        return self.embed_frame_table("pooler_output", "token16")
-
-    def frames_to_channels_first(self):
-        return ((*key, *picture.shape[:2], planar(picture)) for key, picture in self.pictures())
-
-    def stream_embed_live_frames(self):
-        usable = {key: picture for key, picture in self.pictures() if min(picture.shape[:2]) > 1}
-        for path, frames in self.recordings().items():
-            last = {
-                math.floor(it.ts): it.frame_no for it in frames if (path, it.frame_no) in usable
-            }
-            for slot, frame_no in last.items():
-                yield path, slot, frame_no, self.encode(
-                    usable[path, frame_no], "video_embedding_pooling"
-                )[()]
-
-    # Messages and records
-
-    def messages(self, feature: str | None = None) -> list[Record]:
-        found = self.distinct("feature_messages", "message_id")
-        found = [it for it in found if feature in (None, it.feature_name)]
-        return sorted(found, key=lambda it: (it.queued_at, it.message_id))
-
-    @staticmethod
-    def unpack(message: Record) -> tuple[str, list[tuple]]:
-        """A message's status, and its (frame_id, ..., vector) rows if it is well-formed."""
-        own = {"video_embedding": "embeddings", "token_embedding": "hidden_states"}
-        value = message.feature_value or {}
-        listed = value.get(own.get(message.feature_name, "frame_embeddings"))
-        if not fits(message.video_path):
-            return "bad_path", []
-        if listed is None:
-            return "no_value", []
-        if message.feature_name == "video_embedding":
-            sides = value["grid_rows"], value["grid_cols"]
-            if not 0 <= default(value["frame_id"], -1) <= 32767:
-                return "bad_frame", []
-            sides_fit = all(1 <= (side or 0) <= 32767 for side in sides)
-            if not sides_fit or len(listed) != math.prod(sides):
-                return "bad_grid", []
-            rows = [(value["frame_id"], *divmod(at, sides[1]), it) for at, it in enumerate(listed)]
-        elif len(listed) > 32768:
-            return "bad_frame", []
-        elif message.feature_name == "token_embedding":
-            if None in listed or len({len(frame) for frame in listed}) > 1:
-                return "bad_grid", []
-            rows = [(at, *token) for at, frame in enumerate(listed) for token in enumerate(frame)]
-        else:
-            rows = list(enumerate(listed))
-        dim = 16 if message.feature_name == "token_embedding" else 32
-        is_sound = all(is_vector(row[-1], dim) for row in rows)
-        return ("written", rows) if is_sound else ("bad_vector", [])
-
-    def _message_rows(self, feature: str):
-        for message in self.messages(feature):
-            yield from (
-                (message.message_id, message.video_path, *row) for row in self.unpack(message)[1]
-            )
-
-    def write_patch_messages(self):
-        return self._message_rows("video_embedding")
-
-    stream_write_patch_messages = write_patch_messages
-
-    def write_pooled_messages(self):
-        return self._message_rows("video_embedding_pooling")
-
-    def explode_token_messages(self):
-        return self._message_rows("token_embedding")
-
-    def route_feature_messages(self):
-        for message in self.messages():
-            collection = f"{message.feature_name}_collection"
-            is_declared = collection in (PATCH_COLLECTION, POOLED_COLLECTION)
-            status, rows = self.unpack(message) if is_declared else ("undeclared", [])
-            yield message.message_id, message.video_path, collection, status, len(rows)
-
-    def cast_half_precision(self):
-        for message in self.messages("token_embedding"):
-            for frame_id, frame in enumerate(
-                (message.feature_value or {}).get("hidden_states") or ()
-            ):
-                for patch_id, it in enumerate(frame or ()):
-                    if it is not None:
-                        narrowed = as_bfloat16(it), as_float16(it)
-                        yield message.message_id, frame_id, patch_id, *narrowed
-
-    def upsert_patch_messages(self):
-        stored, latest = self.current("stored_patches"), {}
-        for message in self.messages("video_embedding"):
-            if rows := self.unpack(message)[1]:
-                latest[message.video_path, rows[0][0]] = rows
-        yield from ((*at, it.vector, "kept") for at, it in stored.items() if at[:2] not in latest)
-        for (path, _), rows in latest.items():
-            for *at, vector in rows:
-                yield path, *at, vector, "updated" if (path, *at) in stored else "inserted"
-
-    def stream_replace_pooled_videos(self):
-        messages = self.messages("video_embedding_pooling")
-        latest = {it.video_path: it for it in messages if self.unpack(it)[0] == "written"}
-        stored = self.current("stored_frames")
-        yield from ((*at, it.vector, None) for at, it in stored.items() if at[0] not in latest)
-        for path, message in latest.items():
-            yield from ((path, *row, message.message_id) for row in self.unpack(message)[1])
-
-    def create_collections(self):
-        plain = {"BOOL": "boolean", "INT8": "tinyint", "INT16": "smallint", "INT32": "int"}
-        plain |= {"INT64": "bigint", "FLOAT": "float", "DOUBLE": "double", "STRING": "string"}
-        plain |= {
-            "JSON": "variant", "GEOMETRY": "binary", "SPARSE_FLOAT_VECTOR": "map<bigint,float>"
-        }
-
-        def stored_type(field: dict) -> str | None:
-            match field:
-                case {"dtype": "VARCHAR", "max_length": int()}:
-                    return "string"
-                case {"dtype": "BINARY_VECTOR", "dim": int()}:
-                    return "binary"
-                case {"dtype": "FLOAT_VECTOR" | "FLOAT16_VECTOR" | "BFLOAT16_VECTOR", "dim": int()}:
-                    return "array<float>"
-                case {"dtype": "ARRAY", "element_type": element}:
-                    return f"array<{plain[element]}>"
-            return plain.get(field["dtype"])
-
-        for row in self.table("job_configs"):
-            for number, phase in enumerate(json.loads(row.config_text)["phases"]):
-                for collection in phase["db"]["collections"]:
-                    types = [stored_type(field) for field in collection["fields"]]
-                    for at, it in enumerate(collection["fields"]):
-                        where = row.config_name, number, collection["name"], at
-                        flags = it.get("is_primary", False), it.get("auto_id", False), all(types)
-                        sizes = it.get("dim"), it.get("max_length")
-                        yield *where, it["name"], it["dtype"], types[at], *sizes, *flags
-
-    def conform_records(self):
-        declared = self.config("imports")["phases"][0]["db"]["collections"]
-        fields = {it["name"]: [f for f in it["fields"] if not f.get("auto_id")] for it in declared}
-        taken = set()
-        for record in sorted(self.table("insert_records"), key=lambda it: -it.record_id):
-            try:
-                row = json.loads(record.record_json, parse_constant=int)
-            except (TypeError, ValueError):
-                row = None
-            own = fields.get(record.collection_name)
-            if own is None or not isinstance(row, dict):
-                yield record.record_id, "bad_json" if own else "unknown_collection", None
-            elif misfits := [it["name"] for it in own if not value_fits(row.get(it["name"]), it)]:
-                yield record.record_id, "bad_field", misfits[0]
-            else:
-                keys = {
-                    (record.collection_name, row[it["name"]]) for it in own if it.get("is_primary")
-                }
-                yield record.record_id, "superseded" if keys & taken else "ok", None
-                taken |= keys
-
-    def import_typed_records(self):
-        good = {record_id for record_id, status, _ in self.conform_records() if status == "ok"}
-        for record in self.table("insert_records"):
-            if record.record_id not in good or record.collection_name != "frame_note_collection":
-                continue
-            it = Record(**json.loads(record.record_json))
-            sparse = sorted((int(index), value) for index, value in it.sparse_vector.items())
-            yield (
-                *(it.note_id, it.video_path, it.frame_id, it.reviewed, it.rating, it.plays),
-                *(np.float32(it.brightness).item(), float(it.offset_seconds), it.remark, it.marks),
-                *([it.extra], bytes.fromhex(it.spot), np.float32(it.embeddings).tolist()),
-                bytes.fromhex(it.sign_bits),
-                as_float16(np.float32(it.half_vector).tolist()),
-                as_bfloat16(np.float32(it.brain_vector).tolist()),
-                [index for index, _ in sparse],
-                [np.float32(value).item() for _, value in sparse],
-            )
-
-    # Stored collections
-
-    @cache
-    def places(self, name: str) -> dict[tuple, list[Record]]:
-        """The rows of each place, oldest first."""
-        places = defaultdict(list)
-        for row in sorted(self.table(name), key=lambda it: it.id):
-            row_id, *place, vector = vars(row).values()
-            places[tuple(place)].append(Record(id=row_id, place=tuple(place), vector=vector))
-        return dict(places)
-
-    @cache
-    def current(self, name: str) -> dict[tuple, Record]:
-        return {place: rows[-1] for place, rows in self.places(name).items()}
-
-    def _by_prefix(self, name: str, length: int) -> dict[tuple, list[Record]]:
-        return group(self.current(name).values(), lambda it: it.place[:length])
-
-    def preview_collections(self):
-        for row in sorted(self.table("stored_patches"), key=lambda it: it.id)[:10]:
-            yield "video_embedding", *vars(row).values()
-        for it in sorted(self.table("stored_frames"), key=lambda it: it.id)[:10]:
-            place = it.video_path, it.frame_id, None, None
-            yield "video_embedding_pooling", it.id, *place, it.frame_embeddings
-
-    def export_vector_batches(self):
-        return (vars(row).values() for row in self.table("stored_patches"))
-
-    def read_finished_features(self):
-        finished = {it.video_path for it in self.ok_attempts(1)}
-        return (
-            (it.id, *at, it.vector)
-            for at, it in self.current("stored_patches").items()
-            if at[0] in finished
-        )
-
-    def stream_pool_patches(self):
-        for frame, rows in self._by_prefix("stored_patches", 2).items():
-            yield *frame, len(rows), max(it.id for it in rows), mean([it.vector for it in rows])
-
-    def mean_pool_patches(self):
-        return ((*row[:3], row[4]) for row in self.stream_pool_patches())
-
-    def pool_video_vectors(self):
-        for video, rows in self._by_prefix("stored_frames", 1).items():
-            yield *video, len(rows), mean([it.vector for it in rows])
-
-    def assemble_patch_grids(self):
-        for frame, rows in self._by_prefix("stored_patches", 2).items():
-            vectors = {it.place[2:]: it.vector for it in rows}
-            height, width = (max(sides) + 1 for sides in zip(*vectors))
-            grid = [vectors.get(divmod(at, width)) for at in range(height * width)]
-            yield *frame, height, width, grid.count(None), grid
-
-    def merge_patch_blocks(self):
-        patches = self.current("stored_patches").values()
-        blocks = group(patches, lambda it: (*it.place[:2], it.place[2] // 2, it.place[3] // 2))
-        return (
-            (*block, len(rows), mean([it.vector for it in rows])) for block, rows in blocks.items()
-        )
-
-    def fetch_clip_features(self):
-        videos = self._by_prefix("stored_frames", 1)
-        for request in self.table("load_requests"):
-            low, high = default(request.start_time, -math.inf), default(request.end_time, math.inf)
-            rows = videos.get((request.video_path,), [])
-            found = sorted((it.place[1], it.vector) for it in rows if low <= it.place[1] < high)
-            yield request.request_id, len(found), [it[0] for it in found], [it[1] for it in found]
-
-    def compact_collection(self):
-        for place, rows in self.places("stored_patches").items():
-            yield rows[-1].id, *place, rows[-1].vector, len(rows) - 1
-
-    def purge_removed_videos(self):
-        for collection, name in (
-            (PATCH_COLLECTION, "stored_patches"), (POOLED_COLLECTION, "stored_frames")
-        ):
-            for path, count in Counter(it.video_path for it in self.table(name)).items():
-                yield collection, path, count, count if path in self.files() else 0
-
-    def backfill_pooled_features(self):
-        stored = self.current("stored_frames")
-        yield from ((*at, it.vector, False) for at, it in stored.items())
-        yield from (
-            (*row[:2], row[3], True) for row in self.mean_pool_patches() if row[:2] not in stored
-        )
-
-    def find_missing_patches(self):
-        for (path,), rows in self._by_prefix("stored_patches", 1).items():
-            n_frames, height, width = (max(it.place[at] for it in rows) + 1 for at in (1, 2, 3))
-            counts, full = Counter(it.place[1] for it in rows), height * width
-            for is_short, run in groupby(range(n_frames), lambda frame: counts[frame] < full):
-                if is_short:
-                    run = {frame: counts[frame] for frame in run}
-                    absent = list(run.values()).count(0)
-                    yield path, min(run), max(run), absent, full * len(run) - sum(run.values())
-
-    def reconcile_log_with_store(self):
-        for phase, name in enumerate(("stored_frames", "stored_patches")):
-            stored = Counter(path for path, _ in self._by_prefix(name, 2))
-            logged = {it.video_path: it.n_frames for it in self.ok_attempts(phase)}
-            for path in stored.keys() | logged.keys():
-                verdict = "unknown" if path in logged else "unfinished"
-                if logged.get(path) is not None:
-                    verdict = ("match", "surplus", "short")[np.sign(stored[path] - logged[path])]
-                yield phase, path, logged.get(path), stored[path], verdict
-
-    # The run log
-
-    def events(self) -> list[Record]:
-        return sorted(
-            self.distinct("run_events", "event_id"), key=lambda it: (it.logged_at, it.event_id)
-        )
-
-    @cache
-    def attempts(self) -> list[Record]:
-        """All attempts, in the order of their runs."""
-        about_videos = (it for it in self.events() if it.video_path is not None)
-        found = []
-        for key, lines in sorted(
-            group(about_videos, lambda it: (it.run_id, it.phase, it.video_path)).items()
-        ):
-            kinds = group(lines, lambda it: it.event_kind)
-            attempt = Record(
-                **dict(zip(("run_id", "phase", "video_path"), key)),
-                status="failed" if kinds["error"] else "ok" if kinds["finish"] else "open",
-                began_at=min((it.logged_at for it in kinds["start"]), default=None),
-                ended_at=max((it.logged_at for it in kinds["finish"]), default=None),
-                n_frames=max(present(*(it.n_items for it in kinds["loaded"])), default=None),
-                error_detail=next((it.detail for it in kinds["error"]), None),
-                device=next((it.device for it in kinds["start"]), None),
-                seconds=None,
-            )
-            if attempt.began_at and attempt.ended_at:
-                attempt.seconds = (attempt.ended_at - attempt.began_at).total_seconds()
-            found.append(attempt)
-        return found
-
-    def ok_attempts(self, phase: int | None = None) -> list[Record]:
-        return [it for it in self.attempts() if it.status == "ok" and phase in (None, it.phase)]
-
-    def build_attempt_ledger(self):
-        return (list(vars(attempt).values())[:8] for attempt in self.attempts())
-
-    def list_pending_videos(self):
-        tried = group(self.attempts(), lambda it: (it.phase, it.video_path))
-        for file in self.video_rows():
-            for phase in (0, 1):
-                attempts = tried[phase, file.video_path]
-                starts = [it.began_at for it in attempts if it.status == "ok"]
-                if not any(start >= file.modified_at for start in present(*starts)):
-                    reason = "changed" if starts else "retry" if attempts else "new"
-                    yield phase, file.video_path, reason, len(attempts), file.size_bytes
-
-    def ingest_report(self):
-        attempts = group(self.attempts(), lambda it: (it.run_id, it.phase))
-        for key, lines in group(self.events(), lambda it: (it.run_id, it.phase)).items():
-            kinds, outcomes = group(lines, lambda it: it.event_kind), group(
-                attempts[key], lambda it: it.status
-            )
-            yield (
-                *key,
-                sum(it.n_items or 0 for it in kinds["found"]),
-                *(len(outcomes[status]) for status in ("ok", "failed", "open")),
-                sum(it.n_frames or 0 for it in outcomes["ok"]),
-                *(len(kinds[kind]) for kind in ("insert_error", "model_error")),
-            )
-
-    def device_throughput(self):
-        timed = (
-            it
-            for it in self.ok_attempts()
-            if (it.seconds or 0) > 0 and None not in (it.n_frames, it.device)
-        )
-        for key, attempts in group(timed, lambda it: (it.phase, it.device)).items():
-            frames, seconds = sum(it.n_frames for it in attempts), sum(
-                it.seconds for it in attempts
-            )
-            yield *key, len(attempts), frames, seconds, frames / seconds
-
-    def repeated_failures(self):
-        for key, attempts in group(self.attempts(), lambda it: (it.phase, it.video_path)).items():
-            streak = []
-            for it in attempts:
-                streak = {"ok": [], "open": streak, "failed": [*streak, it.run_id]}[it.status]
-            if len(streak) > 1:
-                yield *key, len(streak), streak[0], streak[-1]
-
-    def stream_ingest_progress(self):
-        def interval(line: Record) -> tuple:
-            minute = line.logged_at.replace(second=0, microsecond=0)
-            return minute - timedelta(minutes=minute.minute % 10), line.phase
-
-        for key, lines in group(self.events(), interval).items():
-            kinds = Counter(it.event_kind for it in lines)
-            frames = sum(it.n_items or 0 for it in lines if it.event_kind == "loaded")
-            errors = kinds["error"] + kinds["insert_error"] + kinds["model_error"]
-            yield *key, kinds["start"], kinds["finish"], frames, errors
-
-    def stream_stalled_attempts(self):
-        for it in self.attempts():
-            if it.began_at and default(it.seconds, math.inf) > 300:
-                yield it.run_id, it.phase, it.video_path, it.began_at, it.ended_at
-
-    # Searches
-
-    def vector_searches(self) -> list[tuple[int, list[float], str | None]]:
-        return [
-            (it.search_id, it.query_vector, it.path_prefix)
-            for it in self.table("search_requests")
-            if is_vector(it.query_vector, 32) and any(it.query_vector)
-        ]
-
-    @staticmethod
-    def _top_ten(searches, candidates: dict[tuple, list], one_per_video: bool):
-        for search_id, query, prefix in searches:
-            allowed = (
-                it for it in candidates.items() if any(it[1]) and it[0][0].startswith(prefix or "")
-            )
-            best = {}
-            for loss, place in sorted((-cosine(query, vector), place) for place, vector in allowed):
-                best.setdefault(place[0] if one_per_video else place, (*place, -loss))
-            yield from ((search_id, rank, *hit) for rank, hit in zip(range(1, 11), best.values()))
-
-    def stored_vectors(self, name: str) -> dict[tuple, list[float]]:
-        return {place: row.vector for place, row in self.current(name).items()}
-
-    def search_frames(self):
-        return self._top_ten(self.vector_searches(), self.stored_vectors("stored_frames"), False)
-
-    def search_videos_by_patch(self):
-        return self._top_ten(self.vector_searches(), self.stored_vectors("stored_patches"), True)
-
-    def search_by_image(self):
-        def pooled(picture: np.ndarray | None) -> list[float]:
-            encoded = {} if picture is None else self.encode(picture, "video_embedding_pooling")
-            return encoded.get((), [])
-
-        searches = [
-            (it.search_id, vector, it.path_prefix)
-            for it in self.table("search_requests")
-            if any(vector := pooled(as_picture(it.pixels, it.height, it.width)))
-        ]
-        return self._top_ten(
-            searches, {(path, at): pooled(it) for path, at, it in self.samples()}, True
-        )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.support.brute_force import group
+from tests.support.plain import group
 
 
 def share_of_true_neighbours(hits: list[tuple], queries: dict, candidates: dict, k: int) -> float:

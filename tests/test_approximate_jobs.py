@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from framevec.queries import monitoring, retrieval, stored
-from tests.support.brute_force import group, top_folder
 from tests.support.compare import rows_of
+from tests.support.plain import group, top_folder
 from tests.support.quality import assert_trained_codebooks, share_of_true_neighbours
 
 ARCHIVES = ["sf0.01", "awkward"]

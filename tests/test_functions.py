@@ -12,8 +12,8 @@ from framevec.functions import json_values as J
 from framevec.functions.geometry import target_size
 from framevec.functions.timing import evenly_spaced, slot_end, trim_window
 from framevec.functions.vectors import BFLOAT16, FLOAT16, narrow_vector
-from tests.support.brute_force import as_bfloat16, new_size, thinned
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plain import as_bfloat16, new_size, thinned
 
 
 def frame(spark, rows, *names: str):

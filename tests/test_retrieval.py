@@ -89,7 +89,7 @@ def test_saved_codebooks_give_the_stored_four_bytes(spark, database):
     rows, _ = as_rows(spark, draw("clustered", 500))
     learning.quantize(database, rows, "vector", n_blocks=8, n_codewords=16)
     model = Codebooks.from_rows(database.read(learning.PRODUCT_CODEBOOKS.name))
-    stored = rows_of(database.read("quantized_rows"))
+    stored = rows_of(database.read(learning.QUANTIZED_ROWS))
     assert_rows(model.encode(rows, "vector"), stored)
     assert {len(packed) for _, packed, _ in stored} == {4}
 

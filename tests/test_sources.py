@@ -26,9 +26,9 @@ from framevec.sources.folder import list_files, scan_videos
 from framevec.sources.probe import probe
 from framevec.sources.tables import read_table
 from tests.support import archives
-from tests.support.brute_force import at_rate
 from tests.support.builders import file_rows, picture, table, video, write_files
 from tests.support.compare import assert_rows
+from tests.support.plain import at_rate
 from tests.support.plans import largest_share
 
 
