@@ -29,8 +29,11 @@ def preview(
         raise ConfigError(f"{feature.collection_name!r} is not declared")
     rows = collections[feature.collection_name]
     key = next((column.name for column in rows.schema if column.metadata.get("is_primary")), "id")
+    # The keys are read alone first, so that the scan for the vectors can skip nearly all files.
+    last = max((row[0] for row in rows.select(key).orderBy(key).take(limit)), default=None)
     name, vector = F.lit(feature.name).alias("feature_name"), rows[feature.vector_column]
-    return rows.orderBy(key).limit(limit).select(name, key, *feature.place, vector.alias("vector"))
+    oldest = rows.where(rows[key] <= last).orderBy(key).limit(limit)
+    return oldest.select(name, key, *feature.place, vector.alias("vector"))
 
 
 def finished_rows(rows: DataFrame, feature: Feature, events: DataFrame, phase: int) -> DataFrame:
