@@ -61,6 +61,7 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="framevec", description="Turn videos into embeddings.")
+    parser.add_argument("--master", help="such as local[24]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(name: str, action, purpose: str) -> argparse.ArgumentParser:
@@ -105,8 +106,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("framevec").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
-        arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
+        arguments.action(spark, arguments)
     except ConfigError as error:
         print(f"framevec: {error}", file=sys.stderr)
         return 2

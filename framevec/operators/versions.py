@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from framevec.batches import Batches, extend_schema, map_batches
 from framevec.operators import skew
 from framevec.schema import quoted
 
@@ -29,7 +33,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def _is_heavy(rows: DataFrame) -> bool:
     """Whether a table has many files and large rows, such as full-size pictures or wide vectors."""
-    if rows.isStreaming or skew.has_few_files(rows):
+    if skew.has_few_files(rows):
         return False
     first = rows.limit(3).toArrow()
     return first.nbytes > HEAVY_ROW_BYTES * len(first)
@@ -57,9 +61,20 @@ def _resolve_repeats(
     return single.unionByName(resolve(contested)).select(rows.columns)
 
 
+def _without_nearby_copies(key: list[str], batches: Batches) -> Batches:
+    for batch in batches:
+        numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
+        yield batch.take(numbered.group_by(key).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count a row that was delivered twice once. Rows with the same ``key`` have to be equal."""
-    return _resolve_repeats(rows, key, key, lambda some: some.dropDuplicates(list(key)))
+    key = list(key)
+    if rows.isStreaming:
+        # A stream's state would get all copies of a row in one task, so tasks thin them out first.
+        thinned = map_batches(rows, partial(_without_nearby_copies, key), extend_schema(rows))
+        return thinned.dropDuplicates(key)
+    return _resolve_repeats(rows, key, key, lambda some: some.dropDuplicates(key))
 
 
 def current_rows(rows: DataFrame, place: Sequence[str], key: str = "id") -> DataFrame:

@@ -297,9 +297,13 @@ class Transaction(Snapshot):
     def _swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some files. A folder that loses one is listed by file."""
         gone, parents = set(files), {file.rpartition("/")[0] for file in files}
-        whole = [path for path in self.paths(name) if path not in gone and path not in parents]
-        opened = self.read(name, [path for path in self.paths(name) if path in parents])
-        siblings = sorted(set(map(path_of_uri, opened.inputFiles())) - gone)
+        paths = self.paths(name)
+        whole = [path for path in paths if path not in gone and path not in parents]
+        opened = self.read(name, [path for path in paths if path in parents])
+        listed = set(map(path_of_uri, opened.inputFiles()))
+        if nested := gone - listed - set(paths):
+            raise ConfigError(f"{name!r} cannot change, as {nested.pop()} lies in a subfolder")
+        siblings = sorted(listed - gone)
         self._entry(name)["paths"] = [*whole, *siblings, self._write_unchanged(name, rows)]
 
     def commit(self, batch: StreamBatch | None = None) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framevec.operators.attempts import ATTEMPT_KEY, ERROR_KINDS, elapsed_micros, on_kind
+from framevec.operators.versions import drop_copies
 from framevec.schema import Table
 from framevec.sinks.database import ROUTE, Database, Transaction
 from framevec.streaming.runner import run_stream
@@ -31,7 +32,7 @@ def follow_progress(
     kind = F.col("event_kind")
     progress = (
         events.select("event_id", "logged_at", "phase", "event_kind", "n_items")
-        .dropDuplicates(["event_id"])
+        .transform(drop_copies, ["event_id"])
         .groupBy(F.window("logged_at", interval)["start"].alias("interval_start"), "phase")
         .agg(
             F.count_if(kind == "start").alias("n_started"),

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from framevec.operators import timeline
 from framevec.queries import (
     frames,
     ingestion,
@@ -17,6 +18,7 @@ from framevec.queries import (
     videos,
     writing,
 )
+from framevec.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of, without_ids
 
 WITHOUT_OPEN_COLUMNS = [
@@ -131,6 +133,11 @@ def test_rows_that_a_merge_keeps_keep_their_ids(spark, archive, job, table, is_o
         assert row_id == archive.current(table)[tuple(place)].id
 
 
+def test_recordings_can_be_resampled_at_any_rate(spark, archive):
+    resampled = timeline.resample(read_table(spark, archive.folder, "source_frames"), fps=0.3)
+    assert_rows(resampled, archive.resample_frames(fps=0.3))
+
+
 def test_half_precision_is_exact(spark, archive):
     rows = writing.cast_half_precision(spark, archive.folder)
     assert_rows(rows, archive.cast_half_precision(), tolerance=0)

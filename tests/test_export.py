@@ -7,9 +7,13 @@ from unittest.mock import MagicMock, call
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.features import POOLED
+from framevec.plans.imports import import_records
+from framevec.queries.archive import Archive
+from framevec.queries.writing import NOTE_COLLECTION
 from framevec.schema import Collection, Field
 from framevec.sinks import export
 from framevec.sinks.clients import FolderClient, MilvusClient, read_folder_store, register_client
@@ -87,6 +91,15 @@ def test_a_later_export_sends_only_what_is_new(database, tmp_path, monkeypatch):
     assert_rows(database.read(EXPORT_RECEIPTS.name).select("n_rows"), zip([20, 10, 5]))
 
 
+def test_all_dtypes_reach_the_store(spark, awkward, database, tmp_path):
+    tables = Archive(spark, awkward.folder)
+    import_records(database, tables.table("insert_records"), tables.config("imports").collections)
+    notes = database.snapshot().collection(NOTE_COLLECTION)
+    export_collection(database, notes, ExportTarget("folder", {"path": str(tmp_path)}))
+    held = read_folder_store(spark, str(tmp_path), notes).drop("batch_id", "batch_rows")
+    assert_rows(held, rows_of(database.read(notes.name).withColumn("extra", F.to_json("extra"))))
+
+
 def test_unknown_sinks_and_other_schemas_are_refused(tmp_path):
     with pytest.raises(ConfigError, match="unknown sink type"):
         ExportTarget("tape")
