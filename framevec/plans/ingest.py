@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from framevec.sources.decode import Sampling, sample_videos, unroll
 from framevec.sources.decoders import Decoder
 from framevec.sources.probe import holds_content
 
+log = logging.getLogger(__name__)
+
 INPUT_BYTES_PER_TASK = 32 << 20
 MAX_TASKS = 200_000
 WAVE_BYTES = 1 << 40
@@ -144,8 +147,10 @@ class Ingestion:
         run_id = run_id or ledger.new_run_id(self.database.snapshot())
         videos = self._mark_pending(videos, mode)
         pending_bytes = "zeroifnull(sum(double(size_bytes)) FILTER (WHERE is_pending))"
-        n_found, n_bytes = videos.selectExpr("count(*)", pending_bytes).first()
-        waves = _waves(videos.where("is_pending"), n_bytes)
+        counts = videos.selectExpr("count(*)", "count_if(is_pending)", pending_bytes)
+        n_found, n_pending, n_bytes = counts.first()
+        log.info("found %d videos, of which %d are to be encoded", n_found, n_pending)
+        waves = _waves(videos.where("is_pending" if n_pending else "false"), n_bytes)
         tasks = _task_count(videos.sparkSession, n_bytes / len(waves))
         for number, wave in enumerate(waves):
             with self.database.transaction() as transaction:
@@ -159,6 +164,7 @@ class Ingestion:
                     n_found=n_found if number == 0 else None,
                     tasks=tasks,
                 )
+            log.info("committed wave %d of %d", number + 1, len(waves))
         keys = {
             it.name: KeyRange(it.auto_key, first, transaction.next_key(it))
             for it, first in zip(self.collections, first_keys)

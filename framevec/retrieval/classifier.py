@@ -129,7 +129,7 @@ def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassi
     if not categories:
         return LinearClassifier([], np.empty((0, 1)), np.empty(0))
 
-    counts, sums, products = training.total(partial(_moments, categories))
+    counts, sums, products = training.total(partial(_moments, categories), "fold", "category")
     matrices = (it.reshape(N_FOLDS, -1, training.dim) for it in (sums, products))
     moments = [counts.reshape(N_FOLDS, -1), *matrices]
     final = _discriminants(categories, *(it.sum(axis=0) for it in moments))
@@ -138,7 +138,7 @@ def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassi
         for number in range(N_FOLDS)
     ]
 
-    fitted, wins, losses = training.total(partial(_trial, final, blind))
+    fitted, wins, losses = training.total(partial(_trial, final, blind), "fold", "category")
     sizes = moments[0].sum(axis=0)
     eligible = np.flatnonzero(fitted >= sizes.max())
     if not len(eligible):

@@ -89,13 +89,14 @@ class VectorSet:
         chosen = drawn.where(F.col("draw") * self.count < size).toArrow().sort_by("draw")
         return to_matrix(chosen[self.column])
 
-    def total(self, measure: Measure) -> list[np.ndarray]:
+    def total(self, measure: Measure, *columns: str) -> list[np.ndarray]:
         """Add up, over all rows, the arrays that ``measure`` gives per batch; return them flat.
 
-        Each task sends one partial sum, and these are merged in a tree, so no process ever
-        receives more than a few dozen of them.
+        A batch has the vectors and the given other ``columns``. Each task sends one partial sum,
+        and these are merged in a tree, so no process ever receives more than a few dozen of them.
         """
-        partials = map_batches(self.rows, partial(_measure_rows, measure, self.column), _PARTIAL)
+        rows = self.rows.select(self.column, *columns)
+        partials = map_batches(rows, partial(_measure_rows, measure, self.column), _PARTIAL)
         n_partials = self.rows.rdd.getNumPartitions()
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
