@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     IntegralType,
     NumericType,
@@ -33,12 +34,14 @@ _ORDERED = (IntegralType, StringType)
 
 
 def _size_terms(columns: StructType, prefix: str = "") -> Iterator[str]:
-    """SQL terms that add up to the bytes that a row of scalars and structs takes in memory."""
+    """SQL terms that add up to a row's bytes in memory. Its arrays must be of numbers."""
     for column in columns:
         name = prefix + quoted(column.name)
         yield "16"
         if isinstance(column.dataType, StructType):
             yield from _size_terms(column.dataType, f"{name}.")
+        elif isinstance(column.dataType, ArrayType):
+            yield f"8 * zeroifnull(array_size({name}))"
         elif not isinstance(column.dataType, _FIXED_WIDTH):
             yield f"zeroifnull(octet_length({name}))"
 
@@ -84,7 +87,7 @@ def salted_join(
 
 
 class Lookup:
-    """Scalar facts with one row per key, computed once and measured, for joining onto big tables.
+    """Facts with one row per key, computed once and measured, for joining onto big tables.
 
     Small facts are broadcast, so the big table is not shuffled at all. Otherwise the join is
     salted. ``on`` defaults to all columns. Any ``measures`` end up in ``measured``.
