@@ -1,21 +1,24 @@
-"""Deal with repeated rows: copies that were delivered twice, and versions that reruns left."""
+"""Deal with repeated rows: copies that were delivered twice, and versions that reruns left.
+
+Repeats are few and rows are heavy. So the keys alone are counted first, and rows whose key occurs
+once stay in the task that reads them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framevec.batches import Batches, extend_schema, map_batches
 from framevec.operators import skew
+from framevec.operators.bloom import sieve
 from framevec.schema import quoted
 
-HEAVY_ROW_BYTES = 4096
-
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts last by ``order`` for each ``key``.
@@ -31,34 +34,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def _is_heavy(rows: DataFrame) -> bool:
-    """Whether a table has many files and large rows, such as full-size pictures or wide vectors."""
-    if skew.has_few_files(rows):
-        return False
-    first = rows.limit(3).toArrow()
-    return first.nbytes > HEAVY_ROW_BYTES * len(first)
-
-
-def _resolve_repeats(
-    rows: DataFrame,
-    key: Sequence[str],
-    scope: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Leave one row per ``key`` by ``resolve``, which shuffles all that it is given.
-
-    Repeats are few, so for heavy rows the keys alone are counted first. Only the rows whose
-    ``scope`` has a repeated key are then shuffled, and the others stay where they are read.
-    """
-    if not _is_heavy(rows):
-        return resolve(rows)
-    repeated = skew.Lookup(rows.groupBy(*key).count().where("count > 1").select(*scope).distinct())
-    if repeated.is_empty:
-        return rows
-    if not repeated.is_small:
-        return resolve(rows)
-    single, contested = (repeated.join(rows, how) for how in ("left_anti", "left_semi"))
-    return single.unionByName(resolve(contested)).select(rows.columns)
+def _repeated_keys(rows: DataFrame, key: Sequence[str], *facts: Column) -> skew.Lookup:
+    """The keys with several rows, as a struct ``_key``, in which nulls join like other values."""
+    counted = rows.groupBy(*key).agg(F.count("*").alias("_count"), *facts).where("_count > 1")
+    return skew.Lookup(counted.withColumn("_key", F.struct(*key)).drop("_count", *key), ["_key"])
 
 
 def _without_nearby_copies(key: list[str], batches: Batches) -> Batches:
@@ -74,14 +53,28 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         # A stream's state would get all copies of a row in one task, so tasks thin them out first.
         thinned = map_batches(rows, partial(_without_nearby_copies, key), extend_schema(rows))
         return thinned.dropDuplicates(key)
-    return _resolve_repeats(rows, key, key, lambda some: some.dropDuplicates(key))
+    repeated = _repeated_keys(rows, key)
+    if repeated.is_empty:
+        return rows
+    single, contested = sieve(rows, repeated.facts.select("_key.*"), key)
+    return single.unionByName(contested.dropDuplicates(key))
 
 
 def current_rows(rows: DataFrame, place: Sequence[str], key: str = "id") -> DataFrame:
-    """Hide what reruns replaced: keep the row with the highest automatic ``key`` at each place."""
-    return _resolve_repeats(
-        rows, place, ["video_path"], lambda some: latest_per_key(some, place, [key])
-    )
+    """Hide what reruns replaced: keep the row with the highest automatic ``key`` at each place.
+
+    If the contested places are too many to broadcast, only the rows that a Bloom filter of them
+    lets through are shuffled.
+    """
+    repeated = _repeated_keys(rows, place, F.max(key).alias("_newest"))
+    if repeated.is_empty:
+        return rows
+    if repeated.is_small:
+        compared = repeated.join(rows.withColumn("_key", F.struct(*place)), "left")
+        is_current = F.isnull("_newest") | (F.col(key) == F.col("_newest"))
+        return compared.where(is_current).drop("_key", "_newest")
+    single, contested = sieve(rows, repeated.facts.select("_key.*"), place)
+    return single.unionByName(latest_per_key(contested, place, [key]))
 
 
 def number_copies(rows: DataFrame, place: Sequence[str]) -> DataFrame:

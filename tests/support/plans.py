@@ -8,6 +8,8 @@ import io
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framevec.session import settings
+
 # Keeps Spark from hiding the partitioning that large data would get.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -21,6 +23,27 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    return _measure(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    return _measure(rows, "Scan parquet", "numOutputRows")
+
+
+def _measure(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute a DataFrame, and add up one metric of one kind of operator."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += (node.children().apply(at) for at in range(node.children().size()))
+        if node.nodeName().startswith(operator):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of all rows that lies in the fullest partition."""
     counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
