@@ -91,7 +91,8 @@ def standing_receipts(
     snapshot: Snapshot, collection: str, subjects: Lookup | None = None
 ) -> DataFrame:
     """The receipt of the latest message about each frame or video of a collection."""
-    receipts = snapshot.read(MESSAGE_RECEIPTS.name).where(F.col("collection") == collection)
+    nearby = subjects and snapshot.paths_for(MESSAGE_RECEIPTS.name, subjects.facts)
+    receipts = snapshot.read(MESSAGE_RECEIPTS.name, nearby).where(F.col("collection") == collection)
     receipts = receipts.withColumn("subject", _subject())
     if subjects:
         receipts = subjects.prefilter(receipts.withColumn("digest", F.xxhash64("subject")))
@@ -112,7 +113,8 @@ def merge_messages(
     winners = latest_per_key(checked.withColumn("subject", _subject()), ["subject"], _ORDER)
     if transaction.paths(MESSAGE_RECEIPTS.name):
         winners = cut_lineage(winners)
-        subjects = Lookup(winners.select(F.xxhash64("subject").alias("digest")))
+        digests = winners.select(F.xxhash64("subject").alias("digest"), "video_path")
+        subjects = Lookup(digests, ["digest"])
         standing = standing_receipts(transaction, collection.name, subjects)
         standing = standing.select("subject", F.struct(*_ORDER).alias("standing"))
         is_newer = F.col("standing").isNull() | (F.struct(*_ORDER) > F.col("standing"))

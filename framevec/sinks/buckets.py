@@ -1,0 +1,29 @@
+"""Which hash buckets of ``video_path`` a write has rows in, so that later changes can skip it."""
+
+from __future__ import annotations
+
+import base64
+import zlib
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+KEY = "video_path"
+# The number of bits in one of Spark's bitmaps.
+N_BUCKETS = 32_768
+
+
+def occupied() -> Column:
+    """An aggregate that gives the bitmap of the rows' buckets."""
+    return F.bitmap_construct_agg(F.pmod(F.xxhash64(KEY), F.lit(N_BUCKETS)))
+
+
+def pack(bitmap: bytes) -> str:
+    return base64.b64encode(zlib.compress(bitmap)).decode()
+
+
+def may_overlap(packed: str | None, bitmap: bytes) -> bool:
+    """Whether two bitmaps share a bucket. One that was never recorded may hold any."""
+    if packed is None:
+        return True
+    return bool(int.from_bytes(zlib.decompress(base64.b64decode(packed))) & int.from_bytes(bitmap))

@@ -15,11 +15,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -29,6 +29,7 @@ from framevec.files import SharedFolder, escape_glob, path_of_uri
 from framevec.operators.skew import Lookup
 from framevec.schema import Collection, Field, Table, quoted
 from framevec.session import settings
+from framevec.sinks import buckets
 
 # In a routed write, the column that names each row's table.
 ROUTE = "route"
@@ -63,11 +64,21 @@ def _with_paths(tables: dict[str, dict], old: str, new: str) -> dict[str, dict]:
     return {name: it | {"paths": list(map(swap, it["paths"]))} for name, it in tables.items()}
 
 
+def _write_name(path: str) -> str:
+    """The name of the folder under ``data/`` that a path lies in."""
+    return path.rpartition("/data/")[2].partition("/")[0]
+
+
 def _collect_files(rows: DataFrame) -> list[str]:
     """The distinct ``file_path`` values: never more than the listing that Spark itself holds."""
     return sorted(path_of_uri(uri) for (uri,) in rows.select("file_path").distinct().collect())
 
 
+def _buckets_of(rows: DataFrame) -> Column:
+    has_key = dict(rows.dtypes).get(buckets.KEY) == "string"
+    return (buckets.occupied() if has_key else F.lit(None)).alias("buckets")
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -90,16 +101,18 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 class Snapshot:
     """The tables of a database as of its newest commit."""
 
-    def __init__(self, spark: SparkSession, folder: SharedFolder):
+    def __init__(self, spark: SparkSession, folder: SharedFolder, version: int):
         self.spark = spark
         self._folder = folder
-        self.version = int(PurePosixPath(next(folder.glob("commits/*.json"), "0")).stem)
+        self.version = version
         self._tables: dict[str, dict] = {}
         self._batches: dict[str, int] = {}
+        # Small JSON values that jobs keep by name. A transaction commits changes to them.
+        self.memos: dict[str, Any] = {}
         if self.version:
             commit = json.loads(folder.read(_commit_name(self.version)))
             self._tables = _with_paths(commit["tables"], "./", f"{folder.path}/")
-            self._batches = commit["batches"]
+            self._batches, self.memos = commit["batches"], commit.get("memos", {})
 
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
@@ -108,7 +121,10 @@ class Snapshot:
 
     @property
     def table_names(self) -> list[str]:
-        return list(self._tables)
+        return [name for name, entry in self._tables.items() if not entry.get("is_pin")]
+
+    def has_table(self, name: str) -> bool:
+        return name in self._tables
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
@@ -123,6 +139,9 @@ class Snapshot:
         """The Parquet files and folders that hold a table, for readers that do not use Spark."""
         return list(self._entry(name)["paths"])
 
+    def all_paths(self) -> set[str]:
+        return {path for entry in self._tables.values() for path in entry["paths"]}
+
     def read(self, name: str, among: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or only those that lie in some of its paths."""
         schema, paths = self.schema(name), self.paths(name) if among is None else among
@@ -130,6 +149,10 @@ class Snapshot:
             return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
         return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
+    def next_key(self, table: Table) -> int:
+        """A number above all automatic keys so far, and not above any that is yet to come."""
+        return self._entry(table.name)["next_key"]
+
     def has_batch(self, batch: StreamBatch) -> bool:
         return batch.number <= self._batches.get(batch.stream_id, -1)
 
@@ -138,8 +161,20 @@ class Snapshot:
         files = self._files_matching(name, keys, self.paths(name))
         return keys.join(self.read(name, files), "left_semi")
 
+    def paths_for(
+        self, name: str, keys: DataFrame, among: Sequence[str] | None = None
+    ) -> list[str]:
+        """The paths of a table, or ``among`` some, that may hold rows of the videos in ``keys``."""
+        among = self.paths(name) if among is None else list(among)
+        known = self._entry(name).get("buckets")
+        if len(among) <= PATHS_WORTH_PRUNING or not known or buckets.KEY not in keys.columns:
+            return among
+        wanted = keys.agg(buckets.occupied()).first()[0]
+        return [it for it in among if buckets.may_overlap(known.get(_write_name(it)), wanted)]
+
     def _files_matching(self, name: str, keys: Lookup, among: Sequence[str]) -> list[str]:
-        if keys.is_empty or not among:
+        among = [] if keys.is_empty else self.paths_for(name, keys.facts.select(keys.on), among)
+        if not among:
             return []
         located = self.read(name, among).select(*keys.on, "_metadata.file_path")
         if len(among) > PATHS_WORTH_PRUNING:
@@ -174,15 +209,16 @@ class Transaction(Snapshot):
             )
         if not self.create(table):
             raise ConfigError(f"{table.name!r} exists already")
-        self._entry(table.name).update(paths=[SharedFolder(self.spark, path).path], next_key=None)
-
-    def next_key(self, table: Table) -> int:
-        """A number above all automatic keys so far, and not above any that is yet to come."""
         entry = self._entry(table.name)
-        if entry["next_key"] is None:
+        entry["paths"] = [SharedFolder(self.spark, path).path]
+        if table.auto_key:
             highest = self.read(table.name).agg(F.max(quoted(table.auto_key))).first()[0]
             entry["next_key"] = max(highest or 0, 0) + 1
-        return entry["next_key"]
+
+    def pin(self, name: str, pin: str) -> None:
+        """Keep a table's present rows readable under the name ``pin``. No file is copied."""
+        kept = {"schema": self._entry(name)["schema"], "paths": self.paths(name)}
+        self._tables[pin] = kept | {"is_pin": True}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to one table and return them as stored, with their automatic keys."""
@@ -201,9 +237,9 @@ class Transaction(Snapshot):
         """
         for table in tables:
             self.create(table)
-        numbering = Observation()
+        seen = Observation()
         numbered = rows.withColumn("_number", F.monotonically_increasing_id())
-        numbered = numbered.observe(numbering, F.expr("max(_number) AS highest"))
+        numbered = numbered.observe(seen, F.expr("max(_number) AS highest"), _buckets_of(rows))
         routed = self._as_stored(numbered, [*tables, *staging])
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
@@ -214,12 +250,17 @@ class Transaction(Snapshot):
             if self._folder.exists(f"{folder}/{ROUTE}={table.name}"):
                 entry = self._entry(table.name)
                 entry["paths"].append(f"{path}/{ROUTE}={table.name}")
+                self._note_buckets(table.name, path, seen)
                 if table.auto_key:
-                    entry["next_key"] += numbering.get["highest"] + 1
+                    entry["next_key"] += seen.get["highest"] + 1
                     if entry["next_key"] > MAX_KEY:
                         raise OverflowError(f"{table.name!r} has run out of 64-bit keys")
         return self.spark.read.schema(routed.schema).parquet(escape_glob(path))
 
+    def _note_buckets(self, name: str, path: str, seen: Observation) -> None:
+        if occupied := seen.get.get("buckets"):
+            self._entry(name).setdefault("buckets", {})[_write_name(path)] = buckets.pack(occupied)
+
     def _as_stored(self, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """The columns of all ``tables``; each is null on the rows of tables that lack it."""
         branches: dict[str, str] = {}
@@ -304,13 +345,19 @@ class Transaction(Snapshot):
         if nested := gone - listed - set(paths):
             raise ConfigError(f"{name!r} cannot change, as {nested.pop()} lies in a subfolder")
         siblings = sorted(listed - gone)
-        self._entry(name)["paths"] = [*whole, *siblings, self._write_unchanged(name, rows)]
+        seen = Observation()
+        written = self._write_unchanged(name, rows.observe(seen, _buckets_of(rows)))
+        self._note_buckets(name, written, seen)
+        self._entry(name)["paths"] = [*whole, *siblings, written]
 
     def commit(self, batch: StreamBatch | None = None) -> None:
         if batch:
             self._batches[batch.stream_id] = batch.number
+        for entry in self._tables.values():
+            held = set(map(_write_name, entry["paths"])) & entry.get("buckets", {}).keys()
+            entry["buckets"] = {name: entry["buckets"][name] for name in sorted(held)}
         tables = _with_paths(self._tables, f"{self._folder.path}/", "./")
-        content = json.dumps({"tables": tables, "batches": self._batches})
+        content = json.dumps({"tables": tables, "batches": self._batches, "memos": self.memos})
         try:
             self._folder.publish(_commit_name(self.version + 1), content.encode())
         except FileExistsError as error:
@@ -325,30 +372,38 @@ class Database:
         self.spark = spark
         self._folder = SharedFolder(spark, path)
         self.path = self._folder.path
+        self._version = 0
+
+    def _newest_version(self) -> int:
+        """Commits are listed once. After that, only the numbers that follow are tried."""
+        if not self._folder.exists(_commit_name(self._version)):
+            self._version = int(PurePosixPath(next(self._folder.glob("commits/*.json"), "0")).stem)
+        while self._folder.exists(_commit_name(self._version + 1)):
+            self._version += 1
+        return self._version
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._folder)
+        return Snapshot(self.spark, self._folder, self._newest_version())
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later commits do not change the returned DataFrame."""
         return self.snapshot().read(name)
 
     def unused_files(self) -> list[str]:
-        """The data files that no table holds any more. They can go once no job is running."""
-        snapshot = self.snapshot()
-        used = {path for name in snapshot.table_names for path in snapshot.paths(name)}
+        """The data files that no table or pin holds. They can go once no job is running."""
+        used = self.snapshot().all_paths()
         files = self._folder.glob("data/*/*/*.parquet")
         return [file for file in files if used.isdisjoint((file, file.rpartition("/")[0]))]
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. An existing one is left alone, but must match."""
-        transaction = Transaction(self.spark, self._folder)
+        transaction = Transaction(self.spark, self._folder, self._newest_version())
         if any([transaction.create(table) for table in tables]):
             transaction.commit()
 
     @contextmanager
     def transaction(self, batch: StreamBatch | None = None) -> Iterator[Transaction]:
         """Commit the block's changes if it ends without an error, and mark ``batch`` as done."""
-        transaction = Transaction(self.spark, self._folder)
+        transaction = Transaction(self.spark, self._folder, self._newest_version())
         yield transaction
         transaction.commit(batch)

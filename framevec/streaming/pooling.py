@@ -45,17 +45,21 @@ def pool_arriving_patches(
     """Keep each frame's mean while its patches arrive in any order and reruns replace some.
 
     A mean is recomputed from the frame's current patches, so no error builds up over the batches.
+    Stored patches are dropped once they are replaced.
     """
     database.create(ARRIVED_PATCHES, FRAME_MEANS)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        has_history = bool(transaction.paths(ARRIVED_PATCHES.name))
+        earlier = transaction.paths(ARRIVED_PATCHES.name)
         rows = transaction.append(ARRIVED_PATCHES, batch).drop(ROUTE)
-        if has_history:
+        if earlier:
             touched = Lookup(rows.select(POOLED.place).distinct())
             rows = transaction.read_matching(ARRIVED_PATCHES.name, touched)
-        means = pool_patches(current_rows(rows, PATCHES.place), dim, last_id=F.max("id"))
+        current = current_rows(rows, PATCHES.place)
+        means = pool_patches(current, dim, last_id=F.max("id"))
         transaction.upsert(FRAME_MEANS, means, POOLED.place)
+        replaced = rows.select("video_path", "id").join(current.hint("merge"), "id", "left_anti")
+        transaction.delete(ARRIVED_PATCHES.name, replaced, among=earlier)
 
     return run_stream(patches, database, "pool-patches", apply_batch, every=every)
 
@@ -63,8 +67,10 @@ def pool_arriving_patches(
 def _later_than_stored(transaction: Transaction, frames: DataFrame) -> DataFrame:
     """Of frames with distinct slots, those whose slot is empty or holds an earlier frame."""
     order = F.struct(*_FRAME_ORDER)
-    stored = transaction.read(LIVE_VECTORS.name).select(*_SLOT_KEY, order.alias("stored"))
-    rivals = Lookup(frames.select(_SLOT_KEY)).prefilter(stored)
+    slots = Lookup(frames.select(_SLOT_KEY))
+    nearby = transaction.paths_for(LIVE_VECTORS.name, slots.facts)
+    stored = transaction.read(LIVE_VECTORS.name, nearby).select(*_SLOT_KEY, order.alias("stored"))
+    rivals = slots.prefilter(stored)
     is_later = F.col("stored").isNull() | (order > F.col("stored"))
     return frames.join(rivals, _SLOT_KEY, "left").where(is_later).drop("stored")
 
