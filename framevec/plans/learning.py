@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from framevec.functions.vectors import has_direction
-from framevec.retrieval.cells import N_TRIALS, Cells
+from framevec.retrieval.cells import N_TRIALS, Index
 from framevec.retrieval.classifier import train_classifier
 from framevec.retrieval.codebooks import Codebooks
 from framevec.retrieval.projection import Projection
+from framevec.retrieval.regions import Regions
 from framevec.retrieval.search import TopK, usable_searches
 from framevec.retrieval.vector_set import VectorSet
 from framevec.schema import Table
@@ -26,7 +27,9 @@ log = logging.getLogger(__name__)
 
 _CODEBOOK = "block INT, code INT, codeword ARRAY<FLOAT>"
 
-INDEX_CELLS = Table("index_cells", "cell INT, centre ARRAY<FLOAT>, min_rows BIGINT, n_probes INT")
+INDEX_REGIONS = Table(
+    "index_regions", "region INT, centre ARRAY<FLOAT>, n_rows BIGINT, n_probes INT"
+)
 CELL_CENTRES = Table("cell_centres", _CODEBOOK)
 PRODUCT_CODEBOOKS = Table("product_codebooks", _CODEBOOK)
 PROJECTION = Table(
@@ -36,6 +39,7 @@ CLASSIFIER = Table("classifier", "category STRING, weights ARRAY<DOUBLE>, bias D
 CLASSIFIER_REPORT = Table("classifier_report", "used_for STRING, n_videos BIGINT, accuracy DOUBLE")
 
 # The tables of results, whose other columns are those of the rows that a job is given.
+INDEX_CELLS = "index_cells"
 INDEX_ROWS = "index_rows"
 ROWS_BY_CELL = "rows_by_cell"
 QUANTIZED_ROWS = "quantized_rows"
@@ -64,21 +68,24 @@ def build_index(
     the neighbouring frames of its own video are nearly the same.
     """
     vectors = VectorSet(rows.where(has_direction(column)), column)
-    cells, sample = Cells.fit(vectors)
+    index, sample = Index.fit(vectors)
     blends = sum(np.roll(sample, shift * len(sample) // 3, axis=0)[:N_TRIALS] for shift in range(3))
+    index = index.calibrated(column, blends[blends.any(axis=1)], k, recall)
+    cells = index.cells.withColumn("n_probes", F.lit(index.n_probes))
     with database.transaction() as transaction:
-        by_cell = _grouped_by(cells.assign(vectors.rows, column), "cell")
-        filed = _store(transaction, INDEX_ROWS, by_cell)
-        cells = cells.calibrated(filed, column, blends[blends.any(axis=1)], k, recall)
-        transaction.put(INDEX_CELLS, cells.to_table())
+        transaction.put(INDEX_REGIONS, index.regions.to_table())
+        _store(transaction, INDEX_CELLS, _grouped_by(cells, "region"))
+        _store(transaction, INDEX_ROWS, _grouped_by(index.filed, "cell"))
 
 
 def search_index(database: Database, searches: DataFrame, top: TopK) -> DataFrame:
     """Answer the usable searches from the saved index."""
     snapshot = database.snapshot()
-    cells = Cells.from_rows(snapshot.read(INDEX_CELLS.name))
-    usable = usable_searches(searches, cells.centres.shape[1])
-    return cells.search(snapshot.read(INDEX_ROWS), usable, top)
+    regions = Regions.from_rows(snapshot.read(INDEX_REGIONS.name))
+    cells = snapshot.read(INDEX_CELLS)
+    (n_probes,) = cells.select("n_probes").first() or [1]
+    index = Index(regions, cells, snapshot.read(INDEX_ROWS), n_probes)
+    return index.search(usable_searches(searches, regions.centres.shape[1]), top)
 
 
 def cluster(database: Database, rows: DataFrame, column: str, n_cells: int) -> DataFrame:

@@ -1,152 +1,163 @@
-"""An inverted-file index: vectors lie in the cell of their nearest centre, and a search opens few.
+"""An inverted-file index: vectors lie in the cell of a near centre, and a search opens few cells.
 
-How many cells to open is not guessed. It is measured on the data, by searching a few hundred trial
-vectors exactly and seeing how far down the list of cells their true neighbours lie.
+There are about as many cells as rows in a cell, however large the table. So their centres are a
+table too, which is split into regions, and a vector is compared only with the centres of the
+regions near it. Both levels are learnt from all rows.
+
+How much to open is not guessed. It is measured on the data, by searching a few hundred trial
+vectors exactly and seeing how far down the lists of regions and cells their true neighbours lie.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framevec.batches import VECTOR, equal_runs, to_lists, to_matrix
-from framevec.retrieval.codebooks import sums_by_label
-from framevec.retrieval.search import TopK, by_pages, unit_rows
-from framevec.retrieval.vector_set import VectorSet, map_vectors
+from framevec.batches import equal_runs, to_lists, to_matrix
+from framevec.functions.vectors import has_direction
+from framevec.operators.pooling import mean_vectors
+from framevec.operators.skew import Lookup
+from framevec.retrieval.matching import best_members
+from framevec.retrieval.regions import Regions
+from framevec.retrieval.search import TopK, by_pages, top_ranked, unit_rows
+from framevec.retrieval.vector_set import VectorSet
+from framevec.session import cut_lineage
 
-MAX_CENTRE_VALUES = 1 << 23
-SAMPLE_PER_CELL = 32
 N_TRIALS = 256
+PASSES = 3
 
-_ITERATIONS = 5
-_PRODUCT_VALUES = 1 << 22
-
-
-def _similarities(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    units = unit_rows(vectors).astype(np.float32)
-    step = max(1, _PRODUCT_VALUES // len(centres))
-    return (units[start : start + step] @ centres.T for start in range(0, len(units), step))
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([some.argmax(axis=1) for some in _similarities(vectors, centres)])
+_CELL = ["region", "cell", "n_rows"]
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
-class Cells:
-    """Unit ``centres``, a lower bound on the rows in each cell, and how many cells to open."""
+class Index:
+    """``cells`` has ``region``, ``cell``, ``centre`` and ``n_rows``; a search opens ``n_probes``.
+
+    ``filed`` is the indexed rows, each with its ``cell``.
+    """
 
-    centres: np.ndarray
-    min_rows: np.ndarray
+    regions: Regions
+    cells: DataFrame
+    filed: DataFrame
     n_probes: int = 1
 
     @classmethod
-    def fit(cls, vectors: VectorSet) -> tuple[Cells, np.ndarray]:
-        """About the square root of the row count in cells, and the sample they were fitted to.
-
-        Centres start at random rows, so crowded regions get more of them and cells stay even.
-        """
-        n_cells = min(math.isqrt(vectors.count), MAX_CENTRE_VALUES // max(vectors.dim, 1))
-        sample = vectors.sample(max(SAMPLE_PER_CELL * n_cells, 4 * N_TRIALS))
-        if not len(sample):
-            return cls(np.empty((0, 1), np.float32), np.empty(0, np.int64)), sample
-        sample = unit_rows(sample)
-        centres = np.unique(sample[:n_cells].astype(np.float32), axis=0)
-        for _ in range(_ITERATIONS):
-            _, sums = sums_by_label(sample, _nearest(sample, centres), len(centres))
-            if sums.any():
-                centres = unit_rows(sums[sums.any(axis=1)]).astype(np.float32)
-        counts = np.bincount(_nearest(sample, centres), minlength=len(centres))
-        return cls(centres[counts > 0], counts[counts > 0]), sample
-
-    def assign(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the ``cell`` that each row is filed under."""
-
-        def home(vectors: np.ndarray) -> dict:
-            return {"cell": _nearest(vectors, self.centres)}
-
-        return map_vectors(rows, column, home, keep_vector=True, cell=pa.int32())
-
-    def probes(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that each query opens, nearest first, as parallel query and cell numbers.
-
-        It opens ``n_probes`` cells, and more if those are not sure to hold ``k`` rows twice over.
-        """
-        most = min(max(self.n_probes, 2 * k), len(self.centres))
-        ranked = []
-        for similarity in _similarities(queries, self.centres):
-            close = np.argpartition(-similarity, most - 1, axis=1)[:, :most]
-            order = np.argsort(-np.take_along_axis(similarity, close, axis=1), axis=1)
-            ranked.append(np.take_along_axis(close, order, axis=1))
-        ranked = np.concatenate(ranked)
-        rows_before = self.min_rows[ranked].cumsum(axis=1) - self.min_rows[ranked]
-        is_opened = (np.arange(most) < self.n_probes) | (rows_before < 2 * k)
-        return np.nonzero(is_opened)[0], ranked[is_opened]
-
-    def with_probes(self, rows: DataFrame, column: str, k: int) -> DataFrame:
-        """Add the list of ``cells`` that each row's own vector opens. It lies in the first."""
-
-        def opened(queries: np.ndarray) -> dict:
-            askers, cells = self.probes(queries, k)
-            offsets = np.searchsorted(askers, np.arange(len(queries) + 1)).astype(np.int32)
-            return {"cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32))}
-
-        return map_vectors(rows, column, opened, keep_vector=True, cells=pa.list_(pa.int32()))
-
-    def calibrated(
-        self, filed: DataFrame, column: str, trials: np.ndarray, k: int, recall: float
-    ) -> Cells:
-        """Open enough cells to find the share ``recall`` of the trials' ``k`` true neighbours."""
+    def fit(cls, vectors: VectorSet) -> tuple[Index, np.ndarray]:
+        """Index vectors that are not zero. Also returns some of them, scaled, to make trials of."""
+        sample = unit_rows(vectors.sample(4 * N_TRIALS + 2 * math.ceil(vectors.count**0.25)))
+        regions = Regions.fit(vectors, sample)
+        others = F.struct(*vectors.rows.drop(vectors.column).columns).alias("asker")
+        askers = cut_lineage(
+            regions.assign(vectors.rows, vectors.column).select(
+                F.col("region").alias("group"), others, F.col(vectors.column).alias("vector")
+            )
+        )
+        centres = _seed_cells(askers, vectors.count)
+        for _ in range(PASSES - 1):
+            centres = _move_centres(centres, _file(askers, centres), vectors.dim)
+        filed = cut_lineage(_file(askers, centres))
+        cells = centres.join(filed.groupBy("member").count().hint("merge"), "member").selectExpr(
+            "`group` AS region", "member AS cell", "vector AS centre", "count AS n_rows"
+        )
+        rows = filed.selectExpr("asker.*", f"vector AS {vectors.column}", "member AS cell")
+        return cls(regions, cells, rows), sample
+
+    def calibrated(self, column: str, trials: np.ndarray, k: int, recall: float) -> Index:
+        """Open enough to find the share ``recall`` of the trials' ``k`` true neighbours."""
+        cells = VectorSet(self.cells, "centre")
         if not len(trials):
-            return replace(self, n_probes=len(self.centres))
+            regions = replace(self.regions, n_probes=len(self.regions.centres))
+            return Index(regions, cells.rows, self.filed, max(cells.count, 1))
         everything = np.arange(len(trials))
         page = pa.table({"search_id": everything, "query_vector": to_lists(trials)})
         truth = TopK(column, ["cell"], k).answer(
-            filed.select("cell", column), page, lambda batch: [(everything, np.arange(len(batch)))]
+            self.filed.select("cell", column), page, lambda it: [(everything, np.arange(len(it)))]
         )
-        truth = truth.toArrow()
-        similarity = np.concatenate(list(_similarities(trials, self.centres)))
-        depths = (-similarity).argsort(axis=1).argsort(axis=1) + 1
-        needed = depths[truth["search_id"].to_numpy(), truth["cell"].to_numpy()]
-        return replace(self, n_probes=int(np.quantile(needed, recall, method="higher")))
+        truth = truth.join(cells.rows.hint("merge"), "cell").toArrow()
+        askers = truth["search_id"].to_numpy()
+        directions = unit_rows(trials)[askers]
+        bars = (directions * unit_rows(to_matrix(truth["centre"]))).sum(axis=1) - _ROUNDING
+        (cell_depths,) = cells.total(partial(_count_as_close, directions, bars))
+        region_depths = self.regions.depths(trials)[askers, truth["region"].to_numpy()]
+        # Each level may lose half of what may be lost.
+        n_regions, n_cells = (
+            int(np.quantile(depths, (1 + recall) / 2, method="higher"))
+            for depths in (region_depths, cell_depths)
+        )
+        return Index(replace(self.regions, n_probes=n_regions), cells.rows, self.filed, n_cells)
+
+    def most_probes(self, k: int) -> int:
+        return max(self.n_probes, 2 * k)
 
-    def search(self, filed: DataFrame, searches: DataFrame, top: TopK) -> DataFrame:
+    def opened(self, scored: DataFrame, asker: str, k: int) -> DataFrame:
+        """Each asker's best ``n_probes`` cells, and more if those lack ``k`` rows twice over."""
+        ranked = top_ranked(scored, [asker], ["cell"], self.most_probes(k))
+        so_far = F.sum("n_rows").over(Window.partitionBy(asker).orderBy("rank"))
+        is_opened = (F.col("rank") <= self.n_probes) | (so_far - F.col("n_rows") < 2 * k)
+        return ranked.withColumn("is_opened", is_opened).where("is_opened").select(asker, "cell")
+
+    def search(self, searches: DataFrame, top: TopK) -> DataFrame:
         """Score, for each search, only the rows in the cells that it opens. Scores are exact."""
 
         def answer(page: pa.Table) -> DataFrame:
-            askers = {}
-            if len(page) and len(self.centres):
-                queries, cells = self.probes(to_matrix(page["query_vector"]), top.k)
-                askers = {int(cells[same[0]]): queries[same] for same in equal_runs(cells)}
-            opened = filed.where(F.expr(f"cell IN ({', '.join(map(str, [-1, *askers]))})"))
-            return top.answer(opened, page, partial(_cell_scope, askers))
+            askers = cells = np.empty(0, np.int64)
+            if len(page) and len(self.regions.centres):
+                queries = page["query_vector"]
+                numbered = pa.table({"search_id": np.arange(len(page)), "query_vector": queries})
+                probes = self.regions.probes(to_matrix(queries), top.k)
+                nearest = TopK("centre", _CELL, self.most_probes(top.k))
+                scored = _search_groups(nearest, self.cells, numbered, "region", *probes)
+                opened = self.opened(scored, "search_id", top.k).toArrow()
+                askers, cells = (it.to_numpy() for it in opened.columns)
+            return _search_groups(top, self.filed, page, "cell", askers, cells)
 
         return by_pages(searches, answer)
 
-    def to_table(self) -> pa.Table:
-        return pa.table(
-            {
-                "cell": np.arange(len(self.centres)),
-                "centre": to_lists(self.centres).cast(VECTOR),
-                "min_rows": self.min_rows,
-                "n_probes": np.full(len(self.centres), self.n_probes),
-            }
-        )
 
-    @classmethod
-    def from_rows(cls, saved: DataFrame) -> Cells:
-        table = saved.toArrow().sort_by("cell")
-        n_probes = int(table["n_probes"].to_numpy().max(initial=1))
-        return cls(to_matrix(table["centre"], np.float32), table["min_rows"].to_numpy(), n_probes)
+def _seed_cells(askers: DataFrame, n_rows: int) -> DataFrame:
+    """Start the centres at random rows, and at one at least in every region."""
+    drawn = askers.select("group", F.xxhash64("group", "vector").alias("member"), "vector")
+    lucky = drawn.where(F.pmod("member", F.lit(max(math.isqrt(n_rows), 1))) == 0)
+    lowest = Lookup(drawn.groupBy("group").agg(F.min("member").alias("member")).select("member"))
+    return cut_lineage(lucky.unionByName(lowest.join(drawn)).dropDuplicates(["member"]))
+
+
+def _file(askers: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add to each row the nearest ``member`` among the centres of its region."""
+    return top_ranked(best_members(centres, askers, 1, keep_vector=True), ["asker"], ["member"], 1)
+
+
+def _move_centres(centres: DataFrame, filed: DataFrame, dim: int) -> DataFrame:
+    means = mean_vectors(filed, ["member"], "vector", dim).where(has_direction("mean"))
+    moved = centres.join(means.hint("merge"), "member", "left")
+    return cut_lineage(moved.withColumn("vector", F.coalesce("mean", "vector")).drop("mean"))
+
+
+def _count_as_close(
+    directions: np.ndarray, bars: np.ndarray, _batch: pa.RecordBatch, centres: np.ndarray
+) -> list[np.ndarray]:
+    """For each direction, how many of the centres reach its bar."""
+    slices = np.array_split(unit_rows(centres), len(centres) // N_TRIALS + 1)
+    return [sum((some @ directions.T >= bars).sum(axis=0) for some in slices)]
+
+
+def _search_groups(
+    top: TopK, rows: DataFrame, page: pa.Table, by: str, askers: np.ndarray, groups: np.ndarray
+) -> DataFrame:
+    """Rank for each search of a page only the rows whose column ``by`` is one of its groups."""
+    askers_of = {int(groups[same[0]]): askers[same] for same in equal_runs(groups)}
+    opened = rows.where(f"{by} IN ({', '.join(map(str, askers_of)) or 'NULL'})")
+    return top.answer(opened, page, partial(_group_scope, by, askers_of))
 
 
-def _cell_scope(askers: dict[int, Sequence[int]], batch: pa.RecordBatch):
-    cells = batch["cell"].to_numpy()
-    return ((askers[cells[rows[0]]], rows) for rows in equal_runs(cells))
+def _group_scope(by: str, askers_of: dict[int, Sequence[int]], batch: pa.RecordBatch):
+    groups = batch[by].to_numpy()
+    return ((askers_of[groups[rows[0]]], rows) for rows in equal_runs(groups))

@@ -1,8 +1,8 @@
-"""A linear classifier for vectors, trained in two passes whatever their number.
+"""A linear classifier for vectors, trained in three passes whatever their number.
 
-The first pass adds up the moments of each category and fold. From these alone follow, for every
-fold, the nearest-mean classifier and linear discriminants with several degrees of shrinkage
-(Friedman, 1989). The second pass cross-validates all of them at once.
+Two passes add up the moments of each category and fold. From these alone follow, for every fold,
+the nearest-mean classifier and linear discriminants with several degrees of shrinkage (Friedman,
+1989). The last pass cross-validates all of them at once.
 """
 
 from __future__ import annotations
@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.batches import to_lists, to_matrix
-from framevec.errors import ConfigError
-from framevec.retrieval.codebooks import sums_by_label
+from framevec.operators.pooling import mean_vectors
 from framevec.retrieval.vector_set import VectorSet, map_vectors
 
 N_FOLDS = 5
-MAX_CATEGORIES = 10_000
 
 # How far the covariance is drawn towards a sphere. All the way gives the nearest-mean classifier.
 SHRINKAGES = (1.0, 0.3, 0.05, 0.005)
 
+_SCORES_AT_ONCE = 1 << 22
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -38,8 +38,10 @@ class LinearClassifier:
 
     def choose(self, points: np.ndarray) -> np.ndarray:
         """The number of each point's category."""
+        slices = np.array_split(points, len(points) * len(self.bias) // _SCORES_AT_ONCE + 1)
         # One product per row, so that a row's result does not depend on its place in the batch.
-        return ((points[:, None] @ self.weights.T)[:, 0] + self.bias).argmax(axis=1)
+        scores = ((some[:, None] @ self.weights.T)[:, 0] + self.bias for some in slices)
+        return np.concatenate([it.argmax(axis=1) for it in scores])
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the vectors by the ``predicted`` category, which is null if none was learnt."""
@@ -87,13 +89,24 @@ def _folds(categories: list[str], batch: pa.RecordBatch, points: np.ndarray):
     return [(points[folds == number], labels[folds == number]) for number in range(N_FOLDS)]
 
 
-def _moments(categories: list[str], batch: pa.RecordBatch, points: np.ndarray) -> list[np.ndarray]:
-    """Per fold: the count and the sum of each category, and the sum of all outer products."""
-    per_fold = [
-        (*sums_by_label(some, labels, len(categories)), some.T @ some)
-        for some, labels in _folds(categories, batch, points)
-    ]
-    return [np.stack(parts) for parts in zip(*per_fold)]
+def _outer_products(batch: pa.RecordBatch, points: np.ndarray) -> list[np.ndarray]:
+    per_fold = (points[batch["fold"].to_numpy() == number] for number in range(N_FOLDS))
+    return [some.T @ some for some in per_fold]
+
+
+def _moments(training: VectorSet) -> tuple[list[str], list[np.ndarray]]:
+    """The categories; and per fold, the count and sum of each, and the sum of outer products."""
+    keys, dim = ["category", "fold"], training.dim
+    means = mean_vectors(
+        training.rows, keys, training.column, dim, element_type="double", n_rows=F.count("*")
+    ).toArrow()
+    categories = means["category"].unique().sort()
+    places = means["fold"].to_numpy(), pc.index_in(means["category"], categories).to_numpy()
+    counts, sums = np.zeros((N_FOLDS, len(categories))), np.zeros((N_FOLDS, len(categories), dim))
+    counts[places] = means["n_rows"].to_numpy()
+    sums[places] = to_matrix(means["mean"]) * counts[places][:, None]
+    products = np.reshape(training.total(_outer_products, "fold"), (N_FOLDS, dim, dim))
+    return categories.to_pylist(), [counts, sums, products]
 
 
 def _trial(
@@ -122,16 +135,10 @@ def train_classifier(examples: DataFrame, key: str, column: str) -> LinearClassi
     """
     fold = F.pmod(F.xxhash64(key), F.lit(N_FOLDS)).alias("fold")
     training = VectorSet(examples.select(fold, "category", column), column)
-    found = training.rows.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    categories = sorted(row.category for row in found)
-    if len(categories) > MAX_CATEGORIES:
-        raise ConfigError(f"a classifier takes at most {MAX_CATEGORIES} categories")
-    if not categories:
+    if not training.count:
         return LinearClassifier([], np.empty((0, 1)), np.empty(0))
 
-    counts, sums, products = training.total(partial(_moments, categories), "fold", "category")
-    matrices = (it.reshape(N_FOLDS, -1, training.dim) for it in (sums, products))
-    moments = [counts.reshape(N_FOLDS, -1), *matrices]
+    categories, moments = _moments(training)
     final = _discriminants(categories, *(it.sum(axis=0) for it in moments))
     blind = [
         _discriminants(categories, *(it.sum(axis=0) - it[number] for it in moments))

@@ -34,6 +34,7 @@ from framevec.retrieval.search import top_ranked
 from framevec.retrieval.vector_set import VectorSet, map_vectors
 
 SAMPLE_PER_CODEWORD = 512
+MAX_SAMPLE_VALUES = 1 << 25
 MAX_PASSES = 200
 
 _OUTLIERS = pa.schema({"block": pa.int32(), "score": pa.float64(), "point": VECTOR})
@@ -207,7 +208,8 @@ class Codebooks:
             raise ConfigError(f"{vectors.dim} values cannot be split into {n_blocks} equal blocks")
         if not vectors.count:
             return cls([])
-        sample = np.hsplit(vectors.sample(SAMPLE_PER_CODEWORD * size), n_blocks)
+        n_seeds = min(SAMPLE_PER_CODEWORD * size, MAX_SAMPLE_VALUES // vectors.dim)
+        sample = np.hsplit(vectors.sample(n_seeds), n_blocks)
         current = cls([_fit_sample(points, size, tolerance) for points in sample])
         previous, previous_error = None, np.inf
         for _ in range(MAX_PASSES):

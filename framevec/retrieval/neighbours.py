@@ -2,62 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framevec.batches import to_matrix
 from framevec.functions.vectors import has_direction
-from framevec.operators.skew import Lookup, spread
-from framevec.retrieval.cells import N_TRIALS, Cells
-from framevec.retrieval.search import cosines, top_ranked, unit_rows
+from framevec.retrieval.cells import N_TRIALS, Index
+from framevec.retrieval.matching import best_members
+from framevec.retrieval.search import top_ranked
 from framevec.retrieval.vector_set import VectorSet
 from framevec.session import cut_lineage
 
-ROWS_PER_SHARD = 8192
-
-_ASKERS_PER_PRODUCT = 256
-_BLOCK = ["cell", "member_shard", "asker_shard"]
-
-
-def _match_block(block: pa.Table, key: str, column: str, k: int) -> pa.Table:
-    """For each asker of a block, its ``k`` best among the block's members."""
-    members, askers = block.filter(block["is_member"]), block.filter(pc.invert(block["is_member"]))
-    k = min(k, len(members))
-    best, scores = np.empty((len(askers), k), np.int64), np.empty((len(askers), k))
-    member_vectors, asker_vectors = to_matrix(members[column]), to_matrix(askers[column])
-    member_units = unit_rows(member_vectors)
-    for start in range(0, len(askers) if k else 0, _ASKERS_PER_PRODUCT):
-        some = slice(start, start + _ASKERS_PER_PRODUCT)
-        best[some] = np.argpartition(asker_vectors[some] @ member_units.T, -k, axis=1)[:, -k:]
-        scores[some] = cosines(asker_vectors[some, None], member_vectors[best[some]])
-    return pa.table(
-        {
-            key: askers[key].take(np.repeat(np.arange(len(askers)), k)),
-            "neighbour": members[key].take(best.ravel()),
-            "score": scores.ravel(),
-        }
-    )
-
-
-def _blocks(members: DataFrame, askers: DataFrame, key: str) -> DataFrame:
-    """Cut each cell into blocks of bounded size, in which every asker meets every member once."""
-    rows = members.withColumn("is_member", F.lit(True)).unionByName(
-        askers.withColumn("is_member", F.lit(False))
-    )
-    sides = {"member": F.col("is_member"), "asker": ~F.col("is_member")}
-    counts = rows.groupBy("cell").agg(
-        *(F.ceil(F.count_if(on) / ROWS_PER_SHARD).alias(f"n_{side}") for side, on in sides.items())
-    )
-    rows = Lookup(counts.where("n_member > 0 AND n_asker > 0"), ["cell"]).join(rows)
-    for side, on_side in sides.items():
-        own, every = F.pmod(F.xxhash64(key), f"n_{side}"), F.expr(f"sequence(0, n_{side} - 1)")
-        shards = F.when(on_side, F.array(own)).otherwise(every)
-        rows = rows.withColumn(f"{side}_shard", F.explode(shards))
-    return rows.drop("n_member", "n_asker")
-
 
 def nearest_others(
     rows: DataFrame, key: str, column: str, k: int, recall: float = 0.97
@@ -66,27 +20,31 @@ def nearest_others(
 
     Rows are filed in cells, and each asks only the few cells nearest to it: as many as it takes to
     find the share ``recall`` of the true neighbours. Of identical vectors only ``k + 1`` can ever
-    be returned, so only those are filed. Rows whose vector is all zero are left out.
+    be returned, so only those are asked. Rows whose vector is all zero are left out.
     """
-    vectors = VectorSet(rows.select(key, column).where(has_direction(column)), column)
-    cells, sample = Cells.fit(vectors)
-    filed = cells.assign(vectors.rows, column)
-    cells = cells.calibrated(filed, column, sample[:N_TRIALS], k + 1, recall)
-    asking = cut_lineage(cells.with_probes(vectors.rows, column, k + 1))
-
-    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64(column)).orderBy(key))
-    members = asking.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
-    blocks = _blocks(
-        members.select(key, column, F.get("cells", 0).alias("cell")),
-        asking.select(key, column, F.explode("cells").alias("cell")),
-        key,
+    named = rows.select(F.col(key).alias("asker"), F.col(column).alias("vector"))
+    vectors = VectorSet(named.where(has_direction("vector")), "vector")
+    index, sample = Index.fit(vectors)
+    index = index.calibrated("vector", sample[:N_TRIALS], k + 1, recall)
+
+    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector")).orderBy("asker"))
+    members = index.filed.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
+    visits = vectors.rows.join(_cells_to_ask(index, vectors.rows, k + 1).hint("merge"), "asker")
+    matches = best_members(
+        members.selectExpr("cell AS `group`", "asker AS member", "vector"),
+        visits.withColumnRenamed("cell", "group"),
+        k + 1,
     )
+    ranked = top_ranked(matches.where("asker <> member"), ["asker"], ["member"], k)
+    return ranked.select("asker", "rank", "member", "score").toDF(key, "rank", "neighbour", "score")
 
-    def match(block: pa.Table) -> pa.Table:
-        return _match_block(block, key, column, k + 1)
 
-    key_type = dict(rows.dtypes)[key]
-    schema = f"{key} {key_type}, neighbour {key_type}, score DOUBLE"
-    matches = spread(blocks, *_BLOCK).groupBy(_BLOCK).applyInArrow(match, schema)
-    others = matches.where(F.col(key) != F.col("neighbour"))
-    return top_ranked(others, [key], ["neighbour"], k).select(key, "rank", "neighbour", "score")
+def _cells_to_ask(index: Index, rows: DataFrame, k: int) -> DataFrame:
+    """Each ``asker`` with each ``cell`` that it opens, among those of the regions near it."""
+    near = index.regions.with_probes(rows, "vector", k)
+    scored = best_members(
+        index.cells.selectExpr("region AS `group`", "(cell, n_rows) AS member", "centre AS vector"),
+        near.select(F.explode("regions").alias("group"), "asker", "vector"),
+        index.most_probes(k),
+    )
+    return cut_lineage(index.opened(scored.select("asker", "member.*", "score"), "asker", k))

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ Scope = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 _SEARCHES_PER_PRODUCT = 256
 _PRODUCT_ERROR = 1e-9
+_PUSHED_PREFIXES = 128
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -159,10 +161,21 @@ def _prefix_scope(prefixes: pa.ChunkedArray, batch: pa.RecordBatch):
             yield searches, rows.to_numpy()
 
 
+def _within(candidates: DataFrame, prefixes: pa.ChunkedArray) -> DataFrame:
+    """Let the scan skip the folders that no search of a page looks in."""
+    distinct = prefixes.unique().to_pylist()
+    if not all(distinct) or len(distinct) > _PUSHED_PREFIXES:
+        return candidates
+    wanted = map(F.col("video_path").startswith, distinct)
+    return candidates.where(reduce(or_, wanted, F.lit(False)))
+
+
 def exact_search(candidates: DataFrame, searches: DataFrame, top: TopK) -> DataFrame:
     """Score every candidate whose path starts with a search's prefix, and return the best."""
     candidates = candidates.select(*top.place, top.column).where(has_direction(top.column))
-    return by_pages(
-        searches,
-        lambda page: top.answer(candidates, page, partial(_prefix_scope, page["path_prefix"])),
-    )
+
+    def answer(page: pa.Table) -> DataFrame:
+        prefixes = page["path_prefix"]
+        return top.answer(_within(candidates, prefixes), page, partial(_prefix_scope, prefixes))
+
+    return by_pages(searches, answer)

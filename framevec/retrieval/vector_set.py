@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from framevec.batches import Batches, extend_batch, extend_schema, map_batches, to_matrix
 from framevec.session import cut_and_measure
 
-MAX_SAMPLE_VALUES = 1 << 25
 FAN_IN = 32
 
 Measure = Callable[[pa.RecordBatch, np.ndarray], Sequence[np.ndarray]]
@@ -79,11 +78,10 @@ class VectorSet:
         self.dim: int = measured["dim"] or 0
 
     def sample(self, size: int) -> np.ndarray:
-        """About ``size`` vectors in random order, or fewer if they would not fit in memory.
+        """About ``size`` vectors in random order, to start a fit or to try it out.
 
         Rows are chosen by a hash of their other columns, so the sample is the same on every run.
         """
-        size = min(size, MAX_SAMPLE_VALUES // max(self.dim, 1))
         draw = F.pmod(F.xxhash64(*self.rows.drop(self.column).columns), F.lit(2**53)) / 2**53
         drawn = self.rows.select(draw.alias("draw"), self.column)
         chosen = drawn.where(F.col("draw") * self.count < size).toArrow().sort_by("draw")

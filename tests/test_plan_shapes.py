@@ -6,12 +6,14 @@ import re
 
 import pytest
 
-from framevec.features import PATCHES
+from framevec.features import PATCHES, POOLED
 from framevec.operators.encode import encode_frames, unnest_vectors
 from framevec.queries import monitoring, stored, videos, writing
+from framevec.retrieval.search import TopK, exact_search
 from framevec.sources.decode import sample_videos
 from framevec.sources.folder import scan_videos
-from tests.support.builders import grid_encoder
+from framevec.sources.tables import read_table
+from tests.support.builders import grid_encoder, table, vector
 from tests.support.plans import plan_of
 
 
@@ -41,6 +43,14 @@ def test_a_feature_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(feature_name,token_embedding)" in plan
 
 
+def test_the_folders_that_searches_name_reach_the_scan(spark, sample_dir):
+    searches = [{"search_id": 1, "query_vector": vector(0), "path_prefix": "news/"}]
+    frames = read_table(spark, sample_dir, "stored_frames")
+    top = TopK(POOLED.vector_column, POOLED.place)
+    found = exact_search(frames, table(spark, "search_requests", searches), top)
+    assert "StringStartsWith(video_path,news/)" in plan_of(found)
+
+
 def test_ingesting_a_folder_shuffles_neither_pixels_nor_vectors(spark, tmp_path):
     frames = sample_videos(scan_videos(spark, str(tmp_path)))
     plan = plan_of(unnest_vectors(encode_frames(frames, grid_encoder(), [PATCHES.name])))

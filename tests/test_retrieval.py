@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from framevec.batches import to_lists
 from framevec.plans import learning
 from framevec.retrieval import codebooks
-from framevec.retrieval.cells import Cells
+from framevec.retrieval.cells import N_TRIALS, Index
 from framevec.retrieval.classifier import LinearClassifier
 from framevec.retrieval.codebooks import Codebooks
 from framevec.retrieval.neighbours import nearest_others
 from framevec.retrieval.projection import Projection
 from framevec.retrieval.search import TopK
+from framevec.retrieval.vector_set import VectorSet
 from tests.support.builders import table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.quality import assert_trained_codebooks, share_of_true_neighbours
@@ -68,11 +69,29 @@ def test_a_saved_index_serves_searches_unlike_any_stored_vector(spark, database,
     top = TopK("vector", ["video_path"])
     hits = rows_of(learning.search_index(database, table(spark, "search_requests", searches), top))
     assert share_of_true_neighbours(hits, queries, vectors, 10) >= 0.9
-    cells = Cells.from_rows(database.read(learning.INDEX_CELLS.name))
-    assert cells.n_probes < 0.6 * len(cells.centres)
+    cells = database.read(learning.INDEX_CELLS).collect()
+    assert cells[0].n_probes < 0.6 * len(cells)
     assert database.read(learning.INDEX_ROWS).count() == len(vectors)
 
 
+def test_the_share_of_pairs_scored_falls_as_rows_grow(spark):
+    shares = []
+    for count in (1000, 16_000):
+        rows, vectors = as_rows(spark, draw("clustered", count))
+        index, sample = Index.fit(VectorSet(rows, "vector"))
+        index = index.calibrated("vector", sample[:N_TRIALS], k=10, recall=0.95)
+        sizes = np.array([cell.n_rows for cell in index.cells.collect()])
+        assert sizes.sum() == index.regions.n_rows.sum() == count
+        shares.append(index.n_probes * (sizes @ sizes) / count**2)
+
+        queries = dict(enumerate(it.tolist() for it in list(vectors.values())[:50]))
+        searches = [{"search_id": name, "query_vector": it} for name, it in queries.items()]
+        top = TopK("vector", ["video_path"])
+        hits = rows_of(index.search(table(spark, "search_requests", searches), top))
+        assert share_of_true_neighbours(hits, queries, vectors, 10) >= 0.9
+    assert shares[1] < 0.7 * shares[0]
+
+
 @pytest.mark.parametrize("n_distinct", [1, 5, 16, 40])
 def test_rare_vectors_that_the_sample_misses_still_get_centres(
     spark, database, monkeypatch, n_distinct
