@@ -13,6 +13,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same database first; nothing of this commit is visible."""
 
 
+class SetupError(RuntimeError):
+    """The decoder or the encoder does not work, which is no fault of the videos."""
+
+
 class BadVideoError(Exception):
     """One video cannot be used. Jobs record it and go on with the others.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_PICTURE_BYTES = 1 << 30
+# The most that one binary value can hold.
+MAX_PICTURE_BYTES = 2**31 - 1
 
 
 def scale_side(side: Column, shorter_side: Column, wanted: Column) -> Column:

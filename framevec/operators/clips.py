@@ -1,8 +1,8 @@
 """Serve requests for a time window of a video, from its file or from its stored vectors.
 
 A request has ``request_id``, ``video_path``, ``start_time``, ``end_time``, ``fps``, ``short_side``,
-``size_divisible`` and ``precise_time``. A null setting asks for no change. One video may draw most
-of the requests.
+``size_divisible`` and ``precise_time``. A null setting asks for no change. Frames are always picked
+by their exact times, so every request is served precisely. One video may draw most of the requests.
 """
 
 from __future__ import annotations
@@ -16,17 +16,14 @@ from framevec.functions.timing import trim_window
 from framevec.operators.encode import pooled_vectors
 from framevec.operators.pooling import mean_vectors
 from framevec.operators.skew import Lookup, salted_join, spread
-from framevec.session import shuffle_width
 from framevec.sources.decode import decode_cuts, new_cut, time_label, unroll
 from framevec.sources.decoders import Decoder
 from framevec.sources.probe import probe
 
-REQUESTS_PER_BUNDLE = 65_536
-REQUESTS_PER_EXCERPT = 256
+REQUESTS_PER_BUNDLE = 4096
 FRAMES_PER_BLOCK = 64
-MAX_CLIP_FRAMES = 2**31 - 1
 
-_SETTINGS = ("start_time", "end_time", "fps", "short_side", "size_divisible", "precise_time")
+_SETTINGS = ("start_time", "end_time", "fps", "short_side", "size_divisible")
 
 
 def _with_headers(requests: DataFrame, probed: DataFrame, *columns: Column | str) -> DataFrame:
@@ -77,7 +74,6 @@ def _cut_for(request: Column) -> Column:
     refusal = (
         F.when(F.least(fps, short_side, multiple) <= 0, "a setting is not positive")
         .when(span <= 0, "the window is empty")
-        .when(span * fps > MAX_CLIP_FRAMES, "the clip has too many frames to number")
         .otherwise(size_fault(height, width))
     )
     return new_cut(
@@ -89,7 +85,6 @@ def _cut_for(request: Column) -> Column:
         fps=fps,
         height=height,
         width=width,
-        precise=request["precise_time"],
         refusal=refusal,
     )
 
@@ -123,15 +118,7 @@ def _decode_requests(
             "failure": F.when(is_absent, "there is no such file").otherwise(F.col("failure")),
         }
     )
-    has_crowds = (demand.measured["highest"] or 0) > REQUESTS_PER_EXCERPT
-    frames = decode_cuts(
-        opened,
-        F.transform("requests", _cut_for),
-        decoder,
-        planar=planar,
-        tasks=shuffle_width(requests.sparkSession),
-        most_cuts=REQUESTS_PER_EXCERPT if has_crowds else None,
-    )
+    frames = decode_cuts(opened, F.transform("requests", _cut_for), decoder, planar=planar)
     return frames.withColumn("request_id", F.col("cut.request_id"))
 
 

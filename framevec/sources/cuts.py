@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ from framevec.sources.decoders import Decoder, RawDecoder, Video
 
 FRAMES_PER_PART = 64
 MAX_REPEATS = 1024
-MAX_OUTPUTS = 2**53
+# An excerpt of a table's file is closed once it holds this many frames, or serves this many parts.
+FRAMES_PER_EXCERPT = 256
+PARTS_PER_EXCERPT = 256
 _PARTS_PER_BATCH = 2048
 
 # ``start`` and ``stop`` bound the frame times, and may be null. ``origin`` and ``span`` place the
@@ -32,7 +34,6 @@ CUT = pa.struct(
         "request_id": pa.int64(),
         **dict.fromkeys(("start", "stop", "origin", "span", "fps"), pa.float64()),
         **dict.fromkeys(("height", "width"), pa.int32()),
-        "precise": pa.bool_(),
         "refusal": pa.string(),
     }
 )
@@ -43,7 +44,7 @@ _PICK = {
     "frame_id": pa.int64(),
     "n_repeats": pa.int64(),
 }
-# ``group_id`` names the cuts that were picked together, and ``n_frames`` counts a cut's outputs.
+# ``group_id`` names the cuts that share an excerpt, and ``n_frames`` counts a cut's outputs.
 _SHARED = {
     "video_path": pa.string(),
     "group_id": pa.int64(),
@@ -60,6 +61,8 @@ PARTS = pa.schema(
         **{name: pa.list_(kind) for name, kind in _PICK.items()},
     }
 )
+# A small video made of some frames of a longer one, and the parts that need just those frames.
+EXCERPTS = pa.schema({"content": pa.binary(), "parts": pa.list_(pa.struct(PARTS))})
 FRAMES = pa.schema({**_SHARED, **_PICK, **_SIZE, "pixels": pa.binary()})
 
 
@@ -70,7 +73,8 @@ def pick_frames(
 
     At a fixed rate, each slot ``floor(time * fps)`` up to ``stop`` shows the last frame at or
     before it. Long gaps are split into runs of bounded length. From ``frame_limit`` on, outputs
-    are only counted: they form one last run.
+    are only counted: they form one last run. Without a limit every output needs a 32-bit
+    ``frame_id``, and with one their count must fit 64 bits; a cut with more is refused.
     """
     if cut.get("refusal"):
         raise BadVideoError("decode", cut["refusal"])
@@ -82,7 +86,7 @@ def pick_frames(
     else:
         slots = np.floor(times[low:high] * cut["fps"])
         n_slots = np.floor(cut["stop"] * cut["fps"]) - slots[0]
-        if not n_slots < MAX_OUTPUTS:
+        if not (n_slots <= 2**31 if frame_limit is None else n_slots < 2**63):
             raise BadVideoError("decode", "the video is too long to number its samples")
         total = int(n_slots)
         detailed = total if frame_limit is None else min(total, frame_limit)
@@ -115,7 +119,7 @@ def _parts_of_cut(video: Video, times: np.ndarray, cut: dict, limit: int | None)
     for start in range(0, len(picks["frame_no"]), size):
         part = {name: values[start : start + size] for name, values in picks.items()}
         first = part["frame_no"][0]
-        seek = None if cut["precise"] or not first else (times[first - 1] + times[first]) / 2
+        seek = (times[first - 1] + times[first]) / 2 if first else None
         yield {**part, "video": video._asdict(), "seek": seek, "n_frames": total}
 
 
@@ -137,10 +141,9 @@ def _parts(decoder: Decoder, frame_limit: int | None, videos: pa.RecordBatch) ->
     """Per cut, one note and then its parts. Frame times are read once for all cuts of a row."""
     for row, source in zip(videos.drop_columns("source").to_pylist(), videos["source"]):
         video, times, error = _open(decoder, row, source)
-        shared = {"video_path": row["video_path"], "group_id": row["cuts"][0]["request_id"]}
-        for cut in row["cuts"]:
+        for cut in sorted(row["cuts"], key=lambda it: it["start"] or 0):
             parts = [_failure(error)] if error else _parts_of_cut(video, times, cut, frame_limit)
-            yield from ({**shared, "cut": cut, **part} for part in parts)
+            yield from ({"video_path": row["video_path"], "cut": cut, **part} for part in parts)
 
 
 def _frame_batch(parts: list[dict], stacks: list[np.ndarray]) -> pa.RecordBatch:
@@ -203,27 +206,55 @@ def decode_parts(decoder: Decoder, planar: bool, parts: Batches) -> Batches:
     return _frames(decoder, planar, (part for batch in parts for part in batch.to_pylist()))
 
 
-def _covered_spans(times: np.ndarray, cuts: pa.StructArray) -> list[list[int]]:
-    """The frames that lie in any of the cuts, which are sorted by start, as disjoint spans."""
-    low, high = (times.searchsorted(cuts.field(bound).to_numpy()) for bound in ("start", "stop"))
-    low[1:] = np.maximum(low[1:], np.maximum.accumulate(high)[:-1])
-    return np.stack([low, high], axis=1)[low < high].tolist()
-
-
-def split_into_excerpts(most_cuts: int, videos: Batches) -> Batches:
-    """Replace content that has many cuts by excerpts, each with the frames of a few neighbours."""
-    decoder = RawDecoder()
+def cut_excerpts(
+    most_frames: int, most_parts: int, frame_limit: int | None, videos: Batches
+) -> Batches:
+    """The first step for content: from videos to :data:`EXCERPTS`. Bytes are only copied."""
     for batch in videos:
-        is_crowded = batch["cuts"].value_lengths().to_numpy() > most_cuts
-        yield batch.filter(~is_crowded)
-        for row in (batch.slice(at, 1) for at in np.flatnonzero(is_crowded)):
-            (header,) = row.drop_columns(["source", "cuts"]).to_pylist()
-            video, times, error = _open(decoder, header, row["source"][0])
-            cuts = row["cuts"].flatten().sort(by="start")
-            for some in (cuts.slice(at, most_cuts) for at in range(0, len(cuts), most_cuts)):
-                if error:
-                    changes = {"source": None, "failed_stage": error.stage, "failure": error.reason}
-                else:
-                    changes = {"source": decoder.excerpt(video, _covered_spans(times, some))}
-                listed = pa.ListArray.from_arrays([0, len(some)], some, row["cuts"].type)
-                yield extend_batch(row, row.schema, cuts=listed, **changes)
+        for parts in batched(_parts(RawDecoder(), frame_limit, batch), _PARTS_PER_BATCH):
+            rows, n_bytes = [{"parts": [part for part in parts if part.get("note")]}], 0
+            wanted = (part for part in parts if not part.get("note"))
+            for _, of_video in groupby(wanted, key=lambda it: id(it["video"]["source"])):
+                for neighbours in _neighbouring_parts(of_video, most_frames, most_parts):
+                    rows.append(_excerpt(neighbours))
+                    n_bytes += len(rows[-1]["content"])
+                    if n_bytes >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, EXCERPTS)
+                        rows, n_bytes = [], 0
+            yield pa.RecordBatch.from_pylist(rows, EXCERPTS)
+
+
+def _neighbouring_parts(
+    parts: Iterator[dict], most_frames: int, most_parts: int
+) -> Iterator[list[dict]]:
+    """Group one video's parts by the frames they need, so that overlapping cuts share them."""
+    group, held = [], set()
+    for part in sorted(parts, key=lambda it: it["frame_no"][0]):
+        needed, video = set(part["frame_no"].tolist()), part["video"]
+        room = min(most_frames, BATCH_BYTES / (video["height"] * video["width"] * 3))
+        if len(group) >= most_parts or (len(held) >= room and not needed <= held):
+            yield group
+            group, held = [], set()
+        group.append(part)
+        held |= needed
+    yield group
+
+
+def _excerpt(parts: list[dict]) -> dict:
+    video = Video(**parts[0]["video"])
+    frame_nos = np.unique(np.concatenate([part["frame_no"] for part in parts]))
+    size = {"height": video.height, "width": video.width}
+    shared = {"video": size, "group_id": parts[0]["cut"]["request_id"]}
+    moved = [it | shared | {"frame_no": frame_nos.searchsorted(it["frame_no"])} for it in parts]
+    return {"content": RawDecoder().excerpt(video, frame_nos), "parts": moved}
+
+
+def decode_excerpts(planar: bool, excerpts: Batches) -> Batches:
+    """The second step for content: from excerpts to :data:`FRAMES`."""
+    for batch in excerpts:
+        parts = (
+            part | {"video": part["video"] and part["video"] | {"source": content.as_buffer()}}
+            for content, listed in zip(batch["content"], batch["parts"].to_pylist())
+            for part in listed
+        )
+        yield from _frames(RawDecoder(), planar, parts)

@@ -2,8 +2,8 @@
 
 Frames are first picked and then fetched, as :mod:`framevec.sources.cuts` describes. For files in a
 folder, the picks are shuffled in between, so a long video is decoded by many tasks and no pixel
-crosses the network. Content that came in a table is already in the task, so both steps run there
-and it is the picked frames that are shuffled.
+crosses the network. Content that came in a table is already in one task, which copies the picked
+frames into small excerpts and deals those out.
 """
 
 from __future__ import annotations
@@ -15,21 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from framevec.batches import extend_schema, map_batches
+from framevec.batches import map_batches
 from framevec.errors import ConfigError
 from framevec.functions.geometry import size_fault, target_size
 from framevec.functions.timing import fixed_rate_label, spread_label
-from framevec.operators.skew import spread, spread_if_few_files
-from framevec.session import task_slots
+from framevec.operators.skew import spread_if_few_files
+from framevec.session import shuffle_width, task_slots
 from framevec.sources.cuts import (
     CUT,
+    EXCERPTS,
     FRAMES,
+    FRAMES_PER_EXCERPT,
     FRAMES_PER_PART,
     PARTS,
+    PARTS_PER_EXCERPT,
+    cut_excerpts,
     decode_content,
+    decode_excerpts,
     decode_parts,
     pick_parts,
-    split_into_excerpts,
 )
 from framevec.sources.decoders import AutoDecoder, Decoder
 from framevec.sources.probe import holds_content, probe
@@ -51,14 +55,14 @@ def decode_cuts(
     planar: bool = False,
     frame_limit: int | None = None,
     tasks: int | None = None,
-    most_cuts: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Decode an array of ``cuts`` of each probed video.
 
     Returns one row per picked frame, plus one note per cut with its number of outputs or the
-    reason it failed. Pixels are interleaved, or channels first if ``planar``. ``decoder`` and
-    ``tasks`` apply to files in a folder. Content with more than ``most_cuts`` cuts, which must have
-    both bounds, is first split into excerpts that go to different tasks.
+    reason it failed. Pixels are interleaved, or channels first if ``planar``. The work is shared
+    among ``tasks`` tasks. ``decoder`` applies to files in a folder. With ``in_place``, content is
+    sliced where it is read, for callers that deal the frames out themselves.
     """
     videos = probed.select(
         "video_path",
@@ -69,16 +73,15 @@ def decode_cuts(
         "failure",
         cuts.alias("cuts"),
     )
+    tasks = tasks or shuffle_width(probed.sparkSession)
     if holds_content(probed):
-        if most_cuts:
-            excerpts = map_batches(
-                videos, partial(split_into_excerpts, most_cuts), extend_schema(videos)
-            )
-            videos = spread(excerpts, F.expr("cuts[0].request_id"))
-        return map_batches(videos, partial(decode_content, frame_limit, planar), FRAMES)
+        if in_place:
+            return map_batches(videos, partial(decode_content, frame_limit, planar), FRAMES)
+        cut = partial(cut_excerpts, FRAMES_PER_EXCERPT, PARTS_PER_EXCERPT, frame_limit)
+        excerpts = map_batches(videos, cut, EXCERPTS).repartition(tasks)
+        return map_batches(excerpts, partial(decode_excerpts, planar), FRAMES)
     decoder = decoder or AutoDecoder()
     parts = map_batches(videos, partial(pick_parts, decoder, frame_limit), PARTS)
-    tasks = tasks or task_slots(probed.sparkSession)
     dealt = parts.repartition(tasks, "video_path", "cut.request_id", F.get("frame_id", 0))
     return map_batches(dealt, partial(decode_parts, decoder, planar), FRAMES)
 
@@ -132,8 +135,8 @@ def sample_videos(
 ) -> DataFrame:
     """Sample whole videos for an encoder, and balance the frames over ``tasks`` partitions."""
     tasks = tasks or task_slots(videos.sparkSession)
-    frames = decode_videos(videos, decoder, sampling, frame_limit=frame_limit, tasks=tasks)
-    frames = frames.select(
+    options = {"frame_limit": frame_limit, "tasks": tasks, "in_place": True}
+    frames = decode_videos(videos, decoder, sampling, **options).select(
         "video_path", "frame_id", "n_repeats", "height", "width", "pixels", "note"
     )
     if not holds_content(videos):

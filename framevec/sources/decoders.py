@@ -6,9 +6,10 @@ take is decided outside it, so every decoder samples alike, and one video can be
 
 from __future__ import annotations
 
+import re
 import shutil
 import subprocess
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 from framevec.batches import BATCH_BYTES
-from framevec.errors import BadVideoError, ConfigError
+from framevec.errors import BadVideoError, ConfigError, SetupError
 from framevec.functions.pictures import resize
 from framevec.sources.folder import open_file_system
 
@@ -26,6 +27,9 @@ from framevec.sources.folder import open_file_system
 RAW_MARK = b"RVID"
 RAW_PREFIX_BYTES = 8
 _TIME_BYTES = 8
+# How MP4 and MOV, AVI, and MKV files begin.
+_COMPRESSED_MARK = re.compile(rb"(?s)....(ftyp|moov|mdat|free|wide)|RIFF....AVI |\x1a\x45\xdf\xa3")
+_MARK_BYTES = 12
 
 
 class Video(NamedTuple):
@@ -50,8 +54,7 @@ class Decoder(Protocol):
     ) -> np.ndarray:
         """The given frames, whose numbers never fall, as ``[n, height, width, 3]`` bytes.
 
-        ``seek`` is a time between the first of them and the frame before it. If it is ``None``,
-        a decoder that cannot address frames by number has to count from the start of the file.
+        ``seek`` is a time between the first of them and the frame before it, if there is one.
         """
 
 
@@ -116,14 +119,11 @@ class RawDecoder:
                 stacks.append(resize(stack, height, width))
         return np.concatenate(stacks)
 
-    def excerpt(self, video: Video, spans: Iterable[tuple[int, int]]) -> bytes:
-        """A file with the same header and only the frames in the rising ``[low, high)`` spans."""
-        with _opened(video.source) as file:
-            body, stride = self._body_start(file), _frame_bytes(video)
-            frames = (
-                file.read_at((high - low) * stride, body + low * stride) for low, high in spans
-            )
-            return b"".join([file.read_at(body, 0), *frames])
+    def excerpt(self, video: Video, frame_nos: np.ndarray) -> bytes:
+        """Content with only the given frames of other content, and with an empty header."""
+        body = self._body_start(pa.BufferReader(video.source))
+        frames = np.frombuffer(video.source, np.uint8, offset=body).reshape(-1, _frame_bytes(video))
+        return RAW_MARK.ljust(RAW_PREFIX_BYTES, b"\0") + frames[frame_nos].tobytes()
 
     @staticmethod
     def _body_start(file: pa.NativeFile) -> int:
@@ -138,13 +138,14 @@ class RawDecoder:
 class FfmpegDecoder:
     """Probes, decodes and scales compressed files with the FFmpeg programs, version 5.1 or later.
 
-    Locations have to be mounted paths, or URLs that FFmpeg can open.
+    Locations have to be mounted paths, or URLs that FFmpeg can open. With ``timeout_seconds``, a
+    video on which one call takes longer counts as bad.
     """
 
     ffprobe: Sequence[str] = ("ffprobe",)
     ffmpeg: Sequence[str] = ("ffmpeg",)
     scaler: str = "bicubic"
-    timeout_seconds: float = 3600
+    timeout_seconds: float | None = None
 
     def header(self, location: str) -> bytes:
         return self._run("probe", self.ffprobe, "-show_format -show_streams -of json -i", location)
@@ -215,17 +216,19 @@ class AutoDecoder:
 
     def _decoder_for(self, location: str) -> Decoder:
         with _opened(location) as file:
-            if file.read(len(RAW_MARK)) == RAW_MARK:
-                return RawDecoder()
-        if not shutil.which(self.external.ffprobe[0]):
-            raise BadVideoError("probe", "not an uncompressed video, and FFmpeg is not installed")
-        return self.external
-
-
-DECODERS = {"auto": AutoDecoder, "raw": RawDecoder, "ffmpeg": FfmpegDecoder}
-
-
-def decoder_named(name: str) -> Decoder:
-    if name not in DECODERS:
-        raise ConfigError(f"unknown decoder {name!r}; choose from {sorted(DECODERS)}")
-    return DECODERS[name]()
+            mark = file.read(_MARK_BYTES)
+        if mark.startswith(RAW_MARK):
+            return RawDecoder()
+        if shutil.which(self.external.ffprobe[0]) and shutil.which(self.external.ffmpeg[0]):
+            return self.external
+        if _COMPRESSED_MARK.match(mark):
+            raise SetupError(f"{location} is a compressed video, but FFmpeg is not installed")
+        raise BadVideoError("probe", "no known container, and FFmpeg is not installed")
+
+
+def decoder_named(name: str, **ffmpeg_settings) -> Decoder:
+    external = FfmpegDecoder(**ffmpeg_settings)
+    decoders = {"auto": AutoDecoder(external), "raw": RawDecoder(), "ffmpeg": external}
+    if name not in decoders:
+        raise ConfigError(f"unknown decoder {name!r}; choose from {sorted(decoders)}")
+    return decoders[name]

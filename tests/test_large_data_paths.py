@@ -6,8 +6,9 @@ import pytest
 
 from framevec.operators import clips, pooling, skew, timeline
 from framevec.queries import frames, ingestion, monitoring, retrieval, stored, videos, writing
-from framevec.retrieval import neighbours, search, vector_set
+from framevec.retrieval import matching, search, vector_set
 from framevec.session import settings
+from framevec.sources import decode
 from tests import test_approximate_jobs as approximate
 from tests.support.compare import assert_rows, without_ids
 from tests.support.plans import AS_IF_LARGE, plan_of
@@ -23,11 +24,12 @@ def small_limits(spark, monkeypatch):
         (timeline, "POSITIONS_PER_BLOCK", 3),
         (timeline, "SLOTS_PER_BLOCK", 2),
         (clips, "REQUESTS_PER_BUNDLE", 5),
-        (clips, "REQUESTS_PER_EXCERPT", 2),
+        (decode, "PARTS_PER_EXCERPT", 2),
+        (decode, "FRAMES_PER_EXCERPT", 3),
         (clips, "FRAMES_PER_BLOCK", 50),
         (pooling, "SLICE_WIDTH", 12),
         (search, "SEARCHES_PER_PAGE", 12),
-        (neighbours, "ROWS_PER_SHARD", 3),
+        (matching, "ROWS_PER_SHARD", 3),
         (vector_set, "FAN_IN", 3),
     ]
     for module, name, value in limits:
