@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 # With this setting, as in most JSON readers, a member that appears twice has its last value.
 LAST_MEMBER_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+DECIMAL_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
 _NUMBER_TYPE = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
-_DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_TEXT = rf"\A{DECIMAL_PATTERN}\z"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -168,9 +168,10 @@ def register_sql_function(
 
         SELECT * FROM extract_features(TABLE(samples), 'my_encoder', array('video_embedding'))
 
-    The table needs ``video_path``, ``frame_id`` and an intact picture per row. The result has one
-    row per frame and feature, with the grid's size and its vectors. Unlike a job, which sets bad
-    frames aside, the statement fails if the encoder does.
+    The table needs ``video_path``, ``frame_id`` and an intact picture per row, such as the function
+    of :mod:`framevec.sources.sql_sampling` makes of videos. The result has one row per frame and
+    feature, with the grid's size and its vectors. Unlike a job, which sets bad frames aside, the
+    statement fails if the encoder does.
     """
     ship_package(spark)
     encoders = dict(encoders)

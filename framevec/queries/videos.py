@@ -13,8 +13,9 @@ from framevec.operators.audit import forecast_volume
 from framevec.operators.encode import register_sql_function
 from framevec.plans.frame_tables import store_clips, store_frames
 from framevec.queries.archive import Archive
-from framevec.sources.decode import sample_videos, unroll
+from framevec.session import shuffle_width
 from framevec.sources.probe import PROBED_COLUMNS, probe
+from framevec.sources.sql_sampling import register_sampling_function
 
 
 def probe_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,17 +65,20 @@ def embed_requested_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_with_user_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plug in an encoder by name and call it from SQL, for each second of every video."""
+    """Plug in an encoder by name and run it on each second of every video in one statement."""
     encoders = EncoderCatalog()
     encoders.register("mean_colour", MeanColourEncoder())
     register_sql_function(spark, encoders.ready())
-    samples = unroll(sample_videos(Archive(spark, data_dir).videos())).where("note IS NULL")
+    register_sampling_function(spark)
     return spark.sql(
         """
         SELECT * FROM extract_features(
-            TABLE(SELECT * FROM {samples}),
+            TABLE(
+                SELECT /*+ REPARTITION({tasks}) */ *
+                FROM sample_frames(TABLE(SELECT video_path, file_bytes FROM {video_files}), 1)),
             'mean_colour',
             array('video_embedding', 'video_embedding_pooling'))
         """,
-        samples=samples.drop("note"),
+        video_files=Archive(spark, data_dir).videos(),
+        tasks=shuffle_width(spark),
     )

@@ -1,0 +1,85 @@
+"""Offer the sampling of stored videos to SQL, so that a statement can start from their bytes."""
+
+from __future__ import annotations
+
+import json
+import math
+import re
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from framevec.batches import BATCH_BYTES, Batches, extend_batch, to_binary
+from framevec.errors import BadVideoError, ConfigError
+from framevec.functions.json_values import DECIMAL_PATTERN
+from framevec.session import ship_package
+from framevec.sources.cuts import pick_frames
+from framevec.sources.decoders import RawDecoder, Video
+
+_SAMPLES = pa.schema(
+    {
+        "video_path": pa.string(),
+        "frame_id": pa.int32(),
+        "height": pa.int32(),
+        "width": pa.int32(),
+        "pixels": pa.binary(),
+    }
+)
+
+
+def register_sampling_function(spark: SparkSession, name: str = "sample_frames") -> None:
+    """Register a table function from videos to their frames at a fixed rate::
+
+        SELECT * FROM sample_frames(TABLE(video_files), 1)
+
+    The table needs ``video_path`` and ``file_bytes``. The result has ``video_path``, ``frame_id``,
+    ``height``, ``width`` and interleaved ``pixels``. A file that cannot be played gives no rows.
+    """
+    ship_package(spark)
+
+    @F.arrow_udtf(returnType=from_arrow_schema(_SAMPLES))
+    class SampleFrames:
+        def eval(self, videos, fps):
+            yield from _sample_videos(videos, float(fps[0].as_py()))
+
+    spark.udtf.register(name, SampleFrames)
+
+
+def _sample_videos(videos: pa.RecordBatch, fps: float) -> Batches:
+    if not fps > 0:
+        raise ConfigError("the sampling rate must be positive")
+    decoder = RawDecoder()
+    yield pa.RecordBatch.from_pylist([], _SAMPLES)
+    for path, content in zip(videos["video_path"].to_pylist(), videos["file_bytes"].fill_null(b"")):
+        try:
+            video, stop = _read_header(content.as_buffer())
+            cut = {"start": None, "stop": stop, "fps": fps}
+            picks, total = pick_frames(decoder.frame_times(video), cut)
+        except BadVideoError:
+            continue
+        _, height, width = video
+        step = max(1, BATCH_BYTES // (height * width * 3))
+        for first in range(0, total, step):
+            frame_ids = pa.array(range(first, min(first + step, total)), pa.int32())
+            shown = picks["frame_no"][picks["frame_id"].searchsorted(frame_ids, "right") - 1]
+            pixels = to_binary(decoder.pictures(video, shown, height, width, None))
+            columns = {"video_path": path, "height": height, "width": width, "pixels": pixels}
+            yield extend_batch(pa.record_batch({"frame_id": frame_ids}), _SAMPLES, **columns)
+
+
+def _read_header(content: pa.Buffer) -> tuple[Video, float]:
+    """The first video stream and the time at which it ends, by the rules of ``probe``."""
+    try:
+        header = json.loads(RawDecoder().header(content).decode())
+        streams = (it for it in header["streams"] if isinstance(it, dict))
+        stream = next((it for it in streams if it.get("codec_type") == "video"), {})
+        times = str(stream["start_time"]), str(header["format"]["duration"])
+        sides = stream["height"], stream["width"]
+    except (ValueError, KeyError, TypeError, RecursionError) as error:
+        raise BadVideoError("probe", f"the header is unreadable: {error!r}") from error
+    is_timed = all(re.fullmatch(DECIMAL_PATTERN, it) and math.isfinite(float(it)) for it in times)
+    if not is_timed or not all(type(it) is int and 0 < it < 2**31 for it in sides):
+        raise BadVideoError("probe", "the header lacks a usable time or size")
+    return Video(content, *sides), float(times[0]) + float(times[1])
