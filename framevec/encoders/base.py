@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +88,13 @@ class TokenEncoder(Encoder):
         return Encoded(1, hidden.shape[1], {name: encoded[name] for name in features})
 
 
+@cache
+def _worker_number() -> int:
+    """The number of a worker's first task. Tasks that start together are numbered in a row."""
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else 0
+
+
 def task_device(listed: Sequence[str] = ()) -> str:
     """The GPU that Spark gave this task, else one of the ``listed`` devices, else the CPU.
 
@@ -97,4 +104,4 @@ def task_device(listed: Sequence[str] = ()) -> str:
     assigned = context.resources().get("gpu") if context else None
     if assigned:
         return f"cuda:{assigned.addresses[0]}"
-    return listed[os.getpid() % len(listed)] if listed else "cpu"
+    return listed[_worker_number() % len(listed)] if listed else "cpu"

@@ -28,7 +28,7 @@ from framevec.batches import (
 )
 from framevec.errors import ConfigError
 from framevec.functions import pictures as P
-from framevec.functions.geometry import is_intact, target_size
+from framevec.functions.geometry import is_intact, size_fault, target_size
 from framevec.operators.versions import drop_copies
 
 FRAME_KEY = ["video_path", "frame_no"]
@@ -98,7 +98,8 @@ def square_inputs(frames: DataFrame, side: int = P.SQUARE_SIDE) -> DataFrame:
 
 def _resize(schema: pa.Schema, frames: Batches) -> Batches:
     for batch in frames:
-        for rows, pictures in picture_stacks(batch, _stack_size):
+        yield extend_batch(batch.filter(batch["reason"].is_valid()), schema, pixels=None)
+        for rows, pictures in picture_stacks(batch.filter(batch["reason"].is_null()), _stack_size):
             height, width = rows["_height"][0].as_py(), rows["_width"][0].as_py()
             resized = (height, width) != pictures.shape[1:3]
             step = max(1, _stack_size(height, width))
@@ -113,7 +114,8 @@ def _resize(schema: pa.Schema, frames: Batches) -> Batches:
 def resize(frames: DataFrame, short_side: int | None = None, multiple: int = 1) -> DataFrame:
     """Rescale each picture to a shorter side and to sides that ``multiple`` divides; never crop.
 
-    Adds ``resized``. Pictures of which a side would shrink to nothing are left out.
+    Adds ``resized`` and ``reason``. If a picture cannot take such a size, for example as a side
+    would shrink to nothing, its row has the reason instead of pixels. Broken frames are left out.
     """
     if multiple < 1 or (short_side is not None and short_side < 1):
         raise ConfigError("the shorter side and the multiple must be positive")
@@ -121,5 +123,7 @@ def resize(frames: DataFrame, short_side: int | None = None, multiple: int = 1)
         F.col("height"), F.col("width"), F.lit(short_side).cast("int"), F.lit(multiple)
     )
     sized = frames.where(is_intact()).withColumns({"_height": height, "_width": width})
-    schema = extend_schema(frames.drop("pixels"), resized=pa.bool_(), pixels=pa.binary())
-    return map_batches(sized.where("_height > 0 AND _width > 0"), partial(_resize, schema), schema)
+    sized = sized.withColumn("reason", size_fault(F.col("_height"), F.col("_width")))
+    added = {"resized": pa.bool_(), "pixels": pa.binary(), "reason": pa.string()}
+    schema = extend_schema(frames.drop("pixels"), **added)
+    return map_batches(sized, partial(_resize, schema), schema)

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import json
-from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framevec.batches import Batches, extend_batch, extend_schema, map_batches
 from framevec.plans.config import DEFAULT_DB_NAME, database_path
-from framevec.schema import Collection, Field
+from framevec.schema import SIZED_BY_DIM, STORED_TYPES, Collection
 from framevec.session import cut_lineage
 from framevec.sinks.database import Database
 
@@ -23,13 +20,16 @@ _JOB_FILE = """
             is_primary: BOOLEAN, auto_id: BOOLEAN>>>>>>>"""
 
 
-def _add_stored_types(schema: pa.Schema, collections: Batches) -> Batches:
-    for batch in collections:
-        types = [
-            [Field.from_mapping(field or {}).stored_type for field in fields]
-            for fields in batch["fields"].to_pylist()
-        ]
-        yield extend_batch(batch, schema, stored_types=pa.array(types, pa.list_(pa.string())))
+def _stored_type(field: Column) -> Column:
+    """:attr:`Field.stored_type` as an expression."""
+    types = F.map_from_arrays(F.lit(list(STORED_TYPES)), F.lit(list(STORED_TYPES.values())))
+    dtype, element = field["dtype"], types[field["element_type"]]
+    return (
+        F.when(dtype == "ARRAY", F.concat(F.lit("array<"), element, F.lit(">")))
+        .when(dtype.isin(*SIZED_BY_DIM) & field["dim"].isNull(), None)
+        .when((dtype == "VARCHAR") & field["max_length"].isNull(), None)
+        .otherwise(types[dtype])
+    )
 
 
 def declared_collections(configs: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ def declared_collections(configs: DataFrame) -> DataFrame:
         )
         .where("size(fields) > 0")
     )
-    schema = extend_schema(declared, stored_types=pa.list_(pa.string()))
-    typed = map_batches(declared, partial(_add_stored_types, schema), schema)
+    typed = declared.withColumn("stored_types", F.transform("fields", _stored_type))
     return typed.withColumn("is_sound", F.forall("stored_types", F.isnotnull))
 
 

@@ -57,7 +57,7 @@ def select_clip_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resize_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale all pictures to a shorter side of six pixels and whole 2 by 2 cells."""
-    return pixels.resize(_pictures(spark, data_dir), short_side=6, multiple=2)
+    return pixels.resize(_pictures(spark, data_dir), short_side=6, multiple=2).drop("reason")
 
 
 def patchify_frames(spark: SparkSession, data_dir: str) -> DataFrame:

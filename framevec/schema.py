@@ -39,6 +39,7 @@ STORED_TYPES = {
 INTEGER_BITS = {"INT8": 8, "INT16": 16, "INT32": 32, "INT64": 64}
 NARROW_FORMATS = {"FLOAT16_VECTOR": FLOAT16, "BFLOAT16_VECTOR": BFLOAT16}
 DENSE_VECTORS = ("FLOAT_VECTOR", *NARROW_FORMATS)
+SIZED_BY_DIM = (*DENSE_VECTORS, "BINARY_VECTOR")
 
 
 def quoted(name: str) -> str:
@@ -72,7 +73,7 @@ class Field:
             return None if self.element_type in STORED_TYPES else "ARRAY needs a known element_type"
         if self.dtype not in STORED_TYPES:
             return f"unknown dtype {self.dtype!r}"
-        if self.dtype in (*DENSE_VECTORS, "BINARY_VECTOR") and self.dim is None:
+        if self.dtype in SIZED_BY_DIM and self.dim is None:
             return f"{self.dtype} needs dim"
         if self.dtype == "VARCHAR" and self.max_length is None:
             return "VARCHAR needs max_length"
