@@ -5,30 +5,37 @@ from __future__ import annotations
 import argparse
 import logging
 import pkgutil
+import reprlib
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from framevec.encoders import EncoderCatalog
-from framevec.errors import ConfigError
+from framevec.errors import ConfigError, SetupError
 from framevec.features import FEATURES
 from framevec.functions.paths import is_video
 from framevec.operators.attempts import run_report
 from framevec.plans import maintenance
 from framevec.plans.config import JobConfig
-from framevec.plans.ingest import MODES
 from framevec.plans.ledger import RUN_EVENTS
+from framevec.plans.pending import MODES
 from framevec.plans.phases import run_job
 from framevec.session import build_session
 from framevec.sinks.database import Database
 
 
+def _job_file(path: Path) -> JobConfig:
+    if not path.is_file():
+        raise ConfigError(f"there is no job file at {path}")
+    return JobConfig.from_text(path.read_text(encoding="utf-8"))
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if not arguments.config_path.is_file():
-        raise ConfigError(f"there is no job file at {arguments.config_path}")
-    config = JobConfig.from_text(arguments.config_path.read_text(encoding="utf-8"))
+    config = _job_file(arguments.config_path)
+    config = replace(config, input_path=arguments.videos or config.input_path)
     encoders = EncoderCatalog(arguments.checkpoints and spark.read.parquet(arguments.checkpoints))
     for name, target in arguments.encoder:
         encoders.register(name, pkgutil.resolve_name(target))
@@ -49,6 +56,17 @@ def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     maintenance.preview({name: rows}, arguments.feature).show(truncate=60)
 
 
+def _preview_store(_spark: SparkSession, arguments: argparse.Namespace) -> None:
+    phases = _job_file(arguments.config_path).phases
+    phase = next((it for it in phases if it.export and arguments.feature in it.features), None)
+    if phase is None:
+        raise ConfigError(f"no phase sends {arguments.feature!r} to an external store")
+    collection = FEATURES[arguments.feature].find_collection(phase.collections)
+    brief = reprlib.Repr(maxdict=len(collection.fields), maxstring=200)
+    for row in phase.export.preview(collection, maintenance.PREVIEW_ROWS):
+        print(brief.repr(row))
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = run_report(Database(spark, arguments.database).read(RUN_EVENTS.name))
     newest_first = report.orderBy(["run_id", "phase"], ascending=[False, True])
@@ -70,13 +88,15 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add_command("run", _run, "run all phases of a job file")
-    run.add_argument("--config-path", "--config_path", type=Path, required=True, metavar="FILE")
+    store = add_command("preview-store", _preview_store, "show rows of a job's external store")
+    for command in (run, store):
+        command.add_argument("--config-path", "--config_path", type=Path, required=True)
     run.add_argument("--warehouse", required=True, help="shared folder that holds the databases")
     run.add_argument(
         "--mode",
         choices=MODES,
         default="resume",
-        help="encode all videos, the unfinished ones (the default), or also the modified ones",
+        help="which videos to encode; by default the unfinished ones",
     )
     run.add_argument(
         "--videos", metavar="PARQUET", help="table of files to take instead of the folder"
@@ -95,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = add_command("compact", _compact, "drop the rows that reruns have replaced")
     for command in (preview, report, compact):
         command.add_argument("database", help="the folder of one database in the warehouse")
-    for command in (preview, compact):
+    for command in (preview, store, compact):
         command.add_argument("feature", choices=FEATURES)
     report.add_argument("--last", type=int, default=20, help="how many runs and phases to show")
     return parser
@@ -109,7 +129,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
         arguments.action(spark, arguments)
-    except ConfigError as error:
+    except (ConfigError, SetupError) as error:
         print(f"framevec: {error}", file=sys.stderr)
-        return 2
+        return 2 if isinstance(error, ConfigError) else 1
     return 0

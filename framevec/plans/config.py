@@ -33,6 +33,12 @@ class Phase:
     collections: tuple[Collection, ...]
     export: ExportTarget | None
 
+    @property
+    def model(self) -> dict[str, Any]:
+        """All that decides which vectors the model gives; the devices it runs on do not."""
+        options = {key: it for key, it in self.model_options.items() if key != "devices"}
+        return {"name": self.model_name, **options}
+
     @classmethod
     def from_mapping(cls, phase: Mapping[str, Any], job: Mapping[str, Any]) -> Phase:
         model, db = phase["model"], phase["db"]
@@ -66,6 +72,7 @@ class JobConfig:
     skip_unreadable: bool
     decoder: Decoder
     sampling: Sampling
+    wave_bytes: int | None
     phases: tuple[Phase, ...]
 
     @classmethod
@@ -75,8 +82,9 @@ class JobConfig:
             return cls(
                 input_path=source["path"],
                 skip_unreadable=source.get("skip_unreadable", False),
-                decoder=decoder_named(source.get("decoder", "auto")),
+                decoder=decoder_named(source.get("decoder", "auto"), **source.get("ffmpeg", {})),
                 sampling=Sampling(**source.get("sampling", {})),
+                wave_bytes=source.get("wave_bytes"),
                 phases=tuple(Phase.from_mapping(phase, job) for phase in job["phases"]),
             )
         except KeyError as error:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +14,31 @@ from pyspark.sql import functions as F
 from framevec.encoders import Encoder
 from framevec.errors import ConfigError
 from framevec.features import Feature, feature_named
-from framevec.operators.attempts import finished_videos, is_fresh
+from framevec.functions.vectors import all_finite
 from framevec.operators.encode import encode_frames, unnest_vectors
 from framevec.plans import ledger
 from framevec.plans.ledger import BOOKS, LEDGER, NOTES, REJECTED_ROWS, RUN_EVENTS
+from framevec.plans.pending import PendingVideos, valid_since
 from framevec.schema import DENSE_VECTORS, Collection
 from framevec.session import task_slots
 from framevec.sinks.database import ROUTE, Database, Transaction
+from framevec.sinks.export import ExportTarget, export_collection
 from framevec.sources.decode import Sampling, sample_videos, unroll
 from framevec.sources.decoders import Decoder
-from framevec.sources.probe import holds_content
 
 log = logging.getLogger(__name__)
 
 INPUT_BYTES_PER_TASK = 32 << 20
 MAX_TASKS = 200_000
-WAVE_BYTES = 1 << 40
+# By default a wave keeps every slot busy with this many tasks before it is committed.
+TASKS_PER_SLOT_AND_WAVE = 8
 
-MODES = ("append", "resume", "refresh")
+
+class EncoderTally(NamedTuple):
+    """How many videos the encoder made vectors of, and on how many it failed."""
+
+    n_served: int
+    n_failed: int
 
 
 class KeyRange(NamedTuple):
@@ -42,12 +49,16 @@ class KeyRange(NamedTuple):
 
 @dataclass(frozen=True)
 class IngestRun:
-    """A finished run: its name, and the range of keys that it used in each collection."""
+    """A finished run: its name, and the range of keys that it used in each collection.
+
+    ``encoder_failed`` says that the encoder was given frames and made a vector of none.
+    """
 
     database: Database
     run_id: str
     phase: int
     keys: dict[str, KeyRange]
+    encoder_failed: bool
 
     def wrote(self, collection: str) -> Column:
         """Whether this run wrote a row of ``collection``."""
@@ -76,15 +87,16 @@ def _check_target(feature: Feature, collection: Collection, encoder: Encoder) ->
         raise ConfigError(f"{collection.name!r} cannot hold the encoder's vectors in {vector}")
 
 
-def _waves(videos: DataFrame, n_bytes: float) -> list[DataFrame]:
-    """Split a large folder into parts that are committed one after the other.
-
-    A table stays whole, since each part would scan all its content. A stream takes it in steps.
-    """
-    n_waves = math.ceil(n_bytes / WAVE_BYTES)
-    if n_waves < 2 or holds_content(videos):
-        return [videos]
-    return [videos.where(f"pmod(xxhash64(video_path), {n_waves}) = {it}") for it in range(n_waves)]
+def _violation(feature: Feature, collection: Collection) -> Column:
+    """Why a row cannot be stored. A wrong width is wrong for all rows, so it stops the job."""
+    vector, dim = F.col(feature.vector_column), feature.dim_in(collection)
+    complaint = f"the encoder gives vectors of width %d, but {collection.name} needs {dim}"
+    return (
+        F.when(F.size(vector) != dim, F.raise_error(F.format_string(complaint, F.size(vector))))
+        .when(collection.violation().isNull(), None)
+        .when(all_finite(vector), collection.violation())
+        .otherwise(ledger.NOT_FINITE)
+    )
 
 
 def _task_count(spark: SparkSession, n_bytes: float) -> int:
@@ -98,8 +110,13 @@ class Ingestion:
 
     ``videos`` is a folder manifest or a table with ``file_bytes``. Each video is decoded once and
     each frame encoded once, whatever the features, and the rows go straight to their collections.
-    A bad video is recorded and stops nothing. An encoder that cannot load, or a failed write, fails
-    the job and commits nothing. Mistakes in the arguments are refused before any work.
+    A bad video is recorded and stops nothing. An encoder that cannot load or has the wrong width,
+    or a failed write, fails the job and commits nothing of its wave. Mistakes in the arguments are
+    refused before any work.
+
+    Work is committed, and passed on to ``export``, in waves of about ``wave_bytes`` of video.
+    ``origin`` says in JSON values what else the rows depend on, such as the model and the input
+    folder. It is recorded with the features and the sampling, and later runs are held against it.
     """
 
     def __init__(
@@ -112,7 +129,12 @@ class Ingestion:
         phase: int = 0,
         decoder: Decoder | None = None,
         sampling: Sampling = Sampling(),
+        wave_bytes: int | None = None,
+        export: ExportTarget | None = None,
+        origin: Mapping[str, Any] | None = None,
     ):
+        if wave_bytes is not None and wave_bytes < 1:
+            raise ConfigError("wave_bytes must be positive")
         encoder.check_features(features)
         wanted = [feature_named(name) for name in features]
         if collections is None:
@@ -130,46 +152,66 @@ class Ingestion:
         self.phase = phase
         self.decoder = decoder
         self.sampling = sampling
+        self.export = export
+        usual_wave = TASKS_PER_SLOT_AND_WAVE * INPUT_BYTES_PER_TASK * task_slots(database.spark)
+        self.wave_bytes = wave_bytes or usual_wave
+        recipe = {"features": list(features), "sampling": vars(sampling), **(origin or {})}
+        self._recipe, self._memo = json.loads(json.dumps(recipe, default=str)), f"phase-{phase}"
 
     def run(self, videos: DataFrame, mode: str = "append", run_id: str | None = None) -> IngestRun:
         """Ingest ``videos``. ``mode`` says what to do about earlier runs of this phase.
 
         * ``append`` encodes every video and leaves all stored rows alone.
+        * ``replace`` encodes every video.
         * ``resume`` skips the videos that the run log calls finished.
         * ``refresh`` skips only those that were finished after the file was last modified.
+        * ``follow`` skips those that were tried, with any outcome, after it was last modified.
 
-        In the last two modes, a video that is encoded to its end loses its old rows in the commit
-        that adds the new ones. A large folder is committed in waves, so a stop loses one wave.
+        In all modes but the first, a video that is encoded to its end loses its old rows in the
+        commit that adds the new ones. A stop loses one wave at most.
         """
-        if mode not in MODES:
-            raise ConfigError(f"unknown mode {mode!r}; choose from {list(MODES)}")
-        self.create_tables()
         run_id = run_id or ledger.new_run_id(self.database.snapshot())
-        videos = self._mark_pending(videos, mode)
-        pending_bytes = "zeroifnull(sum(double(size_bytes)) FILTER (WHERE is_pending))"
-        counts = videos.selectExpr("count(*)", "count_if(is_pending)", pending_bytes)
-        n_found, n_pending, n_bytes = counts.first()
-        log.info("found %d videos, of which %d are to be encoded", n_found, n_pending)
-        waves = _waves(videos.where("is_pending" if n_pending else "false"), n_bytes)
-        tasks = _task_count(videos.sparkSession, n_bytes / len(waves))
-        for number, wave in enumerate(waves):
+        recipe = self.recipe_for(mode, run_id)
+        self.create_tables()
+        events = self.database.read(RUN_EVENTS.name).where(
+            (F.col("phase") == self.phase) & (F.col("run_id") >= recipe["valid_since"])
+        )
+        pending = PendingVideos(videos, events, mode)
+        log.info("found %d videos, of which %d are to be encoded", pending.n_found, pending.count)
+        n_waves = pending.n_waves(self.wave_bytes)
+        tasks = _task_count(videos.sparkSession, pending.n_bytes / n_waves)
+        first_keys, tallies = self._next_keys(), []
+        # A folder is followed all day, so finding nothing new is not worth a line in the log.
+        for wave in pending.waves(n_waves if pending.count or mode != "follow" else 0):
             with self.database.transaction() as transaction:
-                if number == 0:
-                    first_keys = [transaction.next_key(it) for it in self.collections]
-                self.write(
-                    transaction,
-                    wave,
-                    run_id,
-                    replace=mode != "append",
-                    n_found=n_found if number == 0 else None,
-                    tasks=tasks,
-                )
-            log.info("committed wave %d of %d", number + 1, len(waves))
+                transaction.memos[self._memo] = recipe
+                options = {"n_found": None if tallies else pending.n_found, "tasks": tasks}
+                tallies.append(self.write(transaction, wave, run_id, mode != "append", **options))
+            log.info("committed wave %d of %d", len(tallies), n_waves)
+            self.pass_on()
+        if not tallies:
+            self.pass_on()
         keys = {
-            it.name: KeyRange(it.auto_key, first, transaction.next_key(it))
-            for it, first in zip(self.collections, first_keys)
+            it.name: KeyRange(it.auto_key, first, stop)
+            for it, first, stop in zip(self.collections, first_keys, self._next_keys())
         }
-        return IngestRun(self.database, run_id, self.phase, keys)
+        failed = any(it.n_failed for it in tallies) and not any(it.n_served for it in tallies)
+        return IngestRun(self.database, run_id, self.phase, keys, failed)
+
+    def recipe_for(self, mode: str, run_id: str) -> dict[str, Any]:
+        """What a run would record about itself. One that contradicts the last run is refused."""
+        recorded = self.database.snapshot().memos.get(self._memo)
+        since = valid_since(recorded, self._recipe, mode, run_id)
+        return (recorded or {}) | self._recipe | {"valid_since": since}
+
+    def pass_on(self) -> None:
+        """Bring the external store, if there is one, up to date with what is committed."""
+        for collection in self.collections if self.export else ():
+            export_collection(self.database, collection, self.export)
+
+    def _next_keys(self) -> list[int]:
+        snapshot = self.database.snapshot()
+        return [snapshot.next_key(collection) for collection in self.collections]
 
     def create_tables(self) -> None:
         self.database.create(*self.collections, *BOOKS, REJECTED_ROWS)
@@ -179,11 +221,11 @@ class Ingestion:
         transaction: Transaction,
         videos: DataFrame,
         run_id: str,
-        *,
         replace: bool = False,
+        *,
         n_found: int | None = None,
         tasks: int | None = None,
-    ) -> None:
+    ) -> EncoderTally:
         """Add the features and records of ``videos`` to an open transaction.
 
         With ``replace``, encoded videos lose their earlier rows. ``n_found`` goes to the run log.
@@ -199,13 +241,18 @@ class Ingestion:
         rows = self._route(encoded).withColumns(attempt)
         written = transaction.append_routed([*self.collections, REJECTED_ROWS], rows, [NOTES])
 
-        leftovers = Observation()
+        seen = Observation()
         entries = ledger.book_entries(ledger.summarise(written), n_found).withColumns(attempt)
-        entries = entries.observe(leftovers, F.expr("count_if(n_written > n_rows) AS count"))
+        entries = entries.observe(
+            seen,
+            F.expr("count_if(n_written > n_rows) AS n_leftovers"),
+            F.expr("count_if(event_kind = 'start' AND n_written > 0) AS n_served"),
+            F.expr(f"count_if(event_kind = 'start' AND {ledger.ENCODER_FAILED}) AS n_failed"),
+        )
         booked = transaction.append_routed(BOOKS, entries).where(F.col(ROUTE) == LEDGER.name)
 
         for name in names:
-            if leftovers.get["count"]:
+            if seen.get["n_leftovers"]:
                 # Videos that failed half way have written some rows, which must not be committed.
                 added = [path for path in transaction.paths(name) if path not in earlier[name]]
                 failed = booked.where(f"NOT {ledger.IS_SETTLED}").select("video_path")
@@ -213,13 +260,7 @@ class Ingestion:
             if replace:
                 settled = booked.where(ledger.IS_SETTLED).select("video_path")
                 transaction.delete(name, settled, among=earlier[name])
-
-    def _mark_pending(self, videos: DataFrame, mode: str) -> DataFrame:
-        if mode == "append":
-            return videos.withColumn("is_pending", F.lit(True))
-        finished = finished_videos(self.database.read(RUN_EVENTS.name), self.phase)
-        is_done = is_fresh() if mode == "refresh" else F.col("is_finished").isNotNull()
-        return finished.join(videos, "left").select(*videos.columns, (~is_done).alias("is_pending"))
+        return EncoderTally(seen.get["n_served"], seen.get["n_failed"])
 
     def _route(self, encoded: DataFrame) -> DataFrame:
         """Unnest features and send each row to its collection, or to the rejected rows.
@@ -236,7 +277,10 @@ class Ingestion:
             "patch_id AS cell",
         )
         collection = F.col("collection")
-        violations = (F.when(collection == it.name, it.violation()) for it in self.collections)
+        violations = (
+            F.when(collection == target.name, _violation(feature, target))
+            for feature, target in self.targets.items()
+        )
         route = f"if(reason IS NULL, coalesce(collection, '{NOTES.name}'), '{REJECTED_ROWS.name}')"
         checked = rows.withColumn("reason", F.coalesce(*violations)).withColumns(
             {ROUTE: F.expr(route), "n_repeats": F.expr("if(reason IS NULL, n_repeats, 1)")}

@@ -38,15 +38,18 @@ BOOKS = (LEDGER, QUARANTINED_VIDEOS, RUN_EVENTS)
 # The stages that a video passes through. Its outcome is the first that failed, or else "done".
 STAGES = ("read", "probe", "decode", "encode", "write")
 
+NOT_FINITE = "the encoder gave a vector that is not finite"
+
 # Whether a ledger row's video was encoded to its end, so that its rows are all it will have.
 IS_SETTLED = f"(outcome IN ('done', 'write') OR reason = '{NO_CELLS}')"
+ENCODER_FAILED = f"(outcome = 'encode' AND reason <> '{NO_CELLS}')"
 
 
 def new_run_id(snapshot: Snapshot) -> str:
     """A name made from the time, that sorts after all runs in the log."""
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
     newest = None
-    if snapshot.paths(RUN_EVENTS.name):
+    if snapshot.has_table(RUN_EVENTS.name) and snapshot.paths(RUN_EVENTS.name):
         newest = snapshot.read(RUN_EVENTS.name).agg(F.max("run_id")).first()[0]
     options = (f"run-{stamp}", f"{(newest or '').partition('~')[0]}~{stamp}", f"{newest}~{stamp}")
     return next(name for name in options if newest is None or name > newest)
@@ -59,7 +62,7 @@ def summarise(written: DataFrame) -> DataFrame:
     tallies = tallies.selectExpr(
         "video_path",
         "note",
-        "coalesce(note.stage, 'write') AS stage",
+        f"coalesce(note.stage, if(reason = '{NOT_FINITE}', 'encode', 'write')) AS stage",
         "coalesce(note.reason, reason) AS failure",
         "if(note IS NULL AND reason IS NULL, count, 0) AS n_written",
     )
@@ -85,8 +88,8 @@ def summarise(written: DataFrame) -> DataFrame:
 def book_entries(outcomes: DataFrame, n_found: int | None) -> DataFrame:
     """Route each outcome to the ledger, to the quarantine if it failed, and to the run log.
 
-    Rejected rows are logged as an insert error, which leaves the attempt finished: encoding the
-    video again would only have them rejected again.
+    Rows whose path or position does not fit are logged as an insert error, which leaves the attempt
+    finished: encoding the video again would only have them rejected again. A bad vector fails it.
     """
     log = f"'{RUN_EVENTS.name}'"
     entries = f"""stack(7,

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framevec.encoders import EncoderCatalog
+from framevec.errors import SetupError
 from framevec.features import FEATURES
 from framevec.plans.config import JobConfig, database_path
 from framevec.plans.ingest import Ingestion, IngestRun
-from framevec.plans.ledger import new_run_id
+from framevec.plans.ledger import ENCODER_FAILED, new_run_id
 from framevec.sinks.database import Database
-from framevec.sinks.export import export_collection
-from framevec.sources.folder import scan_videos
+from framevec.sources.folder import full_location, scan_videos
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,8 @@ def run_job(
 
     Every phase is checked before the first one starts, and a phase is committed before the next
     begins. The input folder is listed once, unless ``videos`` stands in for it. Features always go
-    to the phase's database under ``warehouse``, and from there to an external store if one is
-    named.
+    to the phase's database under ``warehouse``, and from there, wave by wave, to an external store
+    if one is named. A phase whose encoder fails on every frame fails the job.
     """
     encoders = encoders or EncoderCatalog()
     ingestions = [
@@ -46,9 +46,15 @@ def run_job(
             phase=number,
             decoder=config.decoder,
             sampling=config.sampling,
+            wave_bytes=config.wave_bytes,
+            export=phase.export,
+            origin={"input": full_location(config.input_path), "model": phase.model},
         )
         for number, phase in enumerate(config.phases)
     ]
+    run_id = max((new_run_id(it.database.snapshot()) for it in ingestions), default=None)
+    for ingestion in ingestions:
+        ingestion.recipe_for(mode, run_id)
     if videos is None:
         videos = scan_videos(spark, config.input_path, skip_unreadable=config.skip_unreadable)
     for phase, ingestion in zip(config.phases, ingestions):
@@ -56,14 +62,13 @@ def run_job(
         ingestion.create_tables()
         if phase.export:
             phase.export.ensure(*phase.collections)
-    run_id = max((new_run_id(it.database.snapshot()) for it in ingestions), default=None)
     runs = []
     for phase, ingestion in zip(config.phases, ingestions):
         log.info("phase %d: %s into %s", ingestion.phase, phase.model_name, ingestion.database.path)
-        runs.append(ingestion.run(videos, mode, run_id))
-        if phase.export:
-            for collection in ingestion.collections:
-                export_collection(ingestion.database, collection, phase.export)
+        runs.append(run := ingestion.run(videos, mode, run_id))
+        if run.encoder_failed:
+            reason = run.outcomes().where(ENCODER_FAILED).first().reason
+            raise SetupError(f"model {phase.model_name!r} failed on every frame: {reason}")
     return runs
 
 

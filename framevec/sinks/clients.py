@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +32,20 @@ class VectorClient(Protocol):
     def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
         """Store rows by their primary key, so that sending them again changes nothing."""
 
+    def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
+        """Remove the rows with these primary keys, if they are there."""
+
+    def preview(self, collection: Collection, limit: int) -> list[dict]:
+        """Any ``limit`` rows, or all if there are fewer."""
+
     def close(self) -> None: ...
 
 
 class FolderClient:
-    """A store that is a shared folder. Each delivery is a file; the newest row per key counts."""
+    """A store that is a shared folder. Each delivery is a file; the newest row per key counts.
+
+    A deletion is a row without a ``batch_id``.
+    """
 
     def __init__(self, options: Mapping[str, Any]):
         if "path" not in options:
@@ -53,9 +64,28 @@ class FolderClient:
                 raise SchemaMismatchError(f"{collection.name!r} exists with other fields")
 
     def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
-        rows = rows.append_column("batch_id", pa.repeat(batch_id, len(rows)))
-        rows = rows.append_column("arrival", pa.repeat(time.time_ns(), len(rows)))
-        folder, name = f"{self._root}/{collection.name}", f"{uuid.uuid4().hex}.parquet"
+        self._add_file(collection, rows.append_column("batch_id", pa.repeat(batch_id, len(rows))))
+
+    def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
+        self._add_file(collection, keys)
+
+    def preview(self, collection: Collection, limit: int) -> list[dict]:
+        return list(islice(self._newest_first(collection), limit))
+
+    def _newest_first(self, collection: Collection) -> Iterator[dict]:
+        selector = fs.FileSelector(f"{self._root}/{collection.name}", allow_not_found=True)
+        files = (it.path for it in self._system.get_file_info(selector) if it.base_name[0] != "_")
+        seen = set()
+        for file in sorted(files, reverse=True):
+            for row in pq.ParquetFile(file, filesystem=self._system).read().to_pylist():
+                if row[collection.primary_key] not in seen and "batch_id" in row:
+                    yield {name: row[name] for name in collection.fields}
+                seen.add(row[collection.primary_key])
+
+    def _add_file(self, collection: Collection, rows: pa.Table) -> None:
+        arrival = time.time_ns()
+        rows = rows.append_column("arrival", pa.repeat(arrival, len(rows)))
+        folder, name = f"{self._root}/{collection.name}", f"{arrival}-{uuid.uuid4().hex}.parquet"
         pq.write_table(rows, f"{folder}/_{name}", filesystem=self._system, use_dictionary=False)
         self._system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
@@ -72,6 +102,7 @@ def read_folder_store(spark: SparkSession, path: str, collection: Collection) ->
     reader = spark.read.schema(", ".join([*columns, "batch_id string", "arrival bigint"]))
     deliveries = reader.parquet(escape_glob(f"{path}/{collection.name}"))
     held = latest_per_key(deliveries, [collection.primary_key], ["arrival", "batch_id"])
+    held = held.where("batch_id IS NOT NULL")
     batch_rows = F.count("*").over(Window.partitionBy("batch_id")).cast("int")
     return held.drop("arrival").withColumn("batch_rows", batch_rows)
 
@@ -80,22 +111,26 @@ class MilvusClient:
     """A Milvus server, reached through ``pymilvus``.
 
     Rows keep the keys they were stored with. If the server made them, a retried task would store
-    its rows twice, so collections are created without automatic keys.
+    its rows twice, so collections are created without automatic keys. The option ``server_keys``
+    accepts that risk, in order to add to a collection that has them. Rows are then inserted at
+    least once, and never deleted.
     """
 
     def __init__(self, options: Mapping[str, Any]):
         import pymilvus
 
         self._library = pymilvus
+        self._server_keys = bool(options.get("server_keys"))
         host, port = options.get("host", "127.0.0.1"), options.get("port", 19530)
         self._connection = pymilvus.MilvusClient(uri=options.get("uri", f"http://{host}:{port}"))
 
     def ensure_collection(self, collection: Collection) -> None:
         if self._connection.has_collection(collection.name):
-            if self._connection.describe_collection(collection.name).get("auto_id"):
-                raise SchemaMismatchError(f"{collection.name!r} must take its keys from the writer")
+            makes_keys = bool(self._connection.describe_collection(collection.name).get("auto_id"))
+            if makes_keys != self._server_keys:
+                raise SchemaMismatchError(f"{collection.name!r} needs server_keys: {makes_keys}")
             return
-        schema = self._connection.create_schema(auto_id=False)
+        schema = self._connection.create_schema(auto_id=self._server_keys)
         for name, field in collection.fields.items():
             details = {key: it for key, it in field.attributes.items() if key != "auto_id"}
             for key in {"dtype", "element_type"} & details.keys():
@@ -104,11 +139,22 @@ class MilvusClient:
         self._connection.create_collection(collection.name, schema=schema)
 
     def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
+        if self._server_keys:
+            rows = rows.drop_columns(collection.primary_key)
         records = [
             {name: self._wire_value(collection.fields[name], value) for name, value in row.items()}
             for row in rows.to_pylist()
         ]
-        self._connection.upsert(collection.name, records)
+        store = self._connection.insert if self._server_keys else self._connection.upsert
+        store(collection.name, records)
+
+    def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
+        if not self._server_keys:
+            self._connection.delete(collection.name, ids=keys[collection.primary_key].to_pylist())
+
+    def preview(self, collection: Collection, limit: int) -> list[dict]:
+        rows = self._connection.query(collection.name, filter="", output_fields=["*"], limit=limit)
+        return list(rows)
 
     @staticmethod
     def _wire_value(field: Field, value: Any) -> Any:

@@ -1,4 +1,4 @@
-"""Load a collection into an external vector store through a limited number of writers."""
+"""Keep an external vector store equal to a collection, through a limited number of writers."""
 
 from __future__ import annotations
 
@@ -20,16 +20,19 @@ from framevec.errors import ConfigError
 from framevec.files import path_of_uri
 from framevec.schema import Collection, Table
 from framevec.sinks.clients import VectorClient, client_factory
-from framevec.sinks.database import Database, StreamBatch
+from framevec.sinks.database import Database, Snapshot
 
+# ``action`` is ``upsert`` or ``delete``.
 EXPORT_RECEIPTS = Table(
-    "export_receipts", "collection STRING, batch_id STRING, n_rows INT, delivered_at TIMESTAMP"
+    "export_receipts",
+    "collection STRING, action STRING, batch_id STRING, n_rows INT, delivered_at TIMESTAMP",
 )
 FILES_PER_WRITER = 16
 
 _RECEIPT = pa.schema(
     {
         "collection": pa.string(),
+        "action": pa.string(),
         "batch_id": pa.string(),
         "n_rows": pa.int32(),
         "delivered_at": TIMESTAMP,
@@ -66,6 +69,11 @@ class ExportTarget:
                     raise ConfigError(f"{collection.name!r} needs a primary key to be exported")
                 client.ensure_collection(collection)
 
+    def preview(self, collection: Collection, limit: int) -> list[dict]:
+        """Up to ``limit`` of the rows that the store holds."""
+        with closing(self.connect()) as client:
+            return client.preview(collection, limit)
+
 
 def _fingerprint(value: Any) -> str:
     return hashlib.blake2b(repr(value).encode(), digest_size=16).hexdigest()
@@ -83,21 +91,26 @@ def _rebatch(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 
 def _deliver(
-    connect: Callable[[], VectorClient], target: ExportTarget, collection: Collection, rows: Batches
+    connect: Callable[[], VectorClient],
+    target: ExportTarget,
+    collection: Collection,
+    action: str,
+    rows: Batches,
 ) -> Batches:
     with closing(connect()) as client:
+        send = client.delete if action == "delete" else client.upsert
         for batch in _rebatch(rows, target.batch_size):
             batch_id = _fingerprint(batch[collection.primary_key].to_pylist())
             for attempt in range(1, target.attempts + 1):
                 try:
-                    client.upsert(collection, batch_id, batch)
+                    send(collection, batch_id, batch)
                     break
                 except Exception:
                     if attempt == target.attempts:
                         raise
                     time.sleep(target.backoff_seconds * 2 ** (attempt - 1))
-            receipt = [[collection.name], [batch_id], [len(batch)], [time.time_ns() // 1000]]
-            yield pa.record_batch(receipt, schema=_RECEIPT)
+            receipt = collection.name, action, batch_id, len(batch), time.time_ns() // 1000
+            yield pa.record_batch([[value] for value in receipt], schema=_RECEIPT)
 
 
 def _for_writers(rows: DataFrame, collection: Collection, writers: int) -> DataFrame:
@@ -109,24 +122,75 @@ def _for_writers(rows: DataFrame, collection: Collection, writers: int) -> DataF
 
 
 def export_collection(database: Database, collection: Collection, target: ExportTarget) -> None:
-    """Deliver the rows that ``target`` does not have yet, and keep a receipt for each batch.
+    """Send ``target`` what has changed since its last export, and keep a receipt for each batch.
 
-    Rows are upserted by primary key, so retried batches and tasks do no harm. The collection goes
-    out a few files at a time, and each such wave is committed with its receipts. A lost executor
-    therefore costs part of one wave, a stopped export resumes, and a later one sends only new
-    files. Deletions are not passed on. A batch that cannot be delivered fails the job.
+    New rows are upserted by primary key and removed ones deleted, so retried batches and tasks do
+    no harm. Only files that were added or dropped are read, and rows that merely moved to another
+    file are not sent again if their keys are automatic. Rows go out a few files at a time, and each
+    such wave is committed with its receipts. A lost executor therefore costs part of one wave, and
+    a stopped export resumes. A batch that cannot be delivered fails the job.
     """
     target.ensure(collection)
-    deliver = partial(_deliver, target.connect, target, collection)
-    snapshot = database.snapshot()
-    destination = (target.sink_type, sorted(target.options.items()), collection.name)
-    for path in snapshot.paths(collection.name):
-        files = sorted(map(path_of_uri, snapshot.read(collection.name, [path]).inputFiles()))
-        for wave in batched(files, FILES_PER_WRITER * target.writers):
-            marker = StreamBatch(f"export-{_fingerprint((destination, wave))}", 0)
-            if snapshot.has_batch(marker):
-                continue
-            rows = _for_writers(snapshot.read(collection.name, wave), collection, target.writers)
-            receipts = map_batches(rows, deliver, _RECEIPT)
-            with database.transaction(marker) as transaction:
+    export = _Export(database, collection, target)
+    export.finish()
+    if export.begin():
+        export.finish()
+
+
+class _Export:
+    """The way from the pinned rows that a store ``has`` to the pinned rows that it ``wants``."""
+
+    def __init__(self, database: Database, collection: Collection, target: ExportTarget):
+        self._database, self._collection, self._target = database, collection, target
+        destination = target.sink_type, sorted(target.options.items()), collection.name
+        self._memo = f"export-{_fingerprint(destination)}"
+        self._has, self._wants = f"{self._memo}-has", f"{self._memo}-wants"
+
+    def begin(self) -> bool:
+        """Aim at the collection as it is now, and tell whether the store lacks any of that."""
+        name, snapshot = self._collection.name, self._database.snapshot()
+        if snapshot.has_table(self._has) and snapshot.paths(self._has) == snapshot.paths(name):
+            return False
+        with self._database.transaction() as transaction:
+            transaction.pin(name, self._wants)
+            is_automatic = self._collection.auto_key == self._collection.primary_key
+            transaction.memos[self._memo] = {
+                "first_new_key": transaction.memos.get(self._memo, {}).get("next_key"),
+                "next_key": transaction.next_key(self._collection) if is_automatic else None,
+                "files_sent": 0,
+            }
+        return True
+
+    def finish(self) -> None:
+        """Do whatever is left of the export that was begun last."""
+        snapshot, key = self._database.snapshot(), self._collection.primary_key
+        progress = snapshot.memos.get(self._memo, {})
+        if "files_sent" not in progress:
+            return
+        had, wanted = _files(snapshot, self._has), _files(snapshot, self._wants)
+        added, dropped = sorted(wanted - had), sorted(had - wanted)
+        read, writers = partial(snapshot.read, self._wants), self._target.writers
+        for wave in batched(added[progress["files_sent"] :], FILES_PER_WRITER * writers):
+            rows = read(wave)
+            if progress["first_new_key"]:
+                rows = rows.where(rows[key] >= progress["first_new_key"])
+            with self._database.transaction() as transaction:
+                receipts = self._send("upsert", _for_writers(rows, self._collection, writers))
+                transaction.append(EXPORT_RECEIPTS, receipts)
+                transaction.memos[self._memo]["files_sent"] += len(wave)
+        with self._database.transaction() as transaction:
+            if dropped:
+                gone = read(dropped).select(key).subtract(read(added).select(key))
+                receipts = self._send("delete", gone.repartition(writers, key))
                 transaction.append(EXPORT_RECEIPTS, receipts)
+            transaction.pin(self._wants, self._has)
+            del transaction.memos[self._memo]["files_sent"]
+
+    def _send(self, action: str, rows: DataFrame) -> DataFrame:
+        deliver = partial(_deliver, self._target.connect, self._target, self._collection, action)
+        return map_batches(rows, deliver, _RECEIPT)
+
+
+def _files(snapshot: Snapshot, pin: str) -> set[str]:
+    uris = snapshot.read(pin).inputFiles() if snapshot.has_table(pin) else ()
+    return set(map(path_of_uri, uris))

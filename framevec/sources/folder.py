@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext, suppress
 from functools import partial, reduce
 from itertools import batched
 
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from framevec.batches import TIMESTAMP, Batches, map_batches
 from framevec.errors import ConfigError
-from framevec.files import SharedFolder, escape_glob
 from framevec.functions.paths import VIDEO_SUFFIXES, matching_suffix
-from framevec.session import cut_and_measure, stream_batch_bytes, task_slots
+from framevec.session import cut_and_measure, cut_lineage, task_slots
 
 FOLDERS_PER_TASK = 20_000
+FILES_PER_TASK = 100_000
 
 _ENTRIES = pa.schema(
     {
@@ -38,41 +39,67 @@ _ENTRIES = pa.schema(
 
 def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     """Split a plain path or a URL into a file system and a path on it. Nothing is unescaped."""
-    scheme, has_scheme, rest = location.partition("://")
-    if not has_scheme or scheme == "file":
-        return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
+    location = full_location(location)
+    if os.path.isabs(location):
+        return fs.LocalFileSystem(), location
+    scheme, _, rest = location.partition("://")
     authority, _, path = rest.partition("/")
     system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return system, f"{base.rstrip('/')}/{path}"
 
 
+def full_location(location: str) -> str:
+    """One spelling for a place: an absolute path if it is local, and otherwise its URL."""
+    scheme, has_scheme, _ = location.partition("://")
+    if has_scheme and scheme != "file":
+        return location.rstrip("/")
+    return os.path.abspath(location.removeprefix("file:"))
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[dict]:
+    """What a folder holds. A mounted one is streamed, and its files are not looked at yet."""
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(folder) as entries:
+            for entry in entries:
+                yield {"path": entry.path, "is_folder": entry.is_dir(follow_symlinks=False)}
+        return
+    for it in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        details = {"size_bytes": it.size, "modified_at": it.mtime}
+        yield {"path": it.path, "is_folder": not it.is_file, **details}
+
+
 def _walk(root: str, starts: list[str], budget: int, skip_unreadable: bool) -> Iterator[dict]:
     """Yield the files under ``starts``, then the folders still unopened after ``budget`` more."""
     system, base = open_file_system(root)
     base = base.rstrip("/")
-    is_local = isinstance(system, fs.LocalFileSystem)
     waiting = deque(starts)
     for _ in range(len(starts) + budget):
         if not waiting:
             break
-        selector = fs.FileSelector(f"{base}/{waiting.popleft()}", allow_not_found=True)
-        try:
-            entries = system.get_file_info(selector)
-        except PermissionError:
-            if skip_unreadable:
-                continue
-            raise
-        for entry in entries:
-            path = entry.path[len(base) + 1 :]
-            if entry.is_file:
-                yield {"path": path, "size_bytes": entry.size, "modified_at": entry.mtime}
-            elif entry.type == fs.FileType.Directory:
-                if not (is_local and os.path.islink(entry.path)):
-                    waiting.append(path)
+        with suppress(PermissionError) if skip_unreadable else nullcontext():
+            for entry in _entries(system, f"{base}/{waiting.popleft()}"):
+                entry["path"] = entry["path"][len(base) + 1 :]
+                if entry["is_folder"]:
+                    waiting.append(entry["path"])
+                else:
+                    yield entry
     for path in waiting:
         yield {"path": path, "is_folder": True}
 
 
+def _look_up_files(root: str, names: Batches) -> Batches:
+    """Add the size and time of each name that is a file, and drop the others."""
+    system, base = open_file_system(root)
+    for paths in (batch["path"].to_pylist() for batch in names):
+        found = zip(paths, system.get_file_info([f"{base}/{path}" for path in paths]))
+        files = [
+            {"path": path, "size_bytes": it.size, "modified_at": it.mtime}
+            for path, it in found
+            if it.is_file
+        ]
+        yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+
+
 def _list_folders(root: str, budget: int, skip_unreadable: bool, folders: Batches) -> Batches:
     for batch in folders:
         entries = _walk(root, batch["path"].to_pylist(), budget, skip_unreadable)
@@ -84,28 +111,34 @@ def list_files(spark: SparkSession, root: str, skip_unreadable: bool = False) ->
 
     Returns ``video_path`` (relative to the root), ``location`` (where to open it), ``size_bytes``
     and ``modified_at``. Each task opens a bounded number of folders and hands back the rest, which
-    are dealt out again, so a subtree that holds most files is still listed by many tasks.
+    are dealt out again, so a subtree that holds most files is still listed by many tasks. On a
+    mounted file system, where each file's size takes a call, the names are dealt out for that too.
     A folder that may not be opened fails the listing, unless ``skip_unreadable`` is set.
     """
     system, base = open_file_system(root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise ConfigError(f"the input folder {root!r} does not exist")
-    root = base if isinstance(system, fs.LocalFileSystem) else root
-    slots = task_slots(spark)
+    root, slots = full_location(root), task_slots(spark)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    budget, listed = min(4 * slots, FOLDERS_PER_TASK), []
+    budget, listed, n_files = min(4 * slots, FOLDERS_PER_TASK), [], 0
     while True:
         entries, found = cut_and_measure(
             map_batches(folders, partial(_list_folders, root, budget, skip_unreadable), _ENTRIES),
-            n_folders=F.count("is_folder"),
+            n_folders=F.count_if("is_folder"),
+            n_files=F.count_if(~F.col("is_folder")),
         )
-        listed.append(entries.where("is_folder IS NULL"))
+        listed.append(entries.where("NOT is_folder"))
+        n_files += found["n_files"]
         if not found["n_folders"]:
             break
         tasks = max(min(slots, found["n_folders"]), found["n_folders"] // FOLDERS_PER_TASK)
         folders = entries.where("is_folder").select("path").repartition(tasks, "path")
         budget = FOLDERS_PER_TASK
-    return reduce(DataFrame.union, listed).select(
+    files = reduce(DataFrame.union, listed)
+    if isinstance(system, fs.LocalFileSystem):
+        names = files.select("path").repartition(max(slots, n_files // FILES_PER_TASK), "path")
+        files = cut_lineage(map_batches(names, partial(_look_up_files, root), _ENTRIES))
+    return files.select(
         F.col("path").alias("video_path"),
         F.concat(F.lit(root.rstrip("/") + "/"), "path").alias("location"),
         "size_bytes",
@@ -123,25 +156,3 @@ def scan_videos(
     suffix = matching_suffix("video_path", suffixes)
     files = list_files(spark, root, skip_unreadable)
     return files.withColumn("suffix", suffix).where("suffix IS NOT NULL")
-
-
-def stream_folder(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
-    """Follow a folder as files land in it, with the columns of :func:`list_files`.
-
-    This is Spark's own file source, so a file that is being written can be hidden by a name that
-    starts with a dot or an underscore, and renamed when it is whole. No content is read.
-    """
-    root = SharedFolder(spark, root).path
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .option("recursiveFileLookup", "true")
-        .option("maxBytesPerTrigger", batch_bytes or stream_batch_bytes(spark))
-        .load(escape_glob(root))
-    )
-    return files.selectExpr(
-        f"substr(path, {len(root) + 2}) AS video_path",
-        "regexp_replace(path, '^file:', '') AS location",
-        "length AS size_bytes",
-        "modificationTime AS modified_at",
-    )

@@ -29,6 +29,7 @@ def run_stream(
     *,
     output_mode: str = "append",
     every: str | None = None,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Feed each batch of ``stream`` to ``apply_batch`` within a transaction.
 
@@ -36,6 +37,7 @@ def run_stream(
     ``every``, such as ``"1 minute"``, it returns a query that keeps running. Progress is saved in
     the database under ``name``, and the next start goes on from there. A batch's number is part of
     its commit, so one that Spark replays after a crash is recognised and changes nothing.
+    ``after_batch`` runs once a batch is committed, and again if it is replayed.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -43,12 +45,13 @@ def run_stream(
         if database.snapshot().has_batch(marker):
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        with database.transaction(marker) as transaction:
-            apply_batch(transaction, batch)
-            if (number + 1) % BATCHES_PER_MERGE == 0:
-                for table in transaction.table_names:
-                    transaction.merge_small_files(table)
+        else:
+            with database.transaction(marker) as transaction:
+                apply_batch(transaction, batch)
+                if (number + 1) % BATCHES_PER_MERGE == 0:
+                    for table in transaction.table_names:
+                        transaction.merge_small_files(table)
+        after_batch()
 
     spark = stream.sparkSession
     ship_package(spark)

@@ -19,7 +19,9 @@ from framevec.plans.writers import (
     merge_messages,
 )
 from framevec.schema import Collection
+from framevec.session import scratch_folder
 from framevec.sinks.database import Database, Transaction
+from framevec.sources.folder import scan_videos
 from framevec.streaming.runner import run_stream
 
 
@@ -34,7 +36,29 @@ def ingest_videos(
         ingestion.write(transaction, videos, run_id)
 
     videos, name = files.where(is_video("video_path")), f"ingest-phase-{ingestion.phase}"
-    return run_stream(videos, ingestion.database, name, apply_batch, every=every)
+    return run_stream(
+        videos, ingestion.database, name, apply_batch, every=every, after_batch=ingestion.pass_on
+    )
+
+
+def follow_folder(
+    root: str, ingestion: Ingestion, every: str = "1 minute", skip_unreadable: bool = False
+) -> StreamingQuery:
+    """Keep ingesting the videos that land in a folder or change there, until the query is stopped.
+
+    Spark's file source would skip names that start with a dot or an underscore. So each trigger
+    lists the folder on the executors instead, and takes what the run log has no attempt at since
+    the file's last change. That also repairs a file that was caught while it was being written.
+    The log is all the progress there is, so a restart needs no other state.
+    """
+    spark = ingestion.database.spark
+
+    def take_new_files(_tick: DataFrame, _number: int) -> None:
+        ingestion.run(scan_videos(spark, root, skip_unreadable=skip_unreadable), "follow")
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(spark, "ticks"))
+    return writer.trigger(processingTime=every).foreachBatch(take_new_files).start()
 
 
 def append_messages(

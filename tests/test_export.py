@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import MagicMock, call
 
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.features import POOLED
+from framevec.plans import maintenance
 from framevec.plans.imports import import_records
+from framevec.plans.ingest import Ingestion
 from framevec.queries.archive import Archive
 from framevec.queries.writing import NOTE_COLLECTION
 from framevec.schema import Collection, Field
 from framevec.sinks import export
 from framevec.sinks.clients import FolderClient, MilvusClient, read_folder_store, register_client
 from framevec.sinks.export import EXPORT_RECEIPTS, ExportTarget, export_collection
+from tests.support.builders import file_rows, grid_encoder, table, video
 from tests.support.compare import assert_rows, rows_of
 
 COLLECTION = POOLED.collection(1)
@@ -91,6 +95,46 @@ def test_a_later_export_sends_only_what_is_new(database, tmp_path, monkeypatch):
     assert_rows(database.read(EXPORT_RECEIPTS.name).select("n_rows"), zip([20, 10, 5]))
 
 
+def test_the_store_follows_refreshes_purges_and_compaction_row_by_row(spark, database, tmp_path):
+    target = ExportTarget("folder", {"path": str(tmp_path)})
+    ingestion = Ingestion(database, grid_encoder(1), [POOLED.name], export=target)
+    files = {f"{number}.mp4": video([0, 1], 2, seed=number) for number in range(40)}
+    videos = table(spark, "video_files", file_rows(files))
+
+    def assert_sent_so_far(upserts: int, deletes: int) -> None:
+        export_collection(database, COLLECTION, target)
+        assert_delivered(database, tmp_path)
+        sent = dict(database.read(EXPORT_RECEIPTS.name).groupBy("action").sum("n_rows").collect())
+        assert (sent["upsert"], sent.get("delete", 0)) == (upserts, deletes)
+
+    ingestion.run(videos, "refresh")
+    assert_delivered(database, tmp_path)
+    changed = file_rows({"0.mp4": video([0], 1, seed=99)}, modified_at=datetime.now(UTC))
+    ingestion.run(table(spark, "video_files", changed), "refresh")
+    assert_sent_so_far(80 + 1, 2)
+    maintenance.purge_removed(database, [COLLECTION.name], videos.where("video_path <> '1.mp4'"))
+    assert_sent_so_far(81, 2 + 2)
+    ingestion.run(videos.where("video_path = '2.mp4'"), "append")
+    maintenance.compact(database, POOLED)
+    assert_sent_so_far(81 + 2, 4 + 2)
+
+    shown = [tuple(row.values()) for row in target.preview(COLLECTION, 100)]
+    assert_rows(database.read(COLLECTION.name), shown)
+    assert len(target.preview(COLLECTION, 10)) == 10
+
+
+def test_a_stopped_export_is_finished_before_later_changes_are_sent(database, tmp_path):
+    add_rows(database, 10, files=2)
+    with pytest.raises(Exception, match="the answer was lost"):
+        export_collection(database, COLLECTION, unreliable_target(tmp_path, 3, writers=1))
+    with database.transaction() as transaction:
+        transaction.delete(COLLECTION.name, database.spark.sql("SELECT 3S AS frame_id"))
+    assert not database.unused_files()
+    export_collection(database, COLLECTION, unreliable_target(tmp_path, 0))
+    assert_delivered(database, tmp_path)
+    assert len(database.unused_files()) == 1
+
+
 def test_all_dtypes_reach_the_store(spark, awkward, database, tmp_path):
     tables = Archive(spark, awkward.folder)
     import_records(database, tables.table("insert_records"), tables.config("imports").collections)
@@ -129,10 +173,24 @@ class TestMilvusClient:
             call("frame_embeddings", "float_vector", dim=1),
         ]
 
-    def test_a_collection_that_makes_its_own_keys_is_refused(self, library):
-        library.MilvusClient.return_value.describe_collection.return_value = {"auto_id": True}
+    def test_a_collection_that_makes_its_own_keys_is_added_to_only_on_request(self, library):
+        server = library.MilvusClient.return_value
+        server.describe_collection.return_value = {"auto_id": True}
         with pytest.raises(SchemaMismatchError):
             MilvusClient({}).ensure_collection(COLLECTION)
+        client = MilvusClient({"server_keys": True})
+        client.ensure_collection(COLLECTION)
+        client.upsert(COLLECTION, "batch", pa.table({"id": [1], "frame_id": [2]}))
+        client.delete(COLLECTION, "batch", pa.table({"id": [1]}))
+        server.insert.assert_called_once_with(COLLECTION.name, [{"frame_id": 2}])
+        server.delete.assert_not_called()
+
+    def test_rows_are_deleted_by_key_and_previewed_without_a_filter(self, library):
+        server = library.MilvusClient.return_value
+        server.query.return_value = [{"id": 2}]
+        MilvusClient({}).delete(COLLECTION, "batch", pa.table({"id": [1]}))
+        server.delete.assert_called_once_with(COLLECTION.name, ids=[1])
+        assert MilvusClient({}).preview(COLLECTION, 10) == [{"id": 2}]
 
     @pytest.mark.parametrize(
         ("dtype", "stored", "sent"),

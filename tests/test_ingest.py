@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ from framevec.encoders.colour import MeanColourEncoder
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, POOLER
 from framevec.operators.attempts import attempts, run_report
-from framevec.plans import ingest
 from framevec.plans.ingest import Ingestion
 from framevec.plans.ledger import QUARANTINED_VIDEOS, REJECTED_ROWS, RUN_EVENTS, new_run_id
+from framevec.plans.pending import PendingVideos
 from framevec.schema import Field
+from framevec.sinks.database import Transaction
 from framevec.sources.folder import scan_videos
 from tests.support.builders import (
     file_rows,
@@ -26,6 +28,7 @@ from tests.support.builders import (
     write_files,
 )
 from tests.support.compare import assert_rows, rows_of, without_ids
+from tests.support.plans import rows_scanned
 
 # The broken file is made up for the tests.
 FILES = {"a.mp4": video([0, 1, 2], 3, seed=1), "b.mp4": video([0, 1], 2, seed=2), "c.mp4": b"junk"}
@@ -135,26 +138,74 @@ def test_frames_beyond_the_declared_range_are_rejected_without_being_produced(sp
     assert not outcomes(ingestion.run(videos(spark, endless), "resume"))
 
 
-def test_vectors_that_are_not_finite_are_rejected(spark, database):
+def test_bad_vectors_keep_the_old_rows_and_leave_the_videos_pending(spark, database):
     class Overflowing(MeanColourEncoder):
         def patches(self, pictures):
             grid = super().patches(pictures)
-            grid[:, 1, 2] = np.inf
+            grid[:, 1, 2] = np.inf, np.nan, 0
             return grid
 
-    run = Ingestion(database, Overflowing(), [PATCHES.name]).run(videos(spark, FILES))
-    assert outcomes(run)["b.mp4"] == ("write", 2, 10)
+    class Narrow(MeanColourEncoder):
+        dim = None
+
+        def patches(self, pictures):
+            return MeanColourEncoder().patches(pictures)[..., :2]
+
+    def refresh(encoder, modified_at):
+        ingestion = Ingestion(database, encoder, [PATCHES.name], [PATCHES.collection(3)])
+        return ingestion.run(videos(spark, FILES, modified_at=modified_at), "refresh")
+
+    before = rows_of(refresh(MeanColourEncoder(), moment(0)).rows(PATCHES.collection_name))
+    modified_at = datetime.now(UTC)
+    run = refresh(Overflowing(), modified_at)
+    assert outcomes(run)["b.mp4"] == ("encode", 2, 0)
     assert_rows(database.read(REJECTED_ROWS.name).groupBy("cell").count(), [(5, 5)])
+    with pytest.raises(Exception, match="vectors of width 2"):
+        refresh(Narrow(), modified_at)
+    assert_rows(database.read(PATCHES.collection_name), before)
+
+    run = refresh(MeanColourEncoder(), modified_at)
+    assert outcomes(run)["a.mp4"] == ("done", 3, 18) and outcomes(run)["b.mp4"] == ("done", 2, 12)
+    assert database.read(PATCHES.collection_name).count() == len(before)
+
+
+MANY_FILES = {f"{number}.mp4": video([0], 1, seed=number) for number in range(24)}
+HALF_THEIR_BYTES = 12 * len(MANY_FILES["0.mp4"])
+
+
+@pytest.fixture(params=["folder", "table of many files", "table without files"])
+def many_videos(request, spark, tmp_path):
+    if request.param == "folder":
+        return scan_videos(spark, write_files(tmp_path / "videos", MANY_FILES))
+    if request.param == "table without files":
+        return videos(spark, MANY_FILES)
+    videos(spark, MANY_FILES).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "table"))
+    return spark.read.parquet(str(tmp_path / "table"))
+
+
+def test_a_run_that_stops_after_a_wave_goes_on_with_the_next(database, many_videos, monkeypatch):
+    ingestion = Ingestion(database, grid_encoder(), [POOLED.name], wave_bytes=HALF_THEIR_BYTES)
+    ingestion.create_tables()
+    commit = Transaction.commit
+
+    def commit_and_stop(transaction, batch=None):
+        commit(transaction, batch)
+        raise SystemError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(SystemError):
+        patch.setattr(Transaction, "commit", commit_and_stop)
+        ingestion.run(many_videos, "resume")
+    first_wave = {row.video_path for row in database.read(POOLED.collection_name).collect()}
+    assert 0 < len(first_wave) < len(MANY_FILES)
+    assert outcomes(ingestion.run(many_videos, "resume")).keys() == MANY_FILES.keys() - first_wave
+    assert_rows(database.read(POOLED.collection_name).select("video_path"), zip(MANY_FILES))
+    assert_rows(run_report(database.read(RUN_EVENTS.name)).select("videos_found"), [(24,), (24,)])
 
 
-def test_a_large_folder_is_committed_in_waves(spark, database, tmp_path, monkeypatch):
-    files = {f"{number}.mp4": video([0], 1, seed=number) for number in range(8)}
-    monkeypatch.setattr(ingest, "WAVE_BYTES", 4 * len(files["0.mp4"]))
-    manifest = scan_videos(spark, write_files(tmp_path / "videos", files))
-    run = Ingestion(database, grid_encoder(), [POOLED.name]).run(manifest)
-    assert len(database.snapshot().paths(POOLED.collection_name)) == 2
-    assert_rows(run.rows(POOLED.collection_name).select("video_path"), zip(files))
-    assert run_report(database.read(RUN_EVENTS.name)).first().videos_found == 8
+@pytest.mark.parametrize("many_videos", ["table of many files"], indirect=True)
+def test_the_waves_of_a_table_read_each_file_once(spark, many_videos):
+    waves = list(PendingVideos(many_videos, table(spark, "run_events", []), "append").waves(2))
+    assert sum(map(rows_scanned, waves)) == sum(wave.count() for wave in waves) == len(MANY_FILES)
 
 
 @pytest.mark.parametrize("newest", ["run-08", "run-99", "zz", "zz~9", "zz~2001"])

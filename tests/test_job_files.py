@@ -7,9 +7,10 @@ import yaml
 
 from framevec import cli
 from framevec.encoders import EncoderCatalog
+from framevec.encoders.colour import MeanColourEncoder
 from framevec.encoders.pretrained import ClipEncoder, NavitEncoder
 from framevec.errors import ConfigError, SchemaMismatchError
-from framevec.features import POOLED
+from framevec.features import PATCHES, POOLED
 from framevec.plans.config import JobConfig, database_path
 from framevec.plans.declarations import create_declared
 from framevec.plans.phases import run_job
@@ -23,17 +24,17 @@ COLOURS = POOLED.collection(3)
 OWN_ENCODER = ["--encoder", "colour", "framevec.encoders.colour:MeanColourEncoder"]
 
 
-def job_file(folder: Path, **db) -> list[str]:
+def job_file(folder: Path, model=(), video_input=(), **db) -> list[str]:
     # The broken file is made up for the tests.
     files = {"_new/a.MP4": video([0, 1], 2), "b.mkv": b"junk", "notes.txt": b""}
-    fields = [{"name": name, **field.attributes} for name, field in COLOURS.fields.items()]
-    phase = {
-        "model": {
-            "name": "colour", "path": "unused", "source": "folder", "features": [POOLED.name]
-        },
-        "db": {"name": "main", "collections": [{"name": COLOURS.name, "fields": fields}], **db},
-    }
-    job = {"video_input": {"path": write_files(folder / "videos", files)}, "phases": [phase]}
+    collections = [
+        {"name": it.name, "fields": [dict(vars(field)) for field in it.fields.values()]}
+        for it in (COLOURS, PATCHES.collection(3))
+    ]
+    usual = {"name": "colour", "path": "unused", "source": "folder", "features": [POOLED.name]}
+    phase = {"model": usual | dict(model), "db": {"name": "main", "collections": collections, **db}}
+    source = {"path": write_files(folder / "videos", files), **dict(video_input)}
+    job = {"video_input": source, "phases": [phase]}
     (folder / "job.yaml").write_text(yaml.safe_dump(job | {"gpus": ["cpu"], "threads_per_gpu": 2}))
     return ["run", "--config_path", str(folder / "job.yaml"), "--warehouse", str(folder / "out")]
 
@@ -52,14 +53,62 @@ def test_the_command_line_runs_resumes_shows_and_compacts(spark, tmp_path, capsy
     output_of("compact", database, POOLED.name)
     assert output_of("preview", database, POOLED.name).count("_new/a.MP4") == 2
     assert output_of("report", database).count("run-") == 3
-    assert cli.main(["preview", database, "video_embedding"]) == 2
+    assert cli.main(["preview", database, "token_embedding"]) == 2
+
+
+def test_an_added_feature_is_made_for_finished_videos_too(spark, tmp_path):
+    assert cli.main(job_file(tmp_path) + OWN_ENCODER) == 0
+    both = job_file(tmp_path, model={"features": [POOLED.name, PATCHES.name]})
+    assert cli.main(both + OWN_ENCODER) == 0
+    database = Database(spark, str(tmp_path / "out" / "main"))
+    assert [database.read(it.collection_name).count() for it in (POOLED, PATCHES)] == [2, 12]
+
+
+def test_another_model_folder_or_sampling_is_never_taken_for_finished(spark, tmp_path, capsys):
+    assert cli.main(job_file(tmp_path) + OWN_ENCODER) == 0
+    other = {"path": write_files(tmp_path / "other", {"_new/a.MP4": video([0, 1, 2], 3)})}
+    changes = {
+        "model": {"model": {"cell_side": 1}},
+        "sampling": {"video_input": {"sampling": {"fps": 2}}},
+        "input": {"video_input": other},
+    }
+    for name, change in changes.items():
+        run = job_file(tmp_path, **change) + OWN_ENCODER
+        assert cli.main(run) == 2 and f"another {name}" in capsys.readouterr().err
+    assert cli.main([*run, "--mode", "replace"]) == cli.main(run) == 0
+    assert "nothing to do" in capsys.readouterr().out
+    assert Database(spark, str(tmp_path / "out" / "main")).read(COLOURS.name).count() == 3
+
+
+def test_a_missing_ffmpeg_fails_the_job(spark, tmp_path):
+    run = job_file(tmp_path, video_input={"ffmpeg": {"ffprobe": ["no-such-program"]}})
+    # Made up for the test: only the first bytes of an MP4 file.
+    write_files(tmp_path / "videos", {"real.mp4": b"\0\0\0\x18ftypmp42"})
+    with pytest.raises(Exception, match="FFmpeg is not installed"):
+        cli.main(run + OWN_ENCODER)
+
+
+def broken_encoder() -> MeanColourEncoder:
+    class Broken(MeanColourEncoder):
+        def patches(self, pictures):
+            raise RuntimeError("no kernel for this device")
+
+    return Broken()
+
+
+def test_an_encoder_that_fails_on_every_frame_is_no_success(spark, tmp_path, capsys):
+    assert cli.main([*job_file(tmp_path), "--encoder", "colour", f"{__name__}:broken_encoder"]) == 1
+    printed = capsys.readouterr()
+    assert not printed.out and "no kernel for this device" in printed.err
 
 
-def test_a_phase_with_an_external_sink_delivers_its_rows(spark, tmp_path):
+def test_a_phase_with_an_external_sink_delivers_its_rows(spark, tmp_path, capsys):
     store = str(tmp_path / "store")
     assert cli.main(job_file(tmp_path, type="folder", path=store) + OWN_ENCODER) == 0
     stored = Database(spark, str(tmp_path / "out" / "main")).read(COLOURS.name)
     assert_rows(read_folder_store(spark, store, COLOURS).select(stored.columns), rows_of(stored))
+    assert cli.main(["preview-store", "--config-path", f"{tmp_path}/job.yaml", POOLED.name]) == 0
+    assert capsys.readouterr().out.count("_new/a.MP4") == 2
 
 
 def test_the_command_line_reports_no_success_for_an_unknown_model(spark, tmp_path, capsys):

@@ -12,15 +12,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from framevec.errors import BadVideoError, ConfigError
+from framevec.operators.clips import load_clips
 from framevec.plans.frame_tables import (
     REFUSED_REQUESTS,
     UNDECODABLE_VIDEOS,
     store_clips,
     store_frames,
 )
+from framevec.session import task_slots
 from framevec.sources import decoders, folder
 from framevec.sources.cuts import pick_frames
-from framevec.sources.decode import sample_videos
+from framevec.sources.decode import Sampling, decode_videos, sample_videos
 from framevec.sources.decoders import AutoDecoder, FfmpegDecoder, RawDecoder, Video
 from framevec.sources.folder import list_files, scan_videos
 from framevec.sources.probe import probe
@@ -49,6 +51,12 @@ def test_a_deep_and_lopsided_tree_is_listed_in_several_passes(spark, tmp_path, m
     assert_rows(listed.select("video_path"), zip(paths))
 
 
+def test_the_files_of_a_flat_folder_are_looked_up_by_many_tasks(spark, tmp_path):
+    root = write_files(tmp_path, dict.fromkeys(f"{number}.mp4" for number in range(400)))
+    listed = list_files(spark, root)
+    assert listed.count() == 400 and largest_share(listed) < 2 / task_slots(spark)
+
+
 def test_a_folder_that_may_not_be_opened_is_skipped_only_on_request(monkeypatch):
     system = MagicMock(**{"get_file_info.side_effect": PermissionError})
     monkeypatch.setattr(folder, "open_file_system", lambda root: (system, root))
@@ -108,6 +116,35 @@ def test_one_long_video_is_shared_among_tasks(spark, tmp_path, in_folder):
     assert frames.agg(F.sum("n_repeats")).first()[0] == 6000 and largest_share(frames) < 0.25
 
 
+def test_a_long_video_and_a_popular_one_are_decoded_by_many_tasks(spark):
+    files = table(spark, "video_files", file_rows({"a.mp4": video(range(6000), 6000, 0, 2, 2)}))
+    frames = decode_videos(files, sampling=Sampling(fps=None))
+    assert frames.where("note IS NULL").count() == 6000 and largest_share(frames) < 0.25
+    wanted = [
+        {"request_id": it, "video_path": "a.mp4", "start_time": it % 7.0, "end_time": 9.0}
+        for it in range(4000)
+    ]
+    assert largest_share(load_clips(table(spark, "load_requests", wanted), files)) < 0.25
+
+
+def test_a_precise_request_never_decodes_from_the_start_of_the_file(spark, tmp_path):
+    class Seeking(RawDecoder):
+        def pictures(self, video, frame_nos, height, width, seek):
+            assert seek == frame_nos[0] - 0.5
+            return super().pictures(video, frame_nos, height, width, seek)
+
+    files = list_files(spark, write_files(tmp_path, {"a.mp4": video(range(500), 500)}))
+    wanted = [{"request_id": 1, "video_path": "a.mp4", "start_time": 100.0, "precise_time": True}]
+    assert load_clips(table(spark, "load_requests", wanted), files, Seeking()).count() == 400
+
+
+def test_a_clip_is_refused_by_its_real_number_of_frames():
+    cut = {"start": 0.0, "stop": 1e10, "fps": 1.0}
+    assert pick_frames(np.array([1e10 - 3]), cut)[1] == 3
+    with pytest.raises(BadVideoError):
+        pick_frames(np.array([0.0]), cut)
+
+
 @given(
     times=st.sets(st.floats(-50, 3000), max_size=12).map(sorted),
     start=st.none() | st.floats(-60, 60),

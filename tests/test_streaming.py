@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from framevec.features import POOLED
 from framevec.plans.ingest import Ingestion
-from framevec.plans.ledger import QUARANTINED_VIDEOS
+from framevec.plans.ledger import LEDGER, QUARANTINED_VIDEOS
 from framevec.plans.writers import QUARANTINED_MESSAGES
 from framevec.queries import streams
 from framevec.queries.archive import Archive
 from framevec.sinks.database import Transaction
-from framevec.sources.folder import stream_folder
-from framevec.sources.tables import stream_table
-from framevec.streaming import monitors, writers
+from framevec.sources.folder import scan_videos
+from framevec.sources.tables import TABLE_COLUMNS, stream_table
+from framevec.streaming import monitors, pooling, writers
 from tests.support.builders import grid_encoder, video, write_files
 from tests.support.compare import assert_rows, without_ids
 
@@ -91,14 +97,48 @@ def test_each_landing_video_is_ingested_or_quarantined_once(run_roughly, awkward
     assert unplayable.count() == len(awkward.videos()) - len(awkward.playable())
 
 
-def test_files_that_land_in_a_real_folder_are_ingested_once(spark, database, tmp_path, capsys):
+def test_files_of_any_name_that_land_in_a_folder_are_ingested_once(spark, database, tmp_path):
     ingestion = Ingestion(database, grid_encoder(), [POOLED.name])
-    paths = ["day=1/a b%20[1].mp4", "b.MKV"]
-    for path in paths:
-        root = write_files(tmp_path / "in put", {path: video([0], 1), "notes.txt": b"text"})
-        writers.ingest_videos(stream_folder(spark, root), ingestion).explain()
-        assert "content" not in capsys.readouterr().out.partition("FileScan binaryFile")[2]
+    paths = ["day=1/a b%20[1].mp4", "b.MKV", "_DSC1.mp4", ".h.mp4", "_d/x.mp4"]
+    # One file is made up to look as if it were still being written.
+    arrivals = {paths[0]: video([0], 1), paths[1]: b"RV"}, dict.fromkeys(paths[1:], video([0], 1))
+    for files in arrivals:
+        root = write_files(tmp_path / "in put", files | {"notes.txt": b"text"})
+        query = writers.follow_folder(root, ingestion, every="1 hour")
+        try:
+            while not query.recentProgress:
+                query.awaitTermination(0.1)
+        finally:
+            query.stop()
     assert_rows(database.read(POOLED.collection_name).select("video_path"), zip(paths))
+    assert database.read(LEDGER.name).count() == len(paths) + 1
+    version = database.snapshot().version
+    ingestion.run(scan_videos(spark, root), "follow")
+    assert database.snapshot().version == version
+
+
+def test_the_paths_that_a_batch_reads_do_not_grow_with_the_history(
+    spark, database, tmp_path, monkeypatch
+):
+    (tmp_path / "stored_patches.parquet").mkdir()
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_COLUMNS["stored_patches"]))
+    for number in range(20):
+        row = number, f"{number % 18}.mp4", 0, 0, 0, [float(number)]
+        file = tmp_path / "stored_patches.parquet" / f"{number}.parquet"
+        pq.write_table(pa.table([[value] for value in row], schema=schema), file)
+        os.utime(file, (time.time() - 100 + number,) * 2)
+    paths_read, read = defaultdict(set), Transaction.read
+
+    def counting_read(transaction, name, among=None):
+        paths_read[transaction.version].update(transaction.paths(name) if among is None else among)
+        return read(transaction, name, among)
+
+    monkeypatch.setattr(Transaction, "read", counting_read)
+    monkeypatch.setattr("framevec.sinks.database.PATHS_WORTH_PRUNING", 0)
+    pooling.pool_arriving_patches(stream_table(spark, tmp_path, "stored_patches", 1), database, 1)
+    assert len(paths_read) >= 19 and max(map(len, paths_read.values())) <= 6
+    assert_rows(database.read(pooling.FRAME_MEANS.name).select("last_id"), zip(range(2, 20)))
+    assert_rows(database.read(pooling.ARRIVED_PATCHES.name).select("id"), zip(range(2, 20)))
 
 
 def test_each_patch_message_is_written_or_quarantined_once(run_roughly, awkward, database):
