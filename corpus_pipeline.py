@@ -1,7 +1,7 @@
 """From raw documents to token ids in training order.
 
-Each stage takes the documents that the stage before it kept. Its result is written as Parquet to the
-shared scratch folder and read again, so that no stage is ever computed twice.
+Each stage takes the documents that the stage before it kept. Its result is written as Parquet to
+the shared scratch folder and read again, so that no stage is ever computed twice.
 """
 
 from __future__ import annotations
