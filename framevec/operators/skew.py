@@ -68,16 +68,15 @@ def salted_join(
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
-    heavy_keys = heavy.toArrow()
-    if not heavy_keys.num_rows:
+    heavy, measured = cut_and_measure(heavy, n_keys=F.count(F.lit(1)))
+    if not measured["n_keys"]:
         # Without a hint, Spark may broadcast exploded rows, which it takes to be few.
         return rows.join(facts.hint("merge"), on, how)
-    salts = F.broadcast(rows.sparkSession.createDataFrame(heavy_keys))
+    salts = F.broadcast(heavy.select(F.struct(*on).alias("_heavy"), "_salts"))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        same_key = [side[key].eqNullSafe(salts[key]) for key in on]
-        joined = side.join(salts, same_key, "left")
-        return joined.select(side["*"], F.coalesce("_salts", F.lit(1)).alias("_salts"))
+        same_key = [F.col(key).eqNullSafe(F.col("_heavy")[key]) for key in on]
+        return side.join(salts, same_key, "left").drop("_heavy").fillna(1, "_salts")
 
     scalars = [it.name for it in rows.schema if isinstance(it.dataType, _FIXED_WIDTH + _ORDERED)]
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))
