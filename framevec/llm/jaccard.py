@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of word shingles through a token-group matrix (Li et al., 2021).
 
 1. A count-min sketch ranks all shingles by frequency. A document with too many shingles that no
-   other has can link to nothing and is finished. The others go on, equal sets as one.
+   other has can link to nothing and is finished. Of the others, those that differ only in such
+   private shingles go on as one set: exact copies, but also a template filled in a million times.
 2. Sets are sorted by min-hash signature, which puts similar ones side by side, and are cut into
    groups of bounded size. Each group stores the union of its tokens.
 3. The token-group matrix, kept for the sets' rarest tokens, names the groups that a set may reach.
@@ -43,6 +44,7 @@ _PROFILES = pa.schema(
         "key": token_groups.KEY,
         "n_shingles": pa.int64(),
         "set_id": pa.binary(),
+        "copies_link": pa.bool_(),
         "signature": pa.binary(),
         "tokens": pa.binary(),
     }
@@ -102,9 +104,14 @@ def _link(
     candidates = profiles.where("set_id IS NOT NULL")
     groups = finish_step(_group(candidates, threshold, group_sets))
     bridges = finish_step(_open_groups(groups, finish_step(_probe_matrix(groups)), threshold))
-    linked = join_facts(candidates, _resolve_sets(groups, bridges), "set_id")
-    alone = profiles.where("set_id IS NULL").selectExpr("*", "key AS root", "0L AS n_links")
-    return linked.unionByName(alone).select("key", "n_shingles", "root", "n_links")
+    linked = join_facts(candidates, _resolve_sets(groups, bridges), "set_id").selectExpr(
+        "key",
+        "n_shingles",
+        "n_other_links + if(copies_link, copies - 1, 0) AS n_links",
+        "if(n_links > 0, root, key) AS root",
+    )
+    alone = profiles.where("set_id IS NULL")
+    return linked.union(alone.selectExpr("key", "n_shingles", "0L AS n_links", "key AS root"))
 
 
 def _shingles(length: int, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -136,20 +143,21 @@ def _profile(
     n_shared = np.bincount(owners[levels > 0], minlength=len(documents))
     may_link = (sizes > 0) & (n_shared >= token_groups.least_overlap(sizes, threshold))
 
-    order = np.flatnonzero(may_link[owners])
+    order = np.flatnonzero(may_link[owners] & (levels > 0))
     order = order[np.lexsort((levels[order], owners[order]))]
-    bounds = offsets_of(sizes * may_link)
+    bounds = offsets_of(n_shared * may_link)
     set_ids, signatures, shared_tokens = ([None] * len(documents) for _ in range(3))
     described = set()
     for row in np.flatnonzero(may_link):
-        own = order[bounds[row] : bounds[row + 1]]
-        set_ids[row] = xxhash.xxh3_128_digest(tokens[own])
+        shared = order[bounds[row] : bounds[row + 1]]
+        set_ids[row] = xxhash.xxh3_128_digest(tokens[shared], seed=int(sizes[row]))
         if set_ids[row] not in described:
             described.add(set_ids[row])
-            shared = own[-n_shared[row] :]
             signatures[row] = _signature(tokens[shared], levels[shared])
             shared_tokens[row] = tokens[shared].tobytes()
-    return pa.table([documents["key"], sizes, set_ids, signatures, shared_tokens], schema=_PROFILES)
+    copies_link = token_groups.is_link(n_shared, 2 * sizes, threshold)
+    columns = [documents["key"], sizes, set_ids, copies_link, signatures, shared_tokens]
+    return pa.table(columns, schema=_PROFILES)
 
 
 def _signature(tokens: np.ndarray, levels: np.ndarray) -> bytes:
@@ -205,7 +213,7 @@ def _open_groups(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> D
 
 
 def _resolve_sets(groups: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Each set's ``root``, and the ``n_links`` of each of its documents."""
+    """Each set's ``copies``, its ``root``, and its links to the documents of other sets."""
     roots = connected_components(bridges.where("set_id IS NULL").select("anchor", "reached"))
     counted = bridges.where("set_id IS NOT NULL")
     outside = counted.groupBy("set_id").agg(F.sum("n_links").alias("n_outside"))
@@ -215,7 +223,8 @@ def _resolve_sets(groups: DataFrame, bridges: DataFrame) -> DataFrame:
         .join(outside.hint("merge"), "set_id", "left")
         .selectExpr(
             "set_id",
+            "copies",
             "coalesce(root, anchor) AS root",
-            "copies - 1 + n_links + zeroifnull(n_outside) AS n_links",
+            "n_links + zeroifnull(n_outside) AS n_other_links",
         )
     )

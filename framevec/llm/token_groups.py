@@ -38,6 +38,10 @@ def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
+def is_link(overlaps: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return overlaps * threshold.denominator >= (summed_sizes - overlaps) * threshold.numerator
+
+
 def _tokens(sets: pa.StructArray) -> list[np.ndarray]:
     return [np.frombuffer(it.as_buffer(), np.int64) for it in sets.field("tokens")]
 
@@ -67,13 +71,12 @@ class TokenGroup:
         """
         bitmaps, sizes = self._bitmaps(queries), queries.field("size").to_numpy()
         bounds = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
-        part, whole = self._threshold.as_integer_ratio()
         for query in np.flatnonzero(bounds >= least_overlap(sizes, self._threshold)):
             used = np.flatnonzero(bitmaps[query])
             common = self._bits[used] & bitmaps[query, used, None]
             overlaps = np.bitwise_count(common).sum(axis=0, dtype=np.int64)
-            unions = self._sizes + sizes[query] - overlaps
-            if len(slots := np.flatnonzero(overlaps * whole >= unions * part)):
+            linked = is_link(overlaps, self._sizes + sizes[query], self._threshold)
+            if len(slots := np.flatnonzero(linked)):
                 yield query, slots
 
 

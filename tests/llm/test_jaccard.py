@@ -41,6 +41,19 @@ def test_a_crowd_of_near_copies_and_a_long_chain_lose_no_link(spark, monkeypatch
     assert bag(joined) == bag(plain.jaccard_join(rows, 5, 80))
 
 
+@pytest.mark.parametrize("with_blank_form", [False, True])
+def test_filled_in_forms_link_as_far_as_their_own_words_allow(spark, with_blank_form):
+    def form(name: str, number: int, n_own: int) -> str:
+        own = [f"{name}{number}-{n}" for n in range(n_own)]
+        return " ".join([f"{name}{n}" for n in range(44)] + own)
+
+    texts = [form(name, n, n_own) for name, n_own in (("short", 2), ("long", 8)) for n in range(40)]
+    rows = list(enumerate(texts + [form("long", 0, 0)] * with_blank_form))
+    joined = jaccard_join(documents(spark, rows)).collect()
+    assert bag(joined) == bag(plain.jaccard_join(rows, 5, 80))
+    assert len({row.component_id for row in joined}) == (2 if with_blank_form else 41)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     rows = list(dict.fromkeys(odd_rows()))
     docs = documents(spark, odd_rows())
