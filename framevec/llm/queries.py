@@ -1,11 +1,14 @@
 """Ready-made jobs over a corpus folder, each a function of ``(spark, data_dir)``.
 
 Each applies one operator to a whole table of :mod:`framevec.llm.tables`, and returns one row per
-input row. Bulky outputs are reduced to SHA-256 digests, so that two runs are easy to compare.
+input row. Bulky outputs are reduced to SHA-256 digests, so that two runs are easy to compare. A
+``.sql`` file beside this module states, for DuckDB, what the job of the same name must return.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,11 @@ from framevec.session import scratch_folder
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
+def expected_sql(name: str) -> str:
+    """The DuckDB statement that a job's result is tested against."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded text."""
     encoded = bpe.encode(
@@ -71,7 +79,8 @@ def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each document the training mix takes, and when it is read."""
-    plan = recipe.curriculum(read_documents(spark, data_dir)).plan()
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
+    plan = recipe.curriculum(docs).plan()
     first, second = (F.get("positions", reading) for reading in range(2))
     return plan.select(
         *("doc_id", "size", "source_size", "target", "taken", "source"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,6 +52,12 @@ def rows(folder):
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+def by_sql(name: str, folder: str) -> Counter:
+    connection = duckdb.connect()
+    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    return bag(connection.sql(queries.expected_sql(name)).fetchall())
+
+
 def test_tokenize_documents(spark, folder, rows):
     encode, expected = library_encoder(recipe.vocabulary()), []
     for doc_id, text in rows:
@@ -60,12 +67,14 @@ def test_tokenize_documents(spark, folder, rows):
 
 
 def test_link_near_duplicates(spark, folder, rows):
-    assert bag(queries.link_near_duplicates(spark, folder)) == bag(plain.jaccard_join(rows, 4, 85))
+    linked = bag(queries.link_near_duplicates(spark, folder))
+    assert linked == bag(plain.jaccard_join(rows, 4, 85)) == by_sql("link_near_duplicates", folder)
 
 
 def test_cut_repeated_passages(spark, folder, rows):
     expected = [(*it[:3], plain.sha256(it[3])) for it in plain.remove_repeats(rows, 20)]
-    assert bag(queries.cut_repeated_passages(spark, folder)) == bag(expected)
+    cut = bag(queries.cut_repeated_passages(spark, folder))
+    assert cut == bag(expected) == by_sql("cut_repeated_passages", folder)
 
 
 def test_report_licenses(spark, folder, rows):
