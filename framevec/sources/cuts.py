@@ -29,20 +29,23 @@ _PARTS_PER_BATCH = 2048
 
 # ``start`` and ``stop`` bound the frame times, and may be null. ``origin`` and ``span`` place the
 # time labels. A null ``fps`` keeps every frame. A cut with a ``refusal`` is reported, not decoded.
+# Outputs are thinned to ``max_frames`` and padded to a multiple of ``temporal_factor``, if given.
 CUT = pa.struct(
     {
         "request_id": pa.int64(),
         **dict.fromkeys(("start", "stop", "origin", "span", "fps"), pa.float64()),
-        **dict.fromkeys(("height", "width"), pa.int32()),
+        **dict.fromkeys(("height", "width", "max_frames", "temporal_factor"), pa.int32()),
         "refusal": pa.string(),
     }
 )
 # A picked frame fills ``n_repeats`` outputs from ``frame_id`` on, more than one if a gap follows.
+# ``n_thinned`` outputs before it were left out, which its time label still counts.
 _PICK = {
     "frame_no": pa.int64(),
     "source_ts": pa.float64(),
     "frame_id": pa.int64(),
     "n_repeats": pa.int64(),
+    "n_thinned": pa.int64(),
 }
 # ``group_id`` names the cuts that share an excerpt, and ``n_frames`` counts a cut's outputs.
 _SHARED = {
@@ -104,17 +107,31 @@ def pick_frames(
     return picks, total
 
 
+def thin_and_pad(picks: dict[str, np.ndarray], total: int, cut: dict) -> dict[str, np.ndarray]:
+    """Keep evenly spaced outputs, the first and the last among them, and then repeat the last."""
+    picks = picks | {"n_thinned": np.zeros_like(picks["frame_id"])}
+    if total > (cut["max_frames"] or total):
+        kept = np.linspace(0, total - 1, cut["max_frames"]).astype(np.int64)
+        shown, numbers = picks["frame_id"].searchsorted(kept, "right") - 1, np.arange(len(kept))
+        picks = {name: values[shown] for name, values in picks.items()}
+        picks |= {"frame_id": numbers, "n_repeats": np.ones_like(kept), "n_thinned": kept - numbers}
+    padding = np.zeros_like(picks["n_repeats"])
+    padding[-1:] = -picks["n_repeats"].sum() % (cut["temporal_factor"] or 1)
+    return picks | {"n_repeats": picks["n_repeats"] + padding}
+
+
 def _failure(error: BadVideoError) -> dict:
     return {"note": new_note(error.stage, error.reason)}
 
 
 def _parts_of_cut(video: Video, times: np.ndarray, cut: dict, limit: int | None) -> Iterator[dict]:
     try:
-        picks, total = pick_frames(times, cut, limit)
+        picks, total = pick_frames(times, cut, None if cut["max_frames"] else limit)
     except BadVideoError as error:
         yield _failure(error)
         return
-    yield {"note": new_note("decode", n_frames=total)}
+    picks = thin_and_pad(picks, total, cut)
+    yield {"note": new_note("decode", n_frames=int(picks["n_repeats"].sum()))}
     size = min(FRAMES_PER_PART, math.ceil(8 * BATCH_BYTES / (cut["height"] * cut["width"] * 3)))
     for start in range(0, len(picks["frame_no"]), size):
         part = {name: values[start : start + size] for name, values in picks.items()}

@@ -88,11 +88,17 @@ def decode_cuts(
 
 @dataclass(frozen=True)
 class Sampling:
-    """How whole videos are sampled: one frame per second at source size, unless set otherwise."""
+    """How whole videos are sampled: one frame per second at source size, unless set otherwise.
+
+    A video with more than ``max_frames`` samples keeps that many, evenly spaced. Its last one is
+    then repeated up to a multiple of ``temporal_factor``.
+    """
 
     fps: float | None = 1.0
     short_side: int | None = None
     size_divisible: int = 1
+    max_frames: int | None = None
+    temporal_factor: int = 1
 
     def __post_init__(self):
         if any(value is not None and not value > 0 for value in vars(self).values()):
@@ -112,6 +118,8 @@ class Sampling:
             fps=F.lit(self.fps),
             height=height,
             width=width,
+            max_frames=F.lit(self.max_frames),
+            temporal_factor=F.lit(self.temporal_factor),
             refusal=refusal,
         )
 
@@ -154,7 +162,7 @@ def unroll(frames: DataFrame) -> DataFrame:
 
 def time_label() -> Column:
     """The nominal time of an unrolled frame of :func:`decode_cuts`."""
-    origin, frame_id = F.col("cut.origin"), F.col("frame_id")
+    origin, frame_id = F.col("cut.origin"), F.col("frame_id") + F.col("n_thinned")
     return F.coalesce(
         fixed_rate_label(origin, frame_id, F.col("cut.fps")),
         spread_label(origin, F.col("cut.span"), frame_id, F.col("n_frames")),

@@ -138,6 +138,18 @@ def test_a_precise_request_never_decodes_from_the_start_of_the_file(spark, tmp_p
     assert load_clips(table(spark, "load_requests", wanted), files, Seeking()).count() == 400
 
 
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_samples_are_thinned_and_padded_as_they_are_loaded(spark, database, tmp_path, in_folder):
+    files = {"long.mp4": video(range(10), 10), "short.mp4": video([0], 2), "none.mp4": video([], 1)}
+    videos = table(spark, "video_files", file_rows(files))
+    if in_folder:
+        videos = scan_videos(spark, write_files(tmp_path / "videos", files))
+    stored = store_frames(database, videos, Sampling(max_frames=3, temporal_factor=2))
+    long = [("long.mp4", *it) for it in zip(range(4), [0.0, 4.0, 9.0, 9.0], [0.0, 4.0, 9.0, 10.0])]
+    short = [("short.mp4", 0, 0.0, 0.0), ("short.mp4", 1, 0.0, 1.0)]
+    assert_rows(stored.select("video_path", "frame_id", "source_ts", "ts"), long + short)
+
+
 def test_a_clip_is_refused_by_its_real_number_of_frames():
     cut = {"start": 0.0, "stop": 1e10, "fps": 1.0}
     assert pick_frames(np.array([1e10 - 3]), cut)[1] == 3
