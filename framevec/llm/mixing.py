@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,24 @@ class Curriculum:
         return unpack_row(joined.orderBy("position", "ticket"), position=F.col("position"))
 
 
+def with_steps(stored: DataFrame) -> DataFrame:
+    """Number the rows of a training order that was written as Parquet and read again.
+
+    Spark reads files in any order, so ``step`` counts from 0 by file name and place in the file.
+    No row is shuffled. Rows that do not come straight from files have no order, and a null step.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn("step", F.lit(None).cast("bigint"))
+    located = (origin[name].alias(name) for name in ("file_path", "row_index"))
+    rows = stored.select(F.struct("*").alias("row"), *located)
+    files = rows.groupBy("file_path").count().selectExpr("*", "0 AS mix", "len(file_path) AS len")
+    ends = running(files, "mix", ["len", "file_path"], {"end": F.col("count")})
+    starts = Lookup(ends.selectExpr("file_path", "`end` - count AS start"), ["file_path"])
+    return unpack_row(starts.join(rows), step=F.col("start") + F.col("row_index"))
+
+
 def _ticket(docs: DataFrame, seed: int) -> Column:
     """A row's place in the shuffled queue, drawn from all its values."""
     values = [F.col(quoted(name)).cast("string") for name in docs.columns]
