@@ -1,22 +1,25 @@
 """From raw documents to token ids in training order.
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet to
-the shared scratch folder and read again, so that no stage is ever computed twice.
+shared storage and read again, so that no stage is ever computed twice.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framevec.files import escape_glob
 from framevec.llm import bpe, recipe
 from framevec.llm.jaccard import drop_near_duplicates
+from framevec.llm.mixing import with_steps
 from framevec.llm.quality import QualityModel
 from framevec.llm.secret_scan import scan_secrets
 from framevec.llm.tables import read_documents, read_labels
 from framevec.operators.skew import spread_if_few_files
-from framevec.session import scratch_folder
+from framevec.session import build_session, scratch_folder
 
 # Every stage takes these columns, any of which may be null, and leaves out all others.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -61,13 +64,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, and whether they decode to its text.
+    """Add each row's ``step`` in the training order, its tokens, and whether they decode to it.
 
-    A null or empty text has no tokens. Nothing is shuffled, so each file keeps its order.
+    A null or empty text has no tokens, and a repeated row has a step of its own.
     """
-    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), recipe.vocabulary(), round_trip=True)
+    numbered = with_steps(docs.select(*DOCUMENT_COLUMNS))
+    encoded = bpe.encode(numbered, recipe.vocabulary(), round_trip=True)
     intact = F.expr("decoded_text = coalesce(text, '') AS round_trips")
-    return encoded.select(*DOCUMENT_COLUMNS, "token_ids", "n_tokens", intact)
+    return encoded.select(*DOCUMENT_COLUMNS, "step", "token_ids", "n_tokens", intact)
 
 
 STAGES = [
@@ -81,8 +85,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. No documents give an empty result."""
-    folder, docs = scratch_folder(spark, "corpus"), read_documents(spark, sf_dir)
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, with each stage's result in a new folder of its name under ``output``."""
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(escape_glob(f"{output}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a shared folder for the result of each stage")
+    arguments = parser.parse_args()
+    run_into(build_session(), arguments.data_dir, arguments.output)
