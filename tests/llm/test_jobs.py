@@ -128,6 +128,7 @@ def test_the_pipeline_yields_clean_distinct_tokenized_documents(spark, leaky):
     texts = {row.doc_id: row.text for row in result}
     encode = library_encoder(recipe.vocabulary())
     assert len(texts) > 100 and max(Counter(row.doc_id for row in result).values()) == 2
+    assert sorted(row.step for row in result) == list(range(len(result)))
     assert not any(plain.components(list(texts.values()), 5, 80)[2])
     assert any("[SECRET]" in text for text in texts.values())
     for row in result:
@@ -141,7 +142,7 @@ def test_the_pipeline_yields_clean_distinct_tokenized_documents(spark, leaky):
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, rows, name, stage):
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"))
     result = stage(spark, docs, folder)
-    added = ("token_ids", "n_tokens", "round_trips") if name == "byte_bpe" else ()
+    added = ("step", "token_ids", "n_tokens", "round_trips") if name == "byte_bpe" else ()
     assert result.columns == [*corpus_pipeline.DOCUMENT_COLUMNS, *added]
     keeps_wordless = name not in ("quality_rules", "mix_sources")
     wordless = {row[:2] for row in result.collect() if not plain.words(row.text)}
