@@ -37,7 +37,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def _repeated_keys(rows: DataFrame, key: Sequence[str], *facts: Column) -> skew.Lookup:
     """The keys with several rows, as a struct ``_key``, in which nulls join like other values."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("_count"), *facts).where("_count > 1")
-    return skew.Lookup(counted.withColumn("_key", F.struct(*key)).drop("_count", *key), ["_key"])
+    keyed = counted.withColumn("_key", F.struct(*key)).drop("_count", *key)
+    return skew.Lookup(keyed, ["_key"], n_keys=F.count("_key"))
+
+
+def _set_apart(rows: DataFrame, repeated: skew.Lookup) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely occurs once, and the others."""
+    keys = repeated.facts.select("_key.*")
+    return sieve(rows, keys, keys.columns, repeated.measured["n_keys"])
 
 
 def _without_nearby_copies(key: list[str], batches: Batches) -> Batches:
@@ -56,7 +63,7 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     repeated = _repeated_keys(rows, key)
     if repeated.is_empty:
         return rows
-    single, contested = sieve(rows, repeated.facts.select("_key.*"), key)
+    single, contested = _set_apart(rows, repeated)
     return single.unionByName(contested.dropDuplicates(key))
 
 
@@ -73,7 +80,7 @@ def current_rows(rows: DataFrame, place: Sequence[str], key: str = "id") -> Data
         compared = repeated.join(rows.withColumn("_key", F.struct(*place)), "left")
         is_current = F.isnull("_newest") | (F.col(key) == F.col("_newest"))
         return compared.where(is_current).drop("_key", "_newest")
-    single, contested = sieve(rows, repeated.facts.select("_key.*"), place)
+    single, contested = _set_apart(rows, repeated)
     return single.unionByName(latest_per_key(contested, place, [key]))
 
 

@@ -32,13 +32,14 @@ def rows_scanned(rows: DataFrame) -> int:
 
 
 def _measure(rows: DataFrame, operator: str, metric: str) -> int:
-    """Compute a DataFrame, and add up one metric of one kind of operator."""
+    """Compute a DataFrame, and add up a metric of one kind of operator outside broadcasts."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows = rows.select("*")
         rows.collect()
     total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
     for node in nodes:
-        nodes += (node.children().apply(at) for at in range(node.children().size()))
+        if node.nodeName() != "BroadcastExchange":
+            nodes += (node.children().apply(at) for at in range(node.children().size()))
         if node.nodeName().startswith(operator):
             total += node.metrics().apply(metric).value()
     return total
