@@ -21,7 +21,9 @@ from framevec.plans.ledger import LEDGER, QUARANTINED_VIDEOS
 from framevec.plans.writers import QUARANTINED_MESSAGES
 from framevec.queries import streams
 from framevec.queries.archive import Archive
+from framevec.sinks.clients import read_folder_store
 from framevec.sinks.database import Transaction
+from framevec.sinks.export import ExportTarget
 from framevec.sources.folder import scan_videos
 from framevec.sources.tables import TABLE_COLUMNS, stream_table
 from framevec.streaming import monitors, pooling, writers
@@ -97,6 +99,14 @@ def test_each_landing_video_is_ingested_or_quarantined_once(run_roughly, awkward
     assert unplayable.count() == len(awkward.videos()) - len(awkward.playable())
 
 
+def test_a_stream_passes_each_batch_on_to_the_external_store(spark, awkward, database, tmp_path):
+    target = ExportTarget("folder", {"path": str(tmp_path)})
+    ingestion = Ingestion(database, grid_encoder(), [POOLED.name], export=target)
+    writers.ingest_videos(stream_table(spark, awkward.folder, "video_files"), ingestion)
+    held = read_folder_store(spark, str(tmp_path), ingestion.collections[0])
+    assert held.count() == database.read(POOLED.collection_name).count() > 0
+
+
 def test_files_of_any_name_that_land_in_a_folder_are_ingested_once(spark, database, tmp_path):
     ingestion = Ingestion(database, grid_encoder(), [POOLED.name])
     paths = ["day=1/a b%20[1].mp4", "b.MKV", "_DSC1.mp4", ".h.mp4", "_d/x.mp4"]
