@@ -35,7 +35,7 @@ TASKS_PER_SLOT_AND_WAVE = 8
 
 
 class EncoderTally(NamedTuple):
-    """How many videos the encoder made vectors of, and on how many it failed."""
+    """How many videos got rows, and on how many the encoder failed."""
 
     n_served: int
     n_failed: int
@@ -51,7 +51,7 @@ class KeyRange(NamedTuple):
 class IngestRun:
     """A finished run: its name, and the range of keys that it used in each collection.
 
-    ``encoder_failed`` says that the encoder was given frames and made a vector of none.
+    ``encoder_failed`` says that the encoder failed on some videos, and that no video got rows.
     """
 
     database: Database
@@ -246,7 +246,7 @@ class Ingestion:
         entries = entries.observe(
             seen,
             F.expr("count_if(n_written > n_rows) AS n_leftovers"),
-            F.expr("count_if(event_kind = 'start' AND n_written > 0) AS n_served"),
+            F.expr("count_if(event_kind = 'start' AND n_rows > 0) AS n_served"),
             F.expr(f"count_if(event_kind = 'start' AND {ledger.ENCODER_FAILED}) AS n_failed"),
         )
         booked = transaction.append_routed(BOOKS, entries).where(F.col(ROUTE) == LEDGER.name)

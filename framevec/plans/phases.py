@@ -34,7 +34,8 @@ def run_job(
     Every phase is checked before the first one starts, and a phase is committed before the next
     begins. The input folder is listed once, unless ``videos`` stands in for it. Features always go
     to the phase's database under ``warehouse``, and from there, wave by wave, to an external store
-    if one is named. A phase whose encoder fails on every frame fails the job.
+    if one is named. A phase whose encoder fails on every video fails the job, but only at the end:
+    on a rerun those may be just a few hopeless videos, which must not hold up the later phases.
     """
     encoders = encoders or EncoderCatalog()
     ingestions = [
@@ -65,10 +66,11 @@ def run_job(
     runs = []
     for phase, ingestion in zip(config.phases, ingestions):
         log.info("phase %d: %s into %s", ingestion.phase, phase.model_name, ingestion.database.path)
-        runs.append(run := ingestion.run(videos, mode, run_id))
+        runs.append(ingestion.run(videos, mode, run_id))
+    for phase, run in zip(config.phases, runs):
         if run.encoder_failed:
             reason = run.outcomes().where(ENCODER_FAILED).first().reason
-            raise SetupError(f"model {phase.model_name!r} failed on every frame: {reason}")
+            raise SetupError(f"model {phase.model_name!r} failed on every video: {reason}")
     return runs
 
 
