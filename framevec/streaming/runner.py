@@ -21,6 +21,15 @@ _STATE_SETTINGS = {
 }
 
 
+def is_merge_due(batch_number: int) -> bool:
+    return (batch_number + 1) % BATCHES_PER_MERGE == 0
+
+
+def merge_all_small_files(transaction: Transaction) -> None:
+    for table in transaction.table_names:
+        transaction.merge_small_files(table)
+
+
 def run_stream(
     stream: DataFrame,
     database: Database,
@@ -48,9 +57,8 @@ def run_stream(
         else:
             with database.transaction(marker) as transaction:
                 apply_batch(transaction, batch)
-                if (number + 1) % BATCHES_PER_MERGE == 0:
-                    for table in transaction.table_names:
-                        transaction.merge_small_files(table)
+                if is_merge_due(number):
+                    merge_all_small_files(transaction)
         after_batch()
 
     spark = stream.sparkSession

@@ -22,7 +22,7 @@ from framevec.schema import Collection
 from framevec.session import scratch_folder
 from framevec.sinks.database import Database, Transaction
 from framevec.sources.folder import scan_videos
-from framevec.streaming.runner import run_stream
+from framevec.streaming.runner import is_merge_due, merge_all_small_files, run_stream
 
 
 def ingest_videos(
@@ -53,8 +53,11 @@ def follow_folder(
     """
     spark = ingestion.database.spark
 
-    def take_new_files(_tick: DataFrame, _number: int) -> None:
+    def take_new_files(_tick: DataFrame, number: int) -> None:
         ingestion.run(scan_videos(spark, root, skip_unreadable=skip_unreadable), "follow")
+        if is_merge_due(number):
+            with ingestion.database.transaction() as transaction:
+                merge_all_small_files(transaction)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = ticks.writeStream.option("checkpointLocation", scratch_folder(spark, "ticks"))
