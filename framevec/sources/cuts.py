@@ -133,6 +133,9 @@ def _parts_of_cut(video: Video, times: np.ndarray, cut: dict, limit: int | None)
     picks = thin_and_pad(picks, total, cut)
     yield {"note": new_note("decode", n_frames=int(picks["n_repeats"].sum()))}
     size = min(FRAMES_PER_PART, math.ceil(8 * BATCH_BYTES / (cut["height"] * cut["width"] * 3)))
+    if isinstance(video.source, pa.Buffer):
+        # These frames may be shuffled at their source size, and fetching a part starts no program.
+        size = min(size, math.ceil(BATCH_BYTES / (video.height * video.width * 3)))
     for start in range(0, len(picks["frame_no"]), size):
         part = {name: values[start : start + size] for name, values in picks.items()}
         first = part["frame_no"][0]

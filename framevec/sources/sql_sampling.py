@@ -72,7 +72,8 @@ def _sample_videos(videos: pa.RecordBatch, fps: float) -> Batches:
 def _read_header(content: pa.Buffer) -> tuple[Video, float]:
     """The first video stream and the time at which it ends, by the rules of ``probe``."""
     try:
-        header = json.loads(RawDecoder().header(content).decode())
+        # NaN and Infinity are not JSON, and ``int`` refuses them.
+        header = json.loads(RawDecoder().header(content).decode(), parse_constant=int)
         streams = (it for it in header["streams"] if isinstance(it, dict))
         stream = next((it for it in streams if it.get("codec_type") == "video"), {})
         times = str(stream["start_time"]), str(header["format"]["duration"])
