@@ -24,7 +24,7 @@ from framevec.batches import equal_runs, to_lists, to_matrix
 from framevec.functions.vectors import has_direction
 from framevec.operators.pooling import mean_vectors
 from framevec.operators.skew import Lookup
-from framevec.retrieval.matching import best_members
+from framevec.retrieval.matching import nearest_member
 from framevec.retrieval.regions import Regions
 from framevec.retrieval.search import TopK, by_pages, top_ranked, unit_rows
 from framevec.retrieval.vector_set import VectorSet
@@ -62,8 +62,8 @@ class Index:
         )
         centres = _seed_cells(askers, vectors.count)
         for _ in range(PASSES - 1):
-            centres = _move_centres(centres, _file(askers, centres), vectors.dim)
-        filed = cut_lineage(_file(askers, centres))
+            centres = _move_centres(centres, nearest_member(centres, askers), vectors.dim)
+        filed = cut_lineage(nearest_member(centres, askers))
         cells = centres.join(filed.groupBy("member").count().hint("merge"), "member").selectExpr(
             "`group` AS region", "member AS cell", "vector AS centre", "count AS n_rows"
         )
@@ -130,11 +130,6 @@ def _seed_cells(askers: DataFrame, n_rows: int) -> DataFrame:
     return cut_lineage(lucky.unionByName(lowest.join(drawn)).dropDuplicates(["member"]))
 
 
-def _file(askers: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add to each row the nearest ``member`` among the centres of its region."""
-    return top_ranked(best_members(centres, askers, 1, keep_vector=True), ["asker"], ["member"], 1)
-
-
 def _move_centres(centres: DataFrame, filed: DataFrame, dim: int) -> DataFrame:
     means = mean_vectors(filed, ["member"], "vector", dim).where(has_direction("mean"))
     moved = centres.join(means.hint("merge"), "member", "left")

@@ -16,26 +16,31 @@ from framevec.retrieval.search import cosines, unit_rows
 ROWS_PER_SHARD = 8192
 
 _ASKERS_PER_PRODUCT = 256
-_BLOCK = ["group", "member_shard", "asker_shard"]
 
 
-def best_members(
-    members: DataFrame, askers: DataFrame, k: int, keep_vector: bool = False
-) -> DataFrame:
+def best_members(members: DataFrame, askers: DataFrame, k: int) -> DataFrame:
     """Match each ``asker`` with each ``member`` of its ``group``. Both come with a ``vector``.
 
-    Returns the ``group``, ``asker``, ``member`` and cosine ``score`` of at least the ``k`` best
-    members per asker and group, and with ``keep_vector`` the asker's vector too.
+    Returns the ``asker``, ``member`` and cosine ``score`` of at least the ``k`` best members per
+    asker and group.
     """
-    blocks = _blocks(members, askers)
-    kept = ["group", "asker", *["vector"] * keep_vector]
+    return _match(_blocks(members, askers, ["member", "asker"]), ["asker"], k)
+
+
+def nearest_member(members: DataFrame, askers: DataFrame) -> DataFrame:
+    """Give each row of ``askers`` its one best ``member``, for groups with few members."""
+    return _match(_blocks(members, askers, ["asker"]), askers.columns, 1)
+
+
+def _match(blocks: DataFrame, kept: list[str], k: int) -> DataFrame:
+    keys = ["group", *(name for name in blocks.columns if name.endswith("_shard"))]
     result = blocks.select(*kept, "member", F.lit(None).cast("double").alias("score")).schema
     schema = to_arrow_schema(result)
 
     def match(block: pa.Table) -> pa.Table:
         return _match_block(block, kept, k).cast(schema)
 
-    return spread(blocks, *_BLOCK).groupBy(_BLOCK).applyInArrow(match, result)
+    return spread(blocks, *keys).groupBy(keys).applyInArrow(match, result)
 
 
 def _match_block(block: pa.Table, kept: list[str], k: int) -> pa.Table:
@@ -54,8 +59,8 @@ def _match_block(block: pa.Table, kept: list[str], k: int) -> pa.Table:
     return matches.append_column("score", pa.array(scores.ravel()))
 
 
-def _blocks(members: DataFrame, askers: DataFrame) -> DataFrame:
-    """Cut each group into blocks of bounded size, in which every asker meets every member once."""
+def _blocks(members: DataFrame, askers: DataFrame, split: list[str]) -> DataFrame:
+    """Cut the ``split`` sides of each group into shards. Every asker meets every member once."""
     rows = members.withColumn("is_member", F.lit(True)).unionByName(
         askers.withColumn("is_member", F.lit(False)), allowMissingColumns=True
     )
@@ -64,8 +69,8 @@ def _blocks(members: DataFrame, askers: DataFrame) -> DataFrame:
         *(F.ceil(F.count_if(on) / ROWS_PER_SHARD).alias(f"n_{side}") for side, on in sides.items())
     )
     rows = Lookup(counts.where("n_member > 0 AND n_asker > 0"), ["group"]).join(rows)
-    for side, on_side in sides.items():
+    for side in split:
         own, every = F.pmod(F.xxhash64(side), f"n_{side}"), F.expr(f"sequence(0, n_{side} - 1)")
-        shards = F.when(on_side, F.array(own)).otherwise(every)
+        shards = F.when(sides[side], F.array(own)).otherwise(every)
         rows = rows.withColumn(f"{side}_shard", F.explode(shards))
     return rows.drop("n_member", "n_asker")
