@@ -33,13 +33,6 @@ def queue_collection(feature: Feature) -> Collection:
     return feature.collection(QUEUE_DIMS[feature], MESSAGE_ID)
 
 
-def export_to_folder(database: Database, feature: Feature) -> DataFrame:
-    """Export a feature's collection to a new folder store, and return what the store then holds."""
-    collection, store = declared(database, feature), scratch_folder(database.spark, "vector-store")
-    export_collection(database, collection, ExportTarget("folder", {"path": store}))
-    return read_folder_store(database.spark, store, collection)
-
-
 def _write_feature(spark: SparkSession, data_dir: str, feature: Feature) -> DataFrame:
     archive = Archive(spark, data_dir)
     database = archive.new_database("messages")
@@ -135,4 +128,7 @@ def import_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_vector_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the patch collection to a folder store, and return what the store then holds."""
-    return export_to_folder(Archive(spark, data_dir).writable_copy(PATCHES), PATCHES)
+    database = Archive(spark, data_dir).writable_copy(PATCHES)
+    collection, store = declared(database, PATCHES), scratch_folder(spark, "vector-store")
+    export_collection(database, collection, ExportTarget("folder", {"path": store}))
+    return read_folder_store(spark, store, collection)
