@@ -22,7 +22,6 @@ from framevec.queries.archive import QUEUE_DIMS, Archive, declared
 from framevec.schema import Collection
 from framevec.session import scratch_folder
 from framevec.sinks.clients import read_folder_store
-from framevec.sinks.database import Database
 from framevec.sinks.export import ExportTarget, export_collection
 
 NOTE_COLLECTION = "frame_note_collection"
