@@ -131,7 +131,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_shards(read_documents(spark, data_dir), scratch_folder(spark, "shards"))
     return stored.select(
         *("doc_id", "shard", "n_bytes"),
-        F.col("_metadata.row_index").alias("row_index"),
+        stored.metadataColumn("_metadata")["row_index"].alias("row_index"),
         F.sha2("text", 256).alias("text_sha256"),
     )
 

@@ -13,7 +13,7 @@ import pytest
 import corpus_pipeline
 from framevec.llm import queries, recipe
 from tests.llm import plain
-from tests.llm.corpus import bag, odd_rows, with_clashes
+from tests.llm.corpus import CLASHING_NAMES, bag, odd_rows, with_clashes
 from tests.llm.test_bpe import library_encoder
 
 TABLES = "documents", "labels", "pages"
@@ -42,7 +42,10 @@ def folder(leaky, tmp_path_factory):
     for name in TABLES:
         sample = pq.read_table(leaky / f"{name}.parquet")
         odd = pa.Table.from_pylist(added.get(name, [{}]), sample.schema)
-        pq.write_table(pa.concat_tables([sample, sample[:3], odd]), folder / f"{name}.parquet")
+        table = pa.concat_tables([sample, sample[:3], odd])
+        for extra in ("_metadata", *CLASHING_NAMES):
+            table = table.append_column(extra, pa.repeat("mine", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
