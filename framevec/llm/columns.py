@@ -34,11 +34,9 @@ def ascii_lower(text: Column) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even if ids repeat or are null. Sorts by ``doc_id``, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # The type that keys come back from Python with. A join would shuffle again to cast to it.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
