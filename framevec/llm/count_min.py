@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from framevec.batches import to_binary
 from framevec.llm.blocks import Blocks
 from framevec.llm.words import rehash
+from framevec.session import shuffle_width
 
 HASHES_PER_SHARD = 2_000_000
 # With three rows of four counters per hash, about 1% of the single hashes look repeated.
@@ -30,7 +31,7 @@ COUNTERS_PER_HASH = 4
 
 def letter_schema(*payloads: str) -> pa.Schema:
     """The columns of what one block and one shard send each other: arrays as raw bytes."""
-    addressed = {"block": pa.int64(), "shard": pa.int64()}
+    addressed = {"block": pa.int64(), "shard": pa.int32()}
     return pa.schema(addressed | dict.fromkeys(payloads, pa.binary()))
 
 
@@ -54,7 +55,9 @@ def answer_by_shard(letters: DataFrame, function: Callable[[pa.Table], pa.Table]
     def answer_shard(received: pa.Table) -> pa.Table:
         return function(received)
 
-    return letters.groupBy("shard").applyInArrow(answer_shard, from_arrow_schema(ANSWERS))
+    # Shards are few and equally large, so dealing them out in turn beats hashing them.
+    dealt = letters.repartitionById(shuffle_width(letters.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(answer_shard, from_arrow_schema(ANSWERS))
 
 
 @dataclass(frozen=True)
