@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from framevec.batches import Batches, map_batches
 from framevec.llm.columns import Arrays, annotate_texts
 from framevec.llm.isolation_forest import N_TREES, TREE_ROWS, IsolationForest
+from framevec.llm.steps import join_facts
 from framevec.llm.words import Words
-from framevec.operators.skew import Lookup
+from framevec.operators.bloom import sieve
 from framevec.session import cut_and_measure
 
 SAMPLE_ROWS = N_TREES * TREE_ROWS
@@ -88,11 +89,12 @@ class QualityModel:
         Null labels are ignored, and of two labels for one id the worse counts. Unless there are
         both clean and bad examples, the forest rejects nothing.
         """
-        verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_clean")).dropna()
-        known = Lookup(verdicts, ["doc_id"])
-        measured = rule_statistics(known.prefilter(docs.select("doc_id", "text"))).drop("text")
+        doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+        verdicts = labels.groupBy(doc_id).agg((F.min("quality") > 0).alias("is_clean")).dropna()
+        _, maybe_labelled = sieve(docs.select(doc_id, "text"), verdicts, ["doc_id"], labels.count())
+        passing = rule_statistics(maybe_labelled).where(f"NOT {rules.failed()}").drop("text")
         examples, counted = cut_and_measure(
-            known.join(measured.where(f"NOT {rules.failed()}")), n_rows=F.count("*")
+            join_facts(passing, verdicts, "doc_id"), n_rows=F.count("*")
         )
         sample = _draw(examples, counted["n_rows"], sample_rows)
         forest = IsolationForest.fit(_ratios(sample), sample["is_clean"].to_numpy())
