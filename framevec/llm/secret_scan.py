@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +40,15 @@ FORMATS = (
     ("access", re.compile(r"(AKIA[A-Z0-9]{16,})"), 20),
     ("hex", re.compile(r"([0-9a-f]{24,})"), 24),
 )
-_CUE = re.compile(
-    r"(?ai)pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential|signature|cookie"
-    r"|session|://[^\s/:@]{1,64}:(?=[^\s/@]{1,256}@)|\b(?:gh[opsru]_|xox[abprs]-|sk[-_]|glpat-)"
+_CUE_WORDS = (
+    r"pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential|signature|cookie|session"
+    r"|\b(?:gh[opsru]_|xox[abprs]-|sk[-_]|glpat-)"
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-](?:\.?[A-Za-z0-9+/_~!#$%^*-]){11,}={0,2}")
+# Such a word, or the user name before the password in a URL.
+_CUE = re.compile(rf"(?ai){_CUE_WORDS}|://[^\s/:@]{{1,64}}:(?=[^\s/@]{{1,256}}@)")
+# Every text with a secret has one of these, and Arrow finds them much faster than Python does.
+_ANY_SIGN = rf"(?i:{_CUE_WORDS})|://[^/:@]+:|AKIA|[0-9a-f]{{24}}"
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-](?:\.?[A-Za-z0-9+/_~!#$%^*-]){11,}+={0,2}")
 _PLAIN_WORD = re.compile(r"[^A-Za-z0-9]*[A-Za-z][a-z]*[^A-Za-z0-9]*")
 
 # Words that names and placeholders in code and configuration are commonly made of.
@@ -105,7 +110,8 @@ def scan_secrets(
     def scan_texts(slices: Arrays) -> Arrays:
         scanner = SecretScanner(min_novelty, identifiers)
         for texts in slices:
-            found = ((text, scanner.scan(text)) for text in texts.to_pylist())
+            suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, "")
+            found = ((text, scanner.scan(text)) for text in suspects.to_pylist())
             yield pa.array([(it, _redact(text, it) if it else None) for text, it in found], fields)
 
     scanned = annotate_texts(docs, scan_texts, fields)
