@@ -23,7 +23,7 @@ from framevec.session import ship_package
 # Contractions, words, numbers, punctuation and white space: the pieces that merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker remembers the ids of this many pieces, if they are no longer than this.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 690_000
 REMEMBERED_CHARS = 32
 DECODE_CHUNK_TOKENS = 4096
 

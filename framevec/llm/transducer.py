@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import lru_cache
 from os.path import commonprefix
+from typing import NamedTuple
 
 # Token ids travel as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
@@ -26,6 +26,13 @@ class LazyTable(dict):
         return value
 
 
+class _Emission(NamedTuple):
+    """The packed ids that a transition gives out, and how many pending bytes they stand for."""
+
+    ids: bytes
+    n_bytes: int
+
+
 class MergeTransducer:
     """Byte-pair merges as a deterministic transducer that reads each byte once.
 
@@ -42,47 +49,56 @@ class MergeTransducer:
         self._tokens = {self._id(token): token for token in ranks}
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._transitions = LazyTable(self._determinise, capacity)
-        self._final_outputs = lru_cache(capacity // 4)(self._final_output)
-        self._is_stable = lru_cache(capacity // 4)(self._survives_merging)
+        self._emissions = LazyTable(self._emission, capacity // 4)
+        self._final_outputs = LazyTable(self._final_output, capacity // 2)
+        self._is_stable = LazyTable(self._survives_merging, capacity // 4)
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one piece of text."""
         transitions, state, outputs = self._transitions, b"", []
         for byte in piece:
-            state, output = transitions[state + _BYTES[byte]]
-            outputs.append(output)
-        outputs.append(self._final_outputs(state))
+            state += _BYTES[byte]
+            if emission := transitions[state]:
+                state = state[emission.n_bytes :]
+                outputs.append(emission.ids)
+        outputs.append(self._final_outputs[state])
         # A vocabulary may have tokens that no merges lead to. They stand for whole pieces only.
         return self._id(piece) if piece in self._ranks else b"".join(outputs)
 
     def step(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
         """Read one byte: the next state, and the packed ids that have become certain."""
-        return self._transitions[state + _BYTES[byte]]
+        state += _BYTES[byte]
+        ids, n_bytes = self._transitions[state] or (b"", 0)
+        return state[n_bytes:], ids
 
     def _id(self, token: bytes) -> bytes:
         return self._ranks[token].to_bytes(ID_BYTES, "little")
 
-    def _determinise(self, pending: bytes) -> tuple[bytes, bytes]:
+    def _spell(self, ids: bytes) -> list[bytes]:
+        return [self._tokens[ids[at : at + ID_BYTES]] for at in range(0, len(ids), ID_BYTES)]
+
+    def _determinise(self, pending: bytes) -> _Emission | None:
+        """What all guesses agree on, once the last of the ``pending`` bytes has been read."""
         starts = [at for at in range(len(pending)) if pending[at:] in self._prefixes]
-        if starts[0] == 0:
-            return pending, b""
-        agreed = commonprefix([self._final_outputs(pending[:at]) for at in starts])
-        certain = agreed[: len(agreed) - len(agreed) % ID_BYTES]
-        ids = (certain[at : at + ID_BYTES] for at in range(0, len(certain), ID_BYTES))
-        return pending[sum(len(self._tokens[it]) for it in ids) :], certain
+        agreed = commonprefix([self._final_outputs[pending[:at]] for at in starts])
+        return self._emissions[agreed[: len(agreed) - len(agreed) % ID_BYTES]]
+
+    def _emission(self, ids: bytes) -> _Emission | None:
+        return _Emission(ids, sum(map(len, self._spell(ids)))) if ids else None
 
     def _final_output(self, pending: bytes) -> bytes:
         """The ids that a state still owes if the input ends: those of the one guess that holds."""
         for at in range(len(pending)):
             if (last := pending[at:]) in self._ranks:
-                before = self._final_outputs(pending[:at])
-                if self._is_stable(self._tokens.get(before[-ID_BYTES:], b""), last):
+                before = self._final_outputs[pending[:at]]
+                if self._is_stable[before[-ID_BYTES:] + self._id(last)]:
                     return before + self._id(last)
         return b""
 
-    def _survives_merging(self, left: bytes, right: bytes) -> bool:
-        """Whether the merges, lowest rank first, build both tokens and never join across them."""
-        parts, rank, never = [_BYTES[it] for it in left + right], self._ranks.get, float("inf")
+    def _survives_merging(self, ids: bytes) -> bool:
+        """Whether the merges, lowest rank first, build one or two tokens and never join across."""
+        tokens, rank, never = self._spell(ids), self._ranks.get, float("inf")
+        parts = [_BYTES[it] for it in b"".join(tokens)]
         merges = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
         while (lowest := min(merges, default=never)) != never:
             at = merges.index(lowest)
@@ -90,7 +106,7 @@ class MergeTransducer:
             del merges[at]
             for pair in range(max(at - 1, 0), min(at + 1, len(merges))):
                 merges[pair] = rank(parts[pair] + parts[pair + 1], never)
-        return parts == ([left, right] if left else [right])
+        return parts == tokens
 
 
 class Utf8Stream:
