@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from framevec.batches import Batches, map_batches
-from framevec.llm.columns import document_key, text_runs, whole_text
+from framevec.llm.columns import document_key, release_memory, text_runs, whole_text
 from framevec.llm.steps import STEP_SETTINGS
 from framevec.operators.skew import spread
 from framevec.session import cut_and_measure, settings
@@ -55,6 +55,7 @@ class Blocks:
             for batch in batches:
                 for block, content in zip(batch["block"].to_pylist(), batch["content"]):
                     yield from function(block, _unpack(content)).to_batches()
+            release_memory()
 
         return map_batches(self._table, visit_blocks, schema)
 
@@ -73,7 +74,9 @@ class Blocks:
         def revisit_block(packed: pa.Table, answered: pa.Table) -> pa.Table:
             answer = b"".join(answered.sort_by("shard")["answer"].to_pylist())
             block, documents = packed["block"][0].as_py(), _unpack(packed["content"][0])
-            return function(block, documents, np.frombuffer(answer, np.uint8))
+            result = function(block, documents, np.frombuffer(answer, np.uint8))
+            release_memory()
+            return result
 
         paired = self._table.groupBy("block").cogroup(answers.groupBy("block"))
         return paired.applyInArrow(revisit_block, from_arrow_schema(schema))

@@ -74,6 +74,12 @@ def text_runs(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. An idle worker would keep its peak from the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def annotate_texts(
     docs: DataFrame, annotate: Callable[[Arrays], Arrays], fields: pa.StructType
 ) -> DataFrame:
@@ -85,7 +91,8 @@ def annotate_texts(
     ship_package(docs.sparkSession)
 
     def run(batches: Arrays) -> Arrays:
-        return annotate(texts[it] for texts in batches for it in text_runs(texts, SLICE_BYTES))
+        yield from annotate(texts[it] for texts in batches for it in text_runs(texts, SLICE_BYTES))
+        release_memory()
 
     run.__name__ = getattr(annotate, "func", annotate).__name__
     function = F.arrow_udf(run, from_arrow_type(fields))
