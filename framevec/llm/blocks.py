@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from framevec.batches import Batches, map_batches
-from framevec.llm.columns import document_key, release_memory, text_runs, whole_text
+from framevec.llm.columns import document_key, whole_text
+from framevec.llm.slices import release_memory, text_runs
 from framevec.llm.steps import STEP_SETTINGS
 from framevec.operators.skew import spread
 from framevec.session import cut_and_measure, settings

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
-from framevec.llm.columns import Arrays, annotate_texts
+from framevec.llm.slices import Arrays, annotate_texts
 from framevec.llm.transducer import ID_BYTES, MergeTransducer, Utf8Stream
 from framevec.llm.words import offsets_of
 from framevec.session import ship_package

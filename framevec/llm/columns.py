@@ -1,26 +1,14 @@
-"""Columns that the text operators share, and the way they hand whole texts to Python."""
+"""Column expressions that the text operators share."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
-from typing import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from framevec.session import ship_package
-
-Arrays = Iterator[pa.Array]
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# Python memory does not spill, so tasks work on about this much text at a time.
-SLICE_BYTES = 2 << 20
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -57,44 +45,3 @@ def unpack_row(rows: DataFrame, **added: Column) -> DataFrame:
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     kept = (F.col("row")[name].alias(name) for name in names)
     return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
-
-
-def bounded_runs(sizes: np.ndarray, limit: int, max_items: int | None = None) -> Iterator[slice]:
-    """Cut items into runs whose sizes add up to ``limit`` at most. A larger item stands alone."""
-    ends = np.cumsum(sizes, dtype=np.int64)
-    start = 0
-    while start < len(sizes):
-        fitting = int(np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")) - start
-        stop = start + max(1, min(fitting, max_items or fitting))
-        yield slice(start, stop)
-        start = stop
-
-
-def text_runs(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    return bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes)
-
-
-def release_memory() -> None:
-    """Give freed memory back to the system. An idle worker would keep its peak from the JVM."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
-def annotate_texts(
-    docs: DataFrame, annotate: Callable[[Arrays], Arrays], fields: pa.StructType
-) -> DataFrame:
-    """Add the ``fields`` that ``annotate`` finds for each text, without a shuffle.
-
-    ``annotate`` runs once per task. It gets the task's texts in bounded slices and yields one
-    struct array per slice. All other columns stay in the JVM.
-    """
-    ship_package(docs.sparkSession)
-
-    def run(batches: Arrays) -> Arrays:
-        yield from annotate(texts[it] for texts in batches for it in text_runs(texts, SLICE_BYTES))
-        release_memory()
-
-    run.__name__ = getattr(annotate, "func", annotate).__name__
-    function = F.arrow_udf(run, from_arrow_type(fields))
-    # Spark would evaluate a deterministic function once more for every filter on its result.
-    return with_fields(docs, function.asNondeterministic()(whole_text()))

@@ -11,12 +11,13 @@ takes about ``n log n`` steps per attempt.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framevec.llm.columns import whole_text
+from framevec.llm.columns import unpack_row, whole_text
+from framevec.schema import quoted
 
 ROWS = 3
 # Cells per row of a fingerprint. It gives back differences of up to about a dozen paragraphs.
@@ -28,6 +29,27 @@ MAX_WIDTH = 1 << 29
 MAX_WAVES = 24
 
 
+def compare_versions(docs: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Fingerprint each ``text``, and compare it with its versions in the columns ``others``.
+
+    Adds ``fingerprint``, and ``versions``: for each of ``others`` a struct of its ``fingerprint``
+    and its ``difference`` from the text, as :func:`compare` gives it. They replace any columns of
+    these names. Null texts count as empty, and every row is handled by itself.
+    """
+    texts = F.array(*map(quoted, others)).cast("array<string>")
+    sketched = docs.select(
+        F.struct("*").alias("row"),
+        sketch("text").alias("own"),
+        F.transform(texts, lambda it: sketch(it)).alias("others"),
+    )
+
+    def version(other: Column) -> Column:
+        return _struct(fingerprint=fingerprint(other), difference=compare(F.col("own"), other))
+
+    versions = F.transform("others", version)
+    return unpack_row(sketched, fingerprint=fingerprint(F.col("own")), versions=versions)
+
+
 def sketch(text: Column | str, width: int = WIDTH) -> Column:
     """Sketch a text, as a struct of its paragraphs' ``digests``, the ``width`` and the ``cells``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
-from framevec.llm.columns import Arrays, annotate_texts
+from framevec.llm.slices import Arrays, annotate_texts
 
 _WORD = regex.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SEPARATORS = bytes(it for it in range(128) if not chr(it).isalnum())

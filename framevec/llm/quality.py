@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.batches import Batches, map_batches
-from framevec.llm.columns import Arrays, annotate_texts
 from framevec.llm.isolation_forest import N_TREES, TREE_ROWS, IsolationForest
+from framevec.llm.slices import Arrays, annotate_texts
 from framevec.llm.steps import join_facts
 from framevec.llm.words import Words
 from framevec.operators.bloom import sieve

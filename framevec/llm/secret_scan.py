@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framevec.llm.columns import Arrays, annotate_texts
+from framevec.llm.slices import Arrays, annotate_texts
 
 MIN_NOVELTY = 0.75
 # A string is measured against this many characters on either side of it.

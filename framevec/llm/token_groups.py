@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from framevec.batches import Batches
-from framevec.llm.columns import bounded_runs
+from framevec.llm.slices import bounded_runs
 from framevec.llm.words import offsets_of
 
 MAX_GROUP_SETS = 256

@@ -9,6 +9,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import tiktoken
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -26,6 +28,11 @@ def runs(items: list, length: int) -> list[tuple]:
     return [tuple(items[at : at + length]) for at in range(len(items) - length + 1)]
 
 
+def library_encoder(vocabulary):
+    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": dict(vocabulary.ranks)}
+    return tiktoken.Encoding("test", special_tokens={}, **options).encode_ordinary
+
+
 def paragraphs(text: str | None) -> set[str]:
     return {line for line in (text or "").split("\n") if words(line)}
 

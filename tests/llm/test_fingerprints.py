@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from framevec.llm import fingerprints
 from framevec.llm.fingerprints import compare, compare_fingerprints, fingerprint, sketch
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, bag, documents
 
 
 def numbered(numbers) -> str:
@@ -69,5 +69,8 @@ def test_null_fingerprints_and_other_widths_do_not_compare(spark):
     assert [row[0] for row in found] == [None] * 3
 
 
-def test_an_empty_table_has_no_fingerprints(spark):
-    assert spark.createDataFrame([], "text string").select(fingerprint(sketch("text"))).isEmpty()
+@pytest.mark.parametrize("rows", [[], [(1, "a\nb", "b"), (1, "a\nb", "b"), (None, None, "a")]])
+def test_tables_are_compared_row_by_row(spark, rows):
+    compared = compare_versions(documents(spark, rows, ", own string"), ["own"])
+    found = compared.selectExpr("doc_id", "text", "own", "row", "versions[0].difference.likeness")
+    assert bag(found) == bag((*row, "mine", plain.likeness(*row[1:])) for row in rows)

@@ -14,7 +14,6 @@ import corpus_pipeline
 from framevec.llm import queries, recipe
 from tests.llm import plain
 from tests.llm.corpus import CLASHING_NAMES, bag, odd_rows, with_clashes
-from tests.llm.test_bpe import library_encoder
 
 TABLES = "documents", "labels", "pages"
 # Made up for the tests.
@@ -62,7 +61,7 @@ def by_sql(name: str, folder: str) -> Counter:
 
 
 def test_tokenize_documents(spark, folder, rows):
-    encode, expected = library_encoder(recipe.vocabulary()), []
+    encode, expected = plain.library_encoder(recipe.vocabulary()), []
     for doc_id, text in rows:
         ids = np.array(encode(text or ""), "<u4")
         expected.append((doc_id, len(ids), plain.sha256(ids.tobytes()), plain.sha256(text or "")))
@@ -129,7 +128,7 @@ def test_judge_quality(spark, folder, rows):
 def test_the_pipeline_yields_clean_distinct_tokenized_documents(spark, leaky):
     result = corpus_pipeline.run(spark, str(leaky)).collect()
     texts = {row.doc_id: row.text for row in result}
-    encode = library_encoder(recipe.vocabulary())
+    encode = plain.library_encoder(recipe.vocabulary())
     assert len(texts) > 100 and max(Counter(row.doc_id for row in result).values()) == 2
     assert sorted(row.step for row in result) == list(range(len(result)))
     assert not any(plain.components(list(texts.values()), 5, 80)[2])
