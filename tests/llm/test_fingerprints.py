@@ -71,6 +71,6 @@ def test_null_fingerprints_and_other_widths_do_not_compare(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a\nb", "b"), (1, "a\nb", "b"), (None, None, "a")]])
 def test_tables_are_compared_row_by_row(spark, rows):
-    compared = compare_versions(documents(spark, rows, ", own string"), ["own"])
+    compared = fingerprints.compare_versions(documents(spark, rows, ", own string"), ["own"])
     found = compared.selectExpr("doc_id", "text", "own", "row", "versions[0].difference.likeness")
     assert bag(found) == bag((*row, "mine", plain.likeness(*row[1:])) for row in rows)
