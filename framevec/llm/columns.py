@@ -43,5 +43,6 @@ def unpack_row(rows: DataFrame, **added: Column) -> DataFrame:
     Operators carry their input in such a struct, so that its names cannot clash with their own.
     """
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    kept = (F.col("row")[name].alias(name) for name in names)
-    return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
+    # In one step, a name inside a lambda of ``added`` could resolve to an unpacked field.
+    extended = rows.select("row", *(column.alias(name) for name, column in added.items()))
+    return extended.select(*(F.col("row")[name].alias(name) for name in names), *added)
