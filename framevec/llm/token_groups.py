@@ -85,8 +85,7 @@ def form_groups(threshold: Fraction, max_sets: int, batches: Batches) -> Batches
     for batch in batches:
         for run in bounded_runs(batch["size"].to_numpy(), MAX_GROUP_TOKENS, max_sets):
             sets = batch[run].to_struct_array()
-            in_order = pc.array_sort_indices(sets.field("first").field("doc_id"))
-            yield _form_group(sets.take(in_order), threshold)
+            yield _form_group(sets.take(pc.sort_indices(sets.field("first"))), threshold)
 
 
 def _form_group(sets: pa.StructArray, threshold: Fraction) -> pa.RecordBatch:
