@@ -85,7 +85,8 @@ def form_groups(threshold: Fraction, max_sets: int, batches: Batches) -> Batches
     for batch in batches:
         for run in bounded_runs(batch["size"].to_numpy(), MAX_GROUP_TOKENS, max_sets):
             sets = batch[run].to_struct_array()
-            yield _form_group(sets.take(pc.sort_indices(sets.field("first"))), threshold)
+            by_key = pc.sort_indices(sets.field("first"), [(it, "ascending") for it in KEY.names])
+            yield _form_group(sets.take(by_key), threshold)
 
 
 def _form_group(sets: pa.StructArray, threshold: Fraction) -> pa.RecordBatch:
