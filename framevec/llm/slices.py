@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ Arrays = Iterator[pa.Array]
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounded_runs(sizes: np.ndarray, limit: int, max_items: int | None = None) -> Iterator[slice]:
     """Cut items into runs whose sizes add up to ``limit`` at most. A larger item stands alone."""
@@ -41,21 +44,32 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@lru_cache(maxsize=1)
+def _kept_by_worker(annotate: Callable) -> Callable:
+    return annotate
+
+
 def annotate_texts(
     docs: DataFrame, annotate: Callable[[Arrays], Arrays], fields: pa.StructType
 ) -> DataFrame:
     """Add the ``fields`` that ``annotate`` finds for each text, without a shuffle.
 
     ``annotate`` runs once per task. It gets the task's texts in bounded slices and yields one
-    struct array per slice. All other columns stay in the JVM.
+    struct array per slice. All other columns stay in the JVM. A worker keeps the last one that it
+    ran, and uses it again in place of an equal one, so what it has built up can outlast a task.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    # A batch is buffered several times on its way, and the default size gains nothing for texts.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
 
     def run(batches: Arrays) -> Arrays:
-        yield from annotate(texts[it] for texts in batches for it in text_runs(texts, SLICE_BYTES))
+        slices = (texts[it] for texts in batches for it in text_runs(texts, SLICE_BYTES))
+        yield from _kept_by_worker(annotate)(slices)
         release_memory()
 
-    run.__name__ = getattr(annotate, "func", annotate).__name__
+    run.__name__ = getattr(annotate, "__name__", type(annotate).__name__)
     function = F.arrow_udf(run, from_arrow_type(fields))
     # Spark would evaluate a deterministic function once more for every filter on its result.
     return with_fields(docs, function.asNondeterministic()(whole_text()))
