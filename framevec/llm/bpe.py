@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framevec.batches import to_binary
 from framevec.errors import ConfigError
 from framevec.llm.slices import Arrays, annotate_texts
 from framevec.llm.transducer import ID_BYTES, MergeTransducer, Utf8Stream
@@ -22,9 +24,8 @@ from framevec.session import ship_package
 
 # Contractions, words, numbers, punctuation and white space: the pieces that merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A worker remembers the ids of this many pieces, if they are no longer than this.
-REMEMBERED_PIECES = 690_000
-REMEMBERED_CHARS = 32
+# How much a worker remembers of the pieces that it has encoded, and of their ids.
+REMEMBERED_BYTES = 32 << 20
 DECODE_CHUNK_TOKENS = 4096
 
 
@@ -58,23 +59,8 @@ def encode(
     A null or empty text has no tokens. Texts of any length are encoded whole, in linear time. Every
     row is encoded by itself, and keeps all its columns but those that the new ones replace.
     """
-    fields = {"token_ids": pa.binary() if packed else pa.list_(pa.int32()), "n_tokens": pa.int64()}
-    if round_trip:
-        fields["decoded_text"] = pa.string()
-
-    def encode_texts(slices: Arrays) -> Arrays:
-        encoder, decoder = _shared_encoder(vocabulary), TokenDecoder(vocabulary)
-        for texts in slices:
-            encoded = [encoder.encode(text) for text in texts.to_pylist()]
-            n_tokens = np.array([len(it) // ID_BYTES for it in encoded], np.int64)
-            flat = np.frombuffer(b"".join(encoded), "<i4")
-            ids = pa.ListArray.from_arrays(offsets_of(n_tokens), flat)
-            columns = [pa.array(encoded, pa.binary()) if packed else ids, n_tokens]
-            if round_trip:
-                columns.append(decoder.decode_column(ids))
-            yield pa.StructArray.from_arrays(columns, list(fields))
-
-    return annotate_texts(docs, encode_texts, pa.struct(fields))
+    encoding = _Encoding(vocabulary, packed, round_trip)
+    return annotate_texts(docs, encoding, encoding.fields)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,29 +77,66 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded_text", function("token_ids"))
 
 
-class TextEncoder(dict):
-    """Splits texts and runs the transducer on the pieces, remembering the ids of recent ones."""
+@dataclass(frozen=True)
+class _Encoding:
+    """The work of :func:`encode`. A worker's tasks share one, and so build on the same states."""
+
+    vocabulary: Vocabulary
+    packed: bool
+    round_trip: bool
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._pattern = regex.compile(vocabulary.pattern)
+    @property
+    def fields(self) -> pa.StructType:
+        ids = pa.binary() if self.packed else pa.list_(pa.int32())
+        decoded = {"decoded_text": pa.string()} if self.round_trip else {}
+        return pa.struct({"token_ids": ids, "n_tokens": pa.int64(), **decoded})
+
+    @cached_property
+    def _coders(self) -> tuple[TextEncoder, TokenDecoder]:
+        return TextEncoder(self.vocabulary), TokenDecoder(self.vocabulary)
+
+    def __call__(self, slices: Arrays) -> Arrays:
+        encoder, decoder = self._coders
+        for texts in slices:
+            flat, n_tokens = encoder.encode(texts.to_pylist())
+            ids = pa.ListArray.from_arrays(offsets_of(n_tokens), flat)
+            columns = [to_binary(flat, n_tokens * ID_BYTES) if self.packed else ids, n_tokens]
+            if self.round_trip:
+                columns.append(decoder.decode_column(ids))
+            yield pa.StructArray.from_arrays(columns, self.fields.names)
+
+
+class TextEncoder:
+    """Splits texts and runs the transducer once on each piece that it does not remember."""
+
+    def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = REMEMBERED_BYTES):
+        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self._transducer = MergeTransducer(vocabulary.ranks)
+        self._remembered_bytes = remembered_bytes
+        self._remembered = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one or more texts in a row, and how many each text has."""
+        split = [pa.array(self._split(text), pa.binary()) for text in texts]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        ends = offsets_of(pc.binary_length(ids).to_numpy())[offsets_of(list(map(len, split)))]
+        return np.frombuffer(_joined(ids), "<i4"), np.diff(ends) // ID_BYTES
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= REMEMBERED_CHARS:
-            self[piece] = ids
-        return ids
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["piece"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"])))
+        ids = pa.array(map(self._transducer.encode, new.to_pylist()), pa.binary())
+        found = pa.table({"piece": new, "ids": ids})
+        is_full = self._remembered.nbytes > self._remembered_bytes
+        self._remembered = pa.concat_tables([known if is_full else self._remembered, found])
+        both = pa.concat_tables([known, found])
+        return both["ids"].take(pc.index_in(distinct, both["piece"])).combine_chunks()
 
 
-@lru_cache(maxsize=1)
-def _shared_encoder(vocabulary: Vocabulary) -> TextEncoder:
-    """One encoder per worker, so that its tasks build on the states that earlier ones found."""
-    return TextEncoder(vocabulary)
+def _joined(values: pa.BinaryArray) -> pa.Buffer:
+    """The bytes of all values of an array that is not a slice of another."""
+    return values.buffers()[2][: values.total_values_length]
 
 
 class TokenDecoder:
@@ -130,7 +153,7 @@ class TokenDecoder:
         characters = Utf8Stream()
         for ids in chunks:
             tokens = self._tokens.take(np.minimum(ids.astype(np.uint32), self._unknown))
-            yield characters.feed(tokens.buffers()[2][: tokens.total_values_length].to_pybytes())
+            yield characters.feed(_joined(tokens).to_pybytes())
         yield characters.close()
 
     def decode_column(self, column: pa.Array) -> pa.Array:
