@@ -100,13 +100,19 @@ class CountMin:
 
     def _merge(self, sketches: pa.Table) -> pa.Table:
         addresses = read_letters(sketches, "addresses", np.uint32)
-        counts = read_letters(sketches, "counts", np.uint8)
-        estimates = np.full(len(counts), np.inf)
+        counts = read_letters(sketches, "counts", np.uint8).astype(np.float32)
+        # Up to here these counters are exact in any order of adding, and they never wrap around.
+        estimates = np.full(len(counts), 1 << 24, np.float32)
         for row in range(self.depth):
             cells = _scaled(rehash(addresses, row), self.width)
-            np.minimum(estimates, np.bincount(cells, counts, self.width)[cells], out=estimates)
+            np.minimum(estimates, self._add_up(cells, counts)[cells], out=estimates)
         return reply(sketches, np.ceil(np.log2(estimates)), like="counts")
 
+    def _add_up(self, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        counters = np.zeros(self.width, counts.dtype)
+        np.add.at(counters, cells, counts)
+        return counters
+
 
 def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
     """Map 64-bit hashes evenly and in order to ``range(size)``."""
