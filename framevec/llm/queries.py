@@ -18,10 +18,10 @@ from framevec.llm.licenses import scan_licenses
 from framevec.llm.quality import QualityModel
 from framevec.llm.secret_scan import scan_secrets
 from framevec.llm.sharding import write_shards
+from framevec.llm.steps import join_facts
 from framevec.llm.substrings import remove_repeated_passages
 from framevec.llm.tables import read_documents, read_labels, read_pages, read_texts
 from framevec.llm.urls import filter_urls, url_path
-from framevec.operators.skew import Lookup
 from framevec.session import scratch_folder
 
 # The phrases whose exact places the licence report counts.
@@ -117,12 +117,12 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_pages(spark, data_dir).select("page_id", "url")
     is_bad = F.expr("any(quality = 0 OR toxic = 1) AS is_bad")
-    labels = Lookup(read_labels(spark, data_dir).groupBy("doc_id").agg(is_bad), ["doc_id"])
+    labels = read_labels(spark, data_dir).groupBy("doc_id").agg(is_bad)
     last_number = F.try_element_at(
         F.regexp_extract_all(url_path("url"), F.lit("[0-9]+"), 0), F.lit(-1)
     )
-    labelled = labels.join(pages.select("url", last_number.try_cast("bigint").alias("doc_id")))
-    judged = filter_urls(pages, labelled, recipe.URL_RULES)
+    numbered = pages.select("url", last_number.try_cast("bigint").alias("doc_id"))
+    judged = filter_urls(pages, join_facts(numbered, labels, "doc_id"), recipe.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
