@@ -22,9 +22,9 @@ from framevec.sources.decoders import Decoder, RawDecoder, Video
 
 FRAMES_PER_PART = 64
 MAX_REPEATS = 1024
-# An excerpt of a table's file is closed once it holds this many frames, or serves this many parts.
+# An excerpt of a table's file is closed once it holds this many frames, or gives this many.
 FRAMES_PER_EXCERPT = 256
-PARTS_PER_EXCERPT = 256
+PICKS_PER_EXCERPT = 1024
 _PARTS_PER_BATCH = 2048
 
 # ``start`` and ``stop`` bound the frame times, and may be null. ``origin`` and ``span`` place the
@@ -227,7 +227,7 @@ def decode_parts(decoder: Decoder, planar: bool, parts: Batches) -> Batches:
 
 
 def cut_excerpts(
-    most_frames: int, most_parts: int, frame_limit: int | None, videos: Batches
+    most_frames: int, most_picks: int, frame_limit: int | None, videos: Batches
 ) -> Batches:
     """The first step for content: from videos to :data:`EXCERPTS`. Bytes are only copied."""
     for batch in videos:
@@ -235,7 +235,7 @@ def cut_excerpts(
             rows, n_bytes = [{"parts": [part for part in parts if part.get("note")]}], 0
             wanted = (part for part in parts if not part.get("note"))
             for _, of_video in groupby(wanted, key=lambda it: id(it["video"]["source"])):
-                for neighbours in _neighbouring_parts(of_video, most_frames, most_parts):
+                for neighbours in _neighbouring_parts(of_video, most_frames, most_picks):
                     rows.append(_excerpt(neighbours))
                     n_bytes += len(rows[-1]["content"])
                     if n_bytes >= BATCH_BYTES:
@@ -245,18 +245,19 @@ def cut_excerpts(
 
 
 def _neighbouring_parts(
-    parts: Iterator[dict], most_frames: int, most_parts: int
+    parts: Iterator[dict], most_frames: int, most_picks: int
 ) -> Iterator[list[dict]]:
     """Group one video's parts by the frames they need, so that overlapping cuts share them."""
-    group, held = [], set()
+    group, held, n_picks = [], set(), 0
     for part in sorted(parts, key=lambda it: it["frame_no"][0]):
         needed, video = set(part["frame_no"].tolist()), part["video"]
         room = min(most_frames, BATCH_BYTES / (video["height"] * video["width"] * 3))
-        if len(group) >= most_parts or (len(held) >= room and not needed <= held):
+        if n_picks >= most_picks or (len(held) >= room and not needed <= held):
             yield group
-            group, held = [], set()
+            group, held, n_picks = [], set(), 0
         group.append(part)
         held |= needed
+        n_picks += len(part["frame_no"])
     yield group
 
 

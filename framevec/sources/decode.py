@@ -28,7 +28,7 @@ from framevec.sources.cuts import (
     FRAMES_PER_EXCERPT,
     FRAMES_PER_PART,
     PARTS,
-    PARTS_PER_EXCERPT,
+    PICKS_PER_EXCERPT,
     cut_excerpts,
     decode_content,
     decode_excerpts,
@@ -77,7 +77,7 @@ def decode_cuts(
     if holds_content(probed):
         if in_place:
             return map_batches(videos, partial(decode_content, frame_limit, planar), FRAMES)
-        cut = partial(cut_excerpts, FRAMES_PER_EXCERPT, PARTS_PER_EXCERPT, frame_limit)
+        cut = partial(cut_excerpts, FRAMES_PER_EXCERPT, PICKS_PER_EXCERPT, frame_limit)
         excerpts = map_batches(videos, cut, EXCERPTS).repartition(tasks)
         return map_batches(excerpts, partial(decode_excerpts, planar), FRAMES)
     decoder = decoder or AutoDecoder()

@@ -24,7 +24,7 @@ def small_limits(spark, monkeypatch):
         (timeline, "POSITIONS_PER_BLOCK", 3),
         (timeline, "SLOTS_PER_BLOCK", 2),
         (clips, "REQUESTS_PER_BUNDLE", 5),
-        (decode, "PARTS_PER_EXCERPT", 2),
+        (decode, "PICKS_PER_EXCERPT", 5),
         (decode, "FRAMES_PER_EXCERPT", 3),
         (clips, "FRAMES_PER_BLOCK", 50),
         (pooling, "SLICE_WIDTH", 12),
