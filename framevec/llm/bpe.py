@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_BYTES = 32 << 20
 DECODE_CHUNK_TOKENS = 4096
 
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
+_NEVER_ASSIGNED = "\uffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -57,7 +60,8 @@ def encode(
     again into ``decoded_text``, so that a job can prove that nothing was lost.
 
     A null or empty text has no tokens. Texts of any length are encoded whole, in linear time. Every
-    row is encoded by itself, and keeps all its columns but those that the new ones replace.
+    row is encoded by itself, and keeps all its columns but those that the new ones replace. A code
+    point that Arrow's Unicode tables leave unassigned is split like punctuation.
     """
     encoding = _Encoding(vocabulary, packed, round_trip)
     return annotate_texts(docs, encoding, encoding.fields)
@@ -110,19 +114,23 @@ class TextEncoder:
     """Splits texts and runs the transducer once on each piece that it does not remember."""
 
     def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = REMEMBERED_BYTES):
-        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+        self._pattern = regex.compile(vocabulary.pattern)
         self._transducer = MergeTransducer(vocabulary.ranks)
         self._remembered_bytes = remembered_bytes
         self._remembered = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts in a row, and how many each text has."""
-        split = [pa.array(self._split(text), pa.binary()) for text in texts]
-        pieces = pa.concat_arrays(split).dictionary_encode()
+        pieces, counts = _gather(self._pattern.findall(text, concurrent=False) for text in texts)
+        if masks := _masks_for_new_letters(pieces.dictionary):
+            pieces, counts = _gather(self._split_masked(text, masks) for text in texts)
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        ends = offsets_of(pc.binary_length(ids).to_numpy())[offsets_of(list(map(len, split)))]
+        ends = offsets_of(pc.binary_length(ids).to_numpy())[offsets_of(counts)]
         return np.frombuffer(_joined(ids), "<i4"), np.diff(ends) // ID_BYTES
 
+    def _split_masked(self, text: str, masks: Mapping[int, str]) -> list[str]:
+        return [text[it.start() : it.end()] for it in self._pattern.finditer(text.translate(masks))]
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         known = self._remembered.filter(pc.is_in(self._remembered["piece"], distinct))
         new = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"])))
@@ -134,6 +142,26 @@ class TextEncoder:
         return both["ids"].take(pc.index_in(distinct, both["piece"])).combine_chunks()
 
 
+def _gather(split_texts: Iterable[list[str]]) -> tuple[pa.DictionaryArray, list[int]]:
+    """The pieces of all texts in a row, and how many each text has."""
+    arrays = [pa.array(pieces, pa.binary()) for pieces in split_texts]
+    return pa.concat_arrays(arrays).dictionary_encode(), list(map(len, arrays))
+
+
+def _masks_for_new_letters(pieces: pa.Array) -> dict[int, str]:
+    """A translation that hides the letters and digits which only ``regex`` knows as such.
+
+    That library takes up new versions of Unicode well before Arrow and tiktoken do. Without the
+    masks, a text with such a character would get other ids here than where the model is served.
+    """
+
+    def unprintable(strings: pa.Array) -> list[str]:
+        return strings.filter(pc.invert(pc.utf8_is_printable(strings))).to_pylist()
+
+    suspects = set(_LETTER_OR_DIGIT.findall("".join(unprintable(pieces.view(pa.string())))))
+    return {ord(it): _NEVER_ASSIGNED for it in unprintable(pa.array(suspects, pa.string()))}
+
+
 def _joined(values: pa.BinaryArray) -> pa.Buffer:
     """The bytes of all values of an array that is not a slice of another."""
     return values.buffers()[2][: values.total_values_length]
