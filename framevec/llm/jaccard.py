@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -21,23 +22,19 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from framevec.batches import map_batches
 from framevec.errors import ConfigError
 from framevec.llm import token_groups
 from framevec.llm.blocks import BLOCK_BYTES, Blocks
+from framevec.llm.bridges import all_bridges, anchor_roots, connecting_bridges
 from framevec.llm.columns import document_key
-from framevec.llm.components import connected_components
 from framevec.llm.count_min import CountMin
 from framevec.llm.steps import finish_step, join_facts
 from framevec.llm.words import Words, offsets_of, rehash, run_heads, window_hashes
-from framevec.operators.skew import Lookup
 from framevec.session import task_slots
 
 SIGNATURE_LENGTH = 3
-# A group that more groups than this send queries to is opened by several tasks.
-VISITS_PER_TASK = 32
 
 _PROFILES = pa.schema(
     {
@@ -70,26 +67,35 @@ def jaccard_join(
     a component only if all its ids are null. Texts of any length are read whole. ``group_sets``
     and ``block_bytes`` change the cost but never the result.
     """
-    linked = _link(docs, shingle_words, similarity, group_sets, block_bytes)
+    linked = _link(docs, shingle_words, similarity, all_bridges, group_sets, block_bytes)
     return linked.selectExpr("key.doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    group_sets: int = token_groups.MAX_GROUP_SETS,
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of :func:`jaccard_join`.
 
     It is the one with the smallest ``doc_id``, nulls last, and then the smallest text hash. Rows
-    that agree in both id and text count as one row.
+    that agree in both id and text count as one row. Links are not counted, so the near copies in a
+    crowd need not all be compared with each other.
     """
-    linked = _link(docs, shingle_words, similarity, token_groups.MAX_GROUP_SETS, BLOCK_BYTES)
+    linked = _link(docs, shingle_words, similarity, connecting_bridges, group_sets, BLOCK_BYTES)
     roots = finish_step(linked.where("key = root").select("key").distinct())
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(roots.hint("merge"), "key").select("row.*")
 
 
 def _link(
-    docs: DataFrame, shingle_words: int, similarity: float, group_sets: int, block_bytes: int
+    docs: DataFrame,
+    shingle_words: int,
+    similarity: float,
+    find_bridges: Callable[[DataFrame, Fraction], DataFrame],
+    group_sets: int,
+    block_bytes: int,
 ) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``n_links`` and ``root``, the first key it reaches."""
     if shingle_words < 1 or not 0 < similarity <= 1:
@@ -103,7 +109,7 @@ def _link(
 
     candidates = profiles.where("set_id IS NOT NULL")
     groups = finish_step(_group(candidates, threshold, group_sets))
-    bridges = finish_step(_open_groups(groups, finish_step(_probe_matrix(groups)), threshold))
+    bridges = find_bridges(groups, threshold)
     linked = join_facts(candidates, _resolve_sets(groups, bridges), "set_id").selectExpr(
         "key",
         "n_shingles",
@@ -182,44 +188,13 @@ def _group(candidates: DataFrame, threshold: Fraction, group_sets: int) -> DataF
     return groups.withColumn("group", F.monotonically_increasing_id())
 
 
-def _probe_matrix(groups: DataFrame) -> DataFrame:
-    """The ``slots`` of each ``origin`` group that share a rare token with a later ``group``."""
-    matrix = groups.select("group", F.inline("entries"))
-    probes = matrix.withColumnRenamed("group", "origin")
-    met = probes.join(matrix.drop("slots").hint("merge"), "token").where("origin < `group`")
-    slots = F.array_distinct(F.flatten(F.collect_set("slots")))
-    return met.groupBy("origin", "group").agg(slots.alias("slots"))
-
-
-def _open_groups(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Send each set to the groups that it may reach, in one row per pair of groups."""
-    senders = groups.select(F.col("group").alias("origin"), "members")
-    queries = F.transform("slots", lambda slot: F.col("members")[slot]).alias("queries")
-    visits = probes.join(senders.hint("merge"), "origin").select("origin", "group", queries)
-
-    demand = probes.groupBy("group").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("n_salts"))
-    crowded = Lookup(demand.where("n_salts > 1"), ["group"])
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    dealt = crowded.join(visits, "left").withColumn("salt", F.pmod(F.xxhash64("origin"), n_salts))
-    copied = crowded.join(groups.drop("entries"), "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-
-    def open_group(stored: pa.Table, visiting: pa.Table) -> pa.Table:
-        return token_groups.open_group(threshold, stored, visiting)
-
-    paired = copied.groupBy("group", "salt").cogroup(dealt.groupBy("group", "salt"))
-    return paired.applyInArrow(open_group, from_arrow_schema(token_groups.BRIDGES))
-
-
 def _resolve_sets(groups: DataFrame, bridges: DataFrame) -> DataFrame:
     """Each set's ``copies``, its ``root``, and its links to the documents of other sets."""
-    roots = connected_components(bridges.where("set_id IS NULL").select("anchor", "reached"))
     counted = bridges.where("set_id IS NOT NULL")
     outside = counted.groupBy("set_id").agg(F.sum("n_links").alias("n_outside"))
     return (
         groups.select(F.inline("members"))
-        .join(roots.withColumnRenamed("node", "anchor").hint("merge"), "anchor", "left")
+        .join(anchor_roots(bridges).hint("merge"), "anchor", "left")
         .join(outside.hint("merge"), "set_id", "left")
         .selectExpr(
             "set_id",

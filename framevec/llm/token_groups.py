@@ -26,7 +26,8 @@ KEY = pa.struct({"unnamed": pa.bool_(), "doc_id": pa.int64(), "text_hash": pa.in
 # the documents of other sets.
 LINKS = pa.schema({"set_id": pa.binary(), "anchor": KEY, "n_links": pa.int64()})
 _MEMBER = pa.struct([*LINKS, ("size", pa.int64()), ("copies", pa.int64()), ("tokens", pa.binary())])
-_ENTRY = pa.struct({"token": pa.int64(), "slots": pa.list_(pa.int32())})
+# ``shared`` is the largest part of any of the slots' sets that also occurs in other documents.
+_ENTRY = pa.struct({"token": pa.int64(), "slots": pa.list_(pa.int32()), "shared": pa.float32()})
 GROUPS = pa.schema(
     {"members": pa.list_(_MEMBER), "union": pa.binary(), "entries": pa.list_(_ENTRY)}
 )
@@ -111,14 +112,17 @@ def _matrix_entries(sets: pa.StructArray, threshold: Fraction) -> pa.StructArray
     The rarest token that two linked sets share is followed by the rest of their overlap. So it lies
     before the last ``least_overlap - 1`` tokens of either set.
     """
-    needed = least_overlap(sets.field("size").to_numpy(), threshold)
-    rarest = [tokens[: len(tokens) - n + 1] for tokens, n in zip(_tokens(sets), needed)]
+    sizes, token_lists = sets.field("size").to_numpy(), _tokens(sets)
+    shared = ([len(it) for it in token_lists] / sizes).astype(np.float32)
+    rarest = [it[: len(it) - n + 1] for it, n in zip(token_lists, least_overlap(sizes, threshold))]
     tokens = np.concatenate(rarest)
     slots = np.repeat(np.arange(len(sets), dtype=np.int32), [len(it) for it in rarest])
     order = np.argsort(tokens, kind="stable")
     distinct, counts = np.unique(tokens, return_counts=True)
-    listed = pa.ListArray.from_arrays(offsets_of(counts), slots[order])
-    return pa.StructArray.from_arrays([distinct, listed], _ENTRY.names)
+    offsets, slots = offsets_of(counts), slots[order]
+    listed = pa.ListArray.from_arrays(offsets, slots)
+    most_shared = np.maximum.reduceat(shared[slots], offsets[:-1])
+    return pa.StructArray.from_arrays([distinct, listed, most_shared], _ENTRY.names)
 
 
 def _one_list(values: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from framevec.errors import ConfigError
-from framevec.llm import jaccard
+from framevec.llm import bridges
 from framevec.llm.components import connected_components
 from framevec.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm import plain
@@ -30,7 +30,7 @@ def test_a_tie_with_the_threshold_links(spark):
 
 
 def test_a_crowd_of_near_copies_and_a_long_chain_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "VISITS_PER_TASK", 2)
+    monkeypatch.setattr(bridges, "VISITS_PER_TASK", 2)
     draw = random.Random(3)
     popular, chain = prose(draw, 120), [prose(draw, 80)]
     for _ in range(50):
@@ -52,6 +52,8 @@ def test_filled_in_forms_link_as_far_as_their_own_words_allow(spark, with_blank_
     joined = jaccard_join(documents(spark, rows)).collect()
     assert bag(joined) == bag(plain.jaccard_join(rows, 5, 80))
     assert len({row.component_id for row in joined}) == (2 if with_blank_form else 41)
+    kept = drop_near_duplicates(documents(spark, rows), group_sets=1)
+    assert bag(kept.select("doc_id")) == bag({(row.component_id,) for row in joined})
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
@@ -66,8 +68,41 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     assert all(row[0] == smallest[row] for row in survivors)
 
 
+@pytest.mark.parametrize("length, percent, group_sets", [(5, 80, 4), (1, 60, 1), (1, 70, 3)])
+def test_skipping_links_within_components_parts_none(spark, length, percent, group_sets):
+    draw = random.Random(percent)
+    popular, chain = prose(draw, 120), [prose(draw, 80)]
+    for _ in range(40):
+        chain.append(edit(draw, chain[-1], 1))
+    crowd = [edit(draw, popular, draw.randrange(1, 4)) for _ in range(100)]
+    # Few words in all, so that many small components hold the same tokens.
+    tangle = [" ".join(draw.sample("abcdefghijklmnopqr", draw.randint(5, 7))) for _ in range(120)]
+    texts = chain + crowd + tangle
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    kept = drop_near_duplicates(documents(spark, rows), length, percent / 100, group_sets)
+    roots = {(row[2],) for row in plain.jaccard_join(rows, length, percent)}
+    assert bag(kept.select("doc_id")) == bag(roots)
+
+
+def test_visits_grow_linearly_with_a_crowd_that_only_its_original_connects(spark, monkeypatch):
+    open_groups, n_visits = bridges._open_groups, []
+
+    def count_visits(groups, met, threshold):
+        n_visits.append(met.select("origin", "group").distinct().count())
+        return open_groups(groups, met, threshold)
+
+    monkeypatch.setattr(bridges, "_open_groups", count_visits)
+    draw, n_copies, group_sets = random.Random(5), 600, 4
+    original = prose(draw, 110)
+    rows = list(enumerate([*(edit(draw, original, 2) for _ in range(n_copies)), original]))
+    kept = drop_near_duplicates(documents(spark, rows), group_sets=group_sets)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(n_visits) < 2 * n_copies / group_sets
+
+
 def test_an_empty_table_has_no_links(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_a_similarity_of_zero_is_refused(spark):
