@@ -36,6 +36,12 @@ def has_direction(vector: Column | str) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
+def dot_product(left: Column, right: Column) -> Column:
+    """The dot product in double precision; null if either vector is."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, it: total + it)
+
+
 class FloatFormat(NamedTuple):
     """A binary floating-point format: significant bits, and the exponents of normal numbers."""
 

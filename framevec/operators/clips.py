@@ -1,8 +1,9 @@
 """Serve requests for a time window of a video, from its file or from its stored vectors.
 
 A request has ``request_id``, ``video_path``, ``start_time``, ``end_time``, ``fps``, ``short_side``,
-``size_divisible`` and ``precise_time``. A null setting asks for no change. Frames are always picked
-by their exact times, so every request is served precisely. One video may draw most of the requests.
+``size_divisible`` and ``precise_time``, and for clips of a fitted length also ``max_frames`` and
+``temporal_factor``. A null setting asks for no change. Frames are always picked by their exact
+times, so every request is served precisely. One video may draw most of the requests.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
+from framevec.features import PATCHES
 from framevec.functions.geometry import size_fault, target_size
-from framevec.functions.timing import trim_window
-from framevec.operators.encode import pooled_vectors
+from framevec.functions.timing import DEFAULT_MAX_FRAMES, trim_window
+from framevec.operators.encode import NO_CELLS, encode_frames, pooled_vectors
 from framevec.operators.pooling import mean_vectors
 from framevec.operators.skew import Lookup, salted_join, spread
 from framevec.sources.decode import decode_cuts, new_cut, time_label, unroll
@@ -23,7 +25,10 @@ from framevec.sources.probe import probe
 REQUESTS_PER_BUNDLE = 4096
 FRAMES_PER_BLOCK = 64
 
-_SETTINGS = ("start_time", "end_time", "fps", "short_side", "size_divisible")
+_LENGTH_SETTINGS = ("max_frames", "temporal_factor")
+_POSITIVE_SETTINGS = ("fps", "short_side", "size_divisible", *_LENGTH_SETTINGS)
+_SETTINGS = ("start_time", "end_time", *_POSITIVE_SETTINGS)
+_NOT_POSITIVE = "a setting is not positive"
 
 
 def _with_headers(requests: DataFrame, probed: DataFrame, *columns: Column | str) -> DataFrame:
@@ -72,7 +77,7 @@ def _cut_for(request: Column) -> Column:
     height, width = target_size(F.col("height"), F.col("width"), short_side, multiple)
     span = window.stop - window.start
     refusal = (
-        F.when(F.least(fps, short_side, multiple) <= 0, "a setting is not positive")
+        F.when(F.least(*(request[it] for it in _POSITIVE_SETTINGS)) <= 0, _NOT_POSITIVE)
         .when(span <= 0, "the window is empty")
         .otherwise(size_fault(height, width))
     )
@@ -85,18 +90,30 @@ def _cut_for(request: Column) -> Column:
         fps=fps,
         height=height,
         width=width,
+        max_frames=request["max_frames"],
+        temporal_factor=request["temporal_factor"],
         refusal=refusal,
     )
 
 
 def _decode_requests(
-    requests: DataFrame, files: DataFrame, decoder: Decoder | None, planar: bool
+    requests: DataFrame,
+    files: DataFrame,
+    decoder: Decoder | None,
+    *,
+    planar: bool = False,
+    fit_length: bool = False,
 ) -> DataFrame:
     """Decode requests in bundles, so that a file is opened once per bundle and not per request.
 
     A file gets as many bundles as it needs to keep them bounded. A bundle's task only sorts out
     which frames are needed; the decoding of a file that is in demand is shared among many tasks.
+    The only notes in the result are those that say why a request is refused.
     """
+    if fit_length:
+        requests = requests.fillna({"max_frames": DEFAULT_MAX_FRAMES})
+    else:
+        requests = requests.withColumns(dict.fromkeys(_LENGTH_SETTINGS, F.lit(None).cast("int")))
     requests = requests.fillna({"video_path": ""})
     demand = Lookup(requests.groupBy("video_path").count(), ["video_path"], highest=F.max("count"))
     key, n_bundles = ["video_path", "bundle"], f"ceil(count / {REQUESTS_PER_BUNDLE})"
@@ -119,23 +136,62 @@ def _decode_requests(
         }
     )
     frames = decode_cuts(opened, F.transform("requests", _cut_for), decoder, planar=planar)
-    return frames.withColumn("request_id", F.col("cut.request_id"))
+    is_empty = F.col("note.n_frames") == 0
+    reason = F.coalesce("note.reason", F.when(is_empty, "the window gives no frame"))
+    described = {
+        "request_id": F.col("cut.request_id"),
+        "n_unpadded": F.least("n_frames", "cut.max_frames"),
+        "note": F.col("note").withField("reason", reason),
+    }
+    return frames.withColumns(described).where("note IS NULL OR note.reason IS NOT NULL")
 
 
-def load_clips(requests: DataFrame, files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+def _share_frames(frames: DataFrame, *carried: str) -> DataFrame:
+    """One row per picture and bounded group of requests, with a list of its ``uses``."""
+    use = F.struct("request_id", "n_repeats", *carried)
+    return frames.groupBy("group_id", "source_ts", "video_path", "height", "width", "note").agg(
+        F.any_value("pixels").alias("pixels"), F.collect_list(use).alias("uses")
+    )
+
+
+def _entry_columns() -> list[Column]:
+    """What places an unrolled frame in its clip."""
+    is_padding = F.col("frame_id") >= F.col("n_unpadded")
+    frame_id = F.col("frame_id").cast("int")
+    return [F.col("request_id"), frame_id, F.col("source_ts"), is_padding.alias("is_padding")]
+
+
+def load_clips(
+    requests: DataFrame, files: DataFrame, decoder: Decoder | None = None, fit_length: bool = False
+) -> DataFrame:
     """Trim, resample, rescale and label the frames of each request, with channels-first pixels.
 
-    A request that cannot be served has a row with a ``reason`` and no frame.
+    With ``fit_length``, a clip is also thinned evenly to ``max_frames``, by default 768, and its
+    last frame is repeated up to a multiple of ``temporal_factor``. ``is_padding`` marks these
+    repeats. A request that cannot be served has a row with a ``reason`` and no frame.
     """
-    frames = unroll(_decode_requests(requests, files, decoder, planar=True))
-    is_empty = F.col("note.n_frames") == 0
-    reason = F.coalesce("note.reason", F.when(is_empty, "the window gives no frame"))
-    return frames.where(F.col("note").isNull() | reason.isNotNull()).select(
-        "request_id",
-        F.col("frame_id").cast("int"),
-        time_label().alias("ts"),
-        *("height", "width", "pixels"),
-        reason.alias("reason"),
+    frames = unroll(_decode_requests(requests, files, decoder, planar=True, fit_length=fit_length))
+    picture = time_label().alias("ts"), "height", "width", "pixels"
+    return frames.select(*_entry_columns(), *picture, "note.reason")
+
+
+def build_model_inputs(
+    requests: DataFrame, files: DataFrame, encoder: Encoder, decoder: Decoder | None = None
+) -> DataFrame:
+    """The visual input of a video-language model: each frame's cell vectors as ``embeddings``.
+
+    The frames are those of :func:`load_clips` with ``fit_length``. Repeats, and requests that
+    overlap, share one encoding of a picture. A row with a ``reason`` says that its request cannot
+    be served, and any other rows of that request are then incomplete.
+    """
+    frames = _decode_requests(requests, files, decoder, fit_length=True)
+    shared = _share_frames(frames, "frame_id", "n_unpadded", "height", "width")
+    encoded = encode_frames(shared, encoder, [PATCHES.name], whole=True)
+    entries = unroll(encoded.select(F.inline("uses"), "source_ts", "vectors", "note.reason"))
+    # All frames of a clip have one size, so the first can say for all that it is too small.
+    is_repeated_reason = F.col("reason").eqNullSafe(NO_CELLS) & (F.col("frame_id") > 0)
+    return entries.where(~is_repeated_reason).select(
+        *_entry_columns(), "height", "width", F.col("vectors").alias("embeddings"), "reason"
     )
 
 
@@ -153,12 +209,8 @@ def embed_clips(
     """
     unset = F.lit(None).cast("int")
     plain = requests.withColumns({"fps": F.lit(1.0), "short_side": unset, "size_divisible": unset})
-    frames = _decode_requests(plain, files, decoder, planar=False).where("note IS NULL")
-    use = F.struct("request_id", "n_repeats", "n_frames")
-    shared = frames.groupBy("group_id", "source_ts", "video_path", "height", "width").agg(
-        F.any_value("pixels").alias("pixels"), F.collect_list(use).alias("uses")
-    )
-    vectors = pooled_vectors(shared, encoder, "vector", doubles=True)
+    frames = _decode_requests(plain, files, decoder).where("note IS NULL")
+    vectors = pooled_vectors(_share_frames(frames, "n_frames"), encoder, "vector", doubles=True)
     clips = mean_vectors(
         vectors.select("video_path", F.inline("uses"), "vector"),
         ["request_id", "video_path", "n_frames"],

@@ -102,6 +102,7 @@ def encode_frames(
     *,
     timed: bool = False,
     doubles: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Encode each frame once and return tagged rows for the requested features.
 
@@ -109,14 +110,16 @@ def encode_frames(
     along. The result adds ``feature_name``, ``grid_rows``, ``grid_cols``, and the ``vectors`` from
     cell ``first_cell`` on. A frame that cannot be encoded gives a failure ``note`` instead and
     stops nothing. With ``timed``, notes also tell when and on which device each video was encoded.
-    ``doubles`` keeps means in double precision, for averaging them further.
+    ``doubles`` keeps means in double precision, for averaging them further. With ``whole``, a frame
+    gives one row per feature however large it is, and there is no ``first_cell``.
     """
     encoder.check_features(features)
     if "note" not in frames.columns:
         frames = frames.withColumn("note", F.when(~is_intact(), failure_note("decode", NOT_INTACT)))
     carried = frames.drop(*_PICTURE, "note")
     added = _FEATURE_COLUMNS | ({"vectors": pa.list_(pa.list_(pa.float64()))} if doubles else {})
-    schema = extend_schema(carried, **added, first_cell=pa.int32(), note=NOTE)
+    added |= {} if whole else {"first_cell": pa.int32()}
+    schema = extend_schema(carried, **added, note=NOTE)
     return map_batches(frames, partial(_encode, encoder, list(features), schema, timed), schema)
 
 

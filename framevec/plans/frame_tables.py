@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
 from framevec.features import PATCHES, Feature
-from framevec.operators.clips import load_clips
+from framevec.operators.clips import build_model_inputs, load_clips
 from framevec.operators.encode import encode_frames, unnest_vectors
 from framevec.operators.pixels import FRAME_KEY, distinct_frames
 from framevec.operators.skew import spread
@@ -23,6 +23,11 @@ DECODED_FRAMES = Table(
     "decoded_frames", f"video_path STRING, frame_id INT, source_ts DOUBLE, {_PICTURE}"
 )
 CLIP_FRAMES = Table("clip_frames", f"request_id BIGINT, frame_id INT, {_PICTURE}")
+MODEL_INPUTS = Table(
+    "model_inputs",
+    """request_id BIGINT, frame_id INT, source_ts DOUBLE, is_padding BOOLEAN, height INT, width INT,
+    embeddings ARRAY<ARRAY<FLOAT>>""",
+)
 UNDECODABLE_VIDEOS = Table("undecodable_videos", "video_path STRING, stage STRING, reason STRING")
 REFUSED_REQUESTS = Table("refused_requests", "request_id BIGINT, reason STRING")
 UNENCODABLE_FRAMES = Table(
@@ -78,6 +83,18 @@ def store_clips(
     return _store_whole(database, CLIP_FRAMES, REFUSED_REQUESTS, rows, owner)
 
 
+def store_model_inputs(
+    database: Database,
+    requests: DataFrame,
+    files: DataFrame,
+    encoder: Encoder,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Encode the requested clips into a table of model inputs, each whole or not at all."""
+    rows = build_model_inputs(requests, files, encoder, decoder)
+    return _store_whole(database, MODEL_INPUTS, REFUSED_REQUESTS, rows, "request_id")
+
+
 def store_frame_features(
     database: Database, frames: DataFrame, encoder: Encoder, feature: Feature = PATCHES
 ) -> DataFrame:

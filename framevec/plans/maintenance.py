@@ -11,13 +11,15 @@ from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, Feature, feature_named
 from framevec.operators.attempts import finished_videos
 from framevec.operators.pooling import merge_blocks, pool_patches
+from framevec.operators.scenes import MIN_SIMILARITY, find_scenes
 from framevec.operators.skew import Lookup
 from framevec.operators.versions import current_rows
-from framevec.schema import Collection, Field
+from framevec.schema import INTEGER_BITS, STORED_TYPES, Collection, Field
 from framevec.sinks.database import Database
 
 PREVIEW_ROWS = 10
 FRAMES_PER_CLUSTER = 64
+SCENE_COLLECTION = "video_scene_collection"
 
 
 def preview(
@@ -100,8 +102,30 @@ def store_merged_blocks(
         f"patch_blocks_{size}x{size}_collection",
         [standard["video_path"], standard["frame_id"], *counts, standard["embeddings"]],
     )
+    merged = merge_blocks(current_rows(patches, PATCHES.place), dim, size)
+    return _store_derived(database, collection, merged)
+
+
+def store_scenes(
+    database: Database, frames: DataFrame, dim: int, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Write a new collection with one vector per scene of the pooled ``frames``, and return it."""
+    frame_type = dict(frames.dtypes)["frame_id"]
+    frame_dtype = next(it for it in INTEGER_BITS if STORED_TYPES[it] == frame_type)
+    fields = [
+        POOLED.collection(dim).fields["video_path"],
+        Field("scene_no", "INT32"),
+        Field("first_frame", frame_dtype),
+        Field("last_frame", frame_dtype),
+        Field("n_frames", "INT64"),
+        Field("scene_embeddings", "FLOAT_VECTOR", dim=dim),
+    ]
+    scenes = find_scenes(current_rows(frames, POOLED.place), dim, min_similarity)
+    return _store_derived(database, Collection(SCENE_COLLECTION, fields), scenes)
+
+
+def _store_derived(database: Database, collection: Collection, rows: DataFrame) -> DataFrame:
     with database.transaction() as transaction:
         transaction.create(collection)
-        merged = merge_blocks(current_rows(patches, PATCHES.place), dim, size)
-        transaction.overwrite(collection.name, merged)
+        transaction.overwrite(collection.name, rows)
     return database.read(collection.name)

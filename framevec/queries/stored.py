@@ -52,6 +52,13 @@ def merge_patch_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.store_merged_blocks(database, archive.stored(PATCHES), archive.dim(PATCHES))
 
 
+def segment_video_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one vector per scene, so that long recordings can be browsed and searched by scene."""
+    archive = Archive(spark, data_dir)
+    database = archive.new_database("scenes")
+    return maintenance.store_scenes(database, archive.stored(POOLED), archive.dim(POOLED))
+
+
 def fetch_clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each requested time window from the pooled collection, without decoding again."""
     archive = Archive(spark, data_dir)

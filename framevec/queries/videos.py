@@ -11,7 +11,7 @@ from framevec.features import PRODUCTION_DIM
 from framevec.operators import clips
 from framevec.operators.audit import forecast_volume
 from framevec.operators.encode import register_sql_function
-from framevec.plans.frame_tables import store_clips, store_frames
+from framevec.plans.frame_tables import store_clips, store_frames, store_model_inputs
 from framevec.queries.archive import Archive
 from framevec.session import shuffle_width
 from framevec.sources.probe import PROBED_COLUMNS, probe
@@ -64,6 +64,13 @@ def embed_requested_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clips.embed_clips(requests, files, encoder, encoder.dim)
 
 
+def build_clip_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trim, resample, cap, pad, rescale and encode each request for a video-language model."""
+    archive = Archive(spark, data_dir)
+    requests, files = archive.table("load_requests"), archive.table("video_files")
+    return store_model_inputs(archive.new_database("inputs"), requests, files, archive.encoder())
+
+
 def extract_with_user_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plug in an encoder by name and run it on each second of every video in one statement."""
     encoders = EncoderCatalog()

@@ -47,7 +47,8 @@ _PICK = {
     "n_repeats": pa.int64(),
     "n_thinned": pa.int64(),
 }
-# ``group_id`` names the cuts that share an excerpt, and ``n_frames`` counts a cut's outputs.
+# ``group_id`` names the cuts that share an opened file or an excerpt, and ``n_frames`` counts a
+# cut's outputs before they are thinned or padded.
 _SHARED = {
     "video_path": pa.string(),
     "group_id": pa.int64(),
@@ -76,8 +77,8 @@ def pick_frames(
 
     At a fixed rate, each slot ``floor(time * fps)`` up to ``stop`` shows the last frame at or
     before it. Long gaps are split into runs of bounded length. From ``frame_limit`` on, outputs
-    are only counted: they form one last run. Without a limit every output needs a 32-bit
-    ``frame_id``, and with one their count must fit 64 bits; a cut with more is refused.
+    are only counted: they form one last run. Every output needs a 32-bit ``frame_id``, unless they
+    are limited or will be thinned, when their count must fit 64 bits. A cut with more is refused.
     """
     if cut.get("refusal"):
         raise BadVideoError("decode", cut["refusal"])
@@ -89,12 +90,14 @@ def pick_frames(
     else:
         slots = np.floor(times[low:high] * cut["fps"])
         n_slots = np.floor(cut["stop"] * cut["fps"]) - slots[0]
-        if not (n_slots <= 2**31 if frame_limit is None else n_slots < 2**63):
+        is_thinned = n_slots > (cut.get("max_frames") or math.inf)
+        if not (n_slots <= 2**31 if frame_limit is None and not is_thinned else n_slots < 2**63):
             raise BadVideoError("decode", "the video is too long to number its samples")
         total = int(n_slots)
         detailed = total if frame_limit is None else min(total, frame_limit)
         slots -= slots[0]
-        breaks = (slots[slots < detailed], np.arange(0, detailed, MAX_REPEATS), [detailed])
+        run_starts = [0] if is_thinned else np.arange(0, detailed, MAX_REPEATS)
+        breaks = (slots[slots < detailed], run_starts, [detailed])
         frame_ids = np.unique(np.concatenate(breaks))
         frame_ids = frame_ids[frame_ids < total].astype(np.int64)
         frame_nos = slots.searchsorted(frame_ids, "right") + (low - 1)
@@ -161,9 +164,10 @@ def _parts(decoder: Decoder, frame_limit: int | None, videos: pa.RecordBatch) ->
     """Per cut, one note and then its parts. Frame times are read once for all cuts of a row."""
     for row, source in zip(videos.drop_columns("source").to_pylist(), videos["source"]):
         video, times, error = _open(decoder, row, source)
+        shared = {"video_path": row["video_path"], "group_id": row["cuts"][0]["request_id"]}
         for cut in sorted(row["cuts"], key=lambda it: it["start"] or 0):
             parts = [_failure(error)] if error else _parts_of_cut(video, times, cut, frame_limit)
-            yield from ({"video_path": row["video_path"], "cut": cut, **part} for part in parts)
+            yield from ({**shared, "cut": cut, **part} for part in parts)
 
 
 def _frame_batch(parts: list[dict], stacks: list[np.ndarray]) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ from types import SimpleNamespace as Record
 
 import numpy as np
 
-from tests.support.plain import PATCH_COLLECTION, POOLED_COLLECTION, default, group, mean
+from tests.support.plain import PATCH_COLLECTION, POOLED_COLLECTION, cosine, default, group, mean
 
 
 class StoredJobs:
@@ -73,6 +73,17 @@ class StoredJobs:
             (*block, len(rows), mean([it.vector for it in rows])) for block, rows in blocks.items()
         )
 
+    def segment_video_scenes(self):
+        for video, rows in self._by_prefix("stored_frames", 1).items():
+            scenes = []
+            for row in sorted((it for it in rows if any(it.vector)), key=lambda it: it.place):
+                if not scenes or cosine(scenes[-1][-1].vector, row.vector) < 0.95:
+                    scenes.append([])
+                scenes[-1].append(row)
+            for number, scene in enumerate(scenes):
+                span = scene[0].place[1], scene[-1].place[1], len(scene)
+                yield *video, number, *span, mean([it.vector for it in scene])
+
     def fetch_clip_features(self):
         videos = self._by_prefix("stored_frames", 1)
         for request in self.table("load_requests"):

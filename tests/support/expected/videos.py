@@ -24,6 +24,7 @@ from tests.support.plain import (
     read_video,
     resized,
     square,
+    thinned,
     top_folder,
 )
 
@@ -243,6 +244,19 @@ class VideoJobs:
                     resized(picture, *size)
                 )
 
+    def build_clip_model_inputs(self):
+        for request, video, _, stop, kept in self._file_windows():
+            most, factor = default(request.max_frames, 768), default(request.temporal_factor, 1)
+            scaling = request.short_side, request.size_divisible
+            if min(present(most, factor, request.fps, *scaling)) <= 0:
+                continue
+            size = new_size(video.height, video.width, *scaling)
+            entries = thinned(at_rate(kept, stop, request.fps) if request.fps else kept, most)
+            padded = entries + entries[-1:] * (-len(entries) % factor)
+            for number, (time, picture) in enumerate(padded if min(size) > 1 else ()):
+                vectors = list(self.encode(resized(picture, *size), "video_embedding").values())
+                yield request.request_id, number, time, number >= len(entries), *size, vectors
+
     def embed_requested_clips(self):
         for request, _, _, stop, kept in self._file_windows():
             samples = at_rate(kept, stop, 1)

@@ -36,6 +36,7 @@ WITHOUT_OPEN_COLUMNS = [
     videos.resolve_target_sizes,
     videos.load_requested_clips,
     videos.embed_requested_clips,
+    videos.build_clip_model_inputs,
     videos.extract_with_user_encoder,
     frames.trim_frames,
     frames.resample_frames,
@@ -55,6 +56,7 @@ WITHOUT_OPEN_COLUMNS = [
     stored.pool_video_vectors,
     stored.assemble_patch_grids,
     stored.merge_patch_blocks,
+    stored.segment_video_scenes,
     stored.fetch_clip_features,
     stored.compact_collection,
     stored.purge_removed_videos,
