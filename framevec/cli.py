@@ -19,7 +19,8 @@ from framevec.features import FEATURES
 from framevec.functions.paths import is_video
 from framevec.operators.attempts import run_report
 from framevec.plans import maintenance
-from framevec.plans.config import JobConfig
+from framevec.plans.config import JobConfig, Phase
+from framevec.plans.downloads import download_feature, preview_feature
 from framevec.plans.ledger import RUN_EVENTS
 from framevec.plans.pending import MODES
 from framevec.plans.phases import run_job
@@ -56,15 +57,24 @@ def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     maintenance.preview({name: rows}, arguments.feature).show(truncate=60)
 
 
-def _preview_store(_spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _phase_with_store(arguments: argparse.Namespace) -> Phase:
     phases = _job_file(arguments.config_path).phases
     phase = next((it for it in phases if it.export and arguments.feature in it.features), None)
     if phase is None:
         raise ConfigError(f"no phase sends {arguments.feature!r} to an external store")
-    collection = FEATURES[arguments.feature].find_collection(phase.collections)
-    brief = reprlib.Repr(maxdict=len(collection.fields), maxstring=200)
-    for row in phase.export.preview(collection, maintenance.PREVIEW_ROWS):
-        print(brief.repr(row))
+    return phase
+
+
+def _preview_store(_spark: SparkSession, arguments: argparse.Namespace) -> None:
+    phase = _phase_with_store(arguments)
+    for row in preview_feature(phase.export, phase.collections, arguments.feature):
+        print(reprlib.Repr(maxdict=len(row), maxstring=200).repr(row))
+
+
+def _download(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    phase, database = _phase_with_store(arguments), Database(spark, arguments.database)
+    rows = download_feature(database, phase.export, phase.collections, arguments.feature)
+    print(f"the local collection holds {rows.count()} rows")
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -89,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add_command("run", _run, "run all phases of a job file")
     store = add_command("preview-store", _preview_store, "show rows of a job's external store")
-    for command in (run, store):
+    download = add_command("download", _download, "copy a feature from a job's external store")
+    for command in (run, store, download):
         command.add_argument("--config-path", "--config_path", type=Path, required=True)
     run.add_argument("--warehouse", required=True, help="shared folder that holds the databases")
     run.add_argument(
@@ -113,9 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     preview = add_command("preview", _preview, "show the first rows of a feature's collection")
     report = add_command("report", _report, "show how the latest runs went")
     compact = add_command("compact", _compact, "drop the rows that reruns have replaced")
-    for command in (preview, report, compact):
+    for command in (preview, report, compact, download):
         command.add_argument("database", help="the folder of one database in the warehouse")
-    for command in (preview, store, compact):
+    for command in (preview, store, compact, download):
         command.add_argument("feature", choices=FEATURES)
     report.add_argument("--last", type=int, default=20, help="how many runs and phases to show")
     return parser

@@ -19,8 +19,8 @@ def find_scenes(frames: DataFrame, dim: int, min_similarity: float = MIN_SIMILAR
     before it is below ``min_similarity``. Frames with an all-zero vector are left out, and neither
     they nor lost frames start a scene.
 
-    Vectors are shuffled once, by video. A 16-bit ``frame_id`` bounds a video at 32,768 rows, however
-    many reruns have stored it. Longer videos spill to disk.
+    Vectors are shuffled once, by video. A 16-bit ``frame_id`` bounds a video at 32,768 rows,
+    however many reruns have stored it. Longer videos spill to disk.
     """
     if not -1 <= min_similarity <= 1:
         raise ConfigError(f"a cosine lies between -1 and 1, unlike {min_similarity}")

@@ -12,14 +12,14 @@ import yaml
 from framevec.errors import ConfigError
 from framevec.features import feature_named
 from framevec.schema import Collection
-from framevec.sinks.export import ExportTarget
+from framevec.sinks.clients import VectorStore
 from framevec.sources.decode import Sampling
 from framevec.sources.decoders import Decoder, decoder_named
 
 DEFAULT_DB_NAME = "default"
 
 _MODEL_KEYS = {"name", "features", "source"}
-_DB_KEYS = {"type", "name", "batch_size", "collections"}
+_DB_KEYS = {"type", "name", "batch_size", "delivery", "collections"}
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Phase:
     features: tuple[str, ...]
     db_name: str
     collections: tuple[Collection, ...]
-    export: ExportTarget | None
+    export: VectorStore | None
 
     @property
     def model(self) -> dict[str, Any]:
@@ -47,11 +47,12 @@ class Phase:
             feature_named(name).find_collection(collections)
         export = None
         if db.get("type", "parquet") != "parquet":
-            export = ExportTarget(
+            export = VectorStore(
                 db["type"],
                 {key: value for key, value in db.items() if key not in _DB_KEYS},
-                batch_size=db.get("batch_size", ExportTarget.batch_size),
-                writers=job.get("writers", ExportTarget.writers),
+                batch_size=db.get("batch_size", VectorStore.batch_size),
+                writers=job.get("writers", VectorStore.writers),
+                delivery=db.get("delivery", VectorStore.delivery),
             )
         options = {key: value for key, value in model.items() if key not in _MODEL_KEYS}
         return cls(

@@ -21,8 +21,9 @@ from framevec.plans.ledger import BOOKS, LEDGER, NOTES, REJECTED_ROWS, RUN_EVENT
 from framevec.plans.pending import PendingVideos, valid_since
 from framevec.schema import DENSE_VECTORS, Collection
 from framevec.session import task_slots
+from framevec.sinks.clients import VectorStore
 from framevec.sinks.database import ROUTE, Database, Transaction
-from framevec.sinks.export import ExportTarget, export_collection
+from framevec.sinks.export import export_collection
 from framevec.sources.decode import Sampling, sample_videos, unroll
 from framevec.sources.decoders import Decoder
 
@@ -130,7 +131,7 @@ class Ingestion:
         decoder: Decoder | None = None,
         sampling: Sampling = Sampling(),
         wave_bytes: int | None = None,
-        export: ExportTarget | None = None,
+        export: VectorStore | None = None,
         origin: Mapping[str, Any] | None = None,
     ):
         if wave_bytes is not None and wave_bytes < 1:

@@ -21,8 +21,9 @@ from framevec.plans.writers import MESSAGE_ID, merge_messages, write_messages
 from framevec.queries.archive import QUEUE_DIMS, Archive, declared
 from framevec.schema import Collection
 from framevec.session import scratch_folder
-from framevec.sinks.clients import read_folder_store
-from framevec.sinks.export import ExportTarget, export_collection
+from framevec.sinks.clients import VectorStore
+from framevec.sinks.export import export_collection
+from framevec.sinks.folder_store import read_folder_store
 
 NOTE_COLLECTION = "frame_note_collection"
 
@@ -129,5 +130,5 @@ def export_vector_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the patch collection to a folder store, and return what the store then holds."""
     database = Archive(spark, data_dir).writable_copy(PATCHES)
     collection, store = declared(database, PATCHES), scratch_folder(spark, "vector-store")
-    export_collection(database, collection, ExportTarget("folder", {"path": store}))
+    export_collection(database, collection, VectorStore("folder", {"path": store}))
     return read_folder_store(spark, store, collection)

@@ -167,6 +167,17 @@ class Collection(Table):
         """The fields that a writer has to supply, in declared order."""
         return [field for field in self.fields.values() if not field.auto_id]
 
+    @property
+    def json_fields(self) -> list[str]:
+        return [name for name, field in self.fields.items() if field.dtype == "JSON"]
+
+    @property
+    def wire_columns(self) -> str:
+        """The columns as they travel to and from an external store, with JSON as text."""
+        types = {name: field.stored_type for name, field in self.fields.items()}
+        types |= dict.fromkeys(self.json_fields, "string")
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+
     def conversions(self) -> dict[str, Column]:
         narrow = (field for field in self.fields.values() if field.dtype in NARROW_FORMATS)
         return {it.name: narrow_vector(quoted(it.name), NARROW_FORMATS[it.dtype]) for it in narrow}

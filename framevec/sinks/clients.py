@@ -1,176 +1,55 @@
-"""Clients for external vector stores. One is opened per task and closed when the task ends."""
+"""External vector stores, and what a job needs of the client for one."""
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
+import hashlib
 from collections.abc import Callable, Iterator, Mapping
-from itertools import islice
+from contextlib import closing
+from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, Protocol
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
 
+from framevec.batches import Batches
 from framevec.errors import ConfigError, SchemaMismatchError
-from framevec.files import escape_glob
-from framevec.operators.versions import latest_per_key
-from framevec.schema import Collection, Field, quoted
-from framevec.sources.folder import open_file_system
+from framevec.schema import Collection
+from framevec.sinks.folder_store import FolderClient
+from framevec.sinks.milvus import MilvusClient
+
+MIRROR = "mirror"
+AT_LEAST_ONCE = "at_least_once"
 
 
 class VectorClient(Protocol):
-    """What an export needs of a store. Values of JSON fields arrive as text."""
+    """One is opened per task and closed when the task ends. JSON values travel as text."""
 
-    def ensure_collection(self, collection: Collection) -> None:
-        """Create the collection unless it exists."""
+    def ensure_collection(self, collection: Collection, makes_keys: bool = False) -> bool:
+        """Create the collection unless it exists, and tell whether it makes its own keys."""
 
     def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
         """Store rows by their primary key, so that sending them again changes nothing."""
 
+    def insert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
+        """Add rows that have no key to a collection that makes its own."""
+
     def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
         """Remove the rows with these primary keys, if they are there."""
 
     def preview(self, collection: Collection, limit: int) -> list[dict]:
         """Any ``limit`` rows, or all if there are fewer."""
 
-    def close(self) -> None: ...
-
-
-class FolderClient:
-    """A store that is a shared folder. Each delivery is a file; the newest row per key counts.
-
-    A deletion is a row without a ``batch_id``.
-    """
-
-    def __init__(self, options: Mapping[str, Any]):
-        if "path" not in options:
-            raise ConfigError("a folder sink needs a path")
-        self._system, self._root = open_file_system(options["path"])
-
-    def ensure_collection(self, collection: Collection) -> None:
-        declared = {name: field.attributes for name, field in collection.fields.items()}
-        schema_file = f"{self._root}/{collection.name}/_schema.json"
-        if not self._system.get_file_info(schema_file).is_file:
-            self._system.create_dir(f"{self._root}/{collection.name}")
-            with self._system.open_output_stream(schema_file) as file:
-                file.write(json.dumps(declared).encode())
-        with self._system.open_input_stream(schema_file) as file:
-            if json.loads(file.read()) != declared:
-                raise SchemaMismatchError(f"{collection.name!r} exists with other fields")
-
-    def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
-        self._add_file(collection, rows.append_column("batch_id", pa.repeat(batch_id, len(rows))))
+    def parts(self, collection: Collection) -> Iterator[str]:
+        """Name parts of bounded size that together hold the collection. Fail if it is absent."""
 
-    def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
-        self._add_file(collection, keys)
-
-    def preview(self, collection: Collection, limit: int) -> list[dict]:
-        return list(islice(self._newest_first(collection), limit))
-
-    def _newest_first(self, collection: Collection) -> Iterator[dict]:
-        selector = fs.FileSelector(f"{self._root}/{collection.name}", allow_not_found=True)
-        files = (it.path for it in self._system.get_file_info(selector) if it.base_name[0] != "_")
-        seen = set()
-        for file in sorted(files, reverse=True):
-            for row in pq.ParquetFile(file, filesystem=self._system).read().to_pylist():
-                if row[collection.primary_key] not in seen and "batch_id" in row:
-                    yield {name: row[name] for name in collection.fields}
-                seen.add(row[collection.primary_key])
-
-    def _add_file(self, collection: Collection, rows: pa.Table) -> None:
-        arrival = time.time_ns()
-        rows = rows.append_column("arrival", pa.repeat(arrival, len(rows)))
-        folder, name = f"{self._root}/{collection.name}", f"{arrival}-{uuid.uuid4().hex}.parquet"
-        pq.write_table(rows, f"{folder}/_{name}", filesystem=self._system, use_dictionary=False)
-        self._system.move(f"{folder}/_{name}", f"{folder}/{name}")
-
-    def close(self) -> None:
-        """A folder holds no connection."""
-
-
-def read_folder_store(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
-    """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``."""
-    columns = [
-        f"{quoted(name)} {'string' if field.dtype == 'JSON' else field.stored_type}"
-        for name, field in collection.fields.items()
-    ]
-    reader = spark.read.schema(", ".join([*columns, "batch_id string", "arrival bigint"]))
-    deliveries = reader.parquet(escape_glob(f"{path}/{collection.name}"))
-    held = latest_per_key(deliveries, [collection.primary_key], ["arrival", "batch_id"])
-    held = held.where("batch_id IS NOT NULL")
-    batch_rows = F.count("*").over(Window.partitionBy("batch_id")).cast("int")
-    return held.drop("arrival").withColumn("batch_rows", batch_rows)
-
-
-class MilvusClient:
-    """A Milvus server, reached through ``pymilvus``.
-
-    Rows keep the keys they were stored with. If the server made them, a retried task would store
-    its rows twice, so collections are created without automatic keys. The option ``server_keys``
-    accepts that risk, in order to add to a collection that has them. Rows are then inserted at
-    least once, and never deleted.
-    """
+    def read(self, collection: Collection, part: str, columns: pa.Schema, page: int) -> Batches:
+        """All rows of a part, ``page`` at a time at most.
 
-    def __init__(self, options: Mapping[str, Any]):
-        import pymilvus
-
-        self._library = pymilvus
-        self._server_keys = bool(options.get("server_keys"))
-        host, port = options.get("host", "127.0.0.1"), options.get("port", 19530)
-        self._connection = pymilvus.MilvusClient(uri=options.get("uri", f"http://{host}:{port}"))
-
-    def ensure_collection(self, collection: Collection) -> None:
-        if self._connection.has_collection(collection.name):
-            makes_keys = bool(self._connection.describe_collection(collection.name).get("auto_id"))
-            if makes_keys != self._server_keys:
-                raise SchemaMismatchError(f"{collection.name!r} needs server_keys: {makes_keys}")
-            return
-        schema = self._connection.create_schema(auto_id=self._server_keys)
-        for name, field in collection.fields.items():
-            details = {key: it for key, it in field.attributes.items() if key != "auto_id"}
-            for key in {"dtype", "element_type"} & details.keys():
-                details[key] = self._library.DataType[details[key]]
-            schema.add_field(name, details.pop("dtype"), **details)
-        self._connection.create_collection(collection.name, schema=schema)
+        A store that hands over its history adds ``_arrival`` and ``_is_deleted`` to ``columns``.
+        The row that arrived last then counts for its key.
+        """
 
-    def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
-        if self._server_keys:
-            rows = rows.drop_columns(collection.primary_key)
-        records = [
-            {name: self._wire_value(collection.fields[name], value) for name, value in row.items()}
-            for row in rows.to_pylist()
-        ]
-        store = self._connection.insert if self._server_keys else self._connection.upsert
-        store(collection.name, records)
-
-    def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
-        if not self._server_keys:
-            self._connection.delete(collection.name, ids=keys[collection.primary_key].to_pylist())
-
-    def preview(self, collection: Collection, limit: int) -> list[dict]:
-        rows = self._connection.query(collection.name, filter="", output_fields=["*"], limit=limit)
-        return list(rows)
-
-    @staticmethod
-    def _wire_value(field: Field, value: Any) -> Any:
-        match field.dtype:
-            case "JSON":
-                return json.loads(value)
-            case "SPARSE_FLOAT_VECTOR":
-                return dict(value)
-            case "FLOAT16_VECTOR":
-                return np.array(value, "<f2").tobytes()
-            case "BFLOAT16_VECTOR":
-                return np.array(value, "<f4").view("<u2")[1::2].tobytes()
-        return value
-
-    def close(self) -> None:
-        self._connection.close()
+    def close(self) -> None: ...
 
 
 ClientFactory = Callable[[Mapping[str, Any]], VectorClient]
@@ -183,7 +62,60 @@ def register_client(sink_type: str, factory: ClientFactory) -> None:
     _CLIENTS[sink_type] = factory
 
 
-def client_factory(sink_type: str) -> ClientFactory:
-    if sink_type not in _CLIENTS:
-        raise ConfigError(f"unknown sink type {sink_type!r}; external ones are {sorted(_CLIENTS)}")
-    return _CLIENTS[sink_type]
+def fingerprint(value: Any) -> str:
+    return hashlib.blake2b(repr(value).encode(), digest_size=16).hexdigest()
+
+
+@dataclass(frozen=True)
+class VectorStore:
+    """A store and how hard to press it. ``options`` go to the client of ``sink_type``.
+
+    With the ``delivery`` ``mirror``, rows keep their keys, so retries do no harm and deletions are
+    passed on. ``at_least_once`` is for collections that make their own keys. A failure can then
+    repeat rows, though it loses none, and nothing is ever deleted.
+    """
+
+    sink_type: str
+    options: Mapping[str, Any] = field(default_factory=dict)
+    batch_size: int = 1000
+    writers: int = 8
+    attempts: int = 3
+    backoff_seconds: float = 1.0
+    delivery: str = MIRROR
+
+    def __post_init__(self):
+        if self.sink_type not in _CLIENTS:
+            known = sorted(_CLIENTS)
+            raise ConfigError(f"unknown sink type {self.sink_type!r}; external ones are {known}")
+        if self.delivery not in (MIRROR, AT_LEAST_ONCE):
+            raise ConfigError(f"the delivery is {MIRROR} or {AT_LEAST_ONCE}, not {self.delivery!r}")
+        if min(self.batch_size, self.writers, self.attempts) < 1:
+            raise ConfigError("batch_size, writers and attempts must be positive")
+
+    @property
+    def makes_keys(self) -> bool:
+        return self.delivery == AT_LEAST_ONCE
+
+    @property
+    def connect(self) -> Callable[[], VectorClient]:
+        """A function that opens a client, and that can be sent to the executors."""
+        return partial(_CLIENTS[self.sink_type], dict(self.options))
+
+    def identity(self, collection: Collection) -> str:
+        """Names a collection of this store without giving away any of the options."""
+        return fingerprint((self.sink_type, sorted(self.options.items()), collection.name))
+
+    def ensure(self, *collections: Collection) -> None:
+        """Create the collections that the store lacks, which also proves that it can be reached."""
+        with closing(self.connect()) as client:
+            for collection in collections:
+                if not collection.primary_key:
+                    raise ConfigError(f"{collection.name!r} needs a primary key to be exported")
+                if client.ensure_collection(collection, self.makes_keys) != self.makes_keys:
+                    needed = MIRROR if self.makes_keys else AT_LEAST_ONCE
+                    raise SchemaMismatchError(f"{collection.name!r} needs the delivery {needed}")
+
+    def preview(self, collection: Collection, limit: int) -> list[dict]:
+        """Up to ``limit`` of the rows that the store holds."""
+        with closing(self.connect()) as client:
+            return client.preview(collection, limit)

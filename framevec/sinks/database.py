@@ -153,6 +153,11 @@ class Snapshot:
         """A number above all automatic keys so far, and not above any that is yet to come."""
         return self._entry(table.name)["next_key"]
 
+    def made_all_keys(self, collection: Collection, since: int) -> bool:
+        """Whether all rows added after version ``since`` got automatic, and so rising, keys."""
+        is_automatic = collection.auto_key == collection.primary_key
+        return is_automatic and self._entry(collection.name).get("adopted_in", 0) <= since
+
     def has_batch(self, batch: StreamBatch) -> bool:
         return batch.number <= self._batches.get(batch.stream_id, -1)
 
@@ -284,6 +289,18 @@ class Transaction(Snapshot):
                 rows = rows.withColumn(name, F.coalesce(converted, quoted(name)))
         return rows
 
+    def adopt(self, table: Table, rows: DataFrame) -> None:
+        """Add rows with the keys they have. Later automatic keys lie above those."""
+        self.create(table)
+        entry, seen = self._entry(table.name), Observation()
+        key = F.col(quoted(table.auto_key)) if table.auto_key else F.lit(0)
+        observed = rows.observe(seen, F.max(key).alias("highest"), _buckets_of(rows))
+        path = self._write_unchanged(table.name, observed)
+        if (highest := seen.get.get("highest")) is not None:
+            entry["paths"].append(path)
+            entry.update(next_key=max(entry["next_key"], highest + 1), adopted_in=self.version + 1)
+            self._note_buckets(table.name, path, seen)
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, with the keys they have, the whole content of a table."""
         self._entry(name)["paths"] = [self._write_unchanged(name, rows)]

@@ -1,84 +1,37 @@
-"""Keep an external vector store equal to a collection, through a limited number of writers."""
+"""Pass a collection's changes on to an external store, through a limited number of writers."""
 
 from __future__ import annotations
 
-import hashlib
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import closing
-from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
-from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framevec.batches import TIMESTAMP, Batches, map_batches
-from framevec.errors import ConfigError
 from framevec.files import path_of_uri
 from framevec.schema import Collection, Table
-from framevec.sinks.clients import VectorClient, client_factory
-from framevec.sinks.database import Database, Snapshot
+from framevec.sinks.clients import VectorClient, VectorStore, fingerprint
+from framevec.sinks.database import Database, Snapshot, Transaction
 
-# ``action`` is ``upsert`` or ``delete``.
+# ``action`` is ``upsert``, ``insert`` or ``delete``, and ``keys`` are the rows' keys in the
+# database. ``version`` numbers the commit that the store was being brought up to.
 EXPORT_RECEIPTS = Table(
     "export_receipts",
-    "collection STRING, action STRING, batch_id STRING, n_rows INT, delivered_at TIMESTAMP",
+    """collection STRING, version BIGINT, action STRING, batch_id STRING, n_rows INT,
+    keys ARRAY<STRING>, delivered_at TIMESTAMP""",
 )
 FILES_PER_WRITER = 16
 
 _RECEIPT = pa.schema(
-    {
-        "collection": pa.string(),
-        "action": pa.string(),
-        "batch_id": pa.string(),
-        "n_rows": pa.int32(),
-        "delivered_at": TIMESTAMP,
-    }
+    {"batch_id": pa.string(), "keys": pa.list_(pa.string()), "delivered_at": TIMESTAMP}
 )
 
 
-@dataclass(frozen=True)
-class ExportTarget:
-    """A store and how hard to press it. ``options`` go to the client of ``sink_type``."""
-
-    sink_type: str
-    options: Mapping[str, Any] = field(default_factory=dict)
-    batch_size: int = 1000
-    writers: int = 8
-    attempts: int = 3
-    backoff_seconds: float = 1.0
-
-    def __post_init__(self):
-        client_factory(self.sink_type)
-        if min(self.batch_size, self.writers, self.attempts) < 1:
-            raise ConfigError("batch_size, writers and attempts must be positive")
-
-    @property
-    def connect(self) -> Callable[[], VectorClient]:
-        """A function that opens a client, and that can be sent to the executors."""
-        return partial(client_factory(self.sink_type), dict(self.options))
-
-    def ensure(self, *collections: Collection) -> None:
-        """Create the collections that the store lacks, which also proves that it can be reached."""
-        with closing(self.connect()) as client:
-            for collection in collections:
-                if not collection.primary_key:
-                    raise ConfigError(f"{collection.name!r} needs a primary key to be exported")
-                client.ensure_collection(collection)
-
-    def preview(self, collection: Collection, limit: int) -> list[dict]:
-        """Up to ``limit`` of the rows that the store holds."""
-        with closing(self.connect()) as client:
-            return client.preview(collection, limit)
-
-
-def _fingerprint(value: Any) -> str:
-    return hashlib.blake2b(repr(value).encode(), digest_size=16).hexdigest()
-
-
 def _rebatch(batches: Batches, size: int) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -92,58 +45,76 @@ def _rebatch(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 def _deliver(
     connect: Callable[[], VectorClient],
-    target: ExportTarget,
+    store: VectorStore,
     collection: Collection,
     action: str,
     rows: Batches,
 ) -> Batches:
     with closing(connect()) as client:
-        send = client.delete if action == "delete" else client.upsert
-        for batch in _rebatch(rows, target.batch_size):
-            batch_id = _fingerprint(batch[collection.primary_key].to_pylist())
-            for attempt in range(1, target.attempts + 1):
+        send = getattr(client, action)
+        for batch in _rebatch(rows, store.batch_size):
+            keys = batch[collection.primary_key].to_pylist()
+            batch_id = fingerprint(keys)
+            if action == "insert":
+                batch = batch.drop_columns(collection.primary_key)
+            for attempt in range(1, store.attempts + 1):
                 try:
                     send(collection, batch_id, batch)
                     break
                 except Exception:
-                    if attempt == target.attempts:
+                    if attempt == store.attempts:
                         raise
-                    time.sleep(target.backoff_seconds * 2 ** (attempt - 1))
-            receipt = collection.name, action, batch_id, len(batch), time.time_ns() // 1000
+                    time.sleep(store.backoff_seconds * 2 ** (attempt - 1))
+            receipt = batch_id, list(map(str, keys)), time.time_ns() // 1000
             yield pa.record_batch([[value] for value in receipt], schema=_RECEIPT)
 
 
 def _for_writers(rows: DataFrame, collection: Collection, writers: int) -> DataFrame:
     """One partition per writer. Rows are only shuffled if there are fewer files than writers."""
-    texts = {name: F.to_json(name) for name, it in collection.fields.items() if it.dtype == "JSON"}
+    texts = {name: F.to_json(name) for name in collection.json_fields}
     if len(rows.inputFiles()) >= writers:
         return rows.withColumns(texts).coalesce(writers)
     return rows.withColumns(texts).repartition(writers, collection.primary_key)
 
 
-def export_collection(database: Database, collection: Collection, target: ExportTarget) -> None:
-    """Send ``target`` what has changed since its last export, and keep a receipt for each batch.
+def export_collection(database: Database, collection: Collection, store: VectorStore) -> None:
+    """Send ``store`` what has changed since its last export, and keep a receipt for each batch.
 
-    New rows are upserted by primary key and removed ones deleted, so retried batches and tasks do
-    no harm. Only files that were added or dropped are read, and rows that merely moved to another
-    file are not sent again if their keys are automatic. Rows go out a few files at a time, and each
-    such wave is committed with its receipts. A lost executor therefore costs part of one wave, and
-    a stopped export resumes. A batch that cannot be delivered fails the job.
+    In a mirror, new rows are upserted by primary key and removed ones deleted, so retried batches
+    and tasks do no harm. Only files that were added or dropped are read, and rows that merely moved
+    to another file are not sent again if their keys are automatic. Rows go out a few files at a
+    time, and each such wave is committed with its receipts. A lost executor therefore costs part of
+    one wave, and a stopped export resumes. A batch that cannot be delivered fails the job.
     """
-    target.ensure(collection)
-    export = _Export(database, collection, target)
+    store.ensure(collection)
+    export = _Export(database, collection, store)
     export.finish()
     if export.begin():
         export.finish()
 
 
+def delivery_history(database: Database, collection: Collection) -> DataFrame:
+    """Per key that was ever exported, the versions that it was ``sent_in`` and ``deleted_in``."""
+    key, is_deletion = collection.fields[collection.primary_key], F.col("action") == "delete"
+
+    def versions(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("version"))))
+
+    return (
+        database.read(EXPORT_RECEIPTS.name)
+        .where(F.col("collection") == collection.name)
+        .select("action", "version", F.explode("keys").alias("key"))
+        .groupBy(F.col("key").cast(key.stored_type).alias(key.name))
+        .agg(versions(~is_deletion).alias("sent_in"), versions(is_deletion).alias("deleted_in"))
+    )
+
+
 class _Export:
     """The way from the pinned rows that a store ``has`` to the pinned rows that it ``wants``."""
 
-    def __init__(self, database: Database, collection: Collection, target: ExportTarget):
-        self._database, self._collection, self._target = database, collection, target
-        destination = target.sink_type, sorted(target.options.items()), collection.name
-        self._memo = f"export-{_fingerprint(destination)}"
+    def __init__(self, database: Database, collection: Collection, store: VectorStore):
+        self._database, self._collection, self._store = database, collection, store
+        self._memo = f"export-{store.identity(collection)}"
         self._has, self._wants = f"{self._memo}-has", f"{self._memo}-wants"
 
     def begin(self) -> bool:
@@ -151,12 +122,15 @@ class _Export:
         name, snapshot = self._collection.name, self._database.snapshot()
         if snapshot.has_table(self._has) and snapshot.paths(self._has) == snapshot.paths(name):
             return False
+        last = snapshot.memos.get(self._memo, {})
+        keys_rose = snapshot.made_all_keys(self._collection, since=last.get("version", 0))
         with self._database.transaction() as transaction:
+            transaction.create(EXPORT_RECEIPTS)
             transaction.pin(name, self._wants)
-            is_automatic = self._collection.auto_key == self._collection.primary_key
             transaction.memos[self._memo] = {
-                "first_new_key": transaction.memos.get(self._memo, {}).get("next_key"),
-                "next_key": transaction.next_key(self._collection) if is_automatic else None,
+                "version": transaction.version,
+                "first_new_key": last.get("next_key") if keys_rose else None,
+                "next_key": transaction.next_key(self._collection),
                 "files_sent": 0,
             }
         return True
@@ -169,26 +143,31 @@ class _Export:
             return
         had, wanted = _files(snapshot, self._has), _files(snapshot, self._wants)
         added, dropped = sorted(wanted - had), sorted(had - wanted)
-        read, writers = partial(snapshot.read, self._wants), self._target.writers
+        read, writers = partial(snapshot.read, self._wants), self._store.writers
+        action = "insert" if self._store.makes_keys else "upsert"
         for wave in batched(added[progress["files_sent"] :], FILES_PER_WRITER * writers):
             rows = read(wave)
             if progress["first_new_key"]:
                 rows = rows.where(rows[key] >= progress["first_new_key"])
             with self._database.transaction() as transaction:
-                receipts = self._send("upsert", _for_writers(rows, self._collection, writers))
-                transaction.append(EXPORT_RECEIPTS, receipts)
+                self._send(transaction, action, _for_writers(rows, self._collection, writers))
                 transaction.memos[self._memo]["files_sent"] += len(wave)
         with self._database.transaction() as transaction:
-            if dropped:
+            if dropped and not self._store.makes_keys:
                 gone = read(dropped).select(key).subtract(read(added).select(key))
-                receipts = self._send("delete", gone.repartition(writers, key))
-                transaction.append(EXPORT_RECEIPTS, receipts)
+                self._send(transaction, "delete", gone.repartition(writers, key))
             transaction.pin(self._wants, self._has)
             del transaction.memos[self._memo]["files_sent"]
 
-    def _send(self, action: str, rows: DataFrame) -> DataFrame:
-        deliver = partial(_deliver, self._target.connect, self._target, self._collection, action)
-        return map_batches(rows, deliver, _RECEIPT)
+    def _send(self, transaction: Transaction, action: str, rows: DataFrame) -> None:
+        deliver = partial(_deliver, self._store.connect, self._store, self._collection, action)
+        about = {
+            "collection": F.lit(self._collection.name),
+            "version": F.lit(transaction.memos[self._memo]["version"]),
+            "action": F.lit(action),
+            "n_rows": F.size("keys"),
+        }
+        transaction.append(EXPORT_RECEIPTS, map_batches(rows, deliver, _RECEIPT).withColumns(about))
 
 
 def _files(snapshot: Snapshot, pin: str) -> set[str]:

@@ -28,8 +28,13 @@ from framevec.streaming.runner import is_merge_due, merge_all_small_files, run_s
 def ingest_videos(
     files: DataFrame, ingestion: Ingestion, every: str | None = None
 ) -> StreamingQuery:
-    """Ingest videos as they land. Features and the records of failed videos commit per batch."""
+    """Ingest videos as they land. Features and the records of failed videos commit per batch.
+
+    An external store gets each batch before the next is encoded. It is first sent what an earlier
+    run still owes it, which also shows that it can be reached before any video is encoded.
+    """
     ingestion.create_tables()
+    ingestion.pass_on()
     run_id = new_run_id(ingestion.database.snapshot())
 
     def apply_batch(transaction: Transaction, videos: DataFrame) -> None:

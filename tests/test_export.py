@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import sys
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import MagicMock, call
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -13,14 +15,17 @@ from pyspark.sql import functions as F
 from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.features import POOLED
 from framevec.plans import maintenance
+from framevec.plans.downloads import read_store
 from framevec.plans.imports import import_records
 from framevec.plans.ingest import Ingestion
 from framevec.queries.archive import Archive
 from framevec.queries.writing import NOTE_COLLECTION
 from framevec.schema import Collection, Field
-from framevec.sinks import export
-from framevec.sinks.clients import FolderClient, MilvusClient, read_folder_store, register_client
-from framevec.sinks.export import EXPORT_RECEIPTS, ExportTarget, export_collection
+from framevec.sinks import export, milvus
+from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
+from framevec.sinks.export import EXPORT_RECEIPTS, delivery_history, export_collection
+from framevec.sinks.folder_store import FolderClient, read_folder_store
+from framevec.sinks.milvus import MilvusClient
 from tests.support.builders import file_rows, grid_encoder, table, video
 from tests.support.compare import assert_rows, rows_of
 
@@ -40,7 +45,7 @@ def assert_delivered(database, store: Path) -> None:
     assert_rows(held.drop("batch_id", "batch_rows"), rows_of(database.read(COLLECTION.name)))
 
 
-def unreliable_target(folder: Path, failures: int, **settings) -> ExportTarget:
+def unreliable_target(folder: Path, failures: int, **settings) -> VectorStore:
     """Its clients store their first ``failures`` batches, but report an error for them."""
 
     class Unreliable(FolderClient):
@@ -59,7 +64,7 @@ def unreliable_target(folder: Path, failures: int, **settings) -> ExportTarget:
             (folder / f"closed-{self.name}").touch()
 
     register_client("unreliable", Unreliable)
-    return ExportTarget("unreliable", {"path": str(folder)}, backoff_seconds=0, **settings)
+    return VectorStore("unreliable", {"path": str(folder)}, backoff_seconds=0, **settings)
 
 
 def count_files(folder: Path, pattern: str) -> int:
@@ -87,7 +92,7 @@ def test_a_batch_that_cannot_be_delivered_fails_the_job(database, tmp_path):
 
 def test_a_later_export_sends_only_what_is_new(database, tmp_path, monkeypatch):
     monkeypatch.setattr(export, "FILES_PER_WRITER", 2)
-    target = ExportTarget("folder", {"path": str(tmp_path)}, writers=1)
+    target = VectorStore("folder", {"path": str(tmp_path)}, writers=1)
     for count, files in ((30, 3), (5, 1), (0, 1)):
         add_rows(database, count, files)
         export_collection(database, COLLECTION, target)
@@ -96,7 +101,7 @@ def test_a_later_export_sends_only_what_is_new(database, tmp_path, monkeypatch):
 
 
 def test_the_store_follows_refreshes_purges_and_compaction_row_by_row(spark, database, tmp_path):
-    target = ExportTarget("folder", {"path": str(tmp_path)})
+    target = VectorStore("folder", {"path": str(tmp_path)})
     ingestion = Ingestion(database, grid_encoder(1), [POOLED.name], export=target)
     files = {f"{number}.mp4": video([0, 1], 2, seed=number) for number in range(40)}
     videos = table(spark, "video_files", file_rows(files))
@@ -133,20 +138,55 @@ def test_a_stopped_export_is_finished_before_later_changes_are_sent(database, tm
     export_collection(database, COLLECTION, unreliable_target(tmp_path, 0))
     assert_delivered(database, tmp_path)
     assert len(database.unused_files()) == 1
+    # Versions 2, 4 and 5 begin, send and end the stopped export, and version 3 is the deletion.
+    history = delivery_history(database, COLLECTION).drop("id")
+    assert sorted(rows_of(history)) == [([1], [])] * 9 + [([1], [5])]
 
 
-def test_all_dtypes_reach_the_store(spark, awkward, database, tmp_path):
+def test_a_store_that_makes_keys_gets_each_row_once_and_no_deletion(database, tmp_path):
+    store = VectorStore("folder", {"path": str(tmp_path)}, 4, writers=1, delivery=AT_LEAST_ONCE)
+    add_rows(database, 10)
+    export_collection(database, COLLECTION, store)
+    with database.transaction() as transaction:
+        transaction.delete(COLLECTION.name, database.spark.sql("SELECT 3S AS frame_id"))
+    export_collection(database, COLLECTION, store)
+    assert sorted(row["frame_id"] for row in store.preview(COLLECTION, 99)) == list(range(10))
+    receipts = database.read(EXPORT_RECEIPTS.name).select("action", "n_rows")
+    assert_rows(receipts, [("insert", 4), ("insert", 4), ("insert", 2)])
+
+
+def test_a_folder_gives_rival_writers_distinct_higher_keys_and_takes_none(tmp_path):
+    clients = [FolderClient({"path": str(tmp_path)}) for _ in range(16)]
+    rows = pa.table({"video_path": ["a", "b"], "frame_id": [0, 0], "frame_embeddings": [[1], [2]]})
+    clients[0].ensure_collection(COLLECTION)
+    clients[0].make_keys_above(COLLECTION, 10**13)
+    with ThreadPoolExecutor(len(clients)) as pool:
+        for _ in range(2):
+            list(pool.map(lambda client: client.insert(COLLECTION, "batch", rows), clients))
+    keys = [row["id"] for row in clients[0].preview(COLLECTION, 99)]
+    assert len(keys) == 64 and min(keys) > 10**13
+    for send in (clients[0].insert, clients[0].upsert):
+        with pytest.raises(SchemaMismatchError, match="bring a key"):
+            send(COLLECTION, "batch", rows.append_column("id", [[1, 2]]))
+
+
+def test_all_dtypes_reach_the_store_and_come_back(spark, awkward, database, tmp_path):
     tables = Archive(spark, awkward.folder)
     import_records(database, tables.table("insert_records"), tables.config("imports").collections)
     notes = database.snapshot().collection(NOTE_COLLECTION)
-    export_collection(database, notes, ExportTarget("folder", {"path": str(tmp_path)}))
+    export_collection(database, notes, VectorStore("folder", {"path": str(tmp_path)}))
     held = read_folder_store(spark, str(tmp_path), notes).drop("batch_id", "batch_rows")
     assert_rows(held, rows_of(database.read(notes.name).withColumn("extra", F.to_json("extra"))))
+    returned = read_store(spark, VectorStore("folder", {"path": str(tmp_path)}), notes)
+    assert returned.dtypes == database.read(notes.name).dtypes
+    assert_rows(returned.withColumn("extra", F.to_json("extra")), rows_of(held))
 
 
 def test_unknown_sinks_and_other_schemas_are_refused(tmp_path):
     with pytest.raises(ConfigError, match="unknown sink type"):
-        ExportTarget("tape")
+        VectorStore("tape")
+    with pytest.raises(ConfigError, match="delivery"):
+        VectorStore("folder", delivery="at_most_once")
     client = FolderClient({"path": str(tmp_path)})
     client.ensure_collection(COLLECTION)
     with pytest.raises(SchemaMismatchError):
@@ -177,13 +217,23 @@ class TestMilvusClient:
         server = library.MilvusClient.return_value
         server.describe_collection.return_value = {"auto_id": True}
         with pytest.raises(SchemaMismatchError):
-            MilvusClient({}).ensure_collection(COLLECTION)
-        client = MilvusClient({"server_keys": True})
-        client.ensure_collection(COLLECTION)
-        client.upsert(COLLECTION, "batch", pa.table({"id": [1], "frame_id": [2]}))
-        client.delete(COLLECTION, "batch", pa.table({"id": [1]}))
+            VectorStore("milvus").ensure(COLLECTION)
+        VectorStore("milvus", delivery=AT_LEAST_ONCE).ensure(COLLECTION)
+        MilvusClient({}).insert(COLLECTION, "batch", pa.table({"frame_id": [2]}))
         server.insert.assert_called_once_with(COLLECTION.name, [{"frame_id": 2}])
-        server.delete.assert_not_called()
+
+    def test_clustered_keys_are_cut_into_bounded_parts(self, library, monkeypatch):
+        keys = [-(2**63), *range(25), *range(10**12, 10**12 + 9), 2**63 - 1]
+        held = duckdb.from_arrow(pa.table({"id": keys}))
+
+        def matching(part: str) -> list[int]:
+            return [key for (key,) in held.filter(part).fetchall()]
+
+        server = library.MilvusClient.return_value
+        server.query.side_effect = lambda _, part, **__: [{"count(*)": len(matching(part))}]
+        monkeypatch.setattr(milvus, "ROWS_PER_PART", 10)
+        parts = list(map(matching, MilvusClient({}).parts(COLLECTION)))
+        assert sum(parts, []) == keys and all(0 < len(part) <= 10 for part in parts)
 
     def test_rows_are_deleted_by_key_and_previewed_without_a_filter(self, library):
         server = library.MilvusClient.return_value
@@ -200,7 +250,12 @@ class TestMilvusClient:
             ("BFLOAT16_VECTOR", [1.0], b"\x80\x3f"),
         ],
     )
-    def test_values_are_sent_in_the_form_of_their_dtype(self, library, dtype, stored, sent):
+    def test_values_travel_in_the_form_of_their_dtype(self, library, dtype, stored, sent):
         collection = Collection("things", [Field("it", dtype, dim=1)])
         MilvusClient({}).upsert(collection, "batch", pa.table({"it": [stored]}))
         library.MilvusClient.return_value.upsert.assert_called_once_with("things", [{"it": sent}])
+        pages = library.MilvusClient.return_value.query_iterator.return_value
+        pages.next.side_effect = [[{"it": [sent] if isinstance(sent, bytes) else sent}]] * 2 + [[]]
+        read = MilvusClient({}).read(collection, "", pa.table({"it": [stored]}).schema, 1)
+        assert [page.to_pylist() for page in read] == [[{"it": stored}]] * 2
+        pages.close.assert_called_once()

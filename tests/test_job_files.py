@@ -15,8 +15,8 @@ from framevec.plans.config import JobConfig, database_path
 from framevec.plans.declarations import create_declared
 from framevec.plans.phases import run_job
 from framevec.queries.archive import Archive
-from framevec.sinks.clients import read_folder_store
 from framevec.sinks.database import Database
+from framevec.sinks.folder_store import read_folder_store
 from tests.support.builders import video, write_files
 from tests.support.compare import assert_rows, rows_of
 
@@ -111,6 +111,17 @@ def test_a_phase_with_an_external_sink_delivers_its_rows(spark, tmp_path, capsys
     assert capsys.readouterr().out.count("_new/a.MP4") == 2
 
 
+def test_a_job_file_appends_to_a_store_that_makes_keys_and_downloads_it(spark, tmp_path, capsys):
+    sink = {"type": "folder", "path": str(tmp_path / "store")}
+    assert cli.main(job_file(tmp_path, **sink, delivery="at_least_once") + OWN_ENCODER) == 0
+    assert cli.main(job_file(tmp_path, **sink) + OWN_ENCODER) == 2
+    assert "needs the delivery at_least_once" in capsys.readouterr().err
+    copy = str(tmp_path / "copy")
+    assert cli.main(["download", "--config-path", f"{tmp_path}/job.yaml", copy, POOLED.name]) == 0
+    stored = Database(spark, str(tmp_path / "out" / "main")).read(COLOURS.name)
+    assert_rows(Database(spark, copy).read(COLOURS.name).drop("id"), rows_of(stored.drop("id")))
+
+
 def test_the_command_line_reports_no_success_for_an_unknown_model(spark, tmp_path, capsys):
     assert cli.main(job_file(tmp_path)) == 2
     printed = capsys.readouterr()

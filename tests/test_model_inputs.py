@@ -51,7 +51,8 @@ def test_a_frame_that_cannot_be_encoded_costs_only_the_requests_for_it(spark, fi
                 raise ValueError("not this one")
             return super().patches(pictures)
 
-    inputs = store_model_inputs(database, requests_for(spark, {}, {"end_time": 2.0}), files, Picky())
+    wanted = requests_for(spark, {}, {"end_time": 2.0})
+    inputs = store_model_inputs(database, wanted, files, Picky())
     assert_rows(inputs.select("request_id", "frame_id"), [(1, 0), (1, 1)])
     assert_rows(database.read(REFUSED_REQUESTS.name), [(0, "ValueError: not this one")])
 

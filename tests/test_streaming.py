@@ -21,9 +21,9 @@ from framevec.plans.ledger import LEDGER, QUARANTINED_VIDEOS
 from framevec.plans.writers import QUARANTINED_MESSAGES
 from framevec.queries import streams
 from framevec.queries.archive import Archive
-from framevec.sinks.clients import read_folder_store
+from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
 from framevec.sinks.database import Transaction
-from framevec.sinks.export import ExportTarget
+from framevec.sinks.folder_store import FolderClient, read_folder_store
 from framevec.sources.folder import scan_videos
 from framevec.sources.tables import TABLE_COLUMNS, stream_table
 from framevec.streaming import monitors, pooling, writers
@@ -100,13 +100,39 @@ def test_each_landing_video_is_ingested_or_quarantined_once(run_roughly, awkward
 
 
 def test_a_stream_passes_each_batch_on_to_the_external_store(spark, awkward, database, tmp_path):
-    target = ExportTarget("folder", {"path": str(tmp_path)})
+    target = VectorStore("folder", {"path": str(tmp_path)})
     ingestion = Ingestion(database, grid_encoder(), [POOLED.name], export=target)
     writers.ingest_videos(stream_table(spark, awkward.folder, "video_files"), ingestion)
     held = read_folder_store(spark, str(tmp_path), ingestion.collections[0])
     assert held.count() == database.read(POOLED.collection_name).count() > 0
 
 
+def test_a_stream_that_its_store_stops_loses_no_row(spark, awkward, database, tmp_path):
+    feed, state = Feed(awkward, tmp_path / "feed", "video_files"), tmp_path / "state"
+
+    class Moody(FolderClient):
+        def insert(self, collection, batch_id, rows):
+            if state.read_text() == "down":
+                raise ConnectionError("the store is down")
+            super().insert(collection, batch_id, rows)
+
+    register_client("moody", Moody)
+    store = VectorStore("moody", {"path": str(tmp_path)}, attempts=1, delivery=AT_LEAST_ONCE)
+    encoder = Archive(spark, awkward.folder).encoder()
+    ingestion = Ingestion(database, encoder, [POOLED.name], export=store)
+    for part in range(3):
+        feed.deliver(part)
+    state.write_text("down")
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        writers.ingest_videos(stream_table(spark, feed.folder, "video_files", 1), ingestion)
+    assert 0 < database.read(LEDGER.name).count() < len(awkward.videos())
+    state.write_text("up")
+    writers.ingest_videos(stream_table(spark, feed.folder, "video_files", 1), ingestion)
+    held = read_folder_store(spark, str(tmp_path), ingestion.collections[0])
+    delivered = without_ids(held).drop("batch_id", "batch_rows").distinct()
+    assert_rows(delivered, awkward.stream_ingest_videos())
+
+
 def test_files_of_any_name_that_land_in_a_folder_are_ingested_once(spark, database, tmp_path):
     ingestion = Ingestion(database, grid_encoder(), [POOLED.name])
     paths = ["day=1/a b%20[1].mp4", "b.MKV", "_DSC1.mp4", ".h.mp4", "_d/x.mp4"]
