@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
+from framevec.files import escape_glob
 from framevec.llm.columns import ascii_lower, unpack_row
 from framevec.operators.skew import Lookup
-from framevec.session import cut_and_measure, cut_lineage
+from framevec.session import cut_and_measure, scratch_folder
+
+_NODE = ("host", "template")
+_BRANCH = (*_NODE, "level", "segment")
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,12 @@ class TreeSettings:
     ``prior_pages``: how many labelled pages the parent's share counts for in the smoothing.
     ``min_z``: how many standard errors a branch must lie from its siblings to stay apart.
     ``min_labelled``: how many labelled pages that takes, at least.
-    ``max_depth``: the levels of the tree; longer paths share their ancestor's template.
     """
 
     max_bad_share: float = 0.6
     prior_pages: float = 10.0
     min_z: float = 3.0
     min_labelled: int = 5
-    max_depth: int = 6
 
 
 def url_host(url: Column | str) -> Column:
@@ -121,53 +123,84 @@ def _route() -> tuple[Column, Column]:
 
 
 def _grow_trees(routes: DataFrame, tree: TreeSettings) -> DataFrame:
-    """The ``template`` and ``bad_share`` of each distinct route, grown one level at a time."""
+    """The ``template`` and ``bad_share`` of each distinct route.
+
+    Below a node, the tree is one chain of ``*`` down to its fork: the first level at which a branch
+    stands out. Each pass takes all routes past their next fork, however deep that lies, and the
+    tree ends where no fork is left. ``segments`` are those still ahead, or null at a route's end.
+    """
+    spark = routes.sparkSession
     segments = F.array_remove(F.split("route", "/"), "").alias("segments")
     counted = routes.groupBy("host", "route").agg(
         F.count("is_bad").alias("n"), F.count_if("is_bad").alias("n_bad")
     )
     growing, corpus = cut_and_measure(
-        counted.select("*", segments),
-        bad_share=F.try_divide(F.sum("n_bad"), F.sum("n")),
-        depth=F.max(F.size("segments")),
+        counted.select("*", segments), bad_share=F.try_divide(F.sum("n_bad"), F.sum("n"))
     )
     # Even where most labels are bad, a host needs labels of its own to be rejected.
     prior = min(corpus["bad_share"] or 0.0, tree.max_bad_share / 2)
     growing = growing.withColumns({"template": F.lit(""), "bad_share": F.lit(prior)})
     finished = []
-    for depth in range(min(corpus["depth"] or 0, tree.max_depth)):
-        at_node = cut_lineage(_smooth(growing, tree))
-        finished.append(at_node.where(F.size("segments") == depth))
-        growing = _branch(at_node.where(F.size("segments") > depth), depth, tree)
-    finished.append(_smooth(growing, tree))
+    while True:
+        chains = _chains(growing)
+        names = _distinct_branches(growing, chains, tree)
+        moved = _descend(growing, chains, names, tree)
+        if names.is_empty:
+            finished.append(moved)
+            break
+        # A checkpoint would keep Spark's size estimate, whose digits multiply with every pass.
+        folder = scratch_folder(spark, "url-routes")
+        moved.write.parquet(folder)
+        moved = spark.read.schema(moved.schema).parquet(escape_glob(folder))
+        finished.append(moved.where("segments IS NULL"))
+        growing = moved.where("segments IS NOT NULL")
     template = F.when(F.col("template") == "", "/").otherwise(F.col("template")).alias("template")
     return reduce(DataFrame.unionByName, finished).select("host", "route", template, "bad_share")
 
 
-def _smooth(routes: DataFrame, tree: TreeSettings) -> DataFrame:
-    """Add the totals of each route's node, and move ``bad_share`` from its parent's to its own."""
-    totals = routes.where("n > 0").groupBy("host", "template")
-    nodes = totals.agg(F.sum("n").alias("node_n"), F.sum("n_bad").alias("node_bad"))
-    pulled = F.col("node_bad") + tree.prior_pages * F.col("bad_share")
-    smoothed = F.coalesce(pulled / (F.col("node_n") + tree.prior_pages), "bad_share")
-    joined = Lookup(nodes, ["host", "template"]).join(routes, "left")
-    return joined.withColumn("bad_share", smoothed)
+def _chains(routes: DataFrame) -> Lookup:
+    """Per node, the labels (``node_n``) and bad ones (``node_bad``) at it and each level below."""
+    level = F.explode(F.sequence(F.lit(0), F.size("segments"))).alias("level")
+    reached = routes.where("n > 0").select(*_NODE, "n", "n_bad", level)
+    totals = reached.groupBy(*_NODE, "level").agg(
+        F.sum("n").alias("node_n"), F.sum("n_bad").alias("node_bad")
+    )
+    levels = F.sort_array(F.collect_list(F.struct("level", "node_n", "node_bad"))).alias("levels")
+    chains = totals.groupBy(*_NODE).agg(levels)
+    return Lookup(chains.select(*_NODE, "levels.node_n", "levels.node_bad"), _NODE)
 
 
-def _branch(routes: DataFrame, depth: int, tree: TreeSettings) -> DataFrame:
-    """Extend each template by the route's next segment if that stands out, and else by ``*``."""
-    routes = routes.withColumn("segment", F.col("segments")[depth])
-    branch = ["host", "template", "segment"]
-    branches = routes.groupBy(*branch, "node_n", "node_bad").agg(
-        F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")
-    )
+def _distinct_branches(routes: DataFrame, chains: Lookup, tree: TreeSettings) -> Lookup:
+    """The ``name`` of each branch that stands out at some level of its node's chain."""
+    ahead = F.posexplode("segments").alias("level", "segment")
+    steps = routes.where("n > 0").select(*_NODE, "n", "n_bad", ahead)
+    branches = steps.groupBy(*_BRANCH).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
     # The test of two proportions, for a branch against all its siblings together.
-    pooled, n = F.col("node_bad") / F.col("node_n"), F.col("n")
+    n, node_n = F.col("n"), F.get("node_n", "level")
+    pooled = F.get("node_bad", "level") / node_n
     surplus = F.col("n_bad") - n * pooled
-    variance = n * pooled * (1 - pooled) * (1 - n / F.col("node_n"))
+    variance = n * pooled * (1 - pooled) * (1 - n / node_n)
     stands_out = (variance > 0) & (F.abs(surplus) >= tree.min_z * F.sqrt(variance))
-    distinct = branches.where((n >= tree.min_labelled) & stands_out)
-    names = Lookup(distinct.select(*branch, F.col("segment").alias("name")), branch)
-    extended = F.concat_ws("/", "template", F.coalesce("name", F.lit("*")))
-    named = names.join(routes, "left").withColumn("template", extended)
-    return named.drop("segment", "name", "node_n", "node_bad")
+    distinct = chains.join(branches.where(n >= tree.min_labelled)).where(stands_out)
+    return Lookup(distinct.select(*_BRANCH, F.col("segment").alias("name")), _BRANCH)
+
+
+def _descend(routes: DataFrame, chains: Lookup, names: Lookup, tree: TreeSettings) -> DataFrame:
+    """Take each route to its end or into its branch of the fork, and smooth at every level."""
+
+    def smooth(parent_share: Column, node: Column) -> Column:
+        pulled = node["node_bad"] + tree.prior_pages * parent_share
+        return pulled / (node["node_n"] + tree.prior_pages)
+
+    forks = Lookup(names.facts.groupBy(*_NODE).agg(F.min("level").alias("level")), _NODE)
+    at_fork = forks.join(routes, "left").withColumn("segment", F.get("segments", "level"))
+    joined = chains.join(names.join(at_fork, "left"), "left")
+    reach, goes_on = F.least("level", F.size("segments")), F.isnotnull("segment")
+    passed = F.arrays_zip(*(F.slice(it, 1, reach + 1).alias(it) for it in ("node_n", "node_bad")))
+    branch = F.when(goes_on, F.coalesce("name", F.lit("*")))
+    moved = {
+        "template": F.concat_ws("/", F.concat("template", F.repeat(F.lit("/*"), reach)), branch),
+        "bad_share": F.coalesce(F.aggregate(passed, "bad_share", smooth), "bad_share"),
+        "segments": F.when(goes_on, F.slice("segments", reach + 2, F.size("segments"))),
+    }
+    return joined.withColumns(moved).select(routes.columns)

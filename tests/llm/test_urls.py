@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+
+import pytest
 
 from framevec.llm import recipe
 from framevec.llm.urls import Rule, filter_urls
@@ -76,3 +79,53 @@ def test_templates_learnt_from_noisy_labels_judge_unseen_urls(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert judge(spark, []).collect() == []
+
+
+@pytest.mark.parametrize("depth", [6, 3000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    labelled, expected = [], []
+    for host, n_bad, n_clean in (("few.test", 20, 180), ("many.test", 180, 20)):
+        for name, count, verdict in (("ads", n_bad, "block"), ("news", n_clean, "allow")):
+            section = f"http://{host}{'/x' * depth}/{name}"
+            labelled += [(f"{section}/{n}", name == "ads") for n in range(count)]
+            expected.append((f"{section}/999", f"{'/*' * depth}/{name}/*", verdict))
+    judged = judge(spark, [url for url, _, _ in expected], labelled)
+    assert bag(judged.select("url", "template", "verdict")) == bag(expected)
+
+
+def plain_tree(pages, share, template="", depth=0):
+    """The path, template and bad share of pairs of path and label, one level at a time."""
+    labels = [is_bad for _, is_bad in pages if is_bad is not None]
+    share = (sum(labels) + 10 * share) / (len(labels) + 10)
+    branches, children = defaultdict(list), defaultdict(list)
+    for path, is_bad in pages:
+        if rest := path.split("/")[depth + 1 :]:
+            branches[rest[0]].append((path, is_bad))
+        else:
+            yield path, template or "/", share
+    for name, branch in branches.items():
+        own, stands_out = [is_bad for _, is_bad in branch if is_bad is not None], False
+        if len(own) >= 5:
+            pooled = sum(labels) / len(labels)
+            variance = len(own) * pooled * (1 - pooled) * (1 - len(own) / len(labels))
+            stands_out = variance > 0 and abs(sum(own) - len(own) * pooled) >= 3 * variance**0.5
+        children[name if stands_out else "*"] += branch
+    for name, child in children.items():
+        yield from plain_tree(child, share, f"{template}/{name}", depth + 1)
+
+
+def test_forks_within_forks_equal_a_plain_tree(spark):
+    draw = random.Random(3)
+    pages = [("/x" * depth + "/ads", True) for depth in range(12) for _ in range(30)]
+    pages += [("/x" * 14, False)] * 900
+    for _ in range(300):
+        path = "".join(draw.choices(["/x", "/y"], [6, 1], k=draw.randrange(20)))
+        pages.append((path, draw.choice([True, False, None])))
+    labelled = [(f"http://deep.test{path}", is_bad) for path, is_bad in pages]
+    labels = [is_bad for _, is_bad in pages if is_bad is not None]
+    expected = sorted(plain_tree(pages, min(sum(labels) / len(labels), 0.3)))
+    judged = judge(spark, [url for url, _ in labelled], labelled)
+    found = sorted(judged.select("path", "template", "bad_share").collect())
+    assert [it[:2] for it in found] == [it[:2] for it in expected]
+    assert [it[2] for it in found] == pytest.approx([it[2] for it in expected])
+    assert any(it.template == "/x" * 11 + "/ads" for it in found)
