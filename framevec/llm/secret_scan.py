@@ -8,7 +8,6 @@ with a dictionary of identifiers. If it adds nearly a byte per character, it is
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -23,8 +22,6 @@ from framevec.llm.slices import Arrays, annotate_texts
 MIN_NOVELTY = 0.75
 # A string is measured against this many characters on either side of it.
 CONTEXT_CHARS = 512
-# A cue makes the strings sensitive that start this soon after it, on the same line.
-CUE_REACH = 32
 PLACEHOLDER = "[SECRET]"
 
 # Formats that are always reported: the kind, the pattern, and the least length of its group.
@@ -50,6 +47,25 @@ _CUE = re.compile(rf"(?ai){_CUE_WORDS}|://[^\s/:@]{{1,64}}:(?=[^\s/@]{{1,256}}@)
 _ANY_SIGN = rf"(?i:{_CUE_WORDS})|://[^/:@]+:|AKIA|[0-9a-f]{{24}}"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-](?:\.?[A-Za-z0-9+/_~!#$%^*-]){11,}+={0,2}")
 _PLAIN_WORD = re.compile(r"[^A-Za-z0-9]*[A-Za-z][a-z]*[^A-Za-z0-9]*")
+_WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+
+# A line that is not blank: its indentation and its content.
+_LINE = re.compile(r"(?m)^([^\S\n]*+)(.*\S)")
+_UNFINISHED = (":", "=", ",", "+", "\\", "|", ">")
+_BRACKET = re.compile(r"[][(){}]")
+# The head of a function, class or branch. What it encloses is code rather than a value.
+_CODE_HEAD = re.compile(
+    r"(?:(?:async|export|private|pub|public|static) )*"
+    r"(?:class|def|elif|except|fn|for|func|function|if|while|with) .*[:{]|.*\) ?\{"
+)
+# The start of a key block, a here-document or a quoted value.
+_OPENER = re.compile(
+    r"(-----)BEGIN [A-Z0-9 ]*KEY|<<[-~]?['\"]?([A-Z_]+)|[:=] *[bfr]?(\"{3}|'{3}|[\"'`])"
+)
+# The last line of a key block, which may be too short for a candidate.
+_KEY_TAIL = re.compile(
+    r"(?:\s|\\[nr])++([A-Za-z0-9+/]{1,11}={0,2})(?:\s|\\[nr])++(?:=\S{4}\s+)?-----END"
+)
 
 # Words that names and placeholders in code and configuration are commonly made of.
 IDENTIFIER_WORDS = """
@@ -100,7 +116,7 @@ def scan_secrets(
     ``FORMATS``, each leftmost and not overlapping itself, and last ``novel``. A novel string
     follows a cue such as "bearer", lies outside the formats, and has a ``novelty`` of at least
     ``min_novelty`` compressed bytes per character. ``identifiers`` adds names of your own to the
-    dictionary.
+    dictionary. A cue covers the rest of its line, and all lines over which its value continues.
 
     A null or empty text has no secrets and stays as it is. Every row is scanned by itself, and
     whole, and keeps all its columns but those that the new ones replace.
@@ -149,18 +165,69 @@ class SecretScanner:
         candidate = text[start:end]
         around = text[end : end + CONTEXT_CHARS] + text[max(0, start - CONTEXT_CHARS) : start]
         # A key that is pasted twice must not explain itself.
-        context = around.replace(candidate, "").encode()
-        without, within = map(self._compressor.compress, (context, context + candidate.encode()))
-        return (len(within) - len(without)) / len(candidate)
+        context = around.replace(candidate, "")
+        # Nor must other keys, which teach the compressor their alphabet and so make it look cheap.
+        contexts = {context, _CANDIDATE.sub(_unless_random, context)}
+        return max(self._size(it + candidate) - self._size(it) for it in contexts) / len(candidate)
+
+    def _size(self, text: str) -> int:
+        return len(self._compressor.compress(text.encode()))
+
+
+def _unless_random(string: re.Match) -> str:
+    """Drop a string that changes between cases and digits more often than names do."""
+    return "" if 4 * len(_WORD_OR_NUMBER.findall(string[0])) > len(string[0]) else string[0]
 
 
 def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
-    cues = [cue.span() for cue in _CUE.finditer(text)]
-    for match in _CANDIDATE.finditer(text) if cues else ():
-        n_before = bisect_right(cues, match.start(), key=lambda span: span[0])
-        if n_before and match.start() - (cue_end := cues[n_before - 1][1]) <= CUE_REACH:
-            if "\n" not in text[cue_end : match.start()] and not _PLAIN_WORD.fullmatch(match[0]):
+    for line, start in _sensitive_lines(text):
+        for match in _CANDIDATE.finditer(text, *line.span()):
+            if match.start() >= start and not _PLAIN_WORD.fullmatch(match[0]):
                 yield match.span()
+                if tail := _KEY_TAIL.match(text, match.end()):
+                    yield tail.span(1)
+
+
+def _sensitive_lines(text: str) -> Iterator[tuple[re.Match, int]]:
+    """The lines that a cue covers, each with the place in the text from which it does.
+
+    A value continues after an unfinished line, on lines indented or listed below its cue, on lines
+    that a long string wraps onto, and until its brackets, quotes or key block are closed.
+    """
+    closer, n_open, margin, is_unfinished, may_wrap = "", 0, None, False, False
+    for line in _LINE.finditer(text):
+        indent, content = len(line[1]), line[2]
+        if margin is not None and indent + content.startswith("- ") <= margin:
+            margin = None
+        wraps = may_wrap and _CANDIDATE.fullmatch(content)
+        cue = _CUE.search(text, *line.span())
+        if closer or n_open or margin is not None or is_unfinished or wraps:
+            start = line.start()
+        elif cue:
+            start = cue.start()
+        else:
+            may_wrap = False
+            continue
+        yield line, start
+        covered = text[start : line.end()]
+        is_fence = is_unfinished and not closer and content.startswith("```")
+        closer = "```" if is_fence and content.count("```") == 1 else _awaited(content, closer)
+        is_unfinished = content.endswith(_UNFINISHED)
+        may_wrap = content.endswith(tuple(_CANDIDATE.findall(covered)[-1:]))
+        if not _CODE_HEAD.fullmatch(content):
+            margin = indent if cue and margin is None else margin
+            for bracket in _BRACKET.findall(covered):
+                n_open = max(0, n_open + (1 if bracket in "([{" else -1))
+
+
+def _awaited(line: str, closer: str) -> str:
+    """What closes the quote or block that is open after a line, given what did before it."""
+    at = 0
+    while (at := line.find(closer, at)) >= 0:
+        if not (opener := _OPENER.search(line, at + len(closer))):
+            return ""
+        closer, at = "-----END" if opener[1] else opener[2] or opener[3], opener.end()
+    return closer
 
 
 def _redact(text: str, secrets: Sequence[Secret]) -> str:
