@@ -6,7 +6,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterator, Mapping
-from itertools import islice
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -14,16 +14,23 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from framevec.batches import Batches, extend_batch
+from framevec.batches import Batches, extend_batch, map_batches
 from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.files import escape_glob
+from framevec.operators.skew import spread
 from framevec.operators.versions import latest_per_key
 from framevec.schema import Collection
+from framevec.session import cut_and_measure
 from framevec.sources.folder import open_file_system
 
 KEYS_PER_BLOCK = 1 << 32
 
+_FILES = pa.schema({"name": pa.string()})
+_PAGE_ROWS = 1000
+
 
 def _declaration(collection: Collection) -> dict:
     return {name: field.attributes for name, field in collection.fields.items()}
@@ -75,7 +82,8 @@ class FolderClient:
         self._add_file(collection, keys)
 
     def preview(self, collection: Collection, limit: int) -> list[dict]:
-        return list(islice(self._newest_first(collection), limit))
+        self._check_declaration(collection)
+        return _newest_rows(SparkSession.active(), self, collection, limit)
 
     def parts(self, collection: Collection) -> Iterator[str]:
         self._check_declaration(collection)
@@ -122,14 +130,6 @@ class FolderClient:
         with pq.ParquetFile(self._path(collection, name), filesystem=self._system) as file:
             return file.read(use_threads=False)
 
-    def _newest_first(self, collection: Collection) -> Iterator[dict]:
-        seen = set()
-        for part in sorted(self.parts(collection), reverse=True):
-            for row in self._read_file(collection, part).to_pylist():
-                if row[collection.primary_key] not in seen and "batch_id" in row:
-                    yield {name: row[name] for name in collection.fields}
-                seen.add(row[collection.primary_key])
-
     def _add_file(self, collection: Collection, rows: pa.Table, **constants: str) -> None:
         arrival = time.time_ns()
         for column, value in {**constants, "arrival": arrival}.items():
@@ -140,6 +140,38 @@ class FolderClient:
         self._system.move(draft, self._path(collection, name))
 
 
+def _newest_rows(
+    spark: SparkSession, client: FolderClient, collection: Collection, limit: int
+) -> list[dict]:
+    """Resolve more and more of the newest files on the executors, until enough rows are live.
+
+    Whatever replaces or deletes a row lies in a newer file, so the older files are not needed.
+    """
+    columns = to_arrow_schema(StructType.fromDDL(collection.wire_columns))
+    history = pa.schema([*columns, ("_arrival", pa.int64()), ("_is_deleted", pa.bool_())])
+
+    def name_files(_: Batches) -> Batches:
+        for names in batched(client.parts(collection), _PAGE_ROWS):
+            yield pa.record_batch([list(names)], schema=_FILES)
+
+    def read_files(batches: Batches) -> Batches:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                yield from client.read(collection, name, columns, _PAGE_ROWS)
+
+    listed = map_batches(spark.range(1, numPartitions=1), name_files, _FILES)
+    files, measured = cut_and_measure(listed, n_files=F.count("name"))
+    n_read = 1
+    while True:
+        newest = spread(files.orderBy(F.desc("name")).limit(n_read), "name")
+        deliveries = map_batches(newest, read_files, history)
+        latest = latest_per_key(deliveries, [collection.primary_key], ["_arrival"])
+        rows = latest.where("NOT _is_deleted").limit(limit).toArrow()
+        if len(rows) == limit or n_read >= measured["n_files"]:
+            return rows.select(columns.names).to_pylist()
+        n_read *= 8
+
+
 def read_folder_store(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
     """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``."""
     reader = spark.read.schema(f"{collection.wire_columns}, batch_id string, arrival bigint")

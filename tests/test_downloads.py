@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED
@@ -87,7 +88,25 @@ def test_vectors_of_another_width_fail_the_download(database, tmp_path):
         download(database, tmp_path)
 
 
-def test_a_preview_reads_no_more_files_than_it_needs(tmp_path):
+def test_a_preview_after_a_purge_lists_and_reads_files_in_tasks_only(spark, tmp_path):
+    class TasksOnly(FolderClient):
+        def parts(self, collection):
+            assert TaskContext.get()
+            return super().parts(collection)
+
+        def _read_file(self, collection, name):
+            assert TaskContext.get()
+            return super()._read_file(collection, name)
+
+    put(tmp_path, *map(row, range(15)))
+    client = put(tmp_path, row(14, [2.0]))
+    for key in range(12):
+        client.delete(COLLECTION, "batch", pa.table({"id": [key]}))
+    shown = TasksOnly({"path": str(tmp_path)}).preview(COLLECTION, 10)
+    assert_rows([tuple(it.values()) for it in shown], [row(12), row(13), row(14, [2.0])])
+
+
+def test_a_preview_reads_no_more_files_than_it_needs(spark, tmp_path):
     put(tmp_path, *map(row, range(30)))
     # An older file, made up to be unreadable.
     (tmp_path / COLLECTION.name / "0.parquet").write_text("junk")

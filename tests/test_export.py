@@ -155,7 +155,7 @@ def test_a_store_that_makes_keys_gets_each_row_once_and_no_deletion(database, tm
     assert_rows(receipts, [("insert", 4), ("insert", 4), ("insert", 2)])
 
 
-def test_a_folder_gives_rival_writers_distinct_higher_keys_and_takes_none(tmp_path):
+def test_a_folder_gives_rival_writers_distinct_higher_keys_and_takes_none(spark, tmp_path):
     clients = [FolderClient({"path": str(tmp_path)}) for _ in range(16)]
     rows = pa.table({"video_path": ["a", "b"], "frame_id": [0, 0], "frame_embeddings": [[1], [2]]})
     clients[0].ensure_collection(COLLECTION)
