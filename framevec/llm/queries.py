@@ -1,8 +1,8 @@
 """Ready-made jobs over a corpus folder, each a function of ``(spark, data_dir)``.
 
-Each applies one operator to a whole table of :mod:`framevec.llm.tables`, and returns one row per
-input row. Bulky outputs are reduced to SHA-256 digests, so that two runs are easy to compare. A
-``.sql`` file beside this module states, for DuckDB, what the job of the same name must return.
+Each applies one operator to a whole table of :mod:`framevec.llm.tables`. Bulky outputs are reduced
+to SHA-256 digests, so that two runs are easy to compare. A ``.sql`` file beside this module states,
+for DuckDB, what the job of the same name must return.
 """
 
 from __future__ import annotations
@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 
 from framevec.llm import bpe, recipe
 from framevec.llm.jaccard import jaccard_join
+from framevec.llm.lexical_search import rank_documents
 from framevec.llm.licenses import scan_licenses
+from framevec.llm.multi_index import MultiIndex
 from framevec.llm.quality import QualityModel
 from framevec.llm.secret_scan import scan_secrets
 from framevec.llm.sharding import write_shards
 from framevec.llm.steps import join_facts
 from framevec.llm.substrings import remove_repeated_passages
-from framevec.llm.tables import read_documents, read_labels, read_pages, read_texts
+from framevec.llm.tables import (
+    read_benchmark,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    read_pages,
+    read_texts,
+)
 from framevec.llm.urls import filter_urls, url_path
 from framevec.session import scratch_folder
 
@@ -142,3 +151,14 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = QualityModel.fit(texts, read_labels(spark, data_dir)).judge(texts)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, which is where leaks would be."""
+    return rank_documents(read_texts(spark, data_dir), read_benchmark(spark, data_dir), limit=20)
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find ten neighbours for those whose id is a multiple of 100."""
+    vectors = read_embeddings(spark, data_dir)
+    return MultiIndex(vectors, n_neighbours=10).search(vectors.where("vec_id % 100 = 0"))

@@ -21,6 +21,8 @@ Arrays = Iterator[pa.Array]
 SLICE_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch is buffered several times on its way, and the default size gains nothing for texts.
+SMALL_BATCHES = {_BATCH_SETTING: str(4 * SLICE_BYTES)}
 
 
 def bounded_runs(sizes: np.ndarray, limit: int, max_items: int | None = None) -> Iterator[slice]:
@@ -60,9 +62,8 @@ def annotate_texts(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    # A batch is buffered several times on its way, and the default size gains nothing for texts.
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+        spark.conf.set(_BATCH_SETTING, SMALL_BATCHES[_BATCH_SETTING])
 
     def run(batches: Arrays) -> Arrays:
         slices = (texts[it] for texts in batches for it in text_runs(texts, SLICE_BYTES))

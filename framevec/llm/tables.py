@@ -30,3 +30,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of crawled web pages."""
     return _read(spark, data_dir, "pages")
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id`` and ``text`` of the items that models are evaluated on."""
+    return _read(spark, data_dir, "benchmark")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``label``."""
+    return _read(spark, data_dir, "embeddings")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import re
 from collections import Counter
 from fractions import Fraction
@@ -145,3 +146,56 @@ def mix_targets(sizes: dict, budget: Fraction = Fraction(3, 2), max_epochs: int
             left -= targets[source]
             del weights[source]
     return targets
+
+
+def search_terms(text: str | None) -> list[str]:
+    found = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")
+    return [term.encode().lower().decode() for term in found]
+
+
+def rank_documents(docs: list[tuple], items: list[tuple], limit: int) -> list[tuple]:
+    bags = [(doc_id, bag) for doc_id, text in docs if (bag := Counter(search_terms(text)))]
+    holders = Counter(term for _, bag in bags for term in bag)
+    n_docs, n_terms, ranked = len(bags), sum(bag.total() for _, bag in bags), []
+    for item_id, text in items:
+        terms, scored = search_terms(text), []
+        weights = [int(1000 * math.log((2 * n_docs + 2) / (2 * holders[it] + 1))) for it in terms]
+        for doc_id, bag in bags:
+            m = 75 + 25 * bag.total() * n_docs // n_terms
+            gains = (10**9 * bag[term] // (1000 * bag[term] + 12 * m) for term in terms)
+            if score := math.sumprod(weights, gains):
+                scored.append((doc_id, score))
+        scored.sort(key=lambda it: (-it[1], it[0] is None, it[0]))
+        ranked += ((item_id, rank, *it) for rank, it in enumerate(scored[:limit], 1))
+    return ranked
+
+
+def nearest(vectors: list[tuple], queries: list[tuple], limit: int) -> list[tuple]:
+    found = []
+    for query_id, query in queries:
+        others = sorted((math.dist(query, it), i) for i, it in vectors if i != query_id)
+        found += ((query_id, rank, i, far) for rank, (far, i) in enumerate(others[:limit], 1))
+    return found
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def are_one_edit_apart(one: str, other: str) -> bool:
+    same = len(os.path.commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    return one != other and (one[1:] in (other, other[1:]) or one == other[1:])
+
+
+def group_spellings(counts: dict[str, int]) -> list[tuple]:
+    forms, n_near = {}, {}
+    for word, n in counts.items():
+        near = [other for other in counts if are_one_edit_apart(word, other)]
+        best = min(near, key=lambda it: (-counts[it], it), default=None)
+        forms[word], n_near[word] = best if near and counts[best] >= 2 * n else None, len(near)
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [(w, forms[w], root(w), n, n_near[w], counts.get(forms[w])) for w, n in counts.items()]
