@@ -26,6 +26,7 @@ from framevec.plans.pending import MODES
 from framevec.plans.phases import run_job
 from framevec.session import build_session
 from framevec.sinks.database import Database
+from framevec.sinks.export import repair_store
 
 
 def _job_file(path: Path) -> JobConfig:
@@ -77,6 +78,14 @@ def _download(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"the local collection holds {rows.count()} rows")
 
 
+def _repair_store(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    phase, database = _phase_with_store(arguments), Database(spark, arguments.database)
+    collection = FEATURES[arguments.feature].find_collection(phase.collections)
+    receipts = repair_store(database, collection, phase.export)
+    mended = sorted(receipts.groupBy("action").sum("n_rows").collect())
+    print(", ".join(f"{count} rows {action}" for action, count in mended) or "the store is intact")
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = run_report(Database(spark, arguments.database).read(RUN_EVENTS.name))
     newest_first = report.orderBy(["run_id", "phase"], ascending=[False, True])
@@ -100,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run, "run all phases of a job file")
     store = add_command("preview-store", _preview_store, "show rows of a job's external store")
     download = add_command("download", _download, "copy a feature from a job's external store")
-    for command in (run, store, download):
+    repair = add_command("repair-store", _repair_store, "check and mend a job's external store")
+    for command in (run, store, download, repair):
         command.add_argument("--config-path", "--config_path", type=Path, required=True)
     run.add_argument("--warehouse", required=True, help="shared folder that holds the databases")
     run.add_argument(
@@ -124,9 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     preview = add_command("preview", _preview, "show the first rows of a feature's collection")
     report = add_command("report", _report, "show how the latest runs went")
     compact = add_command("compact", _compact, "drop the rows that reruns have replaced")
-    for command in (preview, report, compact, download):
+    for command in (preview, report, compact, download, repair):
         command.add_argument("database", help="the folder of one database in the warehouse")
-    for command in (preview, store, compact, download):
+    for command in (preview, store, compact, download, repair):
         command.add_argument("feature", choices=FEATURES)
     report.add_argument("--last", type=int, default=20, help="how many runs and phases to show")
     return parser

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,14 +103,6 @@ class Lookup:
             return rows.join(F.broadcast(self.facts), self.on, how)
         return salted_join(rows, self.facts, self.on, how)
 
-    def key_range(self) -> Column:
-        """A condition that all matching rows meet, and that lets a scan skip whole row groups."""
-        ordered = [it for it in self.on if isinstance(self.facts.schema[it].dataType, _ORDERED)]
-        if not ordered:
-            return F.lit(True)
-        bounds = self.facts.agg(*(F.array(F.min(name), F.max(name)) for name in ordered)).first()
-        return reduce(and_, (F.col(name).between(*pair) for name, pair in zip(ordered, bounds)))
-
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop the rows without a match if that takes no shuffle; otherwise leave them all."""
         return self.join(rows, "left_semi") if self.is_small else rows
@@ -122,6 +113,12 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *by)
 
 
+def highest(rows: DataFrame, column: str) -> Any:
+    """The greatest value of a column, if it has any. Unlike ``max``, it takes no shuffle."""
+    top = rows.select(quoted(column)).orderBy(F.desc(quoted(column))).first()
+    return top[0] if top else None
+
+
 def has_few_files(rows: DataFrame) -> bool:
     """Whether a table's own files might be too few to occupy the cluster."""
     return len(rows.inputFiles()) < task_slots(rows.sparkSession)

@@ -5,31 +5,20 @@ Nothing here changes the store. A store or collection that cannot be read fails
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from functools import partial
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from framevec.batches import Batches, extend_batch, map_batches
 from framevec.errors import ConfigError
 from framevec.features import feature_named
-from framevec.operators.skew import Lookup, spread
-from framevec.operators.versions import current_rows
+from framevec.operators.skew import Lookup
 from framevec.plans.maintenance import PREVIEW_ROWS
 from framevec.schema import DENSE_VECTORS, Collection, quoted
-from framevec.session import cut_lineage
-from framevec.sinks.clients import VectorClient, VectorStore
+from framevec.sinks.clients import VectorStore
 from framevec.sinks.database import Database
-
-_PARTS = pa.schema({"part": pa.string()})
-_PARTS_PER_BATCH = 10_000
-_HISTORY = {"_arrival": pa.int64(), "_is_deleted": pa.bool_()}
+from framevec.sinks.store_scan import scan_store
 
 
 def preview_feature(store: VectorStore, declared: Sequence[Collection], name: str) -> list[dict]:
@@ -62,51 +51,14 @@ def download_feature(
 
 
 def read_store(spark: SparkSession, store: VectorStore, collection: Collection) -> DataFrame:
-    """What a store's collection holds: one row per key, with the declared types.
-
-    One task names the collection's parts and many read them, page by page. The pages are kept on
-    shared storage, so the store is read once. Rows that it hands over twice are found by their keys
-    alone, and the vectors of the others are not shuffled.
-    """
-    if not collection.primary_key:
-        raise ConfigError(f"{collection.name!r} needs a primary key to be read from a store")
-    columns = to_arrow_schema(StructType.fromDDL(collection.wire_columns))
-    schema = pa.schema([*columns, *_HISTORY.items()])
-    one_task = spark.range(1, numPartitions=1)
-    parts = map_batches(one_task, partial(_name_parts, store.connect, collection), _PARTS)
-    read = partial(_read_parts, store.connect, collection, columns, schema, store.batch_size)
-    version = F.struct(F.zeroifnull("_arrival"), F.monotonically_increasing_id())
-    pages = map_batches(spread(parts, "part"), read, schema).withColumn("_version", version)
-    fetched = cut_lineage(_with_declared_widths(pages, collection))
-    held = current_rows(fetched, [collection.primary_key], "_version")
-    values = {name: F.parse_json(quoted(name)) for name in collection.json_fields}
-    return held.where("_is_deleted IS NOT TRUE").drop(*_HISTORY, "_version").withColumns(values)
+    """What a store's collection holds: one row per key, with the declared types."""
+    held = scan_store(spark, store, collection, partial(_with_declared_widths, collection))
+    return held.withColumns({name: F.parse_json(quoted(name)) for name in collection.json_fields})
 
 
-def _with_declared_widths(rows: DataFrame, collection: Collection) -> DataFrame:
+def _with_declared_widths(collection: Collection, rows: DataFrame) -> DataFrame:
     """Fail at the first vector that shows the store's collection to be of another width."""
     for field in (it for it in collection.fields.values() if it.dtype in DENSE_VECTORS):
         fits = F.coalesce(F.array_size(quoted(field.name)) == field.dim, F.lit(True))
         rows = rows.where(F.assert_true(fits, f"the store's vectors do not fit {field}").isNull())
     return rows
-
-
-def _name_parts(connect: Callable[[], VectorClient], collection: Collection, _: Batches) -> Batches:
-    with closing(connect()) as client:
-        for names in batched(client.parts(collection), _PARTS_PER_BATCH):
-            yield pa.record_batch([list(names)], schema=_PARTS)
-
-
-def _read_parts(
-    connect: Callable[[], VectorClient],
-    collection: Collection,
-    columns: pa.Schema,
-    schema: pa.Schema,
-    page_rows: int,
-    parts: Batches,
-) -> Batches:
-    for batch in parts:
-        with closing(connect()) as client:
-            for part in batch["part"].to_pylist():
-                for page in client.read(collection, part, columns, page_rows):
-                    yield extend_batch(page, schema)

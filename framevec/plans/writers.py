@@ -29,6 +29,7 @@ MESSAGE_RECEIPTS = Table(
     "message_receipts",
     """message_id BIGINT, queued_at TIMESTAMP, video_path STRING, message_frame INT,
     collection STRING, status STRING, n_rows BIGINT""",
+    by_video=True,
 )
 QUARANTINED_MESSAGES = Table(
     "quarantined_messages", f"{TABLE_COLUMNS['feature_messages']}, status STRING"
@@ -91,9 +92,9 @@ def standing_receipts(
     snapshot: Snapshot, collection: str, subjects: Lookup | None = None
 ) -> DataFrame:
     """The receipt of the latest message about each frame or video of a collection."""
-    nearby = subjects and snapshot.paths_for(MESSAGE_RECEIPTS.name, subjects.facts)
-    receipts = snapshot.read(MESSAGE_RECEIPTS.name, nearby).where(F.col("collection") == collection)
-    receipts = receipts.withColumn("subject", _subject())
+    name = MESSAGE_RECEIPTS.name
+    receipts = snapshot.read_near(name, subjects) if subjects else snapshot.read(name)
+    receipts = receipts.where(F.col("collection") == collection).withColumn("subject", _subject())
     if subjects:
         receipts = subjects.prefilter(receipts.withColumn("digest", F.xxhash64("subject")))
     return latest_per_key(receipts, ["subject"], _ORDER)
@@ -114,7 +115,7 @@ def merge_messages(
     if transaction.paths(MESSAGE_RECEIPTS.name):
         winners = cut_lineage(winners)
         digests = winners.select(F.xxhash64("subject").alias("digest"), "video_path")
-        subjects = Lookup(digests, ["digest"])
+        subjects = transaction.lookup(digests, ["digest"])
         standing = standing_receipts(transaction, collection.name, subjects)
         standing = standing.select("subject", F.struct(*_ORDER).alias("standing"))
         is_newer = F.col("standing").isNull() | (F.struct(*_ORDER) > F.col("standing"))

@@ -113,14 +113,20 @@ class Field:
 
 
 class Table:
-    """A named table with fixed columns. Its ``auto_key`` column is filled in on writing."""
+    """A named table with fixed columns. Its ``auto_key`` column is filled in on writing.
 
-    def __init__(self, name: str, columns: str, auto_key: str | None = None):
+    A table whose rows are looked up or replaced ``by_video`` is partitioned by its ``video_path``.
+    """
+
+    def __init__(
+        self, name: str, columns: str, auto_key: str | None = None, by_video: bool = False
+    ):
         if not re.fullmatch(r"\w[\w.-]*", name):
             raise ConfigError(f"{name!r} is not a table name")
         self.name = name
         self.columns = columns
         self.auto_key = auto_key
+        self.by_video = by_video
 
     @cached_property
     def schema(self) -> StructType:
@@ -146,6 +152,7 @@ class Collection(Table):
             name,
             ", ".join(f"{quoted(field.name)} {field.stored_type}" for field in fields),
             auto_key=next((field.name for field in fields if field.auto_id), None),
+            by_video=any((it.name, it.stored_type) == ("video_path", "string") for it in fields),
         )
 
     @classmethod

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 
@@ -27,6 +27,9 @@ class VectorClient(Protocol):
     def ensure_collection(self, collection: Collection, makes_keys: bool = False) -> bool:
         """Create the collection unless it exists, and tell whether it makes its own keys."""
 
+    def collection_id(self, collection: Collection) -> str:
+        """The id that the collection got when it was created. Fail if it is absent."""
+
     def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
         """Store rows by their primary key, so that sending them again changes nothing."""
 
@@ -36,6 +39,9 @@ class VectorClient(Protocol):
     def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
         """Remove the rows with these primary keys, if they are there."""
 
+    def is_unused(self, collection: Collection) -> bool:
+        """Whether the collection surely holds no row, if that can be told without reading it."""
+
     def preview(self, collection: Collection, limit: int) -> list[dict]:
         """Any ``limit`` rows, or all if there are fewer."""
 
@@ -66,6 +72,17 @@ def fingerprint(value: Any) -> str:
     return hashlib.blake2b(repr(value).encode(), digest_size=16).hexdigest()
 
 
+def _identity(client: VectorClient, collection: Collection) -> str:
+    return fingerprint((collection.name, client.collection_id(collection)))
+
+
+class Holding(NamedTuple):
+    """A store's collection: its :meth:`~VectorStore.identity`, and whether it is surely empty."""
+
+    identity: str
+    is_unused: bool
+
+
 @dataclass(frozen=True)
 class VectorStore:
     """A store and how hard to press it. ``options`` go to the client of ``sink_type``.
@@ -102,11 +119,12 @@ class VectorStore:
         return partial(_CLIENTS[self.sink_type], dict(self.options))
 
     def identity(self, collection: Collection) -> str:
-        """Names a collection of this store without giving away any of the options."""
-        return fingerprint((self.sink_type, sorted(self.options.items()), collection.name))
+        """Names one life of a collection. It outlasts a new address or password, but not a drop."""
+        with closing(self.connect()) as client:
+            return _identity(client, collection)
 
-    def ensure(self, *collections: Collection) -> None:
-        """Create the collections that the store lacks, which also proves that it can be reached."""
+    def ensure(self, *collections: Collection) -> list[Holding]:
+        """Create the collections that the store lacks, and tell how each one is found."""
         with closing(self.connect()) as client:
             for collection in collections:
                 if not collection.primary_key:
@@ -114,6 +132,7 @@ class VectorStore:
                 if client.ensure_collection(collection, self.makes_keys) != self.makes_keys:
                     needed = MIRROR if self.makes_keys else AT_LEAST_ONCE
                     raise SchemaMismatchError(f"{collection.name!r} needs the delivery {needed}")
+            return [Holding(_identity(client, it), client.is_unused(it)) for it in collections]
 
     def preview(self, collection: Collection, limit: int) -> list[dict]:
         """Up to ``limit`` of the rows that the store holds."""

@@ -10,10 +10,10 @@ needed. A database takes one writing job at a time.
 from __future__ import annotations
 
 import json
-import re
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import accumulate
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 
@@ -22,27 +22,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from framevec.errors import ConcurrentWriteError, ConfigError, SchemaMismatchError
 from framevec.files import SharedFolder, escape_glob, path_of_uri
-from framevec.operators.skew import Lookup
+from framevec.operators.skew import Lookup, highest
 from framevec.schema import Collection, Field, Table, quoted
-from framevec.session import settings
-from framevec.sinks import buckets
+from framevec.sinks import layout
+from framevec.sinks.layout import BUCKET, ROUTE
 
-# In a routed write, the column that names each row's table.
-ROUTE = "route"
+# In the result of ``read_near``, the column that names each row's file.
+FILE = "_file"
 MAX_KEY = 2**63 - 1
-PATHS_WORTH_PRUNING = 4
 SMALL_FILE_BYTES = 16 << 20
 
-_PARQUET_OPTIONS = {
-    "maxRecordsPerFile": "250000",
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-}
-
 
 class StreamBatch(NamedTuple):
     """Names one micro-batch of one stream, so that a replay can be recognised."""
@@ -64,47 +57,32 @@ def _with_paths(tables: dict[str, dict], old: str, new: str) -> dict[str, dict]:
     return {name: it | {"paths": list(map(swap, it["paths"]))} for name, it in tables.items()}
 
 
-def _write_name(path: str) -> str:
-    """The name of the folder under ``data/`` that a path lies in."""
-    return path.rpartition("/data/")[2].partition("/")[0]
+def _lineage(path: str) -> list[str]:
+    """All folders above a path, from the root down, and then the path itself."""
+    return list(accumulate(path.split("/"), "{}/{}".format))
 
 
-def _collect_files(rows: DataFrame) -> list[str]:
-    """The distinct ``file_path`` values: never more than the listing that Spark itself holds."""
-    return sorted(path_of_uri(uri) for (uri,) in rows.select("file_path").distinct().collect())
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE, F.col("_metadata.file_path"))
 
 
-def _buckets_of(rows: DataFrame) -> Column:
-    has_key = dict(rows.dtypes).get(buckets.KEY) == "string"
-    return (buckets.occupied() if has_key else F.lit(None)).alias("buckets")
+def _collect_files(rows: DataFrame) -> list[str]:
+    """The distinct files of some rows: never more than the listing that Spark itself holds."""
+    return sorted(path_of_uri(uri) for (uri,) in rows.select(FILE).distinct().collect())
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write rows to a new folder, with settings that suit tables of vectors."""
-    writer = rows.write.options(**_PARQUET_OPTIONS)
-    for column in rows.schema:
-        if isinstance(column.dataType, ArrayType):
-            # Vector elements compress faster without a dictionary, and are never filtered on.
-            for wasted in ("enable.dictionary", "column.statistics.enabled"):
-                writer.option(f"parquet.{wasted}#{column.name}.list.element", "false")
-        if re.search("binary|array<array", column.dataType.simpleString()):
-            # By default a page is first measured after a hundred rows: too late for large ones.
-            writer.option("parquet.page.size.row.check.min", 1)
-            writer.option("parquet.page.size.row.check.max", 16)
-    writer.parquet(path, partitionBy=partition_by)
-
-
 class Snapshot:
     """The tables of a database as of its newest commit."""
 
-    def __init__(self, spark: SparkSession, folder: SharedFolder, version: int):
+    def __init__(self, spark: SparkSession, folder: SharedFolder, version: int, n_buckets: int):
         self.spark = spark
         self._folder = folder
         self.version = version
+        self.n_buckets = n_buckets
         self._tables: dict[str, dict] = {}
         self._batches: dict[str, int] = {}
         # Small JSON values that jobs keep by name. A transaction commits changes to them.
@@ -113,6 +91,7 @@ class Snapshot:
             commit = json.loads(folder.read(_commit_name(self.version)))
             self._tables = _with_paths(commit["tables"], "./", f"{folder.path}/")
             self._batches, self.memos = commit["batches"], commit.get("memos", {})
+            self.n_buckets = commit.get("n_buckets", n_buckets)
 
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
@@ -144,10 +123,8 @@ class Snapshot:
 
     def read(self, name: str, among: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or only those that lie in some of its paths."""
-        schema, paths = self.schema(name), self.paths(name) if among is None else among
-        if not paths:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
+        paths = self.paths(name) if among is None else among
+        return layout.read_files(self.spark, self.schema(name), paths)
 
     def next_key(self, table: Table) -> int:
         """A number above all automatic keys so far, and not above any that is yet to come."""
@@ -161,32 +138,48 @@ class Snapshot:
     def has_batch(self, batch: StreamBatch) -> bool:
         return batch.number <= self._batches.get(batch.stream_id, -1)
 
-    def read_matching(self, name: str, keys: Lookup) -> DataFrame:
-        """The rows that match ``keys``. Of files without such rows, only the keys are read."""
-        files = self._files_matching(name, keys, self.paths(name))
-        return keys.join(self.read(name, files), "left_semi")
+    def lookup(self, keys: DataFrame, on: Sequence[str] | None = None) -> Lookup:
+        """Get ``keys`` ready to be searched for. Of videos, the buckets and range are noted."""
+        if dict(keys.dtypes).get("video_path") != "string":
+            return Lookup(keys, on)
+        buckets = F.collect_set(layout.hash_range(self.n_buckets))
+        return Lookup(keys, on, buckets=buckets, low=F.min("video_path"), high=F.max("video_path"))
 
-    def paths_for(
-        self, name: str, keys: DataFrame, among: Sequence[str] | None = None
-    ) -> list[str]:
-        """The paths of a table, or ``among`` some, that may hold rows of the videos in ``keys``."""
-        among = self.paths(name) if among is None else list(among)
-        known = self._entry(name).get("buckets")
-        if len(among) <= PATHS_WORTH_PRUNING or not known or buckets.KEY not in keys.columns:
-            return among
-        wanted = keys.agg(buckets.occupied()).first()[0]
-        return [it for it in among if buckets.may_overlap(known.get(_write_name(it)), wanted)]
+    def read_near(self, name: str, keys: Lookup, among: Sequence[str] | None = None) -> DataFrame:
+        """The rows that may match a :meth:`lookup`, each with its ``_file``: those of its buckets.
 
-    def _files_matching(self, name: str, keys: Lookup, among: Sequence[str]) -> list[str]:
-        among = [] if keys.is_empty else self.paths_for(name, keys.facts.select(keys.on), among)
-        if not among:
+        Attached files lie in no bucket, and so are all read until a compaction rewrites them.
+        """
+        paths = [] if keys.is_empty else self.paths(name) if among is None else among
+        buckets, own = keys.measured.get("buckets"), set()
+        if buckets and self._entry(name).get("by_video"):
+            own = {path for path in paths if layout.is_partitioned(self._folder.path, path)}
+        scans = [self.read(name, [path for path in paths if path not in own])]
+        if own:
+            pruned = layout.read_buckets(self.spark, self.schema(name), sorted(own), buckets)
+            scans = [pruned, *scans] if len(own) < len(paths) else [pruned]
+        if not paths:
+            return scans[0].withColumn(FILE, F.lit(""))
+        return reduce(DataFrame.union, map(_with_file, scans))
+
+    def files_matching(
+        self, name: str, keys: Lookup, among: Sequence[str] | None = None
+    ) -> list[str]:
+        """The files, of all paths or ``among`` some, with rows that match. Only keys are read."""
+        if keys.is_empty or not (self.paths(name) if among is None else among):
             return []
-        located = self.read(name, among).select(*keys.on, "_metadata.file_path")
-        if len(among) > PATHS_WORTH_PRUNING:
-            located = located.where(keys.key_range())
+        located = self.read_near(name, keys, among).select(*map(quoted, keys.on), FILE)
+        if "video_path" in keys.on and keys.measured.get("high"):
+            # Within a file, this lets Spark skip row groups.
+            in_range = F.col("video_path").between(keys.measured["low"], keys.measured["high"])
+            located = located.where(in_range)
         matches = keys.join(located if keys.is_small else located.distinct(), "left_semi")
         return _collect_files(matches)
 
+    def read_matching(self, name: str, keys: Lookup) -> DataFrame:
+        """The rows that match ``keys``. Of files without such rows, only the keys are read."""
+        return keys.join(self.read(name, self.files_matching(name, keys)), "left_semi")
+
 
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the changes made so far."""
@@ -195,7 +188,8 @@ class Transaction(Snapshot):
         """Add an empty table unless it exists, and tell whether it was added."""
         declared = table.schema.jsonValue()
         if table.name not in self._tables:
-            self._tables[table.name] = {"schema": declared, "paths": [], "next_key": 1}
+            empty = {"paths": [], "next_key": 1}
+            self._tables[table.name] = {"schema": declared, "by_video": table.by_video, **empty}
             return True
         if self._tables[table.name]["schema"] != declared:
             raise SchemaMismatchError(f"{table.name!r} exists and differs from its declaration")
@@ -206,7 +200,7 @@ class Transaction(Snapshot):
 
         The files are shared rather than duplicated, which is safe because no job changes a file.
         """
-        found = self.spark.read.parquet(escape_glob(path)).schema
+        found = self.spark.read.parquet(escape_glob(path), recursiveFileLookup=True).schema
         if _column_types(found) != _column_types(table.schema):
             raise SchemaMismatchError(
                 f"{path} holds {found.simpleString()}, but {table.name!r} is declared as "
@@ -217,8 +211,7 @@ class Transaction(Snapshot):
         entry = self._entry(table.name)
         entry["paths"] = [SharedFolder(self.spark, path).path]
         if table.auto_key:
-            highest = self.read(table.name).agg(F.max(quoted(table.auto_key))).first()[0]
-            entry["next_key"] = max(highest or 0, 0) + 1
+            entry["next_key"] = max(highest(self.read(table.name), table.auto_key) or 0, 0) + 1
 
     def pin(self, name: str, pin: str) -> None:
         """Keep a table's present rows readable under the name ``pin``. No file is copied."""
@@ -244,27 +237,28 @@ class Transaction(Snapshot):
             self.create(table)
         seen = Observation()
         numbered = rows.withColumn("_number", F.monotonically_increasing_id())
-        numbered = numbered.observe(seen, F.expr("max(_number) AS highest"), _buckets_of(rows))
+        numbered = numbered.observe(seen, F.expr("max(_number) AS highest"))
         routed = self._as_stored(numbered, [*tables, *staging])
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = layout.new_write()
         path = f"{self._folder.path}/{folder}"
-        # With one open file per route, tasks stream their rows out instead of sorting them first.
-        with settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "32"}):
-            write_parquet(routed, path, partition_by=ROUTE)
+        bucket = self._bucket([table.name for table in tables])
+        layout.write_partitions(routed.withColumn(BUCKET, bucket), path)
         for table in tables:
             if self._folder.exists(f"{folder}/{ROUTE}={table.name}"):
                 entry = self._entry(table.name)
                 entry["paths"].append(f"{path}/{ROUTE}={table.name}")
-                self._note_buckets(table.name, path, seen)
                 if table.auto_key:
                     entry["next_key"] += seen.get["highest"] + 1
                     if entry["next_key"] > MAX_KEY:
                         raise OverflowError(f"{table.name!r} has run out of 64-bit keys")
-        return self.spark.read.schema(routed.schema).parquet(escape_glob(path))
+        return self.spark.read.schema(routed.schema).parquet(escape_glob(path)).drop(BUCKET)
 
-    def _note_buckets(self, name: str, path: str, seen: Observation) -> None:
-        if occupied := seen.get.get("buckets"):
-            self._entry(name).setdefault("buckets", {})[_write_name(path)] = buckets.pack(occupied)
+    def _bucket(self, names: Sequence[str]) -> Column:
+        """The bucket of a row that is routed to one of these tables. Logs have only one."""
+        by_video = [name for name in names if self._entry(name).get("by_video")]
+        if not by_video:
+            return F.lit(0)
+        return F.when(F.col(ROUTE).isin(by_video), layout.hash_range(self.n_buckets)).otherwise(0)
 
     def _as_stored(self, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """The columns of all ``tables``; each is null on the rows of tables that lack it."""
@@ -294,44 +288,47 @@ class Transaction(Snapshot):
         self.create(table)
         entry, seen = self._entry(table.name), Observation()
         key = F.col(quoted(table.auto_key)) if table.auto_key else F.lit(0)
-        observed = rows.observe(seen, F.max(key).alias("highest"), _buckets_of(rows))
-        path = self._write_unchanged(table.name, observed)
-        if (highest := seen.get.get("highest")) is not None:
-            entry["paths"].append(path)
-            entry.update(next_key=max(entry["next_key"], highest + 1), adopted_in=self.version + 1)
-            self._note_buckets(table.name, path, seen)
+        paths = self._write_unchanged(table.name, rows.observe(seen, F.max(key).alias("last")))
+        if paths:
+            entry["paths"] += paths
+            entry["next_key"] = max(entry["next_key"], seen.get["last"] + 1)
+            entry["adopted_in"] = self.version + 1
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Make ``rows``, with the keys they have, the whole content of a table."""
-        self._entry(name)["paths"] = [self._write_unchanged(name, rows)]
+        self._entry(name)["paths"] = self._write_unchanged(name, rows)
 
     def put(self, table: Table, rows: pa.Table) -> None:
         """Make a few local rows, such as a model's parameters, the whole content of a table."""
+        if table.by_video:
+            raise ConfigError(f"{table.name!r} is kept in buckets, which only Spark can write")
         self.create(table)
         content = pa.BufferOutputStream()
         pq.write_table(rows.cast(to_arrow_schema(table.schema)), content)
-        file = f"data/{uuid.uuid4().hex}/{ROUTE}={table.name}/part-0.parquet"
+        file = f"{layout.new_write()}/{ROUTE}={table.name}/{BUCKET}=0/part-0.parquet"
         self._folder.publish(file, content.getvalue().to_pybytes())
         self._entry(table.name)["paths"] = [f"{self._folder.path}/{file}"]
 
-    def delete(self, name: str, keys: DataFrame, among: Sequence[str] | None = None) -> None:
+    def delete(self, name: str, keys: DataFrame, among: Sequence[str] | None = None) -> list[str]:
         """Drop the rows that match a row of ``keys``, everywhere or ``among`` some paths only.
 
-        Only the files that hold such rows are rewritten.
+        Only the files that hold such rows are rewritten. Returns the paths that hold what is left
+        of the searched ones, for a later search among the same rows.
         """
-        among = self.paths(name) if among is None else among
+        among = self.paths(name) if among is None else list(among)
         if not among:
-            return
-        doomed = Lookup(keys.distinct())
-        touched = self._files_matching(name, doomed, among)
+            return among
+        doomed = self.lookup(keys)
+        if not doomed.is_small:
+            doomed = self.lookup(doomed.facts.distinct())
+        touched = self.files_matching(name, doomed, among)
         if not touched:
-            return
-        rows = self.read(name, touched).withColumn("_file", F.col("_metadata.file_path"))
-        survivors = doomed.join(rows, "left_anti")
+            return among
+        survivors = doomed.join(_with_file(self.read(name, touched)), "left_anti")
         if not doomed.is_small:
             # The join shuffled the rows. Rejoining neighbours keeps later deletes local.
-            survivors = survivors.hint("rebalance", "_file").sortWithinPartitions(doomed.on)
-        self._swap_files(name, touched, survivors)
+            survivors = survivors.hint("rebalance", FILE).sortWithinPartitions(doomed.on)
+        return [*self._without(name, among, touched), *self._swap_files(name, touched, survivors)]
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows`` and drop the earlier rows that have the same ``key``."""
@@ -343,38 +340,39 @@ class Transaction(Snapshot):
         if len(self.paths(name)) < 2:
             return
         files = self.read(name).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-        small = _collect_files(files.select("_metadata.file_path"))
+        small = _collect_files(_with_file(files))
         if len(small) > 1:
             self._swap_files(name, small, self.read(name, small))
 
-    def _write_unchanged(self, name: str, rows: DataFrame) -> str:
-        path = f"{self._folder.path}/data/{uuid.uuid4().hex}/{ROUTE}={name}"
-        write_parquet(rows.select(*map(quoted, self.schema(name).names)), path)
-        return path
-
-    def _swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of some files. A folder that loses one is listed by file."""
-        gone, parents = set(files), {file.rpartition("/")[0] for file in files}
-        paths = self.paths(name)
-        whole = [path for path in paths if path not in gone and path not in parents]
-        opened = self.read(name, [path for path in paths if path in parents])
-        listed = set(map(path_of_uri, opened.inputFiles()))
-        if nested := gone - listed - set(paths):
-            raise ConfigError(f"{name!r} cannot change, as {nested.pop()} lies in a subfolder")
-        siblings = sorted(listed - gone)
-        seen = Observation()
-        written = self._write_unchanged(name, rows.observe(seen, _buckets_of(rows)))
-        self._note_buckets(name, written, seen)
-        self._entry(name)["paths"] = [*whole, *siblings, written]
+    def _write_unchanged(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows as they are, and return their folder, or nothing if there were no rows."""
+        folder = layout.new_write()
+        stored = rows.select(*map(quoted, self.schema(name).names), F.lit(name).alias(ROUTE))
+        bucketed = stored.withColumn(BUCKET, self._bucket([name]))
+        layout.write_partitions(bucketed, f"{self._folder.path}/{folder}")
+        written = f"{folder}/{ROUTE}={name}"
+        return [f"{self._folder.path}/{written}"] if self._folder.exists(written) else []
+
+    def _swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> list[str]:
+        """Put ``rows`` in the place of some files, and return where they went."""
+        written = self._write_unchanged(name, rows)
+        self._entry(name)["paths"] = [*self._without(name, self.paths(name), files), *written]
+        return written
+
+    def _without(self, name: str, paths: Sequence[str], files: Sequence[str]) -> list[str]:
+        """Take files out of some paths. A folder that loses one is listed by what else it holds."""
+        broken = {folder for file in files for folder in _lineage(file)}
+        opened = self.read(name, sorted(broken.intersection(paths).difference(files)))
+        siblings = set(map(path_of_uri, opened.inputFiles())) - broken
+        whole = {next(it for it in _lineage(file) if it not in broken) for file in siblings}
+        return [*(path for path in paths if path not in broken), *sorted(whole)]
 
     def commit(self, batch: StreamBatch | None = None) -> None:
         if batch:
             self._batches[batch.stream_id] = batch.number
-        for entry in self._tables.values():
-            held = set(map(_write_name, entry["paths"])) & entry.get("buckets", {}).keys()
-            entry["buckets"] = {name: entry["buckets"][name] for name in sorted(held)}
         tables = _with_paths(self._tables, f"{self._folder.path}/", "./")
-        content = json.dumps({"tables": tables, "batches": self._batches, "memos": self.memos})
+        state = {"batches": self._batches, "memos": self.memos, "n_buckets": self.n_buckets}
+        content = json.dumps({"tables": tables, **state})
         try:
             self._folder.publish(_commit_name(self.version + 1), content.encode())
         except FileExistsError as error:
@@ -383,10 +381,17 @@ class Transaction(Snapshot):
 
 
 class Database:
-    """A set of tables under one folder. Opening or reading it creates nothing."""
+    """A set of tables under one folder. Opening or reading it creates nothing.
+
+    Tables that change video by video are partitioned into ``n_buckets``. The first commit fixes
+    that number, by default from the size of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
+        if n_buckets is not None and n_buckets < 1:
+            raise ConfigError("a database needs at least one bucket")
         self.spark = spark
+        self._n_buckets = n_buckets or layout.usual_buckets(spark)
         self._folder = SharedFolder(spark, path)
         self.path = self._folder.path
         self._version = 0
@@ -400,7 +405,10 @@ class Database:
         return self._version
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._folder, self._newest_version())
+        return Snapshot(self.spark, self._folder, self._newest_version(), self._n_buckets)
+
+    def _begin(self) -> Transaction:
+        return Transaction(self.spark, self._folder, self._newest_version(), self._n_buckets)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later commits do not change the returned DataFrame."""
@@ -409,18 +417,18 @@ class Database:
     def unused_files(self) -> list[str]:
         """The data files that no table or pin holds. They can go once no job is running."""
         used = self.snapshot().all_paths()
-        files = self._folder.glob("data/*/*/*.parquet")
-        return [file for file in files if used.isdisjoint((file, file.rpartition("/")[0]))]
+        files = self._folder.glob("data/*/*/*/*.parquet")
+        return [file for file in files if used.isdisjoint(_lineage(file))]
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. An existing one is left alone, but must match."""
-        transaction = Transaction(self.spark, self._folder, self._newest_version())
+        transaction = self._begin()
         if any([transaction.create(table) for table in tables]):
             transaction.commit()
 
     @contextmanager
     def transaction(self, batch: StreamBatch | None = None) -> Iterator[Transaction]:
         """Commit the block's changes if it ends without an error, and mark ``batch`` as done."""
-        transaction = Transaction(self.spark, self._folder, self._newest_version())
+        transaction = self._begin()
         yield transaction
         transaction.commit(batch)

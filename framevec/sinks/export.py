@@ -1,81 +1,23 @@
-"""Pass a collection's changes on to an external store, through a limited number of writers."""
+"""Keep an external store in step with a collection: pass changes on, and repair damage."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator
-from contextlib import closing
 from functools import partial
 from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framevec.batches import TIMESTAMP, Batches, map_batches
+from framevec.errors import ConfigError
 from framevec.files import path_of_uri
-from framevec.schema import Collection, Table
-from framevec.sinks.clients import VectorClient, VectorStore, fingerprint
+from framevec.schema import Collection
+from framevec.sinks.clients import VectorStore
 from framevec.sinks.database import Database, Snapshot, Transaction
+from framevec.sinks.delivery import EXPORT_RECEIPTS, send
+from framevec.sinks.reconcile import mend
 
-# ``action`` is ``upsert``, ``insert`` or ``delete``, and ``keys`` are the rows' keys in the
-# database. ``version`` numbers the commit that the store was being brought up to.
-EXPORT_RECEIPTS = Table(
-    "export_receipts",
-    """collection STRING, version BIGINT, action STRING, batch_id STRING, n_rows INT,
-    keys ARRAY<STRING>, delivered_at TIMESTAMP""",
-)
 FILES_PER_WRITER = 16
 
-_RECEIPT = pa.schema(
-    {"batch_id": pa.string(), "keys": pa.list_(pa.string()), "delivered_at": TIMESTAMP}
-)
-
-
-def _rebatch(batches: Batches, size: int) -> Iterator[pa.Table]:
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        n_full = len(rows) - len(rows) % size
-        yield from (rows.slice(start, size) for start in range(0, n_full, size))
-        waiting = rows.slice(n_full).to_batches() if n_full < len(rows) else []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _deliver(
-    connect: Callable[[], VectorClient],
-    store: VectorStore,
-    collection: Collection,
-    action: str,
-    rows: Batches,
-) -> Batches:
-    with closing(connect()) as client:
-        send = getattr(client, action)
-        for batch in _rebatch(rows, store.batch_size):
-            keys = batch[collection.primary_key].to_pylist()
-            batch_id = fingerprint(keys)
-            if action == "insert":
-                batch = batch.drop_columns(collection.primary_key)
-            for attempt in range(1, store.attempts + 1):
-                try:
-                    send(collection, batch_id, batch)
-                    break
-                except Exception:
-                    if attempt == store.attempts:
-                        raise
-                    time.sleep(store.backoff_seconds * 2 ** (attempt - 1))
-            receipt = batch_id, list(map(str, keys)), time.time_ns() // 1000
-            yield pa.record_batch([[value] for value in receipt], schema=_RECEIPT)
-
-
-def _for_writers(rows: DataFrame, collection: Collection, writers: int) -> DataFrame:
-    """One partition per writer. Rows are only shuffled if there are fewer files than writers."""
-    texts = {name: F.to_json(name) for name in collection.json_fields}
-    if len(rows.inputFiles()) >= writers:
-        return rows.withColumns(texts).coalesce(writers)
-    return rows.withColumns(texts).repartition(writers, collection.primary_key)
-
 
 def export_collection(database: Database, collection: Collection, store: VectorStore) -> None:
     """Send ``store`` what has changed since its last export, and keep a receipt for each batch.
@@ -85,28 +27,32 @@ def export_collection(database: Database, collection: Collection, store: VectorS
     to another file are not sent again if their keys are automatic. Rows go out a few files at a
     time, and each such wave is committed with its receipts. A lost executor therefore costs part of
     one wave, and a stopped export resumes. A batch that cannot be delivered fails the job.
+
+    Progress is kept under the id that the store gave its collection. So one that was dropped and
+    made anew is filled again, while a new address or password changes nothing. A mirror that holds
+    rows, but that this database has never exported to, is repaired: rows of its own are deleted.
     """
-    store.ensure(collection)
     export = _Export(database, collection, store)
+    if export.is_in_doubt():
+        export.repair()
+        return
     export.finish()
     if export.begin():
         export.finish()
 
 
-def delivery_history(database: Database, collection: Collection) -> DataFrame:
-    """Per key that was ever exported, the versions that it was ``sent_in`` and ``deleted_in``."""
-    key, is_deletion = collection.fields[collection.primary_key], F.col("action") == "delete"
-
-    def versions(condition: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(condition, F.col("version"))))
+def repair_store(database: Database, collection: Collection, store: VectorStore) -> DataFrame:
+    """Check every row of a mirror, mend those that differ, and return the receipts for them.
 
-    return (
-        database.read(EXPORT_RECEIPTS.name)
-        .where(F.col("collection") == collection.name)
-        .select("action", "version", F.explode("keys").alias("key"))
-        .groupBy(F.col("key").cast(key.stored_type).alias(key.name))
-        .agg(versions(~is_deletion).alias("sent_in"), versions(is_deletion).alias("deleted_in"))
-    )
+    Rows that the store has lost are ``restored``, altered ones ``corrected``, and those that the
+    collection lacks ``deleted``. Nothing else is sent. A repair that was stopped is taken up by the
+    next repair or export, which finds only what is still wrong.
+    """
+    if store.makes_keys:
+        raise ConfigError("a store that makes its own keys cannot be compared with a collection")
+    version = _Export(database, collection, store).repair()
+    is_own = (F.col("collection") == collection.name) & (F.col("version") == version)
+    return database.read(EXPORT_RECEIPTS.name).where(is_own)
 
 
 class _Export:
@@ -114,9 +60,33 @@ class _Export:
 
     def __init__(self, database: Database, collection: Collection, store: VectorStore):
         self._database, self._collection, self._store = database, collection, store
-        self._memo = f"export-{store.identity(collection)}"
+        (self._holding,) = store.ensure(collection)
+        self._memo = f"export-{self._holding.identity}"
         self._has, self._wants = f"{self._memo}-has", f"{self._memo}-wants"
 
+    def is_in_doubt(self) -> bool:
+        """Whether a mirror's state contradicts the notes, or is not known from them."""
+        snapshot = self._database.snapshot()
+        progress = snapshot.memos.get(self._memo)
+        if self._store.makes_keys:
+            return False
+        if progress is None:
+            return not self._holding.is_unused
+        had_rows = snapshot.has_table(self._has) and bool(snapshot.paths(self._has))
+        return "is_repairing" in progress or (had_rows and self._holding.is_unused)
+
+    def repair(self) -> int:
+        """Bring the store to the collection as it is now, and return the number of that version."""
+        with self._database.transaction() as transaction:
+            version = transaction.version
+            self._aim(transaction, is_repairing=True)
+        rows = self._database.read(self._wants)
+        mend(self._database, rows, self._collection, self._store, version)
+        with self._database.transaction() as transaction:
+            transaction.pin(self._wants, self._has)
+            del transaction.memos[self._memo]["is_repairing"]
+        return version
+
     def begin(self) -> bool:
         """Aim at the collection as it is now, and tell whether the store lacks any of that."""
         name, snapshot = self._collection.name, self._database.snapshot()
@@ -124,15 +94,9 @@ class _Export:
             return False
         last = snapshot.memos.get(self._memo, {})
         keys_rose = snapshot.made_all_keys(self._collection, since=last.get("version", 0))
+        first_new_key = last.get("next_key") if keys_rose else None
         with self._database.transaction() as transaction:
-            transaction.create(EXPORT_RECEIPTS)
-            transaction.pin(name, self._wants)
-            transaction.memos[self._memo] = {
-                "version": transaction.version,
-                "first_new_key": last.get("next_key") if keys_rose else None,
-                "next_key": transaction.next_key(self._collection),
-                "files_sent": 0,
-            }
+            self._aim(transaction, first_new_key=first_new_key, files_sent=0)
         return True
 
     def finish(self) -> None:
@@ -141,35 +105,39 @@ class _Export:
         progress = snapshot.memos.get(self._memo, {})
         if "files_sent" not in progress:
             return
-        had, wanted = _files(snapshot, self._has), _files(snapshot, self._wants)
-        added, dropped = sorted(wanted - had), sorted(had - wanted)
-        read, writers = partial(snapshot.read, self._wants), self._store.writers
+        added, dropped = self._changed_files(snapshot)
+        read, per_wave = partial(snapshot.read, self._wants), FILES_PER_WRITER * self._store.writers
         action = "insert" if self._store.makes_keys else "upsert"
-        for wave in batched(added[progress["files_sent"] :], FILES_PER_WRITER * writers):
+        for wave in batched(added[progress["files_sent"] :], per_wave):
             rows = read(wave)
             if progress["first_new_key"]:
                 rows = rows.where(rows[key] >= progress["first_new_key"])
             with self._database.transaction() as transaction:
-                self._send(transaction, action, _for_writers(rows, self._collection, writers))
+                self._send(transaction, action, rows)
                 transaction.memos[self._memo]["files_sent"] += len(wave)
         with self._database.transaction() as transaction:
             if dropped and not self._store.makes_keys:
                 gone = read(dropped).select(key).subtract(read(added).select(key))
-                self._send(transaction, "delete", gone.repartition(writers, key))
+                self._send(transaction, "delete", gone)
             transaction.pin(self._wants, self._has)
             del transaction.memos[self._memo]["files_sent"]
 
+    def _aim(self, transaction: Transaction, **progress) -> None:
+        transaction.create(EXPORT_RECEIPTS)
+        transaction.pin(self._collection.name, self._wants)
+        progress["next_key"] = transaction.next_key(self._collection)
+        transaction.memos[self._memo] = {"version": transaction.version, **progress}
+
+    def _changed_files(self, snapshot: Snapshot) -> tuple[list[str], list[str]]:
+        """The files that were added and dropped. Paths that both pins have are not even listed."""
+        old = set(snapshot.paths(self._has) if snapshot.has_table(self._has) else ())
+        new = set(snapshot.paths(self._wants))
+        had, wanted = (
+            set(map(path_of_uri, snapshot.read(self._wants, sorted(paths)).inputFiles()))
+            for paths in (old - new, new - old)
+        )
+        return sorted(wanted - had), sorted(had - wanted)
+
     def _send(self, transaction: Transaction, action: str, rows: DataFrame) -> None:
-        deliver = partial(_deliver, self._store.connect, self._store, self._collection, action)
-        about = {
-            "collection": F.lit(self._collection.name),
-            "version": F.lit(transaction.memos[self._memo]["version"]),
-            "action": F.lit(action),
-            "n_rows": F.size("keys"),
-        }
-        transaction.append(EXPORT_RECEIPTS, map_batches(rows, deliver, _RECEIPT).withColumns(about))
-
-
-def _files(snapshot: Snapshot, pin: str) -> set[str]:
-    uris = snapshot.read(pin).inputFiles() if snapshot.has_table(pin) else ()
-    return set(map(path_of_uri, uris))
+        version = transaction.memos[self._memo]["version"]
+        send(transaction, self._store, self._collection, version, action, rows)

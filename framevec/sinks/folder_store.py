@@ -24,7 +24,7 @@ from framevec.operators.skew import spread
 from framevec.operators.versions import latest_per_key
 from framevec.schema import Collection
 from framevec.session import cut_and_measure
-from framevec.sources.folder import open_file_system
+from framevec.sources.folder import folder_entries, open_file_system
 
 KEYS_PER_BLOCK = 1 << 32
 
@@ -57,8 +57,21 @@ class FolderClient:
             with self._system.open_output_stream(self._path(collection, "_schema.json")) as file:
                 file.write(json.dumps(_declaration(collection)).encode())
         self._check_declaration(collection)
+        if not self._has(collection, "_id"):
+            with self._system.open_output_stream(self._path(collection, "_id")) as file:
+                file.write(uuid.uuid4().hex.encode())
         return self._has(collection, "_keys")
 
+    def collection_id(self, collection: Collection) -> str:
+        self._check_declaration(collection)
+        if not self._has(collection, "_id"):
+            return self._root
+        with self._system.open_input_stream(self._path(collection, "_id")) as file:
+            return file.read().decode()
+
+    def is_unused(self, collection: Collection) -> bool:
+        return next(self.parts(collection), None) is None
+
     def make_keys_above(self, collection: Collection, highest: int) -> None:
         """Let a collection whose keys go up to ``highest`` make its own from now on."""
         self._claim(collection, highest // KEYS_PER_BLOCK)
@@ -87,7 +100,9 @@ class FolderClient:
 
     def parts(self, collection: Collection) -> Iterator[str]:
         self._check_declaration(collection)
-        return (name for name in self._names(collection) if not name.startswith("_"))
+        entries = folder_entries(self._system, self._path(collection))
+        names = (entry["path"].rpartition("/")[2] for entry in entries)
+        return (name for name in names if not name.startswith("_"))
 
     def read(self, collection: Collection, part: str, columns: pa.Schema, page: int) -> Batches:
         history = pa.schema([*columns, ("_arrival", pa.int64()), ("_is_deleted", pa.bool_())])

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from framevec.batches import Batches
-from framevec.errors import ConfigError
+from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.schema import Collection, Field
 
 ROWS_PER_PART = 200_000
@@ -29,7 +29,9 @@ class MilvusClient:
 
     def ensure_collection(self, collection: Collection, makes_keys: bool = False) -> bool:
         if self._connection.has_collection(collection.name):
-            return bool(self._connection.describe_collection(collection.name).get("auto_id"))
+            found = self._connection.describe_collection(collection.name)
+            self._check_fields(collection, found["fields"])
+            return bool(found.get("auto_id"))
         schema = self._connection.create_schema(auto_id=makes_keys)
         for name, field in collection.fields.items():
             details = {key: it for key, it in field.attributes.items() if key != "auto_id"}
@@ -39,6 +41,30 @@ class MilvusClient:
         self._connection.create_collection(collection.name, schema=schema)
         return makes_keys
 
+    def _check_fields(self, collection: Collection, described: Iterable[Mapping]) -> None:
+        def sizes(details: Mapping) -> list[int]:
+            return [int(details.get(size) or 0) for size in ("dim", "max_length")]
+
+        found = {it["name"]: (it["type"], sizes(it.get("params", {}))) for it in described}
+        declared = {
+            name: (self._library.DataType[field.dtype], sizes(field.attributes))
+            for name, field in collection.fields.items()
+        }
+        if found != declared:
+            raise SchemaMismatchError(f"{collection.name!r} exists with other fields")
+
+    def collection_id(self, collection: Collection) -> str:
+        return str(self._connection.describe_collection(collection.name)["collection_id"])
+
+    def is_unused(self, collection: Collection) -> bool:
+        # The server counts only the rows that it has flushed.
+        if not self._n_flushed(collection):
+            self._connection.flush(collection.name)
+        return not self._n_flushed(collection)
+
+    def _n_flushed(self, collection: Collection) -> int:
+        return int(self._connection.get_collection_stats(collection.name)["row_count"])
+
     def upsert(self, collection: Collection, batch_id: str, rows: pa.Table) -> None:
         self._connection.upsert(collection.name, _convert(_as_sent, collection, rows.to_pylist()))
 

@@ -56,7 +56,7 @@ def full_location(location: str) -> str:
     return os.path.abspath(location.removeprefix("file:"))
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[dict]:
+def folder_entries(system: fs.FileSystem, folder: str) -> Iterator[dict]:
     """What a folder holds. A mounted one is streamed, and its files are not looked at yet."""
     if isinstance(system, fs.LocalFileSystem):
         with suppress(FileNotFoundError), os.scandir(folder) as entries:
@@ -77,7 +77,7 @@ def _walk(root: str, starts: list[str], budget: int, skip_unreadable: bool) -> I
         if not waiting:
             break
         with suppress(PermissionError) if skip_unreadable else nullcontext():
-            for entry in _entries(system, f"{base}/{waiting.popleft()}"):
+            for entry in folder_entries(system, f"{base}/{waiting.popleft()}"):
                 entry["path"] = entry["path"][len(base) + 1 :]
                 if entry["is_folder"]:
                     waiting.append(entry["path"])

@@ -16,7 +16,6 @@ from framevec.functions.geometry import is_intact
 from framevec.functions.pictures import CELL_SIDE
 from framevec.operators.encode import encode_frames
 from framevec.operators.pooling import pool_patches
-from framevec.operators.skew import Lookup
 from framevec.operators.versions import current_rows, latest_per_key
 from framevec.plans.frame_tables import UNENCODABLE_FRAMES, append_with_failures
 from framevec.schema import Table
@@ -24,15 +23,17 @@ from framevec.sinks.database import ROUTE, Database, Transaction
 from framevec.sources.tables import TABLE_COLUMNS
 from framevec.streaming.runner import run_stream
 
-ARRIVED_PATCHES = Table("arrived_patches", TABLE_COLUMNS["stored_patches"])
+ARRIVED_PATCHES = Table("arrived_patches", TABLE_COLUMNS["stored_patches"], by_video=True)
 FRAME_MEANS = Table(
     "frame_means",
     """video_path STRING, frame_id SMALLINT, n_patches BIGINT, last_id BIGINT,
     frame_embeddings ARRAY<FLOAT>""",
+    by_video=True,
 )
 LIVE_VECTORS = Table(
     "live_vectors",
     "video_path STRING, slot BIGINT, ts DOUBLE, frame_no BIGINT, frame_embeddings ARRAY<FLOAT>",
+    by_video=True,
 )
 
 _SLOT_KEY = ["video_path", "slot"]
@@ -53,7 +54,7 @@ def pool_arriving_patches(
         earlier = transaction.paths(ARRIVED_PATCHES.name)
         rows = transaction.append(ARRIVED_PATCHES, batch).drop(ROUTE)
         if earlier:
-            touched = Lookup(rows.select(POOLED.place).distinct())
+            touched = transaction.lookup(rows.select(POOLED.place).distinct())
             rows = transaction.read_matching(ARRIVED_PATCHES.name, touched)
         current = current_rows(rows, PATCHES.place)
         means = pool_patches(current, dim, last_id=F.max("id"))
@@ -67,10 +68,9 @@ def pool_arriving_patches(
 def _later_than_stored(transaction: Transaction, frames: DataFrame) -> DataFrame:
     """Of frames with distinct slots, those whose slot is empty or holds an earlier frame."""
     order = F.struct(*_FRAME_ORDER)
-    slots = Lookup(frames.select(_SLOT_KEY))
-    nearby = transaction.paths_for(LIVE_VECTORS.name, slots.facts)
-    stored = transaction.read(LIVE_VECTORS.name, nearby).select(*_SLOT_KEY, order.alias("stored"))
-    rivals = slots.prefilter(stored)
+    slots = transaction.lookup(frames.select(_SLOT_KEY))
+    nearby = transaction.read_near(LIVE_VECTORS.name, slots)
+    rivals = slots.prefilter(nearby.select(*_SLOT_KEY, order.alias("stored")))
     is_later = F.col("stored").isNull() | (order > F.col("stored"))
     return frames.join(rivals, _SLOT_KEY, "left").where(is_later).drop("stored")
 

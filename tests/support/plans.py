@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.session import settings
+from framevec.sinks.database import FILE, Snapshot
 
 # Keeps Spark from hiding the partitioning that large data would get.
 AS_IF_LARGE = {
@@ -49,3 +51,16 @@ def largest_share(rows: DataFrame) -> float:
     """The share of all rows that lies in the fullest partition."""
     counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
+
+
+def files_searched(monkeypatch) -> dict[int, set[str]]:
+    """From now on, note the files in which rows are looked up, by the version of the database."""
+    searched, read_near = defaultdict(set), Snapshot.read_near
+
+    def noting(snapshot, *arguments):
+        rows = read_near(snapshot, *arguments)
+        searched[snapshot.version].update(file for (file,) in rows.select(FILE).collect())
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read_near", noting)
+    return searched

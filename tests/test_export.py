@@ -23,7 +23,8 @@ from framevec.queries.writing import NOTE_COLLECTION
 from framevec.schema import Collection, Field
 from framevec.sinks import export, milvus
 from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
-from framevec.sinks.export import EXPORT_RECEIPTS, delivery_history, export_collection
+from framevec.sinks.delivery import EXPORT_RECEIPTS, delivery_history
+from framevec.sinks.export import export_collection, repair_store
 from framevec.sinks.folder_store import FolderClient, read_folder_store
 from framevec.sinks.milvus import MilvusClient
 from tests.support.builders import file_rows, grid_encoder, table, video
@@ -180,6 +181,7 @@ def test_all_dtypes_reach_the_store_and_come_back(spark, awkward, database, tmp_
     returned = read_store(spark, VectorStore("folder", {"path": str(tmp_path)}), notes)
     assert returned.dtypes == database.read(notes.name).dtypes
     assert_rows(returned.withColumn("extra", F.to_json("extra")), rows_of(held))
+    assert repair_store(database, notes, VectorStore("folder", {"path": str(tmp_path)})).isEmpty()
 
 
 def test_unknown_sinks_and_other_schemas_are_refused(tmp_path):
@@ -201,6 +203,34 @@ class TestMilvusClient:
         monkeypatch.setitem(sys.modules, "pymilvus", library)
         return library
 
+    @staticmethod
+    def described(dim: int = 1, **facts) -> dict:
+        fields = [
+            {"name": "id", "type": "int64"},
+            {"name": "video_path", "type": "varchar", "params": {"max_length": 512}},
+            {"name": "frame_id", "type": "int16", "params": {}},
+            {"name": "frame_embeddings", "type": "float_vector", "params": {"dim": dim}},
+        ]
+        return {"collection_id": 7, "fields": fields, **facts}
+
+    def test_a_collection_is_known_by_its_id_and_must_have_the_declared_fields(self, library):
+        store = VectorStore("milvus")
+        describe = library.MilvusClient.return_value.describe_collection
+        describe.return_value = self.described()
+        (first,) = store.ensure(COLLECTION)
+        assert first.identity == VectorStore("milvus", {"port": 1}).identity(COLLECTION)
+        describe.return_value = self.described(collection_id=8)
+        assert first.identity != store.identity(COLLECTION)
+        describe.return_value = self.described(dim=2)
+        with pytest.raises(SchemaMismatchError, match="other fields"):
+            store.ensure(COLLECTION)
+
+    @pytest.mark.parametrize(("counts", "is_unused"), [([0, 0], True), ([0, 5], False)])
+    def test_rows_that_are_not_flushed_yet_count_as_held(self, library, counts, is_unused):
+        server = library.MilvusClient.return_value
+        server.get_collection_stats.side_effect = [{"row_count": count} for count in counts]
+        assert MilvusClient({}).is_unused(COLLECTION) == is_unused
+
     def test_an_absent_collection_is_created_without_automatic_keys(self, library):
         server = library.MilvusClient.return_value
         server.has_collection.return_value = False
@@ -215,7 +245,7 @@ class TestMilvusClient:
 
     def test_a_collection_that_makes_its_own_keys_is_added_to_only_on_request(self, library):
         server = library.MilvusClient.return_value
-        server.describe_collection.return_value = {"auto_id": True}
+        server.describe_collection.return_value = self.described(auto_id=True)
         with pytest.raises(SchemaMismatchError):
             VectorStore("milvus").ensure(COLLECTION)
         VectorStore("milvus", delivery=AT_LEAST_ONCE).ensure(COLLECTION)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 import time
-from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,13 +21,14 @@ from framevec.plans.writers import QUARANTINED_MESSAGES
 from framevec.queries import streams
 from framevec.queries.archive import Archive
 from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
-from framevec.sinks.database import Transaction
+from framevec.sinks.database import Database, Transaction
 from framevec.sinks.folder_store import FolderClient, read_folder_store
 from framevec.sources.folder import scan_videos
 from framevec.sources.tables import TABLE_COLUMNS, stream_table
 from framevec.streaming import monitors, pooling, writers
 from tests.support.builders import grid_encoder, video, write_files
 from tests.support.compare import assert_rows, without_ids
+from tests.support.plans import files_searched
 
 
 class Feed:
@@ -55,7 +55,6 @@ def run_roughly(spark, awkward, database, tmp_path, monkeypatch):
         )
         monkeypatch.setattr(Archive, "new_database", lambda *_: database)
         monkeypatch.setattr("framevec.streaming.runner.BATCHES_PER_MERGE", 2)
-        monkeypatch.setattr("framevec.sinks.database.PATHS_WORTH_PRUNING", 0)
 
         def commit_and_crash(transaction, batch=None):
             commit(transaction, batch)
@@ -153,9 +152,8 @@ def test_files_of_any_name_that_land_in_a_folder_are_ingested_once(spark, databa
     assert database.snapshot().version == version
 
 
-def test_the_paths_that_a_batch_reads_do_not_grow_with_the_history(
-    spark, database, tmp_path, monkeypatch
-):
+def test_the_files_that_a_batch_searches_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    database = Database(spark, str(tmp_path / "db"), n_buckets=1024)
     (tmp_path / "stored_patches.parquet").mkdir()
     schema = to_arrow_schema(StructType.fromDDL(TABLE_COLUMNS["stored_patches"]))
     for number in range(20):
@@ -163,16 +161,9 @@ def test_the_paths_that_a_batch_reads_do_not_grow_with_the_history(
         file = tmp_path / "stored_patches.parquet" / f"{number}.parquet"
         pq.write_table(pa.table([[value] for value in row], schema=schema), file)
         os.utime(file, (time.time() - 100 + number,) * 2)
-    paths_read, read = defaultdict(set), Transaction.read
-
-    def counting_read(transaction, name, among=None):
-        paths_read[transaction.version].update(transaction.paths(name) if among is None else among)
-        return read(transaction, name, among)
-
-    monkeypatch.setattr(Transaction, "read", counting_read)
-    monkeypatch.setattr("framevec.sinks.database.PATHS_WORTH_PRUNING", 0)
+    searched = files_searched(monkeypatch)
     pooling.pool_arriving_patches(stream_table(spark, tmp_path, "stored_patches", 1), database, 1)
-    assert len(paths_read) >= 19 and max(map(len, paths_read.values())) <= 6
+    assert len(searched) >= 19 and max(map(len, searched.values())) <= 6
     assert_rows(database.read(pooling.FRAME_MEANS.name).select("last_id"), zip(range(2, 20)))
     assert_rows(database.read(pooling.ARRIVED_PATCHES.name).select("id"), zip(range(2, 20)))
 
