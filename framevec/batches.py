@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import typing
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
 
 from framevec.session import ship_package
 
@@ -22,16 +25,44 @@ TIMESTAMP = pa.timestamp("us", tz="UTC")
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
+    rows: DataFrame,
+    function: Callable[[Batches], Batches],
+    schema: pa.Schema,
+    profile: ResourceProfile | None = None,
 ) -> DataFrame:
-    """Run ``function`` over each partition's non-empty batches on the executors."""
+    """Run ``function`` over each partition's non-empty batches on the executors.
+
+    ``profile`` says what resources the tasks of its stage need, if not the session's usual ones.
+    """
     ship_package(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         return function(batch for batch in batches if batch.num_rows)
 
     run.__name__ = getattr(function, "func", function).__name__
-    return rows.mapInArrow(run, from_arrow_schema(schema))
+    return rows.mapInArrow(run, from_arrow_schema(schema), profile=profile)
+
+
+def add_fields(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    function: Callable[[Batches], Iterator[pa.StructArray]],
+    fields: pa.StructType,
+) -> DataFrame:
+    """Add the ``fields`` that ``function`` makes of each row's ``inputs``, one array per batch.
+
+    Unlike with :func:`map_batches`, Spark applies filters on the other columns first, so the
+    function never sees the rows that they rule out.
+    """
+    ship_package(rows.sparkSession)
+
+    def run(structs: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+        return function(map(pa.RecordBatch.from_struct_array, structs))
+
+    run.__name__ = getattr(function, "func", function).__name__
+    added = F.arrow_udf(run, from_arrow_type(fields))(F.struct(*inputs))
+    # Outside a generator, the call would be copied into every filter on one of its fields.
+    return rows.select("*", F.inline_outer(F.array(added)))
 
 
 def extend_schema(rows: DataFrame, **added: pa.DataType) -> pa.Schema:

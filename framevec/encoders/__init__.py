@@ -1,6 +1,6 @@
 """Vision encoders, and the catalog that finds them by name."""
 
-from framevec.encoders.base import Encoder, GridEncoder, TokenEncoder
+from framevec.encoders.base import Encoder, GridEncoder, PackingEncoder, TokenEncoder
 from framevec.encoders.catalog import EncoderCatalog
 
-__all__ = ["Encoder", "EncoderCatalog", "GridEncoder", "TokenEncoder"]
+__all__ = ["Encoder", "EncoderCatalog", "GridEncoder", "PackingEncoder", "TokenEncoder"]

@@ -14,6 +14,8 @@ from framevec.batches import BATCH_BYTES
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, POOLER, TOKENS, feature_named
 
+TEST_CARD_SIDES = (224, 32, 4)
+
 
 class Encoded(NamedTuple):
     """A stack's grid size, and one ``[n, vectors, dim]`` array per feature; none without cells."""
@@ -22,6 +24,16 @@ class Encoded(NamedTuple):
     grid_cols: int
     features: dict[str, np.ndarray]
 
+    @classmethod
+    def of_grid(cls, grid: np.ndarray, features: Sequence[str]) -> Encoded:
+        """The requested features of ``[n, rows, cols, dim]`` cell vectors."""
+        count, rows, cols, dim = grid.shape
+        vectors = grid.reshape(count, rows * cols, dim)
+        encoded = dict.fromkeys(features if grid.size else (), vectors)
+        if POOLED.name in encoded:
+            encoded[POOLED.name] = vectors.mean(axis=1, dtype=np.float64, keepdims=True)
+        return cls(rows, cols, encoded)
+
 
 class Encoder(ABC):
     """Turns stacks of equally sized ``[n, height, width, 3]`` pictures into vectors.
@@ -45,6 +57,14 @@ class Encoder(ABC):
     def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
         """The requested features, all from one forward pass."""
 
+    def test_cards(self) -> list[np.ndarray]:
+        """Harmless pictures, of which a working encoder takes one at least.
+
+        They tell a broken encoder from bad videos. Override this if none of these sizes will do.
+        """
+        shades = np.arange(64, 191, dtype=np.uint8)
+        return [np.resize(shades, (side, side, 3)) for side in TEST_CARD_SIDES]
+
     def check_features(self, features: Sequence[str]) -> None:
         """Refuse a list of features that this encoder cannot serve."""
         if not features or len(set(features)) != len(features):
@@ -64,13 +84,19 @@ class GridEncoder(Encoder):
         """The ``[n, rows, cols, dim]`` vectors of the cells."""
 
     def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
-        grid = self.patches(pictures)
-        count, rows, cols, dim = grid.shape
-        vectors = grid.reshape(count, rows * cols, dim)
-        encoded = dict.fromkeys(features if grid.size else (), vectors)
-        if POOLED.name in encoded:
-            encoded[POOLED.name] = vectors.mean(axis=1, dtype=np.float64, keepdims=True)
-        return Encoded(rows, cols, encoded)
+        return Encoded.of_grid(self.patches(pictures), features)
+
+
+class PackingEncoder(GridEncoder):
+    """Also takes pictures of mixed sizes in one pass, with their cells end to end and unpadded."""
+
+    @abstractmethod
+    def grid_size(self, height: int, width: int) -> tuple[int, int]:
+        """The rows and columns of cells that a picture of this size has."""
+
+    @abstractmethod
+    def packed_patches(self, pictures: Sequence[np.ndarray], grids: np.ndarray) -> np.ndarray:
+        """The ``[cells, dim]`` vectors of all pictures in turn, given their ``[n, 2]`` grids."""
 
 
 class TokenEncoder(Encoder):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from framevec.batches import BATCH_BYTES
-from framevec.encoders.base import Encoded, GridEncoder, TokenEncoder
+from framevec.encoders.base import Encoded, PackingEncoder, TokenEncoder
 from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED
 from framevec.functions.pictures import CELL_SIDE, centre_square, cut_cells, normalise
@@ -31,7 +31,7 @@ class _Projection:
         return vectors.clip(-1, 1, out=vectors).reshape(*cells.shape[:-1], self.dim)
 
 
-class LinearGridEncoder(_Projection, GridEncoder):
+class LinearGridEncoder(_Projection, PackingEncoder):
     """One vector per cell of the picture at its own size."""
 
     def stack_size(self, height: int, width: int) -> int:
@@ -40,8 +40,15 @@ class LinearGridEncoder(_Projection, GridEncoder):
     def patches(self, pictures: np.ndarray) -> np.ndarray:
         return self.project(cut_cells(pictures))
 
+    def grid_size(self, height: int, width: int) -> tuple[int, int]:
+        return height // CELL_SIDE, width // CELL_SIDE
+
+    def packed_patches(self, pictures: Sequence[np.ndarray], grids: np.ndarray) -> np.ndarray:
+        cells = [cut_cells(picture[None]).reshape(-1, CELL_INPUTS) for picture in pictures]
+        return self.project(np.concatenate(cells))
+
     def encode(self, pictures: np.ndarray, features: Sequence[str]) -> Encoded:
-        rows, cols = (side // CELL_SIDE for side in pictures.shape[1:3])
+        rows, cols = self.grid_size(*pictures.shape[1:3])
         if PATCHES.name in features or not rows * cols:
             return super().encode(pictures, features)
         return Encoded(rows, cols, {POOLED.name: self._pooled(pictures)[:, None]})

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from framevec.encoders.base import GridEncoder, TokenEncoder, task_device
+from framevec.encoders.base import GridEncoder, PackingEncoder, TokenEncoder, task_device
 from framevec.functions.pictures import channels_first, normalise
 from framevec.sources.folder import open_file_system
 
@@ -110,15 +110,25 @@ class _TransformersEncoder:
         return tensor.cpu().float().numpy()
 
 
-class NavitEncoder(_TransformersEncoder, GridEncoder):
+class NavitEncoder(_TransformersEncoder, PackingEncoder):
     """A native-resolution vision transformer, whose processor reports the grid that it cut."""
 
     def patches(self, pictures: np.ndarray) -> np.ndarray:
-        images = list(channels_first(pictures))
-        prepared = self._processor(images=images, merge_size=1, return_tensors="pt")
+        prepared = self._prepare(pictures)
         rows, cols = prepared["grid_sizes"][0].tolist()[-2:]
         return self._to_numpy(self._forward(prepared)).reshape(len(pictures), rows, cols, -1)
 
+    def grid_size(self, height: int, width: int) -> tuple[int, int]:
+        blank = np.zeros((height, width, 3), np.uint8)
+        return tuple(self._prepare([blank])["grid_sizes"][0].tolist()[-2:])
+
+    def packed_patches(self, pictures: Sequence[np.ndarray], grids: np.ndarray) -> np.ndarray:
+        return self._to_numpy(self._forward(self._prepare(pictures)))
+
+    def _prepare(self, pictures: Sequence[np.ndarray]):
+        images = [picture.transpose(2, 0, 1) for picture in pictures]
+        return self._processor(images=images, merge_size=1, return_tensors="pt")
+
 
 class ClipEncoder(_TransformersEncoder, TokenEncoder):
     """The vision tower of CLIP (Radford et al., 2021). Token 0 is the class token."""

@@ -17,6 +17,14 @@ class SetupError(RuntimeError):
     """The decoder or the encoder does not work, which is no fault of the videos."""
 
 
+class EncoderError(RuntimeError):
+    """An encoder that runs in a process of its own failed on some pictures."""
+
+
+class EncoderCrash(EncoderError):
+    """Some pictures ended the encoder's process."""
+
+
 class BadVideoError(Exception):
     """One video cannot be used. Jobs record it and go on with the others.
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,13 +25,16 @@ from framevec.batches import (
     extend_schema,
     map_batches,
     picture_stacks,
+    to_bytes,
     to_lists,
 )
-from framevec.encoders.base import Encoded, Encoder
-from framevec.errors import ConfigError
+from framevec.encoders.base import Encoded, Encoder, PackingEncoder
+from framevec.encoders.isolation import IsolatedEncoder, LocalEncoder, describe
+from framevec.errors import ConfigError, EncoderCrash, SetupError
 from framevec.features import POOLED
 from framevec.functions.geometry import is_intact
 from framevec.notes import NOTE, failure_note, new_note
+from framevec.operators.packing import Packer
 from framevec.session import ship_package
 
 NO_CELLS = "the picture is too small to hold a grid cell"
@@ -61,38 +70,125 @@ def _feature_batches(rows: pa.RecordBatch, encoded: Encoded, schema: pa.Schema)
             )
 
 
-def _encode(
-    encoder: Encoder, features: Sequence[str], schema: pa.Schema, timed: bool, frames: Batches
-) -> Batches:
-    def notes_on(rows: pa.RecordBatch, reason: str | None = None) -> pa.RecordBatch:
-        return extend_batch(rows, schema, note=new_note("encode", reason, device=device))
+@dataclass(frozen=True)
+class _Orders:
+    """What every task of one encoding job is to do."""
+
+    encoder: Encoder
+    features: list[str]
+    schema: pa.Schema
+    whole_videos: bool
+    cell_budget: int | None
+    isolated: bool
+
+
+def _encode(orders: _Orders, frames: Batches) -> Batches:
+    # A task that is run again may have been killed by one of its own pictures.
+    is_suspect = orders.isolated or TaskContext.get().attemptNumber() > 0
+    with closing((IsolatedEncoder if is_suspect else LocalEncoder)(orders.encoder)) as running:
+        yield from _Task(orders, running).encode(frames)
+
+
+class _Task:
+    """Groups one task's frames into calls of the encoder, and finds those on which it fails."""
+
+    def __init__(self, orders: _Orders, running: LocalEncoder | IsolatedEncoder):
+        self._orders, self._running = orders, running
+        budget = orders.cell_budget
+        self._packer = Packer(partial(running.call, "grid_size"), budget) if budget else None
+        self._deadly_videos: list[str] = []
+
+    def encode(self, frames: Batches) -> Batches:
+        for batch in frames:
+            is_note = batch["note"].is_valid()
+            if is_note.true_count:
+                yield extend_batch(batch.filter(is_note), self._orders.schema)
+                batch = batch.filter(pc.invert(is_note))
+            yield from self._pack(batch) if self._packer else self._stack(batch)
+            if self._orders.whole_videos and batch.num_rows:
+                firsts = pc.index_in(batch["video_path"].unique(), batch["video_path"])
+                yield self._notes_on(batch.drop_columns("pixels").take(firsts))
+        for rows in self._packer.rest() if self._packer else ():
+            yield from self._attempt(rows)
+
+    def _stack(self, batch: pa.RecordBatch) -> Batches:
+        for rows, _ in picture_stacks(batch, self._orders.encoder.stack_size):
+            yield from self._attempt(rows)
+
+    def _pack(self, batch: pa.RecordBatch) -> Batches:
+        has_cells = self._packer.grids(batch).all(axis=1)
+        if not has_cells.all():
+            yield self._notes_on(batch.filter(~has_cells), NO_CELLS)
+        for rows in self._packer.add(batch.filter(has_cells)):
+            yield from self._attempt(rows)
 
-    def encode_stack(rows: pa.RecordBatch, pictures: np.ndarray) -> Batches:
+    def _attempt(self, rows: pa.RecordBatch) -> Batches:
+        """One call mixes videos. Splitting it finds the frames at fault and spares the others."""
+        if self._deadly_videos:
+            is_given_up = pc.is_in(rows["video_path"], pa.array(self._deadly_videos))
+            rows = rows.filter(pc.invert(is_given_up))
+        if not rows.num_rows:
+            return
         try:
-            encoded, failure = encoder.encode(pictures, features), None
+            stacks = self._call_packed(rows) if self._packer else [self._call_stacked(rows)]
+        except SetupError:
+            raise
         except Exception as error:
-            encoded, failure = None, f"{type(error).__name__}: {error}"
-        half = len(pictures) // 2
-        if failure and half:
-            # A stack mixes videos. Halving it finds the frames at fault and spares the others.
-            yield from encode_stack(rows[:half], pictures[:half])
-            yield from encode_stack(rows[half:], pictures[half:])
-        elif failure or not encoded.features:
-            yield notes_on(rows, failure or NO_CELLS)
-        else:
-            yield from _feature_batches(rows, encoded, schema)
-
-    device = encoder.load()
-    for batch in frames:
-        is_note = batch["note"].is_valid()
-        if is_note.true_count:
-            yield extend_batch(batch.filter(is_note), schema)
-            batch = batch.filter(pc.invert(is_note))
-        for rows, pictures in picture_stacks(batch, encoder.stack_size):
-            yield from encode_stack(rows, pictures)
-        if timed and batch.num_rows:
-            paths = batch["video_path"]
-            yield notes_on(batch.drop_columns("pixels").take(pc.index_in(paths.unique(), paths)))
+            # The error is let go before the next call, as its traceback holds on to device memory.
+            stacks, failure = [], (describe(error), isinstance(error, EncoderCrash))
+        if not stacks:
+            yield from self._narrow_down(rows, *failure)
+        for rows, encoded in stacks:
+            if not encoded.features:
+                yield self._notes_on(rows, NO_CELLS)
+            yield from _feature_batches(rows, encoded, self._orders.schema)
+
+    def _narrow_down(self, rows: pa.RecordBatch, reason: str, crashed: bool) -> Batches:
+        if rows.num_rows > 1:
+            # Each crash costs a new start of the encoder, and halving would bring on many.
+            step = 1 if crashed else math.ceil(rows.num_rows / 2)
+            for start in range(0, rows.num_rows, step):
+                yield from self._attempt(rows[start : start + step])
+            return
+        if crashed and self._orders.whole_videos:
+            self._deadly_videos += rows["video_path"].to_pylist()
+        yield self._notes_on(rows, reason)
+
+    def _call_stacked(self, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Encoded]:
+        return rows, self._running.call("encode", _pictures(rows), self._orders.features)
+
+    def _call_packed(self, rows: pa.RecordBatch) -> list[tuple[pa.RecordBatch, Encoded]]:
+        """Make one pass, and cut its vectors up among the runs of equally sized frames."""
+        grids = self._packer.grids(rows)
+        offsets = np.append(0, grids.prod(axis=1).cumsum())
+        is_new_size = np.diff(rows["height"], prepend=0) | np.diff(rows["width"], prepend=0)
+        runs = list(pairwise([*np.flatnonzero(is_new_size), rows.num_rows]))
+        pictures = [it for start, stop in runs for it in _pictures(rows[start:stop])]
+        vectors = self._running.call("packed_patches", pictures, grids)
+        if len(vectors) != offsets[-1]:
+            raise SetupError(f"the encoder gave {len(vectors)} vectors for {offsets[-1]} cells")
+        rows = rows.append_column("pass_id", pa.repeat(self._packer.new_pass_id(), rows.num_rows))
+        rows = rows.append_column("cell_offset", pa.array(offsets[:-1], pa.int32()))
+        stacks = []
+        for start, stop in runs:
+            grid = vectors[offsets[start] : offsets[stop]].reshape(stop - start, *grids[start], -1)
+            stacks.append((rows[start:stop], Encoded.of_grid(grid, self._orders.features)))
+        return stacks
+
+    def _notes_on(self, rows: pa.RecordBatch, reason: str | None = None) -> pa.RecordBatch:
+        note = new_note("encode", reason, device=self._running.device)
+        return extend_batch(rows, self._orders.schema, note=note)
+
+
+def _pictures(equally_sized: pa.RecordBatch) -> np.ndarray:
+    height, width = (equally_sized[side][0].as_py() for side in ("height", "width"))
+    return to_bytes(equally_sized["pixels"]).reshape(-1, height, width, 3)
+
+
+def check_packing(encoder: Encoder, cell_budget: int | None) -> None:
+    """Refuse a budget of cells that is not positive, or that the encoder has no use for."""
+    if cell_budget is not None and (cell_budget < 1 or not isinstance(encoder, PackingEncoder)):
+        raise ConfigError("packing needs a positive budget of cells, and an encoder that can pack")
 
 
 def encode_frames(
@@ -100,27 +196,41 @@ def encode_frames(
     encoder: Encoder,
     features: Sequence[str],
     *,
-    timed: bool = False,
+    whole_videos: bool = False,
     doubles: bool = False,
     whole: bool = False,
+    cell_budget: int | None = None,
+    isolated: bool = False,
+    profile: ResourceProfile | None = None,
 ) -> DataFrame:
     """Encode each frame once and return tagged rows for the requested features.
 
     ``frames`` has ``height``, ``width`` and interleaved ``pixels``; its other columns are carried
     along. The result adds ``feature_name``, ``grid_rows``, ``grid_cols``, and the ``vectors`` from
     cell ``first_cell`` on. A frame that cannot be encoded gives a failure ``note`` instead and
-    stops nothing. With ``timed``, notes also tell when and on which device each video was encoded.
-    ``doubles`` keeps means in double precision, for averaging them further. With ``whole``, a frame
-    gives one row per feature however large it is, and there is no ``first_cell``.
+    stops nothing. ``doubles`` keeps means in double precision, for averaging them further. With
+    ``whole``, a frame gives one row per feature however large it is, and has no ``first_cell``.
+
+    Equally sized frames are encoded together. With a ``cell_budget``, frames of any sizes share a
+    pass of at most that many cells, and a larger frame goes alone. Rows then also have a
+    ``pass_id``, and as ``cell_offset`` the number of cells before their frame in that pass.
+
+    A task that Spark runs again, and every task if ``isolated``, keeps the encoder in a process of
+    its own, so that a frame that kills it is just a failure. With ``whole_videos``, the task then
+    skips the rest of that video, and notes tell when and on which device each video was encoded.
+    ``profile`` names the resources that the encoding tasks need.
     """
     encoder.check_features(features)
+    check_packing(encoder, cell_budget)
     if "note" not in frames.columns:
         frames = frames.withColumn("note", F.when(~is_intact(), failure_note("decode", NOT_INTACT)))
     carried = frames.drop(*_PICTURE, "note")
     added = _FEATURE_COLUMNS | ({"vectors": pa.list_(pa.list_(pa.float64()))} if doubles else {})
     added |= {} if whole else {"first_cell": pa.int32()}
+    added |= {"pass_id": pa.string(), "cell_offset": pa.int32()} if cell_budget else {}
     schema = extend_schema(carried, **added, note=NOTE)
-    return map_batches(frames, partial(_encode, encoder, list(features), schema, timed), schema)
+    orders = _Orders(encoder, list(features), schema, whole_videos, cell_budget, isolated)
+    return map_batches(frames, partial(_encode, orders), schema, profile)
 
 
 def pooled_vectors(
@@ -171,10 +281,10 @@ def register_sql_function(
 
         SELECT * FROM extract_features(TABLE(samples), 'my_encoder', array('video_embedding'))
 
-    The table needs ``video_path``, ``frame_id`` and an intact picture per row, such as the function
-    of :mod:`framevec.sources.sql_sampling` makes of videos. The result has one row per frame and
-    feature, with the grid's size and its vectors. Unlike a job, which sets bad frames aside, the
-    statement fails if the encoder does.
+    The table needs ``video_path``, ``frame_id`` and an intact picture per row, as the rows of
+    :func:`framevec.sources.video_tables.frame_table` with the status ``ok`` have. The result has
+    one row per frame and feature, with the grid's size and its vectors. Unlike a job, which sets
+    bad frames aside, the statement fails if the encoder does.
     """
     ship_package(spark)
     encoders = dict(encoders)

@@ -11,6 +11,7 @@ import yaml
 
 from framevec.errors import ConfigError
 from framevec.features import feature_named
+from framevec.plans.retries import RetryPolicy
 from framevec.schema import Collection
 from framevec.sinks.clients import VectorStore
 from framevec.sources.decode import Sampling
@@ -18,8 +19,8 @@ from framevec.sources.decoders import Decoder, decoder_named
 
 DEFAULT_DB_NAME = "default"
 
-_MODEL_KEYS = {"name", "features", "source"}
-_DB_KEYS = {"type", "name", "batch_size", "delivery", "collections"}
+_MODEL_KEYS = {"name", "features", "source", "cell_budget"}
+_DB_KEYS = {"type", "name", "batch_size", "delivery", "buckets", "collections"}
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,8 @@ class Phase:
     db_name: str
     collections: tuple[Collection, ...]
     export: VectorStore | None
+    cell_budget: int | None = None
+    n_buckets: int | None = None
 
     @property
     def model(self) -> dict[str, Any]:
@@ -62,6 +65,8 @@ class Phase:
             db_name=db.get("name") or DEFAULT_DB_NAME,
             collections=collections,
             export=export,
+            cell_budget=model.get("cell_budget"),
+            n_buckets=db.get("buckets"),
         )
 
 
@@ -75,6 +80,8 @@ class JobConfig:
     sampling: Sampling
     wave_bytes: int | None
     phases: tuple[Phase, ...]
+    tasks_per_gpu: int | None = None
+    retries: RetryPolicy = RetryPolicy()
 
     @classmethod
     def from_mapping(cls, job: Mapping[str, Any]) -> JobConfig:
@@ -87,6 +94,8 @@ class JobConfig:
                 sampling=Sampling(**source.get("sampling", {})),
                 wave_bytes=source.get("wave_bytes"),
                 phases=tuple(Phase.from_mapping(phase, job) for phase in job["phases"]),
+                tasks_per_gpu=job.get("threads_per_gpu"),
+                retries=RetryPolicy(**job.get("retries", {})),
             )
         except KeyError as error:
             raise ConfigError(f"the job file lacks the key {error}") from error

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framevec.encoders import Encoder
+from framevec.encoders import Encoder, PackingEncoder
 from framevec.features import PATCHES, Feature
 from framevec.operators.clips import build_model_inputs, load_clips
-from framevec.operators.encode import encode_frames, unnest_vectors
+from framevec.operators.encode import check_packing, encode_frames, unnest_vectors
+from framevec.operators.packing import tasks_for_packing
 from framevec.operators.pixels import FRAME_KEY, distinct_frames
 from framevec.operators.skew import spread
 from framevec.schema import Table
@@ -28,6 +29,11 @@ MODEL_INPUTS = Table(
     """request_id BIGINT, frame_id INT, source_ts DOUBLE, is_padding BOOLEAN, height INT, width INT,
     embeddings ARRAY<ARRAY<FLOAT>>""",
 )
+PACKED_GRIDS = Table(
+    "packed_grids",
+    """video_path STRING, frame_no BIGINT, pass_id STRING, cell_offset INT, grid_rows INT,
+    grid_cols INT, embeddings ARRAY<ARRAY<FLOAT>>""",
+)
 UNDECODABLE_VIDEOS = Table("undecodable_videos", "video_path STRING, stage STRING, reason STRING")
 REFUSED_REQUESTS = Table("refused_requests", "request_id BIGINT, reason STRING")
 UNENCODABLE_FRAMES = Table(
@@ -108,3 +114,15 @@ def store_frame_features(
     rows = unnest_vectors(encode_frames(spread(pictures, *FRAME_KEY), encoder, [feature.name]))
     rows = rows.select("*", F.col("vector").alias(feature.vector_column), "note.reason")
     return _store_whole(database, table, UNENCODABLE_FRAMES, rows)
+
+
+def store_packed_grids(
+    database: Database, frames: DataFrame, encoder: PackingEncoder, cell_budget: int
+) -> DataFrame:
+    """Encode frames of mixed sizes in passes of ``cell_budget`` cells; return a row for each."""
+    check_packing(encoder, cell_budget)
+    pictures = distinct_frames(frames.select(*FRAME_KEY, "height", "width", "pixels"))
+    dealt = pictures.repartition(tasks_for_packing(pictures, encoder, cell_budget), *FRAME_KEY)
+    rows = encode_frames(dealt, encoder, [PATCHES.name], whole=True, cell_budget=cell_budget)
+    rows = rows.select("*", F.col("vectors").alias("embeddings"), "note.reason")
+    return _store_whole(database, PACKED_GRIDS, UNENCODABLE_FRAMES, rows)

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+from pyspark.resource import ResourceProfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
+from framevec.encoders.health import check_encoder
+from framevec.encoders.isolation import worker_crashed
 from framevec.errors import ConfigError
 from framevec.features import Feature, feature_named
 from framevec.functions.vectors import all_finite
-from framevec.operators.encode import encode_frames, unnest_vectors
+from framevec.operators.encode import check_packing, encode_frames, unnest_vectors
 from framevec.plans import ledger
 from framevec.plans.ledger import BOOKS, LEDGER, NOTES, REJECTED_ROWS, RUN_EVENTS
 from framevec.plans.pending import PendingVideos, valid_since
+from framevec.plans.retries import RetryPolicy, RetryQueue
 from framevec.schema import DENSE_VECTORS, Collection
 from framevec.session import task_slots
 from framevec.sinks.clients import VectorStore
@@ -118,6 +123,9 @@ class Ingestion:
     Work is committed, and passed on to ``export``, in waves of about ``wave_bytes`` of video.
     ``origin`` says in JSON values what else the rows depend on, such as the model and the input
     folder. It is recorded with the features and the sampling, and later runs are held against it.
+
+    Continuous ingestion gives a video on which the encoder fails further tries, by ``retries``. For
+    ``cell_budget`` and ``profile``, see :func:`framevec.operators.encode.encode_frames`.
     """
 
     def __init__(
@@ -133,10 +141,14 @@ class Ingestion:
         wave_bytes: int | None = None,
         export: VectorStore | None = None,
         origin: Mapping[str, Any] | None = None,
+        retries: RetryPolicy = RetryPolicy(),
+        cell_budget: int | None = None,
+        profile: ResourceProfile | None = None,
     ):
         if wave_bytes is not None and wave_bytes < 1:
             raise ConfigError("wave_bytes must be positive")
         encoder.check_features(features)
+        check_packing(encoder, cell_budget)
         wanted = [feature_named(name) for name in features]
         if collections is None:
             collections = [feature.collection(encoder.dim) for feature in wanted]
@@ -154,6 +166,10 @@ class Ingestion:
         self.decoder = decoder
         self.sampling = sampling
         self.export = export
+        self.features = list(features)
+        self.queue = RetryQueue(phase, retries)
+        self.cell_budget = cell_budget
+        self.profile = profile
         usual_wave = TASKS_PER_SLOT_AND_WAVE * INPUT_BYTES_PER_TASK * task_slots(database.spark)
         self.wave_bytes = wave_bytes or usual_wave
         recipe = {"features": list(features), "sampling": vars(sampling), **(origin or {})}
@@ -166,7 +182,8 @@ class Ingestion:
         * ``replace`` encodes every video.
         * ``resume`` skips the videos that the run log calls finished.
         * ``refresh`` skips only those that were finished after the file was last modified.
-        * ``follow`` skips those that were tried, with any outcome, after it was last modified.
+        * ``follow`` skips those that were tried, with any outcome, after it was last modified. It
+          is the mode of continuous ingestion, and also tries the waiting videos that are due.
 
         In all modes but the first, a video that is encoded to its end loses its old rows in the
         commit that adds the new ones. A stop loses one wave at most.
@@ -181,17 +198,22 @@ class Ingestion:
         log.info("found %d videos, of which %d are to be encoded", pending.n_found, pending.count)
         n_waves = pending.n_waves(self.wave_bytes)
         tasks = _task_count(videos.sparkSession, pending.n_bytes / n_waves)
-        first_keys, tallies = self._next_keys(), []
+        first_keys, tallies, retrying = self._next_keys(), [], mode == "follow"
+        stale = {}
+        if mode != "append":
+            stale = self._stale_paths(pending.paths if n_waves > 1 else None)
         # A folder is followed all day, so finding nothing new is not worth a line in the log.
-        for wave in pending.waves(n_waves if pending.count or mode != "follow" else 0):
+        for wave in pending.waves(n_waves if pending.count or not retrying else 0):
             with self.database.transaction() as transaction:
                 transaction.memos[self._memo] = recipe
                 options = {"n_found": None if tallies else pending.n_found, "tasks": tasks}
-                tallies.append(self.write(transaction, wave, run_id, mode != "append", **options))
+                tallies.append(self.write(transaction, wave, run_id, stale, retrying, **options))
             log.info("committed wave %d of %d", len(tallies), n_waves)
             self.pass_on()
         if not tallies:
             self.pass_on()
+        if retrying:
+            self.retry_due(replace=True)
         keys = {
             it.name: KeyRange(it.auto_key, first, stop)
             for it, first, stop in zip(self.collections, first_keys, self._next_keys())
@@ -217,51 +239,108 @@ class Ingestion:
     def create_tables(self) -> None:
         self.database.create(*self.collections, *BOOKS, REJECTED_ROWS)
 
+    def retry_due(self, replace: bool = False) -> None:
+        """Try the waiting videos whose pause is over. With ``replace``, they lose earlier rows."""
+        snapshot = self.database.snapshot()
+        for videos in self.queue.due_waves(snapshot, self.wave_bytes):
+            run_id, stale = ledger.new_run_id(snapshot), self._stale_paths() if replace else {}
+            with self.database.transaction() as transaction:
+                self.write(transaction, videos, run_id, stale, retrying=True)
+            self.pass_on()
+
+    def finish_retries(self, replace: bool = False) -> None:
+        """Sit out the pauses and try again, until every waiting video is stored or given up."""
+        while (due := self.queue.next_due(self.database.snapshot())) is not None:
+            time.sleep(max(0.0, due - time.time()))
+            self.retry_due(replace)
+
+    def _stale_paths(self, videos: DataFrame | None = None) -> dict[str, list[str]]:
+        """Per collection, where rows to replace may lie: anywhere, or in the files with ``videos``.
+
+        Searching once for all videos of a run spares its waves the files that hold none of them,
+        which for new and unfinished videos are all files.
+        """
+        snapshot = self.database.snapshot()
+        paths = {it.name: snapshot.paths(it.name) for it in self.collections}
+        if videos is None or not any(paths.values()):
+            return paths
+        wanted = snapshot.lookup(videos)
+        return {name: snapshot.files_matching(name, wanted) for name in paths}
+
     def write(
         self,
         transaction: Transaction,
         videos: DataFrame,
         run_id: str,
-        replace: bool = False,
+        stale: dict[str, list[str]] | None = None,
+        retrying: bool = False,
         *,
         n_found: int | None = None,
         tasks: int | None = None,
     ) -> EncoderTally:
         """Add the features and records of ``videos`` to an open transaction.
 
-        With ``replace``, encoded videos lose their earlier rows. ``n_found`` goes to the run log.
+        Encoded videos lose their rows in the ``stale`` paths of each collection, which are updated
+        to where the other rows went. ``n_found`` goes to the run log. When ``retrying``, videos on
+        which the encoder fails join the queue. If it serves none, and fails on its test cards too,
+        :class:`~framevec.errors.SetupError` is raised instead, so that no video uses up a try.
         """
-        names = [collection.name for collection in self.collections]
-        earlier = {name: transaction.paths(name) for name in names}
+        earlier = {it.name: set(transaction.paths(it.name)) for it in self.collections}
         attempt = {"run_id": F.lit(run_id), "phase": F.lit(self.phase)}
-
-        frames = sample_videos(
-            videos, self.decoder, self.sampling, frame_limit=self._frame_limit, tasks=tasks
-        )
-        encoded = encode_frames(frames, self.encoder, [it.name for it in self.targets], timed=True)
-        rows = self._route(encoded).withColumns(attempt)
-        written = transaction.append_routed([*self.collections, REJECTED_ROWS], rows, [NOTES])
+        written = self._write_features(transaction, self.sample(videos, tasks), attempt)
 
         seen = Observation()
-        entries = ledger.book_entries(ledger.summarise(written), n_found).withColumns(attempt)
-        entries = entries.observe(
+        entries = ledger.book_entries(ledger.summarise(written), n_found, retrying)
+        entries = entries.withColumns(attempt).observe(
             seen,
             F.expr("count_if(n_written > n_rows) AS n_leftovers"),
             F.expr("count_if(event_kind = 'start' AND n_rows > 0) AS n_served"),
             F.expr(f"count_if(event_kind = 'start' AND {ledger.ENCODER_FAILED}) AS n_failed"),
         )
         booked = transaction.append_routed(BOOKS, entries).where(F.col(ROUTE) == LEDGER.name)
-
-        for name in names:
+        settled = booked.where(ledger.IS_SETTLED).select("video_path")
+        tally = EncoderTally(seen.get["n_served"], seen.get["n_failed"])
+
+        self.queue.release(transaction, booked if retrying else settled)
+        if retrying and tally.n_failed:
+            if not tally.n_served:
+                check_encoder(videos.sparkSession, self.encoder, self.features, self.profile)
+            self.queue.defer(transaction, videos, booked)
+        for name, paths in earlier.items():
             if seen.get["n_leftovers"]:
                 # Videos that failed half way have written some rows, which must not be committed.
-                added = [path for path in transaction.paths(name) if path not in earlier[name]]
+                added = [path for path in transaction.paths(name) if path not in paths]
                 failed = booked.where(f"NOT {ledger.IS_SETTLED}").select("video_path")
                 transaction.delete(name, failed, among=added)
-            if replace:
-                settled = booked.where(ledger.IS_SETTLED).select("video_path")
-                transaction.delete(name, settled, among=earlier[name])
-        return EncoderTally(seen.get["n_served"], seen.get["n_failed"])
+            if stale:
+                stale[name] = transaction.delete(name, settled, among=stale[name])
+        return tally
+
+    def sample(self, videos: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The frames that the encoder gets of ``videos``, and the notes on those videos."""
+        return sample_videos(
+            videos, self.decoder, self.sampling, frame_limit=self._frame_limit, tasks=tasks
+        )
+
+    def _write_features(
+        self, transaction: Transaction, frames: DataFrame, attempt: Mapping[str, Column]
+    ) -> DataFrame:
+        def write(isolated: bool) -> DataFrame:
+            options = {"cell_budget": self.cell_budget, "profile": self.profile}
+            encoded = encode_frames(
+                frames, self.encoder, self.features, whole_videos=True, isolated=isolated, **options
+            )
+            rows = self._route(encoded).withColumns(attempt)
+            return transaction.append_routed([*self.collections, REJECTED_ROWS], rows, [NOTES])
+
+        try:
+            return write(isolated=False)
+        except Exception as error:
+            # Tasks isolate the encoder when they are run again, which local sessions never do.
+            if not worker_crashed(error):
+                raise
+        log.warning("a worker crashed, so this wave is encoded again in processes of its own")
+        return write(isolated=True)
 
     def _route(self, encoded: DataFrame) -> DataFrame:
         """Unnest features and send each row to its collection, or to the rejected rows.

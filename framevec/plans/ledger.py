@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from framevec.notes import NOTE_TYPE
 from framevec.operators.attempts import attempts
 from framevec.operators.encode import NO_CELLS
+from framevec.operators.skew import highest
 from framevec.schema import Table
 from framevec.sinks.database import ROUTE, Database, Snapshot
 from framevec.sources.tables import TABLE_COLUMNS
@@ -21,7 +22,9 @@ RUN_EVENTS = Table("run_events", TABLE_COLUMNS["run_events"], auto_key="event_id
 LEDGER = Table(
     "video_ledger", f"{_ATTEMPT}, outcome STRING, n_frames BIGINT, n_rows BIGINT, reason STRING"
 )
-QUARANTINED_VIDEOS = Table("quarantined_videos", f"{_ATTEMPT}, stage STRING, reason STRING")
+QUARANTINED_VIDEOS = Table(
+    "quarantined_videos", f"{_ATTEMPT}, stage STRING, reason STRING, n_tries INT"
+)
 # One row stands for the same cell of ``n_frames`` frames in a row, from ``first_frame`` on.
 REJECTED_ROWS = Table(
     "rejected_rows",
@@ -50,7 +53,7 @@ def new_run_id(snapshot: Snapshot) -> str:
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
     newest = None
     if snapshot.has_table(RUN_EVENTS.name) and snapshot.paths(RUN_EVENTS.name):
-        newest = snapshot.read(RUN_EVENTS.name).agg(F.max("run_id")).first()[0]
+        newest = highest(snapshot.read(RUN_EVENTS.name), "run_id")
     options = (f"run-{stamp}", f"{(newest or '').partition('~')[0]}~{stamp}", f"{newest}~{stamp}")
     return next(name for name in options if newest is None or name > newest)
 
@@ -85,23 +88,25 @@ def summarise(written: DataFrame) -> DataFrame:
     )
 
 
-def book_entries(outcomes: DataFrame, n_found: int | None) -> DataFrame:
+def book_entries(outcomes: DataFrame, n_found: int | None, retrying: bool = False) -> DataFrame:
     """Route each outcome to the ledger, to the quarantine if it failed, and to the run log.
 
     Rows whose path or position does not fit are logged as an insert error, which leaves the attempt
     finished: encoding the video again would only have them rejected again. A bad vector fails it.
+    When ``retrying``, the encoder's failures are left for the retry queue to quarantine.
     """
+    is_final = f"NOT {ENCODER_FAILED}" if retrying else "true"
     log = f"'{RUN_EVENTS.name}'"
     entries = f"""stack(7,
         true, '{LEDGER.name}', NULL, NULL, NULL, NULL,
-        outcome <> 'done', '{QUARANTINED_VIDEOS.name}', NULL, NULL, NULL, NULL,
+        outcome <> 'done' AND {is_final}, '{QUARANTINED_VIDEOS.name}', NULL, NULL, NULL, NULL,
         true, {log}, 'start', began_at, NULL, NULL,
         n_frames IS NOT NULL, {log}, 'loaded', began_at, try_cast(n_frames AS INT), NULL,
         outcome = 'write', {log}, 'insert_error', ended_at, NULL, reason,
         outcome NOT IN ('done', 'write'), {log}, 'error', ended_at, NULL, reason,
         true, {log}, 'finish', ended_at, NULL, NULL
     ) AS (applies, {ROUTE}, event_kind, logged_at, n_items, detail)"""
-    lines = outcomes.selectExpr("*", "outcome AS stage", entries).where("applies")
+    lines = outcomes.selectExpr("*", "outcome AS stage", "1 AS n_tries", entries).where("applies")
     if n_found is None:
         return lines
     found = outcomes.sparkSession.sql(

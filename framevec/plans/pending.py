@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from framevec.errors import ConfigError
 from framevec.operators.attempts import attempts
 from framevec.operators.skew import Lookup
+from framevec.operators.waves import in_waves
 from framevec.session import cut_and_measure
+from framevec.sinks.layout import hash_range
 from framevec.sources.probe import holds_content
 
 # Per mode, when a video needs no work. In the first two, no earlier attempt counts.
@@ -59,15 +61,9 @@ class PendingVideos:
         names = videos.withColumn("file_hash", _file_hash(videos)).drop("file_bytes")
         marked = names.withColumn("is_pending", F.lit(True))
         if SKIPPED_IF[mode]:
-            tried = attempts(events).groupBy("video_path")
-            history = tried.agg(
-                F.expr("bool_or(status = 'ok') AS is_finished"),
-                F.expr("max(began_at) FILTER (WHERE status = 'ok') AS last_finished"),
-                F.expr("max(began_at) AS last_tried"),
+            marked = _with_history(names, events).select(
+                *names.columns, F.expr(f"({SKIPPED_IF[mode]}) IS NOT TRUE AS is_pending")
             )
-            is_pending = F.expr(f"({SKIPPED_IF[mode]}) IS NOT TRUE AS is_pending")
-            joined = names.join(history.hint("merge"), "video_path", "left")
-            marked = joined.select(*names.columns, is_pending)
         marked, measured = cut_and_measure(
             marked,
             n_found=F.count(F.lit(1)),
@@ -84,25 +80,46 @@ class PendingVideos:
     def n_waves(self, wave_bytes: int) -> int:
         return max(1, min(self.count, math.ceil(self.n_bytes / wave_bytes)))
 
+    @property
+    def paths(self) -> DataFrame:
+        return self._pending.select("video_path")
+
     def waves(self, n_waves: int) -> Iterator[DataFrame]:
-        """Split the videos into parts of about equal size.
+        """Split the videos into parts of about equal size, without reading all of them for each.
 
-        A table is split by its files if it has enough of them, so that each is read only once.
+        A table is split by its files if it has enough of them. Otherwise a wave is a range of the
+        hash that stored rows are partitioned by.
         """
-        listed = stored = F.xxhash64("video_path")
-        if self._n_files >= n_waves:
-            listed, stored = F.col("file_hash"), _file_hash(self._videos)
-        for number in range(n_waves):
-            names = self._pending.where(F.pmod(listed, n_waves) == number).drop("file_hash")
-            rows = self._videos.where(F.pmod(stored, n_waves) == number)
-            if not self.count:
-                yield rows.limit(0)
-            elif not holds_content(rows):
-                yield names
-            elif self.count == self.n_found:
-                yield rows
-            else:
-                yield Lookup(names.select("video_path")).join(rows, "left_semi")
+        if not self.count:
+            return (self._videos.limit(0) for _ in range(n_waves))
+        if not holds_content(self._videos):
+            return in_waves(self._pending.drop("file_hash"), hash_range(n_waves), n_waves)
+        if self._n_files < n_waves or n_waves == 1:
+            return in_waves(self._among(self._videos, self._pending), hash_range(n_waves), n_waves)
+        by_file = F.pmod("file_hash", F.lit(n_waves))
+        return map(self._in_files, in_waves(self._pending, by_file, n_waves))
+
+    def _in_files(self, names: DataFrame) -> DataFrame:
+        hashes = [it for (it,) in names.select("file_hash").distinct().collect()]
+        return self._among(self._videos.where(_file_hash(self._videos).isin(hashes)), names)
+
+    def _among(self, rows: DataFrame, names: DataFrame) -> DataFrame:
+        if self.count == self.n_found:
+            return rows
+        return Lookup(names.select("video_path")).join(rows, "left_semi")
+
+
+def _with_history(names: DataFrame, events: DataFrame) -> DataFrame:
+    """Add what the log says of each video. Both meet in one aggregate, which saves a join."""
+    tried = attempts(events).select("video_path", "status", "began_at")
+    listed = names.select("video_path", F.struct("*").alias("listed"))
+    history = tried.unionByName(listed, allowMissingColumns=True).groupBy("video_path")
+    return history.agg(
+        F.collect_list("listed").alias("listed"),
+        F.expr("bool_or(status = 'ok') AS is_finished"),
+        F.expr("max(began_at) FILTER (WHERE status = 'ok') AS last_finished"),
+        F.expr("max(began_at) AS last_tried"),
+    ).select(F.inline("listed"), "is_finished", "last_finished", "last_tried")
 
 
 def _file_hash(videos: DataFrame) -> Column:

@@ -14,6 +14,7 @@ from framevec.features import FEATURES
 from framevec.plans.config import JobConfig, database_path
 from framevec.plans.ingest import Ingestion, IngestRun
 from framevec.plans.ledger import ENCODER_FAILED, new_run_id
+from framevec.plans.resources import encoder_profile
 from framevec.sinks.database import Database
 from framevec.sources.folder import full_location, scan_videos
 
@@ -40,7 +41,7 @@ def run_job(
     encoders = encoders or EncoderCatalog()
     ingestions = [
         Ingestion(
-            Database(spark, database_path(warehouse, phase.db_name)),
+            Database(spark, database_path(warehouse, phase.db_name), phase.n_buckets),
             encoders.get(phase.model_name, **phase.model_options),
             phase.features,
             phase.collections,
@@ -50,6 +51,9 @@ def run_job(
             wave_bytes=config.wave_bytes,
             export=phase.export,
             origin={"input": full_location(config.input_path), "model": phase.model},
+            retries=config.retries,
+            cell_budget=phase.cell_budget,
+            profile=encoder_profile(spark, config.tasks_per_gpu),
         )
         for number, phase in enumerate(config.phases)
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from framevec.features import PATCHES, POOLER, TOKENS, Feature
 from framevec.operators import pixels, timeline
 from framevec.operators.pixels import FRAME_KEY
-from framevec.plans.frame_tables import store_frame_features
+from framevec.plans.frame_tables import store_frame_features, store_packed_grids
 from framevec.queries.archive import GRID_MODEL, TOKEN_MODEL, Archive
 from framevec.sources.tables import read_table
 
@@ -80,6 +80,13 @@ def embed_frame_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _embed(spark, data_dir, GRID_MODEL, PATCHES)
 
 
+def pack_encoder_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode pictures of all sizes in passes of 1,024 cells, and give each its own vectors back."""
+    archive = Archive(spark, data_dir)
+    database = archive.new_database("packed")
+    return store_packed_grids(database, _frames(spark, data_dir), archive.encoder(), 1024)
+
+
 def embed_frame_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token encoder's hidden state for every token of every picture."""
     return _embed(spark, data_dir, TOKEN_MODEL, TOKENS)

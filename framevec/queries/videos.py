@@ -13,9 +13,8 @@ from framevec.operators.audit import forecast_volume
 from framevec.operators.encode import register_sql_function
 from framevec.plans.frame_tables import store_clips, store_frames, store_model_inputs
 from framevec.queries.archive import Archive
-from framevec.session import shuffle_width
 from framevec.sources.probe import PROBED_COLUMNS, probe
-from framevec.sources.sql_sampling import register_sampling_function
+from framevec.sources.video_tables import frame_table
 
 
 def probe_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +75,12 @@ def extract_with_user_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     encoders = EncoderCatalog()
     encoders.register("mean_colour", MeanColourEncoder())
     register_sql_function(spark, encoders.ready())
-    register_sampling_function(spark)
     return spark.sql(
         """
         SELECT * FROM extract_features(
-            TABLE(
-                SELECT /*+ REPARTITION({tasks}) */ *
-                FROM sample_frames(TABLE(SELECT video_path, file_bytes FROM {video_files}), 1)),
+            TABLE(SELECT * FROM {frames} WHERE status = 'ok'),
             'mean_colour',
             array('video_embedding', 'video_embedding_pooling'))
         """,
-        video_files=Archive(spark, data_dir).videos(),
-        tasks=shuffle_width(spark),
+        frames=frame_table(Archive(spark, data_dir).videos()),
     )

@@ -59,7 +59,7 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -71,7 +71,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="framevec-")
     if not context.getCheckpointDir():
@@ -110,7 +110,7 @@ def stream_batch_bytes(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """How wide to make a shuffle that Spark will not merge: as configured, or one per slot."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if configured is None and not _is_local(spark):
+    if configured is None and not is_local(spark):
         configured = spark.conf.get("spark.sql.shuffle.partitions")
     return max(int(configured or 0), task_slots(spark))
 

@@ -40,7 +40,7 @@ CUT = pa.struct(
 )
 # A picked frame fills ``n_repeats`` outputs from ``frame_id`` on, more than one if a gap follows.
 # ``n_thinned`` outputs before it were left out, which its time label still counts.
-_PICK = {
+PICK = {
     "frame_no": pa.int64(),
     "source_ts": pa.float64(),
     "frame_id": pa.int64(),
@@ -62,12 +62,12 @@ PARTS = pa.schema(
         **_SHARED,
         "video": pa.struct({"source": pa.string(), **_SIZE}),
         "seek": pa.float64(),
-        **{name: pa.list_(kind) for name, kind in _PICK.items()},
+        **{name: pa.list_(kind) for name, kind in PICK.items()},
     }
 )
 # A small video made of some frames of a longer one, and the parts that need just those frames.
 EXCERPTS = pa.schema({"content": pa.binary(), "parts": pa.list_(pa.struct(PARTS))})
-FRAMES = pa.schema({**_SHARED, **_PICK, **_SIZE, "pixels": pa.binary()})
+FRAMES = pa.schema({**_SHARED, **PICK, **_SIZE, "pixels": pa.binary()})
 
 
 def pick_frames(
@@ -178,7 +178,7 @@ def _frame_batch(parts: list[dict], stacks: list[np.ndarray]) -> pa.RecordBatch:
     return extend_batch(
         rows,
         FRAMES,
-        **{name: np.concatenate([part[name] for part in parts]) for name in _PICK},
+        **{name: np.concatenate([part[name] for part in parts]) for name in PICK},
         **{side: rows["cut"].field(side) for side in _SIZE},
         pixels=to_binary(np.concatenate(stacks, axis=None), lengths),
     )

@@ -7,13 +7,14 @@ a decoder fetches the header. Both are then read by the same expressions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framevec.batches import Batches, extend_batch, extend_schema, map_batches
+from framevec.batches import Batches, add_fields
 from framevec.errors import BadVideoError
 from framevec.functions.json_values import (
     LAST_MEMBER_WINS,
@@ -29,6 +30,8 @@ from framevec.sources.decoders import RAW_MARK, RAW_PREFIX_BYTES, AutoDecoder, D
 
 PROBED_COLUMNS = ["duration", "n_streams", "stream_index", "width", "height", "start_time"]
 
+_FETCHED = pa.struct({"_header": pa.binary(), "failed_stage": pa.string(), "failure": pa.string()})
+
 
 def holds_content(videos: DataFrame) -> bool:
     return "file_bytes" in videos.columns
@@ -49,21 +52,15 @@ def _cut_headers(videos: DataFrame) -> DataFrame:
     )
 
 
-def _fetch_headers(decoder: Decoder, schema: pa.Schema, videos: Batches) -> Batches:
+def _fetch_headers(decoder: Decoder, videos: Batches) -> Iterator[pa.StructArray]:
+    def fetch(location: str) -> dict:
+        try:
+            return {"_header": decoder.header(location)}
+        except BadVideoError as error:
+            return {"failed_stage": error.stage, "failure": error.reason}
+
     for batch in videos:
-        headers, stages, reasons = ([None] * batch.num_rows for _ in range(3))
-        for row, location in enumerate(batch["location"].to_pylist()):
-            try:
-                headers[row] = decoder.header(location)
-            except BadVideoError as error:
-                stages[row], reasons[row] = error.stage, error.reason
-        yield extend_batch(
-            batch,
-            schema,
-            _header=pa.array(headers, pa.binary()),
-            failed_stage=pa.array(stages, pa.string()),
-            failure=pa.array(reasons, pa.string()),
-        )
+        yield pa.array(map(fetch, batch["location"].to_pylist()), _FETCHED)
 
 
 def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
@@ -75,10 +72,8 @@ def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     if holds_content(videos):
         headers = _cut_headers(videos)
     else:
-        text = pa.string()
-        schema = extend_schema(videos, _header=pa.binary(), failed_stage=text, failure=text)
-        fetch = partial(_fetch_headers, decoder or AutoDecoder(), schema)
-        headers = map_batches(spread(videos, "video_path"), fetch, schema)
+        fetch = partial(_fetch_headers, decoder or AutoDecoder())
+        headers = add_fields(spread(videos, "video_path"), ["location"], fetch, _FETCHED)
 
     streams = "try_variant_get(_header, '$.streams', 'array<variant>')"
     codec_types = f"transform({streams}, it -> try_variant_get(it, '$.codec_type', 'string'))"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framevec.session import settings, ship_package, shuffle_width
@@ -21,6 +22,12 @@ _STATE_SETTINGS = {
 }
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger."""
+    options = {"rowsPerBatch": 1, "numPartitions": 1, "advanceMillisPerBatch": 0}
+    return spark.readStream.format("rate-micro-batch").options(**options).load()
+
+
 def is_merge_due(batch_number: int) -> bool:
     return (batch_number + 1) % BATCHES_PER_MERGE == 0
 
@@ -39,6 +46,7 @@ def run_stream(
     output_mode: str = "append",
     every: str | None = None,
     after_batch: Callable[[], object] = lambda: None,
+    keep_ticking: bool = False,
 ) -> StreamingQuery:
     """Feed each batch of ``stream`` to ``apply_batch`` within a transaction.
 
@@ -46,7 +54,8 @@ def run_stream(
     ``every``, such as ``"1 minute"``, it returns a query that keeps running. Progress is saved in
     the database under ``name``, and the next start goes on from there. A batch's number is part of
     its commit, so one that Spark replays after a crash is recognised and changes nothing.
-    ``after_batch`` runs once a batch is committed, and again if it is replayed.
+    ``after_batch`` runs once a batch is committed, and again if it is replayed. With
+    ``keep_ticking`` it runs at every trigger, even if nothing has arrived.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -54,7 +63,7 @@ def run_stream(
         if database.snapshot().has_batch(marker):
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+        elif not (keep_ticking and every and batch.isEmpty()):
             with database.transaction(marker) as transaction:
                 apply_batch(transaction, batch)
                 if is_merge_due(number):
@@ -63,6 +72,10 @@ def run_stream(
 
     spark = stream.sparkSession
     ship_package(spark)
+    if keep_ticking:
+        # Spark starts a batch only if a source has moved on. This one always has, and adds no row.
+        nothing = (F.lit(None).cast(it.dataType).alias(it.name) for it in stream.schema)
+        stream = stream.union(ticks(spark).where("value < 0").select(*nothing))
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{database.path}/streams/{name}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framevec.features import Feature
@@ -12,6 +13,7 @@ from framevec.functions.paths import is_video
 from framevec.operators.messages import check_messages, distinct_messages
 from framevec.plans.ingest import Ingestion
 from framevec.plans.ledger import new_run_id
+from framevec.plans.manifests import manifest_table, rescan
 from framevec.plans.writers import (
     MESSAGE_RECEIPTS,
     QUARANTINED_MESSAGES,
@@ -21,8 +23,7 @@ from framevec.plans.writers import (
 from framevec.schema import Collection
 from framevec.session import scratch_folder
 from framevec.sinks.database import Database, Transaction
-from framevec.sources.folder import scan_videos
-from framevec.streaming.runner import is_merge_due, merge_all_small_files, run_stream
+from framevec.streaming.runner import is_merge_due, merge_all_small_files, run_stream, ticks
 
 
 def ingest_videos(
@@ -32,18 +33,54 @@ def ingest_videos(
 
     An external store gets each batch before the next is encoded. It is first sent what an earlier
     run still owes it, which also shows that it can be reached before any video is encoded.
+
+    A video on which the encoder fails waits in the ingestion's queue, and is tried again at the
+    first trigger after its pause, whether or not files arrive. Without ``every``, the call returns
+    once no video waits. An encoder that fails whatever the picture stops the stream before its
+    batch is committed, so a restart takes the same videos with all their tries.
     """
     ingestion.create_tables()
     ingestion.pass_on()
     run_id = new_run_id(ingestion.database.snapshot())
 
     def apply_batch(transaction: Transaction, videos: DataFrame) -> None:
-        ingestion.write(transaction, videos, run_id)
+        ingestion.write(transaction, videos, run_id, retrying=True)
+
+    def after_batch() -> None:
+        ingestion.pass_on()
+        ingestion.retry_due()
 
     videos, name = files.where(is_video("video_path")), f"ingest-phase-{ingestion.phase}"
-    return run_stream(
-        videos, ingestion.database, name, apply_batch, every=every, after_batch=ingestion.pass_on
-    )
+    options = {"every": every, "after_batch": after_batch, "keep_ticking": True}
+    query = run_stream(videos, ingestion.database, name, apply_batch, **options)
+    if not every:
+        ingestion.finish_retries()
+    return query
+
+
+def ingest_changes(
+    root: str, ingestion: Ingestion, skip_unreadable: bool = False, catch_up: bool = False
+) -> None:
+    """Ingest what was added to a folder or changed there since the last call, and what is due.
+
+    The run log is only read if something has changed. It keeps a video that is merely new to the
+    manifest from being encoded again. Removed videos keep their rows until they are purged.
+    With ``catch_up``, the unchanged videos are held against the log too, as a new feature requires.
+    """
+    manifest = manifest_table(f"folder_manifest_{ingestion.phase}")
+    with rescan(ingestion.database, root, manifest, skip_unreadable=skip_unreadable) as changes:
+        if changes.count:
+            # A changed file may have an older time. Without one, it is taken whatever the log says.
+            modified_at = F.expr("if(change = 'added', modified_at, NULL) AS modified_at")
+            present = changes.rows.where("change <> 'removed'")
+            videos = present.select("video_path", "location", "size_bytes", modified_at)
+            ingestion.run(videos, "follow")
+        if catch_up:
+            ingestion.run(changes.listing, "follow")
+        elif not changes.count:
+            ingestion.create_tables()
+            ingestion.pass_on()
+            ingestion.retry_due(replace=True)
 
 
 def follow_folder(
@@ -52,20 +89,19 @@ def follow_folder(
     """Keep ingesting the videos that land in a folder or change there, until the query is stopped.
 
     Spark's file source would skip names that start with a dot or an underscore. So each trigger
-    lists the folder on the executors instead, and takes what the run log has no attempt at since
-    the file's last change. That also repairs a file that was caught while it was being written.
-    The log is all the progress there is, so a restart needs no other state.
+    calls :func:`ingest_changes` instead, which also repairs a file that was caught while it was
+    being written. Failures of the encoder are dealt with as by :func:`ingest_videos`. All progress
+    is in the database, so a restart needs no other state.
     """
     spark = ingestion.database.spark
 
     def take_new_files(_tick: DataFrame, number: int) -> None:
-        ingestion.run(scan_videos(spark, root, skip_unreadable=skip_unreadable), "follow")
+        ingest_changes(root, ingestion, skip_unreadable, catch_up=number == 0)
         if is_merge_due(number):
             with ingestion.database.transaction() as transaction:
                 merge_all_small_files(transaction)
 
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(spark, "ticks"))
+    writer = ticks(spark).writeStream.option("checkpointLocation", scratch_folder(spark, "ticks"))
     return writer.trigger(processingTime=every).foreachBatch(take_new_files).start()
 
 

@@ -100,6 +100,16 @@ class VideoJobs:
 
     ingest_into_vector_store = stream_ingest_videos
 
+    def folder_features(self):
+        for path, it in self.videos().items():
+            status = "no_samples" if path in self.playable() else "decode" if it else "probe"
+            samples = at_rate(it.frames, it.start + it.duration, 1) if it and it.frames else []
+            if not samples:
+                yield path, -1, status, None, None, None
+            for frame_id, (time, picture) in enumerate(samples):
+                vector = self.encode(picture, "video_embedding_pooling").get(())
+                yield path, frame_id, "ok", it.start + frame_id, time, vector
+
     def ingest_scaled_half_precision(self):
         for path, it in self.playable().items():
             samples = at_rate(it.frames, it.start + it.duration, 2) if fits(path) else []
