@@ -2,13 +2,17 @@
 
 Names, words and placeholders repeat what stands around them or in any code, while keys do not. So a
 string in a sensitive context is appended to its surroundings and compressed by Zstandard, primed
-with a dictionary of identifiers. If it adds nearly a byte per character, it is reported.
+with a dictionary of identifiers. It is reported if it adds nearly as many bytes as random letters
+and digits would. That yardstick has the string's own length, since short strings are dear whatever
+they are, and long ones cost little more than their entropy.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator, Sequence
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +26,8 @@ from framevec.llm.slices import Arrays, annotate_texts
 MIN_NOVELTY = 0.75
 # A string is measured against this many characters on either side of it.
 CONTEXT_CHARS = 512
+# In a sentence that merely mentions a cue, or in a link, a string must be at least this long.
+MIN_LOOSE_CHARS = 20
 PLACEHOLDER = "[SECRET]"
 
 # Formats that are always reported: the kind, the pattern, and the least length of its group.
@@ -38,15 +44,34 @@ FORMATS = (
     ("hex", re.compile(r"([0-9a-f]{24,})"), 24),
 )
 _CUE_WORDS = (
-    r"pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential|signature|cookie|session"
-    r"|\b(?:gh[opsru]_|xox[abprs]-|sk[-_]|glpat-)"
+    "pass(?:word|wd|phrase)|pwd|secret|token|key|auth|bearer|credential|signature|cookie|session"
+)
+# How the tokens of some services begin.
+_TOKEN_MARKS = r"\b(?:gh[opsru]_|xox[abprs]-|sk[-_]|glpat-)"
+_HUMP = "(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z])"
+# A cue is such a mark, the user name before the password in a URL, or such a word as a whole part
+# of a name. A word only *mentions* a secret, unless it is an option, names a bearer or a key block,
+# or is followed by an assignment, a call or a quote.
+_CUE = re.compile(
+    rf"""(?ax) (?i:{_TOKEN_MARKS}) | ://[^\s/:@]*+:(?=[^\s/@]++@)
+    | (?P<option>--)? (?:(?<![A-Za-z])|{_HUMP})
+      (?P<word>(?i:(?:access|api|app|auth|o|private|secret)?(?:{_CUE_WORDS})
+                   (?:s|id|ori[sz]ation|entication)?))
+      (?:(?![A-Za-z])|{_HUMP}) [\w-]*+
+      (?P<binding>(?<=-----) | ["'\]]*+\ *+[:=>] | \( | ,?\ *+["'`] | \ is\b)?"""
 )
-# Such a word, or the user name before the password in a URL.
-_CUE = re.compile(rf"(?ai){_CUE_WORDS}|://[^\s/:@]{{1,64}}:(?=[^\s/@]{{1,256}}@)")
 # Every text with a secret has one of these, and Arrow finds them much faster than Python does.
-_ANY_SIGN = rf"(?i:{_CUE_WORDS})|://[^/:@]+:|AKIA|[0-9a-f]{{24}}"
+_ANY_SIGN = rf"(?i:{_CUE_WORDS}|{_TOKEN_MARKS})|://[^/:@]*:|AKIA|[0-9a-f]{{24}}"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-](?:\.?[A-Za-z0-9+/_~!#$%^*-]){11,}+={0,2}")
-_PLAIN_WORD = re.compile(r"[^A-Za-z0-9]*[A-Za-z][a-z]*[^A-Za-z0-9]*")
+# A link, with or without its scheme, or a DOI, up to any query or password.
+_LINK = (
+    r"(?:(?<=:)//|(?<![\w.-])(?:(?:[a-z0-9-]++\.)++[a-z]++|10\.[0-9]{4,}+)/)"
+    r"""[^\s?@:,"'<>]*+"""
+)
+_LINK_OR_CANDIDATE = re.compile(f"(?P<link>{_LINK})|{_CANDIDATE.pattern}")
+_LINK_PART = re.compile(r"[^/.#]+")
+_SEPARATOR = re.compile(r"[^A-Za-z0-9]+")
+_READABLE_PART = re.compile(r"(?:[A-Za-z][a-z]*+|[A-Z]*+)[0-9]*+|[0-9]++[A-Za-z][0-9]*+|...")
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 # A line that is not blank: its indentation and its content.
@@ -114,12 +139,16 @@ def scan_secrets(
     A secret has a ``kind``, the code points ``start`` to ``end`` (exclusive), and ``value_start``,
     which for an assignment lies behind the name. Secrets come by start, and then by kind: the
     ``FORMATS``, each leftmost and not overlapping itself, and last ``novel``. A novel string
-    follows a cue such as "bearer", lies outside the formats, and has a ``novelty`` of at least
-    ``min_novelty`` compressed bytes per character. ``identifiers`` adds names of your own to the
-    dictionary. A cue covers the rest of its line, and all lines over which its value continues.
+    follows a cue such as "bearer", lies outside the formats, is not made of plain words and
+    numbers, and has a ``novelty`` of at least ``min_novelty``, where that of a random string is 1.
+    ``identifiers`` adds names of your own to the dictionary.
+
+    A cue that is bound to a value covers the rest of its line and all lines over which the value
+    continues. One that is only mentioned covers its line, and there only long, jumbled strings
+    outside links. Neither strings nor lines have a greatest length.
 
     A null or empty text has no secrets and stays as it is. Every row is scanned by itself, and
-    whole, and keeps all its columns but those that the new ones replace.
+    whole, and keeps all its columns but those that the new ones replace. An empty table stays so.
     """
     fields = pa.struct({"secrets": pa.list_(_SECRET), "redacted_text": pa.string()})
 
@@ -154,69 +183,96 @@ class SecretScanner:
         known = bytearray(len(text))
         for secret in found:
             known[secret.value_start : secret.end] = b"\1" * (secret.end - secret.value_start)
-        for start, end in _sensitive_strings(text):
+        for start, end in (match.span() for match in _sensitive_strings(text)):
             if not all(known[start:end]):
                 if (novelty := self.novelty(text, start, end)) >= self._min_novelty:
                     found.append(Secret("novel", start, end, start, novelty))
+                    if tail := _KEY_TAIL.match(text, end):
+                        found.append(Secret("novel", *tail.span(1), tail.start(1), novelty))
         return sorted(found, key=lambda it: it.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that a string adds to its surroundings."""
+        """The compressed bytes that a string adds to its surroundings, against a random one's."""
         candidate = text[start:end]
+        control = "".join(random.Random(0).choices(ascii_letters + digits, k=len(candidate)))
         around = text[end : end + CONTEXT_CHARS] + text[max(0, start - CONTEXT_CHARS) : start]
-        # A key that is pasted twice must not explain itself.
-        context = around.replace(candidate, "")
-        # Nor must other keys, which teach the compressor their alphabet and so make it look cheap.
-        contexts = {context, _CANDIDATE.sub(_unless_random, context)}
-        return max(self._size(it + candidate) - self._size(it) for it in contexts) / len(candidate)
+        # A key that is pasted twice must not explain itself, nor may keys that begin like it.
+        others = _CANDIDATE.sub(lambda it: "" if _is_jumbled(it[0]) else it[0], around)
+        context = others.replace(candidate, "")
+        base, actual, if_random = (self._size(context + it) for it in ("", candidate, control))
+        return max(1, actual - base) / max(1, if_random - base)
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode()))
 
 
-def _unless_random(string: re.Match) -> str:
-    """Drop a string that changes between cases and digits more often than names do."""
-    return "" if 4 * len(_WORD_OR_NUMBER.findall(string[0])) > len(string[0]) else string[0]
+def _is_jumbled(string: str) -> bool:
+    """Whether a string changes between cases and digits more often than names do."""
+    return 4 * len(_WORD_OR_NUMBER.findall(string)) > len(string)
+
+
+def _may_be_secret(string: str, is_loose: bool) -> bool:
+    if is_loose and (len(string) < MIN_LOOSE_CHARS or not _is_jumbled(string)):
+        return False
+    return not all(map(_READABLE_PART.fullmatch, _SEPARATOR.split(string)))
+
+
+def _sensitive_strings(text: str) -> Iterator[re.Match]:
+    for line, start, bound_from in _sensitive_lines(text):
+        for match in _LINK_OR_CANDIDATE.finditer(text, *line.span()):
+            is_loose = match.start() < bound_from
+            if match.start() < start:
+                continue
+            if match["link"]:
+                parts = () if is_loose else _LINK_PART.finditer(text, *match.span())
+                yield from (part for part in parts if _may_be_secret(part[0], is_loose=True))
+            elif _may_be_secret(match[0], is_loose):
+                yield match
 
 
-def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
-    for line, start in _sensitive_lines(text):
-        for match in _CANDIDATE.finditer(text, *line.span()):
-            if match.start() >= start and not _PLAIN_WORD.fullmatch(match[0]):
-                yield match.span()
-                if tail := _KEY_TAIL.match(text, match.end()):
-                    yield tail.span(1)
+def _first_cues(text: str, line: re.Match) -> tuple[int, int]:
+    """Where a line's first cue starts, and the first that is bound to a value; else its end."""
+    first = line.end()
+    for cue in _CUE.finditer(text, *line.span()):
+        first = min(first, cue.start())
+        is_mention = cue["word"] and cue["binding"] is None and not cue["option"]
+        if not is_mention or cue["word"].lower() == "bearer":
+            return first, cue.start()
+    announces_value = first < line.end() and line[2].endswith(":")
+    return first, line.end() - announces_value
 
 
-def _sensitive_lines(text: str) -> Iterator[tuple[re.Match, int]]:
-    """The lines that a cue covers, each with the place in the text from which it does.
+def _sensitive_lines(text: str) -> Iterator[tuple[re.Match, int, int]]:
+    """The lines that cues cover, each with the places from which any cue and a bound one do.
 
     A value continues after an unfinished line, on lines indented or listed below its cue, on lines
-    that a long string wraps onto, and until its brackets, quotes or key block are closed.
+    that a long string wraps onto, and until its brackets, quotes or key block are closed. A new
+    paragraph closes the brackets and plain quotes that were left open.
     """
-    closer, n_open, margin, is_unfinished, may_wrap = "", 0, None, False, False
+    closer, n_open, margin, is_unfinished, may_wrap, last_end = "", 0, None, False, False, 0
     for line in _LINE.finditer(text):
         indent, content = len(line[1]), line[2]
+        if not indent and text.count("\n", last_end, line.start()) > 1:
+            n_open, closer = 0, closer if len(closer) > 1 else ""
         if margin is not None and indent + content.startswith("- ") <= margin:
             margin = None
-        wraps = may_wrap and _CANDIDATE.fullmatch(content)
-        cue = _CUE.search(text, *line.span())
-        if closer or n_open or margin is not None or is_unfinished or wraps:
-            start = line.start()
-        elif cue:
-            start = cue.start()
-        else:
-            may_wrap = False
+        last_end, (start, bound_from) = line.end(), _first_cues(text, line)
+        has_bound_cue = bound_from < line.end()
+        if may_wrap and _CANDIDATE.fullmatch(content):
+            start = bound_from = line.start()
+        if closer or n_open or margin is not None or is_unfinished:
+            start = bound_from = line.start()
+        may_wrap = content.endswith(tuple(_CANDIDATE.findall(text, start, line.end())[-1:]))
+        if start < line.end():
+            yield line, start, bound_from
+        if bound_from == line.end():
             continue
-        yield line, start
-        covered = text[start : line.end()]
         is_fence = is_unfinished and not closer and content.startswith("```")
         closer = "```" if is_fence and content.count("```") == 1 else _awaited(content, closer)
         is_unfinished = content.endswith(_UNFINISHED)
-        may_wrap = content.endswith(tuple(_CANDIDATE.findall(covered)[-1:]))
         if not _CODE_HEAD.fullmatch(content):
-            margin = indent if cue and margin is None else margin
-            for bracket in _BRACKET.findall(covered):
+            margin = indent if has_bound_cue and margin is None else margin
+            for bracket in _BRACKET.findall(text, bound_from, line.end()):
                 n_open = max(0, n_open + (1 if bracket in "([{" else -1))
 
 
