@@ -20,17 +20,17 @@ from framevec.llm.multi_index import MultiIndex
 from framevec.llm.quality import QualityModel
 from framevec.llm.secret_scan import scan_secrets
 from framevec.llm.sharding import write_shards
-from framevec.llm.steps import join_facts
 from framevec.llm.substrings import remove_repeated_passages
 from framevec.llm.tables import (
     read_benchmark,
     read_documents,
     read_embeddings,
     read_labels,
+    read_page_labels,
     read_pages,
     read_texts,
 )
-from framevec.llm.urls import filter_urls, url_path
+from framevec.llm.urls import filter_urls, label_by_words
 from framevec.session import scratch_folder
 
 # The phrases whose exact places the licence report counts.
@@ -121,17 +121,12 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
-    A page is labelled like the document whose id is the last number in its path, if there is such a
-    label. It is bad if that document is toxic or of low quality.
+    The tree learns from the table ``page_labels`` if the folder has one, and otherwise from weak
+    labels by the words of :data:`framevec.llm.recipe.BAD_URL_WORDS`.
     """
     pages = read_pages(spark, data_dir).select("page_id", "url")
-    is_bad = F.expr("any(quality = 0 OR toxic = 1) AS is_bad")
-    labels = read_labels(spark, data_dir).groupBy("doc_id").agg(is_bad)
-    last_number = F.try_element_at(
-        F.regexp_extract_all(url_path("url"), F.lit("[0-9]+"), 0), F.lit(-1)
-    )
-    numbered = pages.select("url", last_number.try_cast("bigint").alias("doc_id"))
-    judged = filter_urls(pages, join_facts(numbered, labels, "doc_id"), recipe.URL_RULES)
+    labelled = read_page_labels(spark, data_dir) or label_by_words(pages, recipe.BAD_URL_WORDS)
+    judged = filter_urls(pages, labelled, recipe.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 

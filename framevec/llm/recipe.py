@@ -26,6 +26,12 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# Words that gambling, adult, pharmacy, piracy and advertising sites tend to have in their URLs.
+BAD_URL_WORDS = """
+    ads adserver adult bets betting casino cialis doubleclick escort gambling jackpot keygen payday
+    pills poker porn slots spam viagra warez xxx
+""".split()
+
 
 def vocabulary(folder: str | None = None) -> Vocabulary:
     """The tokenizer's vocabulary, from ``folder`` or else the one that ``TOKENIZER_DIR`` names."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framevec.files import escape_glob
+from framevec.files import SharedFolder, escape_glob
 from framevec.operators.skew import spread_if_few_files
 
 
@@ -32,6 +32,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "pages")
 
 
+def read_page_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """``url`` and ``is_bad`` of the pages that were judged by hand, if the folder has any."""
+    has_table = SharedFolder(spark, str(data_dir)).exists("page_labels.parquet")
+    return _read(spark, data_dir, "page_labels") if has_table else None
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item_id`` and ``text`` of the items that models are evaluated on."""
     return _read(spark, data_dir, "benchmark")

@@ -3,8 +3,9 @@
 Each host has a tree with one level per path segment. Numbers and long identifiers in a segment are
 variable, and become the wildcards ``{n}`` and ``{id}``. A branch keeps its own name only if its
 labels differ significantly from those of its siblings; all others merge into ``*``, with their
-subtrees. A template's share of bad pages is smoothed towards its parent's, and a host's towards
-that of the whole corpus, so that a few labels condemn nothing.
+subtrees. Branches that stand out, but not from each other, merge too: ``ads|+2`` stands for ``ads``
+and two more. A branch's share of bad pages is smoothed towards that of the node it split from, and
+a host's towards that of the whole corpus. So each label counts once, and a few condemn nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from framevec.errors import ConfigError
 from framevec.files import escape_glob
 from framevec.llm.columns import ascii_lower, unpack_row
 from framevec.operators.skew import Lookup
-from framevec.session import cut_and_measure, scratch_folder
+from framevec.session import cut_and_measure, cut_lineage, scratch_folder
 
 _NODE = ("host", "template")
 _BRANCH = (*_NODE, "level", "segment")
@@ -49,7 +50,7 @@ class TreeSettings:
 
     ``prior_pages``: how many labelled pages the parent's share counts for in the smoothing.
     ``min_z``: how many standard errors a branch must lie from its siblings to stay apart.
-    ``min_labelled``: how many labelled pages that takes, at least.
+    ``min_labelled``: how many labelled pages it takes for that, and to reject a template.
     """
 
     max_bad_share: float = 0.6
@@ -72,6 +73,16 @@ def _url_part(url: Column | str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
+def label_by_words(pages: DataFrame, bad_words: Sequence[str]) -> DataFrame:
+    """Weak labels for a crawl that has none: a ``url`` is bad if it holds one of ``bad_words``.
+
+    Words are the runs of letters, with A-Z lower-cased, and a null URL gets no label. The tree then
+    rejects the templates where such URLs prevail, and forgives those that stand alone.
+    """
+    words = F.split(ascii_lower(F.col("url")), "[^a-z]+")
+    return pages.select("url", F.exists(words, lambda it: it.isin(*bad_words)).alias("is_bad"))
+
+
 def filter_urls(
     pages: DataFrame,
     labelled: DataFrame,
@@ -86,14 +97,15 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path. Null labels are ignored, and
     without any labels only rules block. Repeated rows are all judged, and repeated labels all
-    count. URLs may have any length.
+    count. URLs may have any length, and an empty table gives an empty result.
     """
     routes = pages.select(*_route(), F.lit(None).cast("boolean").alias("is_bad")).unionByName(
         labelled.select(*_route(), "is_bad")
     )
     templates = Lookup(_grow_trees(routes, tree), ["host", "route"])
     rows = pages.select(F.struct("*").alias("row"), url_path("url").alias("path"), *_route())
-    learnt = F.when(F.col("bad_share") > tree.max_bad_share, "block").otherwise("allow")
+    is_bad = (F.col("bad_share") > tree.max_bad_share) & (F.col("support") >= tree.min_labelled)
+    learnt = F.when(is_bad, "block").otherwise("allow")
     judged = templates.join(rows).withColumn("fitting", _longest_rule(rules))
     return unpack_row(
         judged,
@@ -123,7 +135,7 @@ def _route() -> tuple[Column, Column]:
 
 
 def _grow_trees(routes: DataFrame, tree: TreeSettings) -> DataFrame:
-    """The ``template`` and ``bad_share`` of each distinct route.
+    """The ``template`` of each distinct route, its ``bad_share``, and the labels in ``support``.
 
     Below a node, the tree is one chain of ``*`` down to its fork: the first level at which a branch
     stands out. Each pass takes all routes past their next fork, however deep that lies, and the
@@ -139,13 +151,15 @@ def _grow_trees(routes: DataFrame, tree: TreeSettings) -> DataFrame:
     )
     # Even where most labels are bad, a host needs labels of its own to be rejected.
     prior = min(corpus["bad_share"] or 0.0, tree.max_bad_share / 2)
-    growing = growing.withColumns({"template": F.lit(""), "bad_share": F.lit(prior)})
+    growing = growing.selectExpr("*", "'' AS template", f"{prior}D AS bad_share", "0L AS support")
     finished = []
     while True:
         chains = _chains(growing)
-        names = _distinct_branches(growing, chains, tree)
-        moved = _descend(growing, chains, names, tree)
-        if names.is_empty:
+        distinct = _distinct_branches(growing, chains, tree)
+        forks = Lookup(distinct.groupBy(*_NODE).agg(F.min("level").alias("level")), _NODE)
+        at_forks = forks.join(distinct.withColumnRenamed("level", "at")).where("at = level")
+        moved = _descend(growing, chains, forks, _merge_similar(at_forks, tree), tree)
+        if forks.is_empty:
             finished.append(moved)
             break
         # A checkpoint would keep Spark's size estimate, whose digits multiply with every pass.
@@ -155,7 +169,8 @@ def _grow_trees(routes: DataFrame, tree: TreeSettings) -> DataFrame:
         finished.append(moved.where("segments IS NULL"))
         growing = moved.where("segments IS NOT NULL")
     template = F.when(F.col("template") == "", "/").otherwise(F.col("template")).alias("template")
-    return reduce(DataFrame.unionByName, finished).select("host", "route", template, "bad_share")
+    ended = reduce(DataFrame.unionByName, finished)
+    return ended.select("host", "route", template, "bad_share", "support")
 
 
 def _chains(routes: DataFrame) -> Lookup:
@@ -170,37 +185,59 @@ def _chains(routes: DataFrame) -> Lookup:
     return Lookup(chains.select(*_NODE, "levels.node_n", "levels.node_bad"), _NODE)
 
 
-def _distinct_branches(routes: DataFrame, chains: Lookup, tree: TreeSettings) -> Lookup:
-    """The ``name`` of each branch that stands out at some level of its node's chain."""
-    ahead = F.posexplode("segments").alias("level", "segment")
-    steps = routes.where("n > 0").select(*_NODE, "n", "n_bad", ahead)
-    branches = steps.groupBy(*_BRANCH).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
-    # The test of two proportions, for a branch against all its siblings together.
-    n, node_n = F.col("n"), F.get("node_n", "level")
-    pooled = F.get("node_bad", "level") / node_n
+def _side(all_n: Column, all_bad: Column, tree: TreeSettings) -> Column:
+    """Whether a branch is significantly worse (``+``) or better (``-``) than the rest; else null.
+
+    This is the test of two proportions. The totals include the branch itself.
+    """
+    n, pooled = F.col("n"), all_bad / all_n
     surplus = F.col("n_bad") - n * pooled
-    variance = n * pooled * (1 - pooled) * (1 - n / node_n)
+    variance = n * pooled * (1 - pooled) * (1 - n / all_n)
     stands_out = (variance > 0) & (F.abs(surplus) >= tree.min_z * F.sqrt(variance))
-    distinct = chains.join(branches.where(n >= tree.min_labelled)).where(stands_out)
-    return Lookup(distinct.select(*_BRANCH, F.col("segment").alias("name")), _BRANCH)
+    return F.when(stands_out & (surplus != 0), F.when(surplus > 0, "+").otherwise("-"))
+
 
+def _distinct_branches(routes: DataFrame, chains: Lookup, tree: TreeSettings) -> DataFrame:
+    """The branches that stand out at some level of their node's chain, by side as their ``kin``."""
+    ahead = F.posexplode("segments").alias("level", "segment")
+    steps = routes.where("n > 0").select(*_NODE, "n", "n_bad", ahead)
+    branches = steps.groupBy(*_BRANCH).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+    kin = _side(F.get("node_n", "level"), F.get("node_bad", "level"), tree).alias("kin")
+    tested = chains.join(branches.where(F.col("n") >= tree.min_labelled))
+    return cut_lineage(tested.select(*_BRANCH, "n", "n_bad", kin).where("kin IS NOT NULL"))
 
-def _descend(routes: DataFrame, chains: Lookup, names: Lookup, tree: TreeSettings) -> DataFrame:
-    """Take each route to its end or into its branch of the fork, and smooth at every level."""
 
-    def smooth(parent_share: Column, node: Column) -> Column:
-        pulled = node["node_bad"] + tree.prior_pages * parent_share
-        return pulled / (node["node_n"] + tree.prior_pages)
+def _merge_similar(branches: DataFrame, tree: TreeSettings) -> Lookup:
+    """Give one ``name`` to the branches of a fork that do not stand out from each other.
 
-    forks = Lookup(names.facts.groupBy(*_NODE).agg(F.min("level").alias("level")), _NODE)
+    Each kin is split by the same test as the fork, until none of its members stands out. Branches
+    are only ever compared with their kin's totals, never in pairs.
+    """
+    totals = "sum(n) kin_n", "sum(n_bad) kin_bad", "min(segment) eldest", "count(*) - 1 n_others"
+    while True:
+        kins = Lookup(branches.groupBy(*_NODE, "kin").agg(*map(F.expr, totals)), [*_NODE, "kin"])
+        side = _side(F.col("kin_n"), F.col("kin_bad"), tree).alias("side")
+        name = F.expr("concat_ws('|+', eldest, nullif(n_others, 0)) AS name")
+        tested = kins.join(branches).select(*_BRANCH, "n", "n_bad", "kin", side, name)
+        tested, measured = cut_and_measure(tested, n_apart=F.count("side"))
+        if not measured["n_apart"]:
+            return Lookup(tested.select(*_BRANCH, "name"), _BRANCH)
+        branches = tested.withColumn("kin", F.expr("concat(kin, coalesce(side, '='))"))
+
+
+def _descend(
+    routes: DataFrame, chains: Lookup, forks: Lookup, names: Lookup, tree: TreeSettings
+) -> DataFrame:
+    """Smooth each node's share once, and take its routes to their ends or into their branches."""
     at_fork = forks.join(routes, "left").withColumn("segment", F.get("segments", "level"))
     joined = chains.join(names.join(at_fork, "left"), "left")
     reach, goes_on = F.least("level", F.size("segments")), F.isnotnull("segment")
-    passed = F.arrays_zip(*(F.slice(it, 1, reach + 1).alias(it) for it in ("node_n", "node_bad")))
+    n, n_bad = (F.zeroifnull(F.get(counts, 0)) for counts in ("node_n", "node_bad"))
     branch = F.when(goes_on, F.coalesce("name", F.lit("*")))
     moved = {
         "template": F.concat_ws("/", F.concat("template", F.repeat(F.lit("/*"), reach)), branch),
-        "bad_share": F.coalesce(F.aggregate(passed, "bad_share", smooth), "bad_share"),
+        "bad_share": (n_bad + tree.prior_pages * F.col("bad_share")) / (n + tree.prior_pages),
+        "support": n,
         "segments": F.when(goes_on, F.slice("segments", reach + 2, F.size("segments"))),
     }
     return joined.withColumns(moved).select(routes.columns)

@@ -6,7 +6,7 @@ import hashlib
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -199,3 +199,64 @@ def group_spellings(counts: dict[str, int]) -> list[tuple]:
         return root(forms[word]) if forms[word] else word
 
     return [(w, forms[w], root(w), n, n_near[w], counts.get(forms[w])) for w, n in counts.items()]
+
+
+def _side(own: list[bool], everyone: list[bool]) -> int:
+    if len(own) < 5:
+        return 0
+    pooled = sum(everyone) / len(everyone)
+    error = (len(own) * pooled * (1 - pooled) * (1 - len(own) / len(everyone))) ** 0.5
+    surplus = sum(own) - len(own) * pooled
+    return (1 if surplus > 0 else -1) if error > 0 and abs(surplus) >= 3 * error else 0
+
+
+def _alike(branches: dict[str, list[bool]]) -> list[list[str]]:
+    everyone = sum(branches.values(), [])
+    sides = {name: _side(own, everyone) for name, own in branches.items()}
+    if not any(sides.values()):
+        return [sorted(branches)] if branches else []
+    parts = ({it: branches[it] for it in branches if sides[it] == side} for side in (-1, 0, 1))
+    return [names for part in parts for names in _alike(part)]
+
+
+def url_tree(pages: list[tuple], share: float, template="", support=None):
+    """For triples of key, segments and label on one host: key, template, share and support."""
+    labels = [is_bad for *_, is_bad in pages if is_bad is not None]
+    if support is None:
+        share, support = (sum(labels) + 10 * share) / (len(labels) + 10), len(labels)
+    yield from ((key, template or "/", share, support) for key, rest, _ in pages if not rest)
+    branches, names, children = defaultdict(list), {}, defaultdict(list)
+    for _, rest, is_bad in pages:
+        if rest and is_bad is not None:
+            branches[rest[0]].append(is_bad)
+    for side in (-1, 1):
+        for kin in _alike({it: own for it, own in branches.items() if _side(own, labels) == side}):
+            names |= dict.fromkeys(kin, f"{kin[0]}|+{len(kin) - 1}" if kin[1:] else kin[0])
+    for key, rest, is_bad in pages:
+        if rest:
+            children[names.get(rest[0], "*")].append((key, rest[1:], is_bad))
+    for name, child in children.items():
+        yield from url_tree(child, share, f"{template}/{name}", None if names else support)
+
+
+def judge_urls(urls: list[str | None], labelled: list[tuple], rules=()) -> dict[str | None, tuple]:
+    """The host, path, rule, verdict, template and bad share of each URL."""
+    hosts, paths, judged = defaultdict(list), {}, {}
+    for url, is_bad in [*((url, None) for url in urls), *labelled]:
+        host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+        route = re.sub("[0-9]+", "{n}", re.sub("[0-9a-fA-F][0-9a-fA-F-]{15,}", "{id}", rest))
+        segments = [segment for segment in route.split("/") if segment]
+        hosts[re.sub("[A-Z]", lambda it: it[0].lower(), host)].append((url, segments, is_bad))
+        paths[url] = slash + rest
+    labels = [is_bad for _, is_bad in labelled if is_bad is not None]
+    for host, pages in hosts.items():
+        for url, template, share, n in url_tree(pages, min(0.3, sum(labels) / (len(labels) or 1))):
+            fitting = [
+                (len(it.host + it.path), it.verdict, it.host + it.path)
+                for it in rules
+                if f".{host}".endswith(f".{it.host}") and paths[url].startswith(it.path)
+            ]
+            learnt = 0, "block" if share > 0.6 and n >= 5 else "allow", None
+            _, verdict, rule = max(fitting, default=learnt)
+            judged[url] = host, paths[url], rule, verdict, template, share
+    return judged

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 
 import pytest
 
 from framevec.llm import recipe
-from framevec.llm.urls import Rule, filter_urls
+from framevec.llm.urls import Rule, TreeSettings, filter_urls, label_by_words
+from tests.llm import plain
 from tests.llm.corpus import bag, with_clashes
+from tests.support.compare import assert_rows
 
 
 def judge(spark, urls, labelled=(), rules=()):
@@ -93,25 +94,40 @@ def test_branches_are_told_apart_at_any_depth(spark, depth):
     assert bag(judged.select("url", "template", "verdict")) == bag(expected)
 
 
-def plain_tree(pages, share, template="", depth=0):
-    """The path, template and bad share of pairs of path and label, one level at a time."""
-    labels = [is_bad for _, is_bad in pages if is_bad is not None]
-    share = (sum(labels) + 10 * share) / (len(labels) + 10)
-    branches, children = defaultdict(list), defaultdict(list)
-    for path, is_bad in pages:
-        if rest := path.split("/")[depth + 1 :]:
-            branches[rest[0]].append((path, is_bad))
-        else:
-            yield path, template or "/", share
-    for name, branch in branches.items():
-        own, stands_out = [is_bad for _, is_bad in branch if is_bad is not None], False
-        if len(own) >= 5:
-            pooled = sum(labels) / len(labels)
-            variance = len(own) * pooled * (1 - pooled) * (1 - len(own) / len(labels))
-            stands_out = variance > 0 and abs(sum(own) - len(own) * pooled) >= 3 * variance**0.5
-        children[name if stands_out else "*"] += branch
-    for name, child in children.items():
-        yield from plain_tree(child, share, f"{template}/{name}", depth + 1)
+def test_a_few_labels_block_nothing_at_any_depth(spark):
+    hosts = {f"http://{n}-{depth}.test": (n, depth) for n in (1, 2, 4) for depth in (1, 7, 500)}
+    labelled = [(host + "/a" * depth, True) for host, (n, depth) in hosts.items() for _ in range(n)]
+    urls = [host + name * depth for host, (_, depth) in hosts.items() for name in ("/a", "/docs")]
+    labels = spark.createDataFrame(labelled, "url string, is_bad boolean")
+    for tree in (TreeSettings(), TreeSettings(prior_pages=0.1)):
+        judged = filter_urls(spark.createDataFrame(zip(urls), "url string"), labels, tree=tree)
+        assert bag(judged.select("verdict")) == {("allow",): len(urls)}
+
+
+def test_branches_that_are_alike_merge_and_others_do_not(spark):
+    bad_in_100 = {"ads": 98, "bets": 100, "promo": 97, "chat": 55, "forum": 60}
+    bad_in_100 |= dict.fromkeys("ghijklmnopqrstu", 8) | dict.fromkeys("vwxyz", 22)
+    labelled = [
+        (f"http://a.test/{name}/{n}", n < count)
+        for name, count in bad_in_100.items()
+        for n in range(100)
+    ]
+    judged = judge(spark, [f"http://a.test/{name}/" for name in bad_in_100], labelled)
+    assert bag(judged.select("template", "verdict")) == {
+        ("/ads|+2", "block"): 3,
+        ("/chat|+1", "allow"): 2,
+        ("/g|+14", "allow"): 15,
+        ("/*", "allow"): 5,
+    }
+
+
+def test_weak_labels_block_where_bad_words_prevail_and_forgive_the_rest(spark):
+    urls = [f"http://a.test/news/{'abc'[n % 3]}-{n}" for n in range(200)]
+    urls += [f"http://a.test/offers/{n}?q={'Poker' if n % 10 else 'soap'}" for n in range(40)]
+    urls += ["http://a.test/news/casino-closed", "http://a.test/news/alphabets", None]
+    pages = spark.createDataFrame(zip(urls), "url string")
+    judged = filter_urls(pages, label_by_words(pages, recipe.BAD_URL_WORDS))
+    assert bag(judged.where("verdict = 'block'").select("url")) == bag(zip(urls[200:240]))
 
 
 def test_forks_within_forks_equal_a_plain_tree(spark):
@@ -122,10 +138,8 @@ def test_forks_within_forks_equal_a_plain_tree(spark):
         path = "".join(draw.choices(["/x", "/y"], [6, 1], k=draw.randrange(20)))
         pages.append((path, draw.choice([True, False, None])))
     labelled = [(f"http://deep.test{path}", is_bad) for path, is_bad in pages]
-    labels = [is_bad for _, is_bad in pages if is_bad is not None]
-    expected = sorted(plain_tree(pages, min(sum(labels) / len(labels), 0.3)))
-    judged = judge(spark, [url for url, _ in labelled], labelled)
-    found = sorted(judged.select("path", "template", "bad_share").collect())
-    assert [it[:2] for it in found] == [it[:2] for it in expected]
-    assert [it[2] for it in found] == pytest.approx([it[2] for it in expected])
-    assert any(it.template == "/x" * 11 + "/ads" for it in found)
+    urls = [url for url, _ in labelled]
+    expected = plain.judge_urls(urls, labelled)
+    judged = judge(spark, urls, labelled).select("url", "verdict", "template", "bad_share")
+    assert_rows(judged, [(url, *expected[url][3:]) for url in urls])
+    assert any(it[4] == "/x" * 11 + "/ads" for it in expected.values())
