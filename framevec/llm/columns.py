@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framevec.schema import quoted
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,6 +23,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def hash_of(names: Iterable[str], seed: int = 0) -> Column:
+    """A hash of columns of any types, in which it matters which of them are null."""
+    values = [F.col(quoted(name)).cast("string") for name in names]
+    return F.xxhash64(F.lit(seed), *map(F.isnull, values), *values)
+
+
 def document_key() -> Column:
     """Tells documents apart even if ids repeat or are null. Sorts by ``doc_id``, nulls last."""
     key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
-from framevec.llm.columns import WORD, unpack_row, whole_text
+from framevec.llm.columns import WORD, hash_of, unpack_row, whole_text
 from framevec.operators.skew import Lookup, running
-from framevec.schema import quoted
 from framevec.session import cut_and_measure
 
 
@@ -40,7 +38,8 @@ class Curriculum:
 
     Null is a source like any other. A source without a schedule or weight gives nothing, and a null
     or negative weight counts as 0. A null or wordless text has size 0 and is never taken. Repeated
-    rows are separate documents, and ids may be null. Texts of any length are counted whole.
+    rows are separate documents, and ids may be null. Texts of any length are counted whole. Only
+    ``doc_id``, ``source`` and ``text`` decide the draw, and an empty table gives an empty mix.
     """
 
     def __init__(
@@ -87,38 +86,23 @@ class Curriculum:
     def training_order(self) -> DataFrame:
         """One row per reading, range-sorted by ``position``, with ties in shuffled order.
 
-        Rows keep all their columns, except that ``position`` replaces any column of that name.
+        ``step`` numbers the readings from 0, so the order outlasts any later shuffle. Rows keep all
+        their columns, except that these two replace any of the same names.
         """
         rows = self._docs.select(self._ticket.alias("ticket"), F.struct("*").alias("row"))
-        readings = self._plan.select("ticket", F.explode("positions").alias("position"))
+        readings = self._plan.selectExpr("0 AS mix", "ticket", "explode(positions) AS position")
+        counted = running(readings, "mix", ["position", "ticket"], {"n_read": F.lit(1)})
         # Rows with the same ticket are equal, so any of them can stand for the others.
-        joined = readings.join(rows.dropDuplicates(["ticket"]).hint("merge"), "ticket")
-        return unpack_row(joined.orderBy("position", "ticket"), position=F.col("position"))
-
-
-def with_steps(stored: DataFrame) -> DataFrame:
-    """Number the rows of a training order that was written as Parquet and read again.
-
-    Spark reads files in any order, so ``step`` counts from 0 by file name and place in the file.
-    No row is shuffled. Rows that do not come straight from files have no order, and a null step.
-    """
-    try:
-        origin = stored.metadataColumn("_metadata")
-    except AnalysisException:
-        return stored.withColumn("step", F.lit(None).cast("bigint"))
-    located = (origin[name].alias(name) for name in ("file_path", "row_index"))
-    rows = stored.select(F.struct("*").alias("row"), *located)
-    files = rows.groupBy("file_path").count().selectExpr("*", "0 AS mix", "len(file_path) AS len")
-    ends = running(files, "mix", ["len", "file_path"], {"end": F.col("count")})
-    starts = Lookup(ends.selectExpr("file_path", "`end` - count AS start"), ["file_path"])
-    return unpack_row(starts.join(rows), step=F.col("start") + F.col("row_index"))
+        joined = counted.join(rows.dropDuplicates(["ticket"]).hint("merge"), "ticket")
+        added = {"position": F.col("position"), "step": F.col("n_read") - 1}
+        return unpack_row(joined.orderBy("n_read"), **added)
 
 
 def _ticket(docs: DataFrame, seed: int) -> Column:
-    """A row's place in the shuffled queue, drawn from all its values."""
-    values = [F.col(quoted(name)).cast("string") for name in docs.columns]
-    draw = F.xxhash64(F.lit(seed), *map(F.isnull, values), *values)
-    return F.struct(draw.alias("draw"), "doc_id")
+    """A row's place in the shuffled queue. Further columns only order rows that are else equal."""
+    drawn = ("doc_id", "source", "text")
+    others = hash_of(name for name in docs.columns if name not in drawn)
+    return F.struct(hash_of(drawn, seed).alias("draw"), "doc_id", others.alias("others"))
 
 
 def _integrate(schedules: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from framevec.llm import recipe
-from framevec.llm.mixing import Curriculum, with_steps
+from framevec.llm.mixing import Curriculum
 from tests.llm import plain
 from tests.llm.corpus import bag, documents, odd_rows
 
@@ -47,21 +47,13 @@ def test_the_training_order_is_the_plan_spelled_out(mix):
     listed = [(it.doc_id, len(plain.words(it.text)), it.position) for it in ordered]
     assert bag(listed) == bag(planned)
     assert [row.position for row in ordered] == sorted(row.position for row in ordered)
+    assert [row.step for row in ordered] == list(range(len(ordered)))
     assert {(row.ticket, row.size) for row in ordered} == {("mine", "mine")}
 
 
-def test_the_order_can_be_recovered_from_its_files(spark, mix, tmp_path):
-    ordered = mix.training_order()
-    ordered.write.option("maxRecordsPerFile", 20).parquet(str(tmp_path / "mix"))
-    steps = with_steps(spark.read.parquet(str(tmp_path / "mix"))).orderBy("step").collect()
-    assert [(it.step, it.position) for it in steps] == [
-        (step, it.position) for step, it in enumerate(ordered.collect())
-    ]
-    assert with_steps(spark.range(1)).first().step is None
-
-
-def test_a_rerun_on_other_partitions_agrees(spark, rows, mix):
-    again = recipe.curriculum(documents(spark, rows[::-1], SOURCE).repartition(3))
+def test_a_rerun_on_other_partitions_and_without_the_extra_columns_agrees(spark, rows, mix):
+    docs = documents(spark, rows[::-1], SOURCE).select("source", "text", "doc_id")
+    again = recipe.curriculum(docs.repartition(3))
     assert sorted(map(repr, again.plan().collect())) == sorted(map(repr, mix.plan().collect()))
 
 
