@@ -1,7 +1,8 @@
 """From raw documents to token ids in training order.
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet to
-shared storage and read again, so that no stage is ever computed twice.
+shared storage and read again, so that no stage is ever computed twice. The mix hands on the
+training order as the column ``step``, beside those of the documents.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 from framevec.files import escape_glob
 from framevec.llm import bpe, recipe
 from framevec.llm.jaccard import drop_near_duplicates
-from framevec.llm.mixing import with_steps
 from framevec.llm.quality import QualityModel
 from framevec.llm.secret_scan import scan_secrets
 from framevec.llm.tables import read_documents, read_labels
 from framevec.operators.skew import spread_if_few_files
 from framevec.session import build_session, scratch_folder
 
-# Every stage takes these columns, any of which may be null, and leaves out all others.
+# Every stage takes these columns, any of which may be null, and drops those it has no use for.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -32,7 +32,8 @@ def _documents(docs: DataFrame) -> DataFrame:
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules or the forest reject, as calibrated on the folder's labels.
 
-    Null and empty texts are too short and go. Length is no fault, and equal texts fare alike.
+    Null and empty texts are too short and go. Length is no fault, and equal texts fare alike. An
+    empty table stays empty.
     """
     docs = _documents(docs)
     model = QualityModel.fit(docs, read_labels(spark, sf_dir))
@@ -42,13 +43,18 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
 
-    A repeated row stays once. Null and empty texts are nobody's copies.
+    A repeated row stays once. Null and empty texts are nobody's copies. Texts of any length are
+    compared whole, and an empty table stays empty.
     """
     return drop_near_duplicates(_documents(docs), shingle_words=5, similarity=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out secrets and count the characters anew. All other rows stay exactly as they are."""
+    """Blank out secrets and count the characters anew. All other rows stay exactly as they are.
+
+    That includes null, empty and repeated ones. Texts of any length are scanned whole, and an empty
+    table stays empty.
+    """
     n_chars = F.when(F.size("secrets") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     redacted = {"text": F.col("redacted_text"), "n_chars": n_chars}
     return scan_secrets(_documents(docs)).withColumns(redacted).select(*DOCUMENT_COLUMNS)
@@ -57,18 +63,21 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """List the documents in training order, each as often as the mix reads it: up to twice.
 
-    Null is a source of its own, repeated rows are separate documents, and wordless texts go.
+    Null is a source of its own, repeated rows are separate documents, and wordless texts go. Texts
+    of any length are taken whole, and an empty table gives an empty mix.
     """
     mix = recipe.curriculum(docs.select(*DOCUMENT_COLUMNS))
-    return mix.training_order().select(*DOCUMENT_COLUMNS)
+    return mix.training_order().select(*DOCUMENT_COLUMNS, "step")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``step`` in the training order, its tokens, and whether they decode to it.
+    """Add each row's tokens and whether they decode to its text, and keep its ``step``.
 
-    A null or empty text has no tokens, and a repeated row has a step of its own.
+    A null or empty text has no tokens, and texts of any length are encoded whole. Repeated rows all
+    stay, and an empty table stays empty. Documents that were never mixed have a null step.
     """
-    numbered = with_steps(docs.select(*DOCUMENT_COLUMNS))
+    step = F.col("step") if ("step", "bigint") in docs.dtypes else F.lit(None).cast("bigint")
+    numbered = docs.select(*DOCUMENT_COLUMNS, step.alias("step"))
     encoded = bpe.encode(numbered, recipe.vocabulary(), round_trip=True)
     intact = F.expr("decoded_text = coalesce(text, '') AS round_trips")
     return encoded.select(*DOCUMENT_COLUMNS, "step", "token_ids", "n_tokens", intact)
