@@ -61,7 +61,8 @@ def encode(
 
     A null or empty text has no tokens. Texts of any length are encoded whole, in linear time. Every
     row is encoded by itself, and keeps all its columns but those that the new ones replace. A code
-    point that Arrow's Unicode tables leave unassigned is split like punctuation.
+    point that Arrow's Unicode tables leave unassigned is split like punctuation. An empty table
+    stays empty.
     """
     encoding = _Encoding(vocabulary, packed, round_trip)
     return annotate_texts(docs, encoding, encoding.fields)

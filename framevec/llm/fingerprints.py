@@ -34,7 +34,8 @@ def compare_versions(docs: DataFrame, others: Sequence[str]) -> DataFrame:
 
     Adds ``fingerprint``, and ``versions``: for each of ``others`` a struct of its ``fingerprint``
     and its ``difference`` from the text, as :func:`compare` gives it. They replace any columns of
-    these names. Null texts count as empty, and every row is handled by itself.
+    these names. Null texts count as empty, and texts of any length are read whole. Every row is
+    handled by itself, repeated or not, and an empty table stays empty.
     """
     texts = F.array(*map(quoted, others)).cast("array<string>")
     sketched = docs.select(

@@ -97,7 +97,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     - ``license_score``: the best find's share of unedited characters, or 0.
     - ``n_words``: the words of the text, as :func:`normalise` splits it.
 
-    A null or empty text has no finds. Every row is scanned by itself, and whole.
+    A null or empty text has no finds. Every row is scanned by itself, and whole, and an empty table
+    stays empty.
     """
     if not notices:
         raise ConfigError("a licence scan needs at least one notice")

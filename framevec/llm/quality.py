@@ -105,6 +105,7 @@ class QualityModel:
 
         They replace any columns of these names. A null or empty text counts 0 of everything, and so
         has too few words. Every row is judged by itself, on its whole text, without a shuffle.
+        A score that ties with the threshold is kept, and an empty table stays empty.
         """
         fields = pa.struct(_COUNTS | {"anomaly_score": pa.float64()})
 

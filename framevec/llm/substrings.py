@@ -52,7 +52,7 @@ def remove_repeated_passages(
     A null text has no words, and a text shorter than a window loses none. A null ``doc_id`` comes
     last. Rows that share a ``doc_id`` are tied, so neither takes anything from the other. Texts of
     any length are read whole. ``sketch``, by default sized for the corpus, and ``block_bytes``
-    change the cost but never the result.
+    change the cost but never the result. An empty table gives an empty result.
     """
     if window_words < 1:
         raise ConfigError("a window needs at least one word")
