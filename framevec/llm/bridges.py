@@ -1,7 +1,10 @@
 """Which token groups a set visits to find its links to the members of other groups.
 
 Two linked sets share one of their rarest tokens, so the token-group matrix of those tokens names
-all groups that are worth a visit. Results have the columns of ``token_groups.BRIDGES``.
+all groups that are worth a visit. The token must also *lead* in one of the two groups, which the
+template of a crowd of pages that fall just short of linking does in none.
+
+Results have the columns of ``token_groups.BRIDGES``.
 """
 
 from __future__ import annotations
@@ -25,9 +28,8 @@ VISITS_PER_TASK = 32
 def all_bridges(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Find and count every link between two groups, once."""
     matrix = _matrix(groups)
-    hosts = matrix.select("token", F.col("origin").alias("group"))
-    met = matrix.join(hosts.hint("merge"), "token").where("origin < `group`")
-    return _open_groups(groups, met, threshold)
+    hosts = matrix.select("token", "leads", F.col("origin").alias("group"))
+    return _open_groups(groups, _meet(matrix, hosts).where("origin < `group`"), threshold)
 
 
 def connecting_bridges(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -40,9 +42,10 @@ def connecting_bridges(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """
     matrix = _matrix(groups)
     hub = F.max(F.struct("shared", "origin"))["origin"].alias("group")
-    hubs = matrix.groupBy("token").agg(hub, F.count("*").alias("n_groups")).where("n_groups > 1")
+    may_link = F.expr("count(*) > 1 AND any(leads) AS may_link")
+    hubs = matrix.groupBy("token").agg(hub, may_link).where("may_link")
     contested = finish_step(
-        join_facts(matrix, hubs, "token").select("token", "origin", "slots", "group")
+        join_facts(matrix, hubs, "token").select("token", "origin", "slots", "leads", "group")
     )
     to_hubs = _open_groups(groups, contested.where("origin <> `group`"), threshold)
     roots = anchor_roots(to_hubs)
@@ -62,6 +65,12 @@ def _matrix(groups: DataFrame) -> DataFrame:
     return groups.select(F.col("group").alias("origin"), F.inline("entries"))
 
 
+def _meet(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join entries by token if it ``leads`` in either. Other pairs are not even formed."""
+    welcomed = F.explode(F.expr("if(leads, array(true, false), array(true))"))
+    return visitors.join(hosts.withColumn("leads", welcomed).hint("merge"), ["token", "leads"])
+
+
 def _stray_visits(groups: DataFrame, matrix: DataFrame, roots: DataFrame) -> DataFrame:
     """Where to send the *strays*: the sets outside the largest component that has their token.
 
@@ -75,9 +84,9 @@ def _stray_visits(groups: DataFrame, matrix: DataFrame, roots: DataFrame) -> Dat
         "origin", "slot", F.coalesce("root", "anchor").alias("root")
     )
     holders = finish_step(
-        matrix.select("token", "origin", F.explode("slots").alias("slot"))
+        matrix.select("token", "origin", "leads", F.explode("slots").alias("slot"))
         .join(placed.hint("merge"), ["origin", "slot"])
-        .groupBy("token", "origin", "root")
+        .groupBy("token", "origin", "leads", "root")
         .agg(F.collect_list("slot").alias("slots"))
     )
     sizes = holders.groupBy("token", "root").agg(F.sum(F.size("slots")).alias("n_sets"))
@@ -85,16 +94,15 @@ def _stray_visits(groups: DataFrame, matrix: DataFrame, roots: DataFrame) -> Dat
     is_stray = F.col("root") != F.col("largest")
     entries = finish_step(
         join_facts(holders, largest, "token")
-        .groupBy("token", "origin")
+        .groupBy("token", "origin", "leads")
         .agg(
             F.flatten(F.collect_list(F.when(is_stray, F.col("slots")))).alias("slots"),
             F.bool_or(~is_stray).alias("holds_largest"),
         )
     )
     strays = entries.where("size(slots) > 0").drop("holds_largest")
-    hosts = entries.select("token", F.col("origin").alias("group"), "holds_largest")
-    met = strays.join(hosts.hint("merge"), "token")
-    return met.where("origin < `group` OR (origin > `group` AND holds_largest)")
+    hosts = entries.select("token", "leads", F.col("origin").alias("group"), "holds_largest")
+    return _meet(strays, hosts).where("origin < `group` OR (origin > `group` AND holds_largest)")
 
 
 def _open_groups(groups: DataFrame, met: DataFrame, threshold: Fraction) -> DataFrame:

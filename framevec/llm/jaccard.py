@@ -54,21 +54,24 @@ def jaccard_join(
     similarity: float = 0.8,
     group_sets: int = token_groups.MAX_GROUP_SETS,
     block_bytes: int = BLOCK_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link all documents whose shingle sets have at least this Jaccard ``similarity``.
 
     Words are split at ASCII white space, with A-Z lower-cased. A document's set holds its distinct
     runs of ``shingle_words`` words, by 64-bit hash, or all its words as one run if it has fewer.
-    The result has one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    id that links lead to, its own included) and ``n_links``. Other columns are ignored.
+    The result has one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the
+    smallest id that links lead to, its own included. Other columns are ignored. ``count_links``
+    adds ``n_links``, for which all near copies in a crowd must be compared with each other.
 
     A null or wordless text has an empty set and links to nothing. A tie with ``similarity`` links.
     Rows that share a ``doc_id`` are separate documents. A null id links like any other, and names
-    a component only if all its ids are null. Texts of any length are read whole. ``group_sets``
-    and ``block_bytes`` change the cost but never the result.
+    a component only if all its ids are null. Texts of any length are read whole, and an empty
+    table gives an empty result. ``group_sets`` and ``block_bytes`` change only the cost.
     """
-    linked = _link(docs, shingle_words, similarity, all_bridges, group_sets, block_bytes)
-    return linked.selectExpr("key.doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
+    find_bridges, counts = (all_bridges, ["n_links"]) if count_links else (connecting_bridges, [])
+    linked = _link(docs, shingle_words, similarity, find_bridges, group_sets, block_bytes)
+    return linked.selectExpr("key.doc_id", "n_shingles", "root.doc_id AS component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -80,8 +83,7 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each component of :func:`jaccard_join`.
 
     It is the one with the smallest ``doc_id``, nulls last, and then the smallest text hash. Rows
-    that agree in both id and text count as one row. Links are not counted, so the near copies in a
-    crowd need not all be compared with each other.
+    that agree in both id and text count as one row.
     """
     linked = _link(docs, shingle_words, similarity, connecting_bridges, group_sets, BLOCK_BYTES)
     roots = finish_step(linked.where("key = root").select("key").distinct())

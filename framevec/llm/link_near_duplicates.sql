@@ -26,6 +26,5 @@ WITH RECURSIVE texts AS MATERIALIZED (
     SELECT other, doc_id FROM reached JOIN links USING (row_no)
 )
 SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles,
-       (SELECT min(doc_id) FROM reached WHERE reached.row_no = texts.row_no) AS component_id,
-       (SELECT count(*) FROM links WHERE links.row_no = texts.row_no) AS n_links
+       (SELECT min(doc_id) FROM reached WHERE reached.row_no = texts.row_no) AS component_id
 FROM texts LEFT JOIN sizes USING (row_no)

@@ -27,7 +27,10 @@ KEY = pa.struct({"unnamed": pa.bool_(), "doc_id": pa.int64(), "text_hash": pa.in
 LINKS = pa.schema({"set_id": pa.binary(), "anchor": KEY, "n_links": pa.int64()})
 _MEMBER = pa.struct([*LINKS, ("size", pa.int64()), ("copies", pa.int64()), ("tokens", pa.binary())])
 # ``shared`` is the largest part of any of the slots' sets that also occurs in other documents.
-_ENTRY = pa.struct({"token": pa.int64(), "slots": pa.list_(pa.int32()), "shared": pa.float32()})
+# A token ``leads`` if one of these sets has it early enough to link by it to a set as large.
+_ENTRY = pa.struct(
+    dict(token=pa.int64(), slots=pa.list_(pa.int32()), shared=pa.float32(), leads=pa.bool_())
+)
 GROUPS = pa.schema(
     {"members": pa.list_(_MEMBER), "union": pa.binary(), "entries": pa.list_(_ENTRY)}
 )
@@ -110,19 +113,23 @@ def _matrix_entries(sets: pa.StructArray, threshold: Fraction) -> pa.StructArray
     """The group's tokens by which linked sets must meet, each with the slots that have it.
 
     The rarest token that two linked sets share is followed by the rest of their overlap. So it lies
-    before the last ``least_overlap - 1`` tokens of either set.
+    before the last ``least_overlap - 1`` tokens of either set. The smaller set must share more of
+    itself, as much as with a set of its own size, and so has that token earlier still.
     """
     sizes, token_lists = sets.field("size").to_numpy(), _tokens(sets)
     shared = ([len(it) for it in token_lists] / sizes).astype(np.float32)
     rarest = [it[: len(it) - n + 1] for it, n in zip(token_lists, least_overlap(sizes, threshold))]
     tokens = np.concatenate(rarest)
     slots = np.repeat(np.arange(len(sets), dtype=np.int32), [len(it) for it in rarest])
+    slack = [len(it) for it in token_lists] - least_overlap(sizes, 2 * threshold / (1 + threshold))
+    leads = np.concatenate([np.arange(len(it)) for it in rarest]) <= slack[slots]
     order = np.argsort(tokens, kind="stable")
     distinct, counts = np.unique(tokens, return_counts=True)
     offsets, slots = offsets_of(counts), slots[order]
     listed = pa.ListArray.from_arrays(offsets, slots)
     most_shared = np.maximum.reduceat(shared[slots], offsets[:-1])
-    return pa.StructArray.from_arrays([distinct, listed, most_shared], _ENTRY.names)
+    leads = np.logical_or.reduceat(leads[order], offsets[:-1])
+    return pa.StructArray.from_arrays([distinct, listed, most_shared, leads], _ENTRY.names)
 
 
 def _one_list(values: pa.Array) -> pa.Array:

@@ -18,14 +18,15 @@ from tests.llm.corpus import bag, documents, edit, odd_rows, prose
 )
 def test_the_join_equals_comparing_all_pairs(spark, length, percent, options):
     rows = odd_rows()
-    joined = jaccard_join(documents(spark, rows), length, percent / 100, **options)
+    docs = documents(spark, rows)
+    joined = jaccard_join(docs, length, percent / 100, count_links=True, **options)
     assert bag(joined) == bag(plain.jaccard_join(rows, length, percent))
 
 
 def test_a_tie_with_the_threshold_links(spark):
     shared = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(shared)), (2, " ".join(shared[:17])), (3, " ".join(shared[4:]))]
-    joined = jaccard_join(documents(spark, rows), shingle_words=1, similarity=0.85)
+    joined = jaccard_join(documents(spark, rows), 1, similarity=0.85, count_links=True)
     assert bag(joined) == bag([(1, 20, 1, 1), (2, 17, 1, 1), (3, 16, 3, 0)])
 
 
@@ -37,7 +38,7 @@ def test_a_crowd_of_near_copies_and_a_long_chain_lose_no_link(spark, monkeypatch
         chain.append(edit(draw, chain[-1], 1))
     texts = chain + [edit(draw, popular, draw.randrange(3)) for _ in range(150)]
     rows = list(enumerate(draw.sample(texts, len(texts))))
-    joined = jaccard_join(documents(spark, rows), group_sets=8)
+    joined = jaccard_join(documents(spark, rows), group_sets=8, count_links=True)
     assert bag(joined) == bag(plain.jaccard_join(rows, 5, 80))
 
 
@@ -49,7 +50,7 @@ def test_filled_in_forms_link_as_far_as_their_own_words_allow(spark, with_blank_
 
     texts = [form(name, n, n_own) for name, n_own in (("short", 2), ("long", 8)) for n in range(40)]
     rows = list(enumerate(texts + [form("long", 0, 0)] * with_blank_form))
-    joined = jaccard_join(documents(spark, rows)).collect()
+    joined = jaccard_join(documents(spark, rows), count_links=True).collect()
     assert bag(joined) == bag(plain.jaccard_join(rows, 5, 80))
     assert len({row.component_id for row in joined}) == (2 if with_blank_form else 41)
     kept = drop_near_duplicates(documents(spark, rows), group_sets=1)
@@ -79,12 +80,12 @@ def test_skipping_links_within_components_parts_none(spark, length, percent, gro
     tangle = [" ".join(draw.sample("abcdefghijklmnopqr", draw.randint(5, 7))) for _ in range(120)]
     texts = chain + crowd + tangle
     rows = list(enumerate(draw.sample(texts, len(texts))))
-    kept = drop_near_duplicates(documents(spark, rows), length, percent / 100, group_sets)
-    roots = {(row[2],) for row in plain.jaccard_join(rows, length, percent)}
-    assert bag(kept.select("doc_id")) == bag(roots)
+    joined = jaccard_join(documents(spark, rows), length, percent / 100, group_sets)
+    assert bag(joined) == bag(row[:3] for row in plain.jaccard_join(rows, length, percent))
 
 
-def test_visits_grow_linearly_with_a_crowd_that_only_its_original_connects(spark, monkeypatch):
+@pytest.fixture
+def n_visits(monkeypatch) -> list[int]:
     open_groups, n_visits = bridges._open_groups, []
 
     def count_visits(groups, met, threshold):
@@ -92,6 +93,19 @@ def test_visits_grow_linearly_with_a_crowd_that_only_its_original_connects(spark
         return open_groups(groups, met, threshold)
 
     monkeypatch.setattr(bridges, "_open_groups", count_visits)
+    return n_visits
+
+
+def test_a_crowd_that_falls_just_short_of_linking_pays_no_visits(spark, n_visits):
+    template = [f"w{number}" for number in range(84)]
+    forms = [" ".join([*template, *(f"{form}-{n}" for n in range(11))]) for form in range(100)]
+    rows = list(enumerate(forms * 2))
+    joined = jaccard_join(documents(spark, rows), group_sets=2)
+    assert bag(joined) == bag((doc_id, 91, doc_id % 100) for doc_id, _ in rows)
+    assert not sum(n_visits)
+
+
+def test_visits_grow_linearly_with_a_crowd_that_only_its_original_connects(spark, n_visits):
     draw, n_copies, group_sets = random.Random(5), 600, 4
     original = prose(draw, 110)
     rows = list(enumerate([*(edit(draw, original, 2) for _ in range(n_copies)), original]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import duckdb
@@ -14,6 +15,7 @@ import corpus_pipeline
 from framevec.llm import queries, recipe
 from tests.llm import plain
 from tests.llm.corpus import CLASHING_NAMES, bag, odd_rows, with_clashes
+from tests.support.compare import assert_rows
 
 TABLES = "documents", "labels", "pages"
 # Made up for the tests.
@@ -70,7 +72,8 @@ def test_tokenize_documents(spark, folder, rows):
 
 def test_link_near_duplicates(spark, folder, rows):
     linked = bag(queries.link_near_duplicates(spark, folder))
-    assert linked == bag(plain.jaccard_join(rows, 4, 85)) == by_sql("link_near_duplicates", folder)
+    expected = bag(row[:3] for row in plain.jaccard_join(rows, 4, 85))
+    assert linked == expected == by_sql("link_near_duplicates", folder)
 
 
 def test_cut_repeated_passages(spark, folder, rows):
@@ -105,13 +108,23 @@ def test_report_secrets(spark, folder, rows):
     assert bag(queries.report_secrets(spark, folder)) == bag(expected)
 
 
-def test_judge_page_urls(spark, folder):
-    judged = queries.judge_page_urls(spark, folder).collect()
-    page_ids = pq.read_table(f"{folder}/pages.parquet")["page_id"].to_pylist()
-    verdicts = {rule.name: rule.verdict for rule in recipe.URL_RULES}
-    assert Counter(row.page_id for row in judged) == Counter(page_ids)
-    assert all(row.verdict == verdicts[row.rule] for row in judged if row.rule)
-    assert all(0 < row.bad_share < 1 for row in judged)
+@pytest.mark.parametrize("has_labels", [False, True])
+def test_judge_page_urls(spark, folder, tmp_path, has_labels):
+    urls = pq.read_table(f"{folder}/pages.parquet")["url"].to_pylist()
+    # A made-up site with one bad section.
+    urls += [f"http://mixed.test/{name}/{n}" for name in ("poker", "wiki") for n in range(40)]
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    words = ((url, re.findall("[a-z]+", url.lower())) for url in urls if url is not None)
+    labelled = [(url, bool(set(found) & set(recipe.BAD_URL_WORDS))) for url, found in words]
+    if has_labels:
+        labelled = [(url, "/wiki/" in url) for url, _ in labelled[::2]]
+        table = pa.table(list(zip(*labelled)), ["url", "is_bad"])
+        pq.write_table(table, tmp_path / "page_labels.parquet")
+    expected = plain.judge_urls(urls, labelled, recipe.URL_RULES)
+    judged = queries.judge_page_urls(spark, str(tmp_path))
+    assert_rows(judged, [(number, *expected[url]) for number, url in enumerate(urls)])
+    section = "wiki" if has_labels else "poker"
+    assert expected[f"http://mixed.test/{section}/1"][2:4] == (None, "block")
 
 
 def test_shard_documents(spark, folder, rows):
@@ -138,14 +151,18 @@ def test_the_pipeline_yields_clean_distinct_tokenized_documents(spark, leaky):
         assert not base_failed and n_symbols < n_words / 5 and not plain.base_secrets(row.text)
         assert row.round_trips and row.token_ids == encode(row.text)
         assert row.n_chars == len(row.text)
+    docs = spark.read.parquet(f"{leaky}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(leaky)).repartition(3).checkpoint()
+    assert bag(docs.select("step", "doc_id")) == bag((row.step, row.doc_id) for row in result)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, rows, name, stage):
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"))
     result = stage(spark, docs, folder)
-    added = ("step", "token_ids", "n_tokens", "round_trips") if name == "byte_bpe" else ()
-    assert result.columns == [*corpus_pipeline.DOCUMENT_COLUMNS, *added]
+    added = {"mix_sources": ["step"], "byte_bpe": ["step", "token_ids", "n_tokens", "round_trips"]}
+    assert result.columns == [*corpus_pipeline.DOCUMENT_COLUMNS, *added.get(name, ())]
     keeps_wordless = name not in ("quality_rules", "mix_sources")
     wordless = {row[:2] for row in result.collect() if not plain.words(row.text)}
     assert wordless == {row for row in rows if keeps_wordless and not plain.words(row[1])}
