@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
 from framevec.files import escape_glob
-from framevec.llm.columns import unpack_row
+from framevec.llm.columns import hash_of, unpack_row
 from framevec.operators.skew import Lookup, running
 from framevec.session import cut_and_measure, cut_lineage
 
@@ -39,6 +39,11 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     The new columns replace any of the same names, and an empty table has no shards. Names do not
     depend on the order or partitioning of the rows.
     """
+    return _assign(docs, max_bytes)[0]
+
+
+def _assign(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with their shards, and the number of bits at which even buckets would fit."""
     if max_bytes < 1:
         raise ConfigError("a shard must hold at least one byte")
     rows = docs.select(
@@ -56,16 +61,23 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     if any(page.measured["n_chains"] for _, page in pages):
         placed = placed.where("link_rows IS NULL").unionByName(_chain(placed))
     name = F.concat_ws("-", F.overlay(F.bin("bucket"), F.lit("s"), 1), "link")
-    return unpack_row(placed, n_bytes=F.col("n_bytes"), shard=name)
+    return unpack_row(placed, n_bytes=F.col("n_bytes"), shard=name), pages[0][0] - SPARE_BITS
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard, sorted by id, into ``shard=NAME`` under the new ``path``.
 
+    Null ids come first. Equal ids go by text, and then by a hash of the other columns. There is one
+    task per prefix of the directory, so each writes about one shard however large the corpus is.
     Returns the rows of :func:`assign_shards` as they are read back from the files.
     """
-    assigned = assign_shards(docs, max_bytes)
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    assigned, depth = _assign(docs, max_bytes)
+    prefix = F.expr(f"conv(0 || rpad(regexp_extract(shard, '^s([01]*)'), {depth}, '0'), 2, 10)")
+    link = F.zeroifnull(F.substring_index("shard", "-", -1).try_cast("bigint"))
+    task = F.pmod(prefix.cast("bigint") + link, F.lit(1 << depth)).cast("int")
+    others = hash_of(name for name in assigned.columns if name != "text")
+    dealt = assigned.repartitionById(1 << depth, task)
+    in_order = dealt.sortWithinPartitions("shard", "doc_id", "text", others)
     in_order.write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(assigned.schema).parquet(escape_glob(path))
 

@@ -51,5 +51,15 @@ def test_each_shard_is_one_file_that_reads_back(spark, tmp_path):
     assert len(files) > 1 and files == sorted({f"shard={it.shard}" for it in stored})
 
 
+def test_tasks_follow_the_directory_and_equal_ids_keep_one_order(spark, tmp_path):
+    rows = [(number % 3, f"text {number // 2}", number) for number in range(600)]
+    places = []
+    for name, given in (("forward", rows), ("backward", rows[::-1])):
+        stored = write_shards(documents(spark, given, ", tag int"), str(tmp_path / name), 400)
+        places.append(bag(stored.select("tag", "shard", "_metadata.row_index")))
+    tasks = bag((file.name.split("-")[1],) for file in (tmp_path / name).rglob("*.parquet"))
+    assert places[0] == places[1] and len(tasks) > 24 and max(tasks.values()) <= 3
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).collect() == []
