@@ -60,6 +60,9 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         # A stream's state would get all copies of a row in one task, so tasks thin them out first.
         thinned = map_batches(rows, partial(_without_nearby_copies, key), extend_schema(rows))
         return thinned.dropDuplicates(key)
+    if skew.has_few_files(rows):
+        # Such rows need dealing out anyway, and that one shuffle also brings copies together.
+        return rows.dropDuplicates(key)
     repeated = _repeated_keys(rows, key)
     if repeated.is_empty:
         return rows
