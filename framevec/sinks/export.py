@@ -77,15 +77,14 @@ class _Export:
 
     def repair(self) -> int:
         """Bring the store to the collection as it is now, and return the number of that version."""
+        snapshot = self._database.snapshot()
         with self._database.transaction() as transaction:
-            version = transaction.version
             self._aim(transaction, is_repairing=True)
-        rows = self._database.read(self._wants)
-        mend(self._database, rows, self._collection, self._store, version)
+        mend(self._database, snapshot, self._collection, self._store)
         with self._database.transaction() as transaction:
             transaction.pin(self._wants, self._has)
             del transaction.memos[self._memo]["is_repairing"]
-        return version
+        return snapshot.version
 
     def begin(self) -> bool:
         """Aim at the collection as it is now, and tell whether the store lacks any of that."""

@@ -25,7 +25,7 @@ from framevec.operators.waves import in_waves
 from framevec.schema import DENSE_VECTORS, Collection, Field, quoted
 from framevec.session import cut_and_measure
 from framevec.sinks.clients import VectorStore
-from framevec.sinks.database import Database
+from framevec.sinks.database import Database, Snapshot
 from framevec.sinks.delivery import send
 from framevec.sinks.store_scan import scan_store
 
@@ -35,8 +35,8 @@ REMEDIES = {MISSING: "restored", ALTERED: "corrected", SURPLUS: "deleted"}
 FAULTS_PER_WAVE = 500_000
 
 
-def find_faults(rows: DataFrame, collection: Collection, store: VectorStore) -> DataFrame:
-    """The ``key`` and ``fault`` of each row in which a store differs from the stored ``rows``.
+def find_faults(snapshot: Snapshot, collection: Collection, store: VectorStore) -> DataFrame:
+    """The ``key`` and ``fault`` of each row in which a store differs from a stored collection.
 
     ``file_hash`` tells which file has the right row. Zeros of either sign count as equal, and JSON
     values are compared as values, not as text.
@@ -48,9 +48,11 @@ def find_faults(rows: DataFrame, collection: Collection, store: VectorStore) ->
         parsed = {name: F.try_parse_json(quoted(name)) for name in collection.json_fields}
         return pages.withColumns(parsed).withColumn("_digest", _digest(collection)).drop(*values)
 
-    held = scan_store(rows.sparkSession, store, collection, digested)
+    rows = snapshot.read(collection.name)
+    file_hash = _file_hash() if snapshot.paths(collection.name) else F.lit(None).cast("bigint")
+    held = scan_store(snapshot.spark, store, collection, digested)
     both = side_by_side(
-        rows.select(key, _digest(collection).alias("digest"), _file_hash().alias("file_hash")),
+        rows.select(key, _digest(collection).alias("digest"), file_hash.alias("file_hash")),
         held.select(key, F.col("_digest").alias("digest")),
     )
     suspects = rows_in_unequal_ranges(both, "key")
@@ -58,11 +60,12 @@ def find_faults(rows: DataFrame, collection: Collection, store: VectorStore) ->
 
 
 def mend(
-    database: Database, rows: DataFrame, collection: Collection, store: VectorStore, version: int
+    database: Database, snapshot: Snapshot, collection: Collection, store: VectorStore
 ) -> None:
-    """Make a store equal to the stored ``rows``. Each wave is committed with its receipts."""
+    """Make a store equal to a snapshot's collection. Each wave is committed with its receipts."""
+    rows = snapshot.read(collection.name)
     counts = {fault: F.count_if(F.col("fault") == fault) for fault in REMEDIES}
-    faults, counted = cut_and_measure(find_faults(rows, collection, store), **counts)
+    faults, counted = cut_and_measure(find_faults(snapshot, collection, store), **counts)
     for fault, action in REMEDIES.items():
         if not counted[fault]:
             continue
@@ -72,7 +75,7 @@ def mend(
             keys = wave.select(F.col("key").alias(collection.primary_key), "file_hash")
             sent = keys.drop("file_hash") if fault == SURPLUS else _fetch(rows, keys)
             with database.transaction() as transaction:
-                send(transaction, store, collection, version, action, sent)
+                send(transaction, store, collection, snapshot.version, action, sent)
 
 
 def _fetch(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from framevec import cli
 from framevec.errors import ConfigError
 from framevec.features import POOLED
 from framevec.operators import digests, skew
@@ -22,6 +23,7 @@ from framevec.sinks.folder_store import FolderClient, read_folder_store
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import rows_scanned
 from tests.test_export import COLLECTION, add_rows, assert_delivered, count_files, unreliable_target
+from tests.test_job_files import OWN_ENCODER, job_file
 
 
 @pytest.fixture
@@ -141,6 +143,24 @@ def test_a_filled_store_that_the_database_does_not_know_is_compared(database, fo
     assert n_sent(database) == 2
 
 
+def test_a_collection_without_files_empties_its_store(database, folder):
+    add_rows(database, 3)
+    export_collection(database, COLLECTION, mirror(folder))
+    with database.transaction() as transaction:
+        transaction.overwrite(COLLECTION.name, transaction.read(COLLECTION.name).limit(0))
+    assert len(mended(repair_store(database, COLLECTION, mirror(folder)))) == 3
+    assert_delivered(database, folder)
+
+
+def test_the_command_line_repairs_the_store_of_a_job_file(spark, tmp_path, folder, capsys):
+    assert cli.main(job_file(tmp_path, type="folder", path=str(folder)) + OWN_ENCODER) == 0
+    shutil.rmtree(folder / COLLECTION.name)
+    repair = ["repair-store", "--config-path", f"{tmp_path}/job.yaml", f"{tmp_path}/out/main"]
+    for report in ("2 rows restored\n", "the store is intact\n"):
+        assert cli.main([*repair, POOLED.name]) == 0
+        assert capsys.readouterr().out.endswith(report)
+
+
 def test_a_stopped_repair_fails_and_is_taken_up_by_the_next_export(database, folder):
     add_rows(database, 10)
     export_collection(database, COLLECTION, mirror(folder))
