@@ -1,48 +1,58 @@
-"""Tell a broken encoder from bad videos, so that the videos are not blamed for it."""
+"""Tell a broken encoder or device from bad videos, so that the videos are not blamed for it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.resource import ResourceProfile
-from pyspark.sql import SparkSession
-
-from framevec.batches import Batches, map_batches
-from framevec.encoders.base import Encoder
-from framevec.encoders.isolation import IsolatedEncoder
-from framevec.errors import EncoderError, SetupError
-
-_VERDICT = pa.schema({"failure": pa.string()})
-
-
-def check_encoder(
-    spark: SparkSession,
-    encoder: Encoder,
-    features: Sequence[str],
-    profile: ResourceProfile | None = None,
-) -> None:
-    """Show the encoder its test cards on an executor. Raise if it fails on all of them."""
-    show = partial(_show_cards, encoder, list(features))
-    (failure,) = map_batches(spark.range(1, numPartitions=1), show, _VERDICT, profile).collect()[0]
-    if failure:
-        raise SetupError(f"the encoder fails whatever the picture: {failure}")
-
-
-def _show_cards(encoder: Encoder, features: Sequence[str], _: Batches) -> Batches:
-    failure = None
-    with closing(IsolatedEncoder(encoder)) as running:
-        for card in encoder.test_cards():
+
+from framevec.encoders.base import Encoded
+from framevec.encoders.isolation import IsolatedEncoder, LocalEncoder, describe
+from framevec.errors import SetupError
+
+# A task does not wait for its end to look into this many failures in a row.
+PATIENCE = 8
+
+
+def _is_sound(encoded: Encoded) -> bool:
+    return all(np.isfinite(vectors).all() for vectors in encoded.features.values())
+
+
+class Breaker:
+    """Fails a task whose encoder has failed on frames, and now fails on harmless pictures too.
+
+    Those are the last picture that it served and its test cards. Spark then runs the task again,
+    perhaps on another device, and fails the job if that does not help. Nothing is committed.
+    """
+
+    def __init__(self, running: LocalEncoder | IsolatedEncoder, features: Sequence[str]):
+        self._running, self._features = running, features
+        self._served: list[np.ndarray] = []
+        self._n_in_a_row, self._is_suspect = 0, False
+
+    def note_result(self, picture: np.ndarray, encoded: Encoded) -> None:
+        if not _is_sound(encoded):
+            self.note_failure()
+        elif encoded.features:
+            self._served, self._n_in_a_row = [picture], 0
+
+    def note_failure(self) -> None:
+        self._n_in_a_row, self._is_suspect = self._n_in_a_row + 1, True
+        if self._n_in_a_row == PATIENCE:
+            self.check()
+
+    def check(self) -> None:
+        """Raise if frames have failed since the last check, and no harmless picture is served."""
+        if not self._is_suspect:
+            return
+        reason = "it gives no finite vectors"
+        for picture in (*self._served, *self._running.call("test_cards")):
             try:
-                vectors = running.call("encode", card[None], features).features.values()
-            except EncoderError as error:
-                failure = failure or str(error)
+                encoded = self._running.call("encode", picture[None], self._features)
+            except Exception as error:
+                reason = describe(error)
                 continue
-            if vectors and all(np.isfinite(it).all() for it in vectors):
-                failure = None
-                break
-            failure = failure or "it gives no finite vectors"
-    yield pa.record_batch([[failure]], schema=_VERDICT)
+            if encoded.features and _is_sound(encoded):
+                self._is_suspect = False
+                return
+        raise SetupError(f"the encoder fails whatever the picture: {reason}")

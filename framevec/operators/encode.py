@@ -29,6 +29,7 @@ from framevec.batches import (
     to_lists,
 )
 from framevec.encoders.base import Encoded, Encoder, PackingEncoder
+from framevec.encoders.health import Breaker
 from framevec.encoders.isolation import IsolatedEncoder, LocalEncoder, describe
 from framevec.errors import ConfigError, EncoderCrash, SetupError
 from framevec.features import POOLED
@@ -80,6 +81,7 @@ class _Orders:
     whole_videos: bool
     cell_budget: int | None
     isolated: bool
+    guarded: bool
 
 
 def _encode(orders: _Orders, frames: Batches) -> Batches:
@@ -96,6 +98,7 @@ class _Task:
         self._orders, self._running = orders, running
         budget = orders.cell_budget
         self._packer = Packer(partial(running.call, "grid_size"), budget) if budget else None
+        self._breaker = Breaker(running, orders.features)
         self._deadly_videos: list[str] = []
 
     def encode(self, frames: Batches) -> Batches:
@@ -110,6 +113,7 @@ class _Task:
                 yield self._notes_on(batch.drop_columns("pixels").take(firsts))
         for rows in self._packer.rest() if self._packer else ():
             yield from self._attempt(rows)
+        self._breaker.check()
 
     def _stack(self, batch: pa.RecordBatch) -> Batches:
         for rows, _ in picture_stacks(batch, self._orders.encoder.stack_size):
@@ -139,6 +143,8 @@ class _Task:
         if not stacks:
             yield from self._narrow_down(rows, *failure)
         for rows, encoded in stacks:
+            if self._orders.guarded:
+                self._breaker.note_result(_pictures(rows[:1])[0], encoded)
             if not encoded.features:
                 yield self._notes_on(rows, NO_CELLS)
             yield from _feature_batches(rows, encoded, self._orders.schema)
@@ -150,6 +156,8 @@ class _Task:
             for start in range(0, rows.num_rows, step):
                 yield from self._attempt(rows[start : start + step])
             return
+        if crashed or self._orders.guarded:
+            self._breaker.note_failure()
         if crashed and self._orders.whole_videos:
             self._deadly_videos += rows["video_path"].to_pylist()
         yield self._notes_on(rows, reason)
@@ -201,6 +209,7 @@ def encode_frames(
     whole: bool = False,
     cell_budget: int | None = None,
     isolated: bool = False,
+    guarded: bool = False,
     profile: ResourceProfile | None = None,
 ) -> DataFrame:
     """Encode each frame once and return tagged rows for the requested features.
@@ -218,7 +227,8 @@ def encode_frames(
     A task that Spark runs again, and every task if ``isolated``, keeps the encoder in a process of
     its own, so that a frame that kills it is just a failure. With ``whole_videos``, the task then
     skips the rest of that video, and notes tell when and on which device each video was encoded.
-    ``profile`` names the resources that the encoding tasks need.
+    An encoder that crashes whatever the picture fails the job, and if ``guarded``, so does one that
+    merely fails on them all. ``profile`` names the resources that the encoding tasks need.
     """
     encoder.check_features(features)
     check_packing(encoder, cell_budget)
@@ -229,7 +239,7 @@ def encode_frames(
     added |= {} if whole else {"first_cell": pa.int32()}
     added |= {"pass_id": pa.string(), "cell_offset": pa.int32()} if cell_budget else {}
     schema = extend_schema(carried, **added, note=NOTE)
-    orders = _Orders(encoder, list(features), schema, whole_videos, cell_budget, isolated)
+    orders = _Orders(encoder, list(features), schema, whole_videos, cell_budget, isolated, guarded)
     return map_batches(frames, partial(_encode, orders), schema, profile)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
-from framevec.encoders.health import check_encoder
 from framevec.encoders.isolation import worker_crashed
 from framevec.errors import ConfigError
 from framevec.features import Feature, feature_named
@@ -282,12 +281,12 @@ class Ingestion:
 
         Encoded videos lose their rows in the ``stale`` paths of each collection, which are updated
         to where the other rows went. ``n_found`` goes to the run log. When ``retrying``, videos on
-        which the encoder fails join the queue. If it serves none, and fails on its test cards too,
-        :class:`~framevec.errors.SetupError` is raised instead, so that no video uses up a try.
+        which the encoder fails join the queue. If it fails whatever the picture, the write fails
+        instead, so that no video uses up a try.
         """
         earlier = {it.name: set(transaction.paths(it.name)) for it in self.collections}
         attempt = {"run_id": F.lit(run_id), "phase": F.lit(self.phase)}
-        written = self._write_features(transaction, self.sample(videos, tasks), attempt)
+        written = self._write_features(transaction, self.sample(videos, tasks), attempt, retrying)
 
         seen = Observation()
         entries = ledger.book_entries(ledger.summarise(written), n_found, retrying)
@@ -303,8 +302,6 @@ class Ingestion:
 
         self.queue.release(transaction, booked if retrying else settled)
         if retrying and tally.n_failed:
-            if not tally.n_served:
-                check_encoder(videos.sparkSession, self.encoder, self.features, self.profile)
             self.queue.defer(transaction, videos, booked)
         for name, paths in earlier.items():
             if seen.get["n_leftovers"]:
@@ -323,10 +320,10 @@ class Ingestion:
         )
 
     def _write_features(
-        self, transaction: Transaction, frames: DataFrame, attempt: Mapping[str, Column]
+        self, transaction: Transaction, frames: DataFrame, attempt: Mapping, guarded: bool
     ) -> DataFrame:
         def write(isolated: bool) -> DataFrame:
-            options = {"cell_budget": self.cell_budget, "profile": self.profile}
+            options = {"cell_budget": self.cell_budget, "profile": self.profile, "guarded": guarded}
             encoded = encode_frames(
                 frames, self.encoder, self.features, whole_videos=True, isolated=isolated, **options
             )

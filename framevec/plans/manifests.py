@@ -58,7 +58,8 @@ def rescan(
 
     The ``manifest`` is brought up to date, in one commit, once the block has ended without an
     error. After a stop, the same changes are therefore reported again. Without a manifest, every
-    video is added. A manifest belongs to one folder, and is refused for any other.
+    video is added. A manifest belongs to one folder, and is refused for any other. With
+    ``skip_unreadable``, the videos of a folder that may not be opened count as removed.
     """
     memo, location = f"{manifest.name}-root", full_location(root)
     if database.snapshot().memos.get(memo, location) != location:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from framevec.encoders.colour import MeanColourEncoder
@@ -60,6 +61,8 @@ def broken(how: str) -> MeanColourEncoder:
         def patches(self, pictures):
             if how == "raises":
                 raise MemoryError("out of device memory")
+            if how == "crashes":
+                os._exit(1)
             return super().patches(pictures) * np.nan
 
     return Broken()
@@ -148,7 +151,9 @@ def test_a_run_that_stores_a_waiting_video_takes_it_off_the_queue(spark, databas
     assert_rows(places(database), ALL_PLACES)
 
 
-@pytest.mark.parametrize(("source", "how"), [("table", "raises"), ("folder", "gives NaN")])
+@pytest.mark.parametrize(
+    ("source", "how"), [("table", "raises"), ("table", "crashes"), ("folder", "gives NaN")]
+)
 def test_a_broken_encoder_stops_the_stream_and_uses_up_no_tries(
     database, arrivals, tmp_path, source, how
 ):
@@ -169,6 +174,18 @@ def test_a_broken_encoder_stops_the_stream_and_uses_up_no_tries(
     assert database.read(LEDGER.name).count() == len(FILES)
 
 
+def test_a_broken_device_costs_a_task_and_no_video_a_try(database, arrivals):
+    class OnBrokenDevice(MeanColourEncoder):
+        def patches(self, pictures):
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("the device is lost")
+            return super().patches(pictures)
+
+    writers.ingest_videos(arrivals, Ingestion(database, OnBrokenDevice(), [POOLED.name]))
+    assert_rows(places(database), ALL_PLACES)
+    assert database.read(LEDGER.name).count() == len(FILES)
+
+
 def test_a_video_that_kills_the_encoder_fails_only_its_own_try(spark, database, tmp_path):
     files = FILES | {f"{number}.mp4": video([0], 1, seed=number) for number in range(20)}
     (tmp_path / "has-failed").touch()
