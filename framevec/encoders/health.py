@@ -13,6 +13,13 @@ from framevec.errors import SetupError
 # A task does not wait for its end to look into this many failures in a row.
 PATIENCE = 8
 
+_BROKEN = "the encoder fails whatever the picture"
+
+
+def isolation_may_help(error: Exception) -> bool:
+    """Whether Spark gave up on a job because a Python worker died, or its encoder broke."""
+    return any(sign in str(error) for sign in ("Python worker exited unexpectedly", _BROKEN))
+
 
 def _is_sound(encoded: Encoded) -> bool:
     return all(np.isfinite(vectors).all() for vectors in encoded.features.values())
@@ -43,8 +50,21 @@ class Breaker:
 
     def check(self) -> None:
         """Raise if frames have failed since the last check, and no harmless picture is served."""
-        if not self._is_suspect:
-            return
+        if self._is_suspect and (reason := self._complaint()):
+            raise SetupError(f"{_BROKEN}: {reason}")
+        self._is_suspect = False
+
+    def end_if_spoilt(self) -> bool:
+        """End an isolated encoder that a failure has left unable to serve, and tell if it was so.
+
+        Some errors of an accelerator stick to the process. They are crashes in all but name.
+        """
+        is_spoilt = isinstance(self._running, IsolatedEncoder) and self._complaint() is not None
+        if is_spoilt:
+            self._running.close()
+        return is_spoilt
+
+    def _complaint(self) -> str | None:
         reason = "it gives no finite vectors"
         for picture in (*self._served, *self._running.call("test_cards")):
             try:
@@ -53,6 +73,5 @@ class Breaker:
                 reason = describe(error)
                 continue
             if encoded.features and _is_sound(encoded):
-                self._is_suspect = False
-                return
-        raise SetupError(f"the encoder fails whatever the picture: {reason}")
+                return None
+        return reason

@@ -18,11 +18,6 @@ from framevec.errors import EncoderCrash, EncoderError, SetupError
 _CHILD = f"import sys, {__name__} as it; it.answer_calls(*map(int, sys.argv[1:]))"
 
 
-def worker_crashed(error: Exception) -> bool:
-    """Whether Spark gave up on a job because one of its Python workers died."""
-    return "Python worker exited unexpectedly" in str(error)
-
-
 def describe(error: Exception) -> str:
     """The reason that is recorded for an encoder's failure, wherever the encoder ran."""
     return str(error) if isinstance(error, EncoderError) else f"{type(error).__name__}: {error}"

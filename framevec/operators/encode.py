@@ -139,9 +139,9 @@ class _Task:
             raise
         except Exception as error:
             # The error is let go before the next call, as its traceback holds on to device memory.
-            stacks, failure = [], (describe(error), isinstance(error, EncoderCrash))
+            stacks, reason, crashed = [], describe(error), isinstance(error, EncoderCrash)
         if not stacks:
-            yield from self._narrow_down(rows, *failure)
+            yield from self._narrow_down(rows, reason, crashed or self._breaker.end_if_spoilt())
         for rows, encoded in stacks:
             if self._orders.guarded:
                 self._breaker.note_result(_pictures(rows[:1])[0], encoded)

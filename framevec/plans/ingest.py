@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from framevec.encoders import Encoder
-from framevec.encoders.isolation import worker_crashed
+from framevec.encoders.health import isolation_may_help
 from framevec.errors import ConfigError
 from framevec.features import Feature, feature_named
 from framevec.functions.vectors import all_finite
@@ -334,9 +334,9 @@ class Ingestion:
             return write(isolated=False)
         except Exception as error:
             # Tasks isolate the encoder when they are run again, which local sessions never do.
-            if not worker_crashed(error):
+            if not isolation_may_help(error):
                 raise
-        log.warning("a worker crashed, so this wave is encoded again in processes of its own")
+        log.warning("the encoder broke down, so it gets this wave again in processes of its own")
         return write(isolated=True)
 
     def _route(self, encoded: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.errors import StreamingQueryException
 from framevec.encoders.colour import MeanColourEncoder
 from framevec.features import POOLED
 from framevec.operators.attempts import attempts
+from framevec.operators.encode import encode_frames
 from framevec.plans import ingest
 from framevec.plans.ingest import Ingestion
 from framevec.plans.ledger import LEDGER, QUARANTINED_VIDEOS, RUN_EVENTS
 from framevec.plans.retries import RetryPolicy
+from framevec.sources.decode import sample_videos
 from framevec.sources.folder import scan_videos
 from framevec.sources.tables import stream_table
 from framevec.streaming import writers
@@ -186,6 +188,21 @@ def test_a_broken_device_costs_a_task_and_no_video_a_try(database, arrivals):
     assert database.read(LEDGER.name).count() == len(FILES)
 
 
+def test_an_error_that_sticks_to_the_process_spares_the_other_videos(spark):
+    class Sticky(MeanColourEncoder):
+        is_spoilt = False
+
+        def patches(self, pictures):
+            self.is_spoilt |= pictures.shape[1] == GOOD
+            if self.is_spoilt:
+                raise RuntimeError("an assertion failed on the device")
+            return super().patches(pictures)
+
+    frames = sample_videos(table(spark, "video_files", file_rows(FILES)), tasks=1)
+    encoded = encode_frames(frames, Sticky(), [POOLED.name], whole_videos=True, guarded=True)
+    assert_rows(encoded.where("note IS NULL").select(POOLED.place), ALL_PLACES[2:])
+
+
 def test_a_video_that_kills_the_encoder_fails_only_its_own_try(spark, database, tmp_path):
     files = FILES | {f"{number}.mp4": video([0], 1, seed=number) for number in range(20)}
     (tmp_path / "has-failed").touch()
@@ -204,7 +221,6 @@ def test_a_wave_whose_tasks_are_never_redone_is_isolated_as_a_whole(
             raise RuntimeError("Python worker exited unexpectedly (crashed)")
         return encode_frames(*arguments, isolated=isolated, **options)
 
-    encode_frames = ingest.encode_frames
     monkeypatch.setattr(ingest, "encode_frames", give_up_at_once)
     ingestion = Ingestion(database, moody(tmp_path, crashes=True), [POOLED.name])
     run = ingestion.run(table(spark, "video_files", file_rows(FILES)))
