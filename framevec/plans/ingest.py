@@ -6,6 +6,7 @@ import json
 import logging
 import time
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -27,7 +28,7 @@ from framevec.schema import DENSE_VECTORS, Collection
 from framevec.session import task_slots
 from framevec.sinks.clients import VectorStore
 from framevec.sinks.database import ROUTE, Database, Transaction
-from framevec.sinks.export import export_collection
+from framevec.sinks.export import export_collection, exporting
 from framevec.sources.decode import Sampling, sample_videos, unroll
 from framevec.sources.decoders import Decoder
 
@@ -119,7 +120,8 @@ class Ingestion:
     or a failed write, fails the job and commits nothing of its wave. Mistakes in the arguments are
     refused before any work.
 
-    Work is committed, and passed on to ``export``, in waves of about ``wave_bytes`` of video.
+    Work is committed in waves of about ``wave_bytes`` of video. A wave is passed on to ``export``
+    while the next is encoded, and a third does not begin until the store has all of the first.
     ``origin`` says in JSON values what else the rows depend on, such as the model and the input
     folder. It is recorded with the features and the sampling, and later runs are held against it.
 
@@ -203,14 +205,13 @@ class Ingestion:
             stale = self._stale_paths(pending.paths if n_waves > 1 else None)
         # A folder is followed all day, so finding nothing new is not worth a line in the log.
         for wave in pending.waves(n_waves if pending.count or not retrying else 0):
-            with self.database.transaction() as transaction:
+            last_wave_out = self.passing_on() if tallies else nullcontext()
+            with last_wave_out, self.database.transaction() as transaction:
                 transaction.memos[self._memo] = recipe
                 options = {"n_found": None if tallies else pending.n_found, "tasks": tasks}
                 tallies.append(self.write(transaction, wave, run_id, stale, retrying, **options))
             log.info("committed wave %d of %d", len(tallies), n_waves)
-            self.pass_on()
-        if not tallies:
-            self.pass_on()
+        self.pass_on()
         if retrying:
             self.retry_due(replace=True)
         keys = {
@@ -231,6 +232,12 @@ class Ingestion:
         for collection in self.collections if self.export else ():
             export_collection(self.database, collection, self.export)
 
+    def passing_on(self) -> AbstractContextManager[None]:
+        """Like :meth:`pass_on`, but beside the work of a block instead of ahead of it."""
+        if not self.export:
+            return nullcontext()
+        return exporting(self.database, self.collections, self.export)
+
     def _next_keys(self) -> list[int]:
         snapshot = self.database.snapshot()
         return [snapshot.next_key(collection) for collection in self.collections]

@@ -46,7 +46,14 @@ def send(
     action: str,
     rows: DataFrame,
 ) -> None:
-    """Deliver rows, or the keys to delete, and add the receipts to a transaction.
+    """Deliver rows, or the keys to delete, and add the receipts to a transaction."""
+    transaction.append(EXPORT_RECEIPTS, receipts_for(store, collection, version, action, rows))
+
+
+def receipts_for(
+    store: VectorStore, collection: Collection, version: int, action: str, rows: DataFrame
+) -> DataFrame:
+    """The receipts for rows, or for keys to delete. Computing them is what makes the delivery.
 
     Each of the store's writers is one task. Rows are only shuffled if they lie in fewer files.
     """
@@ -63,7 +70,7 @@ def send(
         "action": F.lit(action),
         "n_rows": F.size("keys"),
     }
-    transaction.append(EXPORT_RECEIPTS, map_batches(rows, deliver, _RECEIPT).withColumns(about))
+    return map_batches(rows, deliver, _RECEIPT).withColumns(about)
 
 
 def delivery_history(database: Database, collection: Collection) -> DataFrame:

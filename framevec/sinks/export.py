@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framevec.errors import ConfigError
 from framevec.files import path_of_uri
 from framevec.schema import Collection
+from framevec.session import cut_lineage
 from framevec.sinks.clients import VectorStore
 from framevec.sinks.database import Database, Snapshot, Transaction
-from framevec.sinks.delivery import EXPORT_RECEIPTS, send
+from framevec.sinks.delivery import EXPORT_RECEIPTS, receipts_for
 from framevec.sinks.reconcile import mend
 
 FILES_PER_WRITER = 16
+# Under Spark's fair scheduler, the writers in this pool need not queue behind the encoder's tasks.
+SCHEDULER_POOL = "export"
 
 
 def export_collection(database: Database, collection: Collection, store: VectorStore) -> None:
@@ -32,13 +40,40 @@ def export_collection(database: Database, collection: Collection, store: VectorS
     made anew is filled again, while a new address or password changes nothing. A mirror that holds
     rows, but that this database has never exported to, is repaired: rows of its own are deleted.
     """
-    export = _Export(database, collection, store)
-    if export.is_in_doubt():
-        export.repair()
-        return
-    export.finish()
-    if export.begin():
-        export.finish()
+    for step in _Export(database, collection, store).prepare():
+        step.book()
+
+
+@contextmanager
+def exporting(
+    database: Database, collections: Sequence[Collection], store: VectorStore
+) -> Iterator[None]:
+    """Export what is committed now while a block runs, which may itself commit to ``database``.
+
+    The result is that of :func:`export_collection` ahead of the block. The rows go out in jobs of a
+    second thread, one at a time, so the store never has more than its ``writers``. That thread
+    commits nothing: the receipts are booked after the block, even if the block fails. Leaving it
+    waits for the export and raises its failure, so a slow store holds back further work.
+    """
+    spark = database.spark
+    steps = [step for it in collections for step in _Export(database, it, store).prepare()]
+
+    def deliver() -> Iterator[_Step]:
+        for step in steps:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", SCHEDULER_POOL)
+            yield step.delivered()
+
+    with ExitStack() as on_exit:
+        sender = ThreadPoolExecutor(1, SCHEDULER_POOL)
+        on_exit.callback(sender.shutdown, cancel_futures=True)
+        # A generator ends with its first error, so nothing is sent after a step that failed.
+        take_next = inheritable_thread_target(spark)(deliver().__next__)
+        deliveries = [sender.submit(take_next) for _ in steps]
+        try:
+            yield
+        finally:
+            for delivery in deliveries:
+                delivery.result().book()
 
 
 def repair_store(database: Database, collection: Collection, store: VectorStore) -> DataFrame:
@@ -55,6 +90,21 @@ def repair_store(database: Database, collection: Collection, store: VectorStore)
     return database.read(EXPORT_RECEIPTS.name).where(is_own)
 
 
+class _Step(NamedTuple):
+    """What one commit of an export covers: the rows of some files, or at last any deletions."""
+
+    commit: Callable[[DataFrame | None], None]
+    receipts: DataFrame | None = None
+
+    def delivered(self) -> _Step:
+        """Make the delivery now, instead of when it is booked."""
+        return self if self.receipts is None else self._replace(receipts=cut_lineage(self.receipts))
+
+    def book(self) -> None:
+        """Commit the step with its receipts. This delivers it, unless that has been done."""
+        self.commit(self.receipts)
+
+
 class _Export:
     """The way from the pinned rows that a store ``has`` to the pinned rows that it ``wants``."""
 
@@ -64,7 +114,17 @@ class _Export:
         self._memo = f"export-{self._holding.identity}"
         self._has, self._wants = f"{self._memo}-has", f"{self._memo}-wants"
 
-    def is_in_doubt(self) -> bool:
+    def prepare(self) -> Iterator[_Step]:
+        """Settle what earlier exports have left open, and give the steps for the changes since."""
+        if self._is_in_doubt():
+            self.repair()
+            return
+        for step in self._steps_left():
+            step.book()
+        if self._begin():
+            yield from self._steps_left()
+
+    def _is_in_doubt(self) -> bool:
         """Whether a mirror's state contradicts the notes, or is not known from them."""
         snapshot = self._database.snapshot()
         progress = snapshot.memos.get(self._memo)
@@ -86,7 +146,7 @@ class _Export:
             del transaction.memos[self._memo]["is_repairing"]
         return snapshot.version
 
-    def begin(self) -> bool:
+    def _begin(self) -> bool:
         """Aim at the collection as it is now, and tell whether the store lacks any of that."""
         name, snapshot = self._collection.name, self._database.snapshot()
         if snapshot.has_table(self._has) and snapshot.paths(self._has) == snapshot.paths(name):
@@ -98,26 +158,36 @@ class _Export:
             self._aim(transaction, first_new_key=first_new_key, files_sent=0)
         return True
 
-    def finish(self) -> None:
-        """Do whatever is left of the export that was begun last."""
+    def _steps_left(self) -> Iterator[_Step]:
+        """Whatever is left of the export that was begun last."""
         snapshot, key = self._database.snapshot(), self._collection.primary_key
         progress = snapshot.memos.get(self._memo, {})
         if "files_sent" not in progress:
             return
         added, dropped = self._changed_files(snapshot)
         read, per_wave = partial(snapshot.read, self._wants), FILES_PER_WRITER * self._store.writers
+        receipts = partial(receipts_for, self._store, self._collection, progress["version"])
         action = "insert" if self._store.makes_keys else "upsert"
         for wave in batched(added[progress["files_sent"] :], per_wave):
             rows = read(wave)
             if progress["first_new_key"]:
                 rows = rows.where(rows[key] >= progress["first_new_key"])
-            with self._database.transaction() as transaction:
-                self._send(transaction, action, rows)
-                transaction.memos[self._memo]["files_sent"] += len(wave)
+            yield _Step(partial(self._commit_files, len(wave)), receipts(action, rows))
+        if dropped and not self._store.makes_keys:
+            gone = read(dropped).select(key).subtract(read(added).select(key))
+            yield _Step(self._commit_end, receipts("delete", gone))
+        else:
+            yield _Step(self._commit_end)
+
+    def _commit_files(self, n_files: int, receipts: DataFrame) -> None:
         with self._database.transaction() as transaction:
-            if dropped and not self._store.makes_keys:
-                gone = read(dropped).select(key).subtract(read(added).select(key))
-                self._send(transaction, "delete", gone)
+            transaction.append(EXPORT_RECEIPTS, receipts)
+            transaction.memos[self._memo]["files_sent"] += n_files
+
+    def _commit_end(self, receipts: DataFrame | None) -> None:
+        with self._database.transaction() as transaction:
+            if receipts is not None:
+                transaction.append(EXPORT_RECEIPTS, receipts)
             transaction.pin(self._wants, self._has)
             del transaction.memos[self._memo]["files_sent"]
 
@@ -136,7 +206,3 @@ class _Export:
             for paths in (old - new, new - old)
         )
         return sorted(wanted - had), sorted(had - wanted)
-
-    def _send(self, transaction: Transaction, action: str, rows: DataFrame) -> None:
-        version = transaction.memos[self._memo]["version"]
-        send(transaction, self._store, self._collection, version, action, rows)
