@@ -22,7 +22,8 @@ from framevec.session import cut_and_measure, shuffle_width, task_slots
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 100_000
-MAX_SALTED_KEYS = 10_000
+# Heavy keys are known by one of this many hashes, which bounds what is broadcast about them.
+KEY_HASHES = 1 << 20
 MAX_SALTS = 10_000
 RANGE_PIECE = 4096
 
@@ -51,9 +52,10 @@ def salted_join(
     """Join ``rows``, whose keys may be skewed, with ``facts``, which has few rows per key.
 
     A first pass estimates which keys are heavy. Their rows are dealt out over several tasks, each
-    of which gets its own copy of the key's facts, and all other keys join as usual. The estimate
-    only steers rows to tasks; the result is always that of a plain join. ``fan_out`` says how many
-    rows' worth of output one row can produce. ``how`` is an inner or a left join of any kind.
+    of which gets its own copy of the key's facts. There may be any number of them, and only the few
+    light keys that share a hash with one are split needlessly. The estimate only steers rows to
+    tasks; the result is always that of a plain join. ``fan_out`` says how many rows' worth of
+    output one row can produce. ``how`` is an inner or a left join of any kind.
     """
     on = list(on)
     fraction = min(1.0, _WITNESSES * fan_out / ROWS_PER_TASK)
@@ -64,18 +66,20 @@ def salted_join(
         .groupBy(on)
         .agg(F.least(share, F.lit(MAX_SALTS)).alias("_salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
     )
     heavy, measured = cut_and_measure(heavy, n_keys=F.count(F.lit(1)))
     if not measured["n_keys"]:
         # Without a hint, Spark may broadcast exploded rows, which it takes to be few.
         return rows.join(facts.hint("merge"), on, how)
-    salts = F.broadcast(heavy.select(F.struct(*on).alias("_heavy"), "_salts"))
+    # Equal keys only hash alike if they have the same type.
+    common = rows.select(on).union(facts.select(on)).schema
+    keys = (F.col(key).cast(column.dataType) for key, column in zip(on, common))
+    key_hash = F.pmod(F.xxhash64(*keys), F.lit(KEY_HASHES)).alias("_hash")
+    salts = F.broadcast(heavy.groupBy(key_hash).agg(F.max("_salts").alias("_salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col("_heavy")[key]) for key in on]
-        return side.join(salts, same_key, "left").drop("_heavy").fillna(1, "_salts")
+        salted = side.select("*", key_hash).join(salts, "_hash", "left")
+        return salted.drop("_hash").fillna(1, "_salts")
 
     scalars = [it.name for it in rows.schema if isinstance(it.dataType, _FIXED_WIDTH + _ORDERED)]
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*scalars), "_salts"))

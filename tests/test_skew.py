@@ -40,9 +40,17 @@ def test_a_salted_join_shares_out_hot_and_null_keys(rows, facts):
     assert largest_share(skew.salted_join(rows, facts, ["key"], "left")) < 0.22
 
 
-def test_keys_beyond_the_salted_ones_are_still_joined(rows, facts, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 1)
-    assert skew.salted_join(rows, facts, ["key"], "left").count() == rows.count()
+def test_more_heavy_keys_than_hashes_are_all_joined_and_shared_out(rows, facts, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_HASHES", 1)
+    joined = skew.salted_join(rows, facts, ["key"], "left")
+    assert_rows(joined, rows_of(rows.join(facts, "key", "left")))
+    assert largest_share(joined) < 0.22
+
+
+def test_heavy_keys_meet_their_facts_in_a_wider_type(spark):
+    rows = spark.range(600).selectExpr("smallint(id % 3) AS key", "id")
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (2**40, "c")], "key BIGINT, fact STRING")
+    assert_rows(skew.salted_join(rows, facts, ["key"]), rows_of(rows.join(facts, "key")))
 
 
 def test_a_lookup_is_broadcast_only_if_it_was_measured_small(rows, facts, monkeypatch):
