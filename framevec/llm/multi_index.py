@@ -3,11 +3,12 @@
 1. A rotation is learnt from a bounded sample, and gives every vector a binary code.
 2. A few trial vectors are compared with all others. The Hamming radius is the least that holds the
    wanted share of their true neighbours, so it tightens as the table grows or clusters.
-3. The vectors are dealt into shards and the queries into blocks, both of bounded size and without
-   regard to their values, so that no crowd of equal vectors can make one of them hot.
-4. For each shard and block, a task indexes every substring of the shard's codes, retrieves all
+3. The codes are divided into regions, and a query visits only those that its radius can reach.
+4. A region's vectors are dealt into shards and its visitors into blocks, both of bounded size and
+   without regard to their values, so that no crowd of equal vectors can make one of them hot.
+5. For each shard and block, a task indexes every substring of the shard's codes, retrieves all
    codes within the radius of each query, and ranks those by their exact distance. Only its best
-   few per query become rows.
+   few per query become rows. Of equal vectors, it indexes those that can win a tie.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from framevec.batches import (
     to_matrix,
 )
 from framevec.errors import ConfigError
+from framevec.llm.code_regions import Regions, choose_pivots, nearest_pivots
 from framevec.llm.hamming import SUBSTRING_BITS, Rotation, SubstringTables, hamming
 from framevec.llm.steps import finish_step
 from framevec.operators.skew import spread
@@ -56,6 +58,8 @@ class MultiIndex:
     Codes have ``n_bits`` bits, a multiple of 64. The rotation is learnt from ``sample_rows`` rows
     at most, and ``trial_rows`` more are compared with all rows to choose the ``radius`` that finds
     the share ``recall`` of their ``n_neighbours`` nearest. ``trial_recall`` is the share reached.
+    The same sample gives the pivots of up to ``n_regions`` regions, by default one per full shard.
+    Regions never change a result. They save work if the vectors cluster, and none if they do not.
 
     A row takes no part, as a query or as a neighbour, if its id is null or its vector is null,
     empty or zero, holds a null or non-finite component, or is not of the most common width (of
@@ -71,8 +75,10 @@ class MultiIndex:
         sample_rows: int = 4096,
         trial_rows: int = 256,
         seed: int = 0,
+        n_regions: int | None = None,
     ):
-        if min(n_neighbours, n_bits, sample_rows, trial_rows) < 1 or not 0 < recall <= 1:
+        sizes = n_neighbours, n_bits, sample_rows, trial_rows, 1 if n_regions is None else n_regions
+        if min(sizes) < 1 or not 0 < recall <= 1:
             raise ConfigError("an index needs positive sizes, and a recall in (0, 1]")
         if n_bits % 64:
             raise ConfigError("codes need a multiple of 64 bits")
@@ -84,8 +90,12 @@ class MultiIndex:
             return
         drawn = self._fitting(vectors).orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding"))
         sample = drawn.limit(trial_rows + sample_rows).toArrow()
-        self.rotation = Rotation.learn(to_matrix(sample["embedding"])[-sample_rows:], n_bits, seed)
+        lessons = to_matrix(sample["embedding"])[-sample_rows:]
+        self.rotation = Rotation.learn(lessons, n_bits, seed)
+        n_regions = n_regions or math.ceil(self.n_rows / self._room(SHARD_ROWS))
+        self._pivots = choose_pivots(self.rotation.encode(lessons), n_regions)
         self.rows, _ = self._coded(vectors)
+        self.regions = Regions(self._pivots, self.rows)
         if flipped := sorted(self._bits_to_true_neighbours(sample[:trial_rows])):
             self.radius = flipped[math.ceil(recall * len(flipped)) - 1]
             self.trial_recall = sum(it <= self.radius for it in flipped) / len(flipped)
@@ -106,7 +116,7 @@ class MultiIndex:
         radius, step = self.radius, self.n_bits // SUBSTRING_BITS
         while n_waiting:
             found, counted = cut_and_measure(
-                self._nearest_within(radius, waiting, n_waiting, shard_rows),
+                self._nearest_within(radius, waiting, shard_rows),
                 n_served=F.count_if(F.col("rank") == self.n_neighbours),
             )
             n_waiting = n_waiting - counted["n_served"] if radius < self.n_bits else 0
@@ -118,14 +128,17 @@ class MultiIndex:
             radius, step = min(self.n_bits, radius + step), 2 * step
         return reduce(DataFrame.union, answers)
 
+    def _room(self, shard_rows: int) -> int:
+        return max(1, min(shard_rows, SHARD_VALUES // self.dim))
+
     def _fitting(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("embedding") == self.dim)
 
     def _coded(self, vectors: DataFrame) -> tuple[DataFrame, int]:
-        """The fitting rows with a ``code`` and a ``ticket`` of their own, and their number."""
+        """The fitting rows with ``code``, ``region`` and a unique ``ticket``, and their number."""
         rows = self._fitting(vectors)
-        schema = extend_schema(rows, code=pa.binary())
-        coded = map_batches(rows, partial(_add_codes, self.rotation, schema), schema)
+        schema = extend_schema(rows, code=pa.binary(), region=pa.int32(), reach=pa.int32())
+        coded = map_batches(rows, partial(_add_codes, self.rotation, self._pivots, schema), schema)
         ticketed = coded.withColumn("ticket", F.monotonically_increasing_id())
         kept, measured = cut_and_measure(ticketed, n_rows=F.count("ticket"))
         return kept, measured["n_rows"]
@@ -141,16 +154,17 @@ class MultiIndex:
         rank = F.row_number().over(Window.partitionBy("ticket").orderBy("score", tie_break))
         return rows.withColumn("rank", rank).where(F.col("rank") <= self.n_neighbours)
 
-    def _nearest_within(
-        self, radius: int, queries: DataFrame, n_queries: int, shard_rows: int
-    ) -> DataFrame:
-        room = max(1, min(shard_rows, SHARD_VALUES // self.dim))
-        n_shards = max(math.ceil(self.n_rows / room), task_slots(queries.sparkSession))
-        n_blocks = math.ceil(n_queries / room)
-        held = self.rows.withColumn("shard", _one_of(n_shards))
-        asked = queries.withColumn("block", _one_of(n_blocks))
+    def _nearest_within(self, radius: int, queries: DataFrame, shard_rows: int) -> DataFrame:
+        room = self._room(shard_rows)
+        rows_per_slot = math.ceil(self.n_rows / task_slots(queries.sparkSession))
+        visits, n_visits = self.regions.visits(queries, radius)
+        n_shards = _n_parts(self.regions.sizes, min(room, rows_per_slot))
+        n_blocks = _n_parts(n_visits, room)
+        held = self.rows.withColumn("shard", _one_of(n_shards)).drop("reach", "ticket")
+        asked = visits.withColumn("block", _one_of(n_blocks))
+        meeting = "region", "shard", "block"
         held, asked = (
-            spread(rows, "shard", "block").groupBy("shard", "block")
+            spread(rows, *meeting).groupBy(*meeting)
             for rows in (_in_each(held, "block", n_blocks), _in_each(asked, "shard", n_shards))
         )
         n_neighbours = self.n_neighbours
@@ -171,18 +185,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _one_of(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("ticket"), F.lit(n_parts)).cast("int")
+def _n_parts(counts: np.ndarray, room: int) -> Column:
+    """Into how many parts the rows of a ``region`` are dealt, given how many each region has."""
+    return F.lit((-(-counts // room)).astype(np.int32))[F.col("region")]
+
 
+def _one_of(n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("ticket"), n_parts).cast("int")
 
-def _in_each(rows: DataFrame, name: str, n_parts: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
 
+def _in_each(rows: DataFrame, name: str, n_parts: Column) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.when(n_parts > 0, F.sequence(F.lit(0), n_parts - 1))))
 
-def _add_codes(rotation: Rotation, schema: pa.Schema, batches: Batches) -> Batches:
+
+def _add_codes(
+    rotation: Rotation, pivots: np.ndarray, schema: pa.Schema, batches: Batches
+) -> Batches:
     for batch in batches:
         codes = rotation.encode(to_matrix(batch["embedding"]))
-        yield extend_batch(batch, schema, code=to_binary(codes))
+        yield extend_batch(batch, schema, code=to_binary(codes), **nearest_pivots(codes, pivots))
 
 
 def _unpack(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,8 +232,10 @@ def _search_shard(shard: pa.Table, block: pa.Table, radius: int, limit: int) ->
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     ids, vectors, codes = _unpack(pa.concat_batches(shard.sort_by("vec_id").to_batches()))
+    contenders = _contenders(ids, vectors, limit)
+    ids, vectors, codes = ids[contenders], vectors[contenders], codes[contenders]
     tables, found = SubstringTables(codes), []
-    for some in block.to_batches(max(1, _PAIRS_AT_ONCE // len(shard))):
+    for some in block.to_batches(max(1, _PAIRS_AT_ONCE // len(ids))):
         query_ids, queries, query_codes = _unpack(some)
         askers, rows = tables.within(query_codes, radius)
         is_other = query_ids[askers] != ids[rows]
@@ -227,6 +250,19 @@ def _search_shard(shard: pa.Table, block: pa.Table, radius: int, limit: int) ->
     return pa.Table.from_batches(found)
 
 
+def _contenders(ids: np.ndarray, vectors: np.ndarray, limit: int) -> np.ndarray:
+    """Of rows by rising id, those with one of the first ``limit + 1`` ids that their vector has.
+
+    A query passes over one id, its own. So every other row loses a tie against ``limit`` rows.
+    """
+    as_bytes = vectors.view(np.dtype((np.void, vectors.strides[0]))).ravel()
+    _, classes = np.unique(as_bytes, return_inverse=True)
+    order = np.argsort(classes, kind="stable")
+    classes, ids = classes[order], ids[order]
+    id_numbers = np.cumsum(ids != np.roll(ids, 1))
+    return np.sort(order[id_numbers - id_numbers[classes.searchsorted(classes)] <= limit])
+
+
 def _distances(
     queries: np.ndarray, askers: np.ndarray, vectors: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:

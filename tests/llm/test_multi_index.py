@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from framevec.llm import queries
+from framevec.llm.code_regions import Regions, choose_pivots, nearest_pivots
 from framevec.llm.hamming import Rotation, SubstringTables, hamming
-from framevec.llm.multi_index import MultiIndex
+from framevec.llm.multi_index import MultiIndex, _contenders
 from tests.llm import plain
 from tests.llm.corpus import bag, with_clashes
 from tests.support.compare import assert_rows
@@ -56,6 +57,41 @@ def test_clustered_vectors_need_a_small_radius_whatever_the_shards(spark):
     assert bag(index.search(asked, shard_rows=60)) == bag(found)
 
 
+def test_regions_spare_most_visits_and_change_no_result(spark):
+    draw = np.random.default_rng(1)
+    points = draw.normal(size=(40, 24)).repeat(30, axis=0) + draw.normal(size=(1200, 24)) / 4
+    rows = list(enumerate(points.astype(np.float32).tolist()))
+    vectors, asked = vectors_of(spark, rows), vectors_of(spark, [*rows[::12], (-1, [9.0] * 24)])
+    whole, divided = (MultiIndex(vectors, trial_rows=60, n_regions=it) for it in (1, 50))
+    assert bag(divided.search(asked, shard_rows=20)) == bag(whole.search(asked))
+    _, n_visits = divided.regions.visits(divided.rows, divided.radius)
+    assert n_visits @ divided.regions.sizes < len(rows) ** 2 / 10
+
+
+@pytest.mark.parametrize("radius", [0, 6, 25])
+def test_a_query_visits_every_region_that_has_a_code_within_the_radius(spark, radius):
+    draw = np.random.default_rng(radius)
+    codes = np.packbits(draw.random((400, 128)) < draw.random((400, 1)) ** 3 / 2, axis=1)
+    pivots = choose_pivots(codes, 30)
+    regions, reaches = nearest_pivots(codes, pivots).values()
+    placed = zip(range(len(codes)), map(bytes, codes), regions.tolist(), reaches.tolist())
+    rows = spark.createDataFrame(placed, "query int, code binary, region int, reach int")
+    visits, n_visits = Regions(pivots, rows).visits(rows, radius)
+    made = {(row.query, row.region) for row in visits.collect()}
+    askers, found = np.nonzero(hamming(codes[:, None], codes) <= radius)
+    assert made >= set(zip(askers, regions[found])) and len(made) == n_visits.sum() < 400 * 30
+
+
+def test_a_crowd_of_equal_vectors_is_reranked_only_by_its_smallest_ids(spark):
+    ids = np.repeat(np.arange(100), 2)
+    assert ids[_contenders(ids, np.ones((200, 3)), 3)].tolist() == [0, 0, 1, 1, 2, 2, 3, 3]
+    rows = [(number, [1.0, float(number % 3 == 0)]) for number in range(900)]
+    rows += [rows[1]] * 40 + [(900, [2.0, 2.0])]
+    asked = [*rows[:3], rows[500], rows[-1]]
+    found = MultiIndex(vectors_of(spark, rows)).search(vectors_of(spark, asked))
+    assert_rows(found, plain.nearest(rows, asked, 10), 1e-15)
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = [(5, [1.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (3, [0.0, -1.0]), (-2, [0.0, 1.0])]
     good += [(9, [2.0**120, 0.0]), (8, [2.0**-140, 0.0])]
