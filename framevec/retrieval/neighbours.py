@@ -27,8 +27,7 @@ def nearest_others(
     index, sample = Index.fit(vectors)
     index = index.calibrated("vector", sample[:N_TRIALS], k + 1, recall)
 
-    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector")).orderBy("asker"))
-    members = index.filed.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
+    members = first_copies(index.filed, k + 1)
     visits = vectors.rows.join(_cells_to_ask(index, vectors.rows, k + 1).hint("merge"), "asker")
     matches = best_members(
         members.selectExpr("cell AS `group`", "asker AS member", "vector"),
@@ -39,6 +38,16 @@ def nearest_others(
     return ranked.select("asker", "rank", "member", "score").toDF(key, "rank", "neighbour", "score")
 
 
+def first_copies(rows: DataFrame, limit: int) -> DataFrame:
+    """Of the rows that share a ``vector``, the ``limit`` with the lowest ``asker``.
+
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so a crowd of any size sends
+    at most ``limit`` rows from each task.
+    """
+    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector")).orderBy("asker"))
+    return rows.withColumn("copy", copy_number).where(F.col("copy") <= limit).drop("copy")
+
+
 def _cells_to_ask(index: Index, rows: DataFrame, k: int) -> DataFrame:
     """Each ``asker`` with each ``cell`` that it opens, among those of the regions near it."""
     near = index.regions.with_probes(rows, "vector", k)

@@ -5,9 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from framevec.operators import skew
+from framevec.retrieval.neighbours import first_copies
 from framevec.session import settings
 from tests.support.compare import assert_rows, rows_of
-from tests.support.plans import AS_IF_LARGE, largest_share, plan_of
+from tests.support.plans import AS_IF_LARGE, largest_share, plan_of, rows_shuffled
 
 
 @pytest.fixture(autouse=True)
@@ -61,6 +62,13 @@ def test_a_lookup_is_broadcast_only_if_it_was_measured_small(rows, facts, monkey
     assert_rows(large.join(rows), rows_of(rows.join(facts, "key")))
 
 
+def test_a_crowd_of_equal_vectors_is_thinned_before_the_shuffle(spark):
+    ids = spark.range(30_000, numPartitions=4)
+    kept = first_copies(ids.selectExpr("id AS asker", "array(float(id % 2)) AS vector"), 3)
+    assert_rows(kept.select("asker"), zip(range(2 * 3)))
+    assert rows_shuffled(kept) == 4 * 2 * 3
+
+
 def test_a_long_range_is_expanded_by_many_tasks(spark):
     bounds = [("long", -5, 3000), ("empty", 4, 4), ("reversed", 9, 2), ("one piece", 0, 16)]
     ranges = spark.createDataFrame(bounds, "name STRING, low INT, high INT")
