@@ -88,8 +88,7 @@ class MultiIndex:
         self.dim, self.n_rows = widths.orderBy(F.desc("count"), "dim").first() or (0, 0)
         if not self.n_rows:
             return
-        drawn = self._fitting(vectors).orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding"))
-        sample = drawn.limit(trial_rows + sample_rows).toArrow()
+        sample = _draw(self._fitting(vectors), self.n_rows, trial_rows + sample_rows, seed)
         lessons = to_matrix(sample["embedding"])[-sample_rows:]
         self.rotation = Rotation.learn(lessons, n_bits, seed)
         n_regions = n_regions or math.ceil(self.n_rows / self._room(SHARD_ROWS))
@@ -185,6 +184,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _draw(rows: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
+    """Of ``n_rows`` rows, the ``size`` with the lowest hashes.
+
+    A plain top-k would send ``size`` vectors from every task to a single one. So only hashes under
+    a bound take part, which is raised if repeated rows leave too few below it.
+    """
+    lot, share = F.xxhash64(F.lit(seed), "vec_id", "embedding"), 2 * size / n_rows
+    while True:
+        bound = min(int(share * 2**64), 2**64 - 1) - 2**63
+        drawn = rows.where(lot <= bound).orderBy(lot).limit(size).toArrow()
+        if len(drawn) == size or share >= 1:
+            return drawn
+        share *= 16
+
+
 def _n_parts(counts: np.ndarray, room: int) -> Column:
     """Into how many parts the rows of a ``region`` are dealt, given how many each region has."""
     return F.lit((-(-counts // room)).astype(np.int32))[F.col("region")]

@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from framevec.llm import queries
 from framevec.llm.code_regions import Regions, choose_pivots, nearest_pivots
 from framevec.llm.hamming import Rotation, SubstringTables, hamming
-from framevec.llm.multi_index import MultiIndex, _contenders
+from framevec.llm.multi_index import MultiIndex, _contenders, _draw
 from tests.llm import plain
 from tests.llm.corpus import bag, with_clashes
 from tests.support.compare import assert_rows
@@ -92,6 +93,13 @@ def test_a_crowd_of_equal_vectors_is_reranked_only_by_its_smallest_ids(spark):
     assert_rows(found, plain.nearest(rows, asked, 10), 1e-15)
 
 
+@pytest.mark.parametrize("n_distinct", [1, 3000])
+def test_the_sample_has_the_lowest_hashes_even_if_all_rows_are_the_same(spark, n_distinct):
+    rows = spark.range(3000).selectExpr(f"id % {n_distinct} AS vec_id", "array(1F) AS embedding")
+    lowest = rows.orderBy(F.xxhash64(F.lit(5), "vec_id", "embedding")).take(20)
+    assert _draw(rows, 3000, 20, seed=5)["vec_id"].to_pylist() == [row.vec_id for row in lowest]
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = [(5, [1.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (3, [0.0, -1.0]), (-2, [0.0, 1.0])]
     good += [(9, [2.0**120, 0.0]), (8, [2.0**-140, 0.0])]
