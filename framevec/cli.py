@@ -1,4 +1,4 @@
-"""The command line: run a job file, and look at or tidy what it stored."""
+"""The command line: run, follow or query a job file, and look at or tidy what it stored."""
 
 from __future__ import annotations
 
@@ -23,10 +23,11 @@ from framevec.plans.config import JobConfig, Phase
 from framevec.plans.downloads import download_feature, preview_feature
 from framevec.plans.ledger import RUN_EVENTS
 from framevec.plans.pending import MODES
-from framevec.plans.phases import run_job
+from framevec.plans.phases import register_job_views, run_job
 from framevec.session import build_session
 from framevec.sinks.database import Database
 from framevec.sinks.export import repair_store
+from framevec.streaming.writers import follow_job
 
 
 def _job_file(path: Path) -> JobConfig:
@@ -35,12 +36,17 @@ def _job_file(path: Path) -> JobConfig:
     return JobConfig.from_text(path.read_text(encoding="utf-8"))
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    config = _job_file(arguments.config_path)
-    config = replace(config, input_path=arguments.videos or config.input_path)
+def _encoders(spark: SparkSession, arguments: argparse.Namespace) -> EncoderCatalog:
     encoders = EncoderCatalog(arguments.checkpoints and spark.read.parquet(arguments.checkpoints))
     for name, target in arguments.encoder:
         encoders.register(name, pkgutil.resolve_name(target))
+    return encoders
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    config = _job_file(arguments.config_path)
+    config = replace(config, input_path=arguments.videos or config.input_path)
+    encoders = _encoders(spark, arguments)
     videos = arguments.videos and spark.read.parquet(arguments.videos).where(is_video("video_path"))
     runs = run_job(
         spark, config, arguments.warehouse, encoders=encoders, videos=videos, mode=arguments.mode
@@ -52,6 +58,24 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"all {len(runs)} phases finished")
 
 
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    config, encoders = _job_file(arguments.config_path), _encoders(spark, arguments)
+    query = follow_job(spark, config, arguments.warehouse, encoders=encoders, every=arguments.every)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    register_job_views(spark, _job_file(arguments.config_path), _encoders(spark, arguments))
+    result = spark.sql(arguments.statement)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=60)
+
+
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     name = FEATURES[arguments.feature].collection_name
     rows = Database(spark, arguments.database).read(name)
@@ -107,12 +131,15 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add_command("run", _run, "run all phases of a job file")
+    follow = add_command("follow", _follow, "keep running all phases on the videos that land")
+    sql = add_command("sql", _sql, "query the features of a job's folder without storing them")
     store = add_command("preview-store", _preview_store, "show rows of a job's external store")
     download = add_command("download", _download, "copy a feature from a job's external store")
     repair = add_command("repair-store", _repair_store, "check and mend a job's external store")
-    for command in (run, store, download, repair):
+    for command in (run, follow, sql, store, download, repair):
         command.add_argument("--config-path", "--config_path", type=Path, required=True)
-    run.add_argument("--warehouse", required=True, help="shared folder that holds the databases")
+    for command in (run, follow):
+        command.add_argument("--warehouse", required=True, help="shared folder for the databases")
     run.add_argument(
         "--mode",
         choices=MODES,
@@ -122,15 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--videos", metavar="PARQUET", help="table of files to take instead of the folder"
     )
-    run.add_argument("--checkpoints", metavar="PARQUET", help="table of linear encoders")
-    run.add_argument(
-        "--encoder",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "MODULE:OBJECT"),
-        help="make an encoder or encoder factory of your own available under a model name",
-    )
+    follow.add_argument("--every", default="1 minute", help="how often to look at the folder")
+    sql.add_argument("statement", help="SQL on the view samples and on one view per feature")
+    sql.add_argument("--output", metavar="PARQUET", help="write all rows to this new folder")
+    for command in (run, follow, sql):
+        command.add_argument("--checkpoints", metavar="PARQUET", help="table of linear encoders")
+        command.add_argument(
+            "--encoder",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "MODULE:OBJECT"),
+            help="make an encoder or encoder factory of your own available under a model name",
+        )
     preview = add_command("preview", _preview, "show the first rows of a feature's collection")
     report = add_command("report", _report, "show how the latest runs went")
     compact = add_command("compact", _compact, "drop the rows that reruns have replaced")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cache
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark import TaskContext
@@ -15,6 +16,7 @@ from framevec.errors import ConfigError
 from framevec.features import PATCHES, POOLED, POOLER, TOKENS, feature_named
 
 TEST_CARD_SIDES = (224, 32, 4)
+LONGEST_TIMEOUT_SECONDS = 86_400
 
 
 class Encoded(NamedTuple):
@@ -39,11 +41,23 @@ class Encoder(ABC):
     """Turns stacks of equally sized ``[n, height, width, 3]`` pictures into vectors.
 
     An instance is sent to every task, so it should hold settings only and leave large weights to
-    :meth:`load`. ``dim`` is the width of the vectors, if that is known without loading.
+    :meth:`load`. ``dim`` is the width of the vectors, if that is known without loading. A call that
+    outlasts ``timeout_seconds`` is ended by force and counts as a crash. Loading has no deadline.
     """
 
     features: tuple[str, ...] = ()
     dim: int | None = None
+    timeout_seconds: float | None = None
+
+    def with_timeout(self, seconds: float | None) -> Self:
+        """A copy that gets ``seconds`` for each call. With None, it keeps the deadline it has."""
+        if seconds is None:
+            return self
+        if type(seconds) not in (int, float) or not 0 < seconds <= LONGEST_TIMEOUT_SECONDS:
+            raise ConfigError(f"a timeout is above 0 and at most a day in seconds, not {seconds!r}")
+        limited = copy.copy(self)
+        limited.timeout_seconds = seconds
+        return limited
 
     def load(self) -> str:
         """Get ready at the start of a task and name the device in use. An error fails the job."""

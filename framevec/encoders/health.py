@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ from framevec.errors import SetupError
 PATIENCE = 8
 
 _BROKEN = "the encoder fails whatever the picture"
+# How Python, PyTorch and ONNX Runtime word a lack of memory.
+_NO_MEMORY = re.compile("MemoryError|out of memory|failed to allocate", re.IGNORECASE)
 
 
 def isolation_may_help(error: Exception) -> bool:
@@ -21,6 +24,10 @@ def isolation_may_help(error: Exception) -> bool:
     return any(sign in str(error) for sign in ("Python worker exited unexpectedly", _BROKEN))
 
 
+def is_out_of_memory(reason: str) -> bool:
+    return bool(_NO_MEMORY.search(reason))
+
+
 def _is_sound(encoded: Encoded) -> bool:
     return all(np.isfinite(vectors).all() for vectors in encoded.features.values())
 

@@ -1,7 +1,8 @@
-"""Run an encoder in a child process, so that a native crash costs a picture and not a task."""
+"""Run an encoder in a child process, so that a crash or a hang costs a picture, not a task."""
 
 from __future__ import annotations
 
+import faulthandler
 import os
 import subprocess
 import sys
@@ -24,14 +25,24 @@ def describe(error: Exception) -> str:
 
 
 class LocalEncoder:
-    """Calls an encoder in the task's own process, which is the fast and usual way."""
+    """Calls an encoder in the task's own process, which is the fast and usual way.
+
+    Native code cannot be interrupted, so a call that misses its deadline ends the worker, with a
+    stack trace in the executor's log. The task is then run again with the encoder isolated.
+    """
 
     def __init__(self, encoder: Encoder):
         self._encoder = encoder
         self.device = encoder.load()
 
     def call(self, method: str, *arguments) -> Any:
-        return getattr(self._encoder, method)(*arguments)
+        if (seconds := self._encoder.timeout_seconds) is None:
+            return getattr(self._encoder, method)(*arguments)
+        faulthandler.dump_traceback_later(seconds, file=sys.__stderr__, exit=True)
+        try:
+            return getattr(self._encoder, method)(*arguments)
+        finally:
+            faulthandler.cancel_dump_traceback_later()
 
     def close(self) -> None:
         """The worker keeps the model for its next task."""
@@ -50,7 +61,7 @@ class IsolatedEncoder:
     def call(self, method: str, *arguments) -> Any:
         if self._child.returncode is not None:
             self._start()
-        return self._ask((method, arguments))
+        return self._ask((method, arguments), self._encoder.timeout_seconds)
 
     def close(self) -> None:
         self._requests.close()
@@ -74,9 +85,12 @@ class IsolatedEncoder:
             self.close()
             raise SetupError(f"the encoder cannot load: {error}") from error
 
-    def _ask(self, request: tuple) -> Any:
+    def _ask(self, request: tuple, seconds: float | None = None) -> Any:
         try:
             self._requests.send_bytes(cloudpickle.dumps(request))
+            if not self._answers.poll(seconds):
+                self.close()
+                raise EncoderCrash(f"the encoder gave no answer within {seconds:g} seconds")
             result, failure = self._answers.recv()
         except (EOFError, OSError) as error:
             self.close()

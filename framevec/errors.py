@@ -22,7 +22,7 @@ class EncoderError(RuntimeError):
 
 
 class EncoderCrash(EncoderError):
-    """Some pictures ended the encoder's process."""
+    """Some pictures ended the encoder's process, or made it hang."""
 
 
 class BadVideoError(Exception):

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,9 @@ from framevec.batches import (
     to_lists,
 )
 from framevec.encoders.base import Encoded, Encoder, PackingEncoder
-from framevec.encoders.health import Breaker
+from framevec.encoders.health import Breaker, is_out_of_memory
 from framevec.encoders.isolation import IsolatedEncoder, LocalEncoder, describe
-from framevec.errors import ConfigError, EncoderCrash, SetupError
+from framevec.errors import ConfigError, EncoderCrash, EncoderError, SetupError
 from framevec.features import POOLED
 from framevec.functions.geometry import is_intact
 from framevec.notes import NOTE, failure_note, new_note
@@ -43,6 +43,8 @@ NOT_INTACT = "the pixels do not match the picture's size"
 
 # A full-size frame can give more vectors than one Spark row can hold.
 VALUES_PER_ROW = 1 << 20
+# After a call was too large for the device, later ones get this share of its pixels at most.
+SHRINK = 0.75
 
 _PICTURE = ("height", "width", "pixels")
 _FEATURE_COLUMNS = {
@@ -78,10 +80,10 @@ class _Orders:
     encoder: Encoder
     features: list[str]
     schema: pa.Schema
-    whole_videos: bool
-    cell_budget: int | None
-    isolated: bool
-    guarded: bool
+    whole_videos: bool = False
+    cell_budget: int | None = None
+    isolated: bool = False
+    guarded: bool = False
 
 
 def _encode(orders: _Orders, frames: Batches) -> Batches:
@@ -100,6 +102,7 @@ class _Task:
         self._packer = Packer(partial(running.call, "grid_size"), budget) if budget else None
         self._breaker = Breaker(running, orders.features)
         self._deadly_videos: list[str] = []
+        self._n_failed, self._most_pixels = 0, math.inf
 
     def encode(self, frames: Batches) -> Batches:
         for batch in frames:
@@ -133,6 +136,9 @@ class _Task:
             rows = rows.filter(pc.invert(is_given_up))
         if not rows.num_rows:
             return
+        if rows.num_rows > 1 and _n_pixels(rows) > self._most_pixels:
+            yield from self._in_parts(rows, math.ceil(rows.num_rows / 2))
+            return
         try:
             stacks = self._call_packed(rows) if self._packer else [self._call_stacked(rows)]
         except SetupError:
@@ -149,13 +155,19 @@ class _Task:
                 yield self._notes_on(rows, NO_CELLS)
             yield from _feature_batches(rows, encoded, self._orders.schema)
 
+    def _in_parts(self, rows: pa.RecordBatch, size: int) -> Batches:
+        for start in range(0, rows.num_rows, size):
+            yield from self._attempt(rows[start : start + size])
+
     def _narrow_down(self, rows: pa.RecordBatch, reason: str, crashed: bool) -> Batches:
         if rows.num_rows > 1:
+            n_failed_before = self._n_failed
             # Each crash costs a new start of the encoder, and halving would bring on many.
-            step = 1 if crashed else math.ceil(rows.num_rows / 2)
-            for start in range(0, rows.num_rows, step):
-                yield from self._attempt(rows[start : start + step])
+            yield from self._in_parts(rows, 1 if crashed else math.ceil(rows.num_rows / 2))
+            if is_out_of_memory(reason) and self._n_failed == n_failed_before:
+                self._most_pixels = min(self._most_pixels, SHRINK * _n_pixels(rows))
             return
+        self._n_failed += 1
         if crashed or self._orders.guarded:
             self._breaker.note_failure()
         if crashed and self._orders.whole_videos:
@@ -188,6 +200,10 @@ class _Task:
         return extend_batch(rows, self._orders.schema, note=note)
 
 
+def _n_pixels(rows: pa.RecordBatch) -> int:
+    return rows["height"].to_numpy().astype(np.int64) @ rows["width"].to_numpy()
+
+
 def _pictures(equally_sized: pa.RecordBatch) -> np.ndarray:
     height, width = (equally_sized[side][0].as_py() for side in ("height", "width"))
     return to_bytes(equally_sized["pixels"]).reshape(-1, height, width, 3)
@@ -222,7 +238,8 @@ def encode_frames(
 
     Equally sized frames are encoded together. With a ``cell_budget``, frames of any sizes share a
     pass of at most that many cells, and a larger frame goes alone. Rows then also have a
-    ``pass_id``, and as ``cell_offset`` the number of cells before their frame in that pass.
+    ``pass_id``, and as ``cell_offset`` the number of cells before their frame in that pass. If a
+    call runs out of memory by no fault of a single frame, the task's later calls are smaller.
 
     A task that Spark runs again, and every task if ``isolated``, keeps the encoder in a process of
     its own, so that a frame that kills it is just a failure. With ``whole_videos``, the task then
@@ -267,21 +284,43 @@ def unnest_vectors(encoded: DataFrame) -> DataFrame:
     ).drop("vectors", "first_cell")
 
 
-_SQL_RESULT = pa.schema({"video_path": pa.string(), "frame_id": pa.int32(), **_FEATURE_COLUMNS})
+_SQL_PLACE = {"video_path": pa.string(), "frame_id": pa.int32()}
+_SQL_FRAME = pa.schema(_SQL_PLACE | dict(zip(_PICTURE, (pa.int32(), pa.int32(), pa.binary()))))
+_SQL_RESULT = pa.schema(_SQL_PLACE | _FEATURE_COLUMNS)
+_SQL_OUTCOME = _SQL_RESULT.append(pa.field("reason", pa.string()))
 
 
 def _extract_for_sql(
     encoders: Mapping[str, Encoder], frames: pa.RecordBatch, name: str, features: list[str]
 ) -> Batches:
+    """The features of some frames, and a row with a ``reason`` for each that failed."""
     if name not in encoders:
         raise ConfigError(f"unknown model {name!r}; choose from {sorted(encoders)}")
-    encoder = encoders[name]
-    encoder.check_features(features)
-    encoder.load()
-    frame_ids = frames["frame_id"].cast(pa.int32())
-    frames = frames.drop_columns("frame_id").append_column("frame_id", frame_ids)
-    for rows, pictures in picture_stacks(frames, encoder.stack_size):
-        yield from _feature_batches(rows, encoder.encode(pictures, features), _SQL_RESULT)
+    encoders[name].check_features(features)
+    schema = _SQL_RESULT.append(pa.field("note", NOTE))
+    for rows in _encode(_Orders(encoders[name], features, schema), iter([_with_notes(frames)])):
+        reasons = pc.struct_field(rows["note"], "reason")
+        has_cells = pc.not_equal(reasons, NO_CELLS).fill_null(True)
+        yield extend_batch(rows, _SQL_OUTCOME, reason=reasons).filter(has_cells)
+
+
+def _with_notes(frames: pa.RecordBatch) -> pa.RecordBatch:
+    """Note a failure on the rows that have no intact picture, with their own ``reason`` if any."""
+    rows = frames.select(_SQL_FRAME.names).cast(_SQL_FRAME)
+    heights, widths, n_bytes = (
+        it.fill_null(0).to_numpy().astype(np.int64)
+        for it in (rows["height"], rows["width"], pc.binary_length(rows["pixels"]))
+    )
+    intact = (heights > 0) & (widths > 0) & (n_bytes == heights * widths * 3)
+    given = frames["reason"].to_pylist() if "reason" in frames.schema.names else repeat(None)
+    notes = [None if ok else new_note("decode", it or NOT_INTACT) for ok, it in zip(intact, given)]
+    return rows.append_column("note", pa.array(notes, NOTE))
+
+
+def _without_failures(outcomes: pa.RecordBatch) -> pa.RecordBatch:
+    if failures := outcomes.filter(outcomes["reason"].is_valid())[:1].to_pylist():
+        raise EncoderError("frame {frame_id} of {video_path!r}: {reason}".format(**failures[0]))
+    return outcomes.drop_columns("reason")
 
 
 def register_sql_function(
@@ -293,15 +332,28 @@ def register_sql_function(
 
     The table needs ``video_path``, ``frame_id`` and an intact picture per row, as the rows of
     :func:`framevec.sources.video_tables.frame_table` with the status ``ok`` have. The result has
-    one row per frame and feature, with the grid's size and its vectors. Unlike a job, which sets
-    bad frames aside, the statement fails if the encoder does.
+    one row per frame with cells and feature, with the grid's size and its vectors. A frame that
+    cannot be encoded fails the statement, by name.
+
+    The function ``try_<name>`` gives such a frame one row with a ``reason`` instead, and so it does
+    if the frame kills the encoder and Spark runs the task again. A row without a picture keeps its
+    own ``reason``, so a whole frame table can be passed, and its bad files stay in the result.
     """
     ship_package(spark)
     encoders = dict(encoders)
 
+    def extract(frames: pa.RecordBatch, model: pa.Array, features: pa.Array) -> Batches:
+        return _extract_for_sql(encoders, frames, model[0].as_py(), features[0].as_py())
+
     @F.arrow_udtf(returnType=from_arrow_schema(_SQL_RESULT))
     class ExtractFeatures:
         def eval(self, frames, model, features):
-            yield from _extract_for_sql(encoders, frames, model[0].as_py(), features[0].as_py())
+            yield from map(_without_failures, extract(frames, model, features))
+
+    @F.arrow_udtf(returnType=from_arrow_schema(_SQL_OUTCOME))
+    class TryExtractFeatures:
+        def eval(self, frames, model, features):
+            yield from extract(frames, model, features)
 
     spark.udtf.register(name, ExtractFeatures)
+    spark.udtf.register(f"try_{name}", TryExtractFeatures)

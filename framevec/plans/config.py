@@ -9,6 +9,7 @@ from typing import Any
 
 import yaml
 
+from framevec.encoders import Encoder, EncoderCatalog
 from framevec.errors import ConfigError
 from framevec.features import feature_named
 from framevec.plans.retries import RetryPolicy
@@ -19,7 +20,7 @@ from framevec.sources.decoders import Decoder, decoder_named
 
 DEFAULT_DB_NAME = "default"
 
-_MODEL_KEYS = {"name", "features", "source", "cell_budget"}
+_MODEL_KEYS = {"name", "features", "source", "cell_budget", "timeout_seconds"}
 _DB_KEYS = {"type", "name", "batch_size", "delivery", "buckets", "collections"}
 
 
@@ -35,6 +36,7 @@ class Phase:
     export: VectorStore | None
     cell_budget: int | None = None
     n_buckets: int | None = None
+    timeout_seconds: float | None = None
 
     @property
     def model(self) -> dict[str, Any]:
@@ -42,6 +44,9 @@ class Phase:
         options = {key: it for key, it in self.model_options.items() if key != "devices"}
         return {"name": self.model_name, **options}
 
+    def encoder(self, catalog: EncoderCatalog) -> Encoder:
+        return catalog.get(self.model_name, **self.model_options).with_timeout(self.timeout_seconds)
+
     @classmethod
     def from_mapping(cls, phase: Mapping[str, Any], job: Mapping[str, Any]) -> Phase:
         model, db = phase["model"], phase["db"]
@@ -67,6 +72,7 @@ class Phase:
             export=export,
             cell_budget=model.get("cell_budget"),
             n_buckets=db.get("buckets"),
+            timeout_seconds=model.get("timeout_seconds"),
         )
 
 

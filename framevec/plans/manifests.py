@@ -53,18 +53,21 @@ def rescan(
     manifest: Table = manifest_table(),
     suffixes: Sequence[str] = VIDEO_SUFFIXES,
     skip_unreadable: bool = False,
+    listed: DataFrame | None = None,
 ) -> Iterator[Changes]:
     """Give a block the changes of a folder since its last scan. No file's content is read.
 
     The ``manifest`` is brought up to date, in one commit, once the block has ended without an
     error. After a stop, the same changes are therefore reported again. Without a manifest, every
     video is added. A manifest belongs to one folder, and is refused for any other. With
-    ``skip_unreadable``, the videos of a folder that may not be opened count as removed.
+    ``skip_unreadable``, the videos of a folder that may not be opened count as removed. Several
+    manifests can share one scan of the folder, which is then passed as ``listed``.
     """
     memo, location = f"{manifest.name}-root", full_location(root)
     if database.snapshot().memos.get(memo, location) != location:
         raise ConfigError(f"{manifest.name!r} is the manifest of another folder")
-    listed = scan_videos(database.spark, root, suffixes, skip_unreadable)
+    if listed is None:
+        listed = scan_videos(database.spark, root, suffixes, skip_unreadable)
     database.create(manifest)
     compared = compare_listings(database.read(manifest.name), listed)
     rows, counted = cut_and_measure(compared, n_changes=F.count("change"))

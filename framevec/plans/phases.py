@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from framevec.plans.ledger import ENCODER_FAILED, new_run_id
 from framevec.plans.resources import encoder_profile
 from framevec.sinks.database import Database
 from framevec.sources.folder import full_location, scan_videos
+from framevec.sources.video_tables import feature_table, sample_table
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +40,34 @@ def run_job(
     if one is named. A phase whose encoder fails on every video fails the job, but only at the end:
     on a rerun those may be just a few hopeless videos, which must not hold up the later phases.
     """
+    ingestions, run_id = plan_job(spark, config, warehouse, encoders, mode)
+    if videos is None:
+        videos = scan_videos(spark, config.input_path, skip_unreadable=config.skip_unreadable)
+    create_targets(config, ingestions)
+    runs = []
+    for phase, ingestion in zip(config.phases, ingestions):
+        log.info("phase %d: %s into %s", ingestion.phase, phase.model_name, ingestion.database.path)
+        runs.append(ingestion.run(videos, mode, run_id))
+    for phase, run in zip(config.phases, runs):
+        if run.encoder_failed:
+            reason = run.outcomes().where(ENCODER_FAILED).first().reason
+            raise SetupError(f"model {phase.model_name!r} failed on every video: {reason}")
+    return runs
+
+
+def plan_job(
+    spark: SparkSession,
+    config: JobConfig,
+    warehouse: str,
+    encoders: EncoderCatalog | None,
+    mode: str,
+) -> tuple[list[Ingestion], str | None]:
+    """One ingestion per phase, held against earlier runs, and a name for the next run."""
     encoders = encoders or EncoderCatalog()
     ingestions = [
         Ingestion(
             Database(spark, database_path(warehouse, phase.db_name), phase.n_buckets),
-            encoders.get(phase.model_name, **phase.model_options),
+            phase.encoder(encoders),
             phase.features,
             phase.collections,
             phase=number,
@@ -60,22 +85,32 @@ def run_job(
     run_id = max((new_run_id(it.database.snapshot()) for it in ingestions), default=None)
     for ingestion in ingestions:
         ingestion.recipe_for(mode, run_id)
-    if videos is None:
-        videos = scan_videos(spark, config.input_path, skip_unreadable=config.skip_unreadable)
+    return ingestions, run_id
+
+
+def create_targets(config: JobConfig, ingestions: Sequence[Ingestion]) -> None:
+    """Create what the phases write to, in their databases and in their external stores."""
     for phase, ingestion in zip(config.phases, ingestions):
         ingestion.database.create(*phase.collections)
         ingestion.create_tables()
         if phase.export:
             phase.export.ensure(*phase.collections)
-    runs = []
-    for phase, ingestion in zip(config.phases, ingestions):
-        log.info("phase %d: %s into %s", ingestion.phase, phase.model_name, ingestion.database.path)
-        runs.append(ingestion.run(videos, mode, run_id))
-    for phase, run in zip(config.phases, runs):
-        if run.encoder_failed:
-            reason = run.outcomes().where(ENCODER_FAILED).first().reason
-            raise SetupError(f"model {phase.model_name!r} failed on every video: {reason}")
-    return runs
+
+
+def register_job_views(
+    spark: SparkSession, config: JobConfig, encoders: EncoderCatalog | None = None
+) -> None:
+    """Offer a job's folder to SQL without ingesting it. The folder is listed once, now.
+
+    Each feature is a view of that name, as the first phase that lists it would compute it. The view
+    ``samples`` has no vectors. See :func:`framevec.sources.video_tables.feature_table`.
+    """
+    encoders, reading = encoders or EncoderCatalog(), (config.decoder, config.sampling)
+    makers = {it: phase.encoder(encoders) for phase in config.phases[::-1] for it in phase.features}
+    videos = scan_videos(spark, config.input_path, skip_unreadable=config.skip_unreadable)
+    sample_table(videos, *reading).createOrReplaceTempView("samples")
+    for feature, encoder in makers.items():
+        feature_table(videos, encoder, feature, *reading).createOrReplaceTempView(feature)
 
 
 def stored_per_video(runs: list[IngestRun]) -> DataFrame:

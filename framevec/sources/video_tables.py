@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framevec.batches import BATCH_BYTES, VECTOR, Batches, add_fields
+from framevec.batches import BATCH_BYTES, MATRIX, Batches, add_fields
 from framevec.encoders.base import Encoder
 from framevec.encoders.isolation import IsolatedEncoder, LocalEncoder, describe
-from framevec.errors import BadVideoError, ConfigError, SetupError
+from framevec.errors import BadVideoError, SetupError
 from framevec.features import POOLED, feature_named
 from framevec.operators.skew import spread
 from framevec.sources.cuts import FRAMES_PER_PART, PICK, pick_frames, thin_and_pad
@@ -36,7 +36,11 @@ NO_SAMPLES = "no_samples"
 _STATUS = {"status": pa.string(), "reason": pa.string()}
 _PICKS = pa.list_(pa.struct({**PICK, "seek": pa.float64()}))
 _PLANNED = pa.struct({**_STATUS, "n_frames": pa.int64(), "picks": _PICKS})
-_ENCODED = pa.struct({"failed_at": pa.string(), "complaint": pa.string(), "vector": VECTOR})
+_ENCODED = pa.struct(
+    {"failed_at": pa.string(), "complaint": pa.string(), "grid_cols": pa.int32(), "vectors": MATRIX}
+)
+# How a vector's place in its frame follows from its number there.
+_CELL = {"patch_id": "cell", "row_idx": "int(cell div grid_cols)", "col_idx": "cell % grid_cols"}
 _FILE = ("location", "height", "width", "new_height", "new_width")
 
 
@@ -53,13 +57,19 @@ def register_video_folder(
 
         SELECT * FROM name WHERE startswith(video_path, 'lobby/') AND ts BETWEEN 60 AND 90
 
-    The view ``<name>_samples`` has the same rows without vectors, and decodes no picture. As with
+    The view ``<name>_samples`` has the samples without vectors, and decodes no picture. As with
     Spark's own tables of files, the folder is listed now. Register it again to see new videos.
     """
     videos = scan_videos(spark, root)
     feature_table(videos, encoder, feature, decoder, sampling).createOrReplaceTempView(name)
-    samples = _samples(videos, decoder or AutoDecoder(), sampling)
-    samples.drop(*_FILE, "frame_no", "seek").createOrReplaceTempView(f"{name}_samples")
+    sample_table(videos, decoder, sampling).createOrReplaceTempView(f"{name}_samples")
+
+
+def sample_table(
+    videos: DataFrame, decoder: Decoder | None = None, sampling: Sampling = Sampling()
+) -> DataFrame:
+    """The samples and bad files of a :func:`feature_table`, found without decoding a picture."""
+    return _samples(videos, decoder or AutoDecoder(), sampling).drop(*_FILE, "frame_no", "seek")
 
 
 def feature_table(
@@ -69,24 +79,25 @@ def feature_table(
     decoder: Decoder | None = None,
     sampling: Sampling = Sampling(),
 ) -> DataFrame:
-    """One row per sample of the videos in a manifest, with a feature that has one vector per frame.
+    """One row per sample of the videos in a manifest, or per patch or token of each sample.
 
     The columns are ``video_path``, ``frame_id``, ``status``, the time label ``ts``, the frame's own
     time ``source_ts``, the feature's vector, which is null without cells, and ``reason``. A video
     without samples has one row with ``frame_id`` -1, and as its status ``read``, ``probe``,
     ``decode`` or ``no_samples``. A sample is ``ok``, unless it fails to ``decode`` or ``encode``.
+    Patches have ``row_idx`` and ``col_idx`` after ``frame_id``, and tokens their ``patch_id``.
     Neighbouring samples go to one task, so a long video is shared among many.
     """
     encoder.check_features([feature])
-    if feature_named(feature).cell_fields:
-        raise ConfigError(f"{feature!r} has many vectors per frame; extract it from a frame table")
     decoder = decoder or AutoDecoder()
     part = F.expr(f"frame_id div {FRAMES_PER_PART}")
     dealt = spread(_samples(videos, decoder, sampling), "video_path", part)
     encode = partial(_encode_samples, decoder, encoder, feature)
-    return add_fields(dealt, [*_FILE, "frame_no", "seek"], encode, _ENCODED).selectExpr(
+    encoded = add_fields(dealt, [*_FILE, "frame_no", "seek"], encode, _ENCODED)
+    return encoded.select("*", F.posexplode_outer("vectors").alias("cell", "vector")).selectExpr(
         "video_path",
         "frame_id",
+        *(f"{_CELL[it.name]} AS {it.name}" for it in feature_named(feature).cell_fields),
         "coalesce(failed_at, status) AS status",
         "ts",
         "source_ts",
@@ -162,8 +173,7 @@ def _encode_samples(
         """If some frames fail, each is tried alone, so that no row depends on its neighbours."""
         try:
             pictures = decoder.pictures(video, np.array(numbers), *size, seeks[numbers[0]])
-            vectors = _vectors(running, pictures, feature)
-            return [{"vector": vector} for vector in vectors]
+            return _features(running, pictures, feature)
         except BadVideoError as error:
             failure = {"failed_at": error.stage, "complaint": error.reason}
         if len(numbers) == 1:
@@ -171,36 +181,52 @@ def _encode_samples(
         return [it for number in numbers for it in encode(video, size, seeks, [number])]
 
     def encode_file(file: tuple, rows: list[dict]) -> Iterator[dict]:
-        seeks = {it["frame_no"]: it["seek"] for it in rows if it["frame_no"] is not None}
-        video, size, numbers, found = Video(*file[:3]), file[3:], sorted(seeks), {None: {}}
-        for part in _parts(numbers, size, encoder):
-            found.update(zip(part, encode(video, size, seeks, part)))
-        return (found[row["frame_no"]] for row in rows)
+        """Only one stack's vectors are held at a time, and a repeated frame is encoded once."""
+        video, size, found = Video(*file[:3]), file[3:], {}
+        has_pictures = any(row["frame_no"] is not None for row in rows)
+        for part in batched(rows, _stack_size(size, encoder) if has_pictures else len(rows)):
+            seeks = {it["frame_no"]: it["seek"] for it in part if it["frame_no"] is not None}
+            found = {number: found[number] for number in seeks if number in found}
+            if numbers := sorted(seeks.keys() - found.keys()):
+                found.update(zip(numbers, encode(video, size, seeks, numbers)))
+            yield from (found.get(row["frame_no"], {}) for row in part)
 
     kind = IsolatedEncoder if TaskContext.get().attemptNumber() else LocalEncoder
     with closing(kind(encoder)) as running:
         for batch in samples:
             files = groupby(batch.to_pylist(), lambda row: tuple(row[name] for name in _FILE))
-            results = [it for file, rows in files for it in encode_file(file, list(rows))]
-            yield pa.array(results, _ENCODED)
+            yield from _in_arrays(it for file, rows in files for it in encode_file(file, [*rows]))
+
+
+def _in_arrays(results: Iterator[dict]) -> Iterator[pa.StructArray]:
+    """Hand results over in arrays of bounded size, however many vectors a frame has."""
+    waiting, n_bytes = [], 0
+    for result in results:
+        waiting.append(result)
+        n_bytes += sum(vector.nbytes for vector in result.get("vectors", ()))
+        if n_bytes >= BATCH_BYTES:
+            yield pa.array(waiting, _ENCODED)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.array(waiting, _ENCODED)
 
 
-def _parts(numbers: list[int], size: tuple[int, int], encoder: Encoder) -> list[list[int]]:
-    """Cut rising frame numbers into stacks that fit in memory and in the encoder."""
-    if not numbers:
-        return []
+def _stack_size(size: tuple[int, int], encoder: Encoder) -> int:
+    """How many pictures fit in memory and in the encoder."""
     fitting = BATCH_BYTES // (size[0] * size[1] * 3)
-    step = max(1, min(FRAMES_PER_PART, fitting, encoder.stack_size(*size)))
-    return [numbers[start : start + step] for start in range(0, len(numbers), step)]
+    return max(1, min(FRAMES_PER_PART, fitting, encoder.stack_size(*size)))
 
 
-def _vectors(
+def _features(
     running: LocalEncoder | IsolatedEncoder, pictures: np.ndarray, feature: str
-) -> list[np.ndarray | None]:
+) -> list[dict]:
     try:
-        features = running.call("encode", pictures, [feature]).features
+        _, grid_cols, features = running.call("encode", pictures, [feature])
     except SetupError:
         raise
     except Exception as error:
         raise BadVideoError("encode", describe(error)) from error
-    return list(features[feature][:, 0].astype(np.float32)) if features else [None] * len(pictures)
+    if not features:
+        return [{}] * len(pictures)
+    frames = features[feature].astype(np.float32, copy=False)
+    return [{"grid_cols": grid_cols, "vectors": list(vectors)} for vectors in frames]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ def run_stream(
     output_mode: str = "append",
     every: str | None = None,
     after_batch: Callable[[], object] = lambda: None,
+    beside_batch: Callable[[], AbstractContextManager] = nullcontext,
     keep_ticking: bool = False,
 ) -> StreamingQuery:
     """Feed each batch of ``stream`` to ``apply_batch`` within a transaction.
@@ -55,7 +57,8 @@ def run_stream(
     the database under ``name``, and the next start goes on from there. A batch's number is part of
     its commit, so one that Spark replays after a crash is recognised and changes nothing.
     ``after_batch`` runs once a batch is committed, and again if it is replayed. With
-    ``keep_ticking`` it runs at every trigger, even if nothing has arrived.
+    ``keep_ticking`` it runs at every trigger, even if nothing has arrived. ``beside_batch`` gives a
+    context that encloses a batch's transaction.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -64,7 +67,7 @@ def run_stream(
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif not (keep_ticking and every and batch.isEmpty()):
-            with database.transaction(marker) as transaction:
+            with beside_batch(), database.transaction(marker) as transaction:
                 apply_batch(transaction, batch)
                 if is_merge_due(number):
                     merge_all_small_files(transaction)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from framevec.encoders import EncoderCatalog
 from framevec.features import Feature
 from framevec.functions.paths import is_video
 from framevec.operators.messages import check_messages, distinct_messages
+from framevec.plans.config import JobConfig
 from framevec.plans.ingest import Ingestion
 from framevec.plans.ledger import new_run_id
 from framevec.plans.manifests import manifest_table, rescan
+from framevec.plans.phases import create_targets, plan_job
 from framevec.plans.writers import (
     MESSAGE_RECEIPTS,
     QUARANTINED_MESSAGES,
@@ -23,6 +27,7 @@ from framevec.plans.writers import (
 from framevec.schema import Collection
 from framevec.session import scratch_folder
 from framevec.sinks.database import Database, Transaction
+from framevec.sources.folder import scan_videos
 from framevec.streaming.runner import is_merge_due, merge_all_small_files, run_stream, ticks
 
 
@@ -31,8 +36,9 @@ def ingest_videos(
 ) -> StreamingQuery:
     """Ingest videos as they land. Features and the records of failed videos commit per batch.
 
-    An external store gets each batch before the next is encoded. It is first sent what an earlier
-    run still owes it, which also shows that it can be reached before any video is encoded.
+    An external store gets each batch while the next is encoded, or with ``every`` at once, as the
+    next may be far off. It is first sent what an earlier run still owes it, which also shows that
+    it can be reached before any video is encoded.
 
     A video on which the encoder fails waits in the ingestion's queue, and is tried again at the
     first trigger after its pause, whether or not files arrive. Without ``every``, the call returns
@@ -47,28 +53,38 @@ def ingest_videos(
         ingestion.write(transaction, videos, run_id, retrying=True)
 
     def after_batch() -> None:
-        ingestion.pass_on()
+        if every:
+            ingestion.pass_on()
         ingestion.retry_due()
 
     videos, name = files.where(is_video("video_path")), f"ingest-phase-{ingestion.phase}"
     options = {"every": every, "after_batch": after_batch, "keep_ticking": True}
-    query = run_stream(videos, ingestion.database, name, apply_batch, **options)
-    if not every:
-        ingestion.finish_retries()
+    run = partial(run_stream, videos, ingestion.database, name, apply_batch, **options)
+    if every:
+        return run()
+    query = run(beside_batch=ingestion.passing_on)
+    ingestion.pass_on()
+    ingestion.finish_retries()
     return query
 
 
 def ingest_changes(
-    root: str, ingestion: Ingestion, skip_unreadable: bool = False, catch_up: bool = False
+    root: str,
+    ingestion: Ingestion,
+    skip_unreadable: bool = False,
+    catch_up: bool = False,
+    listed: DataFrame | None = None,
 ) -> None:
     """Ingest what was added to a folder or changed there since the last call, and what is due.
 
     The run log is only read if something has changed. It keeps a video that is merely new to the
     manifest from being encoded again. Removed videos keep their rows until they are purged.
     With ``catch_up``, the unchanged videos are held against the log too, as a new feature requires.
+    ``listed`` is a fresh scan of the folder, if the caller has one.
     """
     manifest = manifest_table(f"folder_manifest_{ingestion.phase}")
-    with rescan(ingestion.database, root, manifest, skip_unreadable=skip_unreadable) as changes:
+    options = {"skip_unreadable": skip_unreadable, "listed": listed}
+    with rescan(ingestion.database, root, manifest, **options) as changes:
         if changes.count:
             # A changed file may have an older time. Without one, it is taken whatever the log says.
             modified_at = F.expr("if(change = 'added', modified_at, NULL) AS modified_at")
@@ -93,13 +109,37 @@ def follow_folder(
     being written. Failures of the encoder are dealt with as by :func:`ingest_videos`. All progress
     is in the database, so a restart needs no other state.
     """
-    spark = ingestion.database.spark
+    return _follow(ingestion.database.spark, root, [ingestion], every, skip_unreadable)
+
+
+def follow_job(
+    spark: SparkSession,
+    config: JobConfig,
+    warehouse: str,
+    *,
+    encoders: EncoderCatalog | None = None,
+    every: str = "1 minute",
+) -> StreamingQuery:
+    """Like :func:`follow_folder`, for all phases of a job file, which are first checked.
 
+    Each trigger lists the folder once. The phases then take their turns, so they may share a
+    database, and each has its own manifest and its own queue of videos to try again.
+    """
+    ingestions, _ = plan_job(spark, config, warehouse, encoders, "follow")
+    create_targets(config, ingestions)
+    return _follow(spark, config.input_path, ingestions, every, config.skip_unreadable)
+
+
+def _follow(
+    spark: SparkSession, root: str, phases: Sequence[Ingestion], every: str, skip_unreadable: bool
+) -> StreamingQuery:
     def take_new_files(_tick: DataFrame, number: int) -> None:
-        ingest_changes(root, ingestion, skip_unreadable, catch_up=number == 0)
-        if is_merge_due(number):
-            with ingestion.database.transaction() as transaction:
-                merge_all_small_files(transaction)
+        listed = scan_videos(spark, root, skip_unreadable=skip_unreadable)
+        for ingestion in phases:
+            ingest_changes(root, ingestion, catch_up=number == 0, listed=listed)
+            if is_merge_due(number):
+                with ingestion.database.transaction() as transaction:
+                    merge_all_small_files(transaction)
 
     writer = ticks(spark).writeStream.option("checkpointLocation", scratch_folder(spark, "ticks"))
     return writer.trigger(processingTime=every).foreachBatch(take_new_files).start()

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 import yaml
+from pyspark.sql.streaming import StreamingQuery
 
 from framevec import cli
 from framevec.encoders import EncoderCatalog
@@ -17,6 +19,7 @@ from framevec.plans.phases import run_job
 from framevec.queries.archive import Archive
 from framevec.sinks.database import Database
 from framevec.sinks.folder_store import read_folder_store
+from framevec.sources.folder import scan_videos
 from tests.support.builders import video, write_files
 from tests.support.compare import assert_rows, rows_of
 
@@ -56,6 +59,56 @@ def test_the_command_line_runs_resumes_shows_and_compacts(spark, tmp_path, capsy
     assert cli.main(["preview", database, "token_embedding"]) == 2
 
 
+def test_the_command_line_queries_a_folder_without_storing_it(spark, tmp_path, capsys):
+    job = job_file(tmp_path, {"features": [POOLED.name, PATCHES.name]})
+    sql, output = ["sql", *job[1:3], *OWN_ENCODER], str(tmp_path / "patches")
+    assert cli.main([*sql, "SELECT video_path, status FROM samples WHERE status <> 'ok'"]) == 0
+    assert "b.mkv| probe" in capsys.readouterr().out
+    columns = ", ".join([*PATCHES.place, PATCHES.vector_column])
+    statement = f"SELECT {columns} FROM {PATCHES.name} WHERE ts >= 1"
+    assert cli.main([*sql, statement, "--output", output]) == 0
+    assert not (tmp_path / "out").exists()
+    assert cli.main(job + OWN_ENCODER) == 0
+    stored = Database(spark, str(tmp_path / "out" / "main")).read(PATCHES.collection_name)
+    assert_rows(spark.read.parquet(output), rows_of(stored.where("frame_id = 1").drop("id")))
+
+
+def test_the_command_line_follows_a_folder_with_all_phases(spark, tmp_path, monkeypatch):
+    follow = ["follow", *job_file(tmp_path)[1:], *OWN_ENCODER, "--every", "1 hour"]
+    job = yaml.safe_load((tmp_path / "job.yaml").read_text())
+    first = job["phases"][0]
+    job["phases"].append(first | {"model": first["model"] | {"features": [PATCHES.name]}})
+    (tmp_path / "job.yaml").write_text(yaml.safe_dump(job))
+    wait, scans = StreamingQuery.awaitTermination, Mock(wraps=scan_videos)
+
+    def wait_for_one_trigger(query: StreamingQuery) -> None:
+        assert any(wait(query, 0.2) or query.recentProgress for _ in range(1000))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_for_one_trigger)
+    for module in ("streaming.writers", "plans.manifests"):
+        monkeypatch.setattr(f"framevec.{module}.scan_videos", scans)
+    for landed in ({}, {"c.mp4": video([0], 1)}):
+        write_files(tmp_path / "videos", landed)
+        assert cli.main(follow) == 0
+    database = Database(spark, str(tmp_path / "out" / "main"))
+    assert [database.read(it.collection_name).count() for it in (POOLED, PATCHES)] == [3, 18]
+    assert scans.call_count == 2 and not spark.streams.active
+
+
+def test_a_timeout_reaches_the_encoder_and_is_no_part_of_the_model(tmp_path):
+    def phase_with(**model):
+        job_file(tmp_path, model)
+        return JobConfig.from_text((tmp_path / "job.yaml").read_text()).phases[0]
+
+    catalog = EncoderCatalog()
+    catalog.register("colour", MeanColourEncoder())
+    assert phase_with(timeout_seconds=30).encoder(catalog).timeout_seconds == 30
+    assert phase_with().encoder(catalog).timeout_seconds is None
+    assert phase_with(timeout_seconds=30).model == phase_with().model
+    with pytest.raises(ConfigError, match="timeout"):
+        phase_with(timeout_seconds="soon").encoder(catalog)
+
+
 def test_an_added_feature_is_made_for_finished_videos_too(spark, tmp_path):
     assert cli.main(job_file(tmp_path) + OWN_ENCODER) == 0
     both = job_file(tmp_path, model={"features": [POOLED.name, PATCHES.name]})

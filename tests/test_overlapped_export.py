@@ -16,6 +16,8 @@ from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
 from framevec.sinks.delivery import EXPORT_RECEIPTS, delivery_history
 from framevec.sinks.export import export_collection, exporting
 from framevec.sinks.folder_store import FolderClient, read_folder_store
+from framevec.sources.tables import stream_table
+from framevec.streaming.writers import ingest_videos
 from tests.support.builders import file_rows, grid_encoder, table, video
 from tests.support.compare import assert_rows, rows_of
 from tests.test_export import COLLECTION, add_rows, assert_delivered, count_files, unreliable_target
@@ -28,7 +30,8 @@ def held_by(spark, folder: Path, collection=COLLECTION):
     return read_folder_store(spark, str(folder), collection).drop("batch_id", "batch_rows")
 
 
-def test_a_wave_is_exported_while_the_next_is_encoded(spark, database, tmp_path):
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_a_wave_is_exported_while_the_next_is_encoded(spark, database, tmp_path, is_stream):
     inner = grid_encoder(1)
 
     def wait_for(name: str) -> None:
@@ -38,10 +41,6 @@ def test_a_wave_is_exported_while_the_next_is_encoded(spark, database, tmp_path)
             time.sleep(0.02)
 
     class WaitsForTheEncoder(FolderClient):
-        def ensure_collection(self, collection, makes_keys=False):
-            (tmp_path / "second-wave").touch()
-            return super().ensure_collection(collection, makes_keys)
-
         def upsert(self, collection, batch_id, rows):
             (tmp_path / "sending").touch()
             wait_for("encoding")
@@ -56,11 +55,22 @@ def test_a_wave_is_exported_while_the_next_is_encoded(spark, database, tmp_path)
                 wait_for("sending")
             return inner.patches(pictures)
 
+    class MarksItsSecondWave(Ingestion):
+        def write(self, transaction, *arguments, **options):
+            if transaction.paths(COLLECTION.name):
+                (tmp_path / "second-wave").touch()
+            return super().write(transaction, *arguments, **options)
+
     register_client("waiting", WaitsForTheEncoder)
     store = VectorStore("waiting", {"path": str(tmp_path)}, writers=1, attempts=1)
     options = {"wave_bytes": N_BYTES // 2, "export": store}
-    ingestion = Ingestion(database, WaitsForTheWriter(), [POOLED.name], **options)
-    ingestion.run(table(spark, "video_files", file_rows(FILES)))
+    ingestion = MarksItsSecondWave(database, WaitsForTheWriter(), [POOLED.name], **options)
+    videos = table(spark, "video_files", file_rows(FILES))
+    if is_stream:
+        videos.coalesce(2).write.parquet(str(tmp_path / "video_files.parquet"))
+        ingest_videos(stream_table(spark, tmp_path, "video_files", 1), ingestion)
+    else:
+        ingestion.run(videos)
     assert database.read(COLLECTION.name).count() == 2 * len(FILES)
     assert_delivered(database, tmp_path)
 

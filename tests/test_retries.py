@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import signal
 import time
+import uuid
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from framevec.encoders.colour import MeanColourEncoder
+from framevec.encoders.linear import LinearGridEncoder
 from framevec.features import POOLED
 from framevec.operators.attempts import attempts
 from framevec.operators.encode import encode_frames
@@ -25,7 +29,7 @@ from framevec.sources.decode import sample_videos
 from framevec.sources.folder import scan_videos
 from framevec.sources.tables import stream_table
 from framevec.streaming import writers
-from tests.support.builders import file_rows, table, video, write_files
+from tests.support.builders import file_rows, picture, table, video, write_files
 from tests.support.compare import assert_rows, rows_of
 
 # An encoder knows each video by the height of its pictures.
@@ -213,6 +217,51 @@ def test_a_video_that_kills_the_encoder_fails_only_its_own_try(spark, database,
     assert len(places(database)) == 3 + 20
 
 
+def test_a_video_on_which_the_encoder_hangs_fails_only_its_own_try(spark, database):
+    class Stuck(MeanColourEncoder):
+        def patches(self, pictures):
+            if pictures.shape[1] == HOPELESS:
+                # Like a stuck native call, this one keeps the interpreter's lock.
+                ctypes.PyDLL(None).sleep(600)
+            return super().patches(pictures)
+
+    ingestion = Ingestion(database, Stuck().with_timeout(2), [POOLED.name])
+    run = ingestion.run(table(spark, "video_files", file_rows(FILES)))
+    assert_rows(places(database), ALL_PLACES[:3])
+    assert_rows(quarantine(database), [("hopeless.mp4", "encode", 1), ("junk.mp4", "probe", 1)])
+    assert run.outcomes().where("reason LIKE '%no answer within 2 seconds'").count() == 1
+
+
+@pytest.mark.parametrize(("cell_budget", "first_call"), [(None, 2048), (384, 64)])
+def test_calls_shrink_until_they_fit_the_device(spark, tmp_path, cell_budget, first_call):
+    def admit(n_pictures: int) -> None:
+        (tmp_path / f"{n_pictures}-{uuid.uuid4().hex}").touch()
+        if n_pictures > 20:
+            raise RuntimeError("the device is out of memory")
+
+    class Small(LinearGridEncoder):
+        def encode(self, pictures, features):
+            admit(len(pictures))
+            return super().encode(pictures, features)
+
+        def packed_patches(self, pictures, grids):
+            admit(len(pictures))
+            return super().packed_patches(pictures, grids)
+
+    def vectors(kind: type) -> list[tuple]:
+        encoder = kind(np.eye(12), np.zeros(12))
+        encoded = encode_frames(frames, encoder, [POOLED.name], cell_budget=cell_budget)
+        return rows_of(encoded.select("number", "vectors", "note"))
+
+    rows = [(number, 4, 6, picture(number)) for number in range(2048)]
+    frames = spark.createDataFrame(rows, "number INT, height INT, width INT, pixels BINARY")
+    frames = frames.coalesce(1)
+    assert_rows(vectors(Small), vectors(LinearGridEncoder))
+    calls = Counter(int(it.name.partition("-")[0]) for it in tmp_path.iterdir())
+    too_large = [2**bits for bits in range(5, first_call.bit_length())]
+    assert calls == dict.fromkeys(too_large, 1) | {16: 2048 // 16}
+
+
 def test_a_wave_whose_tasks_are_never_redone_is_isolated_as_a_whole(
     spark, database, tmp_path, monkeypatch
 ):
