@@ -23,10 +23,10 @@ from framevec.plans.config import JobConfig, Phase
 from framevec.plans.downloads import download_feature, preview_feature
 from framevec.plans.ledger import RUN_EVENTS
 from framevec.plans.pending import MODES
-from framevec.plans.phases import register_job_views, run_job
+from framevec.plans.phases import purge_job, register_job_views, run_job
 from framevec.session import build_session
 from framevec.sinks.database import Database
-from framevec.sinks.export import repair_store
+from framevec.sinks.export import check_store, repair_store
 from framevec.streaming.writers import follow_job
 
 
@@ -67,6 +67,12 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
         query.stop()
 
 
+def _purge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    config, encoders = _job_file(arguments.config_path), _encoders(spark, arguments)
+    for phase, count in enumerate(purge_job(spark, config, arguments.warehouse, encoders)):
+        print(f"phase {phase}: {count} videos purged")
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     register_job_views(spark, _job_file(arguments.config_path), _encoders(spark, arguments))
     result = spark.sql(arguments.statement)
@@ -105,9 +111,12 @@ def _download(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _repair_store(spark: SparkSession, arguments: argparse.Namespace) -> None:
     phase, database = _phase_with_store(arguments), Database(spark, arguments.database)
     collection = FEATURES[arguments.feature].find_collection(phase.collections)
-    receipts = repair_store(database, collection, phase.export)
-    mended = sorted(receipts.groupBy("action").sum("n_rows").collect())
-    print(", ".join(f"{count} rows {action}" for action, count in mended) or "the store is intact")
+    if arguments.dry_run:
+        counts = check_store(database, collection, phase.export).groupBy("fault").count()
+    else:
+        counts = repair_store(database, collection, phase.export).groupBy("action").sum("n_rows")
+    found = (f"{count} rows {state}" for state, count in sorted(counts.collect()))
+    print(", ".join(found) or "the store is intact")
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -132,13 +141,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add_command("run", _run, "run all phases of a job file")
     follow = add_command("follow", _follow, "keep running all phases on the videos that land")
+    purge = add_command("purge", _purge, "delete the rows of videos that have left the folder")
     sql = add_command("sql", _sql, "query the features of a job's folder without storing them")
     store = add_command("preview-store", _preview_store, "show rows of a job's external store")
     download = add_command("download", _download, "copy a feature from a job's external store")
     repair = add_command("repair-store", _repair_store, "check and mend a job's external store")
-    for command in (run, follow, sql, store, download, repair):
+    for command in (run, follow, purge, sql, store, download, repair):
         command.add_argument("--config-path", "--config_path", type=Path, required=True)
-    for command in (run, follow):
+    for command in (run, follow, purge):
         command.add_argument("--warehouse", required=True, help="shared folder for the databases")
     run.add_argument(
         "--mode",
@@ -152,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", default="1 minute", help="how often to look at the folder")
     sql.add_argument("statement", help="SQL on the view samples and on one view per feature")
     sql.add_argument("--output", metavar="PARQUET", help="write all rows to this new folder")
-    for command in (run, follow, sql):
+    repair.add_argument("--dry-run", action="store_true", help="only count the rows that differ")
+    for command in (run, follow, purge, sql):
         command.add_argument("--checkpoints", metavar="PARQUET", help="table of linear encoders")
         command.add_argument(
             "--encoder",

@@ -12,6 +12,7 @@ import yaml
 from framevec.encoders import Encoder, EncoderCatalog
 from framevec.errors import ConfigError
 from framevec.features import feature_named
+from framevec.plans.removals import RemovalPolicy
 from framevec.plans.retries import RetryPolicy
 from framevec.schema import Collection
 from framevec.sinks.clients import VectorStore
@@ -88,6 +89,7 @@ class JobConfig:
     phases: tuple[Phase, ...]
     tasks_per_gpu: int | None = None
     retries: RetryPolicy = RetryPolicy()
+    removals: RemovalPolicy = RemovalPolicy()
 
     @classmethod
     def from_mapping(cls, job: Mapping[str, Any]) -> JobConfig:
@@ -102,6 +104,7 @@ class JobConfig:
                 phases=tuple(Phase.from_mapping(phase, job) for phase in job["phases"]),
                 tasks_per_gpu=job.get("threads_per_gpu"),
                 retries=RetryPolicy(**job.get("retries", {})),
+                removals=RemovalPolicy(**job.get("removals", {})),
             )
         except KeyError as error:
             raise ConfigError(f"the job file lacks the key {error}") from error

@@ -22,12 +22,14 @@ from framevec.functions.vectors import all_finite
 from framevec.operators.encode import check_packing, encode_frames, unnest_vectors
 from framevec.plans import ledger
 from framevec.plans.ledger import BOOKS, LEDGER, NOTES, REJECTED_ROWS, RUN_EVENTS
+from framevec.plans.manifests import manifest_table
 from framevec.plans.pending import PendingVideos, valid_since
+from framevec.plans.removals import RemovalPolicy, purge_videos, purges_of
 from framevec.plans.retries import RetryPolicy, RetryQueue
 from framevec.schema import DENSE_VECTORS, Collection
 from framevec.session import task_slots
 from framevec.sinks.clients import VectorStore
-from framevec.sinks.database import ROUTE, Database, Transaction
+from framevec.sinks.database import ROUTE, Database, Snapshot, Transaction
 from framevec.sinks.export import export_collection, exporting
 from framevec.sources.decode import Sampling, sample_videos, unroll
 from framevec.sources.decoders import Decoder
@@ -125,8 +127,9 @@ class Ingestion:
     ``origin`` says in JSON values what else the rows depend on, such as the model and the input
     folder. It is recorded with the features and the sampling, and later runs are held against it.
 
-    Continuous ingestion gives a video on which the encoder fails further tries, by ``retries``. For
-    ``cell_budget`` and ``profile``, see :func:`framevec.operators.encode.encode_frames`.
+    Continuous ingestion gives a video on which the encoder fails further tries, by ``retries``, and
+    treats one that leaves the folder by ``removals``. For ``cell_budget`` and ``profile``, see
+    :func:`framevec.operators.encode.encode_frames`.
     """
 
     def __init__(
@@ -143,6 +146,7 @@ class Ingestion:
         export: VectorStore | None = None,
         origin: Mapping[str, Any] | None = None,
         retries: RetryPolicy = RetryPolicy(),
+        removals: RemovalPolicy = RemovalPolicy(),
         cell_budget: int | None = None,
         profile: ResourceProfile | None = None,
     ):
@@ -157,6 +161,7 @@ class Ingestion:
         for feature, collection in self.targets.items():
             _check_target(feature, collection, encoder)
         self.collections = list(self.targets.values())
+        self.collection_names = [collection.name for collection in self.collections]
         limits = {collection.fields["frame_id"].integer_limit for collection in self.collections}
         if len(limits) > 1:
             raise ConfigError("the collections of one phase must declare frame_id alike")
@@ -169,12 +174,15 @@ class Ingestion:
         self.export = export
         self.features = list(features)
         self.queue = RetryQueue(phase, retries)
+        self.removals = removals
+        self.manifest = manifest_table(f"folder_manifest_{phase}")
         self.cell_budget = cell_budget
         self.profile = profile
         usual_wave = TASKS_PER_SLOT_AND_WAVE * INPUT_BYTES_PER_TASK * task_slots(database.spark)
         self.wave_bytes = wave_bytes or usual_wave
         recipe = {"features": list(features), "sampling": vars(sampling), **(origin or {})}
         self._recipe, self._memo = json.loads(json.dumps(recipe, default=str)), f"phase-{phase}"
+        self._keys_memo = f"{self._memo}-keys"
 
     def run(self, videos: DataFrame, mode: str = "append", run_id: str | None = None) -> IngestRun:
         """Ingest ``videos``. ``mode`` says what to do about earlier runs of this phase.
@@ -187,22 +195,21 @@ class Ingestion:
           is the mode of continuous ingestion, and also tries the waiting videos that are due.
 
         In all modes but the first, a video that is encoded to its end loses its old rows in the
-        commit that adds the new ones. A stop loses one wave at most.
+        commit that adds the new ones. No mode skips a video that is back after a purge. A stop
+        loses one wave at most.
         """
         run_id = run_id or ledger.new_run_id(self.database.snapshot())
         recipe = self.recipe_for(mode, run_id)
         self.create_tables()
-        events = self.database.read(RUN_EVENTS.name).where(
-            (F.col("phase") == self.phase) & (F.col("run_id") >= recipe["valid_since"])
-        )
-        pending = PendingVideos(videos, events, mode)
+        snapshot = self.database.snapshot()
+        events = snapshot.read(RUN_EVENTS.name).where(F.col("phase") == self.phase)
+        purges = purges_of(snapshot, self.collection_names)
+        pending = PendingVideos(videos, events, mode, recipe["valid_since"], purges)
         log.info("found %d videos, of which %d are to be encoded", pending.n_found, pending.count)
         n_waves = pending.n_waves(self.wave_bytes)
         tasks = _task_count(videos.sparkSession, pending.n_bytes / n_waves)
         first_keys, tallies, retrying = self._next_keys(), [], mode == "follow"
-        stale = {}
-        if mode != "append":
-            stale = self._stale_paths(pending.paths if n_waves > 1 else None)
+        stale = {} if mode == "append" else self._stale_paths_of_run(pending, n_waves)
         # A folder is followed all day, so finding nothing new is not worth a line in the log.
         for wave in pending.waves(n_waves if pending.count or not retrying else 0):
             last_wave_out = self.passing_on() if tallies else nullcontext()
@@ -260,6 +267,34 @@ class Ingestion:
             time.sleep(max(0.0, due - time.time()))
             self.retry_due(replace)
 
+    def purge(self, videos: DataFrame) -> None:
+        """Drop ``videos`` from the collections, the retry queue and the manifest in one commit."""
+        paths = videos.select("video_path")
+        with self.database.transaction() as transaction:
+            purge_videos(transaction, self.collection_names, paths)
+            self.queue.release(transaction, paths)
+            if transaction.has_table(self.manifest.name):
+                transaction.delete(self.manifest.name, paths)
+        self.pass_on()
+
+    def _wrote_all_rows(self, snapshot: Snapshot) -> bool:
+        """Whether the collections hold only rows of this phase, so that its log names every video.
+
+        Any other writer moves a collection's next key away from where this phase has left it.
+        """
+        left_at = snapshot.memos.get(self._keys_memo, {})
+        return all(
+            left_at.get(it.name) == snapshot.next_key(it) and snapshot.made_all_keys(it, since=0)
+            for it in self.collections
+            if snapshot.paths(it.name)
+        )
+
+    def _stale_paths_of_run(self, pending: PendingVideos, n_waves: int) -> dict[str, list[str]]:
+        """Like :meth:`_stale_paths`, but no file is opened for videos that cannot have rows yet."""
+        if pending.n_tried < pending.count and self._wrote_all_rows(self.database.snapshot()):
+            return self._stale_paths(pending.tried_paths) if pending.n_tried else {}
+        return self._stale_paths(pending.paths if n_waves > 1 else None)
+
     def _stale_paths(self, videos: DataFrame | None = None) -> dict[str, list[str]]:
         """Per collection, where rows to replace may lie: anywhere, or in the files with ``videos``.
 
@@ -293,7 +328,11 @@ class Ingestion:
         """
         earlier = {it.name: set(transaction.paths(it.name)) for it in self.collections}
         attempt = {"run_id": F.lit(run_id), "phase": F.lit(self.phase)}
+        is_sole_writer = self._wrote_all_rows(transaction)
         written = self._write_features(transaction, self.sample(videos, tasks), attempt, retrying)
+        if is_sole_writer:
+            left_at = {it.name: transaction.next_key(it) for it in self.collections}
+            transaction.memos[self._keys_memo] = left_at
 
         seen = Observation()
         entries = ledger.book_entries(ledger.summarise(written), n_found, retrying)

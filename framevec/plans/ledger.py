@@ -48,12 +48,17 @@ IS_SETTLED = f"(outcome IN ('done', 'write') OR reason = '{NO_CELLS}')"
 ENCODER_FAILED = f"(outcome = 'encode' AND reason <> '{NO_CELLS}')"
 
 
+def newest_run(snapshot: Snapshot) -> str | None:
+    """The name of the last run in the log, if there is any."""
+    if snapshot.has_table(RUN_EVENTS.name) and snapshot.paths(RUN_EVENTS.name):
+        return highest(snapshot.read(RUN_EVENTS.name), "run_id")
+    return None
+
+
 def new_run_id(snapshot: Snapshot) -> str:
     """A name made from the time, that sorts after all runs in the log."""
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:6]}"
-    newest = None
-    if snapshot.has_table(RUN_EVENTS.name) and snapshot.paths(RUN_EVENTS.name):
-        newest = highest(snapshot.read(RUN_EVENTS.name), "run_id")
+    newest = newest_run(snapshot)
     options = (f"run-{stamp}", f"{(newest or '').partition('~')[0]}~{stamp}", f"{newest}~{stamp}")
     return next(name for name in options if newest is None or name > newest)
 

@@ -14,6 +14,7 @@ from framevec.operators.pooling import merge_blocks, pool_patches
 from framevec.operators.scenes import MIN_SIMILARITY, find_scenes
 from framevec.operators.skew import Lookup
 from framevec.operators.versions import current_rows
+from framevec.plans.removals import purge_videos
 from framevec.schema import INTEGER_BITS, STORED_TYPES, Collection, Field
 from framevec.sinks.database import Database
 
@@ -70,7 +71,7 @@ def purge_removed(database: Database, collections: Sequence[str], files: DataFra
     with database.transaction() as transaction:
         for name in collections:
             stored = transaction.read(name).select("video_path").distinct()
-            transaction.delete(name, stored.join(files, "video_path", "left_anti"))
+            purge_videos(transaction, [name], stored.join(files, "video_path", "left_anti"))
 
 
 def backfill_pooled(database: Database, patches: DataFrame) -> int:

@@ -30,7 +30,7 @@ from framevec.sources.folder import full_location, scan_videos
 
 
 class Changes(NamedTuple):
-    """``rows`` has one row per video that differs, and ``count`` is their number.
+    """``rows`` has one row per video that differs: ``count`` in all, and ``n_removed`` are gone.
 
     ``change`` is ``added``, ``removed``, or ``changed`` in length or time of modification. The
     columns ``old_bytes``, ``location``, ``size_bytes`` and ``modified_at`` are null where the video
@@ -39,6 +39,7 @@ class Changes(NamedTuple):
 
     rows: DataFrame
     count: int
+    n_removed: int
     listing: DataFrame
 
 
@@ -70,8 +71,10 @@ def rescan(
         listed = scan_videos(database.spark, root, suffixes, skip_unreadable)
     database.create(manifest)
     compared = compare_listings(database.read(manifest.name), listed)
-    rows, counted = cut_and_measure(compared, n_changes=F.count("change"))
-    yield Changes(rows, counted["n_changes"], listed)
+    rows, counted = cut_and_measure(
+        compared, n_changes=F.count("change"), n_removed=F.expr("count_if(change = 'removed')")
+    )
+    yield Changes(rows, counted["n_changes"], counted["n_removed"], listed)
     if counted["n_changes"]:
         with database.transaction() as transaction:
             transaction.memos[memo] = location

@@ -54,27 +54,41 @@ def valid_since(
 
 
 class PendingVideos:
-    """The videos that ``mode`` does not skip, given the ``events`` of a phase. Found only once."""
+    """The videos that ``mode`` does not skip, given the ``events`` of a phase. Found only once.
 
-    def __init__(self, videos: DataFrame, events: DataFrame, mode: str):
+    Attempts spare a video its work from the run ``since`` on, unless ``purges`` came after them.
+    ``n_tried`` counts the pending videos that the log knows at all, or all if the mode ignores it.
+    """
+
+    def __init__(
+        self,
+        videos: DataFrame,
+        events: DataFrame,
+        mode: str,
+        since: str = "",
+        purges: DataFrame | None = None,
+    ):
         self._videos = videos
         names = videos.withColumn("file_hash", _file_hash(videos)).drop("file_bytes")
-        marked = names.withColumn("is_pending", F.lit(True))
+        marked = names.withColumns({"is_pending": F.lit(True), "was_tried": F.lit(True)})
         if SKIPPED_IF[mode]:
-            marked = _with_history(names, events).select(
-                *names.columns, F.expr(f"({SKIPPED_IF[mode]}) IS NOT TRUE AS is_pending")
-            )
+            is_pending = F.expr(f"({SKIPPED_IF[mode]}) IS NOT TRUE AS is_pending")
+            known = _with_history(names, events, since, purges)
+            marked = known.select(*names.columns, is_pending, "was_tried")
         marked, measured = cut_and_measure(
             marked,
             n_found=F.count(F.lit(1)),
             n_pending=F.count_if("is_pending"),
+            n_tried=F.expr("count_if(is_pending AND was_tried)"),
             n_bytes=F.sum(F.expr("if(is_pending, double(size_bytes), 0)")),
             n_from_files=F.count("file_hash"),
         )
-        self._pending = marked.where("is_pending").drop("is_pending")
+        self._pending = marked.where("is_pending").drop("is_pending", "was_tried")
+        self.tried_paths = marked.where("is_pending AND was_tried").select("video_path")
         self._n_files = len(videos.inputFiles()) if measured["n_from_files"] else 0
         self.n_found: int = measured["n_found"]
         self.count: int = measured["n_pending"]
+        self.n_tried: int = measured["n_tried"]
         self.n_bytes: float = measured["n_bytes"] or 0.0
 
     def n_waves(self, wave_bytes: int) -> int:
@@ -109,17 +123,33 @@ class PendingVideos:
         return Lookup(names.select("video_path")).join(rows, "left_semi")
 
 
-def _with_history(names: DataFrame, events: DataFrame) -> DataFrame:
-    """Add what the log says of each video. Both meet in one aggregate, which saves a join."""
-    tried = attempts(events).select("video_path", "status", "began_at")
-    listed = names.select("video_path", F.struct("*").alias("listed"))
-    history = tried.unionByName(listed, allowMissingColumns=True).groupBy("video_path")
-    return history.agg(
+def _with_history(
+    names: DataFrame, events: DataFrame, since: str, purges: DataFrame | None
+) -> DataFrame:
+    """Add what the log says of each video. All meet in one aggregate, which saves the joins."""
+    tried = attempts(events).select("video_path", "run_id", "status", "began_at")
+    listed = names.selectExpr("video_path", "struct(*) AS listed", "string(NULL) AS purged_after")
+    facts = tried.unionByName(listed, allowMissingColumns=True)
+    if purges is not None:
+        facts = facts.unionByName(purges, allowMissingColumns=True)
+    is_valid = F.col("run_id") >= since
+    is_ok = is_valid & (F.col("status") == "ok")
+
+    def outlasts_purges(condition: Column) -> Column:
+        last_run = F.max(F.when(condition, F.col("run_id")))
+        return F.coalesce(last_run > F.max("purged_after"), last_run.isNotNull())
+
+    def last_began(condition: Column) -> Column:
+        return F.when(outlasts_purges(condition), F.max(F.when(condition, F.col("began_at"))))
+
+    history = facts.groupBy("video_path").agg(
         F.collect_list("listed").alias("listed"),
-        F.expr("bool_or(status = 'ok') AS is_finished"),
-        F.expr("max(began_at) FILTER (WHERE status = 'ok') AS last_finished"),
-        F.expr("max(began_at) AS last_tried"),
-    ).select(F.inline("listed"), "is_finished", "last_finished", "last_tried")
+        (F.count("run_id") > 0).alias("was_tried"),
+        outlasts_purges(is_ok).alias("is_finished"),
+        last_began(is_ok).alias("last_finished"),
+        last_began(is_valid).alias("last_tried"),
+    )
+    return history.select(F.inline("listed"), *history.columns[2:])
 
 
 def _file_hash(videos: DataFrame) -> Column:

@@ -15,9 +15,10 @@ from framevec.features import FEATURES
 from framevec.plans.config import JobConfig, database_path
 from framevec.plans.ingest import Ingestion, IngestRun
 from framevec.plans.ledger import ENCODER_FAILED, new_run_id
+from framevec.plans.removals import absent_videos
 from framevec.plans.resources import encoder_profile
 from framevec.sinks.database import Database
-from framevec.sources.folder import full_location, scan_videos
+from framevec.sources.folder import full_location, list_files, scan_videos
 from framevec.sources.video_tables import feature_table, sample_table
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,29 @@ def run_job(
     return runs
 
 
+def purge_job(
+    spark: SparkSession, config: JobConfig, warehouse: str, encoders: EncoderCatalog | None = None
+) -> list[int]:
+    """Delete the rows of files that have left a job's folder, and count those files per phase.
+
+    Mirrors lose the rows too. Nothing is deleted if a phase was run on another folder, if a part of
+    the folder may not be opened, or if any phase would lose more than ``removals.max_share``.
+    """
+    ingestions, _ = plan_job(spark, config, warehouse, encoders, "resume")
+    files = list_files(spark, config.input_path)
+    absent = [
+        absent_videos(it.database.snapshot(), it.collection_names, files, config.removals)
+        for it in ingestions
+    ]
+    counts = [videos.count() for videos in absent]
+    for ingestion, videos, count in zip(ingestions, absent, counts):
+        if count:
+            ingestion.purge(videos)
+        else:
+            ingestion.pass_on()
+    return counts
+
+
 def plan_job(
     spark: SparkSession,
     config: JobConfig,
@@ -77,6 +101,7 @@ def plan_job(
             export=phase.export,
             origin={"input": full_location(config.input_path), "model": phase.model},
             retries=config.retries,
+            removals=config.removals,
             cell_budget=phase.cell_budget,
             profile=encoder_profile(spark, config.tasks_per_gpu),
         )

@@ -20,7 +20,7 @@ from framevec.session import cut_lineage
 from framevec.sinks.clients import VectorStore
 from framevec.sinks.database import Database, Snapshot, Transaction
 from framevec.sinks.delivery import EXPORT_RECEIPTS, receipts_for
-from framevec.sinks.reconcile import mend
+from framevec.sinks.reconcile import find_faults, mend
 
 FILES_PER_WRITER = 16
 # Under Spark's fair scheduler, the writers in this pool need not queue behind the encoder's tasks.
@@ -76,6 +76,17 @@ def exporting(
                 delivery.result().book()
 
 
+def check_store(database: Database, collection: Collection, store: VectorStore) -> DataFrame:
+    """What a repair would mend: each ``key`` whose ``fault`` is missing, altered or surplus.
+
+    Neither the store nor the database is changed, so this needs no right to write, and can run
+    beside an ingestion. Changes that have not been exported yet then show up as faults.
+    """
+    _require_mirror(store)
+    store.identity(collection)
+    return find_faults(database.snapshot(), collection, store).select("key", "fault")
+
+
 def repair_store(database: Database, collection: Collection, store: VectorStore) -> DataFrame:
     """Check every row of a mirror, mend those that differ, and return the receipts for them.
 
@@ -83,13 +94,17 @@ def repair_store(database: Database, collection: Collection, store: VectorStore)
     collection lacks ``deleted``. Nothing else is sent. A repair that was stopped is taken up by the
     next repair or export, which finds only what is still wrong.
     """
-    if store.makes_keys:
-        raise ConfigError("a store that makes its own keys cannot be compared with a collection")
+    _require_mirror(store)
     version = _Export(database, collection, store).repair()
     is_own = (F.col("collection") == collection.name) & (F.col("version") == version)
     return database.read(EXPORT_RECEIPTS.name).where(is_own)
 
 
+def _require_mirror(store: VectorStore) -> None:
+    if store.makes_keys:
+        raise ConfigError("a store that makes its own keys cannot be compared with a collection")
+
+
 class _Step(NamedTuple):
     """What one commit of an export covers: the rows of some files, or at last any deletions."""
 

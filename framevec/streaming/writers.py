@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framevec.encoders import EncoderCatalog
+from framevec.errors import ConfigError
 from framevec.features import Feature
 from framevec.functions.paths import is_video
 from framevec.operators.messages import check_messages, distinct_messages
 from framevec.plans.config import JobConfig
 from framevec.plans.ingest import Ingestion
 from framevec.plans.ledger import new_run_id
-from framevec.plans.manifests import manifest_table, rescan
+from framevec.plans.manifests import rescan
 from framevec.plans.phases import create_targets, plan_job
 from framevec.plans.writers import (
     MESSAGE_RECEIPTS,
@@ -78,13 +79,21 @@ def ingest_changes(
     """Ingest what was added to a folder or changed there since the last call, and what is due.
 
     The run log is only read if something has changed. It keeps a video that is merely new to the
-    manifest from being encoded again. Removed videos keep their rows until they are purged.
-    With ``catch_up``, the unchanged videos are held against the log too, as a new feature requires.
-    ``listed`` is a fresh scan of the folder, if the caller has one.
+    manifest from being encoded again. With ``catch_up``, the unchanged videos are held against the
+    log too, as a new feature requires. ``listed`` is a fresh scan of the folder, if there is one.
+
+    Removed videos keep their rows, unless the ingestion's ``removals`` say to purge them. If more
+    are gone than that policy allows, the call fails before it changes anything.
     """
-    manifest = manifest_table(f"folder_manifest_{ingestion.phase}")
+    if ingestion.removals.purge and skip_unreadable:
+        raise ConfigError("with skip_unreadable, the videos of locked folders would be purged")
+    database, manifest = ingestion.database, ingestion.manifest
     options = {"skip_unreadable": skip_unreadable, "listed": listed}
-    with rescan(ingestion.database, root, manifest, **options) as changes:
+    with rescan(database, root, manifest, **options) as changes:
+        if changes.n_removed and ingestion.removals.purge:
+            ingestion.removals.check(changes.n_removed, database.read(manifest.name).count())
+            ingestion.create_tables()
+            ingestion.purge(changes.rows.where("change = 'removed'"))
         if changes.count:
             # A changed file may have an older time. Without one, it is taken whatever the log says.
             modified_at = F.expr("if(change = 'added', modified_at, NULL) AS modified_at")

@@ -11,7 +11,7 @@ from framevec.plans.ingest import Ingestion
 from framevec.plans.pending import PendingVideos
 from framevec.sinks.database import Database
 from framevec.sources.folder import scan_videos
-from tests.support.builders import file_rows, grid_encoder, table, video, write_files
+from tests.support.builders import file_rows, grid_encoder, moment, table, video, write_files
 from tests.support.compare import assert_rows
 from tests.support.plans import files_searched, plan_of, rows_scanned
 
@@ -59,6 +59,26 @@ def test_the_files_that_a_wave_searches_do_not_grow(spark, tmp_path, monkeypatch
     assert_rows(stored, [(path, 0) for path in FILES])
 
 
+def test_new_videos_open_no_stored_file_until_others_add_rows(spark, tmp_path, monkeypatch):
+    database = Database(spark, str(tmp_path / "db"), n_buckets=8)
+    ingestion = Ingestion(database, grid_encoder(), [POOLED.name])
+    searched = files_searched(monkeypatch)
+
+    def buckets_searched(numbers: range, **touched) -> set[str]:
+        files = {f"{number}.mp4": FILES[f"{number}.mp4"] for number in numbers}
+        searched.clear()
+        ingestion.run(table(spark, "video_files", file_rows(files, **touched)), "refresh")
+        return {file.split("/")[-2] for files in searched.values() for file in files}
+
+    assert not buckets_searched(range(1, 20)) and not buckets_searched(range(1, 40))
+    # Of these, only the first was stored before.
+    assert len(buckets_searched(range(39, 60), modified_at=moment(10**10))) == 1
+    store_old_rows(database, 1)
+    assert buckets_searched(range(60, 62)) and buckets_searched(range(1))
+    stored = database.read(COLLECTION.name).select(POOLED.place)
+    assert_rows(stored, [(f"{number}.mp4", 0) for number in range(62)])
+
+
 def test_a_table_with_fewer_files_than_waves_is_not_read_again_for_each(spark, tmp_path):
     table(spark, "video_files", file_rows(FILES)).coalesce(1).write.parquet(str(tmp_path / "table"))
     videos = spark.read.parquet(str(tmp_path / "table"))

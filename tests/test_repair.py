@@ -18,12 +18,12 @@ from framevec.sinks import reconcile
 from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore
 from framevec.sinks.database import Database
 from framevec.sinks.delivery import EXPORT_RECEIPTS
-from framevec.sinks.export import export_collection, repair_store
+from framevec.sinks.export import check_store, export_collection, repair_store
 from framevec.sinks.folder_store import FolderClient, read_folder_store
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import rows_scanned
 from tests.test_export import COLLECTION, add_rows, assert_delivered, count_files, unreliable_target
-from tests.test_job_files import OWN_ENCODER, job_file
+from tests.test_job_files import COLOURS, OWN_ENCODER, job_file
 
 
 @pytest.fixture
@@ -161,6 +161,22 @@ def test_the_command_line_repairs_the_store_of_a_job_file(spark, tmp_path, folde
         assert capsys.readouterr().out.endswith(report)
 
 
+def test_a_check_names_the_faults_and_changes_nothing(spark, tmp_path, folder, capsys):
+    assert cli.main(job_file(tmp_path, type="folder", path=str(folder)) + OWN_ENCODER) == 0
+    database = Database(spark, f"{tmp_path}/out/main")
+    lost = database.read(COLLECTION.name).first().id
+    tamper(folder, [lost], [(-7, "c.mp4", 0, [1.0] * 3)])
+    before = sorted(tmp_path.rglob("*"))
+    faults = check_store(database, COLOURS, mirror(folder))
+    assert_rows(faults, [(lost, "missing"), (-7, "surplus")])
+    check = ["repair-store", "--dry-run", "--config-path", f"{tmp_path}/job.yaml", database.path]
+    assert cli.main([*check, POOLED.name]) == 0
+    assert capsys.readouterr().out.endswith("1 rows missing, 1 rows surplus\n")
+    with pytest.raises(ConfigError, match="has no"):
+        check_store(database, COLOURS, mirror(tmp_path / "elsewhere"))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_a_stopped_repair_fails_and_is_taken_up_by_the_next_export(database, folder):
     add_rows(database, 10)
     export_collection(database, COLLECTION, mirror(folder))
