@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -50,6 +51,7 @@ _FOUND = pa.schema(
     {"ticket": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
 )
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_RECALL = "query_id bigint, n_true bigint, n_found bigint"
 
 
 class MultiIndex:
@@ -108,10 +110,36 @@ class MultiIndex:
         if there are fewer. Repeated queries are each answered. If either table is empty, so is the
         result. ``shard_rows`` changes the cost but never the result.
         """
-        answers = [queries.sparkSession.createDataFrame([], _RESULT).limit(0)]
+        nothing = queries.sparkSession.createDataFrame([], _RESULT).limit(0)
+        answers = self._answers(*self._coded(queries), shard_rows) if self.n_rows else ()
+        return reduce(DataFrame.union, (it.select(nothing.columns) for it in answers), nothing)
+
+    def measure_recall(self, queries: DataFrame) -> DataFrame:
+        """Per ``query_id``, how many of its ``n_true`` nearest rows a search has: ``n_found``.
+
+        ``trial_recall`` comes from the very rows that chose the radius, and says nothing of queries
+        unlike the indexed rows. Here each query is also compared with every row, shard by shard. A
+        row that ties with a true neighbour is as good as one. Queries are treated as by
+        :meth:`search`, and one without any neighbour gets no row.
+        """
         if not self.n_rows:
-            return answers[0]
-        waiting, n_waiting = self._coded(queries)
+            return queries.sparkSession.createDataFrame([], _RECALL)
+        asked, n_asked = self._coded(queries)
+        exact = self._nearest_within(self.n_bits, asked, SHARD_ROWS)
+        found = (it.withColumn("is_true", F.lit(False)) for it in self._answers(asked, n_asked))
+        both = reduce(DataFrame.unionByName, found, exact.withColumn("is_true", F.lit(True)))
+        compared = both.groupBy("ticket", "query_id").agg(
+            F.expr("count_if(is_true) AS n_true"),
+            F.expr("max(score) FILTER (WHERE is_true) AS furthest"),
+            F.expr("collect_list(score) FILTER (WHERE NOT is_true) AS scores"),
+        )
+        n_found = "bigint(size(filter(scores, it -> it <= furthest))) AS n_found"
+        return compared.selectExpr("query_id", "n_true", n_found)
+
+    def _answers(
+        self, waiting: DataFrame, n_waiting: int, shard_rows: int = SHARD_ROWS
+    ) -> Iterator[DataFrame]:
+        """The ranked rows of the queries that are served in full, for ever wider radii."""
         radius, step = self.radius, self.n_bits // SUBSTRING_BITS
         while n_waiting:
             found, counted = cut_and_measure(
@@ -123,9 +151,8 @@ class MultiIndex:
                 served = found.where(F.col("rank") == self.n_neighbours).select("ticket")
                 found = found.join(served.hint("merge"), "ticket", "left_semi")
                 waiting = finish_step(waiting.join(served.hint("merge"), "ticket", "left_anti"))
-            answers.append(found.select(answers[0].columns))
+            yield found
             radius, step = min(self.n_bits, radius + step), 2 * step
-        return reduce(DataFrame.union, answers)
 
     def _room(self, shard_rows: int) -> int:
         return max(1, min(shard_rows, SHARD_VALUES // self.dim))

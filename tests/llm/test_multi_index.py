@@ -58,6 +58,18 @@ def test_clustered_vectors_need_a_small_radius_whatever_the_shards(spark):
     assert bag(index.search(asked, shard_rows=60)) == bag(found)
 
 
+def test_measured_recall_is_that_of_the_search_against_brute_force(spark):
+    points = np.random.default_rng(2).normal(size=(900, 24)).astype(np.float32)
+    rows = list(enumerate(points.tolist()))
+    held, asked = rows[40:], rows[:40]
+    index = MultiIndex(vectors_of(spark, held), recall=0.5, trial_rows=60)
+    found = {(it.query_id, it.vec_id) for it in index.search(vectors_of(spark, asked)).collect()}
+    hits = [it[0] for it in plain.nearest(held, asked, 10) if (it[0], it[2]) in found]
+    measured = index.measure_recall(vectors_of(spark, [*asked, asked[0], (-1, None)]))
+    assert len(hits) < 40 * 10
+    assert_rows(measured, [(number, 10, hits.count(number)) for number in (0, *range(40))])
+
+
 def test_regions_spare_most_visits_and_change_no_result(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(40, 24)).repeat(30, axis=0) + draw.normal(size=(1200, 24)) / 4
@@ -112,7 +124,9 @@ def test_empty_tables_and_a_lone_vector_give_no_rows(spark):
     vectors = vectors_of(spark, [(1, [1.0])])
     index = MultiIndex(vectors)
     assert index.search(vectors).collect() == index.search(vectors.limit(0)).collect() == []
-    assert MultiIndex(vectors.limit(0)).search(vectors).collect() == []
+    assert all(index.measure_recall(it).isEmpty() for it in (vectors, vectors.limit(0)))
+    empty = MultiIndex(vectors.limit(0))
+    assert empty.search(vectors).collect() == empty.measure_recall(vectors).collect() == []
 
 
 def test_the_job_finds_nine_in_ten_true_neighbours_at_their_exact_distances(spark, sample_dir):
