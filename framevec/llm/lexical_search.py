@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ from framevec.session import cut_and_measure, settings
 # Items are broadcast in pages of this much text. Each page takes one pass over the documents.
 PAGE_BYTES = 8 << 20
 _ITEM_BYTES = 64
+# A term gets a full column of gains if at least one in this many classes of a batch holds it.
+_COMMON_AMONG = 8
 
 # A bag is a run of these, by rising term number.
 _ENTRY = np.dtype([("term", "<i4"), ("tf", "<i4")])
@@ -204,9 +207,10 @@ def _score_classes(page: Broadcast, limit: int, batches: Batches) -> Batches:
         leaders = []
         for item, scores in enumerate(_scores(items, batch)):
             rows = np.flatnonzero(scores >= least[item])
+            if len(rows) >= limit:
+                least[item] = np.partition(scores[rows], -limit)[-limit]
+                rows = rows[scores[rows] >= least[item]]
             rows = rows[np.argsort(-scores[rows], kind="stable")[:limit]]
-            if len(rows) == limit:
-                least[item] = scores[rows[-1]]
             leaders.append((np.full(len(rows), item), scores[rows], rows))
         numbers, scores, rows = map(np.concatenate, zip(*leaders))
         columns = [numbers, items.ids.take(numbers), scores, batch["ids"].take(rows)]
@@ -214,17 +218,35 @@ def _score_classes(page: Broadcast, limit: int, batches: Batches) -> Batches:
 
 
 def _scores(items: _Items, classes: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Invert a batch of classes, and add up each item's scores one term at a time."""
-    entries, sizes = _unpack(classes["bag"])
-    by_term = np.argsort(entries["term"], kind="stable")
-    terms, tf = entries["term"][by_term], entries["tf"][by_term].astype(np.int64)
-    rows = np.repeat(np.arange(len(classes)), sizes)[by_term]
-    gains = items.weights[terms] * (10**9 * tf // (1000 * tf + 12 * classes["m"].to_numpy()[rows]))
-    bounds = offsets_of(np.bincount(terms, minlength=len(items.weights))).tolist()
+    """Add up each item's scores for a batch of classes, one term at a time."""
+    postings = _postings(items.weights, classes)
     for bag in items.bags:
         scores = np.zeros(len(classes), np.int64)
         for term, repeats in bag.tolist():
-            start, stop = bounds[term : term + 2]
-            if start < stop:
-                scores[rows[start:stop]] += repeats * gains[start:stop]
+            if term in postings:
+                rows, gains = postings[term]
+                scores[rows] += gains if repeats == 1 else repeats * gains
         yield scores
+
+
+def _postings(weights: np.ndarray, classes: pa.RecordBatch) -> dict[int, tuple]:
+    """Invert a batch: per term, the classes that hold it and what it adds to their scores.
+
+    Common terms are in most items too, and so make most of the work. Their gains are spread over
+    all classes once, since whole columns add up far faster than scattered rows.
+    """
+    entries, sizes = _unpack(classes["bag"])
+    by_term = np.argsort(entries["term"], kind="stable")
+    terms, tf = entries["term"][by_term], entries["tf"][by_term].astype(np.int64)
+    rows = np.repeat(np.arange(len(classes)), sizes)[by_term]
+    gains = weights[terms] * (10**9 * tf // (1000 * tf + 12 * classes["m"].to_numpy()[rows]))
+    held, n_holders = np.unique(terms, return_counts=True)
+    postings = {}
+    for term, (start, stop) in zip(held.tolist(), pairwise(offsets_of(n_holders).tolist())):
+        if (stop - start) * _COMMON_AMONG < len(classes):
+            postings[term] = rows[start:stop], gains[start:stop]
+        else:
+            column = np.zeros(len(classes), np.int64)
+            column[rows[start:stop]] = gains[start:stop]
+            postings[term] = slice(None), column
+    return postings

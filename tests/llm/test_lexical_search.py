@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from framevec import session
 from framevec.llm import queries
 from framevec.llm.lexical_search import bag_classes, rank_documents
 from framevec.llm.terms import in_latin_word, in_search_term, split_terms
@@ -42,6 +43,16 @@ def test_classes_that_tie_are_interleaved_by_id(spark):
     assert [row.doc_id for row in ranked.orderBy("rank").collect()] == [1, 2, 4, 5, 7]
 
 
+def test_common_and_rare_terms_rank_as_by_brute_force_over_many_batches(spark):
+    draw, terms = random.Random(2), [f"t{number}" for number in range(300)]
+    weights = [1 / rank for rank in range(1, len(terms) + 1)]
+    texts = [" ".join(draw.choices(terms, weights, k=draw.randint(1, 12))) for _ in range(1500)]
+    rows, items = list(enumerate(texts))[::-1], list(enumerate(texts[:40]))
+    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        ranked = rank_documents(documents(spark, rows), items_of(spark, items), 6)
+    assert bag(ranked) == bag(plain.rank_documents(rows, items, 6))
+
+
 def test_a_crowd_is_one_class_and_sends_few_rows(spark):
     bags = spark.range(30_000, numPartitions=4).selectExpr(
         "id AS doc_id", "binary(string(id % 2)) AS bag", "if(id = 29999, 101L, 100L) AS m"
