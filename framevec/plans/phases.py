@@ -61,8 +61,9 @@ def purge_job(
 ) -> list[int]:
     """Delete the rows of files that have left a job's folder, and count those files per phase.
 
-    Mirrors lose the rows too. Nothing is deleted if a phase was run on another folder, if a part of
-    the folder may not be opened, or if any phase would lose more than ``removals.max_share``.
+    That is every row whose path is no file there, whoever wrote it. Mirrors lose the rows too.
+    Nothing is deleted if a phase last ran on another folder, if a part of the folder may not be
+    opened, or if any phase would lose more than ``removals.max_share`` of its videos.
     """
     ingestions, _ = plan_job(spark, config, warehouse, encoders, "resume")
     files = list_files(spark, config.input_path)
