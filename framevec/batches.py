@@ -18,6 +18,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Python memory does not spill, so stages that expand their input emit batches of about this size.
 BATCH_BYTES = 16 << 20
+# As Python objects, small rows take many times their Arrow size, so few are held at a time.
+ROWS_AS_OBJECTS = 256
 
 VECTOR = pa.list_(pa.float32())
 MATRIX = pa.list_(VECTOR)
@@ -65,6 +67,25 @@ def add_fields(
     return rows.select("*", F.inline_outer(F.array(added)))
 
 
+def each_row(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows as dictionaries, of which only a few exist at a time."""
+    for start in range(0, batch.num_rows, ROWS_AS_OBJECTS):
+        yield from batch.slice(start, ROWS_AS_OBJECTS).to_pylist()
+
+
+def in_portions[T](results: Iterator[T], size_of: Callable[[T], int]) -> Iterator[list[T]]:
+    """Gather one result per row into lists that are bounded both in length and in bytes."""
+    waiting, n_bytes = [], 0
+    for result in results:
+        waiting.append(result)
+        n_bytes += size_of(result)
+        if n_bytes >= BATCH_BYTES or len(waiting) == ROWS_AS_OBJECTS:
+            yield waiting
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield waiting
+
+
 def extend_schema(rows: DataFrame, **added: pa.DataType) -> pa.Schema:
     """The columns of ``rows`` followed by the ``added`` ones."""
     return pa.schema([*to_arrow_schema(rows.schema), *added.items()])

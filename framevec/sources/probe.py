@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framevec.batches import Batches, add_fields
+from framevec.batches import Batches, add_fields, each_row, in_portions
 from framevec.errors import BadVideoError
 from framevec.functions.json_values import (
     LAST_MEMBER_WINS,
@@ -60,7 +60,9 @@ def _fetch_headers(decoder: Decoder, videos: Batches) -> Iterator[pa.StructArray
             return {"failed_stage": error.stage, "failure": error.reason}
 
     for batch in videos:
-        yield pa.array(map(fetch, batch["location"].to_pylist()), _FETCHED)
+        headers = (fetch(row["location"]) for row in each_row(batch))
+        for portion in in_portions(headers, lambda it: len(it.get("_header") or b"")):
+            yield pa.array(portion, _FETCHED)
 
 
 def probe(videos: DataFrame, decoder: Decoder | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framevec.batches import BATCH_BYTES, MATRIX, Batches, add_fields
+from framevec.batches import BATCH_BYTES, MATRIX, Batches, add_fields, each_row, in_portions
 from framevec.encoders.base import Encoder
 from framevec.encoders.isolation import IsolatedEncoder, LocalEncoder, describe
 from framevec.errors import BadVideoError, SetupError
@@ -143,8 +143,10 @@ def _samples(videos: DataFrame, decoder: Decoder, sampling: Sampling) -> DataFra
 
 
 def _plan_samples(decoder: Decoder, videos: Batches) -> Iterator[pa.StructArray]:
+    """Hand plans over in arrays of bounded size, however many videos a batch names."""
     for batch in videos:
-        yield pa.concat_arrays([_plan_video(decoder, row) for row in batch.to_pylist()])
+        plans = (_plan_video(decoder, row) for row in each_row(batch))
+        yield from map(pa.concat_arrays, in_portions(plans, pa.Array.get_total_buffer_size))
 
 
 def _plan_video(decoder: Decoder, row: dict) -> pa.StructArray:
@@ -194,21 +196,17 @@ def _encode_samples(
     kind = IsolatedEncoder if TaskContext.get().attemptNumber() else LocalEncoder
     with closing(kind(encoder)) as running:
         for batch in samples:
-            files = groupby(batch.to_pylist(), lambda row: tuple(row[name] for name in _FILE))
+            files = groupby(each_row(batch), lambda row: tuple(row[name] for name in _FILE))
             yield from _in_arrays(it for file, rows in files for it in encode_file(file, [*rows]))
 
 
 def _in_arrays(results: Iterator[dict]) -> Iterator[pa.StructArray]:
     """Hand results over in arrays of bounded size, however many vectors a frame has."""
-    waiting, n_bytes = [], 0
-    for result in results:
-        waiting.append(result)
-        n_bytes += sum(vector.nbytes for vector in result.get("vectors", ()))
-        if n_bytes >= BATCH_BYTES:
-            yield pa.array(waiting, _ENCODED)
-            waiting, n_bytes = [], 0
-    if waiting:
-        yield pa.array(waiting, _ENCODED)
+
+    def size_of(result: dict) -> int:
+        return sum(vector.nbytes for vector in result.get("vectors", ()))
+
+    return (pa.array(portion, _ENCODED) for portion in in_portions(results, size_of))
 
 
 def _stack_size(size: tuple[int, int], encoder: Encoder) -> int:
