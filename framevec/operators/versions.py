@@ -20,18 +20,20 @@ from framevec.operators.bloom import sieve
 from framevec.schema import quoted
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that sorts last by ``order`` for each ``key``.
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """The row that sorts last by ``order`` for each ``key``. ``count_as`` adds its number of rows.
 
     This is an aggregate rather than a window, so each task first reduces its own rows, and a key
     with very many rows sends only one per task.
     """
     others = ", ".join(quoted(name) for name in rows.columns if name not in key)
     rank = ", ".join(map(quoted, order))
-    reduced = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), ({rank})) AS _latest"))
-    return reduced.selectExpr(
-        [("" if it in key else "_latest.") + quoted(it) for it in rows.columns]
-    )
+    latest = F.expr(f"max_by(struct({others}), ({rank})) AS _latest")
+    reduced = rows.groupBy(*key).agg(latest, F.count("*").alias("_count"))
+    columns = [("" if it in key else "_latest.") + quoted(it) for it in rows.columns]
+    return reduced.selectExpr(columns + ([f"_count AS {quoted(count_as)}"] if count_as else []))
 
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str], *facts: Column) -> skew.Lookup:
@@ -47,6 +49,24 @@ def _set_apart(rows: DataFrame, repeated: skew.Lookup) -> tuple[DataFrame, DataF
     return sieve(rows, keys, keys.columns, repeated.measured["n_keys"])
 
 
+def settle_repeats(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """Like :func:`latest_per_key`, for heavy rows: only those whose key may repeat are shuffled.
+
+    The keys are counted now, so ``rows`` must be the same each time that they are read.
+    """
+
+    def counted(single: DataFrame) -> DataFrame:
+        return single.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else single
+
+    repeated = _repeated_keys(rows, key)
+    if repeated.is_empty:
+        return counted(rows)
+    single, contested = _set_apart(rows, repeated)
+    return counted(single).unionByName(latest_per_key(contested, key, order, count_as))
+
+
 def _without_nearby_copies(key: list[str], batches: Batches) -> Batches:
     for batch in batches:
         numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])

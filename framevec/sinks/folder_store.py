@@ -21,7 +21,7 @@ from framevec.batches import Batches, extend_batch, map_batches
 from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.files import escape_glob
 from framevec.operators.skew import spread
-from framevec.operators.versions import latest_per_key
+from framevec.operators.versions import latest_per_key, settle_repeats
 from framevec.schema import Collection
 from framevec.session import cut_and_measure
 from framevec.sources.folder import folder_entries, open_file_system
@@ -188,10 +188,14 @@ def _newest_rows(
 
 
 def read_folder_store(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
-    """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``."""
+    """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``.
+
+    Keys that were delivered more than once are found by the keys alone. Unless ``batch_rows`` is
+    used, the other rows stay in the task that reads them.
+    """
     reader = spark.read.schema(f"{collection.wire_columns}, batch_id string, arrival bigint")
     deliveries = reader.parquet(escape_glob(f"{path}/{collection.name}"))
-    held = latest_per_key(deliveries, [collection.primary_key], ["arrival", "batch_id"])
+    held = settle_repeats(deliveries, [collection.primary_key], ["arrival", "batch_id"])
     held = held.where("batch_id IS NOT NULL")
     batch_rows = F.count("*").over(Window.partitionBy("batch_id")).cast("int")
     return held.drop("arrival").withColumn("batch_rows", batch_rows)

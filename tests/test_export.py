@@ -29,6 +29,7 @@ from framevec.sinks.folder_store import FolderClient, read_folder_store
 from framevec.sinks.milvus import MilvusClient
 from tests.support.builders import file_rows, grid_encoder, table, video
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import rows_shuffled
 
 COLLECTION = POOLED.collection(1)
 
@@ -289,3 +290,25 @@ class TestMilvusClient:
         read = MilvusClient({}).read(collection, "", pa.table({"it": [stored]}).schema, 1)
         assert [page.to_pylist() for page in read] == [[{"it": stored}]] * 2
         pages.close.assert_called_once()
+
+
+def test_reading_a_folder_store_shuffles_only_the_keys_that_repeat(spark, tmp_path):
+    client = FolderClient({"path": str(tmp_path)})
+    client.ensure_collection(COLLECTION)
+
+    def deliver(batch_id: str, keys: list[int], value: float) -> None:
+        columns = {
+            "id": keys,
+            "video_path": ["a.mp4"] * len(keys),
+            "frame_id": pa.array(keys, pa.int16()),
+            "frame_embeddings": pa.array([[value]] * len(keys), pa.list_(pa.float32())),
+        }
+        client.upsert(COLLECTION, batch_id, pa.table(columns))
+
+    deliver("old", list(range(1000)), 1.0)
+    deliver("new", [2, 3, 3], 2.0)
+    client.delete(COLLECTION, "gone", pa.table({"id": [0, 1, 5000]}))
+    held = read_folder_store(spark, str(tmp_path), COLLECTION)
+    assert rows_shuffled(held.drop("batch_rows")) <= 9 + 20
+    replaced = [(key, "a.mp4", key, [2.0], "new", 2) for key in (2, 3)]
+    assert_rows(held, replaced + [(key, "a.mp4", key, [1.0], "old", 996) for key in range(4, 1000)])
