@@ -50,17 +50,23 @@ def _set_apart(rows: DataFrame, repeated: skew.Lookup) -> tuple[DataFrame, DataF
 
 
 def settle_repeats(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    count_as: str | None = None,
+    *,
+    suspects: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`latest_per_key`, for heavy rows: only those whose key may repeat are shuffled.
 
-    The keys are counted now, so ``rows`` must be the same each time that they are read.
+    The keys are counted now, so ``rows`` must be the same each time that they are read. If given,
+    ``suspects`` are counted in their place; each key that repeats in ``rows`` must repeat there.
     """
 
     def counted(single: DataFrame) -> DataFrame:
         return single.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else single
 
-    repeated = _repeated_keys(rows, key)
+    repeated = _repeated_keys(rows if suspects is None else suspects, key)
     if repeated.is_empty:
         return counted(rows)
     single, contested = _set_apart(rows, repeated)

@@ -22,7 +22,7 @@ from framevec.errors import ConfigError, SchemaMismatchError
 from framevec.files import escape_glob
 from framevec.operators.skew import spread
 from framevec.operators.versions import latest_per_key, settle_repeats
-from framevec.schema import Collection
+from framevec.schema import Collection, quoted
 from framevec.session import cut_and_measure
 from framevec.sources.folder import folder_entries, open_file_system
 
@@ -30,6 +30,8 @@ KEYS_PER_BLOCK = 1 << 32
 
 _FILES = pa.schema({"name": pa.string()})
 _PAGE_ROWS = 1000
+# Ends the name of a file whose keys the store has made itself.
+_INSERTED = "-inserted.parquet"
 
 
 def _declaration(collection: Collection) -> dict:
@@ -89,7 +91,7 @@ class FolderClient:
             unused = self._claim_next_block(collection)
         self._unused_keys[collection.name] = unused[len(rows) :]
         keyed = rows.append_column(collection.primary_key, pa.array(unused[: len(rows)], "int64"))
-        self._add_file(collection, keyed, batch_id=batch_id)
+        self._add_file(collection, keyed, _INSERTED, batch_id=batch_id)
 
     def delete(self, collection: Collection, batch_id: str, keys: pa.Table) -> None:
         self._add_file(collection, keys)
@@ -145,11 +147,13 @@ class FolderClient:
         with pq.ParquetFile(self._path(collection, name), filesystem=self._system) as file:
             return file.read(use_threads=False)
 
-    def _add_file(self, collection: Collection, rows: pa.Table, **constants: str) -> None:
+    def _add_file(
+        self, collection: Collection, rows: pa.Table, ending: str = ".parquet", **constants: str
+    ) -> None:
         arrival = time.time_ns()
         for column, value in {**constants, "arrival": arrival}.items():
             rows = rows.append_column(column, pa.repeat(value, len(rows)))
-        name = f"{arrival}-{uuid.uuid4().hex}.parquet"
+        name = f"{arrival}-{uuid.uuid4().hex}{ending}"
         draft = self._path(collection, f"_{name}")
         pq.write_table(rows, draft, filesystem=self._system, use_dictionary=False)
         self._system.move(draft, self._path(collection, name))
@@ -187,6 +191,17 @@ def _newest_rows(
         n_read *= 8
 
 
+def _keys_from_clients(deliveries: DataFrame, key: str) -> DataFrame:
+    """The keys that were upserted or deleted. Spark skips the inserted files by their names.
+
+    The store makes no key twice, so only a deletion can repeat the key of an inserted row. Each
+    deletion is therefore listed twice: for itself, and for the row that it may have removed.
+    """
+    given = deliveries.where(~F.col("_metadata.file_name").endswith(_INSERTED))
+    times = F.when(F.isnull("batch_id"), 2).otherwise(1)
+    return given.select(F.explode(F.array_repeat(quoted(key), times)).alias(key))
+
+
 def read_folder_store(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
     """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``.
 
@@ -195,7 +210,8 @@ def read_folder_store(spark: SparkSession, path: str, collection: Collection) ->
     """
     reader = spark.read.schema(f"{collection.wire_columns}, batch_id string, arrival bigint")
     deliveries = reader.parquet(escape_glob(f"{path}/{collection.name}"))
-    held = settle_repeats(deliveries, [collection.primary_key], ["arrival", "batch_id"])
+    key, order = collection.primary_key, ["arrival", "batch_id"]
+    held = settle_repeats(deliveries, [key], order, suspects=_keys_from_clients(deliveries, key))
     held = held.where("batch_id IS NOT NULL")
     batch_rows = F.count("*").over(Window.partitionBy("batch_id")).cast("int")
     return held.drop("arrival").withColumn("batch_rows", batch_rows)

@@ -9,7 +9,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framevec.session import settings
+from framevec.operators import skew
+from framevec.session import cut_and_measure, settings
 from framevec.sinks.database import FILE, Snapshot
 
 # Keeps Spark from hiding the partitioning that large data would get.
@@ -64,3 +65,15 @@ def files_searched(monkeypatch) -> dict[int, set[str]]:
 
     monkeypatch.setattr(Snapshot, "read_near", noting)
     return searched
+
+
+def scans_for_lookups(monkeypatch) -> list[int]:
+    """From now on, note how many stored rows are read to make each lookup."""
+    scanned = []
+
+    def noting(facts, **measures):
+        scanned.append(rows_scanned(facts))
+        return cut_and_measure(facts, **measures)
+
+    monkeypatch.setattr(skew, "cut_and_measure", noting)
+    return scanned

@@ -25,11 +25,11 @@ from framevec.sinks import export, milvus
 from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
 from framevec.sinks.delivery import EXPORT_RECEIPTS, delivery_history
 from framevec.sinks.export import export_collection, repair_store
-from framevec.sinks.folder_store import FolderClient, read_folder_store
+from framevec.sinks.folder_store import KEYS_PER_BLOCK, FolderClient, read_folder_store
 from framevec.sinks.milvus import MilvusClient
 from tests.support.builders import file_rows, grid_encoder, table, video
 from tests.support.compare import assert_rows, rows_of
-from tests.support.plans import rows_shuffled
+from tests.support.plans import rows_shuffled, scans_for_lookups
 
 COLLECTION = POOLED.collection(1)
 
@@ -312,3 +312,45 @@ def test_reading_a_folder_store_shuffles_only_the_keys_that_repeat(spark, tmp_pa
     assert rows_shuffled(held.drop("batch_rows")) <= 9 + 20
     replaced = [(key, "a.mp4", key, [2.0], "new", 2) for key in (2, 3)]
     assert_rows(held, replaced + [(key, "a.mp4", key, [1.0], "old", 996) for key in range(4, 1000)])
+
+
+def frames_of(paths: list[str | None], keys: list[int | None] | None = None) -> pa.Table:
+    columns = {
+        "video_path": pa.array(paths, pa.string()),
+        "frame_id": pa.array([0] * len(paths), pa.int16()),
+        "frame_embeddings": pa.array([[1.0]] * len(paths), pa.list_(pa.float32())),
+    }
+    return pa.table(columns | ({"id": pa.array(keys, pa.int64())} if keys else {}))
+
+
+@pytest.mark.parametrize("n_old", [0, 3])
+def test_keys_that_a_folder_made_are_not_searched_for_repeats(spark, tmp_path, monkeypatch, n_old):
+    client = FolderClient({"path": str(tmp_path)})
+    client.ensure_collection(COLLECTION)
+    for key in range(n_old):
+        client.upsert(COLLECTION, "old", frames_of(["old.mp4"], [key]))
+    client.make_keys_above(COLLECTION, n_old)
+    for _ in range(2):
+        client.insert(COLLECTION, "retried", frames_of(["new.mp4"] * 50))
+    scanned = scans_for_lookups(monkeypatch)
+    assert read_folder_store(spark, str(tmp_path), COLLECTION).count() == n_old + 100
+    assert scanned == [n_old]
+
+
+@pytest.mark.parametrize("has_marked_names", [True, False])
+def test_a_folder_with_inserts_settles_repeated_null_and_deleted_keys(
+    spark, tmp_path, has_marked_names
+):
+    client = FolderClient({"path": str(tmp_path)})
+    client.ensure_collection(COLLECTION)
+    client.upsert(COLLECTION, "first", frames_of(["a", "b", "c", "d"], [1, 2, 3, None]))
+    client.upsert(COLLECTION, "second", frames_of([None, None, "f"], [2, 2, None]))
+    client.make_keys_above(COLLECTION, 3)
+    made = [KEYS_PER_BLOCK + number for number in range(3)]
+    client.delete(COLLECTION, "too early", pa.table({"id": [made[0]]}))
+    client.insert(COLLECTION, "third", frames_of(["g", "h", None]))
+    client.delete(COLLECTION, "gone", pa.table({"id": [3, made[1], 99]}))
+    for file in () if has_marked_names else list(tmp_path.glob("*/*-inserted.parquet")):
+        file.rename(file.with_name(file.name.replace("-inserted", "")))
+    held = read_folder_store(spark, str(tmp_path), COLLECTION).select("id", "video_path")
+    assert_rows(held, [(1, "a"), (2, None), (None, "f"), (made[0], "g"), (made[2], None)])
