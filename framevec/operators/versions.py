sync_vector_store: read the store and the receipts once

Symptom: The report on each id scanned the store three times and joined the receipts to the places twice.
Evidence: On the large input the store's 1,305,211 rows were read three times to spare vectors a shuffle that the join made anyway. Numbering copies ran the join of receipts and places once more just to find the fullest place.
Fix: Each source now feeds the join once. read_folder_store(to_join=...) reads only the named fields and settles versions in the join's own shuffle, whose partitions grow with the store, and copies are numbered before the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1574 -> 1164 s, shuffle 4.70 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 3.42 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 252 MB; at 6 GB of input CPU 6399 -> 5174 s, shuffle 40.11 -> 34.69 GB, spill 0.58 -> 1.32 GB, read 30.19 -> 20.62 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1007 -> 570 MB; with hot keys, at 1 GB of input CPU 1390 -> 1169 s, shuffle 4.56 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.39 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 252 MB.

@@ -56,12 +56,19 @@ def settle_repeats(
     count_as: str | None = None,
     *,
     suspects: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Like :func:`latest_per_key`, for heavy rows: only those whose key may repeat are shuffled.
 
     The keys are counted now, so ``rows`` must be the same each time that they are read. If given,
     ``suspects`` are counted in their place; each key that repeats in ``rows`` must repeat there.
+
+    Ahead of a join on ``key``, which shuffles all rows anyway, ask for a number of ``partitions``.
+    The rows are then read once and settled in the shuffle that the join goes on to use. All rows of
+    a key meet in one task, so this is for keys with few rows each, such as primary keys.
     """
+    if partitions:
+        return latest_per_key(rows.repartition(partitions, *key), key, order, count_as)
 
     def counted(single: DataFrame) -> DataFrame:
         return single.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else single

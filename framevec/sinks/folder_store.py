@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 from typing import Any
 
@@ -23,10 +24,12 @@ from framevec.files import escape_glob
 from framevec.operators.skew import spread
 from framevec.operators.versions import latest_per_key, settle_repeats
 from framevec.schema import Collection, quoted
-from framevec.session import cut_and_measure
+from framevec.session import cut_and_measure, shuffle_width
 from framevec.sources.folder import folder_entries, open_file_system
 
 KEYS_PER_BLOCK = 1 << 32
+# A task of a join sorts about this many batches' worth of rows at most, however large the store is.
+BATCHES_PER_TASK = 50
 
 _FILES = pa.schema({"name": pa.string()})
 _PAGE_ROWS = 1000
@@ -202,16 +205,28 @@ def _keys_from_clients(deliveries: DataFrame, key: str) -> DataFrame:
     return given.select(F.explode(F.array_repeat(quoted(key), times)).alias(key))
 
 
-def read_folder_store(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
+def read_folder_store(
+    spark: SparkSession, path: str, collection: Collection, to_join: Sequence[str] | None = None
+) -> DataFrame:
     """What a folder store holds: one row per key, with its ``batch_id`` and ``batch_rows``.
 
     Keys that were delivered more than once are found by the keys alone. Unless ``batch_rows`` is
     used, the other rows stay in the task that reads them.
+
+    That takes up to three scans, and saves nothing ahead of a join on the primary key. For such a
+    join, name the fields ``to_join``: only they and the key are read, in one scan.
     """
     reader = spark.read.schema(f"{collection.wire_columns}, batch_id string, arrival bigint")
     deliveries = reader.parquet(escape_glob(f"{path}/{collection.name}"))
     key, order = collection.primary_key, ["arrival", "batch_id"]
-    held = settle_repeats(deliveries, [key], order, suspects=_keys_from_clients(deliveries, key))
+    if to_join is None:
+        suspects = _keys_from_clients(deliveries, key)
+        held = settle_repeats(deliveries, [key], order, suspects=suspects)
+    else:
+        unused = set(collection.fields) - {key, *to_join}
+        n_tasks = math.ceil(len(deliveries.inputFiles()) / BATCHES_PER_TASK)
+        partitions = max(n_tasks, shuffle_width(spark))
+        held = settle_repeats(deliveries.drop(*unused), [key], order, partitions=partitions)
     held = held.where("batch_id IS NOT NULL")
     batch_rows = F.count("*").over(Window.partitionBy("batch_id")).cast("int")
     return held.drop("arrival").withColumn("batch_rows", batch_rows)

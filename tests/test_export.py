@@ -4,6 +4,7 @@ import sys
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import MagicMock, call
 
@@ -21,7 +22,8 @@ from framevec.plans.ingest import Ingestion
 from framevec.queries.archive import Archive
 from framevec.queries.writing import NOTE_COLLECTION
 from framevec.schema import Collection, Field
-from framevec.sinks import export, milvus
+from framevec.session import shuffle_width
+from framevec.sinks import export, folder_store, milvus
 from framevec.sinks.clients import AT_LEAST_ONCE, VectorStore, register_client
 from framevec.sinks.delivery import EXPORT_RECEIPTS, delivery_history
 from framevec.sinks.export import export_collection, repair_store
@@ -29,7 +31,7 @@ from framevec.sinks.folder_store import KEYS_PER_BLOCK, FolderClient, read_folde
 from framevec.sinks.milvus import MilvusClient
 from tests.support.builders import file_rows, grid_encoder, table, video
 from tests.support.compare import assert_rows, rows_of
-from tests.support.plans import rows_shuffled, scans_for_lookups
+from tests.support.plans import plan_of, rows_scanned, rows_shuffled, scans_for_lookups
 
 COLLECTION = POOLED.collection(1)
 
@@ -354,3 +356,33 @@ def test_a_folder_with_inserts_settles_repeated_null_and_deleted_keys(
         file.rename(file.with_name(file.name.replace("-inserted", "")))
     held = read_folder_store(spark, str(tmp_path), COLLECTION).select("id", "video_path")
     assert_rows(held, [(1, "a"), (2, None), (None, "f"), (made[0], "g"), (made[2], None)])
+
+
+def test_a_folder_store_is_read_and_shuffled_once_for_a_join(spark, tmp_path, monkeypatch):
+    client = FolderClient({"path": str(tmp_path)})
+    client.ensure_collection(COLLECTION)
+    read = partial(read_folder_store, spark, str(tmp_path), COLLECTION)
+    assert read(to_join=["video_path"]).isEmpty()
+    client.upsert(COLLECTION, "first", frames_of(["a", "b", "c", "d"], [1, 2, 3, None]))
+    client.delete(COLLECTION, "gone", pa.table({"id": [1, 3, 99]}))
+    client.upsert(COLLECTION, "second", frames_of([None, "e"], [1, None]))
+    client.upsert(COLLECTION, "third", frames_of(["f", "g"], [2, 2]))
+    expected = [(1, None, "second", 2), (2, "g", "third", 1), (None, "e", "second", 2)]
+    assert_rows(read().drop("frame_id", "frame_embeddings"), expected)
+
+    scanned = scans_for_lookups(monkeypatch)
+    held = read(to_join=["video_path"])
+    assert_rows(held, expected)
+    joined = spark.range(5).join(held.drop("batch_rows").hint("merge"), "id", "full")
+    assert (scanned, rows_scanned(joined), rows_shuffled(joined)) == ([], 11, 5 + 11)
+    assert "frame_embeddings" not in plan_of(joined)
+
+
+def test_the_tasks_of_a_join_grow_with_the_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_store, "BATCHES_PER_TASK", 2)
+    client, n_tasks = FolderClient({"path": str(tmp_path)}), shuffle_width(spark) + 3
+    client.ensure_collection(COLLECTION)
+    for key in range(2 * n_tasks):
+        client.upsert(COLLECTION, str(key), frames_of(["a.mp4"], [key]))
+    held = read_folder_store(spark, str(tmp_path), COLLECTION, to_join=["video_path"])
+    assert held.drop("batch_rows").rdd.getNumPartitions() == n_tasks
