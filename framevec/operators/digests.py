@@ -27,15 +27,25 @@ def side_by_side(wanted: DataFrame, held: DataFrame) -> DataFrame:
     return DataFrame.unionByName(*sides, allowMissingColumns=True)
 
 
-def unequal_groups(both: DataFrame, group: str) -> Lookup:
-    """The values of ``group`` in whose rows the sides differ: ``n_groups``, with ``n_rows``."""
+def unequal_groups(both: DataFrame, group: str, **extents: Column) -> Lookup:
+    """The values of ``group`` in whose rows the sides differ: ``n_groups``, with ``n_rows``.
+
+    ``extents`` are further aggregates. Of each, the greatest value among those groups is measured.
+    """
     digests = both.groupBy(group).agg(
         F.count("*").alias("n_rows"),
         F.count_if("is_wanted").alias("n_wanted"),
         F.bit_xor("digest").alias("difference"),
+        *(extent.alias(name) for name, extent in extents.items()),
+    )
+    unequal = digests.where("n_rows <> 2 * n_wanted OR difference <> 0")
+    return Lookup(
+        unequal.select(group, "n_rows", *extents),
+        [group],
+        n_groups=F.count(group),
+        n_rows=F.zeroifnull(F.sum("n_rows")),
+        **{name: F.max(name) for name in extents},
     )
-    unequal = digests.where("n_rows <> 2 * n_wanted OR difference <> 0").select(group, "n_rows")
-    return Lookup(unequal, [group], n_groups=F.count(group), n_rows=F.zeroifnull(F.sum("n_rows")))
 
 
 def unequal_rows(both: DataFrame, key: str, *facts: Column) -> DataFrame:
@@ -53,21 +63,29 @@ def unequal_rows(both: DataFrame, key: str, *facts: Column) -> DataFrame:
 def rows_in_unequal_ranges(both: DataFrame, key: str) -> DataFrame:
     """Descend a tree of ranges of ``key``, and keep the rows of the small ranges that differ.
 
-    Each level splits only the ranges that differed on the level above, and reads only their rows.
+    Each level splits only the ranges that differed on the level above. It goes by the width that
+    their keys really span: automatic keys come in dense runs that lie far apart, and a level that
+    splits only the gaps would read all rows for nothing. The remaining rows are stored for the next
+    level whenever that halves what it has to read.
+
     Keys that are no integers are placed by their hashes. If the ranges that differ become too many
     to broadcast, the damage is everywhere, and the descent stops, since it would save no shuffle.
     """
     is_integer = isinstance(both.schema[key].dataType, IntegralType)
     position = F.col(key).cast("bigint") if is_integer else F.xxhash64(key)
-    rows, span = cut_and_measure(both, low=F.min(position), high=F.max(position))
-    shift = ((span["high"] or 0) - (span["low"] or 0)).bit_length()
+    low, high = F.min(position), F.max(position)
+    stored, span = cut_and_measure(both, low=low, high=high, n_rows=F.count(F.lit(1)))
+    rows, n_stored, width = stored, span["n_rows"], (span["high"] or 0) - (span["low"] or 0)
     while True:
-        shift = max(0, shift - FAN_OUT_BITS)
-        ranged = rows.withColumn("_range", F.shiftright(position, shift))
-        unequal = unequal_groups(ranged, "_range")
+        shift = max(0, width.bit_length() - FAN_OUT_BITS)
+        key_range = F.shiftright(position, shift)
+        unequal = unequal_groups(rows.withColumn("_range", key_range), "_range", width=high - low)
         if not unequal.is_small:
             return rows
-        rows = unequal.join(ranged, "left_semi").drop("_range")
-        if not shift or unequal.measured["n_rows"] <= LEAF_ROWS * unequal.measured["n_groups"]:
+        rows = unequal.join(stored.withColumn("_range", key_range), "left_semi").drop("_range")
+        n_rows, width = unequal.measured["n_rows"], unequal.measured["width"] or 0
+        if not shift or n_rows <= LEAF_ROWS * unequal.measured["n_groups"]:
             return rows
-        rows = cut_lineage(rows)
+        if 2 * n_rows <= n_stored:
+            rows = cut_lineage(rows)
+            stored, n_stored = rows, n_rows

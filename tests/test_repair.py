@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -95,6 +96,32 @@ def test_the_tree_narrows_a_table_down_to_the_ranges_that_differ(spark, key):
     assert_rows(faults, [("missing", 7), ("altered", 150_000)])
 
 
+def test_the_tree_spends_no_pass_on_the_gaps_between_runs_of_keys(spark, monkeypatch):
+    for name in ("unequal_groups", "cut_lineage"):
+        monkeypatch.setattr(digests, name, Mock(wraps=getattr(digests, name)))
+    key = "shiftleft(id div 5000, 40) + id % 5000 AS key"
+    rows = spark.range(20_000).selectExpr("id", key, "xxhash64(id) AS digest")
+    both = digests.side_by_side(rows, rows.where("id % 5000 <> 7"))
+    suspects = digests.rows_in_unequal_ranges(both, "key")
+    assert suspects.count() <= 4 * digests.LEAF_ROWS
+    faults = digests.unequal_rows(suspects, "key", F.max("id")).drop("key")
+    assert_rows(faults, [("missing", it) for it in range(7, 20_000, 5000)])
+    assert (digests.unequal_groups.call_count, digests.cut_lineage.call_count) == (2, 0)
+
+
+def test_the_tree_copes_with_null_repeated_extreme_and_no_keys(spark):
+    def faults(wanted, held):
+        suspects = digests.rows_in_unequal_ranges(digests.side_by_side(wanted, held), "key")
+        return digests.unequal_rows(suspects, "key")
+
+    key = f"CASE WHEN id < 600 THEN 5 WHEN id = 600 THEN {-(2**63)}L WHEN id > 1200 THEN id END"
+    rows = spark.range(2000).selectExpr("id", f"{key} AS key", "xxhash64(id) AS digest")
+    found = faults(rows, rows.where("id NOT IN (0, 600, 700, 1500)"))
+    assert_rows(found, [(5, "altered"), (-(2**63), "missing"), (1500, "missing")])
+    assert faults(rows, rows.where("id <> 700")).isEmpty()
+    assert faults(rows.limit(0), rows.limit(0)).isEmpty()
+
+
 def test_only_the_files_with_rows_to_send_are_read_again(database, folder, monkeypatch):
     add_rows(database, 80, files=8)
     export_collection(database, COLLECTION, VectorStore("folder", {"path": str(folder)}))
